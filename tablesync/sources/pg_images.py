@@ -1,0 +1,131 @@
+"""Reads the row images of PostgreSQL Insert, Update and Delete frames inside Spark tasks.
+
+A cell's place depends on the lengths of all cells before it, which SQL expressions handle badly. All
+frames of an Arrow batch therefore advance together through NumPy, one column at a time.
+"""
+
+import sys
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+IMAGES_TYPE = (
+    "well_formed boolean, old_cells array<string>, old_unchanged array<int>, "
+    "new_cells array<string>, new_unchanged array<int>"
+)
+
+_MARKER_OFFSET = 5
+# Zero bytes after the batch, so that reading a header beyond the end of its last frame is harmless.
+_PADDING = np.zeros(16, np.uint8)
+
+
+class _Images(NamedTuple):
+    """One image per frame, the offset at which it ends, and whether it kept to the layout."""
+
+    cells: pa.Array
+    unchanged: pa.Array
+    end: np.ndarray
+    ok: np.ndarray
+
+
+def _integers(data: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """The signed big-endian integer at each offset."""
+    return np.ndarray(len(data) - width + 1, f">i{width}", data, strides=(1,))[offsets].astype(np.int64)
+
+
+def _list_offsets(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+
+
+def _not_utf8(texts: pa.Array, first: int = 0) -> list[int]:
+    """The indexes of invalid texts, found by halving so that Arrow checks the valid ones in bulk."""
+    try:
+        texts.cast(pa.string())
+        return []
+    except pa.ArrowInvalid:
+        half = len(texts) // 2
+        return _not_utf8(texts[:half], first) + _not_utf8(texts[half:], first + half) if half else [first]
+
+
+def _texts(data: np.ndarray, spans: np.ndarray, is_text: np.ndarray) -> pa.Array:
+    """Copies the byte spans of the text cells out of the batch; other cells are null."""
+    edges = np.append(spans[is_text].ravel(), len(data))
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    texts_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+    return texts_and_gaps.take(pa.array(2 * (np.cumsum(is_text) - 1), mask=~is_text))
+
+
+def _read_images(data: np.ndarray, start: np.ndarray, limit: np.ndarray, present: np.ndarray) -> _Images:
+    """Reads the image at `start` of every frame where one is `present`."""
+    count = _integers(data, start, 2)
+    ok = ~present | ((count >= 0) & (start + 2 + count <= limit))
+    count = np.where(present & ok, count, 0)
+    cursor = np.where(present, start + 2, start)
+    first_cell = _list_offsets(count)
+    kinds = np.zeros(first_cell[-1], np.uint8)
+    spans = np.zeros((first_cell[-1], 2), np.int64)
+
+    frames = np.flatnonzero(count)
+    for column in range(count.max(initial=0)):
+        frames = frames[count[frames] > column]
+        at = cursor[frames]
+        kind = data[at]
+        is_text = kind == ord("t")
+        length = _integers(data, at + 1, 4)
+        after = np.where(is_text, at + 5 + length, at + 1)
+        fine = ((is_text & (length >= 0)) | (kind == ord("n")) | (kind == ord("u"))) & (after <= limit[frames])
+        ok[frames[~fine]] = False
+        frames = frames[fine]
+        cell = first_cell[frames] + column
+        kinds[cell], spans[cell, 0], spans[cell, 1] = kind[fine], at[fine] + 5, after[fine]
+        cursor[frames] = after[fine]
+
+    frame_of_cell = np.repeat(np.arange(len(start)), count)
+    is_text = kinds == ord("t")
+    texts = _texts(data, spans, is_text)
+    if invalid := _not_utf8(texts):
+        ok[frame_of_cell[invalid]] = is_text[invalid] = False
+        texts = _texts(data, spans, is_text)
+
+    unsent = np.flatnonzero(kinds == ord("u"))
+    unsent_columns = pa.array(unsent - first_cell[frame_of_cell[unsent]], pa.int32())
+    unsent_offsets = _list_offsets(np.bincount(frame_of_cell[unsent], minlength=len(start)))
+    absent = pa.array(~(present & ok))
+    return _Images(
+        pa.ListArray.from_arrays(first_cell, texts.cast(pa.string()), mask=absent),
+        pa.ListArray.from_arrays(unsent_offsets, unsent_columns, mask=absent),
+        cursor,
+        ok,
+    )
+
+
+def read_change_images(payloads: pa.Array) -> pa.Array:
+    """Decodes a batch of change frames into `IMAGES_TYPE`.
+
+    Null and unchanged cells are both null; the `unchanged` lists give the latter's positions, from 0.
+    """
+    payloads = payloads.fill_null(b"").cast(pa.large_binary())
+    _, offsets, content = payloads.buffers()
+    edges = np.frombuffer(offsets, np.int64)[payloads.offset : payloads.offset + len(payloads) + 1]
+    data = np.concatenate([np.frombuffer(content or b"", np.uint8), _PADDING])
+    start, limit = edges[:-1], edges[1:]
+
+    marker_at = start + _MARKER_OFFSET
+    is_insert, is_update, is_delete = ((data[start] == ord(tag)) & (marker_at < limit) for tag in "IUD")
+    has_old = (is_update | is_delete) & np.isin(data[marker_at], list(b"KO"))
+    old = _read_images(data, marker_at + 1, limit, has_old)
+    marker_at = np.where(has_old, old.end, marker_at)
+    has_new = (is_insert | is_update) & old.ok & (data[marker_at] == ord("N"))
+    new = _read_images(data, marker_at + 1, limit, has_new)
+
+    well_formed = old.ok & new.ok & np.where(is_delete, has_old, has_new)
+    return pa.StructArray.from_arrays(
+        [pa.array(well_formed), old.cells, old.unchanged, new.cells, new.unchanged],
+        ["well_formed", "old_cells", "old_unchanged", "new_cells", "new_unchanged"],
+    )
+
+
+# The module travels with the task, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
