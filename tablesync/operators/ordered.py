@@ -5,6 +5,7 @@ size, the window runs inside each slice, and a summary with one row per slice ca
 cuts. The cuts come from a small sample; they decide the balance of the work and never its result.
 """
 
+import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -36,16 +37,18 @@ class Slices:
     cuts: Sequence[tuple[int, ...]]
 
     @classmethod
-    def sample(cls, rows: DataFrame, order: Sequence[str], only_hot: bool = False) -> "Slices":
-        """Finds cuts that split the rows evenly.
+    def sample(
+        cls, rows: DataFrame, order: Sequence[str], count: int | None = None, only_hot: bool = False
+    ) -> "Slices":
+        """Finds cuts that split the rows into `count` even slices, by default a few per shuffle partition.
 
         With `only_hot`, cuts are kept only where the first order value is frequent enough to need them.
         """
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        count = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
+        count = min(count or partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
         drawn = rows.selectExpr(f"{_point(order)} AS point").orderBy(F.xxhash64("point"))
         points = sorted({tuple(row.point) for row in drawn.limit(count * _SAMPLES_PER_SLICE).collect()})
-        step = max(2, len(points) // count)
+        step = max(2, math.ceil(len(points) / count))
         frequency = Counter(point[0] for point in points)
         return cls([cut for cut in points[step::step] if not only_hot or frequency[cut[0]] >= step])
 

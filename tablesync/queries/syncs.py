@@ -16,13 +16,13 @@ def _github_table(spark: SparkSession, folder: str, feed: str, columns: str, **c
     """Syncs one feed and reads some columns; `counts` names further ones that give a list's length."""
     tables = sync_github(read_landed(spark, folder, "github_pages"), fresh_folder(spark, "github"), feeds=[feed])
     lengths = {length_column(member): name for name, member in counts.items()}
-    rows = tables.table(feed).read(", ".join([columns, *(f"{name} int" for name in lengths)]))
+    rows = tables.read(feed, ", ".join([columns, *(f"{name} int" for name in lengths)]))
     return public_names(rows.fillna(0, list(lengths)).withColumnsRenamed(lengths))
 
 
 def _jira_table(spark: SparkSession, folder: str, feed: str, columns: str) -> DataFrame:
     tables = sync_jira(read_landed(spark, folder, "jira_pages"), fresh_folder(spark, "jira"), feeds=[feed])
-    return public_names(tables.table(feed).read(columns))
+    return public_names(tables.read(feed, columns))
 
 
 def github_sync(spark: SparkSession, folder: str) -> DataFrame:
