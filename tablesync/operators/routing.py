@@ -15,7 +15,7 @@ from tablesync.sources.catalog import TABLE_ID
 
 def route_of(schema: str = "schema_name", table: str = "table_name") -> str:
     """A folder name for a table that is safe on every file system."""
-    return f"concat('t', md5(to_json(struct(string({schema}) AS s, string({table}) AS t))))"
+    return f"concat('t', md5(concat_ws('.', nvl(hex({schema}), '-'), nvl(hex({table}), '-'))))"
 
 
 def route(rows: DataFrame, purpose: str) -> DataFrame:
@@ -25,7 +25,7 @@ def route(rows: DataFrame, purpose: str) -> DataFrame:
 
 def rows_of(routed: DataFrame, schema: str | None, table: str | None) -> DataFrame:
     """One table's rows among routed rows."""
-    return routed.where(f"route = {route_of(literal(schema), literal(table))}")
+    return routed.where(f"route = {route_of(f'string({literal(schema)})', f'string({literal(table)})')}")
 
 
 @dataclass(frozen=True)
