@@ -1,17 +1,15 @@
 """Reports over the latest copies of GitHub pull requests, workflow jobs and commits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.times import seconds_between, utc_day
 from tablesync.operators.chains import find_roots
-from tablesync.operators.ordered import scan_in_order
-from tablesync.sinks.workspace import stage
+from tablesync.operators.joins import skew_join
+from tablesync.operators.ordered import RunningTotal, Total, sliced_window
 from tablesync.sources.feeds import GITHUB
 from tablesync.sources.responses import field, latest_copies, time_field
 
-_LEAD_TIME_PERCENTS = {"median_seconds": 50, "p90_seconds": 90}
-
 
 def lead_times(pages: DataFrame) -> DataFrame:
     """Merge counts and exact percentiles of the time from opening to merge, per repository and week.
@@ -23,64 +21,74 @@ def lead_times(pages: DataFrame) -> DataFrame:
     merged = (
         latest_copies(pages, GITHUB.only("pull_requests"), *fields)
         .where("merged_at >= created_at")
-        .selectExpr(
+        .select(
             "repo",
-            f"trunc({utc_day('merged_at')}, 'week') AS week_start",
-            f"{seconds_between('created_at', 'merged_at')} AS seconds",
+            F.trunc(utc_day("merged_at"), "week").alias("week_start"),
+            seconds_between("created_at", "merged_at").alias("seconds"),
             "author_id",
-            "xxhash64(record_key) AS tie_break",
+            F.xxhash64("record_key").alias("tie_break"),
         )
     )
-    ranked = scan_in_order(
-        stage(merged, "lead-times"), week, ["seconds", "tie_break"], running_total={"place": "1"}, total={"size": "1"}
-    )
-    return ranked.groupBy(*week).agg(
-        F.expr("count(*) AS merged_count"),
-        F.expr("count(DISTINCT author_id) AS author_count"),
-        *(
-            F.expr(f"min(if(place * 100 >= size * {percent}, seconds, NULL)) AS {name}")
-            for name, percent in _LEAD_TIME_PERCENTS.items()
-        ),
+    counts = {"place": RunningTotal(F.lit(1)), "size": Total(F.lit(1))}
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("place") * 100 >= F.col("size") * percent, F.col("seconds")))
+
+    return (
+        sliced_window(merged, week, ["seconds", "tie_break"], counts)
+        .groupBy(week)
+        .agg(
+            F.count("*").alias("merged_count"),
+            F.count_distinct("author_id").alias("author_count"),
+            percentile(50).alias("median_seconds"),
+            percentile(90).alias("p90_seconds"),
+        )
     )
 
 
 def job_health(pages: DataFrame) -> DataFrame:
-    """Failures, flaky reruns, queue time and run time of each job of each workflow."""
-    fields = [
-        field("run_id"),
+    """Failures, flaky reruns, queue time and run time of each job of each workflow.
+
+    A run is flaky for a job if that job failed in one attempt and succeeded in a later one.
+    """
+    jobs = latest_copies(
+        pages,
+        GITHUB.only("workflow_jobs"),
         field("name", "job_name"),
-        field("status"),
-        field("conclusion"),
-        field("run_attempt", kind="bigint"),
-        *map(time_field, ("created_at", "started_at", "completed_at")),
-    ]
-    failed, succeeded = (f"if(conclusion = '{result}', run_attempt, NULL)" for result in ("failure", "success"))
+        field("run_attempt", data_type="bigint"),
+        *map(field, ["run_id", "status", "conclusion"]),
+        *map(time_field, ["created_at", "started_at", "completed_at"]),
+    )
+    names = [field("repository.full_name", "repo_name"), field("name", "workflow_name")]
+    runs = latest_copies(pages, GITHUB.only("workflow_runs"), *names).withColumnRenamed("record_key", "run_id")
+
+    def attempt_with(conclusion: str) -> Column:
+        return F.when(F.col("conclusion") == conclusion, F.col("run_attempt"))
+
+    def total_seconds(start: str, end: str) -> Column:
+        return F.sum(F.greatest(seconds_between(start, end), F.lit(0)))
+
     measures = {
-        "job_count": "count(*)",
-        "failure_count": "count_if(conclusion = 'failure')",
-        "flaky_runs": f"if(min({failed}) < max({succeeded}), 1, 0)",
-        "queue_seconds": f"sum(greatest({seconds_between('created_at', 'started_at')}, 0))",
-        "run_seconds": f"sum(greatest({seconds_between('started_at', 'completed_at')}, 0))",
+        "job_count": F.count("*"),
+        "failure_count": F.count_if(F.col("conclusion") == "failure"),
+        "flaky_runs": F.when(F.min(attempt_with("failure")) < F.max(attempt_with("success")), 1).otherwise(0),
+        "queue_seconds": total_seconds("created_at", "started_at"),
+        "run_seconds": total_seconds("started_at", "completed_at"),
     }
     per_run = (
-        latest_copies(pages, GITHUB.only("workflow_jobs"), *fields)
-        .where("status = 'completed'")
+        jobs.where("status = 'completed'")
         .groupBy("run_id", "job_name")
-        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-    )
-    runs = latest_copies(
-        pages, GITHUB.only("workflow_runs"), field("repository.full_name", "repo_name"), field("name", "workflow_name")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
     return (
-        per_run.join(runs.withColumnRenamed("record_key", "run_id"), "run_id")
+        skew_join(per_run, runs, ["run_id"])
         .groupBy("repo_name", "workflow_name", "job_name")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
 
 
 def first_parent_depths(pages: DataFrame) -> DataFrame:
     """Each commit's depth along first parents, and the commit at which its landed history breaks off."""
     commits = latest_copies(pages, GITHUB.only("commits"), field("parents[0].sha", "parent"))
-    return find_roots(commits.selectExpr("record_key AS node", "parent", "record_key AS root")).selectExpr(
-        "node AS sha", "root AS base_sha", "depth", "missing AS missing_sha"
-    )
+    walks = find_roots(commits.selectExpr("record_key AS node", "parent", "record_key AS root"))
+    return walks.selectExpr("node AS sha", "root AS base_sha", "depth", "missing AS missing_sha")

@@ -1,110 +1,117 @@
 """Reports over the latest copies of Jira issues and their changelogs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tablesync.functions import json_values as js
-from tablesync.functions.sql import literal, switch
-from tablesync.functions.times import micros_between
+from tablesync.functions.expressions import case_of, divide_whole
+from tablesync.functions.times import MILLISECOND, micros_between
 from tablesync.operators.chains import find_roots
 from tablesync.operators.evolve import union_all
-from tablesync.operators.ordered import scan_in_order
-from tablesync.sinks.workspace import stage
+from tablesync.operators.joins import skew_join
+from tablesync.operators.ordered import Following, RunningTotal, sliced_window
 from tablesync.sources.feeds import GITHUB, JIRA
-from tablesync.sources.responses import field, latest_copies, time_field
+from tablesync.sources.responses import COPY_ORDER, field, latest_copies, time_field
 
 CUSTOM_FIELD_PREFIX = "customfield_"
 ISSUE_KEY = "(?<![A-Za-z0-9])[A-Z]{2,}+-[0-9]++(?![A-Za-z0-9])"
 
 # The text that is searched for issue keys, by feed.
 _SEARCHED = {"commits": "commit.message", "pull_requests": "title"}
+_CHANGELOG_ITEMS = "array<struct<field: string, fromString: string, toString: string>>"
 
 
-def _issues(pages: DataFrame, *fields: str) -> DataFrame:
-    return latest_copies(pages, JIRA.only("issues"), *fields).withColumnRenamed("record_key", "issue_id")
+def _latest(pages: DataFrame, feed: str, key: str, *fields: Column | str) -> DataFrame:
+    copies = latest_copies(pages, JIRA.only(feed), *fields)
+    return copies.drop("feed", *COPY_ORDER).withColumnRenamed("record_key", key)
 
 
 def custom_fields(pages: DataFrame, lookup_pages: DataFrame) -> DataFrame:
-    """One row per issue and custom field with a value, named from the field lookup."""
-    strings = f"filter({js.elements('value')}, _item -> {js.kind_of('_item')} = 'string')"
+    """One row per issue and custom field with a value, named from the field lookup.
+
+    `text_value` is a string itself, a boolean's word, an object's member `value` or a list's strings.
+    """
+    strings = F.filter(js.elements("value"), lambda element: js.kind_of(element) == "string")
     texts = {
-        "number": "NULL",
+        "number": None,
         "object": js.member("value", "value"),
-        "list": f"array_join(cast({strings} AS array<string>), ',')",
+        "list": F.array_join(strings.cast("array<string>"), ","),
     }
     values = (
-        _issues(pages, field("fields", kind="variant"))
-        .selectExpr("issue_id", f"explode({js.members('fields')}) AS (field_id, value)")
-        .where(f"startswith(field_id, {literal(CUSTOM_FIELD_PREFIX)}) AND NOT is_variant_null(value)")
-        .selectExpr("*", f"{js.kind_of('value')} AS kind")
-        .selectExpr(
-            "* EXCEPT (value)",
-            f"if(kind = 'number', {js.member('value', (), 'double')}, NULL) AS number_value",
-            f"{switch('kind', texts, js.member('value', ()))} AS text_value",
-        )
+        _latest(pages, "issues", "issue_id", field("fields", data_type="variant"))
+        .select("issue_id", F.explode(js.members("fields")).alias("field_id", "value"))
+        .where(F.col("field_id").startswith(CUSTOM_FIELD_PREFIX) & ~F.is_variant_null("value"))
+        .withColumn("kind", js.kind_of("value"))
     )
-    names = latest_copies(
-        lookup_pages, JIRA.only("issue_fields"), field("name", "field_name"), field("schema.type", "declared_type")
+    described = [field("name", "field_name"), field("schema.type", "declared_type")]
+    names = _latest(lookup_pages, "issue_fields", "field_id", *described)
+    return skew_join(values, names, ["field_id"], "left").select(
+        "issue_id",
+        "field_id",
+        "field_name",
+        "declared_type",
+        "kind",
+        case_of("kind", {"number": js.member("value", data_type="double")}).alias("number_value"),
+        case_of("kind", texts, js.member("value")).alias("text_value"),
     )
-    named = values.join(names.withColumnRenamed("record_key", "field_id"), "field_id", "left")
-    return named.select("issue_id", "field_id", "field_name", "declared_type", "kind", "number_value", "text_value")
 
 
 def status_intervals(pages: DataFrame) -> DataFrame:
     """One row per stay of an issue in a status, from its creation through every transition."""
-    openings = _issues(pages, time_field("fields.created", "entered_at"), field("fields.status.name", "status_name"))
-    items = field("items", kind="array<struct<field:string, fromString:string, toString:string>>")
+    opened = [time_field("fields.created", "entered_at"), field("fields.status.name", "status_name")]
+    openings = _latest(pages, "issues", "issue_id", *opened).withColumn("is_transition", F.lit(0))
+    logged = ["issue_id", time_field("created", "entered_at"), field("items", data_type=_CHANGELOG_ITEMS)]
     transitions = (
-        latest_copies(pages, JIRA.only("issue_changelogs"), "issue_id", time_field("created", "entered_at"), items)
-        .where("entered_at IS NOT NULL")
-        .selectExpr("*", "posexplode(items) AS (item_no, item)")
-        .where("item.field = 'status'")
+        _latest(pages, "issue_changelogs", "entry_id", *logged)
+        .select("*", F.posexplode("items").alias("item_no", "item"))
+        .where("entered_at IS NOT NULL AND item.field = 'status'")
         .selectExpr(
             "issue_id",
             "entered_at",
             "item.toString AS status_name",
             "1 AS is_transition",
-            "try_cast(record_key AS bigint) AS entry_no",
+            "try_cast(entry_id AS bigint) AS entry_no",
             "item_no",
             "item.fromString AS status_before",
         )
     )
-    entries = union_all([openings.selectExpr("issue_id", "entered_at", "status_name", "0 AS is_transition"), transitions])
-    scanned = scan_in_order(
-        stage(entries, "transitions"),
+    is_opening, successor = F.col("is_transition") == 0, F.col("successor")
+    entries = sliced_window(
+        union_all([openings, transitions]),
         ["issue_id"],
-        ["is_transition", "unix_micros(entered_at)", "entry_no", "item_no"],
-        following={"successor": "struct(entered_at, status_before)"},
-        running_total={"interval_no": "1", "openings": "1 - is_transition"},
+        ["is_transition", F.unix_micros("entered_at"), "entry_no", "item_no"],
+        {
+            "successor": Following(F.struct("entered_at", "status_before")),
+            "interval_no": RunningTotal(F.lit(1)),
+            "openings": RunningTotal(is_opening.cast("int")),
+        },
     )
-    return scanned.where("openings > 0").selectExpr(
+    # An issue only shows its current status, so its first one is what the first transition left.
+    first_status = F.when(is_opening & successor.isNotNull(), successor["status_before"])
+    return entries.where("openings > 0").select(
         "issue_id",
-        "int(interval_no) AS interval_no",
-        "if(is_transition = 0 AND successor IS NOT NULL, successor.status_before, status_name) AS status_name",
+        F.col("interval_no").cast("int"),
+        first_status.otherwise(F.col("status_name")).alias("status_name"),
         "entered_at",
-        "successor.entered_at AS left_at",
-        f"{micros_between('entered_at', 'successor.entered_at')} div 1000 AS duration_ms",
+        successor["entered_at"].alias("left_at"),
+        divide_whole(micros_between("entered_at", successor["entered_at"]), MILLISECOND).alias("duration_ms"),
     )
 
 
 def code_links(pages: DataFrame, github_pages: DataFrame) -> DataFrame:
     """Links issues to the commits and pull requests that mention their keys."""
-    text = switch("feed", {feed: js.member("record", path) for feed, path in _SEARCHED.items()})
-    found = f"array_distinct(regexp_extract_all({text}, {literal(ISSUE_KEY)}, 0)) AS mentions"
-    mentions = latest_copies(github_pages, GITHUB.only(*_SEARCHED), "repo", found)
-    issues = _issues(pages, field("key", "issue_key"), field("fields.status.name", "issue_status"))
-    return (
-        mentions.selectExpr("feed", "record_key", "repo", "explode(mentions) AS issue_key")
-        .join(issues.select("issue_id", "issue_key", "issue_status"), "issue_key")
-        .select("feed", "record_key", "issue_id", "issue_key", "repo", "issue_status")
-    )
+    code = GITHUB.only(*_SEARCHED)
+    text = code.per_feed(lambda feed: js.member("record", _SEARCHED[feed.name]))
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(ISSUE_KEY), 0)).alias("mentions")
+    mentions = latest_copies(github_pages, code, "repo", found).withColumn("issue_key", F.explode("mentions"))
+    described = [field("key", "issue_key"), field("fields.status.name", "issue_status")]
+    links = skew_join(mentions, _latest(pages, "issues", "issue_id", *described), ["issue_key"])
+    return links.select("feed", "record_key", "issue_id", "issue_key", "repo", "issue_status")
 
 
 def hierarchy_roots(pages: DataFrame) -> DataFrame:
     """Each issue's top ancestor and depth, and whether its chain is `rooted`, `dangling` or a `ring`."""
-    issues = _issues(pages, field("fields.parent.id", "parent"))
-    return find_roots(issues.selectExpr("issue_id AS node", "parent", "issue_id AS root")).selectExpr(
-        "node AS issue_id",
-        "root AS root_id",
-        "depth",
-        "CASE WHEN root IS NULL THEN 'ring' WHEN missing IS NULL THEN 'rooted' ELSE 'dangling' END AS outcome",
-    )
+    issues = _latest(pages, "issues", "node", field("fields.parent.id", "parent"))
+    outcome = F.when(F.isnull("root"), "ring").when(F.isnull("missing"), "rooted").otherwise("dangling")
+    walks = find_roots(issues.withColumn("root", F.col("node"))).withColumn("outcome", outcome)
+    return walks.selectExpr("node AS issue_id", "root AS root_id", "depth", "outcome")

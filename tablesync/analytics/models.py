@@ -1,60 +1,65 @@
-"""Small statistical models, fitted with aggregations. Their sums are exact, so a refit gives equal results."""
+"""Small statistical models, fitted with aggregations. Their sums are exact, so a refit gives the same."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.sql import array_of
+from tablesync.functions.expressions import divide_whole
 from tablesync.functions.times import HOUR, instant, micros_of, seconds_between
+from tablesync.operators.joins import skew_join
 from tablesync.sinks.workspace import stage, stage_measured
 from tablesync.sources.feeds import GITHUB
 from tablesync.sources.responses import field, latest_copies, time_field
 
-_HOURS_PER_WEEK = 168
+_HOURS_PER_DAY = 24
+_DAYS_PER_WEEK = 7
 
-# What a job's duration depends on: the runner, the job itself and the repository.
-_DURATION_FACTORS = {"runner": "sort_array(labels)", "job": "workflow_name, name", "repository": "repo"}
+# What a job's duration depends on, and the fields that say which one it is.
+_DURATION_FACTORS = {"runner": ["labels"], "job": ["workflow_name", "name"], "repository": ["repo"]}
 # Each effect is pulled towards zero as if this many ordinary jobs had been seen with it.
 _SHRINKAGE = 0.5
 _EXACT = "decimal(24,9)"
 
 
-def forecast_change_volume(changes: DataFrame, identity: list[str], learn_from: str, learn_until: str) -> DataFrame:
+def forecast_change_volume(
+    changes: DataFrame, identity: list[str], learn_from: str, learn_until: str
+) -> DataFrame:
     """Forecasts the distinct changes per `op` and hour for the week after the learning period.
 
     The model is the op's mean times a factor for the weekday and one for the hour of the day. Its 31
     parameters stay steady on quiet tables, where a mean per hour of the week would be mostly noise.
     """
     first, split = micros_of(learn_from) // HOUR, micros_of(learn_until) // HOUR
-    end = split + _HOURS_PER_WEEK
-    seen = (
-        changes.where(f"commit_ts >= {instant(learn_from)} AND commit_ts < timestamp_micros({end * HOUR})")
-        .selectExpr(*identity, "op", f"unix_micros(commit_ts) div {HOUR} AS hour", "1 AS weight")
-        .distinct()
-    )
-    every_hour = changes.sparkSession.range(first, end, numPartitions=1).selectExpr(
-        f"explode({array_of('IUD')}) AS op", "id AS hour", "0 AS weight"
-    )
-    counts = seen.select(every_hour.columns).union(every_hour).groupBy("op", "hour")
-    overall, weekday, hour_of_day = (
-        f"avg(if(hour < {split}, actual_count, NULL)) OVER (PARTITION BY {season})"
-        for season in ("op", "op, pmod(hour div 24, 7)", "op, pmod(hour, 24)")
-    )
-    predicted = f"coalesce(try_divide(1, {overall}) * coalesce({weekday}, {overall}) * {hour_of_day}, {overall}, 0)"
+    hour = F.col("hour")
+
+    def learned_mean(*season: Column) -> Column:
+        return F.avg(F.when(hour < split, F.col("actual_count"))).over(Window.partitionBy("op", *season))
+
+    def factor(season: Column) -> Column:
+        return F.coalesce(F.try_divide(learned_mean(season), learned_mean()), F.lit(1))
+
+    weekday = F.pmod(divide_whole(hour, _HOURS_PER_DAY), _DAYS_PER_WEEK)
+    predicted = F.zeroifnull(learned_mean()) * factor(weekday) * factor(F.pmod(hour, _HOURS_PER_DAY))
     return (
-        counts.agg(F.expr("sum(weight) AS actual_count"))
+        _hourly_counts(changes, identity, first, split + _HOURS_PER_DAY * _DAYS_PER_WEEK)
         .repartition("op")
-        .selectExpr("*", f"{predicted} AS predicted_count")
-        .where(f"hour >= {split}")
-        .selectExpr("op", f"timestamp_micros(hour * {HOUR}) AS hour_start", "actual_count", "predicted_count")
+        .withColumn("predicted_count", predicted)
+        .where(hour >= split)
+        .select("op", F.timestamp_micros(hour * HOUR).alias("hour_start"), "actual_count", "predicted_count")
     )
 
 
-def _with_effects(rows: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
-    """Adds `effects`, the sum of the rows' known effects; values that were never seen add nothing."""
-    for factor, table in effects.items():
-        rows = rows.join(table, factor, "left")
-    total = " + ".join(["0d", *(f"coalesce({factor}_effect, 0)" for factor in effects)])
-    return rows.selectExpr("*", f"{total} AS effects")
+def _hourly_counts(changes: DataFrame, identity: list[str], first: int, end: int) -> DataFrame:
+    """The distinct changes of every op in every hour from `first` up to `end`, counted from the epoch."""
+    since, until = (F.timestamp_micros(F.lit(hour * HOUR)) for hour in (first, end))
+    seen = (
+        changes.where((F.col("commit_ts") >= since) & (F.col("commit_ts") < until))
+        .select(*identity, "op", divide_whole(F.unix_micros("commit_ts"), HOUR).alias("hour"))
+        .distinct()
+        .selectExpr("op", "hour", "1 AS weight")
+    )
+    hours = changes.sparkSession.range(first, end, numPartitions=1)
+    empty = hours.selectExpr("explode(array('I', 'U', 'D')) AS op", "id AS hour", "0 AS weight")
+    return seen.unionByName(empty).groupBy("op", "hour").agg(F.sum("weight").alias("actual_count"))
 
 
 def predict_job_durations(pages: DataFrame, learn_until: str, sweeps: int = 2) -> DataFrame:
@@ -63,33 +68,42 @@ def predict_job_durations(pages: DataFrame, learn_until: str, sweeps: int = 2) -
     The logarithm of a duration is a mean plus one effect per factor. The effects are fitted in turn to
     what the others leave unexplained (backfitting), and are tables themselves, as repositories are many.
     """
-    fields = [
-        "repo",
-        *map(field, ("workflow_name", "name", "conclusion")),
-        field("labels", kind="array<string>"),
-        *map(time_field, ("created_at", "started_at", "completed_at")),
-    ]
-    jobs = (
-        latest_copies(pages, GITHUB.only("workflow_jobs"), *fields)
-        .where("conclusion = 'success' AND created_at IS NOT NULL AND completed_at > started_at")
-        .selectExpr("*", f"{seconds_between('started_at', 'completed_at')} AS actual_seconds")
-        .selectExpr(
-            "try_cast(record_key AS bigint) AS job_id",
-            "actual_seconds",
-            f"cast(ln(greatest(actual_seconds, 1)) AS {_EXACT}) AS log_seconds",
-            f"created_at < {instant(learn_until)} AS is_known",
-            *(f"xxhash64({columns}) AS {factor}" for factor, columns in _DURATION_FACTORS.items()),
-        )
-    )
-    jobs, learned = stage_measured(jobs, "jobs", {"mean": "double(avg(if(is_known, log_seconds, NULL)))"})
-    mean = f"{learned['mean'] or 0.0}d"
+    is_known, log_seconds = F.col("created_at") < instant(learn_until), F.col("log_seconds")
+    mean_of_known = F.avg(F.when(is_known, log_seconds)).cast("double")
+    jobs, learned = stage_measured(_successful_jobs(pages), "jobs", mean=mean_of_known)
+    expected = F.lit(learned["mean"] or 0.0) + F.col("effects")
 
     effects: dict[str, DataFrame] = {}
-    for factor in [*_DURATION_FACTORS] * sweeps:
+    unexplained = F.sum((log_seconds - expected).cast(_EXACT)).cast("double") / (F.count("*") + _SHRINKAGE)
+    for factor in list(_DURATION_FACTORS) * sweeps:
         effects.pop(factor, None)
-        unexplained = f"double(sum(cast(log_seconds - {mean} - effects AS {_EXACT})))"
-        groups = _with_effects(jobs.where("is_known"), effects).groupBy(factor)
-        effect = F.expr(f"{unexplained} / (count(*) + {_SHRINKAGE}) AS {factor}_effect")
-        effects[factor] = stage(groups.agg(effect), "effects")
-    later = _with_effects(jobs.where("NOT is_known"), effects)
-    return later.selectExpr("job_id", "actual_seconds", f"exp({mean} + effects) AS predicted_seconds")
+        groups = _with_effects(jobs.where(is_known), effects).groupBy(factor)
+        effects[factor] = stage(groups.agg(unexplained.alias(f"{factor}_effect")), "effects")
+    later = _with_effects(jobs.where(~is_known), effects)
+    return later.select("job_id", "actual_seconds", F.exp(expected).alias("predicted_seconds"))
+
+
+def _successful_jobs(pages: DataFrame) -> DataFrame:
+    jobs = latest_copies(
+        pages,
+        GITHUB.only("workflow_jobs"),
+        "repo",
+        F.sort_array(field("labels", data_type="array<string>")).alias("labels"),
+        *map(field, ["workflow_name", "name", "conclusion"]),
+        *map(time_field, ["created_at", "started_at", "completed_at"]),
+    )
+    seconds = seconds_between("started_at", "completed_at")
+    return jobs.where("conclusion = 'success' AND completed_at > started_at").select(
+        F.col("record_key").try_cast("bigint").alias("job_id"),
+        "created_at",
+        seconds.alias("actual_seconds"),
+        F.log(F.greatest(seconds, F.lit(1))).cast(_EXACT).alias("log_seconds"),
+        *(F.xxhash64(*columns).alias(factor) for factor, columns in _DURATION_FACTORS.items()),
+    )
+
+
+def _with_effects(rows: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
+    """Adds `effects`, the sum of the rows' known effects; values that were never seen add nothing."""
+    for factor, table in effects.items():
+        rows = skew_join(rows, table, [factor], "left")
+    return rows.withColumn("effects", sum((F.zeroifnull(f"{name}_effect") for name in effects), F.lit(0.0)))

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.sources.catalog import IS_BASE_TABLE
+from tablesync.sources.catalog import IS_BASE_TABLE, TABLE_ID
 
 # 2^14 registers give a standard error of about 0.8 percent.
 _REGISTER_BITS = 14
@@ -15,73 +15,79 @@ _RANK_ACCURACY = 2_000
 _COUNTERS = 4_096
 
 
-def _distinct_sketch(value: str) -> str:
+def _distinct_sketch(value: str) -> Column:
     """Hashing first lets the sketch take any type and count the empty text, which it would skip."""
-    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_REGISTER_BITS})"
+    return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), _REGISTER_BITS)
 
 
 def distinct_keys(rows: DataFrame, load: str, key: str) -> DataFrame:
     """Per load: its rows, and estimates of its distinct keys and of those of all loads up to it."""
-    sketches = rows.groupBy(load).agg(F.expr("count(*) AS row_count"), F.expr(f"{_distinct_sketch(key)} AS sketch"))
+    sketches = rows.groupBy(load).agg(F.count("*").alias("row_count"), _distinct_sketch(key).alias("sketch"))
     # The window sees one fixed-size sketch per load.
-    so_far = f"hll_union_agg(sketch) OVER (ORDER BY {load} ROWS UNBOUNDED PRECEDING)"
-    return sketches.selectExpr(
-        load, "row_count", "hll_sketch_estimate(sketch) AS load_keys", f"hll_sketch_estimate({so_far}) AS keys_so_far"
+    so_far = F.hll_union_agg("sketch").over(Window.orderBy(load).rowsBetween(Window.unboundedPreceding, 0))
+    return sketches.select(
+        load,
+        "row_count",
+        F.hll_sketch_estimate("sketch").alias("load_keys"),
+        F.hll_sketch_estimate(so_far).alias("keys_so_far"),
     )
 
 
 def quantiles(rows: DataFrame, group: str, value: str, shares: Mapping[str, float]) -> DataFrame:
-    """Per group: its rows, an estimate of each named quantile (a value that occurs) and the exact maximum."""
-    estimate = f"percentile_approx({value}, array({', '.join(map(str, shares.values()))}), {_RANK_ACCURACY})"
+    """Per group: its rows, an estimate of each named quantile (a value that occurs) and the maximum."""
     summary = rows.groupBy(group).agg(
-        F.expr("count(*) AS row_count"), F.expr(f"{estimate} AS estimates"), F.expr(f"max({value}) AS maximum")
-    )
-    return summary.selectExpr(
-        group, "row_count", *(f"estimates[{place}] AS {name}" for place, name in enumerate(shares)), "maximum"
+        F.count("*").alias("row_count"),
+        F.percentile_approx(value, list(shares.values()), _RANK_ACCURACY).alias("estimates"),
+        F.max(value).alias("maximum"),
     )
+    estimates = (F.get("estimates", place).alias(name) for place, name in enumerate(shares))
+    return summary.select(group, "row_count", *estimates, "maximum")
 
 
 def hot_keys(rows: DataFrame, load: str, key: str, share: float = 0.01) -> DataFrame:
     """Finds every key with at least `share` of its load's rows, and none with less than half of that."""
     candidates = round(2 / share)
-    top = f"approx_top_k({key}, {candidates}, {max(_COUNTERS, 20 * candidates)})"
+    counters = max(_COUNTERS, 20 * candidates)
+    top = F.call_function("approx_top_k", key, F.lit(candidates), F.lit(counters))
     return (
         rows.groupBy(load)
-        .agg(F.expr("count(*) AS row_count"), F.expr(f"{top} AS top"))
-        .selectExpr(load, f"inline(top) AS ({key}, estimated_rows)", "row_count")
-        .where(f"estimated_rows >= row_count * {0.75 * share}")
+        .agg(F.count("*").alias("row_count"), top.alias("top"))
+        .select(load, F.inline("top").alias(key, "estimated_rows"), "row_count")
+        # Halfway between the two bounds, far beyond the sketch's error from either.
+        .where(F.col("estimated_rows") >= F.col("row_count") * (0.75 * share))
     )
 
 
 def column_profile(snapshot: DataFrame, catalog: DataFrame) -> DataFrame:
     """Null count, longest cell and estimated distinct cells of every column of every exported base table."""
-    table = ["db_kind", "schema_name", "table_name"]
-    present = (
-        snapshot.selectExpr(*table, "posexplode_outer(cells) AS (slot, cell)")
-        .groupBy(*table, F.expr("coalesce(slot, 0) AS slot"))
-        .agg(
-            F.expr("count(*) AS images"),
-            F.expr("count(cell) AS filled"),
-            F.expr("max(length(cell)) AS max_length"),
-            F.expr(f"hll_sketch_estimate({_distinct_sketch('cell')}) AS estimate"),
-        )
-        .groupBy(*table)
+    table = ["db_kind", *TABLE_ID]
+    profile = F.struct(
+        F.count("cell").alias("filled"),
+        F.max(F.length("cell")).alias("max_length"),
+        F.hll_sketch_estimate(_distinct_sketch("cell")).alias("estimate"),
+    )
+    exported = (
+        snapshot.select(*table, F.posexplode_outer("cells").alias("slot", "cell"))
+        .groupBy(*table, F.zeroifnull("slot").alias("slot"))
+        .agg(F.count("*").alias("images"), profile.alias("profile"))
+        .groupBy(table)
         .agg(
-            F.expr("max(images) AS row_count"),
-            F.expr("map_from_entries(collect_list(struct(slot, struct(filled, max_length, estimate)))) AS slots"),
+            F.max("images").alias("row_count"),
+            F.map_from_entries(F.collect_list(F.struct("slot", "profile"))).alias("profiles"),
         )
     )
-    slot = f"row_number() OVER (PARTITION BY {', '.join(table)} ORDER BY column_no) - 1 AS slot"
+    slot = F.row_number().over(Window.partitionBy(table).orderBy("column_no")) - 1
+    own = F.try_element_at("profiles", "slot")
     return (
         catalog.where(IS_BASE_TABLE)
-        .selectExpr(*table, "column_name", slot)
-        .join(present, table)
-        .selectExpr(
+        .withColumn("slot", slot)
+        .join(exported, table)
+        .select(
             *table,
             "column_name",
             "row_count",
-            "row_count - coalesce(slots[slot].filled, 0) AS null_count",
-            "slots[slot].max_length AS max_length",
-            "coalesce(slots[slot].estimate, 0) AS distinct_estimate",
+            (F.col("row_count") - F.zeroifnull(own["filled"])).alias("null_count"),
+            own["max_length"].alias("max_length"),
+            F.zeroifnull(own["estimate"]).alias("distinct_estimate"),
         )
     )

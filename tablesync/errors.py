@@ -5,6 +5,10 @@ class TableSyncError(Exception):
     """Base class of this package's errors."""
 
 
+class ConfigurationError(TableSyncError):
+    """A setting or an argument has a value that the job cannot work with."""
+
+
 class SelectionError(TableSyncError):
     """A schema, table or hinted column that the job was asked for does not exist."""
 

@@ -1,5 +1 @@
-"""Row-level expressions.
-
-Most are built as Spark SQL text. A wide table needs hundreds of them, and text reaches the JVM in one call
-where a `Column` tree needs several calls per node.
-"""
+"""Column expressions over cells, log positions, times, JSON values and geometries."""

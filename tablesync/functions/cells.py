@@ -1,28 +1,47 @@
-"""Expressions over images: arrays of text cells that meet a table's columns by position."""
+"""Expressions over images: arrays of text cells that meet the row's `column_names` by position."""
 
-from tablesync.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from tablesync.functions.expressions import ColumnOrName
 
-def slots_of(names: str, column_names: str) -> str:
-    """The positions of some columns among a table's columns, from 0; -1 for a column that it lacks."""
-    return f"transform({names}, _name -> cast(array_position({column_names}, _name) AS int) - 1)"
+KEY_SEPARATOR = "|"
 
 
-def row_key(cells: str, key_slots: str) -> str:
-    """Joins an image's key cells with `|`; null if the table has no key or a key cell is null."""
-    return (
-        f"CASE WHEN size({key_slots}) = 1 THEN get({cells}, {key_slots}[0]) "
-        f"WHEN size({key_slots}) > 1 THEN aggregate(slice({key_slots}, 2, size({key_slots})), "
-        f"get({cells}, {key_slots}[0]), (_key, _slot) -> concat(_key, '|', get({cells}, _slot))) END"
-    )
+def slot_of(name: Column | str, column_names: ColumnOrName = "column_names") -> Column:
+    """The position of a source column, from 0; -1 if the row's table lacks it."""
+    return F.array_position(column_names, name).cast("int") - 1
 
 
-def cell_named(name: str, cells: str = "cells", column_names: str = "column_names") -> str:
-    """The cell of one column; null if the image lacks that column."""
-    return f"get({cells}, cast(array_position({column_names}, {literal(name)}) AS int) - 1)"
+def cell_named(name: Column | str) -> Column:
+    """The cell of a source column in `cells`; null if the image lacks that column."""
+    return F.get("cells", slot_of(name))
 
 
-def sent_cells(cells: str = "cells", column_names: str = "column_names") -> str:
-    """Lists the non-null cells as `name=text`, joined by `|`."""
-    pairs = f"zip_with({column_names}, {cells}, (_name, _text) -> concat(_name, '=', _text))"
-    return f"concat_ws('|', {pairs})"
+def is_unchanged(name: Column | str) -> Column:
+    """Whether the log left a source column's cell out of the image because it didn't change."""
+    return F.array_contains("unchanged", slot_of(name))
+
+
+def unchanged_columns() -> Column:
+    """The names of the image's unchanged cells, in column order."""
+    return F.array_compact(F.transform("unchanged", lambda slot: F.get("column_names", slot)))
+
+
+def key_slots() -> Column:
+    """The positions of the `key_columns`."""
+    return F.transform("key_columns", lambda name: slot_of(name))
+
+
+def row_key(cells: ColumnOrName) -> Column:
+    """Joins the cells at `key_slots`; null if the table has no key or a key cell is null."""
+    width = F.array_size("key_slots")
+    parts = F.transform("key_slots", lambda slot: F.get(cells, slot))
+    single = F.when(width == 1, F.get(cells, F.get("key_slots", 0)))
+    return single.when((width > 1) & F.forall(parts, F.isnotnull), F.concat_ws(KEY_SEPARATOR, parts))
+
+
+def sent_cells() -> Column:
+    """Lists the non-null `cells` as `name=text`, joined by `|`."""
+    pairs = F.zip_with("column_names", "cells", lambda name, text: F.concat(name, F.lit("="), text))
+    return F.concat_ws("|", pairs)

@@ -1,4 +1,8 @@
-"""Column types: how a text cell becomes a Spark value, and what stands in for it on a tombstone."""
+"""Column types: how a text cell becomes a Spark value, and what stands in for it on a tombstone.
+
+The conversions are SQL templates. A schema has thousands of columns, and a line of SQL reaches the JVM in
+one call where the same `Column` tree needs dozens.
+"""
 
 from dataclasses import dataclass
 
@@ -23,10 +27,13 @@ PLACEHOLDERS = {
 
 @dataclass(frozen=True)
 class ColumnType:
-    """A logical type, the Spark type that holds it, and the SQL that reads it from a `<cell>`.
+    """The type of a source column.
 
-    `parse` gives null for a cell that the type cannot hold. `may_be` names the Spark type that a log
-    cannot tell from this one, so that the catalog may choose it instead.
+    Attributes:
+        logical: The kind of value, the same for both databases; it chooses the placeholder.
+        spark: The Spark SQL type that holds the values.
+        parse: SQL that reads a `<cell>` as `<type>`, and gives null for a cell that the type cannot hold.
+        may_be: A Spark type that the log cannot tell from this one, so that the catalog may choose it.
     """
 
     logical: str
@@ -34,12 +41,12 @@ class ColumnType:
     parse: str = "try_cast(<cell> AS <type>)"
     may_be: str | None = None
 
-    def value(self, cell: str) -> str:
+    def value_sql(self, cell: str) -> str:
         """The typed value of a text cell."""
         return self.parse.replace("<type>", self.spark).replace("<cell>", cell)
 
     @property
-    def placeholder(self) -> str:
+    def placeholder_sql(self) -> str:
         """The value for null cells of delete rows; null for types that have none."""
         return f"try_cast({literal(PLACEHOLDERS.get(self.logical))} AS {self.spark})"
 
@@ -51,6 +58,7 @@ class ColumnType:
 
 TEXT = ColumnType("text", "string", "<cell>")
 JSON = ColumnType("json", "string", "<cell>")
+GEOJSON = ColumnType("geojson", "string", "<cell>")
 VARIANT = ColumnType("variant", "variant", "try_parse_json(<cell>)")
 BIGINT = ColumnType("bigint", "bigint")
 DOUBLE = ColumnType("double", "double")
@@ -60,3 +68,15 @@ def decimal_type(precision: int, scale: int) -> ColumnType:
     """A decimal type, or text where Spark's decimals are too narrow for it."""
     fits = 0 <= scale <= precision and 0 < precision <= MAX_DECIMAL_DIGITS
     return ColumnType("decimal", f"decimal({precision},{scale})") if fits else TEXT
+
+
+def array_type(element: ColumnType) -> ColumnType:
+    """Reads a one-dimensional array such as `{3,NULL,"a b"}`; one unfit element makes the cell unfit."""
+    item = r'"(?:[^"\\]|\\.)*+"|[^,{}"]++'
+    whole_array = literal(rf"(?s)\A\{{(?:(?:{item})(?:,(?:{item}))*+)?\}}\z")
+    quoting = literal(r'(?s)\\(.)|"')
+    items = f"regexp_extract_all(<cell>, {literal('(?s)' + item)}, 0)"
+    value = element.value_sql(f"regexp_replace(_item, {quoting}, '$1')")
+    fits = f"<cell> RLIKE {whole_array} AND forall({items}, _item -> _item = 'NULL' OR {value} IS NOT NULL)"
+    values = f"transform({items}, _item -> if(_item = 'NULL', NULL, {value}))"
+    return ColumnType("array", f"array<{element.spark}>", f"CASE WHEN {fits} THEN {values} END")

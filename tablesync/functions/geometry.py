@@ -22,12 +22,17 @@ _TYPE_NAMES = {
     6: "MultiPolygon",
     7: "GeometryCollection",
 }
-_NESTING = {"Point": 0, "LineString": 1, "Polygon": 2}
+_LIST_DEPTHS = {"Point": 0, "LineString": 1, "Polygon": 2}
 _BYTE_ORDERS = {b"\x00": ">", b"\x01": "<"}
 
 _DESCRIPTION = pa.struct(
-    [("srid", pa.int32()), ("geometry_type", pa.string()), ("geojson", pa.string()), ("point_count", pa.int32())]
-    + [(bound, pa.float64()) for bound in ("min_x", "min_y", "max_x", "max_y")]
+    {
+        "srid": pa.int32(),
+        "geometry_type": pa.string(),
+        "geojson": pa.string(),
+        "point_count": pa.int32(),
+        **dict.fromkeys(["min_x", "min_y", "max_x", "max_y"], pa.float64()),
+    }
 )
 
 
@@ -35,10 +40,12 @@ def _take(stream: BytesIO, layout: str) -> tuple:
     return struct.unpack(layout, stream.read(struct.calcsize(layout)))
 
 
-def _coordinates(stream: BytesIO, order: str, nesting: int, points: list) -> list | tuple:
-    if nesting:
-        return [_coordinates(stream, order, nesting - 1, points) for _ in range(*_take(stream, order + "I"))]
+def _coordinates(stream: BytesIO, order: str, depth: int, points: list) -> list | tuple:
+    if depth:
+        (count,) = _take(stream, order + "I")
+        return [_coordinates(stream, order, depth - 1, points) for _ in range(count)]
     point = _take(stream, order + "dd")
+    # WKB writes an empty point as two NaNs.
     if all(map(math.isnan, point)):
         return []
     points.append(point)
@@ -49,9 +56,10 @@ def _geometry(stream: BytesIO, points: list) -> dict:
     """Reads one geometry, adding its coordinate pairs to `points`."""
     order = _BYTE_ORDERS[stream.read(1)]
     name = _TYPE_NAMES[_take(stream, order + "I")[0]]
-    if name in _NESTING:
-        return {"type": name, "coordinates": _coordinates(stream, order, _NESTING[name], points)}
-    members = [_geometry(stream, points) for _ in range(*_take(stream, order + "I"))]
+    if name in _LIST_DEPTHS:
+        return {"type": name, "coordinates": _coordinates(stream, order, _LIST_DEPTHS[name], points)}
+    (count,) = _take(stream, order + "I")
+    members = [_geometry(stream, points) for _ in range(count)]
     if name == "GeometryCollection":
         return {"type": name, "geometries": members}
     if any("Multi" + member["type"] != name for member in members):
@@ -80,9 +88,9 @@ def describe_geometries(cells: pa.Array) -> pa.Array:
     return described.take(encoded.indices)
 
 
-def decode_geometry(cell: str) -> Column:
+def decode_geometry(cell: Column) -> Column:
     """A struct of SRID, type, GeoJSON, point count and bounds; null if the hex cell can't be decoded."""
-    return F.arrow_udf(describe_geometries, from_arrow_type(_DESCRIPTION))(F.expr(cell))
+    return F.arrow_udf(describe_geometries, from_arrow_type(_DESCRIPTION))(cell)
 
 
 # The module travels with the task, so executors don't need this package installed.

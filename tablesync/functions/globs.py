@@ -3,7 +3,8 @@
 import re
 from collections.abc import Sequence
 
-from tablesync.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 Globs = str | Sequence[str] | None
 
@@ -16,7 +17,8 @@ def _escape(char: str) -> str:
     return char if char.isalnum() or char == "_" else f"\\x{{{ord(char):x}}}"
 
 
-def _translate(token: re.Match) -> str:
+def _java_regex(token: re.Match) -> str:
+    """Translates one character or bracket. `fnmatch.translate` writes constructs that Java lacks."""
     if token["members"] is None:
         return _WILDCARDS.get(token[0]) or _escape(token[0])
     spans = [(low, high or low) for low, high in _MEMBER.findall(token["members"])]
@@ -26,10 +28,10 @@ def _translate(token: re.Match) -> str:
     return f"[{'^' if token['negated'] else ''}{members}]"
 
 
-def matches_any(name: str, globs: Globs) -> str:
-    """Tests whether the whole name matches one of the globs (`*`, `?`, `[a-z]`, `[!a-z]`)."""
+def matches_any(name: Column, globs: Globs) -> Column:
+    """Tests whether the whole name matches one of the globs (`*`, `?`, `[a-z]`, `[!a-z]`); never null."""
     listed = [globs] if isinstance(globs, str) else list(globs or ())
     if not listed:
-        return "false"
-    pattern = r"(?s)\A(?:" + "|".join(_TOKEN.sub(_translate, glob) for glob in listed) + r")\z"
-    return f"({name} RLIKE {literal(pattern)})"
+        return F.lit(False)
+    choices = "|".join(_TOKEN.sub(_java_regex, glob) for glob in listed)
+    return name.isNotNull() & name.rlike(rf"(?s)\A(?:{choices})\z")

@@ -1,91 +1,92 @@
 """Reading JSON of unknown shape through Spark's variant type."""
 
-import re
-from collections.abc import Sequence
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from tablesync.functions.sql import literal
+from tablesync.functions.expressions import ColumnOrName, constant
 from tablesync.functions.times import parse_instant
 
+CONTAINER_KINDS = ["object", "list"]
+
 # Unicode reserves this character for a program's internal use, so it marks our own additions to a text.
-_MARK = "﷐"
+_MARK = "\ufdd0"
 
 # JSON types by the first letters of the variant type that holds them; all others are numbers.
 _KINDS = {"VOI": "null", "STR": "string", "BOO": "boolean", "OBJ": "object", "ARR": "list"}
 
-# Skips strings and integers up to the next number whose spelling a parser would lose.
-_INEXACT_NUMBER = (
-    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!-0)-?[0-9]{1,18}+(?![0-9.eE]))*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
-)
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SHORT_INTEGER = r"(?!-0)-?[0-9]{1,18}+(?![0-9.eE])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# Skips strings, punctuation and short integers, then takes a number whose spelling a parser would lose.
+_UP_TO_INEXACT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++|{_SHORT_INTEGER})*+)({_NUMBER})(?!\s*+:)'
+_INEXACT_MEMBER = r'"\s*+:\s*+(?:-0|-?[0-9]++[.eE]|-?[0-9]{19})'
 
 
-def parse_enclosed(text: str) -> str:
-    """Parses a text inside a list that ends with a mark; `whole_document` takes it out again.
+def member(value: ColumnOrName, path: str = "", data_type: str = "string") -> Column:
+    """The member at a path such as `items[0].field`; null if it is absent or doesn't convert."""
+    separator = "." if path and not path.startswith("[") else ""
+    return F.try_variant_get(value, f"${separator}{path}", data_type)
 
-    Spark's parser stops after the first value, and only the mark shows that nothing followed it.
-    """
-    return f"""try_parse_json(concat('[', {text}, ',"{_MARK}"]'))"""
 
+def member_time(value: ColumnOrName, path: str) -> Column:
+    """A nested member as an instant; null unless it is ISO 8601 with an offset."""
+    return parse_instant(member(value, path))
 
-def is_whole_document(enclosed: str) -> str:
-    """Whether all of a text from `parse_enclosed` was one valid JSON value."""
-    return f"(try_variant_get({enclosed}, '$[1]', 'string') <=> '{_MARK}')"
 
+def member_of_text(json_text: ColumnOrName, path: str) -> Column:
+    """A nested member of JSON that is stored as text."""
+    return member(F.try_parse_json(json_text), path)
 
-def member(value: str, path: str | Sequence[str], kind: str = "string") -> str:
-    """A nested member as a Spark type; null if it is absent or doesn't convert.
 
-    `path` is dotted, such as `items[0].field`, or a list of names that may hold any characters.
-    """
-    if isinstance(path, str):
-        return f"try_variant_get({value}, {literal('$.' + path)}, {literal(kind)})"
-    if all(re.fullmatch(r"\w+", name) for name in path):
-        return f"try_variant_get({value}, {literal('.'.join(['$', *path]))}, {literal(kind)})"
-    return member(f"{members(value)}[{literal(path[0])}]", path[1:], kind)
+def members(value: ColumnOrName) -> Column:
+    """An object's members as a map; null for other values."""
+    return member(value, data_type="map<string, variant>")
 
 
-def member_time(value: str, path: str | Sequence[str]) -> str:
-    """A nested member as an instant; null unless it is ISO 8601 with an offset."""
-    return parse_instant(member(value, path))
+def elements(value: ColumnOrName) -> Column:
+    """A list's elements as an array; null for other values."""
+    return member(value, data_type="array<variant>")
 
 
-def member_text(json_text: str, path: str) -> str:
-    """A nested member of a JSON text."""
-    return member(f"try_parse_json({json_text})", path)
+def is_object(value: ColumnOrName) -> Column:
+    """Whether a value is an object, without looking into its members."""
+    return F.isnotnull(member(value, data_type="struct<>"))
 
 
-def members(value: str) -> str:
-    """An object's members as a map; null for other values."""
-    return member(value, (), "map<string, variant>")
+def kind_of(value: ColumnOrName) -> Column:
+    """A value's JSON type: null, string, boolean, object, list or number."""
+    prefix = F.substring(F.schema_of_variant(value), 1, 3)
+    return F.coalesce(F.try_element_at(constant(_KINDS, "map<string, string>"), prefix), F.lit("number"))
 
 
-def elements(value: str, path: str | Sequence[str] = ()) -> str:
-    """A list's elements as an array; null for other values."""
-    return member(value, path, "array<variant>")
+def parse_enclosed(text: ColumnOrName) -> Column:
+    """Parses a text as the first element of a list whose second is a mark.
 
+    Spark's parser stops after the first value, and only the mark shows that nothing followed it.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
 
-def is_object(value: str) -> str:
-    """Whether a value is an object, without looking into its members."""
-    return f"({member(value, (), 'struct<>')} IS NOT NULL)"
+
+def is_whole_document(enclosed: ColumnOrName) -> Column:
+    """Whether all of a text from `parse_enclosed` was one valid JSON value."""
+    return member(enclosed, "[1]").eqNullSafe(_MARK)
 
 
-def kind_of(value: str, integer: str = "number") -> str:
-    """A value's JSON type: null, string, boolean, object, list or number. Integers can get their own name."""
-    kinds = {prefix: literal(kind) for prefix, kind in {**_KINDS, "BIG": integer}.items()}
-    pairs = ", ".join(f"'{prefix}', {kind}" for prefix, kind in kinds.items())
-    return f"coalesce(map({pairs})[left(schema_of_variant({value}), 3)], 'number')"
+def may_lose_spelling(text: Column) -> Column:
+    """A quick test for JSON in which a member may need `keep_number_spelling`."""
+    return text.rlike(_INEXACT_MEMBER)
 
 
-def keep_number_spelling(text: str) -> str:
-    """Turns numbers such as `1.50` and `1e3` into marked strings, which `spelled_number` reads back."""
-    return f"""regexp_replace({text}, {literal(_INEXACT_NUMBER)}, '$1"{_MARK}$2"')"""
+def keep_number_spelling(text: ColumnOrName) -> Column:
+    """Turns numbers such as `1.50` and `1e3` into marked strings, which survive parsing as they are."""
+    return F.regexp_replace(text, _UP_TO_INEXACT_NUMBER, f'$1"{_MARK}$2"')
 
 
-def spelled_number(text: str) -> str:
+def spelled_number(text: Column) -> Column:
     """The spelling of a number from `keep_number_spelling`; null for any other string."""
-    return f"if(startswith({text}, '{_MARK}'), substring({text}, 2), NULL)"
+    return F.when(text.startswith(_MARK), F.substr(text, F.lit(2)))
 
 
-def restore_numbers(value: str) -> str:
+def restore_numbers(value: ColumnOrName) -> Column:
     """Undoes `keep_number_spelling` in a parsed value."""
-    return f"""parse_json(regexp_replace(to_json({value}), '"{_MARK}([^"]*)"', '$1'))"""
+    return F.parse_json(F.regexp_replace(F.to_json(value), f'"{_MARK}([^"]*)"', "$1"))

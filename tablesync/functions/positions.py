@@ -1,25 +1,47 @@
 """Log positions as one number, and in each database's own notation."""
 
-_LOW_BITS = (1 << 32) - 1
+import re
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def parse_pg_position(text: str) -> int:
-    """Reads a PostgreSQL log position such as `16/B374D848`."""
-    high, low = text.split("/")
-    return (int(high, 16) << 32) + int(low, 16)
+from tablesync.errors import ConfigurationError
 
+_LOW_BITS = 32
 
-def pg_position_text(lsn: str) -> str:
+
+def parse_pg_position(text: str | None) -> int | None:
+    """Reads a PostgreSQL log position such as `16/B374D848`; None stays None."""
+    if text is None:
+        return None
+    halves = re.fullmatch(r"([0-9a-fA-F]+)/([0-9a-fA-F]+)", text.strip())
+    if not halves:
+        raise ConfigurationError(f"{text!r} is not a PostgreSQL log position such as 16/B374D848")
+    return (int(halves[1], 16) << _LOW_BITS) + int(halves[2], 16)
+
+
+def pg_position_text(lsn: Column) -> Column:
     """Formats a position the way PostgreSQL does."""
-    return f"concat(hex(shiftrightunsigned({lsn}, 32)), '/', lpad(hex({lsn} & {_LOW_BITS}), 8, '0'))"
+    return F.format_string("%X/%08X", F.shiftrightunsigned(lsn, _LOW_BITS), F.pmod(lsn, 1 << _LOW_BITS))
 
 
-def parse_binlog_position(text: str) -> int:
-    """Reads a MySQL log position such as `binlog.000003:157`."""
-    log_file, _, offset = text.rpartition(":")
-    return (int(log_file.rpartition(".")[2]) << 32) + int(offset)
+def parse_binlog_position(text: str | None) -> int | None:
+    """Reads a MySQL log position such as `binlog.000003:157`; None stays None."""
+    if text is None:
+        return None
+    halves = re.fullmatch(r".*\.(\d+):(\d+)", text.strip())
+    if not halves:
+        raise ConfigurationError(f"{text!r} is not a binary log position such as binlog.000003:157")
+    return (int(halves[1]) << _LOW_BITS) + int(halves[2])
 
 
-def binlog_position(log_file: str, offset: str) -> str:
+def binlog_position(log_file: Column, offset: Column) -> Column:
     """Packs a file's number and an offset into one number, so that files compare by number, not by name."""
-    return f"shiftleft(try_cast(substring_index({log_file}, '.', -1) AS bigint), 32) + {offset}"
+    file_number = F.substring_index(log_file, ".", -1).try_cast("bigint")
+    return F.shiftleft(file_number, _LOW_BITS) + offset
+
+
+def in_range(position: Column, after: int | None, until: int | None) -> Column:
+    """Tests for (`after`, `until`], so that adjoining ranges neither share nor lose a position."""
+    is_after = F.lit(True) if after is None else position > after
+    return is_after if until is None else is_after & (position <= until)

@@ -1,6 +1,4 @@
-"""Safe spelling of names and values in generated Spark SQL."""
-
-from collections.abc import Iterable, Mapping
+"""Safe spelling of names and texts, for the few places that generate Spark SQL."""
 
 
 def quote(name: str) -> str:
@@ -8,38 +6,8 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: str | int | bool | None) -> str:
-    """Spells a constant. Dollar signs are escaped because Spark expands `${...}` in SQL text."""
-    if value is None:
+def literal(text: str | None) -> str:
+    """Spells a text constant. `${` is escaped because Spark expands such variables in SQL."""
+    if text is None:
         return "NULL"
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
-    return str(value)
-
-
-def array_of(values: Iterable[str | int | None]) -> str:
-    """Spells a constant array."""
-    return f"array({', '.join(map(literal, values))})"
-
-
-def is_in(value: str, choices: Iterable[str | int]) -> str:
-    """Tests membership; false when there are no choices."""
-    listed = ", ".join(map(literal, choices))
-    return f"{value} IN ({listed})" if listed else "false"
-
-
-def switch(value: str, cases: Mapping[str | int, str], default: str = "NULL") -> str:
-    """Picks the expression that `cases` gives for a value."""
-    branches = " ".join(f"WHEN {literal(case)} THEN {result}" for case, result in cases.items())
-    return f"CASE {value} {branches} ELSE {default} END" if cases else default
-
-
-def count_at_most(sorted_array: str, size: int, value: str) -> str:
-    """Counts the elements of a sorted array (of at most `size`) that don't exceed `value`, by bisection."""
-    if size == 0:
-        return "0"
-    steps = array_of(1 << bit for bit in reversed(range(size.bit_length())))
-    return (
-        f"aggregate({steps}, 0, (_found, _step) -> "
-        f"if(get({sorted_array}, _found + _step - 1) <= {value}, _found + _step, _found))"
-    )
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"

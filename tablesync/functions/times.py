@@ -1,10 +1,14 @@
-"""Time arithmetic in UTC, independent of the session's time zone."""
+"""Time arithmetic in UTC, independent of the session's time zone. Durations are in microseconds."""
 
 from datetime import UTC, datetime, timedelta
 
-from tablesync.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-SECOND = 1_000_000
+from tablesync.functions.expressions import ColumnOrName, divide_whole
+
+MILLISECOND = 1_000
+SECOND = 1_000 * MILLISECOND
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -21,47 +25,48 @@ def micros_of(moment: str) -> int:
     return (aware - datetime.fromisoformat(EPOCH)) // timedelta(microseconds=1)
 
 
-def instant(moment: str) -> str:
-    """Spells an ISO 8601 date or time as a timestamp constant."""
-    return f"timestamp_micros({micros_of(moment)}L)"
+def instant(moment: str) -> Column:
+    """An ISO 8601 date or time as a timestamp constant."""
+    return F.timestamp_micros(F.lit(micros_of(moment)))
 
 
-def parse_instant(text: str) -> str:
+def parse_instant(text: ColumnOrName) -> Column:
     """Reads an ISO 8601 time with an offset; anything else gives null."""
-    return f"try_cast(regexp_substr({text}, {literal(_ISO_INSTANT)}) AS timestamp)"
+    return F.regexp_extract(text, _ISO_INSTANT, 0).try_cast("timestamp")
 
 
-def floor_time(time: str, unit: int) -> str:
-    """Cuts a timestamp down to a whole number of `unit` microseconds."""
-    return f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}), {unit}L))"
+def floor_time(time: ColumnOrName, unit: int) -> Column:
+    """Cuts a timestamp down to a whole number of `unit`."""
+    micros = F.unix_micros(time)
+    return F.timestamp_micros(micros - F.pmod(micros, unit))
 
 
-def shift_time(time: str, micros: int | str) -> str:
+def shift_time(time: ColumnOrName, duration: int) -> Column:
     """Moves a timestamp by an exact duration."""
-    return f"timestamp_micros(unix_micros({time}) + ({micros}))"
+    return F.timestamp_micros(F.unix_micros(time) + duration)
 
 
-def micros_between(start: str, end: str) -> str:
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The exact duration between two timestamps."""
-    return f"(unix_micros({end}) - unix_micros({start}))"
+    return F.unix_micros(end) - F.unix_micros(start)
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The duration between two timestamps in whole seconds."""
-    return f"({micros_between(start, end)} div {SECOND})"
+    return divide_whole(micros_between(start, end), SECOND)
 
 
-def utc_day(time: str) -> str:
+def utc_day(time: ColumnOrName) -> Column:
     """The UTC date of a timestamp."""
-    return f"date_from_unix_date(cast(unix_micros({floor_time(time, DAY)}) div {DAY}L AS int))"
+    return F.date_from_unix_date(divide_whole(F.unix_micros(floor_time(time, DAY)), DAY).cast("int"))
 
 
-def wall_time(time: str, zone: str = "UTC") -> str:
+def wall_time_text(time: ColumnOrName, zone: str = "UTC") -> Column:
     """Formats a timestamp as `yyyy-MM-dd HH:mm:ss[.ffffff]` on the clocks of `zone`."""
-    in_utc = f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + INTERVAL 1 MICROSECOND * unix_micros({time})"
-    return f"cast(convert_timezone('UTC', {literal(zone)}, {in_utc}) AS string)"
+    in_utc = F.expr("TIMESTAMP_NTZ'1970-01-01'") + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(time)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc).cast("string")
 
 
-def iso_text(time: str) -> str:
+def iso_text(time: ColumnOrName) -> Column:
     """Formats a timestamp as ISO 8601 in UTC."""
-    return f"concat(replace({wall_time(time)}, ' ', 'T'), 'Z')"
+    return F.concat(F.translate(wall_time_text(time), " ", "T"), F.lit("Z"))

@@ -2,40 +2,45 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tablesync.functions.cells import cell_named
-from tablesync.functions.sql import quote
+from tablesync.functions.cells import cell_named, slot_of
 from tablesync.operators.changes import CHANGE_ORDER
 from tablesync.operators.evolve import union_all
+from tablesync.operators.joins import skew_join
 from tablesync.operators.merge import latest
-from tablesync.operators.ordered import join_as_of, scan_in_order
-from tablesync.sinks.workspace import stage
+from tablesync.operators.ordered import Previous, join_as_of, sliced_window
 from tablesync.sources.catalog import TABLE_ID
 
-_AFTER_ALL_CHANGES = (1 << 63) - 1
-
 
 def image_gaps(changes: DataFrame) -> DataFrame:
-    """Finds change rows that don't follow from their key's previous change, a sign of lost events."""
-    row = [*TABLE_ID, "row_key"]
-    keyed = changes.where("row_key IS NOT NULL").selectExpr(
-        *row, *CHANGE_ORDER, "op", "column_names", "old_cells", "if(op = 'D', NULL, cells) AS cells"
+    """Finds change rows that don't follow from their key's previous change, a sign of lost events.
+
+    `problem` is `write_on_live`, `change_on_deleted`, or `image_differs` if the before image isn't the
+    previous after image in a column that both have.
+    """
+    row, op, previous = [*TABLE_ID, "row_key"], F.col("op"), F.col("previous")
+    keyed = changes.where("row_key IS NOT NULL").select(
+        *row, *CHANGE_ORDER, op, "column_names", "old_cells", F.when(op != "D", F.col("cells")).alias("cells")
     )
-    scanned = scan_in_order(
-        stage(keyed, "images"), row, CHANGE_ORDER, previous={"previous": "struct(lsn, op, column_names, cells)"}
+    state = F.struct("lsn", "op", "column_names", "cells")
+    paired = sliced_window(keyed, ["row_key", *TABLE_ID], CHANGE_ORDER, {"previous": Previous(state)})
+
+    def differs(name: Column) -> Column:
+        slot = slot_of(name, previous["column_names"])
+        return (slot >= 0) & ~F.get("old_cells", slot_of(name)).eqNullSafe(F.get(previous["cells"], slot))
+
+    is_identical = F.expr("old_cells = previous.cells AND column_names = previous.column_names")
+    problem = (
+        F.when(previous.isNull(), None)
+        .when(op == "I", F.when(previous["op"] != "D", "write_on_live"))
+        .when(previous["op"] == "D", "change_on_deleted")
+        .when(is_identical, None)
+        .when(F.exists("column_names", differs), "image_differs")
     )
-    slot_before = "cast(array_position(previous.column_names, _name) AS int) - 1"
-    differing = f"""filter(column_names, (_name, _slot) ->
-        {slot_before} >= 0 AND NOT get(old_cells, _slot) <=> get(previous.cells, {slot_before}))"""
-    problem = f"""CASE
-        WHEN previous IS NULL THEN NULL
-        WHEN op = 'I' THEN if(previous.op = 'D', NULL, 'write_on_live')
-        WHEN previous.op = 'D' THEN 'change_on_deleted'
-        WHEN old_cells = previous.cells AND column_names = previous.column_names THEN NULL
-        WHEN size({differing}) > 0 THEN 'image_differs' END"""
-    found = scanned.selectExpr(*row, *CHANGE_ORDER, "previous.lsn AS previous_lsn", f"{problem} AS problem")
-    return found.where("problem IS NOT NULL")
+    gaps = paired.withColumn("problem", problem).where("problem IS NOT NULL")
+    return gaps.select(*row, *CHANGE_ORDER, previous["lsn"].alias("previous_lsn"), "problem")
 
 
 def altered_columns(changes: DataFrame) -> DataFrame:
@@ -43,47 +48,47 @@ def altered_columns(changes: DataFrame) -> DataFrame:
 
     Takes row changes with full before images.
     """
-    cells = """transform(column_names, (_name, _slot) -> struct(
-        _name AS column_name, get(old_cells, _slot) AS old_text, get(new_cells, _slot) AS new_text))"""
-    altered = f"filter({cells}, _cell -> NOT _cell.old_text <=> _cell.new_text)"
-    return changes.where("op = 'U'").selectExpr("*", f"inline({altered})")
+
+    def altered(name: Column, slot: Column) -> Column:
+        old_text, new_text = F.get("old_cells", slot), F.get("new_cells", slot)
+        cell = F.struct(name.alias("column_name"), old_text.alias("old_text"), new_text.alias("new_text"))
+        return F.when(~old_text.eqNullSafe(new_text), cell)
+
+    cells = F.array_compact(F.transform("column_names", altered))
+    return changes.where("op = 'U'").select("*", F.inline(cells))
 
 
 def row_history(snapshot: DataFrame, changes: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Unites one table's keyed snapshot rows (`op` S) and change rows, with a few cells as text columns."""
-    cells = [f"{cell_named(name)} AS {quote(name)}" for name in columns]
+    cells = [cell_named(name).alias(name) for name in columns]
     place = [name for name in ("commit_lsn", *CHANGE_ORDER) if name in changes.columns]
-    rows = [
-        changes.selectExpr("row_key", *place, "op", "moved", *cells),
-        snapshot.selectExpr("row_key", "row_id AS seq", "'S' AS op", *cells),
-    ]
-    return union_all(rows).where("row_key IS NOT NULL")
+    logged = changes.select("row_key", *place, "op", "moved", *cells)
+    exported = snapshot.select("row_key", F.col("row_id").alias("seq"), F.lit("S").alias("op"), *cells)
+    return union_all([logged, exported]).where("row_key IS NOT NULL")
 
 
 def orphans(children: DataFrame, parents: DataFrame, foreign_key: str) -> DataFrame:
     """Finds the live rows of one `row_history` whose parent in another is gone, and what removed it."""
-    live = latest(children, ["row_key"], CHANGE_ORDER).where(f"op != 'D' AND {foreign_key} IS NOT NULL")
-    fates = latest(parents, ["row_key"], CHANGE_ORDER).selectExpr(f"row_key AS {foreign_key}", "op", "moved", "lsn")
+    live = latest(children, ["row_key"], CHANGE_ORDER).where("op != 'D'").select("row_key", foreign_key)
+    fates = latest(parents, ["row_key"], CHANGE_ORDER).select(
+        F.col("row_key").alias(foreign_key), "op", "moved", F.col("lsn").alias("removed_lsn")
+    )
+    reason = F.when(F.isnull("op"), "unknown").when(F.col("moved"), "key_changed").otherwise("deleted")
     return (
-        live.select("row_key", foreign_key)
-        .join(fates, foreign_key, "left")
+        skew_join(live.dropna(), fates, [foreign_key], "left")
         .where("op IS NULL OR op = 'D'")
-        .selectExpr(
-            "row_key",
-            foreign_key,
-            "CASE WHEN op IS NULL THEN 'unknown' WHEN moved THEN 'key_changed' ELSE 'deleted' END AS reason",
-            "lsn AS removed_lsn",
-        )
+        .select("row_key", foreign_key, reason.alias("reason"), "removed_lsn")
     )
 
 
 def join_at_commit(facts: DataFrame, parents: DataFrame, foreign_key: str) -> DataFrame:
     """Adds `parent`: the entry of a `row_history` that stood when the fact's transaction committed.
 
-    It is null if the parent didn't exist then. Facts need a `commit_lsn`.
+    It is null if the parent didn't exist then. Facts need `commit_lsn` and `seq`.
     """
-    order = ["commit_lsn", "_place"]
-    versions = parents.selectExpr(f"row_key AS {foreign_key}", "commit_lsn", "seq AS _place", "struct(*) AS parent")
-    at_commit = facts.selectExpr("*", f"{_AFTER_ALL_CHANGES} AS _place")
-    joined = join_as_of(at_commit, versions, [foreign_key], order, "parent")
-    return joined.selectExpr(*facts.columns, "if(parent.op = 'D', NULL, parent) AS parent")
+    versions = parents.withColumns(
+        {"parent": F.struct(*parents.columns), foreign_key: F.col("row_key"), "_at_commit": F.lit(0)}
+    )
+    order = ["commit_lsn", "_at_commit", "seq"]
+    joined = join_as_of(facts.withColumn("_at_commit", F.lit(1)), versions, [foreign_key], order, "parent")
+    return joined.select(*facts.columns, F.when(F.col("parent.op") != "D", F.col("parent")).alias("parent"))

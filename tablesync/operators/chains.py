@@ -8,29 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.operators.evolve import union_all
+from tablesync.operators.joins import skew_join
 from tablesync.sinks.workspace import stage_measured
 
 _HOPS_PER_PASS = 3
 
 
-def _hop(walks: DataFrame, known: DataFrame) -> DataFrame:
-    """Extends each open walk by all that is known about the walk of the node it stopped in front of."""
-    # Ended walks look themselves up, which spreads them evenly where a null would pile them up.
-    ahead = F.expr("if(here.ended, here.node, here.parent) = there.node")
-    moves = "NOT here.ended AND there.node IS NOT NULL"
-    return (
-        walks.alias("here")
-        .join(known.alias("there"), ahead, "left")
-        .selectExpr(
-            "here.node",
-            f"if({moves}, there.root, here.root) AS root",
-            f"if({moves}, there.parent, here.parent) AS parent",
-            f"if({moves}, here.depth + 1 + there.depth, here.depth) AS depth",
-            f"if({moves}, there.ended, true) AS ended",
-        )
-    )
-
-
 def find_roots(nodes: DataFrame) -> DataFrame:
     """Follows each node's parents to the last node that exists.
 
@@ -38,24 +21,35 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     this node. Returns `node`, `root`, `depth` and `missing`, the parent at which the walk broke off, if
     any. All three are null where the walk never ends.
     """
-    still_open = {"open": "count_if(NOT ended)"}
-    start = nodes.selectExpr("node", "root", "parent", "0L AS depth", "parent IS NULL AS ended")
-    walks, counts = stage_measured(start, "chains", still_open)
-    ended, open_before = [], None
+    ended = F.col("ended")
+    walks = nodes.selectExpr("node", "root", "parent", "0L AS depth", "parent IS NULL AS ended")
+    walks, counts = stage_measured(walks, "chains", open=F.count_if(~ended))
+    finished, open_before = [], None
     # Every pass ends the shortest open walk at least, so a pass that ends none has only rings left.
     while counts["open"] not in (0, open_before):
         open_before = counts["open"]
-        known = union_all([walks, *ended])
-        ended.append(walks.where("ended"))
-        walks = walks.where("NOT ended")
+        known = union_all([walks, *finished]).select(
+            F.col("node").alias("parent"), F.struct("root", "parent", "depth", "ended").alias("ahead")
+        )
+        finished.append(walks.where(ended))
+        walks = walks.where(~ended)
         for _ in range(_HOPS_PER_PASS):
-            walks = _hop(walks, known)
-        walks, counts = stage_measured(walks, "chains", still_open)
-    return union_all([walks, *ended]).selectExpr(
+            walks = _extend(walks, known)
+        walks, counts = stage_measured(walks, "chains", open=F.count_if(~ended))
+    results = {"root": "root", "depth": "depth", "missing": "parent"}
+    return union_all([walks, *finished]).select(
+        "node", *(F.when(ended, F.col(source)).alias(name) for name, source in results.items())
+    )
+
+
+def _extend(walks: DataFrame, known: DataFrame) -> DataFrame:
+    """Extends each walk by all that is known about its parent's walk. An ended walk finds nothing ahead."""
+    return skew_join(walks, known, ["parent"], "left").selectExpr(
         "node",
-        "if(ended, root, NULL) AS root",
-        "if(ended, depth, NULL) AS depth",
-        "if(ended, parent, NULL) AS missing",
+        "if(ahead IS NULL, root, ahead.root) AS root",
+        "if(ahead IS NULL, parent, ahead.parent) AS parent",
+        "depth + coalesce(ahead.depth + 1, 0) AS depth",
+        "coalesce(ahead.ended, true) AS ended",
     )
 
 
@@ -69,25 +63,30 @@ def walk_from_starts(links: DataFrame) -> DataFrame:
     reached = [state.where("step = 0")]
     stride = 1
     while True:
-        # Here `jump` lies `stride` links ahead, and all steps below `stride` are known.
-        jumps = state.where("jump IS NOT NULL")
-        ahead = jumps.withColumnRenamed("jump", "hop_1")
-        for hop in range(1, _HOPS_PER_PASS + 1):
-            lookup = jumps.selectExpr(f"node AS from_{hop}", "jump")
-            ahead = ahead.join(lookup, F.expr(f"coalesce(hop_{hop}, node) = from_{hop}"), "left")
-            ahead = ahead.selectExpr("*", f"if(hop_{hop} IS NULL, NULL, jump) AS hop_{hop + 1}").drop("jump")
-        facts = [f"struct(node, hop_{_HOPS_PER_PASS + 1} AS jump, step)"] + [
-            f"struct(hop_{hop} AS node, NULL AS jump, step + {hop * stride} AS step)"
-            for hop in range(1, _HOPS_PER_PASS + 1)
-        ]
-        learned = (
-            ahead.selectExpr(f"inline(array({', '.join(facts)}))")
-            .where("node IS NOT NULL AND (jump IS NOT NULL OR step IS NOT NULL)")
-            .groupBy("node")
-            .agg(F.expr("max(jump) AS jump"), F.expr("min(step) AS step"))
-        )
-        state, found = stage_measured(learned, "walk", {"farthest": "max(step)"})
-        reached.append(state.where(f"step >= {stride}"))
+        state, found = stage_measured(_leap(state, stride), "walk", farthest=F.max("step"))
+        reached.append(state.where(F.col("step") >= stride))
         stride *= _HOPS_PER_PASS + 1
         if found["farthest"] != stride - 1:
             return union_all(reached).select("node", "step")
+
+
+def _leap(state: DataFrame, stride: int) -> DataFrame:
+    """One pass of `walk_from_starts`.
+
+    Before it, each node's `jump` lies `stride` links ahead and every `step` below `stride` is known.
+    After it, both hold for a stride that is `_HOPS_PER_PASS + 1` times as long.
+    """
+    jumps = state.where("jump IS NOT NULL")
+    onward = jumps.selectExpr("node AS jump", "jump AS onward")
+    visits = []
+    for hop in range(1, _HOPS_PER_PASS + 1):
+        renamed = {"jump": f"visit_{hop}", "onward": "jump"}
+        jumps = skew_join(jumps, onward, ["jump"], "left").withColumnsRenamed(renamed)
+        node, step = F.col(f"visit_{hop}"), F.col("step") + hop * stride
+        visits.append(F.struct(node.alias("node"), F.lit(None).alias("jump"), step.alias("step")))
+    return (
+        jumps.select(F.inline(F.array(F.struct("node", "jump", "step"), *visits)))
+        .where("node IS NOT NULL AND (jump IS NOT NULL OR step IS NOT NULL)")
+        .groupBy("node")
+        .agg(F.max("jump").alias("jump"), F.min("step").alias("step"))
+    )

@@ -1,64 +1,69 @@
 """From the row changes of either log to keyed change rows.
 
-A *row change* is what a log reports: `schema_name`, `table_name`, `layout` (the table's description, as
-JSON), `column_names`, `op` (I, U or D), `lsn` and `seq` (its order), `changed_at`, and the images
-`old_cells` and `new_cells`, each with the positions of its unchanged cells.
+A *row change* is what a log reports:
+
+    schema_name, table_name         the source table
+    layout_id, column_names         its description at the time of the change
+    op                              I, U or D
+    lsn, seq                        the order of changes
+    changed_at                      the commit or event time
+    old_cells, new_cells            the images, where the log sends them
+    old_unchanged, new_unchanged    the positions of the cells that each image leaves out
 
 A *change row* concerns one key and has one image: `row_key`, `cells`, `unchanged` and `deleted_ts`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.cells import row_key, slots_of
-from tablesync.sources.catalog import TABLE_ID, table_columns
+from tablesync.functions.cells import key_slots, row_key
+from tablesync.operators.joins import skew_join
+from tablesync.sources.catalog import TABLE_ID, Catalog
 
 CHANGE_ORDER = ["lsn", "seq"]
 
 
+def _old_or_new(use_old: Column, name: str) -> Column:
+    return F.when(use_old, F.col(f"old_{name}")).otherwise(F.col(f"new_{name}"))
+
+
 def with_image(changes: DataFrame) -> DataFrame:
     """Adds the image that stands for each change, the old one for deletes and else the new one."""
-    return changes.selectExpr(
-        "*",
-        "if(op = 'D', old_cells, new_cells) AS cells",
-        "if(op = 'D', old_unchanged, new_unchanged) AS unchanged",
-        "if(op = 'D', changed_at, NULL) AS deleted_ts",
+    is_delete = F.col("op") == "D"
+    return changes.withColumns(
+        {
+            "cells": _old_or_new(is_delete, "cells"),
+            "unchanged": _old_or_new(is_delete, "unchanged"),
+            "deleted_ts": F.when(is_delete, F.col("changed_at")),
+        }
     )
 
 
-def with_keys(changes: DataFrame, catalog: DataFrame, db_kind: str) -> DataFrame:
+def with_keys(changes: DataFrame, catalog: Catalog) -> DataFrame:
     """Adds `old_key` and `new_key`, the row keys of both images by the catalog's primary keys."""
-    keys = table_columns(catalog, db_kind).select(*TABLE_ID, "key_columns")
     return (
-        changes.join(keys, TABLE_ID, "left")
-        .selectExpr("*", f"{slots_of('key_columns', 'column_names')} AS key_slots")
-        .selectExpr(
-            "* EXCEPT (key_columns, key_slots)",
-            f"{row_key('old_cells', 'key_slots')} AS old_key",
-            f"{row_key('new_cells', 'key_slots')} AS new_key",
-        )
+        skew_join(changes, catalog.table_columns().drop("column_names"), TABLE_ID, "left")
+        .withColumn("key_slots", key_slots())
+        .withColumns({"old_key": row_key("old_cells"), "new_key": row_key("new_cells")})
+        .drop("key_columns", "key_slots")
     )
 
 
-def change_rows(changes: DataFrame, catalog: DataFrame, db_kind: str) -> DataFrame:
+def change_rows(changes: DataFrame, catalog: Catalog) -> DataFrame:
     """Turns row changes into change rows.
 
     An update that changes the key would leave the old row behind, so it becomes a delete of the old key
     and an insert of the new one, both with `moved` set. `previous_key` is the key that the row had before.
     """
-    moved = "op = 'U' AND old_cells IS NOT NULL AND NOT old_key <=> new_key"
     halves = (
-        with_keys(changes, catalog, db_kind)
-        .selectExpr("*", f"{moved} AS moved")
+        with_keys(changes, catalog)
+        .withColumn("moved", F.expr("op = 'U' AND old_cells IS NOT NULL AND NOT old_key <=> new_key"))
         .withColumn("op", F.expr("explode(if(moved, array('D', 'I'), array(op)))"))
     )
-    return with_image(halves).selectExpr(
-        "* EXCEPT (old_key, new_key, new_cells, old_unchanged, new_unchanged)",
-        "if(op = 'D', old_key, new_key) AS row_key",
-        "if(op = 'D' OR moved, old_key, new_key) AS previous_key",
-    )
-
-
-def unchanged_columns(unchanged: str = "unchanged", column_names: str = "column_names") -> str:
-    """The names of a change row's unchanged cells, in column order."""
-    return f"array_compact(transform({unchanged}, _slot -> get({column_names}, _slot)))"
+    is_delete = F.col("op") == "D"
+    keys = {
+        "row_key": _old_or_new(is_delete, "key"),
+        "previous_key": _old_or_new(is_delete | F.col("moved"), "key"),
+    }
+    keyed = with_image(halves).withColumns(keys)
+    return keyed.drop("old_key", "new_key", "new_cells", "old_unchanged", "new_unchanged")

@@ -3,22 +3,24 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.sql import array_of
+from tablesync.errors import ConfigurationError
 from tablesync.functions.times import DAY, EPOCH, floor_time, instant, shift_time
 from tablesync.operators.evolve import union_all
+from tablesync.operators.joins import skew_join
 from tablesync.sources.responses import COPY_ORDER
 
-_WINDOW_BITS = 31
-
 
 @dataclass(frozen=True)
 class CursorRule:
-    """Where a load starts: `lookback_days` before the cursor, cut down to a whole `resolution` (in µs).
+    """Where an incremental load starts.
 
-    Without a cursor, or with one that is still the start date, it starts at `start_date`.
+    Attributes:
+        start_date: The start without a cursor, or with one that is still this date.
+        lookback_days: How far before the cursor to start, so that records that show up late are caught.
+        resolution: The microseconds to which the API cuts a cursor down.
     """
 
     start_date: str = EPOCH
@@ -27,55 +29,63 @@ class CursorRule:
 
     def __post_init__(self):
         if self.lookback_days < 0:
-            raise ValueError("lookback_days must not be negative")
+            raise ConfigurationError("lookback_days must not be negative")
 
-    def lower_bound(self, cursor: str = "cursor") -> str:
-        """The earliest cursor time that a load takes."""
-        start = instant(self.start_date)
+    def lower_bound(self) -> Column:
+        """The earliest cursor time that a load takes, given the row's `cursor`."""
+        cursor, start = F.col("cursor"), instant(self.start_date)
         earlier = shift_time(floor_time(cursor, self.resolution), -self.lookback_days * DAY)
-        return f"if({cursor} != {start}, {earlier}, {start})"
+        return F.when(cursor != start, earlier).otherwise(start)
+
+    def is_due(self) -> Column:
+        """Whether a load takes a record, given its `cursor_time` and the row's `cursor`."""
+        return F.col("cursor_time") >= self.lower_bound()
 
 
 def fetch_outcomes(checked_records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per `keys`: whether a fetch `failed`, and the `newest` cursor time of a record with a key."""
-    newest = F.expr("max(if(record_key IS NULL, NULL, cursor_time)) AS newest")
-    pages = checked_records.groupBy(*keys, "fetch_id", "page_ref").agg(F.expr("any(problem IS NULL) AS good"), newest)
-    return pages.groupBy(*keys).agg(F.expr("NOT every(good) AS failed"), F.expr("max(newest) AS newest"))
+    pages = checked_records.groupBy(*keys, "fetch_id", "page_ref").agg(
+        F.every(F.isnotnull("problem")).alias("given_up"),
+        F.max(F.when(F.isnotnull("record_key"), F.col("cursor_time"))).alias("newest"),
+    )
+    return pages.groupBy(*keys).agg(F.some("given_up").alias("failed"), F.max("newest").alias("newest"))
 
 
-def cursor_timeline(outcomes: DataFrame, saved: DataFrame, keys: Sequence[str], rule: CursorRule) -> DataFrame:
+def cursor_timeline(outcomes: DataFrame, saved: DataFrame, keys: list[str], rule: CursorRule) -> DataFrame:
     """Each key's `cursor` before and `next_cursor` after every sync in `outcomes`, from the `saved` one.
 
     A sync can only raise a cursor to its newest time, and a time above the cursor is always taken. So the
     cursor is a running maximum over the syncs that didn't fail, and a backlog of syncs needs no loop.
-    The saved cursors appear as rows with a null `sync_no`.
+    The window holds one row per sync; the saved cursors appear as rows with a null `sync_no`.
     """
-    reached = f"if(failed OR newest < {instant(rule.start_date)}, NULL, newest) AS reached"
-    rows = union_all([outcomes.selectExpr("*", reached), saved.selectExpr(*keys, "cursor AS reached")])
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY sync_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return rows.selectExpr("*", f"max(reached) OVER ({window}) AS cursor").selectExpr(
-        *keys, "sync_no", "failed", "cursor", "greatest(cursor, reached) AS next_cursor"
+    newest = F.col("newest")
+    reached = F.when(~F.col("failed") & (newest >= instant(rule.start_date)), newest)
+    earlier_syncs = Window.partitionBy(*keys).orderBy("sync_no").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        union_all([outcomes.withColumn("reached", reached), saved.withColumnRenamed("cursor", "reached")])
+        .withColumn("cursor", F.max("reached").over(earlier_syncs))
+        .select(*keys, "sync_no", "failed", "cursor", F.greatest("cursor", "reached").alias("next_cursor"))
     )
 
 
-def advance_cursors(outcomes: DataFrame, saved: DataFrame, keys: Sequence[str]) -> DataFrame:
+def advance_cursors(outcomes: DataFrame, saved: DataFrame, keys: list[str]) -> DataFrame:
     """The cursors after one sync, each with the `outcome` that explains it. They never move back."""
-    outcome = """CASE
-        WHEN failed IS NULL THEN 'not_fetched'
-        WHEN failed THEN 'failed'
-        WHEN newest > cursor OR cursor IS NULL AND newest IS NOT NULL THEN 'advanced'
-        ELSE 'unchanged' END"""
-    return outcomes.join(saved, list(keys), "full").selectExpr(
-        *keys,
-        "cursor AS old_cursor",
-        "if(failed, cursor, greatest(cursor, newest)) AS new_cursor",
-        f"{outcome} AS outcome",
+    failed, cursor = F.col("failed"), F.col("cursor")
+    new_cursor = F.when(failed, cursor).otherwise(F.greatest(cursor, "newest"))
+    outcome = (
+        F.when(failed.isNull(), "not_fetched")
+        .when(failed, "failed")
+        .when(new_cursor.eqNullSafe(cursor), "unchanged")
+        .otherwise("advanced")
+    )
+    return outcomes.join(saved, keys, "full").select(
+        *keys, cursor.alias("old_cursor"), new_cursor.alias("new_cursor"), outcome.alias("outcome")
     )
 
 
-def due_records(records: DataFrame, cursors: DataFrame, keys: Sequence[str], rule: CursorRule) -> DataFrame:
+def due_records(records: DataFrame, cursors: DataFrame, keys: list[str], rule: CursorRule) -> DataFrame:
     """Keeps the records at or after the `lower_bound` that their cursor gives."""
-    bounded = records.join(cursors, list(keys), "left").selectExpr("*", f"{rule.lower_bound()} AS lower_bound")
+    bounded = skew_join(records, cursors, keys, "left").withColumn("lower_bound", rule.lower_bound())
     return bounded.where("cursor_time >= lower_bound")
 
 
@@ -83,58 +93,31 @@ def lookback_effects(records: DataFrame, rules: Sequence[CursorRule], version: s
     """Counts the keys that each lookback would miss, leave stale or load more than once.
 
     Takes keyed records with the `cursor` that stood before their sync. A key is stale if its last copy
-    taken and its last copy landed differ in `version`. All rules share the same two shuffles.
+    taken and its last copy landed differ in the column `version`. All rules share the same shuffles.
     """
-    copy = f"struct({', '.join(COPY_ORDER)}, {version} AS version)"
-    taken = {f"taken_{rule.lookback_days}": rule for rule in rules}
-    per_sync = records.groupBy("feed", "record_key", "sync_no").agg(
-        F.expr(f"max({copy}) AS landed"),
-        *(F.expr(f"max(if(cursor_time >= {rule.lower_bound()}, {copy}, NULL)) AS {name}") for name, rule in taken.items()),
+    copy, loads = F.struct(*COPY_ORDER, version), F.col("loads")
+    taken = {f"taken_{number}": rule for number, rule in enumerate(rules)}
+    per_sync = records.groupBy("record_key", "feed", "sync_no").agg(
+        F.max(copy).alias("landed"),
+        *(F.max(F.when(rule.is_due(), copy)).alias(name) for name, rule in taken.items()),
     )
-    effects = ", ".join(
-        f"struct({rule.lookback_days} AS lookback_days, count({name}) AS loads, "
-        f"NOT max({name}).version <=> max(landed).version AS differs)"
+    effects = [
+        F.struct(
+            F.lit(rule.lookback_days).alias("lookback_days"),
+            F.count(name).alias("loads"),
+            F.max(name)[version].eqNullSafe(F.max("landed")[version]).alias("is_current"),
+        )
         for name, rule in taken.items()
-    )
+    ]
     return (
-        per_sync.groupBy("feed", "record_key")
-        .agg(F.expr(f"array({effects}) AS effects"))
-        .selectExpr("feed", "inline(effects)")
+        per_sync.groupBy("record_key", "feed")
+        .agg(F.array(*effects).alias("effects"))
+        .select("feed", F.inline_outer("effects"))
         .groupBy("lookback_days", "feed")
         .agg(
-            F.expr("count(*) AS landed_keys"),
-            F.expr("count_if(loads = 0) AS missed_keys"),
-            F.expr("count_if(loads > 0 AND differs) AS stale_keys"),
-            F.expr("sum(greatest(loads - 1, 0)) AS reloads"),
-        )
-    )
-
-
-def split_windows(times: DataFrame, key: str, second: str, caps: Sequence[int]) -> DataFrame:
-    """Halves each key's time range until every window holds fewer rows than the cap, or is one second long.
-
-    A window is final if its parent is full and it is not, or can't be cut. Counting both halves of every
-    possible parent in one aggregation settles all levels at once, without a pass per halving.
-    """
-    levels = array_of(range(_WINDOW_BITS + 1))
-    parents = (
-        times.where(f"{second} >= 0 AND {second} < {1 << _WINDOW_BITS}")
-        .selectExpr(key, f"{second} AS moment", f"explode({levels}) AS level")
-        .groupBy(key, "level", F.expr("shiftright(moment, level + 1) AS parent"))
-        .agg(F.expr("count(*) AS parent_count"), F.expr("sum(getbit(moment, level)) AS upper_count"))
-    )
-    halves = "struct(0 AS half, parent_count - upper_count AS row_count), struct(1 AS half, upper_count AS row_count)"
-    return (
-        parents.selectExpr("*", f"explode({array_of(caps)}) AS cap")
-        .where(f"parent_count >= cap OR level = {_WINDOW_BITS}")
-        .selectExpr("*", f"inline(array({halves}))")
-        .where("row_count > 0 AND (row_count < cap OR level = 0)")
-        .selectExpr(
-            "cap",
-            key,
-            "shiftleft(parent * 2 + half, level) AS window_start",
-            "shiftleft(parent * 2 + half + 1, level) AS window_end",
-            "row_count",
-            "row_count >= cap AS still_full",
+            F.count("*").alias("landed_keys"),
+            F.count_if(loads == 0).alias("missed_keys"),
+            F.count_if((loads > 0) & ~F.col("is_current")).alias("stale_keys"),
+            F.sum(F.greatest(loads - 1, F.lit(0))).alias("reloads"),
         )
     )

@@ -1,45 +1,60 @@
-"""Finding the points at which a table's description changes."""
+"""Finding the points at which a table's description changes.
+
+Logs repeat a description endlessly, so it comes in two parts. The *sightings* say which `layout_id` a table
+had at each `position`; they are many but narrow. The *layouts* describe each `layout_id` once.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tablesync.functions.expressions import ColumnOrName
+from tablesync.operators.joins import skew_join
+from tablesync.operators.ordered import Previous, sliced_window
 
-from tablesync.operators.ordered import scan_in_order
 
+def layout_id(*description: ColumnOrName) -> Column:
+    """A short name for a table description, for rows to carry in its place."""
+    return F.md5(F.to_json(F.struct(*description))).alias("layout_id")
 
-def number_versions(rows: DataFrame, keys: Sequence[str], position: str, description: str) -> DataFrame:
-    """Keeps the rows whose description differs from their key's previous one, with a `version` from 1.
 
-    Logs repeat a description endlessly, so the comparison is sliced. Only actual alterations of a table
-    reach the window that numbers them.
+def layout_changes(sightings: DataFrame, layouts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keeps the sightings whose layout differs from their key's previous one, and describes them.
+
+    What is left is one row per alteration of a table, few enough for an ordinary window.
     """
-    numbered = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {position}) AS version"
-    return (
-        scan_in_order(rows, keys, [position], previous={"previous": description})
-        .where(f"NOT {description} <=> previous")
-        .selectExpr("*", numbered)
-    )
+    unique = sightings.select(*keys, "position", "layout_id").distinct()
+    paired = sliced_window(unique, keys, ["position"], {"previous": Previous("layout_id")})
+    changed = paired.where("NOT layout_id <=> previous").drop("previous")
+    return skew_join(changed, layouts.drop(*keys), ["layout_id"])
 
 
-def schema_versions(descriptions: DataFrame) -> DataFrame:
+def with_versions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Numbers each key's `layout_changes` from 1."""
+    return changes.withColumn("version", F.row_number().over(Window.partitionBy(*keys).orderBy("position")))
+
+
+def schema_versions(sightings: DataFrame, layouts: DataFrame, table: Sequence[str]) -> DataFrame:
     """Lists each table's versions with the columns that were added, dropped or given another type.
 
-    Takes `db_kind`, `schema_name`, `table_name`, `position` and `columns`, a list of `name` and `type`.
-    The order of the columns doesn't count.
+    The layouts have `columns`, a list of `name` and `type`. Merely reordering it starts no version.
     """
-    table = ["db_kind", "schema_name", "table_name"]
-    as_sets = descriptions.selectExpr(*table, "position", "sort_array(columns) AS columns")
-    names_before = "coalesce(previous.name, array())"
-    changed = "array_except(columns, coalesce(previous, columns)).name"
+    changes = (
+        layout_changes(sightings, layouts.withColumn("columns", F.sort_array("columns")), table)
+        .withColumn("before", F.lag("columns").over(Window.partitionBy(*table).orderBy("position")))
+        .where("NOT columns <=> before")
+    )
+    names, names_before = F.col("columns.name"), F.coalesce("before.name", F.array())
     differences = {
-        "added": f"array_except(columns.name, {names_before})",
-        "dropped": f"array_except({names_before}, columns.name)",
-        "retyped": f"array_intersect({changed}, {names_before})",
+        "added": F.array_except(names, names_before),
+        "dropped": F.array_except(names_before, names),
+        "retyped": F.array_intersect(F.array_except("columns", "before")["name"], names_before),
     }
-    return number_versions(as_sets, table, "position", "columns").selectExpr(
+    return with_versions(changes, table).select(
         *table,
         "version",
-        "position AS first_at",
-        "size(columns) AS column_count",
-        *(f"array_join(sort_array({names}), ',') AS {kind}" for kind, names in differences.items()),
+        F.col("position").alias("first_at"),
+        F.size("columns").alias("column_count"),
+        *(F.concat_ws(",", F.sort_array(listed)).alias(kind) for kind, listed in differences.items()),
     )

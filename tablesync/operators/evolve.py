@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from tablesync.errors import SchemaConflictError
 from tablesync.functions.column_types import MAX_DECIMAL_DIGITS
+from tablesync.functions.expressions import ColumnOrName, null_of
 from tablesync.functions.sql import quote
 
 # Decimal digits needed to hold every value of each integer type.
@@ -53,16 +54,18 @@ def evolve_schema(stored: T.StructType, load: T.StructType, conflicts_to_text: b
 
 def conform(rows: DataFrame, schema: T.StructType | str) -> DataFrame:
     """Gives rows exactly the columns of a schema. Absent columns and values that don't convert are null."""
-    wanted = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    present = {field.name: field.dataType.simpleString() for field in rows.schema}
-    changed = {
-        field.name: F.expr(quote(field.name) if field.name in present else "NULL").try_cast(field.dataType)
-        for field in wanted
-        if present.get(field.name) != field.dataType.simpleString()
-    }
-    if not changed and list(present) == wanted.names:
+    struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    wanted = [(field.name, field.dataType.simpleString()) for field in struct]
+    if rows.dtypes == wanted:
         return rows
-    return (rows.withColumns(changed) if changed else rows).selectExpr(*map(quote, wanted.names))
+    present = dict(rows.dtypes)
+
+    def column(name: str, kind: str) -> ColumnOrName:
+        if name not in present:
+            return null_of(kind).alias(name)
+        return quote(name) if present[name] == kind else F.col(quote(name)).try_cast(kind).alias(name)
+
+    return rows.select([column(name, kind) for name, kind in wanted])
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

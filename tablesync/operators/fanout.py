@@ -1,41 +1,41 @@
 """Joining parent records to the children that were fetched for them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.sql import literal
 from tablesync.operators.cursors import fetch_outcomes
+from tablesync.operators.joins import skew_join
 from tablesync.operators.merge import latest
 from tablesync.sinks.workspace import stage
-from tablesync.sources import responses
 from tablesync.sources.feeds import Api
+from tablesync.sources.responses import COPY_ORDER, PAGE, checked_records
 
+_PARENT = ["parent_key", "sync_no"]
 
-def attach_children(pages: DataFrame, api: Api, child_feed: str, *carried: str) -> DataFrame:
+
+def attach_children(pages: DataFrame, api: Api, child_feed: str, *carried: Column) -> DataFrame:
     """One row per sync, `parent_key` and `child_key`, with the `carried` fields of the parent's record.
 
     A parent without children stays, with a null child. `outcome` is `ok`, `failed` or `not_fetched`, so
     that a failure is a row to act on and doesn't stop the other parents.
     """
-    child, parent = api[child_feed], ["sync_no", "parent_key"]
-    is_child = f"feed = {literal(child.name)}"
-    rows = responses.checked_records(pages, api.only(child.parent, child.name)).selectExpr(
-        *responses.COPY_ORDER,
-        *responses.PAGE,
+    child = api[child_feed]
+    is_child, record_key = F.col("feed") == child.name, F.col("record_key")
+    rows = checked_records(pages, api.only(child.parent, child.name)).select(
+        *COPY_ORDER,
+        *PAGE,
         "problem",
         "record_key",
         "cursor_time",
-        f"if({is_child}, {child.parent_column}, record_key) AS parent_key",
-        f"if({is_child}, NULL, struct({', '.join(carried)})) AS carried",
-    )
-    rows = stage(rows.where("parent_key IS NOT NULL"), "fanout")
-    listed = rows.where(f"NOT {is_child}").select("parent_key", *responses.COPY_ORDER, "carried")
-    fetched = rows.where(is_child)
-    children = fetched.where("record_key IS NOT NULL").select(*parent, F.col("record_key").alias("child_key"))
-    outcome = "CASE WHEN failed THEN 'failed' WHEN NOT failed THEN 'ok' ELSE 'not_fetched' END AS outcome"
-    return (
-        latest(listed, parent, responses.COPY_ORDER)
-        .join(fetch_outcomes(fetched, parent), parent, "left")
-        .join(children.distinct(), parent, "left")
-        .selectExpr(*parent, "child_key", "carried.*", outcome)
+        F.when(is_child, F.col(child.parent_column)).otherwise(record_key).alias("parent_key"),
+        F.when(~is_child, F.struct(*carried)).alias("carried"),
     )
+    rows = stage(rows, "fanout").where("parent_key IS NOT NULL")
+    listed, fetched = rows.where(~is_child), rows.where(is_child)
+
+    outcome = F.when(F.isnull("failed"), "not_fetched").when(F.col("failed"), "failed").otherwise("ok")
+    parents = latest(listed.select("parent_key", *COPY_ORDER, "carried"), _PARENT, COPY_ORDER)
+    parents = parents.join(fetch_outcomes(fetched, _PARENT), _PARENT, "left")
+    children = fetched.select(*_PARENT, record_key.alias("child_key")).dropna().distinct()
+    joined = skew_join(children, parents, _PARENT, "right")
+    return joined.select(*_PARENT, "child_key", "carried.*", outcome.alias("outcome"))

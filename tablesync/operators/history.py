@@ -3,44 +3,51 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.times import instant, utc_day
+from tablesync.functions.expressions import null_of
+from tablesync.functions.times import instant, micros_of, utc_day
 from tablesync.operators.chains import find_roots
-from tablesync.operators.evolve import union_all
 from tablesync.operators.merge import latest
-from tablesync.operators.ordered import join_as_of, scan_in_order
-
-DELETED_TS = "if(op = 'D', commit_ts, NULL) AS deleted_ts"
+from tablesync.operators.ordered import Following, RunningTotal, join_as_of, sliced_window
 
 
 @dataclass(frozen=True)
 class ChangeColumns:
     """Names the columns of decoded changes, beside `op` (I, U or D) and `commit_ts`.
 
-    The integer columns in `order` identify a change, which may be delivered many times and in any order.
+    Attributes:
+        keys: The table's primary key.
+        order: Integer columns, the log position first, that identify and order the changes. A change may be
+            delivered many times and in any order.
+        values: The table's other columns.
     """
 
-    keys: Sequence[str]
-    order: Sequence[str]
-    values: Sequence[str]
+    keys: list[str]
+    order: list[str]
+    values: list[str]
+
+    @property
+    def identity(self) -> list[str]:
+        """The columns that tell one change or snapshot row from all others."""
+        return [*self.order, *self.keys]
 
     @property
     def names(self) -> list[str]:
         """All columns of a history entry."""
         return [*self.keys, *self.order, "op", "commit_ts", *self.values]
 
-    @property
-    def position(self) -> str:
-        """The change order as one value."""
-        return f"struct({', '.join(self.order)})"
+
+def deleted_ts() -> Column:
+    """The commit time of deletes; null on all other entries."""
+    return F.when(F.col("op") == "D", F.col("commit_ts")).alias("deleted_ts")
 
 
 def snapshot_entries(snapshot: DataFrame, changes: DataFrame, columns: ChangeColumns) -> DataFrame:
     """Snapshot rows in the shape of the changes: `op` S and a null position, which ranks below all others."""
-    absent = (F.lit(None).cast(changes.schema[name].dataType).alias(name) for name in [*columns.order, "commit_ts"])
-    return snapshot.select("*", F.lit("S").alias("op"), *absent).select(columns.names)
+    absent = {name: null_of(changes.schema[name].dataType) for name in [*columns.order, "commit_ts"]}
+    return snapshot.withColumns({"op": F.lit("S"), **absent}).select(columns.names)
 
 
 def entries(snapshot: DataFrame, changes: DataFrame, columns: ChangeColumns) -> DataFrame:
@@ -49,94 +56,90 @@ def entries(snapshot: DataFrame, changes: DataFrame, columns: ChangeColumns) ->
 
 
 def current_rows(history: DataFrame, columns: ChangeColumns) -> DataFrame:
-    """The table as it stands after all entries."""
+    """The table as it stands after all `entries`."""
     return latest(history, columns.keys, columns.order).where("op != 'D'")
 
 
 def validity_intervals(snapshot: DataFrame, changes: DataFrame, columns: ChangeColumns) -> DataFrame:
     """One row per version of a key, valid from its entry until the key's next one."""
-    scanned = scan_in_order(
-        entries(snapshot, changes.dropDuplicates(list(columns.order)), columns),
-        columns.keys,
-        columns.order,
-        following={"successor": f"struct({columns.order[0]} AS position, commit_ts)"},
-        running_total={"version_no": "if(op = 'D', 0, 1)"},
-        sample_from=changes,
-    )
-    return scanned.where("op != 'D'").selectExpr(
+    position, opens_version = F.col(columns.order[0]), F.col("op") != "D"
+    functions = {
+        "successor": Following(F.struct(position.alias("position"), "commit_ts")),
+        "version_no": RunningTotal(opens_version.cast("int")),
+    }
+    history = entries(snapshot, changes.dropDuplicates(columns.identity), columns)
+    versions = sliced_window(history, columns.keys, columns.order, functions, sample_from=changes)
+    return versions.where(opens_version).select(
         *columns.keys,
         "version_no",
         *columns.values,
-        f"{columns.order[0]} AS from_lsn",
-        "successor.position AS to_lsn",
-        "commit_ts AS valid_from",
-        "successor.commit_ts AS valid_to",
-        "successor IS NULL AS is_current",
+        position.alias("from_lsn"),
+        F.col("successor.position").alias("to_lsn"),
+        F.col("commit_ts").alias("valid_from"),
+        F.col("successor.commit_ts").alias("valid_to"),
+        F.isnull("successor").alias("is_current"),
     )
 
 
 def states_as_of(history: DataFrame, columns: ChangeColumns, moments: Sequence[str]) -> DataFrame:
     """The table as it stood at each of a few instants, in one shuffle."""
-    entry = f"struct({', '.join(name for name in columns.names if name not in columns.keys)})"
-    states = ", ".join(
-        f"struct({instant(moment)} AS as_of, max_by({entry}, {columns.position}) "
-        f"FILTER (WHERE op = 'S' OR commit_ts <= {instant(moment)}) AS entry)"
-        for moment in moments
-    )
-    needed = " OR ".join(["op = 'S'", *(f"commit_ts <= {instant(moment)}" for moment in moments)])
+    entry = F.struct(*(name for name in columns.names if name not in columns.keys))
+
+    def had_happened(moment: str) -> Column:
+        return (F.col("op") == "S") | (F.col("commit_ts") <= instant(moment))
+
+    def state(moment: str) -> Column:
+        last_entry = F.max_by(entry, F.when(had_happened(moment), F.struct(*columns.order)))
+        return F.struct(instant(moment).alias("as_of"), last_entry.alias("entry"))
+
     return (
-        history.where(needed)
+        history.where(had_happened(max(moments, key=micros_of)))
         .groupBy(*columns.keys)
-        .agg(F.expr(f"array({states}) AS states"))
-        .selectExpr(*columns.keys, "inline(states)")
+        .agg(F.array(*map(state, moments)).alias("states"))
+        .select(*columns.keys, F.inline_outer("states"))
         .where("entry.op != 'D'")
-        .selectExpr("as_of", *columns.keys, "entry.*")
+        .select("as_of", *columns.keys, "entry.*")
     )
 
 
 def daily_net_changes(snapshot: DataFrame, changes: DataFrame, columns: ChangeColumns) -> DataFrame:
     """Collapses each key's changes of one UTC day to a net insert, update or delete, or to nothing."""
-    history = entries(snapshot, changes.dropDuplicates(list(columns.order)), columns).selectExpr(
-        *columns.keys,
-        *columns.order,
-        f"{utc_day('commit_ts')} AS commit_day",
-        f"if(op = 'D', NULL, struct({', '.join(columns.values)})) AS state",
+    history = entries(snapshot, changes.dropDuplicates(columns.identity), columns).select(
+        *columns.identity,
+        utc_day("commit_ts").alias("commit_day"),
+        F.when(F.col("op") != "D", F.struct(*columns.values)).alias("state"),
     )
     days = latest(history, [*columns.keys, "commit_day"], columns.order, count_as="change_count")
     # After the aggregation even the hottest key has one row per day.
-    before = f"lag(state) OVER (PARTITION BY {', '.join(columns.keys)} ORDER BY commit_day)"
+    before = F.lag("state").over(Window.partitionBy(*columns.keys).orderBy("commit_day"))
+    net_op = F.when(F.isnull("before"), "I").when(F.isnull("state"), "D").otherwise("U").alias("net_op")
     return (
-        days.selectExpr("*", f"{before} AS before")
+        days.withColumn("before", before)
         .where("commit_day IS NOT NULL AND NOT state <=> before")
-        .selectExpr(
-            *columns.keys,
-            "commit_day",
-            "CASE WHEN before IS NULL THEN 'I' WHEN state IS NULL THEN 'D' ELSE 'U' END AS net_op",
-            "change_count",
-            columns.order[0],
-            "state.*",
-        )
+        .select(*columns.keys, "commit_day", net_op, "change_count", columns.order[0], "state.*")
     )
 
 
 def compact_history(history: DataFrame, columns: ChangeColumns, horizon: str) -> DataFrame:
     """Shrinks the entries before `horizon` to one base row per live key, and keeps each later one once."""
-    aged = history.selectExpr(*columns.names, f"op = 'S' OR commit_ts < {instant(horizon)} AS is_base")
-    grouped = aged.selectExpr("*", f"if(is_base, NULL, {columns.position}) AS _change")
+    is_base = (F.col("op") == "S") | (F.col("commit_ts") < instant(horizon))
+    grouped = history.select(
+        *columns.names, is_base.alias("is_base"), F.when(~is_base, F.struct(*columns.order)).alias("_change")
+    )
     kept = latest(grouped, [*columns.keys, "_change"], columns.order)
     return kept.where("NOT (is_base AND op = 'D')").drop("_change")
 
 
 def key_lineage(changes: DataFrame, key: str, moved_from: str, order: Sequence[str]) -> DataFrame:
-    """Traces every key change back to `origin_id`, the key that its row first had, over `move_count` moves."""
-    position = f"struct({', '.join(order)})"
-    move = f"struct({position} AS position, {key}, {moved_from})"
+    """Traces every key change back to `origin_id`, the key that its row first had, over `move_count` moves.
+
+    A move continues the last insert of the key that it leaves, if that insert was a move itself.
+    """
     inserts = changes.where("op = 'I'").select(*order, key, moved_from).distinct()
-    moves = inserts.where(f"{moved_from} IS NOT NULL").selectExpr(*order, f"{moved_from} AS held", f"{move} AS node")
-    arrivals = inserts.selectExpr(*order, f"{key} AS held", f"{move} AS arrival")
-    linked = join_as_of(moves, arrivals, ["held"], order, "arrival").selectExpr(
-        "node", f"if(arrival.{moved_from} IS NULL, NULL, arrival) AS parent", "held AS root"
-    )
-    return find_roots(linked).selectExpr(
-        "node.position.*", f"node.{key}", f"node.{moved_from}", "root AS origin_id", "depth + 1 AS move_count"
+    insert, arrival = F.struct(*order, key, moved_from), F.col("arrival")
+    arrivals = inserts.select(*order, F.col(key).alias("held"), insert.alias("arrival"))
+    moves = inserts.select(*order, F.col(moved_from).alias("held"), insert.alias("node"))
+    linked = join_as_of(moves.where("held IS NOT NULL"), arrivals, ["held"], order, "arrival").select(
+        "node", F.when(arrival[moved_from].isNotNull(), arrival).alias("parent"), F.col("held").alias("root")
     )
+    return find_roots(linked).selectExpr("node.*", "root AS origin_id", "depth + 1 AS move_count")

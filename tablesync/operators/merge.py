@@ -1,57 +1,62 @@
 """Picking the winning row of each key, and merging loads into stored rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesync.functions.expressions import ColumnOrName
 from tablesync.functions.sql import quote
 from tablesync.operators.evolve import union_all
+from tablesync.operators.joins import skew_join
 
 REMOVED = "_removed"
 _LOAD_NO = "_load_no"
 
 
 def latest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count_as: str | None = None
 ) -> DataFrame:
-    """Keeps the row of each key that is highest by the `order` expressions; null ranks lowest.
+    """Keeps the row of each key that is highest by `order`; null ranks lowest.
 
     Every task reduces its own rows first, so a hot key sends one row per task through the shuffle.
+    `count_as` names a column for the number of rows that the key had.
     """
-    values = ", ".join(quote(name) for name in rows.columns if name not in keys)
-    aggregates = [f"max_by(struct({values}), struct({', '.join(order)})) AS _winner"]
+    values = F.struct(*(quote(name) for name in rows.columns if name not in keys))
+    groups, winner = rows.groupBy(*keys), F.max_by(values, F.struct(*order)).alias("_winner")
     if count_as:
-        aggregates.append(f"count(*) AS {count_as}")
-    grouped = rows.groupBy(*keys).agg(*map(F.expr, aggregates))
-    return grouped.selectExpr(*keys, "_winner.*", *([count_as] if count_as else []))
+        return groups.agg(winner, F.count("*").alias(count_as)).select(*keys, "_winner.*", count_as)
+    return groups.agg(winner).select(*keys, "_winner.*")
 
 
 @dataclass(frozen=True)
 class MergeRule:
     """How incoming rows replace stored rows of the same key.
 
-    With `order`, the highest row wins whichever load brought it. Without, the later load wins.
     A winner whose `_removed` column is true deletes its key. With `order` it is kept as a hidden
     tombstone, so that a late older row cannot bring the key back.
-    With `whole_groups`, a key has many rows (the elements of one list) that win or lose together.
+
+    Attributes:
+        keys: The columns that identify a row; they must not be null.
+        order: With these columns the highest row wins, whichever load brought it. Without, the later load.
+        whole_groups: A key has many rows, such as the elements of one list, that win or lose together.
     """
 
-    keys: Sequence[str]
-    order: Sequence[str] = ()
+    keys: list[str]
+    order: list[str] = field(default_factory=list)
     whole_groups: bool = False
 
 
 def winners(loads: Sequence[DataFrame], rule: MergeRule) -> DataFrame:
     """Reduces loads, oldest first, to the winning rows of every key, removals included."""
-    rows = union_all(load.selectExpr("*", f"{no} AS {_LOAD_NO}") for no, load in enumerate(loads))
+    rows = union_all(load.withColumn(_LOAD_NO, F.lit(number)) for number, load in enumerate(loads))
     order = [*rule.order, _LOAD_NO]
     if not rule.whole_groups:
         return latest(rows, rule.keys, order).drop(_LOAD_NO)
     # Spark applies this rank limit before the shuffle too.
-    window = f"PARTITION BY {', '.join(rule.keys)} ORDER BY {', '.join(f'{name} DESC' for name in order)}"
-    return rows.selectExpr("*", f"rank() OVER ({window}) AS _rank").where("_rank = 1").drop("_rank", _LOAD_NO)
+    rank = F.rank().over(Window.partitionBy(*rule.keys).orderBy(*map(F.desc, order)))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank", _LOAD_NO)
 
 
 def merge_loads(stored: DataFrame, loads: Sequence[DataFrame], rule: MergeRule) -> DataFrame:
@@ -60,12 +65,14 @@ def merge_loads(stored: DataFrame, loads: Sequence[DataFrame], rule: MergeRule)
     Stored rows only meet the loads' distinct keys, so they are not shuffled while Spark finds those keys
     small enough to broadcast.
     """
-    keys = list(rule.keys)
-    touched = union_all(load.select(keys) for load in loads).distinct()
-    rivals = [stored.join(touched, keys, "left_semi")] if rule.order else []
-    return union_all([stored.join(touched, keys, "left_anti"), winners([*rivals, *loads], rule)])
+    touched = union_all(load.select(rule.keys) for load in loads).distinct()
+    untouched = skew_join(stored, touched, rule.keys, "left_anti")
+    rivals = [skew_join(stored, touched, rule.keys, "left_semi")] if rule.order else []
+    return untouched.unionByName(winners([*rivals, *loads], rule)).select(*map(quote, stored.columns))
 
 
 def without_removed(rows: DataFrame) -> DataFrame:
     """Hides the tombstones of a merged table."""
-    return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED) if REMOVED in rows.columns else rows
+    if REMOVED not in rows.columns:
+        return rows
+    return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED)

@@ -1,175 +1,160 @@
 """Windows and as-of joins that stay parallel when one key holds most of the rows.
 
-A plain window sends all rows of a key to one task. Here the ordering is cut into slices of about equal
-size, the window runs inside each slice, and a summary with one row per slice carries values across the
-cuts. The cuts come from a small sample; they decide the balance of the work and never its result.
+A plain window sends all rows of a key to one task. Here a hot key is cut into slices, the window runs inside
+each slice, and a summary with one row per slice carries values across the cuts.
 """
 
-import math
-from collections import Counter
+import operator
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablesync.functions.sql import count_at_most, is_in
+from tablesync.functions.expressions import ColumnOrName
 from tablesync.operators.evolve import union_all
-from tablesync.operators.merge import latest
-
-SLICE = "_slice"
-
-_SLICES_PER_PARTITION = 4
-_MAX_SLICES = 20_000
-_SAMPLES_PER_SLICE = 16
-_LOWEST = -(1 << 63)
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-
-def _point(order: Sequence[str]) -> str:
-    return f"array({', '.join(f'coalesce(cast({part} AS bigint), {_LOWEST}L)' for part in order)})"
-
-
-@dataclass(frozen=True)
-class Slices:
-    """Cut points in an ordering by one or more integers, nulls first."""
-
-    cuts: Sequence[tuple[int, ...]]
-
-    @classmethod
-    def sample(
-        cls, rows: DataFrame, order: Sequence[str], count: int | None = None, only_hot: bool = False
-    ) -> "Slices":
-        """Finds cuts that split the rows into `count` even slices, by default a few per shuffle partition.
-
-        With `only_hot`, cuts are kept only where the first order value is frequent enough to need them.
-        """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        count = min(count or partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
-        drawn = rows.selectExpr(f"{_point(order)} AS point").orderBy(F.xxhash64("point"))
-        points = sorted({tuple(row.point) for row in drawn.limit(count * _SAMPLES_PER_SLICE).collect()})
-        step = max(2, math.ceil(len(points) / count))
-        frequency = Counter(point[0] for point in points)
-        return cls([cut for cut in points[step::step] if not only_hot or frequency[cut[0]] >= step])
-
-    def number(self, *order: str) -> str:
-        """The expression for the slice that holds a row, from 0."""
-        cuts = ", ".join(f"array({', '.join(f'{part}L' for part in cut)})" for cut in self.cuts)
-        return count_at_most(f"array({cuts})", len(self.cuts), _point(order))
-
-
-@dataclass(frozen=True)
-class _Scan:
-    """One window function, with the aggregate that sums up a slice and the rule that joins the two."""
-
-    window: str
-    summary: str
-    combine: str = "coalesce({inside}, {carried})"
-    across: str | None = None
-
-
-_PREVIOUS = _Scan(
-    window=f"last({{value}}, true) OVER ({{window}} {_BEFORE})",
-    summary="max_by({value}, {point}) FILTER (WHERE {value} IS NOT NULL)",
-)
-_FOLLOWING = _Scan(window="lead({value}) OVER ({window})", summary="min_by({value}, {point})")
-_RUNNING_TOTAL = _Scan(
-    window="sum({value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)",
-    summary="sum({value})",
-    combine="{inside} + coalesce({carried}, 0)",
-    across=f"sum({{value}}) OVER ({{window}} {_BEFORE})",
-)
-_TOTAL = _Scan(
-    window="sum({value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
-    summary="sum({value})",
-    combine="coalesce({carried}, {inside})",
-)
-
-
-def scan_in_order(
+from tablesync.operators.slices import SLICE, Slices, min_slice_rows
+from tablesync.session import shuffle_partitions
+from tablesync.sinks.workspace import stage_measured
+
+# Slices reach their partitions by hash, which evens out only if each partition gets several.
+_SLICES_PER_PARTITION = 8
+
+
+class WindowFunction(ABC):
+    """A window function over `value` that can be put together from slices."""
+
+    def __init__(self, value: ColumnOrName):
+        self.value = value
+
+    @abstractmethod
+    def over(self, window: WindowSpec) -> Column:
+        """The function over the rows of one window partition."""
+
+    @abstractmethod
+    def summary(self, place: Column) -> Column:
+        """The aggregate that stands for a whole slice; `place` orders its rows."""
+
+    def carried(self, summary: str, slices: WindowSpec) -> Column:
+        """What the key's other slices contribute to a slice."""
+        return type(self)(summary).over(slices)
+
+    def combined(self, inside: Column, carried: Column) -> Column:
+        """A row's result. `carried` is null for keys that were not cut."""
+        return F.coalesce(inside, carried)
+
+
+class Previous(WindowFunction):
+    """The last non-null value on an earlier row."""
+
+    def over(self, window):
+        return F.last(self.value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    def summary(self, place):
+        return F.max_by(self.value, F.when(F.isnotnull(self.value), place))
+
+
+class Following(WindowFunction):
+    """The value on the next row. The value itself must never be null."""
+
+    def over(self, window):
+        return F.lead(self.value).over(window)
+
+    def summary(self, place):
+        return F.min_by(self.value, place)
+
+
+class RunningTotal(WindowFunction):
+    """The sum up to and including this row."""
+
+    def over(self, window):
+        return F.sum(self.value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def summary(self, place):
+        return F.sum(self.value)
+
+    def carried(self, summary, slices):
+        return F.sum(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+
+    def combined(self, inside, carried):
+        return inside + F.zeroifnull(carried)
+
+
+class Total(WindowFunction):
+    """The sum over all rows of the key."""
+
+    def over(self, window):
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.sum(self.value).over(whole)
+
+    def summary(self, place):
+        return F.sum(self.value)
+
+    def combined(self, inside, carried):
+        return F.coalesce(carried, inside)
+
+
+def sliced_window(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    previous: Mapping[str, str] | None = None,
-    following: Mapping[str, str] | None = None,
-    running_total: Mapping[str, str] | None = None,
-    total: Mapping[str, str] | None = None,
+    order: Sequence[ColumnOrName],
+    columns: Mapping[str, WindowFunction],
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Adds window columns per key, in the order of some integer expressions, nulls first.
+    """Adds window `columns` per key, in the order of some integers, nulls first.
 
-    Each mapping goes from a new column to an expression: `previous` gives its last non-null value on an
-    earlier row, `following` its value on the next row (which must not be null), `running_total` its sum
-    up to this row and `total` its sum over the key. The rows are shuffled once but read up to three
-    times, so stage costly input first, or name cheaper rows with the same keys to `sample_from`.
+    The rows are shuffled once but read up to three times, so they are staged first. If they are cheap to
+    read again, pass them, or any rows with the same keys and order, as `sample_from` instead.
     """
-    asked = {_PREVIOUS: previous, _FOLLOWING: following, _RUNNING_TOTAL: running_total, _TOTAL: total}
-    scans = [(name, value, scan) for scan, wanted in asked.items() for name, value in (wanted or {}).items()]
-    by_key, by_order = ", ".join(keys), ", ".join(order)
-    key_hash = f"xxhash64({by_key})"
-    slices = Slices.sample(sample_from or rows, [key_hash, *order], only_hot=True)
+    spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
+    count = shuffle_partitions(spark) * _SLICES_PER_PARTITION
+    if sample_from is None:
+        rows, measured = stage_measured(rows, "window", row_count=F.count("*"))
+        sample_from, count = rows, min(count, measured["row_count"] // min_slice_rows(spark))
+    slices = Slices.sample(sample_from, [key_hash, *order], count, only_hot=True)
     if not slices.cuts:
-        whole = f"PARTITION BY {by_key} ORDER BY {by_order}"
-        added = (f"{scan.window.format(value=value, window=whole)} AS {name}" for name, value, scan in scans)
-        return rows.selectExpr("*", *added)
-
-    is_hot = is_in(key_hash, sorted({cut[0] for cut in slices.cuts}))
-    sliced = rows.selectExpr("*", f"if({is_hot}, {slices.number(key_hash, *order)}, -1) AS {SLICE}")
-    inside = f"PARTITION BY {by_key}, {SLICE} ORDER BY {by_order}"
-    across = f"PARTITION BY {by_key} ORDER BY {SLICE}"
-    summaries, carries, results = [], [], []
-    for name, value, scan in scans:
-        summaries.append(f"{scan.summary.format(value=value, point=_point(order))} AS {name}")
-        carries.append(f"{(scan.across or scan.window).format(value=name, window=across)} AS {name}")
-        within = scan.window.format(value=value, window=inside)
-        results.append(f"{scan.combine.format(inside=within, carried=f'_carried.{name}')} AS {name}")
-
-    summary = sliced.where(is_hot).groupBy(*keys, SLICE).agg(*map(F.expr, summaries))
-    carried = summary.selectExpr(f"struct({by_key}, {SLICE}, {', '.join(carries)}) AS _carried")
-    same_slice = " AND ".join(f"{name} <=> _carried.{name}" for name in [*keys, SLICE])
-    # The summary has at most two rows per cut, however large the input is.
-    joined = sliced.join(F.broadcast(carried), F.expr(same_slice), "left")
-    return joined.selectExpr("*", *results).drop(SLICE, "_carried")
-
-
-def join_as_of(
-    facts: DataFrame,
-    versions: DataFrame,
+        whole_key = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns({name: function.over(whole_key) for name, function in columns.items()})
+
+    is_hot = key_hash.isin(sorted({cut[0] for cut in slices.cuts}))
+    sliced = rows.withColumn(SLICE, F.when(is_hot, slices.number(key_hash, *order)))
+    carried = _carried_values(sliced.where(is_hot), keys, order, columns)
+    same_slice = (F.col(name).eqNullSafe(F.col("_carried")[name]) for name in [*keys, SLICE])
+    # Only hot keys have summaries: a few rows per cut, however large the input is.
+    joined = sliced.join(F.broadcast(carried), reduce(operator.and_, same_slice), "left")
+    one_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    results = {
+        name: function.combined(function.over(one_slice), F.col("_carried")[name])
+        for name, function in columns.items()
+    }
+    return joined.withColumns(results).drop(SLICE, "_carried")
+
+
+def _carried_values(
+    sliced: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    inclusive: bool = False,
+    order: Sequence[ColumnOrName],
+    columns: Mapping[str, WindowFunction],
 ) -> DataFrame:
-    """Gives each fact the `value` column of the last version of its key before it; null without one.
-
-    With `inclusive`, a version at the fact's own place counts too. No pairs of facts and versions are
-    formed: both run through one sliced window.
-    """
-    keyed = versions.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    rows = union_all(
-        [
-            facts.selectExpr("*", "1 AS _is_fact"),
-            keyed.selectExpr(*keys, *order, f"{value} AS _version", "0 AS _is_fact"),
-        ]
+    """One struct per key and slice with what each function takes over from the key's other slices."""
+    place = F.struct(*order)
+    summaries = sliced.groupBy(*keys, SLICE).agg(
+        *(function.summary(place).alias(name) for name, function in columns.items())
     )
-    tie_break = "_is_fact" if inclusive else "-_is_fact"
-    scanned = scan_in_order(rows, keys, [*order, tie_break], previous={value: "_version"})
-    return scanned.where("_is_fact = 1").drop("_is_fact", "_version")
+    all_slices = Window.partitionBy(*keys).orderBy(SLICE)
+    values = (function.carried(name, all_slices).alias(name) for name, function in columns.items())
+    return summaries.select(F.struct(*keys, SLICE, *values).alias("_carried"))
 
 
-def spread_marks(marks: DataFrame, key: str, position: str, slices: Slices) -> DataFrame:
-    """Places each mark in every slice in which it can be the latest of its key.
+def join_as_of(
+    facts: DataFrame, versions: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    """Gives each fact the `value` column of its key's last version strictly before it; null without one.
 
-    This lets several as-of lookups over one log share a single shuffle. It suits marks with few keys, as
-    it adds up to one row per key and slice. The copies have `_carried` set.
+    No pairs of facts and versions are formed: both run through one sliced window.
     """
-    placed = marks.selectExpr("*", f"{slices.number(position)} AS {SLICE}")
-    reach = f"lead({SLICE}, 1, {len(slices.cuts)}) OVER (PARTITION BY {key} ORDER BY {SLICE})"
-    copies = (
-        latest(placed, [key, SLICE], [position])
-        .selectExpr("*", f"{reach} AS _reach")
-        .where(f"_reach > {SLICE}")
-        .selectExpr(*marks.columns, f"explode(sequence({SLICE} + 1, _reach)) AS {SLICE}", "true AS _carried")
-    )
-    return placed.selectExpr("*", "false AS _carried").unionByName(copies)
+    keyed = versions.dropna(subset=list(keys)).select(*keys, *order, F.col(value).alias("_version"))
+    rows = union_all([facts.withColumn("_is_version", F.lit(0)), keyed.withColumn("_is_version", F.lit(1))])
+    scanned = sliced_window(rows, keys, [*order, "_is_version"], {value: Previous("_version")})
+    return scanned.where("_is_version = 0").drop("_is_version", "_version")

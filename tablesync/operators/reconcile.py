@@ -1,12 +1,13 @@
 """Comparing a copy with its source, and deriving the repairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.sql import literal
 from tablesync.operators.evolve import union_all
-from tablesync.sources.catalog import IS_BASE_TABLE, keyed_images, table_columns
+from tablesync.operators.joins import skew_join
+from tablesync.sources.catalog import Catalog
 
+# What each count of a table's summary counts among its compared keys.
 _FINDINGS = {
     "missing_keys": "op = 'I'",
     "extra_keys": "op = 'D'",
@@ -22,83 +23,83 @@ class Comparison:
     in the mirror.
     """
 
-    def __init__(self, source: DataFrame, mirror: DataFrame, catalog: DataFrame, db_kind: str, schema: str):
-        in_schema = f"db_kind = {literal(db_kind)} AND schema_name = {literal(schema)}"
-        self._catalog, self._db_kind = catalog.where(f"{in_schema} AND {IS_BASE_TABLE}"), db_kind
-        self._tables = table_columns(self._catalog, db_kind).drop("schema_name")
-        self._rows = union_all(
-            [
-                source.where(in_schema).selectExpr("*", "false AS is_mirror"),
-                mirror.selectExpr("*", f"{literal(schema)} AS schema_name", "true AS is_mirror"),
-            ]
-        )
+    def __init__(self, source: DataFrame, mirror: DataFrame, catalog: Catalog, schema: str):
+        self._catalog = catalog.base_tables_of(schema)
+        self._tables = self._catalog.table_columns().drop("schema_name")
+        exported = source.where((F.col("db_kind") == catalog.db_kind) & (F.col("schema_name") == schema))
+        copied = mirror.withColumns({"schema_name": F.lit(schema), "is_mirror": F.lit(True)})
+        self._rows = union_all([exported.withColumn("is_mirror", F.lit(False)), copied])
 
-    def keys(self) -> DataFrame:
+    def compared_keys(self) -> DataFrame:
         """One row per table and key with both sides' rows, and `op`, the repair it needs, or null.
 
         Both sides go through one aggregation instead of a join. Rows without key are only counted.
         """
-        row = "max_by(struct(row_id, cells), struct(load_no, row_id))"
+        is_mirror = F.col("is_mirror")
+
+        def last_row(on_side: Column) -> Column:
+            rank = F.when(on_side & F.isnotnull("row_key"), F.struct("load_no", "row_id"))
+            return F.max_by(F.struct("row_id", "cells"), rank)
+
+        def differs(_: Column, slot: Column) -> Column:
+            return ~F.get("source.cells", slot).eqNullSafe(F.get("mirror.cells", slot))
+
         paired = (
-            keyed_images(self._rows, self._catalog, self._db_kind)
-            .groupBy("table_name", "row_key")
+            self._catalog.keyed(self._rows)
+            .groupBy("row_key", "table_name")
             .agg(
-                F.expr(f"{row} FILTER (WHERE NOT is_mirror AND row_key IS NOT NULL) AS source"),
-                F.expr(f"{row} FILTER (WHERE is_mirror AND row_key IS NOT NULL) AS mirror"),
-                F.expr("count_if(NOT is_mirror) AS source_count"),
-                F.expr("count_if(is_mirror) AS mirror_count"),
+                last_row(~is_mirror).alias("source"),
+                last_row(is_mirror).alias("mirror"),
+                F.count_if(~is_mirror).alias("source_count"),
+                F.count_if(is_mirror).alias("mirror_count"),
             )
         )
-        differing = "filter(column_names, (_name, _slot) -> NOT get(source.cells, _slot) <=> get(mirror.cells, _slot))"
-        repair = """CASE
-            WHEN row_key IS NULL THEN NULL
-            WHEN mirror IS NULL THEN 'I'
-            WHEN source IS NULL THEN 'D'
-            WHEN size(changed) > 0 THEN 'U' END"""
-        return (
-            paired.join(self._tables, "table_name")
-            .selectExpr(*paired.columns, f"if(source.cells != mirror.cells, {differing}, array()) AS changed")
-            .selectExpr("*", f"{repair} AS op")
+        changed = F.when(F.col("source.cells") != F.col("mirror.cells"), F.filter("column_names", differs))
+        repair = (
+            F.when(F.isnull("row_key"), None)
+            .when(F.isnull("mirror"), "I")
+            .when(F.isnull("source"), "D")
+            .when(F.size("changed") > 0, "U")
         )
+        named = skew_join(paired, self._tables, ["table_name"])
+        return named.select(*paired.columns, changed.alias("changed")).withColumn("op", repair)
 
     def summary(self) -> DataFrame:
         """One row per table: `ok`, `missing` or `differs`, with row counts and the keys at fault."""
-        counts = self.keys().groupBy("table_name")
-        counts = counts.agg(
-            *(F.expr(f"sum({side}_count) AS {side}_count") for side in ("source", "mirror")),
-            *(F.expr(f"count_if({test}) AS {name}") for name, test in _FINDINGS.items()),
-        )
-        status = f"""CASE
-            WHEN source_count > 0 AND mirror_count = 0 THEN 'missing'
-            WHEN source_count = mirror_count AND {" + ".join(_FINDINGS)} = 0 THEN 'ok'
-            ELSE 'differs' END"""
-        return (
-            self._tables.join(counts, "table_name", "left")
-            .fillna(0)
-            .selectExpr(
-                "table_name",
-                f"{status} AS status",
-                "source_count",
-                "mirror_count",
-                *(f"if(size(key_columns) > 0, {name}, NULL) AS {name}" for name in _FINDINGS),
+        source_count, mirror_count = F.col("source_count"), F.col("mirror_count")
+        counts = (
+            self.compared_keys()
+            .groupBy("table_name")
+            .agg(
+                F.sum(source_count).alias("source_count"),
+                F.sum(mirror_count).alias("mirror_count"),
+                *(F.count_if(F.expr(test)).alias(name) for name, test in _FINDINGS.items()),
             )
         )
+        status = (
+            F.when((source_count > 0) & (mirror_count == 0), "missing")
+            .when((source_count == mirror_count) & (F.greatest(*_FINDINGS) == 0), "ok")
+            .otherwise("differs")
+        )
+        findings = (F.when(F.size("key_columns") > 0, F.col(name)).alias(name) for name in _FINDINGS)
+        every_table = self._tables.join(counts, "table_name", "left").fillna(0)
+        return every_table.select("table_name", status.alias("status"), source_count, mirror_count, *findings)
 
 
-def repairs(keys: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes among `Comparison.keys` that bring the mirror in line."""
-    return keys.where("op IS NOT NULL").selectExpr(
+def repairs(compared_keys: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that bring the mirror in line."""
+    return compared_keys.where("op IS NOT NULL").select(
         "table_name",
         "row_key",
         "op",
-        "if(op = 'U', array_join(changed, ','), NULL) AS changed_columns",
-        "source.row_id AS source_row_id",
-        "mirror.row_id AS mirror_row_id",
+        F.array_join("changed", ",").alias("changed_columns"),
+        F.col("source.row_id").alias("source_row_id"),
+        F.col("mirror.row_id").alias("mirror_row_id"),
     )
 
 
-def repaired_copy(keys: DataFrame) -> DataFrame:
+def repaired_copy(compared_keys: DataFrame) -> DataFrame:
     """The mirror after its repairs, with one row per key."""
-    return keys.where("row_key IS NOT NULL AND op IS DISTINCT FROM 'D'").selectExpr(
-        "table_name", "row_key", "if(op IS NULL, mirror.cells, source.cells) AS cells", "op AS repair"
-    )
+    cells = F.when(F.isnull("op"), F.col("mirror.cells")).otherwise(F.col("source.cells"))
+    kept = compared_keys.where("source IS NOT NULL")
+    return kept.select("table_name", "row_key", cells.alias("cells"), F.col("op").alias("repair"))

@@ -1,60 +1,84 @@
 """Splits rows of many tables in one pass, so that each table's job reads only its own files."""
 
+from collections import defaultdict
 from dataclasses import dataclass
-from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablesync.functions.sql import literal
-from tablesync.operators.changes import unchanged_columns
+from tablesync.functions.expressions import ColumnOrName
 from tablesync.session import collect_metadata
 from tablesync.sinks.workspace import stage
 from tablesync.sources.catalog import TABLE_ID
+from tablesync.sources.dialects import LogLayouts
 
+ROUTE = "route"
 
-def route_of(schema: str = "schema_name", table: str = "table_name") -> str:
+
+def route_of(schema: ColumnOrName = "schema_name", table: ColumnOrName = "table_name") -> Column:
     """A folder name for a table that is safe on every file system."""
-    return f"concat('t', md5(concat_ws('.', nvl(hex({schema}), '-'), nvl(hex({table}), '-'))))"
+    names = (F.coalesce(F.hex(name), F.lit("-")) for name in (schema, table))
+    return F.concat(F.lit("t"), F.md5(F.concat_ws(".", *names)))
 
 
 def route(rows: DataFrame, purpose: str) -> DataFrame:
     """Stages rows with one folder per table."""
-    return stage(rows.selectExpr("*", f"{route_of()} AS route"), purpose, partition_by="route")
-
-
-def rows_of(routed: DataFrame, schema: str | None, table: str | None) -> DataFrame:
-    """One table's rows among routed rows."""
-    return routed.where(f"route = {route_of(f'string({literal(schema)})', f'string({literal(table)})')}")
+    return stage(rows.withColumn(ROUTE, route_of()), purpose, partition_by=ROUTE)
 
 
 @dataclass(frozen=True)
 class TableChanges:
-    """One table's routed change rows, with their layouts (oldest first) and the columns ever unchanged."""
+    """One table's routed change rows.
+
+    Attributes:
+        layouts: The descriptions that the rows refer to, oldest first.
+        unchanged: The columns that some image leaves out.
+        has_unchanged_moves: Whether one of these images belongs to a key change.
+    """
 
     schema: str | None
     name: str | None
     rows: DataFrame
-    layouts: list[str | None]
+    layouts: LogLayouts
     unchanged: list[str]
-    first_lsn: int
-    last_lsn: int
+    has_unchanged_moves: bool
+
+
+@dataclass(frozen=True)
+class ChangeBatch:
+    """Routed change rows, all together and by table, and the positions that they span."""
+
+    rows: DataFrame
+    tables: list[TableChanges]
+    first_lsn: int | None
+    last_lsn: int | None
+
+
+def split_by_table(routed: DataFrame, layouts: LogLayouts) -> ChangeBatch:
+    """Lists the tables among routed change rows, given the layouts of their log."""
+    summary = collect_metadata(
+        routed.withColumn("slot", F.explode_outer("unchanged"))
+        .groupBy(ROUTE, *TABLE_ID, "layout_id", "slot", "moved")
+        .agg(F.min("lsn").alias("first_lsn"), F.max("lsn").alias("last_lsn")),
+        "columns of table layouts",
+    )
+    by_route = defaultdict(list)
+    for entry in summary:
+        by_route[entry[ROUTE]].append(entry)
+    tables = [_describe(routed.where(F.col(ROUTE) == name), own, layouts) for name, own in by_route.items()]
+    first_lsn = min((entry.first_lsn for entry in summary), default=None)
+    last_lsn = max((entry.last_lsn for entry in summary), default=None)
+    return ChangeBatch(routed, tables, first_lsn, last_lsn)
 
 
-def changes_by_table(routed: DataFrame) -> list[TableChanges]:
-    """Lists the tables among routed change rows."""
-    unchanged = f"explode_outer(if(size(unchanged) > 0, {unchanged_columns()}, NULL)) AS unchanged"
-    summary = (
-        routed.selectExpr("route", *TABLE_ID, "layout", "lsn", unchanged)
-        .groupBy("route", *TABLE_ID, "layout", "unchanged")
-        .agg(F.expr("min(lsn) AS first_lsn"), F.expr("max(lsn) AS last_lsn"))
+def _describe(rows: DataFrame, summary: list[Row], layouts: LogLayouts) -> TableChanges:
+    used = {entry.layout_id for entry in summary}
+    unsent = [entry for entry in summary if entry.slot in range(len(layouts[entry.layout_id]))]
+    return TableChanges(
+        schema=summary[0].schema_name,
+        name=summary[0].table_name,
+        rows=rows,
+        layouts={layout_id: columns for layout_id, columns in layouts.items() if layout_id in used},
+        unchanged=sorted({layouts[entry.layout_id][entry.slot].column_name for entry in unsent}),
+        has_unchanged_moves=any(entry.moved for entry in unsent),
     )
-    entries = sorted(collect_metadata(summary, "table layouts"), key=lambda row: (row.route, row.first_lsn))
-    tables = []
-    for (schema, name), group in groupby(entries, key=lambda row: (row.schema_name, row.table_name)):
-        own = list(group)
-        layouts = list(dict.fromkeys(row.layout for row in own))
-        unsent = sorted({row.unchanged for row in own if row.unchanged})
-        span = own[0].first_lsn, max(row.last_lsn for row in own)
-        tables.append(TableChanges(schema, name, rows_of(routed, schema, name), layouts, unsent, *span))
-    return tables

@@ -1,23 +1,23 @@
-"""Converts one table's text images to typed columns, across all layouts that the table has had."""
+"""Converts text images to typed columns, across all layouts that a table has had."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tablesync.errors import SelectionError
-from tablesync.functions.column_types import ColumnType
+from tablesync.functions.column_types import GEOJSON, ColumnType
+from tablesync.functions.expressions import ColumnOrName, case_of, constant
 from tablesync.functions.geometry import decode_geometry
-from tablesync.functions.sql import array_of, is_in, literal, quote
 from tablesync.operators.evolve import evolve_schema
-from tablesync.session import collect_metadata
-from tablesync.sources.dialects import GEOJSON, Dialect, Layout
+from tablesync.operators.joins import skew_join
+from tablesync.session import metadata_rows
+from tablesync.sources.dialects import Dialect, Hints, Layout, LogLayouts
 
-UNFIT = "_unfit"
 _LAYOUT_NO = "_layout_no"
-_NO_UNFIT_CELLS = "cast(array() AS array<struct<column_name:string, cell_text:string>>)"
 
 
 @cache
@@ -25,73 +25,83 @@ def _spark_type(ddl: str) -> DataType:
     return DataType.fromDDL(ddl)
 
 
-class _Column:
-    """One column of the table: its position and type in each layout that has it."""
+class _SourceColumn:
+    """One column of a table: its position in each layout (-1 where it is absent) and its types there."""
 
     def __init__(self, name: str, layout_count: int):
         self.name = name
         self.slots = [-1] * layout_count
         self.layouts_by_type: dict[ColumnType, list[int]] = defaultdict(list)
 
-    @property
-    def slot(self) -> str:
-        return str(self.slots[0]) if len(set(self.slots)) == 1 else f"{array_of(self.slots)}[{_LAYOUT_NO}]"
+    def value(self, fill_tombstones: bool) -> Column:
+        """The typed value, read as the row's own layout types it."""
+        value = F.expr(self._value_sql(fill_tombstones))
+        return decode_geometry(value)["geojson"] if GEOJSON in self.layouts_by_type else value
 
-    @property
-    def cell(self) -> str:
-        return f"get(cells, {self.slot})"
+    def is_unfit(self) -> Column:
+        """Whether the cell has a text but no value."""
+        return F.expr(f"{self._cell_sql} IS NOT NULL AND {self._value_sql(False)} IS NULL")
 
     @property
-    def spark_type(self) -> str:
-        """The type that holds the values of all layouts; raises if there is none."""
-        versions = (StructType([StructField(self.name, _spark_type(kind.spark))]) for kind in self.layouts_by_type)
-        return reduce(evolve_schema, versions)[0].dataType.simpleString()
+    def _slot_sql(self) -> str:
+        if len(set(self.slots)) == 1:
+            return str(self.slots[0])
+        return f"array({', '.join(map(str, self.slots))})[{_LAYOUT_NO}]"
 
-    def value(self, fill_tombstones: bool = False) -> str:
-        """The typed value, read as the row's own layout types it."""
-        is_null = f"{self.slot} >= 0 AND {self.cell} IS NULL AND NOT array_contains(unchanged, {self.slot})"
-        values = {
-            is_in(_LAYOUT_NO, layouts): (
-                f"if(op = 'D' AND {is_null}, {kind.placeholder}, {kind.value(self.cell)})"
-                if fill_tombstones
-                else kind.value(self.cell)
-            )
+    @property
+    def _cell_sql(self) -> str:
+        return f"get(cells, {self._slot_sql})"
+
+    def _value_sql(self, fill_tombstones: bool) -> str:
+        def read_as(kind: ColumnType) -> str:
+            slot, cell = self._slot_sql, self._cell_sql
+            if not fill_tombstones:
+                return kind.value_sql(cell)
+            is_null = f"{slot} >= 0 AND {cell} IS NULL AND NOT array_contains(unchanged, {slot})"
+            return f"if(op = 'D' AND {is_null}, {kind.placeholder_sql}, {kind.value_sql(cell)})"
+
+        if len(self.layouts_by_type) == 1:
+            return read_as(*self.layouts_by_type)
+        widest = self._widest_type().simpleString()
+        branches = (
+            f"WHEN {_LAYOUT_NO} IN ({', '.join(map(str, layouts))}) THEN cast({read_as(kind)} AS {widest})"
             for kind, layouts in self.layouts_by_type.items()
-        }
-        if len(values) == 1:
-            return next(iter(values.values()))
-        branches = (f"WHEN {test} THEN cast({value} AS {self.spark_type})" for test, value in values.items())
+        )
         return f"CASE {' '.join(branches)} END"
 
+    def _widest_type(self) -> DataType:
+        """The type that holds the values of all layouts; raises if there is none."""
+        fields = (StructField(self.name, _spark_type(kind.spark)) for kind in self.layouts_by_type)
+        return reduce(evolve_schema, (StructType([field]) for field in fields))[0].dataType
+
 
 class TableTypes:
     """The typed columns of one table.
 
-    `layouts` maps each value of the rows' `layout` column to its columns, oldest first. Columns meet by
-    name across layouts, and all layouts are converted in one pass.
+    `layouts` maps each `layout_id` of the table's rows to its columns, oldest first. Columns meet by name
+    across layouts, and all layouts are converted in one pass.
     """
 
-    def __init__(self, layouts: Mapping[str | None, Layout]):
-        self._descriptions = [description or "" for description in layouts]
-        self._columns: dict[str, _Column] = {}
+    def __init__(self, layouts: Mapping[str, Layout]):
+        self.layouts = layouts
+        self._columns: dict[str, _SourceColumn] = {}
         for layout_no, layout in enumerate(layouts.values()):
             for slot, (name, kind) in enumerate(layout):
                 if name:
-                    column = self._columns.setdefault(name, _Column(name, len(layouts)))
+                    column = self._columns.setdefault(name, _SourceColumn(name, len(layouts)))
                     column.slots[layout_no] = slot
                     column.layouts_by_type[kind].append(layout_no)
 
     @classmethod
     def of_log(
-        cls,
-        descriptions: list[str | None],
-        dialect: Dialect,
-        hints: Mapping[str, str] | None = None,
-        known: Layout = (),
+        cls, layouts: LogLayouts, dialect: Dialect, hints: Hints | None = None, known: Layout = ()
     ) -> "TableTypes":
-        """Types a table by the log's descriptions of it; fails on a hint for a column that it never had."""
-        layouts = {text: dialect.with_hints(dialect.log_layout(text, known), hints or {}) for text in descriptions}
-        types = cls(layouts)
+        """Types a table by the log's descriptions of it; fails on a hint for a column that it never had.
+
+        `known` is the table's layout in the catalog, which settles the types that the log leaves open.
+        """
+        typed = {layout_id: dialect.log_layout(columns, known) for layout_id, columns in layouts.items()}
+        types = cls({layout_id: dialect.with_hints(layout, hints) for layout_id, layout in typed.items()})
         unknown = set(hints or ()) - set(types.names) - set(dict(known))
         if unknown and types.names:
             raise SelectionError(f"Hints name columns that the log doesn't have: {sorted(unknown)}")
@@ -102,51 +112,40 @@ class TableTypes:
         """The names of all columns, in order of appearance."""
         return list(self._columns)
 
-    def convert(
-        self, rows: DataFrame, *keep: str, fill_tombstones: bool = False, list_unfit: bool = False
-    ) -> DataFrame:
-        """Returns the `keep` expressions and the typed columns. Null, missing and unfit cells are null.
+    def convert(self, rows: DataFrame, *keep: ColumnOrName, fill_tombstones: bool = False) -> DataFrame:
+        """Returns the columns to `keep` and the typed ones. Null, missing and unfit cells are null.
 
         With `fill_tombstones`, null cells of delete rows take their type's placeholder instead.
-        With `list_unfit`, the column `_unfit` lists the cells that their type could not hold.
         """
-        values = [f"{column.value(fill_tombstones)} AS {quote(name)}" for name, column in self._columns.items()]
-        typed = self._numbered(rows).selectExpr(*keep, *values, *([f"{self._unfit} AS {UNFIT}"] * list_unfit))
-        for name, column in self._columns.items():
-            if GEOJSON in column.layouts_by_type:
-                typed = typed.withColumn(name, decode_geometry(quote(name))["geojson"])
-        return typed
-
-    def unfit_cells(self, rows: DataFrame, *keep: str) -> DataFrame:
-        """Returns `keep`, `column_name` and `cell_text` for every cell that its type cannot hold."""
-        suspects = self._numbered(rows).where(" OR ".join(self._unfit_tests.values()) or "false")
-        return suspects.selectExpr(*keep, f"inline({self._unfit})")
-
-    @property
-    def _unfit_tests(self) -> dict[str, str]:
-        return {
-            name: f"({column.cell} IS NOT NULL AND {column.value()} IS NULL)"
-            for name, column in self._columns.items()
-            if any(kind.can_be_unfit for kind in column.layouts_by_type)
-        }
+        if len(self.layouts) > 1:
+            place = F.array_position(constant(list(self.layouts), "array<string>"), F.col("layout_id"))
+            rows = rows.withColumn(_LAYOUT_NO, place.cast("int") - 1)
+        values = (column.value(fill_tombstones).alias(name) for name, column in self._columns.items())
+        return rows.select(*keep, *values)
 
-    @property
-    def _unfit(self) -> str:
-        found = (
-            f"if({test}, array(struct({literal(name)} AS column_name, {self._columns[name].cell} AS cell_text)), "
-            "array())"
-            for name, test in self._unfit_tests.items()
-        )
-        return f"concat({', '.join([_NO_UNFIT_CELLS, *found])})"
+    def unfit_count(self) -> Column:
+        """The number of a row's unfit cells, for `convert` to keep."""
+        return sum((column.is_unfit().cast("int") for column in self._columns.values()), F.lit(0))
 
-    def _numbered(self, rows: DataFrame) -> DataFrame:
-        if len(self._descriptions) < 2:
-            return rows
-        place = f"array_position({array_of(self._descriptions)}, coalesce(layout, ''))"
-        return rows.selectExpr("*", f"cast({place} AS int) - 1 AS {_LAYOUT_NO}")
 
+def unfit_cells(rows: DataFrame, tables: Iterable[TableTypes]) -> DataFrame:
+    """Repeats each image with `column_name` and `cell_text` for every cell that its type cannot hold.
 
-def layouts_in(changes: DataFrame, order: str = "struct(lsn, seq)") -> list[str | None]:
-    """The distinct descriptions among one table's changes, in order of first use."""
-    firsts = changes.selectExpr("layout", f"{order} AS place").groupBy("layout").agg({"place": "min"})
-    return [layout for layout, _ in sorted(collect_metadata(firsts, "table layouts"), key=lambda row: row[1])]
+    The images meet a list of the typed columns, so one scan and one small plan serve any number of tables.
+    """
+    numbers: dict[ColumnType, int] = {}
+    typed_columns = [
+        (layout_id, slot, name, numbers.setdefault(kind, len(numbers)))
+        for types in tables
+        for layout_id, layout in types.layouts.items()
+        for slot, (name, kind) in enumerate(layout)
+        if kind.can_be_unfit
+    ]
+    schema = "layout_id string, slot int, column_name string, type_no int"
+    is_unfit = {number: F.isnull(F.expr(kind.value_sql("cell_text"))) for kind, number in numbers.items()}
+    return (
+        skew_join(rows, metadata_rows(rows.sparkSession, typed_columns, schema), ["layout_id"])
+        .withColumn("cell_text", F.get("cells", "slot"))
+        .where(F.isnotnull("cell_text") & case_of("type_no", is_unfit, False))
+        .drop("slot", "type_no")
+    )

@@ -1,74 +1,131 @@
 """Recovers the large values that PostgreSQL leaves out of updates that don't alter them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.functions.cells import cell_named, is_unchanged, slot_of, unchanged_columns
+from tablesync.functions.expressions import null_of
 from tablesync.operators.chains import find_roots
-from tablesync.operators.changes import CHANGE_ORDER, unchanged_columns
+from tablesync.operators.changes import CHANGE_ORDER
+from tablesync.operators.evolve import union_all
+from tablesync.operators.joins import skew_join
 from tablesync.operators.merge import latest
 from tablesync.operators.ordered import join_as_of
+from tablesync.operators.routing import TableChanges
 from tablesync.sinks.workspace import stage_measured
 from tablesync.sources.catalog import TABLE_ID
 
-_CELL_ID = "struct(seq, column_name)"
-
-
-def _cell(cells: str = "cells") -> str:
-    return f"get({cells}, cast(array_position(column_names, column_name) AS int) - 1)"
+# One column of one key, whose value passes from change to change.
+_HOLDER = ["holder", *TABLE_ID, "column_name"]
+# One unchanged cell.
+_CELL = [*CHANGE_ORDER, "column_name", *TABLE_ID, "row_key"]
 
 
 def cells_of_unchanged_columns(changes: DataFrame) -> DataFrame:
     """Repeats change rows once per `column_name` of their table that is unchanged in any of them."""
     unsent = changes.where("size(unchanged) > 0")
-    columns = unsent.selectExpr(*TABLE_ID, f"explode({unchanged_columns()}) AS column_name").distinct()
-    return changes.join(columns, TABLE_ID)
+    columns = unsent.select(*TABLE_ID, F.explode(unchanged_columns()).alias("column_name")).distinct()
+    return skew_join(changes, columns, TABLE_ID)
 
 
-def trace_unchanged(cells: DataFrame) -> DataFrame:
+def trace_unchanged(cells: DataFrame, only_moves: bool = False) -> DataFrame:
     """Finds where each unchanged cell last got its value, through any number of updates and key changes.
 
-    Takes staged change rows, repeated for every `column_name` of interest. Returns `seq`, `column_name`,
-    the table, `row_key` and `origin`. The origin is `log`, with `cell_text`; or `earlier`, if the value
-    is the one that the row `earlier_key` had before all these changes; or `unknown`, after a delete.
+    Takes staged change rows, repeated for every `column_name` of interest. With `only_moves`, just the cells
+    of key changes are traced. Returns the cell's place and its `origin`:
+
+        log       the value is `cell_text`
+        earlier   the value is the one that the row `earlier_key` had before all these changes
+        unknown   the row was deleted, or lacked the column, just before
     """
-    slot = "cast(array_position(column_names, column_name) AS int) - 1"
-    keyed = cells.where("row_key IS NOT NULL").selectExpr(
-        "*", f"op != 'D' AND array_contains(unchanged, {slot}) AS is_unchanged"
+    name, moved, is_live = F.col("column_name"), F.col("moved"), F.col("op") != "D"
+    is_open, cell_id = is_live & is_unchanged(name), F.struct("seq", "column_name")
+    keyed = cells.where("row_key IS NOT NULL")
+    questions = keyed.where(is_open & moved if only_moves else is_open).select(
+        *_CELL, moved, F.col("previous_key").alias("holder")
     )
-    place = [*TABLE_ID, "column_name", *CHANGE_ORDER]
-    questions = keyed.where("is_unchanged").selectExpr(*place, "row_key", "previous_key AS holder")
     # An unchanged cell is see-through, unless it brings a value over from another key: then it is a link.
-    answers = keyed.where("moved OR NOT is_unchanged").selectExpr(
-        *place,
-        "row_key AS holder",
-        f"""struct(
-            if(op = 'D' OR {slot} < 0, 'unknown', 'log') AS origin,
-            if(op = 'D', NULL, {_cell()}) AS cell_text,
-            if(is_unchanged, {_CELL_ID}, NULL) AS link
-        ) AS answer""",
+    answer = F.struct(
+        F.when(is_live & (slot_of(name) >= 0), "log").otherwise("unknown").alias("origin"),
+        F.when(is_live, cell_named(name)).alias("cell_text"),
+        F.when(is_open, cell_id).alias("link"),
     )
-    answered = join_as_of(questions, answers, [*TABLE_ID, "column_name", "holder"], CHANGE_ORDER, "answer")
-    source = (
-        "struct(coalesce(answer.origin, 'earlier') AS origin, answer.cell_text, "
-        "if(answer IS NULL, holder, NULL) AS earlier_key)"
+    answers = keyed.where(moved | ~is_open).withColumns({"holder": F.col("row_key"), "answer": answer})
+    if only_moves:
+        answers = skew_join(answers, questions.select("holder").distinct(), ["holder"], "left_semi")
+
+    source = F.struct(
+        F.coalesce("answer.origin", F.lit("earlier")).alias("origin"),
+        "answer.cell_text",
+        F.when(F.isnull("answer"), F.col("holder")).alias("earlier_key"),
     )
-    identity = ["seq", "column_name", *TABLE_ID, "row_key"]
-    traced = answered.selectExpr(*identity, "NOT holder <=> row_key AS moved", "answer.link", f"{source} AS source")
-    traced, found = stage_measured(traced, "unchanged", {"links": "count(link)"})
+    answered = join_as_of(questions, answers, _HOLDER, CHANGE_ORDER, "answer")
+    traced = answered.select(*_CELL, moved, "answer.link", source.alias("source"))
+    traced, found = stage_measured(traced, "unchanged", links=F.count("link"))
     if found["links"]:
-        moves = traced.where("moved").selectExpr(f"{_CELL_ID} AS node", "link AS parent", "source AS root")
+        moves = traced.where(moved).select(cell_id, "link", "source").toDF("node", "parent", "root")
         sources = find_roots(moves).selectExpr("node AS link", "root AS source")
-        traced = traced.where("link IS NULL").unionByName(traced.drop("source").join(sources, "link"))
-    return traced.selectExpr(*identity, "source.*")
+        linked = skew_join(traced.drop("source"), sources, ["link"])
+        traced = traced.where("link IS NULL").unionByName(linked)
+    return traced.select(*_CELL, "source.*")
 
 
 def fill_from_snapshot(traced: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Settles the `earlier` cells of `trace_unchanged` by keyed snapshot rows: `snapshot` or `unknown`."""
-    row = [*TABLE_ID, "earlier_key"]
+    row = ["earlier_key", *TABLE_ID]
+    cell = [*row, "column_name"]
     asking = traced.where("origin = 'earlier'").drop("origin", "cell_text")
-    wanted = asking.select(*row, "column_name").distinct()
-    values = snapshot.withColumnRenamed("row_key", "earlier_key").join(wanted, row)
-    values = values.selectExpr(*row, "column_name", "row_id", f"{_cell()} AS cell_text")
-    filled = asking.join(latest(values, [*row, "column_name"], ["row_id"]), [*row, "column_name"], "left")
-    filled = filled.selectExpr("* EXCEPT (row_id)", "if(row_id IS NULL, 'unknown', 'snapshot') AS origin")
-    return traced.where("origin != 'earlier'").unionByName(filled).drop("earlier_key")
+    exported = snapshot.withColumnRenamed("row_key", "earlier_key")
+    values = skew_join(exported, asking.select(cell).distinct(), row).select(
+        *cell, "row_id", cell_named(F.col("column_name")).alias("cell_text")
+    )
+    filled = skew_join(asking, latest(values, cell, ["row_id"]), cell, "left")
+    filled = filled.withColumn("origin", F.when(F.isnull("row_id"), "unknown").otherwise("snapshot"))
+    return traced.where("origin != 'earlier'").unionByName(filled.drop("row_id")).drop("earlier_key")
+
+
+def complete_last_images(changes: TableChanges) -> DataFrame:
+    """Reduces one table's change rows to the last of each key, with its unchanged cells filled in.
+
+    A merge needs only each column's last given value, which is an aggregate; just the rare key changes have
+    to be traced. For a column that the changes never gave, the map `earlier_keys` names the stored row that
+    has the value.
+    """
+    rows, place = changes.rows.where("row_key IS NOT NULL"), F.struct(*CHANGE_ORDER).alias("place")
+    is_delete, nothing = F.col("op") == "D", null_of("string")
+
+    def given(cell_text: Column, earlier_key: Column) -> Column:
+        return F.struct(cell_text.alias("cell_text"), earlier_key.alias("earlier_key"))
+
+    def sent(name: str) -> Column:
+        return F.when(is_delete | ~is_unchanged(name), given(F.when(~is_delete, cell_named(name)), nothing))
+
+    def brought(name: str) -> Column:
+        return F.when(F.col("column_name") == name, F.struct("cell_text", "earlier_key"))
+
+    def last(value: Column) -> Column:
+        return F.max_by(value, F.when(value.isNotNull(), F.col("place")))
+
+    image = F.struct("*").alias("image")
+    parts = [rows.select("row_key", place, image, F.array(*map(sent, changes.unchanged)).alias("given"))]
+    if changes.has_unchanged_moves:
+        cells = rows.withColumn("column_name", F.explode(F.lit(changes.unchanged)))
+        moves = trace_unchanged(cells, only_moves=True)
+        parts.append(moves.select("row_key", place, F.array(*map(brought, changes.unchanged)).alias("given")))
+
+    never_given = given(nothing, F.col("row_key"))
+    values = (F.coalesce(last(F.get("given", slot)), never_given) for slot in range(len(changes.unchanged)))
+    by_name = F.map_from_arrays(F.lit(changes.unchanged), F.array(*values))
+    completed = {
+        "cells": F.zip_with(
+            "cells", "column_names", lambda cell, name: F.coalesce(cell, F.col("given")[name]["cell_text"])
+        ),
+        "earlier_keys": F.transform_values("given", lambda _, value: value["earlier_key"]),
+    }
+    return (
+        union_all(parts)
+        .groupBy("row_key")
+        .agg(last(F.col("image")).alias("image"), by_name.alias("given"))
+        .select("image.*", "given")
+        .withColumns(completed)
+    )

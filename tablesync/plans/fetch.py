@@ -1,18 +1,20 @@
 """Fetching one sync from the live GitHub and Jira APIs.
 
-Each level's requests are a DataFrame derived from the level above and from the saved cursors. Append the
-result to the landed pages in one write, and `tablesync.plans.sync` loads it.
+Each level's requests are a DataFrame derived from the level above and from the saved cursors. The result has
+the shape of the landed pages, so `tablesync.plans.sync` loads it as it is.
 """
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tablesync.functions import json_values as js
-from tablesync.functions.sql import literal
-from tablesync.functions.times import EPOCH, MINUTE, iso_text, wall_time
+from tablesync.functions.expressions import divide_whole
+from tablesync.functions.times import EPOCH, MINUTE, iso_text, wall_time_text
 from tablesync.operators.cursors import CursorRule
 from tablesync.operators.evolve import union_all
+from tablesync.session import metadata_rows
 from tablesync.sources import responses
 from tablesync.sources.feeds import GITHUB, JIRA
 from tablesync.sources.http import Client, fetch
@@ -24,31 +26,36 @@ JIRA_URL = "https://{subdomain}.atlassian.net"
 RESULT_CAP = 1000
 
 # Each feed's path, with %s for what it is asked for, and its fixed query parameters.
-_NEWEST_FIRST = {"sort": "updated", "direction": "desc"}
 ENDPOINTS = {
-    "repositories": ("/orgs/%s/repos", {"per_page": 100, **_NEWEST_FIRST}),
+    "repositories": ("/orgs/%s/repos", {"per_page": 100, "sort": "updated", "direction": "desc"}),
     "commits": ("/repos/%s/commits", {"per_page": 100}),
     "workflow_runs": ("/repos/%s/actions/runs", {"per_page": 100}),
     "workflow_jobs": ("/repos/%s/actions/runs/%s/jobs", {"per_page": 100, "filter": "all"}),
-    "pull_requests": ("/repos/%s/pulls", {"per_page": 100, "state": "all", **_NEWEST_FIRST}),
+    "pull_requests": (
+        "/repos/%s/pulls",
+        {"per_page": 100, "state": "all", "sort": "updated", "direction": "desc"},
+    ),
     "issues": ("/rest/api/3/search/jql", {"fields": "*all", "expand": "renderedFields"}),
-    "issue_changelogs": ("/rest/api/3/issue/%s/changelog", {"maxResults": JIRA["issue_changelogs"].paging.step}),
-    "issue_fields": ("/rest/api/3/field/search", {"maxResults": JIRA["issue_fields"].paging.step}),
+    "issue_changelogs": ("/rest/api/3/issue/%s/changelog", {"maxResults": 100}),
+    "issue_fields": ("/rest/api/3/field/search", {"maxResults": 50}),
     "statuses": ("/rest/api/3/statuses/search", {}),
-    "users": ("/rest/api/3/users/search", {"maxResults": JIRA["users"].paging.step}),
+    "users": ("/rest/api/3/users/search", {"maxResults": 50}),
 }
 
+_MINUTE_TEXT_LENGTH = len("yyyy-MM-dd HH:mm")
 
-def _requests(parents: DataFrame, base_url: str, feed: str, *path_values: str, **params: str) -> DataFrame:
-    """One request per parent row; `path_values` and `params` are expressions over it."""
+
+def _requests(parents: DataFrame, base_url: str, feed: str, *path_columns: str, **params: Column) -> DataFrame:
+    """One request per parent row, whose columns fill the path and the further query `params`."""
     path, fixed = ENDPOINTS[feed]
-    query = {**{name: literal(str(value)) for name, value in fixed.items()}, **params}
-    entries = ", ".join(f"{literal(name)}, {value}" for name, value in query.items())
-    return parents.selectExpr(
-        "*",
-        f"{literal(feed)} AS feed",
-        f"concat({literal(base_url)}, format_string({', '.join([literal(path), *path_values])})) AS url",
-        f"cast(map({entries}) AS map<string, string>) AS params",
+    query = {name: F.lit(str(value)) for name, value in fixed.items()} | params
+    entries = (part for name, value in query.items() for part in (F.lit(name), value))
+    return parents.withColumns(
+        {
+            "feed": F.lit(feed),
+            "url": F.concat(F.lit(base_url), F.format_string(path, *path_columns)),
+            "params": F.create_map(*entries).cast("map<string, string>"),
+        }
     )
 
 
@@ -63,12 +70,11 @@ def fetch_github(
     base_url: str = GITHUB_URL,
 ) -> DataFrame:
     """Fetches an organisation's repositories, and what happened in each since its cursors."""
-    organisation = cursors.sparkSession.sql(f"SELECT {sync_no} AS sync_no, {literal(org)} AS repo")
+    organisation = metadata_rows(cursors.sparkSession, [(sync_no, org)], "sync_no int, repo string")
     listed = fetch(_requests(organisation, base_url, "repositories", "repo"), GITHUB, client)
-    names = responses.records(listed, GITHUB).selectExpr("sync_no", responses.field("full_name", "repo"))
-    repositories = names.where("repo IS NOT NULL").distinct()
+    names = responses.records(listed, GITHUB).select("sync_no", responses.field("full_name", "repo"))
     rule = CursorRule(start_date, lookback_days)
-    return listed.unionByName(fetch_activity(repositories, client, cursors, rule, base_url))
+    return listed.unionByName(fetch_activity(names.dropna().distinct(), client, cursors, rule, base_url))
 
 
 def fetch_activity(
@@ -77,56 +83,76 @@ def fetch_activity(
     """Fetches the commits, pull requests, workflow runs and jobs of each `repo` for its `sync_no`."""
 
     def bounded(feed: str) -> DataFrame:
-        own = cursors.where(f"feed = {literal(feed)}").select("repo", "cursor")
-        return repositories.join(own, "repo", "left").selectExpr("sync_no", "repo", f"{rule.lower_bound()} AS since")
+        own = cursors.where(F.col("feed") == feed).select("repo", "cursor")
+        joined = repositories.join(own, "repo", "left")
+        return joined.select("sync_no", "repo", rule.lower_bound().alias("since"))
 
     commits = _requests(bounded("commits"), base_url, "commits", "repo", since=iso_text("since"))
+    # The API cannot filter pull requests by time, so their listing is read until it passes the bound.
     pulls = _requests(bounded("pull_requests"), base_url, "pull_requests", "repo")
     code = fetch(union_all([commits, pulls.withColumnRenamed("since", "not_before")]), GITHUB, client)
 
     runs = _fetch_runs(bounded("workflow_runs"), client, base_url)
-    listed = responses.records(runs, GITHUB).where("record_key IS NOT NULL")
-    parents = listed.selectExpr("sync_no", "repo", "record_key AS run_id").distinct()
-    jobs = fetch(_requests(parents, base_url, "workflow_jobs", "repo", "run_id"), GITHUB, client)
+    parents = responses.keyed_records(runs, GITHUB).selectExpr("sync_no", "repo", "record_key AS run_id")
+    jobs = fetch(_requests(parents.distinct(), base_url, "workflow_jobs", "repo", "run_id"), GITHUB, client)
     return union_all([code, runs, jobs])
 
 
 def _fetch_runs(bounds: DataFrame, client: Client, base_url: str) -> DataFrame:
-    """Lists workflow runs by time window, and cuts each window that the cap would truncate into smaller ones.
+    """Lists workflow runs by time window, from `first` to `last` second.
 
-    The windows of a busy repository are requests of their own, so several tasks share it.
+    A window that the cap would truncate is cut into smaller ones. These are requests of their own, so
+    several tasks share a busy repository.
     """
-    windows = bounds.selectExpr("sync_no", "repo", "unix_seconds(since) AS first", f"{int(time.time())}L AS last")
-    created = f"concat({iso_text('timestamp_seconds(first)')}, '..', {iso_text('timestamp_seconds(last)')})"
-    total = f"try_cast({js.member_text('body', 'total_count')} AS bigint) AS total"
+    first, last = F.col("first"), F.col("last")
+    now = F.lit(int(time.time())).cast("bigint")
+    created = F.concat_ws("..", iso_text(F.timestamp_seconds(first)), iso_text(F.timestamp_seconds(last)))
+    windows = bounds.withColumns({"first": F.unix_seconds("since"), "last": now}).where(first <= last)
     landed = []
     while not landed or not windows.isEmpty():
-        capped = windows.where("first <= last").selectExpr("*", f"if(first < last, {RESULT_CAP}, NULL) AS result_cap")
+        capped = windows.withColumn("result_cap", F.when(first < last, RESULT_CAP))
         requests = _requests(capped, base_url, "workflow_runs", "repo", created=created)
         landed.append(fetch(requests, GITHUB, client, carry=["first", "last"]))
-        first_pages = landed[-1].where("http_status = 200 AND page_ref = '1' AND first < last")
-        windows = (
-            first_pages.selectExpr("sync_no", "repo", "first", "last", total)
-            .where(f"total >= {RESULT_CAP}")
-            .selectExpr("*", f"greatest((last - first + 1) div (2 + 2 * total div {RESULT_CAP}), 1) AS width")
-            .selectExpr("sync_no", "repo", "last", "width", "explode(sequence(first, last, width)) AS start")
-            .selectExpr("sync_no", "repo", "start AS first", "least(start + width - 1, last) AS last")
-        )
+        windows = _split_full_windows(landed[-1])
     return union_all(landed).drop("first", "last")
 
 
+def _split_full_windows(pages: DataFrame) -> DataFrame:
+    """Cuts each window whose first page reports too many runs into ones that should be half full."""
+    first, last, width = F.col("first"), F.col("last"), F.col("width")
+    total = js.member_of_text("body", "total_count").try_cast("bigint")
+    pieces = divide_whole(2 * total, RESULT_CAP) + 1
+    return (
+        pages.where(responses.is_answered() & (F.col("page_ref") == "1") & (first < last))
+        .where(total >= RESULT_CAP)
+        .withColumn("width", F.greatest(divide_whole(last - first + 1, pieces), F.lit(1)))
+        .select("sync_no", "repo", last, width, F.explode(F.sequence(first, last, width)).alias("first"))
+        .withColumn("last", F.least(first + width - 1, last))
+    )
+
+
 def fetch_jira(
-    subdomain: str, client: Client, cursors: DataFrame, sync_no: int, *, start_date: str = EPOCH, zone: str = "UTC"
+    subdomain: str,
+    client: Client,
+    cursors: DataFrame,
+    sync_no: int,
+    *,
+    start_date: str = EPOCH,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Fetches the issues updated since the cursor, their changelogs and the three lookups.
 
     Jira reads the bound as a wall time in the `zone` of the account that asks.
     """
     base_url, rule = JIRA_URL.format(subdomain=subdomain), CursorRule(start_date, resolution=MINUTE)
-    sync = cursors.where("feed = 'issues'").selectExpr(f"{sync_no} AS sync_no", "max(cursor) AS cursor")
-    search = f"""concat("updated >= '", left({wall_time(rule.lower_bound(), zone)}, 16), "'")"""
+    cursor = cursors.where("feed = 'issues'").agg(F.max("cursor").alias("cursor"))
+    sync = cursor.withColumn("sync_no", F.lit(sync_no))
+    bound = F.substring(wall_time_text(rule.lower_bound(), zone), 1, _MINUTE_TEXT_LENGTH)
+    search = _requests(sync, base_url, "issues", jql=F.format_string("updated >= '%s'", bound))
     lookups = [_requests(sync, base_url, feed.name) for feed in JIRA.feeds if feed.replaced]
-    listed = fetch(union_all([_requests(sync, base_url, "issues", jql=search), *lookups]), JIRA, client)
-    issues = responses.records(listed, JIRA.only("issues")).where("record_key IS NOT NULL")
+    listed = fetch(union_all([search, *lookups]), JIRA, client)
+
+    issues = responses.keyed_records(listed, JIRA.only("issues"))
     parents = issues.selectExpr("sync_no", "record_key AS issue_id").distinct()
-    return listed.unionByName(fetch(_requests(parents, base_url, "issue_changelogs", "issue_id"), JIRA, client))
+    changelogs = fetch(_requests(parents, base_url, "issue_changelogs", "issue_id"), JIRA, client)
+    return listed.unionByName(changelogs)

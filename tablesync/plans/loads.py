@@ -1,64 +1,75 @@
-"""The ways to write a load to a table: append, upsert, and merge or keep decoded changes."""
+"""The ways to write a load to a table: append, replace, upsert, and merge or keep decoded changes."""
 
 from collections.abc import Sequence
+from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tablesync.functions.sql import is_in, literal
-from tablesync.operators.history import DELETED_TS, ChangeColumns
+from tablesync.operators.history import ChangeColumns, deleted_ts
 from tablesync.operators.merge import REMOVED, MergeRule, latest
 from tablesync.session import collect_metadata
 from tablesync.sinks.table import Table
 
-MERGE = "merge"
-APPEND_ONLY = "append-only"
 
+class WriteMode(StrEnum):
+    """Whether a table shows the current row of each key, or keeps every change."""
 
-def check_write_mode(write_mode: str) -> None:
-    """Fails on anything but `merge` and `append-only`."""
-    if write_mode not in (MERGE, APPEND_ONLY):
-        raise ValueError(f"write_mode must be {MERGE!r} or {APPEND_ONLY!r}, not {write_mode!r}")
+    MERGE = "merge"
+    APPEND_ONLY = "append-only"
 
 
-def append_loads(table: Table, rows: DataFrame, load_id: str) -> list[str]:
+def append_loads(table: Table, rows: DataFrame, load_id: Column) -> list[str]:
     """Appends rows as they are, stamped with `_load_id` and a unique `_row_id`.
 
-    `load_id` is an expression that names each row's load, so a backlog of loads is written in one pass.
-    Loads that the table already has are skipped, which makes a retry harmless. Returns the loads written.
+    `load_id` names each row's load, so a backlog of loads is written in one pass. Loads that the table
+    already has are skipped, which makes a retry harmless. Returns the loads written.
     """
     loaded = table.state.get("loads", [])
-    stamped = rows.selectExpr("*", f"cast({load_id} AS string) AS _load_id").where(f"NOT {is_in('_load_id', loaded)}")
-    new = sorted(row[0] for row in collect_metadata(stamped.select("_load_id").distinct(), "loads"))
+    stamped = rows.withColumn("_load_id", load_id.cast("string")).where(~F.col("_load_id").isin(loaded))
+    new = sorted(name for (name,) in collect_metadata(stamped.select("_load_id").distinct(), "loads"))
     if new:
-        row_id = "concat(_load_id, '-', monotonically_increasing_id()) AS _row_id"
-        table.append(stamped.selectExpr("*", row_id), {"loads": loaded + new})
+        row_id = F.concat_ws("-", "_load_id", F.monotonically_increasing_id())
+        table.append(stamped.withColumn("_row_id", row_id), {"loads": loaded + new})
     return new
 
 
+def refresh(table: Table, rows: DataFrame, load_no: int) -> bool:
+    """Makes a full extract the whole table, unless it has that load or a later one. Tells if it wrote."""
+    if "load_no" in table.state and load_no <= table.state["load_no"]:
+        return False
+    table.replace(rows, {"load_no": load_no})
+    return True
+
+
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> None:
     """Replaces stored rows whole and adds new ones; nothing is deleted.
 
     Without `order` the incoming row wins. To catch up on several loads at once, start `order` with the
     load's own rank, such as its day.
     """
-    table.merge(rows, MergeRule(keys, order))
+    table.merge(rows, MergeRule(list(keys), list(order)))
 
 
 def merge_changes(table: Table, changes: DataFrame, columns: ChangeColumns) -> None:
     """Keeps a replica: per key the highest position wins, in whatever order the loads come."""
-    rows = changes.selectExpr(*columns.keys, *columns.values, *columns.order, f"op = 'D' AS {REMOVED}")
+    removed = (F.col("op") == "D").alias(REMOVED)
+    rows = changes.select(*columns.keys, *columns.values, *columns.order, removed)
     table.merge(rows, MergeRule(columns.keys, columns.order))
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Drops the rows whose `identity` is stored already. Its first column must be a log position.
+def not_yet_stored(rows: DataFrame, table: Table, identity: list[str]) -> DataFrame:
+    """Keeps one row of each `identity` that the table lacks. Its first column must be a log position.
 
     Only stored files that overlap the rows' positions are read, not the whole table.
     """
-    position = identity[0]
-    low, high = rows.selectExpr(f"min({position})", f"max({position})").first()
-    overlap = stored.where(f"{position} BETWEEN {literal(low)} AND {literal(high)}")
-    return rows.join(overlap.select(*identity), list(identity), "left_anti")
+    unique = rows.dropDuplicates(identity)
+    if not table.exists:
+        return unique
+    position = F.col(identity[0])
+    first, last = rows.agg(F.min(position), F.max(position)).first()
+    overlap = table.read().where(position.between(first, last)).select(identity)
+    return unique.join(overlap, identity, "left_anti").select(rows.columns)
 
 
 def append_history(table: Table, history: DataFrame, columns: ChangeColumns, load_id: str) -> None:
@@ -66,24 +77,23 @@ def append_history(table: Table, history: DataFrame, columns: ChangeColumns, loa
     loaded = table.state.get("loads", [])
     if load_id in loaded:
         return
-    rows = not_yet_stored(history, table.read(), columns.order) if table.exists else history
-    identity = [*columns.order, *columns.keys]
-    stamps = [f"{literal(load_id)} AS _load_id", f"concat_ws('-', {', '.join(identity)}) AS _row_id"]
-    unique = rows.selectExpr(*columns.names).dropDuplicates(identity)
-    table.append(unique.selectExpr("*", DELETED_TS, *stamps), {"loads": [*loaded, load_id]})
+    stamps = [F.lit(load_id).alias("_load_id"), F.concat_ws("-", *columns.identity).alias("_row_id")]
+    new = not_yet_stored(history.select(columns.names), table, columns.identity)
+    table.append(new.select("*", deleted_ts(), *stamps), {"loads": [*loaded, load_id]})
 
 
-def load_changes(table: Table, changes: DataFrame, columns: ChangeColumns, write_mode: str) -> None:
+def load_changes(table: Table, changes: DataFrame, columns: ChangeColumns, write_mode: WriteMode) -> None:
     """Writes one run's changes in that run's mode, so that a table can switch between the two.
 
     `append-only` adds every change. `merge` leaves only the last change of each key it touches, and
     nothing if that is a delete; other keys keep their history.
     """
-    check_write_mode(write_mode)
+    write_mode = WriteMode(write_mode)
     if changes.isEmpty():
         return
-    rows = changes.selectExpr(*columns.keys, *columns.order, DELETED_TS, *columns.values, f"op = 'D' AS {REMOVED}")
-    if write_mode == APPEND_ONLY:
-        table.append(rows.drop(REMOVED).dropDuplicates([*columns.order, *columns.keys]))
+    stored_columns = [*columns.keys, *columns.order, deleted_ts(), *columns.values]
+    if write_mode == WriteMode.APPEND_ONLY:
+        table.append(changes.dropDuplicates(columns.identity).select(stored_columns))
     else:
-        table.merge(latest(rows, columns.keys, columns.order), MergeRule(columns.keys))
+        rows = changes.select(*stored_columns, (F.col("op") == "D").alias(REMOVED))
+        table.merge(latest(rows, columns.keys, columns.order), MergeRule(columns.keys), reduced=True)

@@ -1,48 +1,25 @@
 """Resumable replication of a MySQL schema from a snapshot and its landed binary log."""
 
+import logging
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablesync.functions.positions import parse_binlog_position
-from tablesync.functions.sql import is_in, literal
+from tablesync.functions.expressions import MIN_LONG
+from tablesync.functions.positions import in_range, parse_binlog_position
 from tablesync.operators.changes import change_rows
-from tablesync.operators.routing import TableChanges, changes_by_table, route
+from tablesync.operators.joins import skew_join
+from tablesync.operators.routing import ChangeBatch, route, split_by_table
 from tablesync.plans.replicas import Replicas, Replication
 from tablesync.session import run_together
 from tablesync.sinks.table import Table
-from tablesync.sources import binlog
+from tablesync.sinks.workspace import temporary_workspace
+from tablesync.sources import binlog, gtid
 from tablesync.sources.dialects import MySql
-from tablesync.sources.gtid import GtidSet, executed_set, with_gtid
 
-GTID_COLUMN = ["gtid AS _gtid"]
-
-
-@dataclass(frozen=True)
-class ResumePoint:
-    """How far a binary log has been loaded: by file and offset and, if `gtid_set` is set, by transaction."""
-
-    position: str | None = None
-    gtid_set: str | None = None
-    last_gtid: str | None = None
-
-    @property
-    def lsn(self) -> int:
-        """The position as a number."""
-        return parse_binlog_position(self.position) if self.position else 0
-
-    def unloaded(self, rows: DataFrame) -> DataFrame:
-        """Keeps the events or changes that come after this point.
-
-        With an executed set, these are the transactions outside it, wherever they lie. Anonymous events
-        and the rest of the transaction in which the last run ended still go by position.
-        """
-        if self.gtid_set is None:
-            return rows.where(f"lsn > {self.lsn}")
-        by_position = f"txn_no IS NULL OR gtid <=> {literal(self.last_gtid)}"
-        is_new = f"if({by_position}, lsn > {self.lsn}, NOT {GtidSet.parse(self.gtid_set).predicate})"
-        return with_gtid(rows).where(is_new).select(rows.columns)
+logger = logging.getLogger(__name__)
 
 
 def replicate_mysql(
@@ -59,54 +36,131 @@ def replicate_mysql(
 ) -> Replicas:
     """Runs once: loads the snapshots that are missing, then the row events that are new.
 
-    The first run records where the log stood before the snapshot: `start` (`file:offset`) or, to resume by
-    transaction ids across a failover, `start_gtid_set`. Later runs go on from their own saved point.
-    A run can be stopped at any point and repeated, and one that finds nothing new changes nothing.
+    The first run records where the log stood before the snapshot; later runs go on from their own saved
+    point. A run can be stopped at any point and repeated, and one that finds nothing new changes nothing.
+
+    Args:
+        config: The schema, its tables and how to write them.
+        destination: The folder for the tables and the job's position.
+        catalog: The source's columns and keys; see `tablesync.sources.landed`.
+        events: The landed log.
+        snapshot: The export of the tables; only needed while one of them isn't loaded.
+        start: The position before the snapshot, such as `binlog.000003:157`.
+        start_gtid_set: The executed set before the snapshot. With it the job resumes by transaction ids,
+            which stay valid across a failover, and not by file and offset.
+        end: The last position to load in this run.
+        capture_zone: The time zone in which TIMESTAMP cells were written as text.
     """
     replicas = Replicas(config, destination, catalog, MySql(capture_zone))
     progress = replicas.own_table("position")
-    if "initial" not in progress.state:
-        initial = asdict(ResumePoint(start, start_gtid_set))
-        progress.save_state({"initial": initial, "resume_at": initial})
-    saved = ResumePoint(**progress.state["resume_at"])
-    pending = saved.unloaded(binlog.positioned(events, until=parse_binlog_position(end) if end else None))
-
-    steps = [partial(_extract, replicas, pending, saved), partial(replicas.load_snapshots, snapshot)]
-    (tables, reached), _ = run_together(replicas.spark, steps)
-    if reached == saved:
-        return replicas
-
-    def unloaded(rows: DataFrame, table: Table) -> DataFrame:
-        own = ResumePoint(**table.state.get("resume_at", asdict(saved)))
-        return rows if own == saved else own.unloaded(rows)
-
-    state = {"resume_at": asdict(reached)}
-    replicas.load_changes(tables, f"log-{reached.lsn}", state, unloaded, GTID_COLUMN)
-    progress.save_state(state)
+    if not progress.state:
+        initial = ResumePoint(start, by_gtid=start_gtid_set is not None)
+        initial.save(progress, gtid.parse_set(replicas.spark, start_gtid_set))
+    with temporary_workspace(replicas.spark):
+        log = binlog.positioned(events, until=parse_binlog_position(end))
+        steps = [partial(_extract, replicas, log, progress), partial(replicas.load_snapshots, snapshot)]
+        extracted, _ = run_together(replicas.spark, steps)
+        if extracted:
+            load_batch(replicas, extracted.batch, f"log-{extracted.point.lsn}")
+            extracted.point.save(progress, extracted.executed)
+            logger.info("Loaded %s up to %s", config.schema, extracted.point.position)
     return replicas
 
 
-def route_events(replicas: Replicas, events: DataFrame) -> list[TableChanges]:
-    """Stages the change rows of positioned events by table."""
-    rows = change_rows(binlog.row_changes(events), replicas.catalog, MySql.db_kind)
-    return changes_by_table(route(rows.drop("old_cells", "changed_at", "event_kind"), "changes"))
+@dataclass(frozen=True)
+class ResumePoint:
+    """How far a binary log has been loaded.
+
+    Attributes:
+        position: The last event loaded, as `file:offset`.
+        by_gtid: Whether the job resumes by its executed set, which the position table then holds as rows.
+        last_gtid: The transaction in which the last run ended, perhaps before all its events had landed.
+    """
+
+    position: str | None = None
+    by_gtid: bool = False
+    last_gtid: str | None = None
 
+    def __post_init__(self):
+        parse_binlog_position(self.position)
 
-def _extract(replicas: Replicas, pending: DataFrame, saved: ResumePoint) -> tuple[list[TableChanges], ResumePoint]:
-    """Fixes the end of the run from the narrow position columns, then reads only the files in between."""
-    span = pending.selectExpr(
-        "min(log_file) AS low_file",
-        "max(log_file) AS high_file",
-        "max_by(struct(lsn, concat(log_file, ':', log_pos) AS position), lsn) AS last",
-        "max_by(gtid, lsn) FILTER (WHERE gtid IS NOT NULL) AS last_gtid",
+    @property
+    def lsn(self) -> int | None:
+        """The position as a number."""
+        return parse_binlog_position(self.position)
+
+    def save(self, progress: Table, executed: DataFrame | None) -> None:
+        """Saves the point and its executed set together."""
+        if self.by_gtid:
+            progress.replace(executed, asdict(self))
+        else:
+            progress.save_state(asdict(self))
+
+
+@dataclass(frozen=True)
+class _Extract:
+    batch: ChangeBatch
+    point: ResumePoint
+    executed: DataFrame | None
+
+
+def _extract(replicas: Replicas, log: DataFrame, progress: Table) -> _Extract | None:
+    """Stages the events after the saved point, if there are any."""
+    saved = ResumePoint(**progress.state)
+    is_later = in_range(F.col("lsn"), saved.lsn, None)
+    pending = log.where(is_later)
+    if saved.by_gtid:
+        # Unknown transactions are new wherever they lie. Anonymous events, and the rest of the transaction
+        # in which the last run ended, can only go by position.
+        unknown = gtid.not_executed(gtid.with_gtid(log), progress.read())
+        new = unknown.where(F.isnotnull("txn_no") | is_later)
+        pending = new.select(log.columns).unionByName(pending.where(F.col("gtid") == saved.last_gtid))
+
+    span = pending.agg(
+        F.min("log_file").alias("first_file"),
+        F.max("log_file").alias("last_file"),
+        F.max_by(F.concat_ws(":", "log_file", "log_pos"), F.when(is_later, F.col("lsn"))).alias("position"),
+        F.max_by("gtid", F.when(is_later & F.isnotnull("gtid"), F.col("lsn"))).alias("last_gtid"),
     ).first()
-    if span.last is None:
-        return [], saved
-    reached = saved
-    if span.last.lsn > saved.lsn:
-        reached = replace(saved, position=span.last.position, last_gtid=span.last_gtid)
-    pending = pending.where(f"log_file BETWEEN {literal(span.low_file)} AND {literal(span.high_file)}")
-    if saved.gtid_set is not None:
-        reached = replace(reached, gtid_set=str(executed_set(with_gtid(pending), GtidSet.parse(saved.gtid_set))))
-    selected = f"schema_name = {literal(replicas.config.schema)} AND {is_in('table_name', replicas.sources)}"
-    return route_events(replicas, pending.where(selected)), reached
+    if span.first_file is None:
+        return None
+    # Unlike a filter on the computed position, this one lets Parquet skip the older log files.
+    in_files = F.col("log_file").between(span.first_file, span.last_file)
+
+    def extend_set() -> DataFrame | None:
+        return gtid.extend_set(progress.read(), new.where(in_files)) if saved.by_gtid else None
+
+    steps = [partial(stage_events, replicas, pending.where(in_files & replicas.is_source())), extend_set]
+    batch, executed = run_together(replicas.spark, steps)
+    reached = {name: span[name] for name in ("position", "last_gtid") if span[name] is not None}
+    return _Extract(batch, replace(saved, **reached), executed)
+
+
+def stage_events(replicas: Replicas, events: DataFrame) -> ChangeBatch:
+    """Stages the change rows of positioned events by table."""
+    rows = change_rows(binlog.row_changes(events), replicas.catalog)
+    stage_rows = partial(route, rows.drop("old_cells", "column_names", "changed_at", "event_kind"), "changes")
+    routed, layouts = run_together(replicas.spark, [stage_rows, partial(binlog.layouts, events)])
+    return split_by_table(routed, layouts)
+
+
+def load_batch(replicas: Replicas, batch: ChangeBatch, load_id: str) -> None:
+    """Loads staged events, each exactly once, however late or often it comes."""
+    replicas.load_changes(batch, load_id, _StoredEvents(batch), [F.col("gtid").alias("_gtid")])
+
+
+@dataclass(frozen=True)
+class _StoredEvents:
+    """A replay guard that asks the table itself which positions it holds, and so needs no growing state."""
+
+    batch: ChangeBatch
+
+    def unloaded(self, rows: DataFrame, table: Table) -> DataFrame:
+        if table.state.get("last_lsn", MIN_LONG) < self.batch.first_lsn:
+            return rows
+        stored = table.read("_lsn bigint").toDF("lsn")
+        overlap = stored.where(F.col("lsn").between(self.batch.first_lsn, self.batch.last_lsn)).distinct()
+        return skew_join(rows, overlap, ["lsn"], "left_anti")
+
+    def state_after(self, table: Table) -> dict:
+        return {"last_lsn": max(table.state.get("last_lsn", MIN_LONG), self.batch.last_lsn)}

@@ -1,38 +1,37 @@
 """The destination side of replication: one typed table per source table, for either database."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablesync.errors import SelectionError
-from tablesync.functions.cells import row_key
+from tablesync.errors import ConfigurationError, SelectionError
+from tablesync.functions.cells import unchanged_columns
 from tablesync.functions.globs import Globs
-from tablesync.functions.sql import array_of, is_in, literal, quote
-from tablesync.operators.changes import CHANGE_ORDER, unchanged_columns
-from tablesync.operators.evolve import union_all
+from tablesync.functions.sql import quote
+from tablesync.operators.evolve import conform, union_all
+from tablesync.operators.joins import skew_join
 from tablesync.operators.merge import REMOVED, MergeRule, latest
-from tablesync.operators.routing import TableChanges, route, rows_of
-from tablesync.operators.typed import TableTypes
-from tablesync.operators.unchanged import trace_unchanged
-from tablesync.plans.loads import APPEND_ONLY, MERGE, check_write_mode
+from tablesync.operators.routing import ROUTE, ChangeBatch, TableChanges, route, route_of
+from tablesync.operators.typed import TableTypes, unfit_cells
+from tablesync.operators.unchanged import complete_last_images
+from tablesync.plans.loads import WriteMode
 from tablesync.session import run_together
 from tablesync.sinks.table import Table, TableOptions, folder_name
-from tablesync.sources.catalog import Selection, SourceTable, discover_tables
-from tablesync.sources.dialects import Dialect
-from tablesync.sources.snapshot import snapshot_types
+from tablesync.sinks.workspace import temporary_workspace
+from tablesync.sources.catalog import Catalog, Selection, is_table
+from tablesync.sources.dialects import Dialect, Hints
+from tablesync.sources.snapshot import as_change_rows, exported_rows, snapshot_types
 
 logger = logging.getLogger(__name__)
 
-# Narrows change rows to those that a table doesn't hold yet.
-Unloaded = Callable[[DataFrame, Table], DataFrame]
-
-_ROW_IDENTITY = ["row_key AS _row_key", "op AS _op", "lsn AS _lsn", "cast(seq AS bigint) AS _seq"]
 _BY_POSITION = MergeRule(["_row_key"], ["_lsn", "_seq"])
+_ROW_IDENTITY = ["row_key AS _row_key", "op AS _op", "lsn AS _lsn", "bigint(seq) AS _seq"]
 _QUARANTINE = (
     "table_name string, _row_key string, _op string, _lsn bigint, _seq bigint, reason string, "
     "column_name string, cell_text string"
@@ -43,23 +42,30 @@ _QUARANTINE = (
 class Replication:
     """What to replicate, and how.
 
-    `hints` maps table and column names to types. `write_mode` may change from run to run. `reset` starts
-    again from empty tables and leaves the old ones in place. `fill_tombstones` gives the null cells of
-    appended delete rows a placeholder.
+    Attributes:
+        schema: The source schema.
+        include: Globs for the tables to take; all if there are none.
+        exclude: Globs for the tables to leave out.
+        hints: Types that override the source's, by table and column name.
+        write_mode: May change from run to run. Tables without a primary key are always appended to.
+        initial_snapshots: Whether each table starts from its snapshot, or empty.
+        reset: Starts again from empty tables, and leaves the old ones in place.
+        fill_tombstones: Gives the null cells of appended delete rows a placeholder.
     """
 
     schema: str
     include: Globs = None
     exclude: Globs = None
-    hints: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
-    write_mode: str = MERGE
+    hints: Mapping[str, Hints] = field(default_factory=dict)
+    write_mode: WriteMode = WriteMode.MERGE
     initial_snapshots: bool = True
     reset: bool = False
     fill_tombstones: bool = True
     table_options: TableOptions = TableOptions()
 
     def __post_init__(self):
-        check_write_mode(self.write_mode)
+        if self.write_mode not in list(WriteMode):
+            raise ConfigurationError(f"write_mode must be {' or '.join(WriteMode)}, not {self.write_mode}")
 
     @property
     def selection(self) -> Selection:
@@ -67,6 +73,19 @@ class Replication:
         return Selection(self.schema, self.include, self.exclude)
 
 
+class ReplayGuard(Protocol):
+    """Keeps a table from taking changes twice.
+
+    Tables are written one by one, so a stopped run leaves some of them ahead of the job's own position.
+    """
+
+    def unloaded(self, rows: DataFrame, table: Table) -> DataFrame:
+        """Narrows change rows to those that the table doesn't hold yet."""
+
+    def state_after(self, table: Table) -> dict:
+        """What the table must save with this load for `unloaded` to work next time."""
+
+
 class Replicas:
     """The tables that one replication keeps under `destination`.
 
@@ -76,23 +95,27 @@ class Replicas:
 
     def __init__(self, config: Replication, destination: str, catalog: DataFrame, dialect: Dialect):
         self.spark = catalog.sparkSession
-        self.config, self.catalog, self.dialect = config, catalog, dialect
-        self.sources = {table.name: table for table in discover_tables(catalog, dialect.db_kind, config.selection)}
+        self.config = config
+        self.dialect = dialect
+        self.catalog = Catalog(catalog, dialect.db_kind)
+        self.sources = {table.name: table for table in self.catalog.discover(config.selection)}
         root = Table(self.spark, destination)
         if config.reset:
             root.save_state({"generation": root.state.get("generation", 1) + 1})
         self.folder = f"{destination}/generation-{root.state.get('generation', 1)}"
-        self._quarantine = self.own_table("quarantined_cells")
-        self._unlisted = self.own_table("tables_outside_catalog")
 
-    def own_table(self, name: str) -> Table:
-        """A table in which the job keeps its position or what it rejected."""
-        return Table(self.spark, f"{self.folder}/{name}")
+    def is_source(self) -> Column:
+        """The filter for log rows of the selected base tables."""
+        return is_table(self.config.schema, *self.sources)
 
     def table(self, name: str | None) -> Table:
         """The destination of one source table."""
         return Table(self.spark, f"{self.folder}/tables/{folder_name(name)}", self.config.table_options)
 
+    def own_table(self, name: str) -> Table:
+        """A table in which the job keeps its position or what it rejected."""
+        return Table(self.spark, f"{self.folder}/{name}")
+
     def quarantine(self) -> DataFrame:
         """The `unfit` cells, loaded as null, and the rows that could not be merged for their `null_key`."""
         return self.own_table("quarantined_cells").read(_QUARANTINE)
@@ -100,154 +123,150 @@ class Replicas:
     def read_all(self, columns: str) -> DataFrame:
         """Stacks all tables, as `table_name` and the columns of a DDL string; absent columns are null."""
         schema = StructType.fromDDL(columns)
+        unlisted = self.own_table("tables_outside_catalog").state.get("names", [])
         return union_all(
-            self.table(name).read(schema).selectExpr(f"string({literal(name)}) AS table_name", "*")
-            for name in dict.fromkeys([*self.sources, *self._unlisted.state.get("names", [])])
+            self.table(name).read(schema).select(F.lit(name).cast("string").alias("table_name"), "*")
+            for name in dict.fromkeys([*self.sources, *unlisted])
         )
 
     def load_snapshots(self, snapshot: DataFrame | None) -> list[str]:
         """Loads the tables whose snapshot hasn't been loaded before, and returns their names."""
         if not self.config.initial_snapshots:
             return []
-        unloaded = [name for name in self.sources if not self.table(name).state.get("snapshot_loaded")]
-        checked = self._quarantine.state.get("snapshots", [])
+        quarantine = self.own_table("quarantined_cells")
+        checked = quarantine.state.get("snapshots", [])
         unchecked = [name for name in self.sources if name not in checked]
-        if not unloaded and not unchecked:
+        unloaded = [name for name in self.sources if not self.table(name).state.get("snapshot_loaded")]
+        types = {
+            name: snapshot_types(self.sources[name], self.dialect, self.config.hints.get(name))
+            for name in [*unloaded, *unchecked]
+        }
+        if not types:
             return []
         if snapshot is None:
-            raise SelectionError(f"No snapshot was given for {unloaded or unchecked}")
-
-        names = sorted({*unloaded, *unchecked})
-        wanted = f"db_kind = {literal(self.dialect.db_kind)} AND schema_name = {literal(self.config.schema)}"
-        routed = route(snapshot.where(f"{wanted} AND {is_in('table_name', names)}"), "snapshot")
-        loads = {name: self._snapshot_load(routed, self.sources[name]) for name in names}
+            raise SelectionError(f"No snapshot was given for {list(types)}")
+        logger.info("Loading the snapshots of %s: %s", self.config.schema, ", ".join(types))
 
         def load(name: str) -> None:
-            types, rows = loads[name]
-            self._write(name, self.table(name), self._typed(name, types, rows, "snapshot"), {"snapshot_loaded": True})
+            rows = routed.where(F.col(ROUTE) == route_of(F.lit(self.config.schema), F.lit(name)))
+            self._write(name, types[name], rows, _stamps("snapshot"), {"snapshot_loaded": True})
 
         def check() -> None:
-            rejects = union_all(self._rejects(name, *loads[name]) for name in unchecked)
-            self._quarantine.append(rejects, {"snapshots": checked + unchecked})
-
-        run_together(self.spark, [check] * bool(unchecked) + [partial(load, name) for name in unloaded])
+            rejects = self._rejects(routed, {name: types[name] for name in unchecked})
+            quarantine.append(rejects, {"snapshots": checked + unchecked})
+
+        exported = exported_rows(snapshot, self.dialect.db_kind, self.config.schema, *types)
+        with temporary_workspace(self.spark):
+            routed = route(as_change_rows(exported, self.catalog), "snapshot")
+            steps = [partial(load, name) for name in unloaded]
+            run_together(self.spark, [check, *steps] if unchecked else steps)
         return unloaded
 
     def load_changes(
-        self, tables: Sequence[TableChanges], load_id: str, state: dict, unloaded: Unloaded, extra: Sequence[str] = ()
+        self, batch: ChangeBatch, load_id: str, guard: ReplayGuard, extra: Sequence[Column] = ()
     ) -> None:
-        """Writes each table's change rows together with `state`; `extra` expressions become columns too.
-
-        Tables are written one by one, so a stopped run leaves some ahead of others. `unloaded` keeps them
-        from taking the same changes again.
-        """
-        if not tables:
+        """Writes each table's change rows, with the `extra` columns beside the usual ones."""
+        if not batch.tables:
             return
-        self._register([changes.name for changes in tables])
-        types = {changes.name: self._log_types(changes) for changes in tables}
+        logger.info("Loading %s into %d tables of %s", load_id, len(batch.tables), self.config.schema)
+        types = {changes.name: self._log_types(changes) for changes in batch.tables}
+        self._remember_unlisted(list(types))
 
         def load(changes: TableChanges) -> None:
             name, table = changes.name, self.table(changes.name)
-            rows = unloaded(changes.rows, table)
-            typed = partial(self._typed, name, types[name], load_id=load_id)
+            changes = replace(changes, rows=guard.unloaded(changes.rows, table))
+            stamps, state = [*_stamps(load_id), *extra], guard.state_after(table)
             if changes.unchanged and self._merges(name):
-                whole = typed(rows.where("op = 'D' OR size(unchanged) = 0"), extra=extra)
-                completed = _complete_unchanged(rows, changes.unchanged, table, typed)
-                self._write(name, table, union_all([whole, completed]), state)
-            else:
-                unsent = [f"nullif({unchanged_columns()}, array()) AS _unchanged"] * bool(changes.unchanged)
-                self._write(name, table, typed(rows, extra=[*extra, *unsent]), state)
+                table.merge(_completed(changes, types[name], stamps, table), _BY_POSITION, state, reduced=True)
+                return
+            if changes.unchanged:
+                stamps.append(F.nullif(unchanged_columns(), F.array()).alias("_unchanged"))
+            self._write(name, types[name], changes.rows, stamps, state, self.config.fill_tombstones)
 
         def check() -> None:
-            rejects = union_all(
-                self._rejects(changes.name, types[changes.name], unloaded(changes.rows, self._quarantine))
-                for changes in tables
-            )
-            self._quarantine.append(rejects, state)
+            quarantine = self.own_table("quarantined_cells")
+            rejects = self._rejects(guard.unloaded(batch.rows, quarantine), types)
+            quarantine.append(rejects, guard.state_after(quarantine))
 
-        run_together(self.spark, [*(partial(load, changes) for changes in tables), check])
-
-    def _register(self, names: list[str | None]) -> None:
-        known = self._unlisted.state.get("names", [])
-        if new := [name for name in names if name not in self.sources and name not in known]:
-            self._unlisted.save_state({"names": known + new})
+        run_together(self.spark, [*(partial(load, changes) for changes in batch.tables), check])
 
     def _merges(self, name: str | None) -> bool:
-        return self.config.write_mode == MERGE and name in self.sources and bool(self.sources[name].key)
-
-    def _snapshot_load(self, routed: DataFrame, source: SourceTable) -> tuple[TableTypes, DataFrame]:
-        """A table's exported rows as change rows that rank below every change, later rows first."""
-        types = snapshot_types(source, self.dialect, self.config.hints.get(source.name))
-        key_slots = f"cast({array_of(map(types.names.index, source.key))} AS array<int>)"
-        return types, rows_of(routed, source.schema, source.name).selectExpr(
-            "cells",
-            f"{row_key('cells', key_slots)} AS row_key",
-            "'S' AS op",
-            "bigint(NULL) AS lsn",
-            "row_id AS seq",
-            "timestamp(NULL) AS deleted_ts",
-        )
+        has_key = name in self.sources and bool(self.sources[name].key)
+        return has_key and self.config.write_mode == WriteMode.MERGE
 
     def _log_types(self, changes: TableChanges) -> TableTypes:
         source = self.sources.get(changes.name)
         known = source.layout(self.dialect) if source else ()
         return TableTypes.of_log(changes.layouts, self.dialect, self.config.hints.get(changes.name), known)
 
-    def _typed(
-        self, name: str | None, types: TableTypes, rows: DataFrame, load_id: str, extra: Sequence[str] = ()
-    ) -> DataFrame:
-        stamps = [
-            *_ROW_IDENTITY,
-            "deleted_ts AS _deleted_ts",
-            f"{literal(load_id)} AS _load_id",
-            "concat_ws('-', op, lsn, seq) AS _row_id",
-            *extra,
-        ]
-        if self._merges(name):
-            return types.convert(rows.where("row_key IS NOT NULL"), *stamps, f"op = 'D' AS {REMOVED}")
-        fill = self.config.fill_tombstones and "unchanged" in rows.columns
-        return types.convert(rows, *stamps, fill_tombstones=fill)
-
-    def _write(self, name: str | None, table: Table, typed: DataFrame, state: dict) -> None:
+    def _remember_unlisted(self, names: list[str | None]) -> None:
+        """Notes the tables that were created after the catalog was read, so that `read_all` finds them."""
+        unlisted = self.own_table("tables_outside_catalog")
+        known = unlisted.state.get("names", [])
+        if new := [name for name in names if name not in self.sources and name not in known]:
+            unlisted.save_state({"names": known + new})
+
+    def _write(
+        self,
+        name: str | None,
+        types: TableTypes,
+        rows: DataFrame,
+        stamps: list[Column],
+        state: dict,
+        fill_tombstones: bool = False,
+    ) -> None:
+        table = self.table(name)
         if self._merges(name):
+            typed = types.convert(rows.where("row_key IS NOT NULL"), *stamps, _removed())
             table.merge(typed, _BY_POSITION, state)
             return
-        if self.config.write_mode != APPEND_ONLY and not table.exists:
+        if self.config.write_mode == WriteMode.MERGE and not table.exists:
             logger.warning("%s.%s has no primary key and is kept as a history", self.config.schema, name)
-        table.append(typed, state)
-
-    def _rejects(self, name: str | None, types: TableTypes, rows: DataFrame) -> DataFrame:
-        identity = [f"string({literal(name)}) AS table_name", *_ROW_IDENTITY]
-        unfit = types.unfit_cells(rows, *identity, "'unfit' AS reason")
-        if not self._merges(name):
-            return unfit
-        keyless = rows.where("row_key IS NULL")
-        image = ["'null_key' AS reason", "string(NULL) AS column_name", "to_json(cells) AS cell_text"]
-        return unfit.union(keyless.selectExpr(*identity, *image))
-
-
-def _complete_unchanged(
-    rows: DataFrame, columns: list[str], table: Table, typed: Callable[..., DataFrame]
-) -> DataFrame:
-    """Types each key's last image with unchanged cells, filling them from the load or the stored table."""
-    traced = trace_unchanged(rows.selectExpr("*", f"explode({array_of(columns)}) AS column_name"))
-    patches = traced.groupBy("seq").agg(
-        F.expr("map_from_entries(collect_list(struct(column_name, struct(cell_text, earlier_key)))) AS _patch"),
-        F.expr("max(earlier_key) AS _earlier_key"),
+        table.append(types.convert(rows, *stamps, fill_tombstones=fill_tombstones), state)
+
+    def _rejects(self, rows: DataFrame, types: Mapping[str | None, TableTypes]) -> DataFrame:
+        unfit = unfit_cells(rows, types.values()).withColumn("reason", F.lit("unfit"))
+        is_merged = F.col("table_name").isin([name for name in types if self._merges(name)])
+        keyless = rows.where(is_merged & F.isnull("row_key")).withColumns(
+            {"reason": F.lit("null_key"), "cell_text": F.to_json("cells")}
+        )
+        return conform(union_all([unfit, keyless]).selectExpr("*", *_ROW_IDENTITY), _QUARANTINE)
+
+
+def _stamps(load_id: str) -> list[Column]:
+    return [
+        *map(F.expr, _ROW_IDENTITY),
+        F.col("deleted_ts").alias("_deleted_ts"),
+        F.lit(load_id).alias("_load_id"),
+        F.concat_ws("-", "op", "lsn", "seq").alias("_row_id"),
+    ]
+
+
+def _removed() -> Column:
+    return (F.col("op") == "D").alias(REMOVED)
+
+
+def _completed(changes: TableChanges, types: TableTypes, stamps: list[Column], table: Table) -> DataFrame:
+    """Types each key's last image, taking the cells that the load never gave from the stored rows."""
+    earlier_keys = F.col("earlier_keys").alias("_earlier_keys")
+    typed = types.convert(complete_last_images(changes), *stamps, _removed(), earlier_keys)
+    names = [name for name in changes.unchanged if name in table.schema.names]
+    if not names:
+        return typed.drop("_earlier_keys")
+
+    values = F.when(F.col("_op") != "D", F.struct(*map(quote, names))).alias("_stored")
+    stored = table.read().select(F.col("_row_key").alias("_holder"), *_BY_POSITION.order, values)
+    holders = changes.rows.where("size(unchanged) > 0").selectExpr("previous_key AS _holder").distinct()
+    # After append-only runs a key has many stored rows.
+    current = latest(skew_join(stored, holders, ["_holder"], "left_semi"), ["_holder"], _BY_POSITION.order)
+
+    def inherited(name: str) -> Column:
+        was_given = F.col("_earlier_keys")[name].isNull()
+        return F.when(was_given, F.col(quote(name))).otherwise(F.col("_stored")[name])
+
+    asking = typed.withColumn("_holder", F.coalesce(F.array_max(F.map_values("_earlier_keys")), "_row_key"))
+    return (
+        skew_join(asking, current.select("_holder", "_stored"), ["_holder"], "left")
+        .withColumns({name: inherited(name) for name in names})
+        .drop("_earlier_keys", "_holder", "_stored")
     )
-    incomplete = latest(rows.where("op != 'D' AND size(unchanged) > 0"), ["row_key"], CHANGE_ORDER)
-    patched = "zip_with(cells, column_names, (_cell, _name) -> coalesce(_cell, _patch[_name].cell_text))"
-    images = incomplete.join(patches, "seq", "left").withColumn("cells", F.expr(patched))
-    completed = typed(images, extra=["_patch", "_earlier_key"])
-
-    if stored_columns := [name for name in columns if name in table.schema.names]:
-        values = f"if(_op = 'D', NULL, struct({', '.join(map(quote, stored_columns))})) AS _stored"
-        stored = table.read().selectExpr("_row_key AS _earlier_key", "_lsn", "_seq", values)
-        asked = stored.join(traced.selectExpr("earlier_key AS _earlier_key").distinct(), "_earlier_key", "left_semi")
-        earlier = latest(asked, ["_earlier_key"], _BY_POSITION.order).select("_earlier_key", "_stored")
-        inherited = {
-            name: F.expr(f"if(_patch[{literal(name)}].earlier_key IS NULL, {quote(name)}, _stored.{quote(name)})")
-            for name in stored_columns
-        }
-        completed = completed.join(earlier, "_earlier_key", "left").withColumns(inherited)
-    return completed.drop("_patch", "_earlier_key", "_stored")

@@ -7,23 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.column_types import TEXT
-from tablesync.functions.sql import literal
 from tablesync.operators.changes import with_image, with_keys
 from tablesync.operators.evolve import union_all
-from tablesync.operators.routing import TableChanges, changes_by_table, route
+from tablesync.operators.routing import TableChanges, route, split_by_table
 from tablesync.operators.typed import TableTypes
-from tablesync.session import no_rows, run_together
+from tablesync.session import metadata_rows, no_rows, run_together
 from tablesync.sinks.table import Table, folder_name
-from tablesync.sources.catalog import TABLE_ID, table_columns
-from tablesync.sources.dialects import Dialect
+from tablesync.sinks.workspace import temporary_workspace
+from tablesync.sources.catalog import TABLE_ID, Catalog
+from tablesync.sources.dialects import LogLayouts
 
-_CHANGE = [
-    "op AS _op",
-    "lsn AS _lsn",
-    "seq AS _seq",
-    "if(op = 'D', old_key, new_key) AS _row_key",
-    "if(op = 'U', old_key, NULL) AS _old_key",
-]
+_CHANGE = ["op AS _op", "lsn AS _lsn", "seq AS _seq", "old_key AS _old_key", "new_key AS _new_key"]
+_TOTALS = {"inserts": "I", "updates": "U", "deletes": "D"}
 
 
 @dataclass(frozen=True)
@@ -36,48 +31,55 @@ class RoutedTable:
     table: Table
 
 
-def write_routes(changes: DataFrame, catalog: DataFrame, dialect: Dialect, destination: str) -> list[RoutedTable]:
+def write_routes(
+    changes: DataFrame, layouts: LogLayouts, catalog: Catalog, destination: str
+) -> list[RoutedTable]:
     """Writes row changes to `<destination>/<db kind>/<schema>/<table>`, under each table's column names.
 
-    Cells stay text, so nothing is lost or refused. A key change stays one update, with `_old_key`.
+    Cells stay text, so nothing is lost or refused. A key change stays one update, whose `_old_key` and
+    `_new_key` differ.
     """
-    named = changes.where("schema_name IS NOT NULL AND table_name IS NOT NULL")
-    rows = with_image(with_keys(named, catalog, dialect.db_kind)).drop("old_cells", "new_cells")
+    spark = changes.sparkSession
+    rows = with_image(with_keys(changes.dropna(subset=TABLE_ID), catalog)).withColumn("moved", F.lit(False))
 
     def write(own: TableChanges) -> RoutedTable:
-        types = TableTypes({text: [(name, TEXT) for name, _ in dialect.log_layout(text)] for text in own.layouts})
-        folder = "/".join([destination, dialect.db_kind, folder_name(own.schema), folder_name(own.name)])
-        table = Table(changes.sparkSession, folder)
-        table.replace(types.convert(own.rows, *_CHANGE))
+        as_text = {
+            layout_id: [(column.column_name, TEXT) for column in columns]
+            for layout_id, columns in own.layouts.items()
+        }
+        types = TableTypes(as_text)
+        folder = f"{destination}/{catalog.db_kind}/{folder_name(own.schema)}/{folder_name(own.name)}"
+        table = Table(spark, folder)
+        table.replace(types.convert(own.rows, *map(F.expr, _CHANGE)))
         return RoutedTable(own.schema, own.name, types.names, table)
 
-    tables = changes_by_table(route(rows, "changes"))
-    return run_together(changes.sparkSession, [partial(write, own) for own in tables])
+    with temporary_workspace(spark):
+        routed = route(rows.drop("column_names", "old_cells", "new_cells"), "changes")
+        return run_together(spark, [partial(write, own) for own in split_by_table(routed, layouts).tables])
 
 
-def route_report(tables: list[RoutedTable], catalog: DataFrame, db_kind: str) -> DataFrame:
+def route_report(tables: list[RoutedTable], catalog: Catalog) -> DataFrame:
     """Counts the inserts, updates and deletes in each written table, and names its key."""
-    written = [
-        routed.table.read().selectExpr(
-            f"{literal(routed.schema)} AS schema_name",
-            f"{literal(routed.name)} AS table_name",
-            f"{len(routed.columns)} AS column_count",
-            "_op",
-        )
-        for routed in tables
-    ]
-    nothing = no_rows(catalog.sparkSession, "schema_name string, table_name string, column_count int, _op string")
-    totals = {"inserts": "I", "updates": "U", "deletes": "D"}
+    spark = catalog.columns.sparkSession
+    names = metadata_rows(
+        spark,
+        [(number, own.schema, own.name, len(own.columns)) for number, own in enumerate(tables)],
+        "table_no int, schema_name string, table_name string, column_count int",
+    )
+    written = (
+        own.table.read().select(F.lit(number).alias("table_no"), "_op") for number, own in enumerate(tables)
+    )
     return (
-        union_all([nothing, *written])
-        .groupBy(*TABLE_ID, "column_count")
-        .agg(*(F.expr(f"count_if(_op = '{op}') AS {name}") for name, op in totals.items()))
-        .join(table_columns(catalog, db_kind), TABLE_ID, "left")
-        .selectExpr(
-            f"{literal(db_kind)} AS db_kind",
+        union_all([no_rows(spark, "table_no int, _op string"), *written])
+        .groupBy("table_no")
+        .agg(*(F.count_if(F.col("_op") == op).alias(name) for name, op in _TOTALS.items()))
+        .join(names, "table_no")
+        .join(catalog.table_columns(), TABLE_ID, "left")
+        .select(
+            F.lit(catalog.db_kind).alias("db_kind"),
             *TABLE_ID,
-            *totals,
+            *_TOTALS,
             "column_count",
-            "nullif(array_join(key_columns, ','), '') AS key_columns",
+            F.nullif(F.array_join("key_columns", ","), F.lit("")).alias("key_columns"),
         )
     )

@@ -1,22 +1,26 @@
 """Incremental syncs from landed GitHub and Jira responses into tables."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.sql import is_in, literal, switch
+from tablesync.functions.expressions import case_of, null_of
 from tablesync.functions.times import EPOCH, MINUTE
 from tablesync.operators.cursors import CursorRule, cursor_timeline, fetch_outcomes
 from tablesync.operators.evolve import union_all
+from tablesync.operators.joins import skew_join
 from tablesync.plans.feed_tables import FeedTables
 from tablesync.session import run_together
 from tablesync.sinks.table import Table
-from tablesync.sinks.workspace import stage_measured
+from tablesync.sinks.workspace import stage_measured, temporary_workspace
 from tablesync.sources import responses
 from tablesync.sources.feeds import GITHUB, JIRA, Api
 
+logger = logging.getLogger(__name__)
+
 
 def sync_github(
     pages: DataFrame,
@@ -26,28 +30,34 @@ def sync_github(
     lookback_days: int = 1,
     feeds: Sequence[str] | None = None,
 ) -> FeedTables:
-    """Loads repositories, commits, workflow runs, their jobs and pull requests, or just some `feeds`.
+    """Loads repositories, commits, workflow runs, their jobs and pull requests.
 
     Every repository has its own cursors, so one repository's failure holds back nothing else.
+
+    Args:
+        pages: The landed responses; see `tablesync.sources.landed`.
+        destination: The folder for the tables, the cursors and the errors.
+        start_date: The earliest records to load for a repository that has no cursor yet.
+        lookback_days: How far before each cursor to start, so that records that show up late are caught.
+        feeds: The names of the feeds to write; all by default.
     """
-    api = GITHUB.only(*feeds) if feeds else GITHUB
-    parents = [feed.parent for feed in api.feeds if feed.parent]
-    needed = GITHUB.only(*parents, *(feed.name for feed in api.feeds))
-    tables = FeedTables(pages.sparkSession, destination, api)
-    sync(pages, needed, tables, CursorRule(start_date, lookback_days))
+    written = GITHUB.only(*feeds) if feeds else GITHUB
+    needed = [name for feed in written.feeds for name in (feed.parent, feed.name) if name]
+    tables = FeedTables(pages.sparkSession, destination, written)
+    sync(pages, GITHUB.only(*needed), tables, CursorRule(start_date, lookback_days))
     return tables
 
 
 def sync_jira(
     pages: DataFrame, destination: str, *, start_date: str = EPOCH, feeds: Sequence[str] | None = None
 ) -> FeedTables:
-    """Loads issues, their changelogs and three lookup tables, or just some `feeds`.
+    """Loads issues, their changelogs and three lookup tables; the arguments are those of `sync_github`.
 
     There is one cursor, which the API reads to the minute. A sync with any failed fetch changes nothing.
     """
     tables = FeedTables(pages.sparkSession, destination, JIRA.only(*feeds) if feeds else JIRA)
-    absent = (f"string(NULL) AS {name}" for name in JIRA.context if name not in pages.columns)
-    sync(pages.selectExpr("*", *absent), JIRA, tables, CursorRule(start_date, resolution=MINUTE))
+    absent = {name: null_of("string") for name in JIRA.context if name not in pages.columns}
+    sync(pages.withColumns(absent), JIRA, tables, CursorRule(start_date, resolution=MINUTE))
     return tables
 
 
@@ -57,62 +67,77 @@ def saved_cursors(tables: FeedTables) -> DataFrame:
     return tables.own_table("cursors").read(f"{keys}, cursor timestamp")
 
 
+def last_sync(tables: FeedTables) -> int | None:
+    """The number of the last sync that has been loaded."""
+    return tables.own_table("cursors").state.get("last_sync")
+
+
 def sync(pages: DataFrame, api: Api, tables: FeedTables, rule: CursorRule) -> None:
     """Loads all syncs that landed since the last run, with the same result as loading them one by one.
 
     `api` has the feeds to read and `tables` those to write. Cursors are saved after the data, and every
     write can be repeated, so a stopped run is simply run again. A sync must have landed whole.
     """
-    cursors, keys = tables.own_table("cursors"), ["feed", *api.scope]
-    rows = responses.checked_records(_after_last_sync(pages, cursors), api).drop("attempt", "fetched_at")
-    rows = rows.withColumn("record", F.expr(f"if({tables.api.has()}, record, NULL)"))
-    rows, state = stage_measured(rows, "responses", {"last_sync": "max(sync_no)"})
-    if state["last_sync"] is None:
-        return
+    with temporary_workspace(tables.spark):
+        cursors, keys = tables.own_table("cursors"), ["feed", *api.scope]
+        rows = responses.checked_records(_after_last_sync(pages, cursors), api).drop("attempt", "fetched_at")
+        rows = rows.withColumn("record", F.when(tables.api.has(), F.col("record")))
+        rows, state = stage_measured(rows, "responses", partition_by="feed", last_sync=F.max("sync_no"))
+        if state["last_sync"] is None:
+            return
 
-    outcomes = fetch_outcomes(rows, [*keys, "sync_no"])
-    if api.all_or_nothing:
-        outcomes = outcomes.withColumn("failed", F.expr("max(failed) OVER (PARTITION BY sync_no)"))
-    last_whole_syncs = {
-        feed.name: f"max(if(feed = {literal(feed.name)} AND NOT failed, sync_no, NULL))" for feed in tables.api.feeds
-    }
-    timeline, last_whole = stage_measured(
-        cursor_timeline(outcomes, saved_cursors(tables), keys, rule), "cursors", last_whole_syncs
-    )
-    replaced = {name: sync_no for name, sync_no in last_whole.items() if api[name].replaced and sync_no is not None}
+        timeline, replaced = _stage_timeline(rows, api, tables, rule)
 
-    def load_records() -> None:
-        taken = _taken(rows, timeline, api, rule, replaced).where(tables.api.has())
-        run_together(tables.spark, tables.writes(tables.stage_latest(taken), replaced))
+        def load_records() -> None:
+            taken = _taken(rows, timeline, api, rule, replaced).where(tables.api.has())
+            tables.write(tables.stage_latest(taken), replaced)
 
-    run_together(tables.spark, [load_records, partial(_write_errors, rows, api, tables.own_table("errors"), state)])
-    reached = timeline.where("next_cursor IS NOT NULL").groupBy(*keys).agg(F.expr("max(next_cursor) AS cursor"))
-    cursors.replace(reached, state)
+        write_errors = partial(_write_errors, rows, api, tables.own_table("errors"), state)
+        run_together(tables.spark, [load_records, write_errors])
+        reached = timeline.groupBy(keys).agg(F.max("next_cursor").alias("cursor"))
+        cursors.replace(reached.where("cursor IS NOT NULL"), state)
+        logger.info("Loaded %s up to sync %d", tables.destination, state["last_sync"])
 
 
 def _after_last_sync(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.where(f"sync_no > {table.state['last_sync']}") if "last_sync" in table.state else rows
+    return rows.where(F.col("sync_no") > table.state["last_sync"]) if "last_sync" in table.state else rows
 
 
-def _taken(rows: DataFrame, timeline: DataFrame, api: Api, rule: CursorRule, replaced: dict[str, int]) -> DataFrame:
-    """The records that their syncs load."""
-    keyed = rows.where("record_key IS NOT NULL")
+def _stage_timeline(
+    rows: DataFrame, api: Api, tables: FeedTables, rule: CursorRule
+) -> tuple[DataFrame, dict[str, int]]:
+    """Returns the cursors around every sync, and the last sync that fetched each replaced feed whole."""
+    keys = ["feed", *api.scope]
+    outcomes = fetch_outcomes(rows, [*keys, "sync_no"])
+    if api.all_or_nothing:
+        outcomes = outcomes.withColumn("failed", F.max("failed").over(Window.partitionBy("sync_no")))
+    last_whole = {
+        feed.name: F.max(F.when((F.col("feed") == feed.name) & ~F.col("failed"), F.col("sync_no")))
+        for feed in tables.api.feeds
+    }
+    timeline = cursor_timeline(outcomes, saved_cursors(tables), keys, rule)
+    timeline, found = stage_measured(timeline, "cursors", **last_whole)
+    fetched = {name: sync_no for name, sync_no in found.items() if sync_no is not None}
+    return timeline, {name: sync_no for name, sync_no in fetched.items() if api[name].replaced}
+
+
+def _taken(
+    rows: DataFrame, timeline: DataFrame, api: Api, rule: CursorRule, replaced: dict[str, int]
+) -> DataFrame:
+    """The records that their syncs load: those that are due, their children, and whole replaced feeds."""
+    keyed, feed_name = rows.where("record_key IS NOT NULL"), F.col("feed")
+    independent = keyed.where(api.has(lambda feed: not feed.parent and not feed.replaced))
     valid = timeline.where("NOT failed") if api.all_or_nothing else timeline
-    due = (
-        keyed.where(api.has(lambda feed: not feed.parent and not feed.replaced))
-        .join(valid, ["feed", *api.scope, "sync_no"])
-        .where(f"{api.has(lambda feed: not feed.cursor)} OR cursor_time >= {rule.lower_bound()}")
-        .select(rows.columns)
-    )
+    due = skew_join(independent, valid, ["feed", *api.scope, "sync_no"])
+    due = due.where(api.has(lambda feed: not feed.cursor) | rule.is_due()).select(rows.columns)
     parts = [due]
-    for feed in api.feeds:
-        if feed.parent:
-            parents = due.where(f"feed = {literal(feed.parent)}")
-            parents = parents.selectExpr("sync_no", f"record_key AS {feed.parent_column}").distinct()
-            parts.append(keyed.where(f"feed = {literal(feed.name)}").join(parents, parents.columns, "left_semi"))
+    for child in (feed for feed in api.feeds if feed.parent):
+        link = ["sync_no", child.parent_column]
+        parents = due.where(feed_name == child.parent).select("sync_no", "record_key").toDF(*link).distinct()
+        parts.append(skew_join(keyed.where(feed_name == child.name), parents, link, "left_semi"))
     if replaced:
-        last_sync = switch("feed", {name: str(sync_no) for name, sync_no in replaced.items()})
-        parts.append(rows.where(f"{is_in('feed', replaced)} AND sync_no = {last_sync} AND record IS NOT NULL"))
+        is_last_whole = feed_name.isin(*replaced) & (F.col("sync_no") == case_of(feed_name, replaced))
+        parts.append(rows.where(is_last_whole & F.isnotnull("record")))
     return union_all(parts)
 
 
@@ -120,10 +145,12 @@ def _write_errors(rows: DataFrame, api: Api, errors: Table, state: dict) -> None
     """Appends the pages that were given up and the records that cannot be upserted for lack of a key."""
     new = _after_last_sync(rows, errors)
     source = ["sync_no", *responses.PAGE, *api.context, "response_id"]
-    failed = responses.failed_pages(responses.responses_of(new), api.context)
-    keyless = new.where(f"record IS NOT NULL AND record_key IS NULL AND {api.has(lambda feed: not feed.replaced)}")
-    problems = [
-        failed.selectExpr(*source, "last_reason AS problem", "last_status AS http_status"),
-        keyless.selectExpr(*source, "'no_key' AS problem", "list_index", "to_json(record) AS record").distinct(),
-    ]
-    errors.append(union_all(problems), state)
+    failed = responses.failed_pages(responses.responses_of(new), api.context).selectExpr(
+        *source, "last_reason AS problem", "last_status AS http_status"
+    )
+    keyless = (
+        new.where(api.has(lambda feed: not feed.replaced))
+        .where("record_key IS NULL AND list_index IS NOT NULL AND record IS NOT NULL")
+        .selectExpr(*source, "'no_key' AS problem", "list_index", "to_json(record) AS record")
+    )
+    errors.append(union_all([failed, keyless.distinct()]), state)

@@ -4,13 +4,15 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablesync.functions.sql import is_in
+from tablesync.functions.expressions import null_of
 from tablesync.functions.times import instant, utc_day
 from tablesync.operators import history
 from tablesync.plans import loads
-from tablesync.sinks.table import Table, TableOptions
-from tablesync.sinks.workspace import fresh_folder
+from tablesync.plans.loads import WriteMode
+from tablesync.queries.common import new_table, public_names
+from tablesync.sinks.table import TableOptions
 from tablesync.sources.landed import read_landed
 
 ACCOUNTS = history.ChangeColumns(
@@ -24,8 +26,6 @@ MERGE_PERIOD = ["2024-10-08", "2024-10-22"]
 REPORTING_DATES = ["2024-10-08", "2024-10-15", "2024-10-22"]
 RETENTION_HORIZON = "2024-10-22"
 
-_LOAD_DAY = utc_day("landed_at")
-
 
 def _read(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_landed(spark, folder, "account_snapshot"), read_landed(spark, folder, "account_changes")
@@ -33,28 +33,46 @@ def _read(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 def _periods(rows: DataFrame, time: str, cutoffs: Sequence[str]) -> list[DataFrame]:
     """Splits rows into the periods before, between and after some instants."""
-    before = ["false", *(f"{time} < {instant(cutoff)}" for cutoff in cutoffs), "true"]
-    return [rows.where(f"NOT {start} AND {end}") for start, end in pairwise(before)]
+    before = [F.lit(False), *(F.col(time) < instant(cutoff) for cutoff in cutoffs), F.lit(True)]
+    return [rows.where(~before_start & before_end) for before_start, before_end in pairwise(before)]
 
 
 def write_append(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
     """Appends every delivered change in daily loads, then retries the last load, which adds nothing."""
-    kept = ["account_id", "lsn", "row_seq", "op", "email", "balance", "notes", "commit_ts"]
-    changes = read_landed(spark, folder, "account_changes")
-    table = Table(spark, fresh_folder(spark, "deliveries"), TableOptions(file_format))
-    written = loads.append_loads(table, changes, _LOAD_DAY)
-    loads.append_loads(table, changes.where(is_in(f"string({_LOAD_DAY})", written[-1:])), _LOAD_DAY)
-    stamped = changes.selectExpr("'' AS _row_id", "'' AS _load_id", *kept)
-    return table.read(stamped.schema).toDF("row_id", "load_id", *kept)
+    changes, load_day = read_landed(spark, folder, "account_changes"), utc_day("landed_at").cast("string")
+    table = new_table(spark, "deliveries", TableOptions(file_format))
+    written = loads.append_loads(table, changes, load_day)
+    loads.append_loads(table, changes.where(load_day.isin(written[-1:])), load_day)
+    stored = table.read(
+        "_row_id string, _load_id string, account_id bigint, lsn bigint, row_seq int, op string, "
+        "email string, balance decimal(12,2), notes string, commit_ts timestamp"
+    )
+    return public_names(stored)
+
+
+def write_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """Refreshes a table in full: first from the snapshot, then from an extract of the current accounts.
+
+    Deleted accounts vanish with the second load. A late retry of the first is recognised and ignored.
+    """
+    snapshot, changes = _read(spark, folder)
+    current = history.current_rows(history.entries(snapshot, changes, ACCOUNTS), ACCOUNTS)
+    table = new_table(spark, "accounts")
+    for load_no, extract in [(1, snapshot), (2, current.select(snapshot.columns)), (1, snapshot)]:
+        loads.refresh(table, extract, load_no)
+    return table.read()
 
 
 def write_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Upserts the daily loads into the snapshot: the later day wins, and deletes are left out."""
+    """Upserts the daily loads into the snapshot: the later day wins, and deletes are left out.
+
+    Ranking by day first gives the result of one merge per day without rewriting the table for each.
+    """
     snapshot, changes = _read(spark, folder)
     order = ["load_day", *ACCOUNTS.order]
-    first = history.snapshot_entries(snapshot, changes, ACCOUNTS).selectExpr("*", "date(NULL) AS load_day")
-    days = changes.where("op != 'D'").selectExpr("*", f"{_LOAD_DAY} AS load_day")
-    table = Table(spark, fresh_folder(spark, "accounts"))
+    first = history.snapshot_entries(snapshot, changes, ACCOUNTS).withColumn("load_day", null_of("date"))
+    days = changes.where("op != 'D'").withColumn("load_day", utc_day("landed_at"))
+    table = new_table(spark, "accounts")
     for load in (first, days):
         loads.upsert(table, load.select(*ACCOUNTS.keys, *ACCOUNTS.values, *order), ACCOUNTS.keys, order)
     return table.read().select(*ACCOUNTS.keys, *ACCOUNTS.values, "lsn", "load_day")
@@ -63,7 +81,7 @@ def write_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def cdc_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merges three loads of changes into a replica, so that late and repeated changes do no harm."""
     snapshot, changes = _read(spark, folder)
-    table = Table(spark, fresh_folder(spark, "accounts"))
+    table = new_table(spark, "accounts")
     loads.merge_changes(table, history.snapshot_entries(snapshot, changes, ACCOUNTS), ACCOUNTS)
     for load in _periods(changes, "landed_at", LOAD_CUTOFFS):
         loads.merge_changes(table, load, ACCOUNTS)
@@ -73,7 +91,7 @@ def cdc_merge(spark: SparkSession, folder: str) -> DataFrame:
 def cdc_history(spark: SparkSession, folder: str) -> DataFrame:
     """Appends three loads to a history that holds each change once, then replays the last of them."""
     snapshot, changes = _read(spark, folder)
-    table = Table(spark, fresh_folder(spark, "account-history"))
+    table = new_table(spark, "account-history")
     loads.append_history(table, history.snapshot_entries(snapshot, changes, ACCOUNTS), ACCOUNTS, "snapshot")
     numbered = list(enumerate(_periods(changes, "landed_at", LOAD_CUTOFFS), 1))
     for number, load in [*numbered, numbered[-1]]:
@@ -84,19 +102,20 @@ def cdc_history(spark: SparkSession, folder: str) -> DataFrame:
 def write_mode_switch(spark: SparkSession, folder: str) -> DataFrame:
     """Loads one table in three runs: append-only, merge, and append-only again."""
     snapshot, changes = _read(spark, folder)
-    table = Table(spark, fresh_folder(spark, "accounts"))
+    table = new_table(spark, "accounts")
     first = history.snapshot_entries(snapshot, changes, ACCOUNTS)
-    table.append(first.selectExpr(*ACCOUNTS.keys, *ACCOUNTS.order, history.DELETED_TS, *ACCOUNTS.values))
-    modes = [loads.APPEND_ONLY, loads.MERGE, loads.APPEND_ONLY]
-    for run, write_mode in zip(_periods(changes, "commit_ts", MERGE_PERIOD), modes):
+    table.append(first.select(*ACCOUNTS.keys, *ACCOUNTS.order, history.deleted_ts(), *ACCOUNTS.values))
+    modes = [WriteMode.APPEND_ONLY, WriteMode.MERGE, WriteMode.APPEND_ONLY]
+    for run, write_mode in zip(_periods(changes, "commit_ts", MERGE_PERIOD), modes, strict=True):
         loads.load_changes(table, run, ACCOUNTS, write_mode)
     return table.read()
 
 
 def snapshot_handoff(spark: SparkSession, folder: str) -> DataFrame:
-    """Reads the current accounts straight from the snapshot and the log, saying which of the two gave each."""
+    """Reads the current accounts straight from snapshot and log, saying which of the two gave each."""
     current = history.current_rows(history.entries(*_read(spark, folder), ACCOUNTS), ACCOUNTS)
-    return current.selectExpr(*ACCOUNTS.keys, *ACCOUNTS.values, "lsn", "if(op = 'S', 'snapshot', 'log') AS origin")
+    origin = F.when(F.col("op") == "S", "snapshot").otherwise("log").alias("origin")
+    return current.select(*ACCOUNTS.keys, *ACCOUNTS.values, "lsn", origin)
 
 
 def history_validity_intervals(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,10 +136,11 @@ def net_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Replaces the written history by one with a single base row per account before the horizon."""
-    table = Table(spark, fresh_folder(spark, "account-history"))
+    table = new_table(spark, "account-history")
     table.append(history.entries(*_read(spark, folder), ACCOUNTS))
     table.replace(history.compact_history(table.read(), ACCOUNTS, RETENTION_HORIZON))
-    return table.read().select(*ACCOUNTS.keys, *ACCOUNTS.order, "op", "commit_ts", "is_base", *ACCOUNTS.values)
+    entry = [*ACCOUNTS.keys, *ACCOUNTS.order, "op", "commit_ts", "is_base"]
+    return table.read().select(*entry, *ACCOUNTS.values)
 
 
 def key_change_lineage(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,22 @@
 """Settings and helpers that the ready-made jobs share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablesync.sinks.table import Table
+from tablesync.sinks.table import Table, TableOptions
 from tablesync.sinks.workspace import fresh_folder
 
 SCRATCH_TABLES = ["tmp_*", "*_bak"]
 
 
+def new_table(spark: SparkSession, name: str, options: TableOptions = TableOptions()) -> Table:
+    """Opens a table that doesn't exist yet, in the shared folder."""
+    return Table(spark, fresh_folder(spark, name), options)
+
+
 def save(rows: DataFrame, name: str) -> DataFrame:
     """Writes rows as a new table in the shared folder and reads it back."""
-    table = Table(rows.sparkSession, fresh_folder(rows.sparkSession, name))
+    table = new_table(rows.sparkSession, name)
     table.replace(rows)
     return table.read()
 
@@ -18,3 +24,8 @@ def save(rows: DataFrame, name: str) -> DataFrame:
 def public_names(rows: DataFrame) -> DataFrame:
     """Drops the leading underscore that keeps system columns apart from source columns in a table."""
     return rows.toDF(*(name.removeprefix("_") for name in rows.columns))
+
+
+def as_id(key: str, name: str | None = None) -> Column:
+    """A key, which the library handles as text, as the number that it is in these sources."""
+    return F.col(key).try_cast("bigint").alias(name or key)

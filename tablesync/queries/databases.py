@@ -4,14 +4,14 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablesync.functions.positions import pg_position_text
-from tablesync.functions.sql import literal
 from tablesync.operators import reconcile
 from tablesync.operators.drift import schema_versions
 from tablesync.operators.evolve import union_all
 from tablesync.operators.merge import latest
-from tablesync.plans.loads import APPEND_ONLY
+from tablesync.plans.loads import WriteMode
 from tablesync.plans.replicas import Replication
 from tablesync.plans.routes import route_report, write_routes
 from tablesync.plans.snapshots import load_report, snapshot_schema
@@ -20,71 +20,91 @@ from tablesync.queries.mysql import FLEET, MYSQL
 from tablesync.queries.postgres import POSTGRES, SHOP
 from tablesync.session import run_together
 from tablesync.sinks.workspace import fresh_folder, stage
-from tablesync.sources import binlog, postgres
-from tablesync.sources.catalog import keyed_images
+from tablesync.sources import binlog, pg_relations
+from tablesync.sources.catalog import TABLE_ID, Catalog
 from tablesync.sources.dialects import Dialect
 from tablesync.sources.landed import read_landed
+from tablesync.sources.postgres import FrameLog
 
-_NULL_CELL = literal(r"\N")
+_NULL_CELL = r"\N"
 
 
-def _logs(spark: SparkSession, folder: str) -> tuple[postgres.FrameLog, DataFrame]:
-    frames, events = read_landed(spark, folder, "pg_frames"), read_landed(spark, folder, "binlog_events")
-    return postgres.FrameLog(frames), binlog.positioned(events)
+def _catalog(spark: SparkSession, folder: str, dialect: Dialect) -> Catalog:
+    return Catalog(read_landed(spark, folder, "source_catalog"), dialect.db_kind)
+
+
+def _logs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    events = read_landed(spark, folder, "binlog_events")
+    return read_landed(spark, folder, "pg_frames"), binlog.positioned(events)
+
+
+def _of(dialect: Dialect, rows: DataFrame) -> DataFrame:
+    return rows.select(F.lit(dialect.db_kind).alias("db_kind"), "*")
 
 
 def _comparison(spark: SparkSession, folder: str) -> reconcile.Comparison:
-    tables = (read_landed(spark, folder, name) for name in ("snapshot_rows", "mirror_rows", "source_catalog"))
-    return reconcile.Comparison(*tables, POSTGRES.db_kind, SHOP.schema)
+    source, mirror = read_landed(spark, folder, "snapshot_rows"), read_landed(spark, folder, "mirror_rows")
+    return reconcile.Comparison(source, mirror, _catalog(spark, folder, POSTGRES), SHOP.schema)
 
 
 def schema_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Bulk-loads the shop and fleet schemas into typed tables and reports on every loaded column."""
-    catalog, snapshot = read_landed(spark, folder, "source_catalog"), read_landed(spark, folder, "snapshot_rows")
+    catalog = read_landed(spark, folder, "source_catalog")
+    snapshot = read_landed(spark, folder, "snapshot_rows")
 
     def load(config: Replication, dialect: Dialect) -> DataFrame:
-        every_row = replace(config, write_mode=APPEND_ONLY)
-        return load_report(snapshot_schema(every_row, fresh_folder(spark, config.schema), catalog, snapshot, dialect))
+        every_row = replace(config, write_mode=WriteMode.APPEND_ONLY)
+        destination = fresh_folder(spark, config.schema)
+        return load_report(snapshot_schema(every_row, destination, catalog, snapshot, dialect))
 
     return union_all(run_together(spark, [partial(load, SHOP, POSTGRES), partial(load, FLEET, MYSQL)]))
 
 
 def route_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Writes both logs out as one table per source table and counts what each received."""
-    catalog, destination = read_landed(spark, folder, "source_catalog"), fresh_folder(spark, "routes")
-    log, events = _logs(spark, folder)
+    frames, events = _logs(spark, folder)
+    destination = fresh_folder(spark, "routes")
+
+    def route_frames() -> DataFrame:
+        log, catalog = FrameLog(frames), _catalog(spark, folder, POSTGRES)
+        tables = write_routes(log.committed_changes(), log.layouts, catalog, destination)
+        return route_report(tables, catalog)
 
-    def write(changes: DataFrame, dialect: Dialect) -> DataFrame:
-        return route_report(write_routes(changes, catalog, dialect, destination), catalog, dialect.db_kind)
+    def route_events() -> DataFrame:
+        catalog = _catalog(spark, folder, MYSQL)
+        tables = write_routes(binlog.row_changes(events), binlog.layouts(events), catalog, destination)
+        return route_report(tables, catalog)
 
-    steps = [partial(write, log.committed_changes(), POSTGRES), partial(write, binlog.row_changes(events), MYSQL)]
-    return union_all(run_together(spark, steps))
+    return union_all(run_together(spark, [route_frames, route_events]))
 
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Numbers the versions of every table in both logs and says what changed in each."""
-    log, events = _logs(spark, folder)
-    relations = stage(postgres.table_descriptions(log.relations()), "relations")
-    return schema_versions(relations.unionByName(binlog.table_descriptions(events)))
+    frames, events = _logs(spark, folder)
+    relations = pg_relations.read_relations(frames)
+    sightings = [_of(POSTGRES, pg_relations.sightings(relations)), _of(MYSQL, binlog.sightings(events))]
+    layouts = [pg_relations.column_types(relations), binlog.column_types(events)]
+    return schema_versions(union_all(sightings), union_all(layouts), ["db_kind", *TABLE_ID])
 
 
 def log_high_water(spark: SparkSession, folder: str) -> DataFrame:
     """Finds the point from which each log would resume, as a number and in its database's notation."""
-    log, events = _logs(spark, folder)
-    last_commit = log.transactions().selectExpr("'postgres' AS db_kind", "max(commit_lsn) AS lsn")
-    last_event = events.selectExpr("'mysql'", "max(lsn)", "max_by(concat(log_file, ':', log_pos), lsn)")
-    positions = last_commit.selectExpr("*", f"{pg_position_text('lsn')} AS native_position").union(last_event)
-    return positions.where("lsn IS NOT NULL")
+    frames, events = _logs(spark, folder)
+    last_commit = FrameLog(frames).transactions().agg(F.max("commit_lsn").alias("lsn"))
+    last_commit = last_commit.withColumn("native_position", pg_position_text(F.col("lsn")))
+    native_position = F.max_by(F.concat_ws(":", "log_file", "log_pos"), "lsn").alias("native_position")
+    last_event = events.agg(F.max("lsn").alias("lsn"), native_position)
+    return union_all([_of(POSTGRES, last_commit), _of(MYSQL, last_event)]).where("lsn IS NOT NULL")
 
 
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Reads the current version of every keyed row from the mirror, which was only ever appended to."""
-    mirror = read_landed(spark, folder, "mirror_rows").selectExpr("*", f"{literal(SHOP.schema)} AS schema_name")
-    keyed = keyed_images(mirror, read_landed(spark, folder, "source_catalog"), POSTGRES.db_kind)
-    rows = keyed.where("row_key IS NOT NULL").selectExpr(
-        "table_name", "row_key", "row_id", "load_no", f"array_join(cells, '|', {_NULL_CELL}) AS row_text"
-    )
-    return latest(rows, ["table_name", "row_key"], ["load_no", "row_id"], count_as="versions")
+    mirror = read_landed(spark, folder, "mirror_rows").withColumn("schema_name", F.lit(SHOP.schema))
+    keyed = _catalog(spark, folder, POSTGRES).keyed(mirror).where("row_key IS NOT NULL")
+    row_text = F.array_join("cells", "|", _NULL_CELL).alias("row_text")
+    rows = keyed.select("table_name", "row_key", "row_id", "load_no", row_text)
+    current = latest(rows, ["row_key", "table_name"], ["load_no", "row_id"], count_as="versions")
+    return current.select(*rows.columns, "versions")
 
 
 def replica_reconcile(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,6 +114,6 @@ def replica_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 def replica_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Writes a repaired copy of the mirror and returns the repairs that it took."""
-    keys = stage(_comparison(spark, folder).keys(), "compared-keys")
+    keys = stage(_comparison(spark, folder).compared_keys(), "compared-keys")
     save(reconcile.repaired_copy(keys), "repaired-mirror")
     return reconcile.repairs(keys)

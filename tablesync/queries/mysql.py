@@ -2,23 +2,24 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablesync.functions.cells import cell_named, sent_cells
 from tablesync.functions.geometry import decode_geometry
-from tablesync.functions.json_values import member_text
+from tablesync.functions.json_values import member_of_text
 from tablesync.functions.positions import parse_binlog_position
 from tablesync.operators import audit
 from tablesync.operators.changes import change_rows, with_image, with_keys
 from tablesync.operators.evolve import conform
-from tablesync.operators.typed import TableTypes, layouts_in
-from tablesync.plans.loads import APPEND_ONLY
+from tablesync.operators.typed import TableTypes, unfit_cells
+from tablesync.plans.loads import WriteMode
 from tablesync.plans.mysql import replicate_mysql
-from tablesync.plans.replicas import Replication
-from tablesync.queries.common import SCRATCH_TABLES, public_names, save
-from tablesync.sinks.workspace import fresh_folder
+from tablesync.plans.replicas import Replicas, Replication
+from tablesync.queries.common import SCRATCH_TABLES, as_id, public_names, save
+from tablesync.sinks.workspace import fresh_folder, stage
 from tablesync.sources import binlog, gtid
-from tablesync.sources.catalog import TABLE_ID, Selection, is_table, keyed_images
+from tablesync.sources.catalog import TABLE_ID, Catalog, Selection, is_table
 from tablesync.sources.dialects import MySql
 from tablesync.sources.landed import read_landed, saved_positions
 from tablesync.sources.snapshot import exported_rows
@@ -27,101 +28,113 @@ MYSQL = MySql(capture_zone="Europe/Berlin")
 FLEET = Replication("fleet", exclude=SCRATCH_TABLES)
 TRIP_TABLES = Selection("fleet", include=["trips*", "?mp_*", "[a-d]*"], exclude=["trips_[!0-9]*", "tmp_*"])
 
-_PLACE = ["lsn", "seq AS row_index"]
 
+def _catalog(spark: SparkSession, folder: str) -> Catalog:
+    return Catalog(read_landed(spark, folder, "source_catalog"), MYSQL.db_kind)
 
-def _events(spark: SparkSession, folder: str, after: str | None = None, until: str | None = None) -> DataFrame:
-    bounds = (parse_binlog_position(text) if text else None for text in (after, until))
-    return binlog.positioned(read_landed(spark, folder, "binlog_events"), *bounds)
 
+def _events(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    events = read_landed(spark, folder, "binlog_events")
+    return binlog.positioned(events, parse_binlog_position(start), parse_binlog_position(end))
 
-def _change_rows(spark: SparkSession, folder: str, events: DataFrame) -> DataFrame:
-    return change_rows(binlog.row_changes(events), read_landed(spark, folder, "source_catalog"), MYSQL.db_kind)
+
+def _change_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return change_rows(binlog.row_changes(_events(spark, folder)), _catalog(spark, folder))
+
+
+def _place() -> list[Column]:
+    return [F.col("lsn"), F.col("seq").alias("row_index")]
 
 
 def _resume_set(saved: dict[str, str]) -> str:
     return saved.get("mysql_last_gtid_set", saved.get("mysql_init_gtid_set", ""))
 
 
-def _replicate(spark: SparkSession, folder: str, config: Replication, columns: str, **bounds) -> DataFrame:
-    catalog, events = read_landed(spark, folder, "source_catalog"), read_landed(spark, folder, "binlog_events")
-    snapshot = read_landed(spark, folder, "snapshot_rows") if config.initial_snapshots else None
-    replicas = replicate_mysql(
-        config, fresh_folder(spark, "fleet"), catalog, events, snapshot, capture_zone=MYSQL.capture_zone, **bounds
+def _replicate(spark: SparkSession, folder: str, config: Replication, **bounds: str | None) -> Replicas:
+    return replicate_mysql(
+        config,
+        fresh_folder(spark, "fleet"),
+        read_landed(spark, folder, "source_catalog"),
+        read_landed(spark, folder, "binlog_events"),
+        read_landed(spark, folder, "snapshot_rows") if config.initial_snapshots else None,
+        capture_zone=MYSQL.capture_zone,
+        **bounds,
     )
-    return public_names(replicas.read_all(columns))
 
 
 def mysql_replicate(spark: SparkSession, folder: str) -> DataFrame:
     """Replicates the fleet schema and returns the main columns of every keyed table's current rows."""
-    columns = (
+    start = saved_positions(spark, folder).get("mysql_init_position")
+    stored = _replicate(spark, folder, FLEET, start=start).read_all(
         "_row_key string, _lsn bigint, email string, grade string, fare decimal(10,2), paid boolean, "
         "voucher string, updated_at timestamp"
     )
-    start = saved_positions(spark, folder).get("mysql_init_position")
-    return _replicate(spark, folder, FLEET, columns, start=start).where("row_key IS NOT NULL")
+    return public_names(stored).where("row_key IS NOT NULL")
 
 
 def mysql_replicate_history(spark: SparkSession, folder: str) -> DataFrame:
     """Keeps the fleet schema's full history and returns the main columns of every stored row."""
-    columns = (
-        "_row_key string, _op string, _lsn bigint, _seq bigint, _deleted_ts timestamp, email string, "
+    start = saved_positions(spark, folder).get("mysql_init_position")
+    config = replace(FLEET, write_mode=WriteMode.APPEND_ONLY)
+    stored = _replicate(spark, folder, config, start=start).read_all(
+        "_row_key string, _op string, _lsn bigint, _seq int, _deleted_ts timestamp, email string, "
         "fare decimal(10,2), updated_at timestamp"
     )
-    start = saved_positions(spark, folder).get("mysql_init_position")
-    rows = _replicate(spark, folder, replace(FLEET, write_mode=APPEND_ONLY), columns, start=start)
-    row_index = "int(if(op = 'S', NULL, seq)) AS row_index"
-    return rows.selectExpr(*(row_index if name == "seq" else name for name in rows.columns))
+    row_index = F.when(F.col("op") != "S", F.col("seq"))
+    return public_names(stored).withColumn("seq", row_index).withColumnRenamed("seq", "row_index")
 
 
 def mysql_replicate_gtid(spark: SparkSession, folder: str) -> DataFrame:
     """Resumes the fleet schema from the saved executed set up to the saved end, without snapshots."""
-    saved = saved_positions(spark, folder)
-    columns = "_row_key string, _lsn bigint, _gtid string, email string, fare decimal(10,2), updated_at timestamp"
-    config = Replication("fleet", initial_snapshots=False)
-    bounds = {"start_gtid_set": _resume_set(saved), "end": saved.get("mysql_end_position")}
-    return _replicate(spark, folder, config, columns, **bounds).where("row_key IS NOT NULL")
+    saved, config = saved_positions(spark, folder), Replication("fleet", initial_snapshots=False)
+    end = saved.get("mysql_end_position")
+    stored = _replicate(spark, folder, config, start_gtid_set=_resume_set(saved), end=end).read_all(
+        "_row_key string, _lsn bigint, _gtid string, email string, fare decimal(10,2), updated_at timestamp"
+    )
+    return public_names(stored).where("row_key IS NOT NULL")
 
 
 def binlog_change_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Reads the row events between the saved position and the saved end, across file rotation."""
     saved = saved_positions(spark, folder)
     start = saved.get("mysql_last_position", saved.get("mysql_init_position"))
-    return binlog.row_events(
-        _events(spark, folder, start, saved.get("mysql_end_position")),
+    events = binlog.row_events(
+        binlog.prune_files(_events(spark, folder, start, saved.get("mysql_end_position"))),
         "log_file",
         "log_pos",
-        "lsn",
         "event_kind",
         *TABLE_ID,
-        "timestamp_seconds(event_ts) AS event_time",
-        f"{binlog.ROW_COUNT} AS row_count",
+        F.timestamp_seconds("event_ts").alias("event_time"),
+        binlog.row_count().alias("row_count"),
     )
+    return events.select("log_file", "log_pos", "lsn", "event_kind", *TABLE_ID, "event_time", "row_count")
 
 
 def binlog_change_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Lists the row changes of all tables by key, with their named cells."""
-    rows = _change_rows(spark, folder, _events(spark, folder))
-    return rows.selectExpr(*_PLACE, "op", *TABLE_ID, "row_key", "deleted_ts", f"{sent_cells()} AS sent_cells")
+    rows = _change_rows(spark, folder)
+    return rows.select(*_place(), "op", *TABLE_ID, "row_key", "deleted_ts", sent_cells().alias("sent_cells"))
 
 
 def table_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Keeps the row events of the fleet tables that pass the include and exclude globs."""
-    selected = _events(spark, folder).where(TRIP_TABLES.predicate)
-    return binlog.row_events(selected, "lsn", "log_file", "log_pos", "table_name", "event_kind").drop("lsn")
+    selected = _events(spark, folder).where(TRIP_TABLES.predicate())
+    return binlog.row_events(selected, "log_file", "log_pos", "table_name", "event_kind").drop("lsn")
 
 
 def gtid_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Keeps the row events whose transaction is not in the saved executed set."""
-    executed = gtid.GtidSet.parse(_resume_set(saved_positions(spark, folder)))
-    pending = gtid.with_gtid(_events(spark, folder)).where(f"NOT {executed.predicate}")
-    return binlog.row_events(pending, "lsn", "server_uuid", "txn_no", "event_kind", "table_name")
+    executed = gtid.parse_set(spark, _resume_set(saved_positions(spark, folder)))
+    events = gtid.with_gtid(_events(spark, folder).select("lsn", "gtid", "event_kind", "table_name"))
+    pending = gtid.not_executed(events, executed)
+    return binlog.row_events(pending, "server_uuid", "txn_no", "event_kind", "table_name")
 
 
 def gtid_executed_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the executed set to save after the run, and returns its ranges with the holes between."""
-    saved = gtid.GtidSet.parse(saved_positions(spark, folder).get("mysql_last_gtid_set"))
-    ranges = save(gtid.executed_ranges(gtid.with_gtid(_events(spark, folder)), saved), "executed-ranges")
+    saved = gtid.parse_set(spark, saved_positions(spark, folder).get("mysql_last_gtid_set"))
+    new_events = gtid.not_executed(gtid.with_gtid(_events(spark, folder).select("lsn", "gtid")), saved)
+    ranges = save(gtid.extend_set(saved, new_events), "executed-ranges")
     save(gtid.set_text(ranges), "executed-set")
     return ranges
 
@@ -133,51 +146,49 @@ def mysql_column_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def mysql_typed_table(spark: SparkSession, folder: str) -> DataFrame:
     """Types the trips' row changes by their events' descriptors; unfit cells go to an error table."""
-    events = _events(spark, folder).where(f"{is_table('fleet', 'trips')} AND {binlog.IS_ROW_EVENT}")
-    types = TableTypes.of_log(layouts_in(events.selectExpr(binlog.LAYOUT, "lsn"), "lsn"), MYSQL)
-    images = with_image(binlog.row_changes(events))
-    save(types.unfit_cells(images, *_PLACE), "unfit-cells")
+    events = _events(spark, folder).where(is_table("fleet", "trips"))
+    types = TableTypes.of_log(binlog.layouts(events), MYSQL)
+    images = with_image(binlog.row_changes(events)).select(*_place(), "event_kind", "layout_id", "cells")
+    images = stage(images, "trips")
+    save(unfit_cells(images, [types]).select("lsn", "row_index", "column_name", "cell_text"), "unfit-cells")
     typed = conform(
-        types.convert(images, *_PLACE, "event_kind"),
+        types.convert(images, "lsn", "row_index", "event_kind"),
         "lsn bigint, row_index int, event_kind string, id bigint, driver_id bigint, fare decimal(10,2), "
         "toll decimal(36,2), voucher string, distance double, paid boolean, trip_date date, waited string, "
         "started_at timestamp, updated_at timestamp, extras string, receipt binary",
     )
-    via = f"{member_text('extras', 'via')} AS extras_via"
-    return typed.selectExpr(*(via if name == "extras" else name for name in typed.columns))
+    via = member_of_text("extras", "via")
+    return typed.withColumn("extras", via).withColumnRenamed("extras", "extras_via")
 
 
 def geometry_to_geojson(spark: SparkSession, folder: str) -> DataFrame:
     """Converts the shape of every change to the zones to GeoJSON, with its SRID and bounds."""
     images = with_image(binlog.row_changes(_events(spark, folder).where(is_table("fleet", "zones"))))
-    return images.withColumn("shape", decode_geometry(cell_named("shape"))).selectExpr(*_PLACE, "shape.*")
+    return images.withColumn("shape", decode_geometry(cell_named("shape"))).select(*_place(), "shape.*")
 
 
 def binlog_image_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Finds the changes whose before image shows that an earlier event never landed."""
-    gaps = audit.image_gaps(_change_rows(spark, folder, _events(spark, folder)))
-    return gaps.withColumnRenamed("seq", "row_index")
+    return audit.image_gaps(_change_rows(spark, folder)).withColumnRenamed("seq", "row_index")
 
 
 def column_change_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Lists the old and new value of every cell that an update altered."""
-    catalog = read_landed(spark, folder, "source_catalog")
     updates = binlog.row_changes(_events(spark, folder).where("event_kind = 'update'"))
-    return audit.altered_columns(with_keys(updates, catalog, MYSQL.db_kind)).selectExpr(
-        *_PLACE, "column_name", *TABLE_ID, "new_key AS row_key", "changed_at", "old_text", "new_text"
-    )
+    keyed = with_keys(updates, _catalog(spark, folder)).withColumnRenamed("new_key", "row_key")
+    cells = audit.altered_columns(keyed)
+    return cells.select(*_place(), "column_name", *TABLE_ID, "row_key", "changed_at", "old_text", "new_text")
 
 
 def replica_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Finds the trips whose `driver_id` points at no row at the end of the log."""
-    catalog, snapshot = read_landed(spark, folder, "source_catalog"), read_landed(spark, folder, "snapshot_rows")
+    catalog, snapshot = _catalog(spark, folder), read_landed(spark, folder, "snapshot_rows")
     events = _events(spark, folder, saved_positions(spark, folder).get("mysql_init_position"))
 
     def row_history(table: str, *columns: str) -> DataFrame:
-        exported = keyed_images(exported_rows(snapshot, MYSQL.db_kind, "fleet", table), catalog, MYSQL.db_kind)
-        changes = _change_rows(spark, folder, events.where(is_table("fleet", table)))
+        exported = catalog.keyed(exported_rows(snapshot, MYSQL.db_kind, "fleet", table))
+        changes = change_rows(binlog.row_changes(events.where(is_table("fleet", table))), catalog)
         return audit.row_history(exported, changes, columns)
 
-    return audit.orphans(row_history("trips", "driver_id"), row_history("drivers"), "driver_id").selectExpr(
-        "try_cast(row_key AS bigint) AS trip_id", "try_cast(driver_id AS bigint) AS driver_id", "reason", "removed_lsn"
-    )
+    orphans = audit.orphans(row_history("trips", "driver_id"), row_history("drivers"), "driver_id")
+    return orphans.select(as_id("row_key", "trip_id"), as_id("driver_id"), "reason", "removed_lsn")

@@ -2,26 +2,26 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablesync.functions.cells import cell_named, sent_cells
-from tablesync.functions.json_values import member_text
+from tablesync.functions.cells import cell_named, sent_cells, unchanged_columns
+from tablesync.functions.json_values import member_of_text
 from tablesync.functions.positions import parse_pg_position
-from tablesync.functions.sql import literal
 from tablesync.operators import audit, unchanged
-from tablesync.operators.changes import change_rows, unchanged_columns, with_image
-from tablesync.operators.evolve import conform
-from tablesync.operators.typed import UNFIT, TableTypes, layouts_in
-from tablesync.plans.loads import APPEND_ONLY
+from tablesync.operators.changes import change_rows, with_image
+from tablesync.operators.evolve import conform, union_all
+from tablesync.operators.typed import TableTypes, unfit_cells
+from tablesync.plans.loads import WriteMode
 from tablesync.plans.postgres import replicate_postgres
-from tablesync.plans.replicas import Replication
-from tablesync.queries.common import SCRATCH_TABLES, public_names, save
-from tablesync.sinks.table import Table
+from tablesync.plans.replicas import Replicas, Replication
+from tablesync.queries.common import SCRATCH_TABLES, as_id, new_table, public_names, save
 from tablesync.sinks.workspace import fresh_folder, stage
-from tablesync.sources import pgoutput, postgres
-from tablesync.sources.catalog import TABLE_ID, SourceTable, describe_table, is_table, keyed_images
+from tablesync.sources import pg_relations, pgoutput
+from tablesync.sources.catalog import TABLE_ID, Catalog, is_table
 from tablesync.sources.dialects import Postgres
 from tablesync.sources.landed import read_landed, saved_positions
+from tablesync.sources.postgres import FrameLog, flag_resent, with_reasons
 from tablesync.sources.snapshot import exported_rows, read_snapshot
 
 POSTGRES = Postgres()
@@ -30,79 +30,79 @@ INVOICES = ("shop", "invoices")
 BUYERS = ("shop", "buyers")
 INVOICE_HINTS = {"amount": "decimal(8,1)", "quantity": "double", "due": "text", "tags": "array<bigint>"}
 
-_FROM_SNAPSHOT = ["'snapshot' AS origin", "row_id AS origin_id"]
-_FROM_LOG = ["'log' AS origin", "seq AS origin_id"]
 
+def _catalog(spark: SparkSession, folder: str) -> Catalog:
+    return Catalog(read_landed(spark, folder, "source_catalog"), POSTGRES.db_kind)
 
-def _log(spark: SparkSession, folder: str) -> postgres.FrameLog:
-    return postgres.FrameLog(read_landed(spark, folder, "pg_frames"))
 
+def _log(spark: SparkSession, folder: str, tables: Column | None = None) -> FrameLog:
+    return FrameLog(read_landed(spark, folder, "pg_frames"), tables)
 
-def _change_rows(spark: SparkSession, folder: str, tables: str = "true") -> DataFrame:
-    changes = _log(spark, folder).committed_changes(tables)
-    return change_rows(changes, read_landed(spark, folder, "source_catalog"), POSTGRES.db_kind)
+
+def _saved_range(spark: SparkSession, folder: str) -> tuple[str, str | None]:
+    saved = saved_positions(spark, folder)
+    return saved.get("pg_last_commit", "0/0"), saved.get("pg_end")
 
 
-def _invoices(spark: SparkSession, folder: str) -> SourceTable:
-    return describe_table(read_landed(spark, folder, "source_catalog"), POSTGRES.db_kind, *INVOICES)
+def _new_images(log: FrameLog) -> DataFrame:
+    changes = log.committed_changes().where("op != 'D'")
+    return changes.select("seq", "lsn", "layout_id", F.col("new_cells").alias("cells"))
 
 
-def _invoice_images(spark: SparkSession, folder: str, which: str = "op != 'D'") -> tuple[DataFrame, list]:
-    """The staged images of the invoices' committed changes, and their layouts."""
-    changes = with_image(_log(spark, folder).committed_changes(is_table(*INVOICES))).where(which)
-    images = stage(changes.select("seq", "lsn", "op", "layout", "cells", "unchanged"), "invoices")
-    return images, layouts_in(images, "seq")
+def _origin(name: str, id_column: str) -> list[Column]:
+    return [F.lit(name).alias("origin"), F.col(id_column).alias("origin_id")]
 
 
-def _replicate(spark: SparkSession, folder: str, config: Replication, columns: str, **bounds) -> DataFrame:
+def _replicate(spark: SparkSession, folder: str, config: Replication, **bounds: str | None) -> Replicas:
     catalog, frames = read_landed(spark, folder, "source_catalog"), read_landed(spark, folder, "pg_frames")
     snapshot = read_landed(spark, folder, "snapshot_rows") if config.initial_snapshots else None
-    replicas = replicate_postgres(config, fresh_folder(spark, "shop"), catalog, frames, snapshot, **bounds)
-    return public_names(replicas.read_all(columns))
+    return replicate_postgres(config, fresh_folder(spark, "shop"), catalog, frames, snapshot, **bounds)
 
 
 def pg_replicate(spark: SparkSession, folder: str) -> DataFrame:
     """Replicates the shop schema and returns the main columns of every keyed table's current rows."""
-    columns = (
+    stored = _replicate(spark, folder, SHOP).read_all(
         "_row_key string, _lsn bigint, email string, notes string, tier string, amount decimal(12,2), "
         "quantity bigint, coupon string, updated_at timestamp"
     )
-    return _replicate(spark, folder, SHOP, columns).where("row_key IS NOT NULL")
+    return public_names(stored).where("row_key IS NOT NULL")
 
 
 def pg_replicate_history(spark: SparkSession, folder: str) -> DataFrame:
     """Keeps the shop schema's full history and returns the main columns of every stored row."""
-    columns = (
+    stored = _replicate(spark, folder, replace(SHOP, write_mode=WriteMode.APPEND_ONLY)).read_all(
         "_row_key string, _op string, _lsn bigint, _deleted_ts timestamp, email string, "
         "amount decimal(12,2), quantity bigint, updated_at timestamp"
     )
-    return _replicate(spark, folder, replace(SHOP, write_mode=APPEND_ONLY), columns)
+    return public_names(stored)
 
 
 def pg_replicate_log_only(spark: SparkSession, folder: str) -> DataFrame:
     """Resumes buyers and stock from the saved position up to the saved end, without snapshots."""
-    saved = saved_positions(spark, folder)
+    start, end = _saved_range(spark, folder)
     config = Replication("shop", include=["buyers", "sto?k"], initial_snapshots=False)
-    columns = "_row_key string, _lsn bigint, email string, notes string, quantity bigint, updated_at timestamp"
-    rows = _replicate(spark, folder, config, columns, start=saved.get("pg_last_commit"), end=saved.get("pg_end"))
-    return rows.where("row_key IS NOT NULL")
+    stored = _replicate(spark, folder, config, start=start, end=end).read_all(
+        "_row_key string, _lsn bigint, email string, notes string, quantity bigint, updated_at timestamp"
+    )
+    return public_names(stored).where("row_key IS NOT NULL")
 
 
 def pgoutput_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Decodes every frame. Bad frames are set aside in a folder of their own and counted, like skipped ones."""
-    decoded = pgoutput.decode_frames(read_landed(spark, folder, "pg_frames")).selectExpr(
+    """Decodes every frame. Bad and skipped frames are set aside in folders of their own, and counted."""
+    is_decoded = F.isnull("defect")
+    decoded = pgoutput.decode_frames(read_landed(spark, folder, "pg_frames")).select(
         "seq",
-        "if(defect IS NULL OR defect = 'skipped', tag, hex(tag)) AS tag",
+        F.make_valid_utf8("tag").alias("tag"),
         "xid",
         "message_lsn",
         "commit_ts",
         "relation_id",
-        "concat(schema_name, '.', table_name) AS relation_name",
+        F.concat("schema_name", F.lit("."), "table_name").alias("relation_name"),
         "old_kind",
-        f"{pgoutput.image_text('old_cells', 'old_unchanged')} AS old_cells",
-        f"{pgoutput.image_text('new_cells', 'new_unchanged')} AS new_cells",
-        "if(defect IS NULL, NULL, payload) AS payload",
-        "coalesce(defect, 'decoded') AS outcome",
+        pgoutput.image_text("old_cells", "old_unchanged").alias("old_cells"),
+        pgoutput.image_text("new_cells", "new_unchanged").alias("new_cells"),
+        F.when(~is_decoded, F.col("payload")).alias("payload"),
+        F.coalesce("defect", F.lit("decoded")).alias("outcome"),
     )
     frames = stage(decoded, "frames", partition_by="outcome")
     save(frames.where("outcome != 'decoded'").groupBy("outcome", "tag").count(), "passed-over-frames")
@@ -111,7 +111,7 @@ def pgoutput_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def pg_column_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Lists the columns and types of every version of every table that the log describes."""
-    return postgres.column_catalog(stage(_log(spark, folder).relations(), "relations"))
+    return pg_relations.column_catalog(pg_relations.read_relations(read_landed(spark, folder, "pg_frames")))
 
 
 def txn_stamp(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,116 +121,115 @@ def txn_stamp(spark: SparkSession, folder: str) -> DataFrame:
 
 def relation_asof(spark: SparkSession, folder: str) -> DataFrame:
     """Joins each change frame to the description of its table that was in force when it arrived."""
+    column_names = F.array_join("column_names", ",").alias("column_names")
     changes = _log(spark, folder).described_changes()
-    return changes.selectExpr(
-        "seq", "relation_id", "relation_seq", *TABLE_ID, "array_join(column_names, ',') AS column_names"
-    )
+    return changes.select("seq", "relation_id", "relation_seq", *TABLE_ID, column_names)
 
 
 def pg_change_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Reads the changes committed between the saved position and the saved end."""
-    saved = saved_positions(spark, folder)
-    after = parse_pg_position(saved.get("pg_last_commit", "0/0"))
-    until = parse_pg_position(saved["pg_end"]) if "pg_end" in saved else None
-    changes = _log(spark, folder).committed_changes(after=after, until=until)
-    return changes.selectExpr("seq", "lsn", "commit_lsn", "op AS tag", *TABLE_ID)
+    start, end = _saved_range(spark, folder)
+    changes = _log(spark, folder).committed_frames(parse_pg_position(start), parse_pg_position(end))
+    return changes.select("seq", "lsn", "commit_lsn", "tag", *TABLE_ID)
 
 
 def pg_change_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Lists the committed changes of all tables by key, with their named cells."""
-    return _change_rows(spark, folder).selectExpr(
+    return change_rows(_log(spark, folder).committed_changes(), _catalog(spark, folder)).select(
         "seq",
         "op",
         "lsn",
         *TABLE_ID,
         "row_key",
         "deleted_ts",
-        f"{sent_cells()} AS sent_cells",
-        f"concat_ws(',', {unchanged_columns()}) AS unchanged_columns",
+        sent_cells().alias("sent_cells"),
+        F.concat_ws(",", unchanged_columns()).alias("unchanged_columns"),
     )
 
 
 def pg_typed_table(spark: SparkSession, folder: str) -> DataFrame:
     """Types the invoices' inserts and updates by their Relations; unfit cells go to an error table."""
-    images, layouts = _invoice_images(spark, folder)
-    types = TableTypes.of_log(layouts, POSTGRES)
-    save(types.unfit_cells(images, "seq", "lsn"), "unfit-cells")
+    log = _log(spark, folder, is_table(*INVOICES))
+    images, types = stage(_new_images(log), "invoices"), TableTypes.of_log(log.layouts, POSTGRES)
+    save(unfit_cells(images, [types]).select("seq", "lsn", "column_name", "cell_text"), "unfit-cells")
     typed = conform(
-        types.convert(images, "seq", list_unfit=True).selectExpr("*", f"size({UNFIT}) AS unfit_count"),
+        types.convert(images, "seq", types.unfit_count().alias("unfit_count")),
         "seq bigint, id bigint, buyer_id bigint, amount decimal(12,2), quantity bigint, rate double, "
         "weight string, settled boolean, due date, cutoff string, issued_at timestamp_ntz, details string, "
         "seal binary, tags string, updated_at timestamp, coupon string, channel string, unfit_count int",
     )
-    via = f"{member_text('details', 'via')} AS details_via"
-    return typed.selectExpr(*(via if name == "details" else name for name in typed.columns))
+    via = member_of_text("details", "via")
+    return typed.withColumn("details", via).withColumnRenamed("details", "details_via")
 
 
 def tombstone_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Types the invoices' changes with placeholders on delete rows, so that they fit NOT NULL columns."""
-    images, layouts = _invoice_images(spark, folder, which="true")
+    log = _log(spark, folder, is_table(*INVOICES))
+    types = TableTypes.of_log(log.layouts, POSTGRES)
     return conform(
-        TableTypes.of_log(layouts, POSTGRES).convert(images, "seq", "op", fill_tombstones=True),
-        "seq bigint, op string, id bigint, buyer_id bigint, amount decimal(12,2), rate double, coupon string, "
-        "settled boolean, due date, cutoff string, details string, seal binary, updated_at timestamp",
+        types.convert(with_image(log.committed_changes()), "seq", "op", fill_tombstones=True),
+        "seq bigint, op string, id bigint, buyer_id bigint, amount decimal(12,2), rate double, "
+        "coupon string, settled boolean, due date, cutoff string, details string, seal binary, "
+        "updated_at timestamp",
     )
 
 
 def pg_unchanged_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Recovers every value that an update left unsent, from earlier changes or the snapshot."""
-    changes = stage(_change_rows(spark, folder).drop("layout", "old_cells"), "changes")
-    traced = unchanged.trace_unchanged(unchanged.cells_of_unchanged_columns(changes))
-    exported = read_landed(spark, folder, "snapshot_rows").where(f"db_kind = {literal(POSTGRES.db_kind)}")
-    snapshot = keyed_images(exported, read_landed(spark, folder, "source_catalog"), POSTGRES.db_kind)
-    filled = unchanged.fill_from_snapshot(traced, snapshot)
+    catalog = _catalog(spark, folder)
+    changes = change_rows(_log(spark, folder).committed_changes(), catalog)
+    cells = unchanged.cells_of_unchanged_columns(stage(changes.drop("old_cells"), "changes"))
+    exported = read_landed(spark, folder, "snapshot_rows").where(F.col("db_kind") == POSTGRES.db_kind)
+    filled = unchanged.fill_from_snapshot(unchanged.trace_unchanged(cells), catalog.keyed(exported))
     return filled.select("seq", "column_name", *TABLE_ID, "row_key", "cell_text", "origin")
 
 
 def pg_frame_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Writes every frame that replication passes over to a quarantine table, with the reason."""
     log = _log(spark, folder)
-    transactions = postgres.flag_resent(stage(log.transactions(), "transactions"))
-    rejected = postgres.with_reasons(log.locate("true", transactions)).where("reason IS NOT NULL")
-    return save(rejected.select("seq", "lsn", "reason", "payload"), "quarantined-frames").selectExpr(
-        "seq", "lsn", "reason", f"{pgoutput.FIRST_BYTE} AS first_byte", "length(payload) AS payload_bytes"
-    )
+    transactions = flag_resent(stage(log.transactions(), "transactions"))
+    rejected = with_reasons(log.locate(log.frames, transactions)).where("reason IS NOT NULL")
+    quarantine = save(rejected.select("seq", "lsn", "reason", "payload"), "quarantined-frames")
+    sizes = {"first_byte": pgoutput.first_byte(), "payload_bytes": F.length("payload")}
+    return quarantine.withColumns(sizes).drop("payload")
 
 
 def snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Reads the exported invoices with the catalog's columns and types."""
-    return read_snapshot(read_landed(spark, folder, "snapshot_rows"), _invoices(spark, folder), POSTGRES, "row_id")
+    invoices = _catalog(spark, folder).describe(*INVOICES)
+    return read_snapshot(read_landed(spark, folder, "snapshot_rows"), invoices, POSTGRES, "row_id")
 
 
 def column_hints(spark: SparkSession, folder: str) -> DataFrame:
     """Reads the invoices of the snapshot and the log with the same type overrides."""
-    snapshot = read_landed(spark, folder, "snapshot_rows")
-    images, layouts = _invoice_images(spark, folder)
+    snapshot, log = read_landed(spark, folder, "snapshot_rows"), _log(spark, folder, is_table(*INVOICES))
+    invoices = _catalog(spark, folder).describe(*INVOICES)
+    log_types = TableTypes.of_log(log.layouts, POSTGRES, INVOICE_HINTS)
+    parts = [
+        read_snapshot(snapshot, invoices, POSTGRES, *_origin("snapshot", "row_id"), hints=INVOICE_HINTS),
+        log_types.convert(_new_images(log), *_origin("log", "seq")),
+    ]
     columns = (
         "origin string, origin_id bigint, id bigint, amount decimal(8,1), quantity double, due string, "
         "tags array<bigint>, settled boolean"
     )
-    exported = read_snapshot(snapshot, _invoices(spark, folder), POSTGRES, *_FROM_SNAPSHOT, hints=INVOICE_HINTS)
-    logged = TableTypes.of_log(layouts, POSTGRES, INVOICE_HINTS).convert(images, *_FROM_LOG)
-    return (
-        conform(exported, columns)
-        .union(conform(logged, columns))
-        .selectExpr(
-            "* EXCEPT (tags, settled)",
-            "array_size(tags) AS tag_count",
-            "aggregate(tags, 0L, (total, tag) -> try_add(total, coalesce(tag, 0))) AS tag_sum",
-            "settled",
-        )
+    return union_all(conform(part, columns) for part in parts).selectExpr(
+        "* EXCEPT (tags, settled)",
+        "array_size(tags) AS tag_count",
+        "aggregate(tags, 0L, (total, tag) -> try_add(total, coalesce(tag, 0))) AS tag_sum",
+        "settled",
     )
 
 
 def schema_evolve(spark: SparkSession, folder: str) -> DataFrame:
     """Appends the invoices' snapshot and one load per column list to a table that evolves with them."""
-    invoices = _invoices(spark, folder)
-    table = Table(spark, fresh_folder(spark, "invoices"))
-    table.append(read_snapshot(read_landed(spark, folder, "snapshot_rows"), invoices, POSTGRES, *_FROM_SNAPSHOT))
-    images, layouts = _invoice_images(spark, folder)
-    for layout in layouts:
-        types = TableTypes.of_log([layout], POSTGRES, known=invoices.layout(POSTGRES))
-        table.append(types.convert(images.where(f"layout = {literal(layout)}"), *_FROM_LOG))
+    snapshot, log = read_landed(spark, folder, "snapshot_rows"), _log(spark, folder, is_table(*INVOICES))
+    invoices, table = _catalog(spark, folder).describe(*INVOICES), new_table(spark, "invoices")
+    table.append(read_snapshot(snapshot, invoices, POSTGRES, *_origin("snapshot", "row_id")))
+    images = stage(_new_images(log), "invoices", partition_by="layout_id")
+    for layout_id, columns in log.layouts.items():
+        types = TableTypes.of_log({layout_id: columns}, POSTGRES, known=invoices.layout(POSTGRES))
+        table.append(types.convert(images.where(F.col("layout_id") == layout_id), *_origin("log", "seq")))
     return table.read(
         "origin string, origin_id bigint, id bigint, amount decimal(12,2), quantity bigint, coupon string, "
         "channel string"
@@ -239,21 +238,20 @@ def schema_evolve(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_temporal_join(spark: SparkSession, folder: str) -> DataFrame:
     """Joins each new invoice to its buyer as the buyer stood when the invoice was committed."""
-    changes = _change_rows(spark, folder, f"({is_table(*BUYERS)} OR {is_table(*INVOICES)} AND tag = 'I')")
-    changes = stage(changes.drop("layout", "old_cells"), "changes")
+    catalog, is_buyer, is_invoice = _catalog(spark, folder), is_table(*BUYERS), is_table(*INVOICES)
+    changes = _log(spark, folder, is_buyer | is_invoice).committed_changes()
+    changes = change_rows(changes.where(is_buyer | (F.col("op") == "I")), catalog)
+    changes = stage(changes.drop("old_cells"), "changes", partition_by="table_name")
     exported = exported_rows(read_landed(spark, folder, "snapshot_rows"), POSTGRES.db_kind, *BUYERS)
-    snapshot = keyed_images(exported, read_landed(spark, folder, "source_catalog"), POSTGRES.db_kind)
-    buyers = audit.row_history(snapshot, changes.where(is_table(*BUYERS)), ["email", "tier"])
-    invoices = changes.where(is_table(*INVOICES)).selectExpr(
-        "seq", "commit_lsn", f"{cell_named('id')} AS invoice_id", f"{cell_named('buyer_id')} AS buyer_id"
+    buyers = audit.row_history(catalog.keyed(exported), changes.where(is_buyer), ["email", "tier"])
+    invoices = changes.where(is_invoice).select(
+        "seq", "commit_lsn", cell_named("id").alias("invoice_id"), cell_named("buyer_id").alias("buyer_id")
     )
-    return audit.join_at_commit(invoices, buyers, "buyer_id").selectExpr(
+    return audit.join_at_commit(invoices, buyers, "buyer_id").select(
         "seq",
-        "try_cast(invoice_id AS bigint) AS invoice_id",
-        "try_cast(buyer_id AS bigint) AS buyer_id",
+        as_id("invoice_id"),
+        as_id("buyer_id"),
         "commit_lsn",
-        "parent IS NOT NULL AS buyer_found",
-        "parent.email AS buyer_email",
-        "parent.tier AS buyer_tier",
-        "parent.lsn AS buyer_lsn",
+        F.isnotnull("parent").alias("buyer_found"),
+        *(F.col("parent")[name].alias(f"buyer_{name}") for name in ("email", "tier", "lsn")),
     )

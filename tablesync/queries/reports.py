@@ -13,12 +13,13 @@ LAG_QUANTILES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
 
 def _daily_loads(spark: SparkSession, folder: str) -> DataFrame:
     changes = read_landed(spark, folder, "account_changes")
-    return changes.selectExpr(f"{utc_day('landed_at')} AS load_day", "account_id")
+    return changes.select(utc_day("landed_at").alias("load_day"), "account_id")
 
 
 def jira_custom_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Unpivots the issues' custom fields and names them."""
-    return issues.custom_fields(read_landed(spark, folder, "jira_pages"), read_landed(spark, folder, "jira_lookup_pages"))
+    lookups = read_landed(spark, folder, "jira_lookup_pages")
+    return issues.custom_fields(read_landed(spark, folder, "jira_pages"), lookups)
 
 
 def issue_status_intervals(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +29,8 @@ def issue_status_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 def issue_code_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links issues to the commits and pull requests that mention them."""
-    return issues.code_links(read_landed(spark, folder, "jira_pages"), read_landed(spark, folder, "github_pages"))
+    code = read_landed(spark, folder, "github_pages")
+    return issues.code_links(read_landed(spark, folder, "jira_pages"), code)
 
 
 def issue_hierarchy_roots(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,8 +61,8 @@ def approx_changed_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates daily percentiles of the time from commit to landing."""
-    lags = read_landed(spark, folder, "account_changes").selectExpr(
-        f"{utc_day('commit_ts')} AS commit_day", f"{micros_between('commit_ts', 'landed_at')} AS lag"
+    lags = read_landed(spark, folder, "account_changes").select(
+        utc_day("commit_ts").alias("commit_day"), micros_between("commit_ts", "landed_at").alias("lag")
     )
     estimates = sketches.quantiles(lags, "commit_day", "lag", LAG_QUANTILES)
     return estimates.withColumnsRenamed({"row_count": "delivered_rows", "maximum": "max_lag_us"})
@@ -74,7 +76,8 @@ def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles every exported column, to choose type hints and spot candidate keys."""
-    return sketches.column_profile(read_landed(spark, folder, "snapshot_rows"), read_landed(spark, folder, "source_catalog"))
+    catalog = read_landed(spark, folder, "source_catalog")
+    return sketches.column_profile(read_landed(spark, folder, "snapshot_rows"), catalog)
 
 
 def change_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """The streaming jobs, each run over its landed table in several deliveries with restarts between."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tablesync.functions.positions import parse_binlog_position
 from tablesync.plans.feed_tables import FeedTables
-from tablesync.plans.loads import APPEND_ONLY
+from tablesync.plans.loads import WriteMode
 from tablesync.plans.replicas import Replicas, Replication
 from tablesync.queries.accounts import ACCOUNTS
 from tablesync.queries.common import public_names
@@ -22,6 +25,7 @@ from tablesync.streaming.replication import stream_mysql, stream_postgres
 
 PLAN_TOTALS = Totals(group="plan_name", measure="balance", sum_type="decimal(38,2)")
 
+# The order in which the rows of each table arrived.
 _ARRIVAL = {
     "pg_frames": "seq",
     "binlog_events": "unix_micros(landed_at)",
@@ -30,32 +34,41 @@ _ARRIVAL = {
 }
 
 
-def _run(spark: SparkSession, folder: str, name: str, start) -> None:
-    backfill(read_landed(spark, folder, name), name, _ARRIVAL[name], start)
+def _run(spark: SparkSession, folder: str, name: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    backfill(read_landed(spark, folder, name), name, F.expr(_ARRIVAL[name]), start)
 
 
 def _stream_accounts(spark: SparkSession, folder: str, totals: Totals | None = None) -> str:
     snapshot, destination = read_landed(spark, folder, "account_snapshot"), fresh_folder(spark, "accounts")
-    _run(spark, folder, "account_changes", lambda rows: stream_replica(rows, snapshot, ACCOUNTS, destination, totals))
+
+    def start(changes: DataFrame) -> StreamingQuery:
+        return stream_replica(changes, snapshot, ACCOUNTS, destination, totals)
+
+    _run(spark, folder, "account_changes", start)
     return destination
 
 
 def stream_pg_replicate(spark: SparkSession, folder: str) -> DataFrame:
     """Keeps replicas of the shop schema from arriving frames and returns the keyed tables' main columns."""
-    catalog, snapshot = read_landed(spark, folder, "source_catalog"), read_landed(spark, folder, "snapshot_rows")
+    catalog = read_landed(spark, folder, "source_catalog")
+    snapshot = read_landed(spark, folder, "snapshot_rows")
     replicas = Replicas(Replication("shop"), fresh_folder(spark, "shop"), catalog, POSTGRES)
     _run(spark, folder, "pg_frames", lambda frames: stream_postgres(frames, replicas, snapshot))
-    columns = "_row_key string, _lsn bigint, email string, notes string, amount decimal(12,2), quantity bigint"
-    return public_names(replicas.read_all(columns)).where("row_key IS NOT NULL")
+    stored = replicas.read_all(
+        "_row_key string, _lsn bigint, email string, notes string, amount decimal(12,2), quantity bigint"
+    )
+    return public_names(stored).where("row_key IS NOT NULL")
 
 
 def stream_mysql_replicate(spark: SparkSession, folder: str) -> DataFrame:
     """Appends the fleet schema's arriving events to history tables and returns their main columns."""
-    config = Replication("fleet", write_mode=APPEND_ONLY, initial_snapshots=False, fill_tombstones=False)
-    replicas = Replicas(config, fresh_folder(spark, "fleet"), read_landed(spark, folder, "source_catalog"), MYSQL)
+    config = Replication(
+        "fleet", write_mode=WriteMode.APPEND_ONLY, initial_snapshots=False, fill_tombstones=False
+    )
+    catalog = read_landed(spark, folder, "source_catalog")
+    replicas = Replicas(config, fresh_folder(spark, "fleet"), catalog, MYSQL)
     start = saved_positions(spark, folder).get("mysql_init_position")
-    after = parse_binlog_position(start) if start else 0
-    _run(spark, folder, "binlog_events", lambda events: stream_mysql(events, replicas, after))
+    _run(spark, folder, "binlog_events", lambda events: stream_mysql(events, replicas, start=start))
     stored = replicas.read_all(
         "_lsn bigint, _seq int, _op string, _row_key string, _deleted_ts timestamp, email string, "
         "fare decimal(10,2), updated_at timestamp"
@@ -82,8 +95,8 @@ def stream_change_rates(spark: SparkSession, folder: str) -> DataFrame:
     destination = fresh_folder(spark, "change-rates")
     _run(spark, folder, "binlog_events", lambda events: rates.stream_change_rates(events, destination))
     return Table(spark, f"{destination}/hours").read(
-        "schema_name string, table_name string, hour_start timestamp, event_count bigint, rows_written bigint, "
-        "rows_updated bigint, rows_deleted bigint, max_delay_us bigint"
+        "schema_name string, table_name string, hour_start timestamp, event_count bigint, "
+        "rows_written bigint, rows_updated bigint, rows_deleted bigint, max_delay_us bigint"
     )
 
 
@@ -95,6 +108,4 @@ def stream_page_upsert(spark: SparkSession, folder: str) -> DataFrame:
         "_record_key string, _sync_no int, _response_id bigint, _repo string, status string, state string, "
         "_cursor_time timestamp"
     )
-    return public_names(stored).selectExpr(
-        "* EXCEPT (status, state, cursor_time)", "coalesce(status, state) AS state", "cursor_time"
-    )
+    return public_names(stored).withColumn("state", F.coalesce("status", "state")).drop("status")

@@ -1,42 +1,69 @@
 """Syncing GitHub and Jira into tables; each job returns the main columns of what it wrote."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablesync.functions import json_values as js
-from tablesync.functions.sql import switch
+from tablesync.functions.expressions import case_of
+from tablesync.functions.json_values import member_of_text
 from tablesync.operators.evolve import union_all
-from tablesync.operators.nested import length_column
+from tablesync.plans.feed_tables import FeedTables
 from tablesync.plans.sync import sync_github, sync_jira
 from tablesync.queries.common import public_names
+from tablesync.session import run_together
 from tablesync.sinks.workspace import fresh_folder
 from tablesync.sources.landed import read_landed
 
 
-def _github_table(spark: SparkSession, folder: str, feed: str, columns: str, **counts: str) -> DataFrame:
-    """Syncs one feed and reads some columns; `counts` names further ones that give a list's length."""
-    tables = sync_github(read_landed(spark, folder, "github_pages"), fresh_folder(spark, "github"), feeds=[feed])
-    lengths = {length_column(member): name for name, member in counts.items()}
-    rows = tables.read(feed, ", ".join([columns, *(f"{name} int" for name in lengths)]))
-    return public_names(rows.fillna(0, list(lengths)).withColumnsRenamed(lengths))
+def _github_table(spark: SparkSession, folder: str, feed: str, columns: str) -> DataFrame:
+    pages = read_landed(spark, folder, "github_pages")
+    return public_names(sync_github(pages, fresh_folder(spark, "github"), feeds=[feed]).read(feed, columns))
 
 
 def _jira_table(spark: SparkSession, folder: str, feed: str, columns: str) -> DataFrame:
-    tables = sync_jira(read_landed(spark, folder, "jira_pages"), fresh_folder(spark, "jira"), feeds=[feed])
-    return public_names(tables.read(feed, columns))
+    pages = read_landed(spark, folder, "jira_pages")
+    return public_names(sync_jira(pages, fresh_folder(spark, "jira"), feeds=[feed]).read(feed, columns))
+
+
+def _all_jira_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return union_all(read_landed(spark, folder, name) for name in ("jira_pages", "jira_lookup_pages"))
+
+
+def api_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads both APIs as a schedule would: the backlog first, then the newest sync from the saved cursors.
+
+    Returns how many of each table's stored records come from each sync.
+    """
+
+    def load_in_two_runs(sync: Callable[[DataFrame, str], FeedTables], pages: DataFrame) -> DataFrame:
+        destination = fresh_folder(spark, "api")
+        (newest,) = pages.agg(F.max("sync_no")).first()
+        sync(pages.where(F.col("sync_no") < newest), destination)
+        return sync(pages, destination).read_all("_sync_no int")
+
+    steps = [
+        partial(load_in_two_runs, sync_github, read_landed(spark, folder, "github_pages")),
+        partial(load_in_two_runs, sync_jira, _all_jira_pages(spark, folder)),
+    ]
+    stored = public_names(union_all(run_together(spark, steps)))
+    return stored.groupBy("feed", "sync_no").agg(F.count("*").alias("record_count"))
 
 
 def github_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Syncs all five GitHub feeds and lists every stored record with its sync, repository and state."""
     tables = sync_github(read_landed(spark, folder, "github_pages"), fresh_folder(spark, "github"))
     stored = tables.read_all("_record_key string, _sync_no int, _repo string, status string, state string")
-    return public_names(stored).selectExpr("* EXCEPT (status, state)", "coalesce(status, state) AS state")
+    return public_names(stored).withColumn("state", F.coalesce("status", "state")).drop("status")
 
 
 def github_repositories(spark: SparkSession, folder: str) -> DataFrame:
     """Upserts the organisation's repositories, which every sync lists whole."""
     columns = (
-        "id bigint, full_name string, owner__login string, private boolean, archived boolean, language string, "
-        "stargazers_count bigint, updated_at timestamp, custom_properties__team string, _sync_no int"
+        "id bigint, full_name string, owner__login string, private boolean, archived boolean, "
+        "language string, stargazers_count bigint, updated_at timestamp, custom_properties__team string, "
+        "_sync_no int"
     )
     return _github_table(spark, folder, "repositories", columns)
 
@@ -45,9 +72,10 @@ def github_commits(spark: SparkSession, folder: str) -> DataFrame:
     """Loads commits by committer date; one that forks share is stored once."""
     columns = (
         "sha string, _repo string, _sync_no int, commit__committer__date timestamp, "
-        "commit__author__email string, commit__message string, author__login string"
+        "commit__author__email string, commit__message string, author__login string, _length__parents int"
     )
-    return _github_table(spark, folder, "commits", columns, parent_count="parents")
+    commits = _github_table(spark, folder, "commits", columns)
+    return commits.withColumnRenamed("length__parents", "parent_count").fillna({"parent_count": 0})
 
 
 def github_workflow_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,28 +91,31 @@ def github_workflow_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Loads the jobs of all attempts of each workflow run that a sync took."""
     columns = (
         "id bigint, _sync_no int, run_id bigint, run_attempt bigint, name string, status string, "
-        "conclusion string, started_at timestamp, completed_at timestamp"
+        "conclusion string, started_at timestamp, completed_at timestamp, _length__steps int"
     )
-    return _github_table(spark, folder, "workflow_jobs", columns, step_count="steps")
+    jobs = _github_table(spark, folder, "workflow_jobs", columns)
+    return jobs.withColumnRenamed("length__steps", "step_count").fillna({"step_count": 0})
 
 
 def github_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Loads pull requests in any state by update time."""
     columns = (
-        "id bigint, _repo string, _sync_no int, number bigint, state string, title string, user__login string, "
-        "head__repo__full_name string, created_at timestamp, updated_at timestamp, merged_at timestamp"
+        "id bigint, _repo string, _sync_no int, number bigint, state string, title string, "
+        "user__login string, head__repo__full_name string, created_at timestamp, updated_at timestamp, "
+        "merged_at timestamp"
     )
     return _github_table(spark, folder, "pull_requests", columns)
 
 
 def jira_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Syncs issues, changelogs and the three lookup tables, and lists every stored record with a label."""
-    pages = union_all(read_landed(spark, folder, name) for name in ("jira_pages", "jira_lookup_pages"))
-    stored = sync_jira(pages, fresh_folder(spark, "jira")).read_all(
-        "_record_key string, _sync_no int, _issue_id string, fields__summary string, displayName string, name string"
+    stored = sync_jira(_all_jira_pages(spark, folder), fresh_folder(spark, "jira")).read_all(
+        "_record_key string, _sync_no int, _issue_id string, fields__summary string, displayName string, "
+        "name string"
     )
     labels = {"issues": "fields__summary", "issue_changelogs": "issue_id", "users": "displayName"}
-    return public_names(stored).selectExpr("feed", "record_key", "sync_no", f"{switch('feed', labels, 'name')} AS label")
+    label = case_of("feed", {feed: F.col(name) for feed, name in labels.items()}, F.col("name"))
+    return public_names(stored).select("feed", "record_key", "sync_no", label.alias("label"))
 
 
 def jira_issues(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,37 +128,37 @@ def jira_issues(spark: SparkSession, folder: str) -> DataFrame:
     return (
         _jira_table(spark, folder, "issues", columns)
         .withColumnsRenamed({"key": "issue_key", "renderedFields__description": "description"})
-        .selectExpr(
-            "* EXCEPT (fields__status, fields__assignee)",
-            f"{js.member_text('fields__status', 'name')} AS status_name",
-            f"{js.member_text('fields__assignee', 'accountId')} AS assignee_id",
-        )
+        .withColumn("status_name", member_of_text("fields__status", "name"))
+        .withColumn("assignee_id", member_of_text("fields__assignee", "accountId"))
+        .drop("fields__status", "fields__assignee")
     )
 
 
 def jira_issue_changelogs(spark: SparkSession, folder: str) -> DataFrame:
     """Loads the whole changelog of each issue that a sync took."""
     columns = "id string, _issue_id string, _sync_no int, created timestamp, author string, items string"
-    return _jira_table(spark, folder, "issue_changelogs", columns).selectExpr(
-        "* EXCEPT (author, items)",
-        f"{js.member_text('author', 'accountId')} AS author_id",
-        "coalesce(json_array_length(items), 0) AS item_count",
-        "try_variant_get(try_parse_json(items), '$[0].field', 'string') AS first_field",
-    )
+    details = {
+        "author_id": member_of_text("author", "accountId"),
+        "item_count": F.zeroifnull(F.json_array_length("items")),
+        "first_field": member_of_text("items", "[0].field"),
+    }
+    entries = _jira_table(spark, folder, "issue_changelogs", columns)
+    return entries.withColumns(details).drop("author", "items")
 
 
 def jira_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """Replaces the field, status and user tables by the listings of the last sync that was whole."""
-    details = {"issue_fields": js.member_text("schema", "type"), "statuses": "statusCategory", "users": "emailAddress"}
+    details = {
+        "issue_fields": member_of_text("schema", "type"),
+        "statuses": F.col("statusCategory"),
+        "users": F.col("emailAddress"),
+    }
     pages = read_landed(spark, folder, "jira_lookup_pages")
     stored = sync_jira(pages, fresh_folder(spark, "jira"), feeds=list(details)).read_all(
         "_record_key string, _sync_no int, name string, displayName string, schema string, "
         "statusCategory string, emailAddress string"
     )
-    return public_names(stored).selectExpr(
-        "feed",
-        "record_key",
-        "sync_no",
-        "if(feed = 'users', displayName, name) AS name",
-        f"{switch('feed', details)} AS detail",
+    name = case_of("feed", {"users": F.col("displayName")}, F.col("name"))
+    return public_names(stored).select(
+        "feed", "record_key", "sync_no", name.alias("name"), case_of("feed", details).alias("detail")
     )

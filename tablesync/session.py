@@ -1,58 +1,76 @@
-"""Session set-up and small helpers for submitting work."""
+"""Session set-up, and helpers for submitting jobs and exchanging metadata with Spark."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
+from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablesync.errors import MetadataTooLargeError
 
-T = TypeVar("T")
-
 MAX_METADATA_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 12
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # JSON allows a member to repeat; without this, such a response would count as invalid.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Every table has plans of its own, and the default cache would recompile them in each micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each expression makes wide plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "tablesync", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Returns a session for the jobs of this package; `settings` are extra Spark properties."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.skewJoin.enabled": "true",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            "spark.sql.variant.allowDuplicateKeys": "true",
-            **(settings or {}),
-        }
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    if master:
+        builder = builder.master(master)
+    return builder.getOrCreate()
 
 
-def collect_metadata(rows: DataFrame, what: str, limit: int = MAX_METADATA_ROWS) -> list[Row]:
-    """Collects rows that describe data, such as column lists, and fails if there are more than `limit`."""
-    collected = rows.limit(limit + 1).collect()
-    if len(collected) > limit:
-        raise MetadataTooLargeError(f"More than {limit} {what}")
-    return collected
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list:
     """Submits independent jobs side by side, so that small tables don't wait for large ones.
 
-    All steps run to their end; the first error is raised afterwards.
+    All steps run to their end; the first error is raised afterwards. Returns their results in order.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 
 
+def collect_metadata(rows: DataFrame, what: str, limit: int = MAX_METADATA_ROWS) -> list[Row]:
+    """Collects rows that describe data, such as column lists, and fails if there are more than `limit`."""
+    collected = rows.take(limit + 1)
+    if len(collected) > limit:
+        raise MetadataTooLargeError(f"More than {limit} {what}")
+    return collected
+
+
+def metadata_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Turns a short list into a DataFrame whose size Spark knows and that needs no Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """Returns an empty DataFrame that the optimizer knows to be empty."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,5 +1,7 @@
-"""Small files on whatever file system Spark is configured for."""
+"""Small files and folders on whatever file system Spark is configured for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,13 +15,15 @@ class Folder:
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
-        return self._as_path(f"{self.path}/{name}")
-
     def has(self, name: str) -> bool:
         """Tells whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
 
+    def names_in(self, name: str) -> list[str]:
+        """Lists a subfolder; a missing one is empty."""
+        entries = self._files.listStatus(self._child(name)) if self.has(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def size_of(self, name: str) -> int:
         """The bytes stored under a name."""
         return self._files.getContentSummary(self._child(name)).getLength()
@@ -43,3 +47,16 @@ class Folder:
         finally:
             stream.close()
         return self._files.rename(draft, self._child(name))
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Makes a subfolder with a new random name, and removes that subfolder alone afterwards."""
+        name = f"run-{uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._child(name), True)
+
+    def _child(self, name: str):
+        return self._as_path(f"{self.path}/{name}")

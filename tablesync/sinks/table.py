@@ -1,7 +1,8 @@
 """A destination table on plain files that a stopped load cannot damage.
 
-Every write goes to a new folder. A numbered JSON note, published last, lists the folders that now make up
-the table, together with the writing job's own position. Nothing is overwritten or deleted.
+Spark cannot merge into Parquet, and a job must not overwrite what it reads. So every write goes to a new
+folder, and a numbered manifest, published last, lists the folders that now make up the table together with
+the writing job's own position. Nothing is overwritten or deleted.
 """
 
 import json
@@ -13,14 +14,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablesync.errors import ConcurrentWriteError, SelectionError
+from tablesync.errors import ConcurrentWriteError, ConfigurationError, SelectionError
 from tablesync.operators.evolve import conform, evolve_schema, union_all
 from tablesync.operators.merge import MergeRule, merge_loads, winners, without_removed
 from tablesync.session import no_rows
 from tablesync.sinks.files import Folder
 
 # Spark's JSON defaults would cut times down to milliseconds.
-_FORMAT_OPTIONS = {
+FILE_FORMATS = {
     "parquet": {},
     "json": {
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -34,27 +35,51 @@ _FORMAT_OPTIONS = {
 class TableOptions:
     """How a table is written.
 
-    A merge rewrites a table of less than `rewrite_below` bytes. For a larger one it writes only the load,
-    which readers merge in, and the table is rewritten once per `max_pending` loads.
+    Attributes:
+        file_format: `parquet`, or `json` for JSON Lines.
+        conflicts_to_text: Turns a column into text, instead of failing, when its type changes with loss.
+        small_bytes: A merge rewrites a table below this size. For a larger one it writes only the load,
+            which readers merge in.
+        max_loads: How many such loads, or small appends, may pile up before they are rewritten as one.
     """
 
     file_format: str = "parquet"
     conflicts_to_text: bool = False
-    rewrite_below: int = 256 << 20
-    max_pending: int = 16
+    small_bytes: int = 256 << 20
+    max_loads: int = 16
+
+    def __post_init__(self):
+        if self.file_format not in FILE_FORMATS:
+            raise ConfigurationError(f"file_format must be one of {list(FILE_FORMATS)}")
+
+
+@dataclass(frozen=True)
+class _Part:
+    """One written folder, with the columns that it was written with."""
+
+    folder: str
+    file_format: str
+    schema: dict
+    size: int
 
 
 @dataclass(frozen=True)
-class _Note:
+class _Manifest:
     """The content of a table: its `base` folders, and the `pending` loads still to be merged by `rule`."""
 
     schema: dict = field(default_factory=StructType().jsonValue)
-    base: list[dict] = field(default_factory=list)
-    pending: list[dict] = field(default_factory=list)
-    rule: dict | None = None
-    only_merged: bool = True
+    base: list[_Part] = field(default_factory=list)
+    pending: list[_Part] = field(default_factory=list)
+    rule: MergeRule | None = None
+    keys_may_repeat: bool = False
     state: dict = field(default_factory=dict)
 
+    @classmethod
+    def parse(cls, text: str) -> "_Manifest":
+        saved = json.loads(text)
+        parts = {name: [_Part(**part) for part in saved[name]] for name in ("base", "pending")}
+        return cls(**{**saved, **parts, "rule": saved["rule"] and MergeRule(**saved["rule"])})
+
 
 class Table:
     """A table with one writer. Each write takes `state`, which is saved atomically with its rows."""
@@ -64,29 +89,30 @@ class Table:
         self.options = options
         self._folder = Folder(spark, path)
         self.version = self._newest_version()
-        saved = json.loads(self._folder.read_text(_note_name(self.version))) if self.version else {}
-        self._note = _Note(**saved)
+        self._manifest = _Manifest()
+        if self.version:
+            self._manifest = _Manifest.parse(self._folder.read_text(_manifest_name(self.version)))
 
     @property
     def exists(self) -> bool:
         """Whether rows, or an empty load, were ever written."""
-        return bool(self._note.base)
+        return bool(self._manifest.base)
 
     @property
     def state(self) -> dict:
         """What the writing job saved with its loads."""
-        return self._note.state
+        return self._manifest.state
 
     @property
     def schema(self) -> StructType:
         """All columns that the table's loads had, in their widest types."""
-        return StructType.fromJson(self._note.schema)
+        return StructType.fromJson(self._manifest.schema)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """Returns the current rows. With a schema: in these columns, and empty if nothing was written."""
+        if not self.exists and schema is None:
+            raise SelectionError(f"No table has been written at {self._folder.path}")
         if not self.exists:
-            if schema is None:
-                raise SelectionError(f"No table has been written at {self._folder.path}")
             return no_rows(self.spark, schema)
         rows = without_removed(self._stored(self.schema))
         return rows if schema is None else conform(rows, schema)
@@ -94,77 +120,101 @@ class Table:
     def append(self, rows: DataFrame, state: dict | None = None) -> None:
         """Adds rows, written with their own columns and types."""
         schema = self._evolved(rows)
-        if self._note.pending:
+        if self._manifest.pending:
             self.compact()
-        base = [*self._note.base, self._write(rows)]
-        self._commit(state, schema=schema.jsonValue(), base=base, only_merged=False)
+        base = self._manifest.base
+        small = [part for part in base if part.size < self.options.small_bytes]
+        if len(small) >= self.options.max_loads:
+            base = [*(part for part in base if part not in small), self._write(self._scan(small, schema))]
+        self._commit(state, schema=schema.jsonValue(), base=[*base, self._write(rows)], keys_may_repeat=True)
 
     def replace(self, rows: DataFrame, state: dict | None = None) -> None:
         """Makes the rows the whole table."""
         part = self._write(rows)
-        self._commit(state, schema=part["schema"], base=[part], pending=[], only_merged=False)
+        self._commit(state, schema=part.schema, base=[part], pending=[], keys_may_repeat=True)
 
-    def merge(self, rows: DataFrame, rule: MergeRule, state: dict | None = None) -> None:
-        """Lets the rows replace or remove the stored rows of their keys."""
+    def merge(self, rows: DataFrame, rule: MergeRule, state: dict | None = None, reduced=False) -> None:
+        """Lets the rows replace or remove the stored rows of their keys.
+
+        `reduced` promises that the rows hold only each key's winner already, which can save a shuffle.
+        """
         schema = self._evolved(rows)
         load = conform(rows, schema)
-        note, saved_rule = self._note, json.loads(json.dumps(asdict(rule)))
-        is_small = sum(part["bytes"] for part in note.base) < self.options.rewrite_below
-        has_room = len(note.pending) < self.options.max_pending and (not note.pending or note.rule == saved_rule)
-        if self.exists and has_room and not is_small:
-            parts = {"pending": [*note.pending, self._write(winners([load], rule))]}
+        if self._can_defer(rule):
+            written = self._write(load if reduced else winners([load], rule))
+            parts = {"pending": [*self._manifest.pending, written]}
         else:
-            stored = self._stored(schema)
-            # A small table without history rows needs no joins: one shuffle settles every key.
-            merged = winners([stored, load], rule) if is_small and note.only_merged else None
-            merged = merged or merge_loads(stored, [load], rule)
+            merged = load if reduced and not self.exists else self._merged(load, rule)
             parts = {"base": [self._write(merged if rule.order else without_removed(merged))], "pending": []}
-        self._commit(state, schema=schema.jsonValue(), rule=saved_rule, **parts)
+        self._commit(state, schema=schema.jsonValue(), rule=rule, **parts)
 
     def compact(self) -> None:
         """Rewrites the table as one folder with the same rows."""
-        self._commit(None, base=[self._write(self._stored(self.schema))], pending=[])
+        if self.exists:
+            self._commit(None, base=[self._write(self._stored(self.schema))], pending=[])
 
     def save_state(self, state: dict) -> None:
         """Saves state without touching the rows."""
         self._commit(state)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and stopped loads. They can go once no running job reads them."""
+        used = {part.folder for part in [*self._manifest.base, *self._manifest.pending]}
+        finished = (name for name in self._folder.names_in("data") if int(name.split("-")[0]) <= self.version)
+        return [f"{self._folder.path}/data/{name}" for name in finished if f"data/{name}" not in used]
+
+    @property
+    def _is_small(self) -> bool:
+        return sum(part.size for part in self._manifest.base) < self.options.small_bytes
+
+    def _can_defer(self, rule: MergeRule) -> bool:
+        pending = self._manifest.pending
+        has_room = len(pending) < self.options.max_loads and (not pending or self._manifest.rule == rule)
+        return self.exists and has_room and not self._is_small
+
+    def _merged(self, load: DataFrame, rule: MergeRule) -> DataFrame:
+        if not self.exists:
+            return winners([load], rule)
+        stored = self._stored(load.schema)
+        if self._is_small and not self._manifest.keys_may_repeat:
+            # No history rows need protecting, so one shuffle settles every key, without joins.
+            return winners([stored, load], rule)
+        return merge_loads(stored, [load], rule)
+
     def _evolved(self, rows: DataFrame) -> StructType:
         return evolve_schema(self.schema, rows.schema, self.options.conflicts_to_text)
 
     def _stored(self, schema: StructType) -> DataFrame:
         """The rows with their tombstones."""
-        if not self.exists:
-            return no_rows(self.spark, schema)
-        alike = groupby(self._note.base, key=lambda part: (part["format"], part["schema"]))
-        base = union_all(self._scan(list(parts), schema) for _, parts in alike)
-        pending = [self._scan([part], schema) for part in self._note.pending]
-        return merge_loads(base, pending, MergeRule(**self._note.rule)) if pending else base
-
-    def _scan(self, parts: list[dict], schema: StructType) -> DataFrame:
-        file_format, written = parts[0]["format"], StructType.fromJson(parts[0]["schema"])
-        folders = [f"{self._folder.path}/{part['folder']}" for part in parts]
-        rows = self.spark.read.load(folders, file_format, written, **_FORMAT_OPTIONS[file_format])
-        return conform(rows, schema)
-
-    def _write(self, rows: DataFrame) -> dict:
+        base = self._scan(self._manifest.base, schema)
+        pending = [self._scan([part], schema) for part in self._manifest.pending]
+        return merge_loads(base, pending, self._manifest.rule) if pending else base
+
+    def _scan(self, parts: list[_Part], schema: StructType) -> DataFrame:
+        scans = []
+        for (file_format, written), alike in groupby(parts, key=lambda part: (part.file_format, part.schema)):
+            folders = [f"{self._folder.path}/{part.folder}" for part in alike]
+            reader = self.spark.read.schema(StructType.fromJson(written)).options(**FILE_FORMATS[file_format])
+            scans.append(conform(reader.load(folders, file_format), schema))
+        return union_all(scans)
+
+    def _write(self, rows: DataFrame) -> _Part:
         name, file_format = f"data/{self.version + 1:08d}-{uuid4().hex[:12]}", self.options.file_format
-        rows.write.save(f"{self._folder.path}/{name}", file_format, **_FORMAT_OPTIONS[file_format])
-        schema = rows.schema.toNullable().jsonValue()
-        return {"folder": name, "format": file_format, "schema": schema, "bytes": self._folder.size_of(name)}
+        rows.write.options(**FILE_FORMATS[file_format]).save(f"{self._folder.path}/{name}", file_format)
+        return _Part(name, file_format, rows.schema.toNullable().jsonValue(), self._folder.size_of(name))
 
     def _commit(self, state: dict | None, **changes) -> None:
-        note = replace(self._note, state={**self.state, **(state or {})}, **changes)
-        if not self._folder.publish_text(_note_name(self.version + 1), json.dumps(asdict(note))):
+        manifest = replace(self._manifest, state={**self.state, **(state or {})}, **changes)
+        if not self._folder.publish_text(_manifest_name(self.version + 1), json.dumps(asdict(manifest))):
             raise ConcurrentWriteError(f"{self._folder.path} has changed since version {self.version}")
         self.version += 1
-        self._note = note
+        self._manifest = manifest
 
     def _newest_version(self) -> int:
-        """Notes are numbered without gaps, so a few probes find the last one without listing them all."""
+        """Manifests are numbered without gaps, so a few probes find the last one without listing them all."""
         version, step = 0, 1
         while step:
-            if self._folder.has(_note_name(version + step)):
+            if self._folder.has(_manifest_name(version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2
@@ -176,5 +226,5 @@ def folder_name(name: str | None) -> str:
     return re.sub(r"\W", lambda char: f"-{ord(char[0]):x}-", name, flags=re.ASCII) if name else "-unnamed"
 
 
-def _note_name(version: int) -> str:
+def _manifest_name(version: int) -> str:
     return f"_versions/{version:08d}.json"

@@ -1,43 +1,70 @@
-"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor.
+
+They are Parquet tables and not cached or checkpointed RDDs, so that later steps read only the columns and
+partitions that they need, and Spark knows their size when it plans a join.
+"""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tablesync.errors import ConfigurationError
+from tablesync.sinks.files import Folder
+
+# Staged JSON values are read back whole, so splitting them into Parquet columns would only cost time.
+_WRITE_OPTIONS = {
+    "spark.sql.variant.writeShredding.enabled": "false",
+    "spark.sql.variant.inferShreddingSchema": "false",
+}
 
-from tablesync.errors import TableSyncError
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """This application's folder below `spark.checkpoint.dir`. Only a local session may leave that unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
-        raise TableSyncError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tablesync-"))
-    return context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tablesync-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/tablesync/{context.applicationId}"
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """Names an unused folder below this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/tablesync/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
+    """Names an unused folder in the current `temporary_workspace`, or else in the shared folder."""
+    return f"{_temporary_folder.get() or shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Removes everything that is staged inside the block when it ends, so that long streams leave nothing."""
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder:
+        token = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(token)
 
 
 def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Writes rows to the shared folder and reads them back, so that several steps share one computation."""
     spark = rows.sparkSession
     folder = fresh_folder(spark, purpose)
-    rows.write.parquet(folder, partitionBy=partition_by)
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def stage_measured(
-    rows: DataFrame, purpose: str, measures: dict[str, str], partition_by: str | None = None
-) -> tuple[DataFrame, dict]:
+    rows: DataFrame, purpose: str, partition_by: str | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Stages rows and computes a few aggregates over them in the same pass."""
     observation = Observation()
-    observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     return stage(observed, purpose, partition_by), observation.get

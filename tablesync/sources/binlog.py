@@ -1,36 +1,57 @@
 """Turns landed MySQL binary log events into row changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tablesync.functions.positions import binlog_position
-from tablesync.functions.sql import is_in, literal, switch
-from tablesync.operators.drift import number_versions
+from tablesync.functions.expressions import ColumnOrName, case_of, constant
+from tablesync.functions.positions import binlog_position, in_range
+from tablesync.operators import drift
+from tablesync.session import collect_metadata
 from tablesync.sources.catalog import TABLE_ID
-from tablesync.sources.dialects import MYSQL_DEFAULT_DECIMAL, MYSQL_FIELD_TYPES
+from tablesync.sources.dialects import MYSQL_DEFAULT_DECIMAL, MYSQL_FIELD_TYPES, LogLayouts
 
 # The operation that each kind of row event stands for.
 OPERATIONS = {"write": "I", "update": "U", "delete": "D"}
-IS_ROW_EVENT = is_in("event_kind", OPERATIONS)
-LAYOUT = "to_json(column_defs) AS layout"
-ROW_COUNT = "coalesce(array_size(row_images), 0)"
 
 _FRACTION_DIGITS = 6
 
 
+def is_row_event() -> Column:
+    """Whether an event changes rows, unlike those that start transactions or rotate files."""
+    return F.col("event_kind").isin(list(OPERATIONS))
+
+
+def row_count() -> Column:
+    """The number of rows that an event changes. Counting one side spares reading the other."""
+    return F.zeroifnull(F.array_size("row_images.before_cells"))
+
+
+def _layout_id() -> Column:
+    return drift.layout_id(*TABLE_ID, "column_defs")
+
+
 def positioned(events: DataFrame, after: int | None = None, until: int | None = None) -> DataFrame:
     """Adds `lsn`, the position as one number, and keeps the events of any kind in (`after`, `until`]."""
-    rows = events.selectExpr("*", f"{binlog_position('log_file', 'log_pos')} AS lsn")
-    if after is not None:
-        rows = rows.where(f"lsn > {after}")
-    return rows if until is None else rows.where(f"lsn <= {until}")
+    lsn = binlog_position(F.col("log_file"), F.col("log_pos"))
+    return events.withColumn("lsn", lsn).where(in_range(F.col("lsn"), after, until))
+
 
+def prune_files(events: DataFrame) -> DataFrame:
+    """Returns the same filtered events, but lets Parquet skip the log files that hold none of them.
+
+    A position is computed, so no filter on it reaches the scan. This looks at the narrow columns once and
+    adds a filter on `log_file` that does.
+    """
+    first, last = events.agg(F.min("log_file"), F.max("log_file")).first()
+    return events.where(F.col("log_file").between(first, last))
 
-def row_events(events: DataFrame, *columns: str) -> DataFrame:
-    """Keeps each write, update and delete among positioned events once.
 
-    Name `columns` (with `lsn`) to compute them before the shuffle, which then carries no row images.
+def row_events(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """Keeps each write, update and delete among positioned events once, as `lsn` and some `columns`.
+
+    The columns are computed first, so that the shuffle carries nothing else.
     """
-    return events.where(IS_ROW_EVENT).selectExpr(*(columns or ["*"])).dropDuplicates(["lsn"])
+    return events.where(is_row_event()).select("lsn", *columns).dropDuplicates(["lsn"])
 
 
 def row_changes(events: DataFrame) -> DataFrame:
@@ -38,66 +59,81 @@ def row_changes(events: DataFrame) -> DataFrame:
 
     The rows of one event share its position, so `seq`, their index in the event, breaks the tie.
     """
-    operation = switch("event_kind", {kind: literal(op) for kind, op in OPERATIONS.items()})
-    described = row_events(events).selectExpr(
+    described = row_events(
+        events,
         *TABLE_ID,
-        LAYOUT,
-        "coalesce(column_defs.column_name, array()) AS column_names",
-        f"{operation} AS op",
-        "lsn",
+        _layout_id(),
+        F.coalesce("column_defs.column_name", F.array()).alias("column_names"),
+        case_of("event_kind", OPERATIONS).alias("op"),
         "gtid",
         "event_kind",
-        "timestamp_seconds(event_ts) AS changed_at",
+        F.timestamp_seconds("event_ts").alias("changed_at"),
         "row_images",
     )
-    return described.selectExpr("* EXCEPT (row_images)", "posexplode(row_images) AS (seq, image)").selectExpr(
-        "* EXCEPT (image)",
-        "image.before_cells AS old_cells",
-        "cast(array() AS array<int>) AS old_unchanged",
-        "image.after_cells AS new_cells",
-        "cast(array() AS array<int>) AS new_unchanged",
-    )
+    no_slots = F.array().cast("array<int>")
+    images = {
+        "old_cells": F.col("image.before_cells"),
+        "old_unchanged": no_slots,
+        "new_cells": F.col("image.after_cells"),
+        "new_unchanged": no_slots,
+    }
+    rows = described.select("*", F.posexplode("row_images").alias("seq", "image"))
+    return rows.withColumns(images).drop("row_images", "image")
+
+
+def _distinct_layouts(events: DataFrame) -> DataFrame:
+    firsts = events.groupBy(*TABLE_ID, "column_defs").agg(F.min("lsn").alias("first_lsn"))
+    return firsts.select(_layout_id(), "first_lsn", "column_defs")
+
+
+def layouts(events: DataFrame) -> LogLayouts:
+    """The distinct table descriptions among positioned events."""
+    described = collect_metadata(_distinct_layouts(events.where(is_row_event())), "table layouts")
+    return {row.layout_id: row.column_defs or [] for row in sorted(described, key=lambda row: row.first_lsn)}
 
 
 def _described(events: DataFrame) -> DataFrame:
-    named = "schema_name IS NOT NULL AND table_name IS NOT NULL"
-    return events.where(f"{IS_ROW_EVENT} AND {named} AND size(column_defs) > 0")
+    return events.dropna(subset=TABLE_ID).where(is_row_event() & (F.size("column_defs") > 0))
+
+
+def sightings(events: DataFrame) -> DataFrame:
+    """Where positioned events name each layout; see `tablesync.operators.drift`."""
+    return _described(events).select(*TABLE_ID, F.col("lsn").alias("position"), _layout_id())
+
+
+def column_types(events: DataFrame) -> DataFrame:
+    """The layouts in the form that `tablesync.operators.drift.schema_versions` takes."""
+
+    def typed(column: Column) -> Column:
+        kind = column.dropFields("column_name").cast("string")
+        return F.struct(column["column_name"].alias("name"), kind.alias("type"))
+
+    columns = F.transform("column_defs", typed).alias("columns")
+    return _distinct_layouts(_described(events)).select("layout_id", columns)
 
 
 def column_catalog(events: DataFrame) -> DataFrame:
     """One row per table, version and column of positioned events, with its logical type and precision."""
-    descriptions = _described(events).select(*TABLE_ID, "lsn", "column_defs")
-    logical_types = {name: literal(logical) for logical, names in MYSQL_FIELD_TYPES.items() for name in names}
-    declared = "entry.num_precision IS NOT NULL AND entry.num_scale IS NOT NULL"
-    precision, scale = MYSQL_DEFAULT_DECIMAL
-    precisions = {
-        "decimal": f"if({declared}, entry.num_precision, {precision})",
-        "timestamp": literal(_FRACTION_DIGITS),
-        "time": literal(_FRACTION_DIGITS),
-    }
+    changes = drift.layout_changes(sightings(events), _distinct_layouts(_described(events)), TABLE_ID)
+    by_field_type = {name: logical for logical, names in MYSQL_FIELD_TYPES.items() for name in names}
+    logical_type = F.try_element_at(constant(by_field_type, "map<string, string>"), "entry.field_type")
+    is_declared = F.isnotnull("entry.num_precision") & F.isnotnull("entry.num_scale")
+    default_precision, default_scale = MYSQL_DEFAULT_DECIMAL
+    precision = F.when(is_declared, F.col("entry.num_precision")).otherwise(default_precision)
+    scale = F.when(is_declared, F.col("entry.num_scale")).otherwise(default_scale)
+    precisions = {"decimal": precision, "timestamp": _FRACTION_DIGITS, "time": _FRACTION_DIGITS}
     return (
-        number_versions(descriptions, TABLE_ID, "lsn", "column_defs")
-        .selectExpr(*TABLE_ID, "version", "lsn", "posexplode(column_defs) AS (slot, entry)")
-        .selectExpr("*", f"{switch('entry.field_type', logical_types, literal('text'))} AS logical_type")
-        .selectExpr(
+        drift.with_versions(changes, TABLE_ID)
+        .select("*", F.posexplode("column_defs").alias("slot", "entry"))
+        .withColumn("logical_type", F.coalesce(logical_type, F.lit("text")))
+        .select(
             *TABLE_ID,
             "version",
-            "slot + 1 AS column_no",
+            (F.col("slot") + 1).alias("column_no"),
             "entry.column_name",
-            "lsn AS first_lsn",
+            F.col("position").alias("first_lsn"),
             "logical_type",
-            f"{switch('logical_type', precisions)} AS num_precision",
-            f"if(logical_type = 'decimal', if({declared}, entry.num_scale, {scale}), NULL) AS num_scale",
+            case_of("logical_type", precisions).alias("num_precision"),
+            case_of("logical_type", {"decimal": scale}).alias("num_scale"),
         )
     )
-
-
-def table_descriptions(events: DataFrame) -> DataFrame:
-    """Positioned events in the form that `tablesync.operators.drift.schema_versions` takes."""
-    kind = "concat_ws(':', _it.field_type, coalesce(_it.num_precision, -1), coalesce(_it.num_scale, -1))"
-    return _described(events).selectExpr(
-        "'mysql' AS db_kind",
-        *TABLE_ID,
-        "lsn AS position",
-        f"transform(column_defs, _it -> struct(_it.column_name AS name, {kind} AS type)) AS columns",
-    )

@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablesync.errors import SelectionError
-from tablesync.functions.cells import row_key, slots_of
+from tablesync.functions.cells import key_slots, row_key
 from tablesync.functions.globs import Globs, matches_any
-from tablesync.functions.sql import literal
+from tablesync.operators.joins import skew_join
 from tablesync.session import collect_metadata
 from tablesync.sources.dialects import Dialect, Layout
 
@@ -17,25 +17,24 @@ TABLE_ID = ["schema_name", "table_name"]
 IS_BASE_TABLE = "table_type = 'BASE TABLE'"
 
 
+def is_table(schema: str, *tables: str) -> Column:
+    """The filter for the rows of some tables of one schema, by their exact names."""
+    return (F.col("schema_name") == schema) & F.col("table_name").isin(list(tables))
+
+
 @dataclass(frozen=True)
 class Selection:
-    """The tables of one schema that match an `include` glob (all, if there is none) and no `exclude` glob."""
+    """The tables of a schema that match an `include` glob (all, if there is none) and no `exclude` glob."""
 
     schema: str
     include: Globs = None
     exclude: Globs = None
 
-    @property
-    def predicate(self) -> str:
+    def predicate(self) -> Column:
         """The filter on `schema_name` and `table_name`, for catalog, snapshot and log rows alike."""
-        included = matches_any("table_name", self.include) if self.include else "true"
-        excluded = matches_any("table_name", self.exclude)
-        return f"(schema_name = {literal(self.schema)} AND {included} AND {excluded} IS NOT TRUE)"
-
-
-def is_table(schema: str, table: str) -> str:
-    """The filter for the rows of exactly one table."""
-    return f"(schema_name = {literal(schema)} AND table_name = {literal(table)})"
+        name = F.col("table_name")
+        allowed = (F.col("schema_name") == self.schema) & ~matches_any(name, self.exclude)
+        return allowed & matches_any(name, self.include) if self.include else allowed
 
 
 @dataclass(frozen=True)
@@ -53,54 +52,57 @@ class SourceTable:
     @property
     def key(self) -> list[str]:
         """The primary key's columns in key order; empty if the table has no key."""
-        return [column.column_name for column in sorted(self.columns, key=lambda c: c.key_no) if column.key_no]
+        in_key_order = sorted(self.columns, key=lambda column: column.key_no)
+        return [column.column_name for column in in_key_order if column.key_no]
 
     def layout(self, dialect: Dialect) -> Layout:
         """The names and types of the columns."""
         return [
-            (column.column_name, dialect.catalog_type(column.data_type, column.num_precision, column.num_scale))
-            for column in self.columns
+            (entry.column_name, dialect.catalog_type(entry.data_type, entry.num_precision, entry.num_scale))
+            for entry in self.columns
         ]
 
 
-def describe_table(catalog: DataFrame, db_kind: str, schema: str, table: str) -> SourceTable:
-    """Looks one table up; fails if the catalog has no columns for it."""
-    rows = catalog.where(f"db_kind = {literal(db_kind)} AND {is_table(schema, table)}")
-    columns = sorted(collect_metadata(rows, "catalog columns"), key=lambda column: column.column_no)
-    return SourceTable(schema, table, tuple(columns))
-
-
-def discover_tables(catalog: DataFrame, db_kind: str, selection: Selection) -> list[SourceTable]:
-    """Lists the selected base tables; fails if the schema is missing or nothing is selected."""
-    in_schema = catalog.where(f"db_kind = {literal(db_kind)} AND schema_name = {literal(selection.schema)}")
-    columns = collect_metadata(in_schema.where(IS_BASE_TABLE).where(selection.predicate), "catalog columns")
-    if not columns:
-        problem = "does not exist" if in_schema.isEmpty() else f"has no base table that matches {selection}"
-        raise SelectionError(f"The {db_kind} schema {selection.schema} {problem}")
-    columns.sort(key=lambda column: (column.table_name, column.column_no))
-    by_table = groupby(columns, key=lambda column: column.table_name)
-    return [SourceTable(selection.schema, name, tuple(rows)) for name, rows in by_table]
-
-
-def table_columns(catalog: DataFrame, db_kind: str) -> DataFrame:
-    """One row per table with its `column_names` and `key_columns`, both in order."""
-    return (
-        catalog.where(f"db_kind = {literal(db_kind)}")
-        .groupBy(*TABLE_ID)
-        .agg(
-            F.expr("sort_array(collect_list(struct(column_no, column_name))).column_name AS column_names"),
-            F.expr(
-                "sort_array(collect_list(if(key_no > 0, struct(key_no, column_name), NULL))).column_name "
-                "AS key_columns"
-            ),
-        )
-    )
+class Catalog:
+    """One kind of database's part of a source catalog, which has a row per column of each table or view."""
+
+    def __init__(self, columns: DataFrame, db_kind: str):
+        self.db_kind = db_kind
+        self.columns = columns.where(F.col("db_kind") == db_kind)
 
+    def base_tables_of(self, schema: str) -> "Catalog":
+        """The catalog without other schemas and without views."""
+        return Catalog(self.columns.where(F.col("schema_name") == schema).where(IS_BASE_TABLE), self.db_kind)
+
+    def describe(self, schema: str, table: str) -> SourceTable:
+        """Looks one table up; fails if the catalog has no columns for it."""
+        columns = collect_metadata(self.columns.where(is_table(schema, table)), "catalog columns")
+        return SourceTable(schema, table, tuple(sorted(columns, key=lambda column: column.column_no)))
+
+    def discover(self, selection: Selection) -> list[SourceTable]:
+        """Lists the selected base tables; fails if the schema is missing or nothing is selected."""
+        selected = self.columns.where(IS_BASE_TABLE).where(selection.predicate())
+        columns = collect_metadata(selected, "catalog columns")
+        if not columns and self.columns.where(F.col("schema_name") == selection.schema).isEmpty():
+            raise SelectionError(f"The {self.db_kind} schema {selection.schema} does not exist")
+        if not columns:
+            raise SelectionError(f"No {self.db_kind} base table matches {selection}")
+        columns.sort(key=lambda column: (column.table_name, column.column_no))
+        by_table = groupby(columns, key=lambda column: column.table_name)
+        return [SourceTable(selection.schema, name, tuple(rows)) for name, rows in by_table]
+
+    def table_columns(self) -> DataFrame:
+        """One row per table with its `column_names` and `key_columns`, both in order."""
+
+        def names_by(number: str) -> Column:
+            numbered = F.when(F.col(number) > 0, F.struct(number, "column_name"))
+            return F.sort_array(F.collect_list(numbered))["column_name"]
+
+        return self.columns.groupBy(*TABLE_ID).agg(
+            names_by("column_no").alias("column_names"), names_by("key_no").alias("key_columns")
+        )
 
-def keyed_images(images: DataFrame, catalog: DataFrame, db_kind: str) -> DataFrame:
-    """Adds `column_names` and `row_key` to exported rows; rows of tables outside the catalog are dropped."""
-    tables = table_columns(catalog, db_kind).selectExpr(
-        *TABLE_ID, "column_names", f"{slots_of('key_columns', 'column_names')} AS key_slots"
-    )
-    keyed = images.join(tables, TABLE_ID).selectExpr("*", f"{row_key('cells', 'key_slots')} AS row_key")
-    return keyed.drop("key_slots")
+    def keyed(self, images: DataFrame) -> DataFrame:
+        """Adds `column_names` and `row_key` to exported rows, and drops those of unknown tables."""
+        tables = self.table_columns().select(*TABLE_ID, "column_names", key_slots().alias("key_slots"))
+        return skew_join(images, tables, TABLE_ID).withColumn("row_key", row_key("cells")).drop("key_slots")

@@ -1,19 +1,34 @@
 """The type systems of PostgreSQL and MySQL, and how each database writes values as text."""
 
-import json
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from tablesync.functions.column_types import BIGINT, DOUBLE, JSON, TEXT, VARIANT, ColumnType, decimal_type
+from pyspark.sql import Row
+
+from tablesync.errors import ConfigurationError
+from tablesync.functions.column_types import (
+    BIGINT,
+    DOUBLE,
+    GEOJSON,
+    JSON,
+    TEXT,
+    VARIANT,
+    ColumnType,
+    array_type,
+    decimal_type,
+)
 from tablesync.functions.sql import literal
 
 # A table's columns in order, as names with types.
-Layout = list[tuple[str, ColumnType]]
-
-GEOJSON = ColumnType("geojson", "string", "<cell>")
+Layout = Sequence[tuple[str, ColumnType]]
+# A log's own descriptions of a table's columns, by `layout_id`, oldest first.
+LogLayouts = Mapping[str, Sequence[Row]]
+# A user's types for some columns of a table, by column name.
+Hints = Mapping[str, str]
 
+# The logical type of each number type that a hint may name.
 _NUMBER_HINTS = {
     "tinyint": "bigint",
     "smallint": "bigint",
@@ -35,25 +50,26 @@ class Dialect(ABC):
         """The type of a column as the catalog describes it."""
 
     @abstractmethod
-    def log_type(self, column: dict) -> ColumnType:
+    def log_type(self, column: Row) -> ColumnType:
         """The type of a column as the log describes it."""
 
     @abstractmethod
     def named_types(self) -> Mapping[str, ColumnType]:
         """The hints whose text form is particular to this database."""
 
-    def log_layout(self, description: str | None, known: Layout = ()) -> Layout:
+    def log_layout(self, columns: Sequence[Row], known: Layout = ()) -> Layout:
         """Reads a log's description of a table. `known` settles the types that the log leaves open."""
         known_types = dict(known)
         layout = []
-        for column in json.loads(description or "[]"):
-            name, kind = column.get("column_name"), self.log_type(column)
-            settled = name in known_types and known_types[name].spark == kind.may_be
-            layout.append((name, known_types[name] if settled else kind))
+        for column in columns:
+            name, kind = column.column_name, self.log_type(column)
+            is_settled = name in known_types and known_types[name].spark == kind.may_be
+            layout.append((name, known_types[name] if is_settled else kind))
         return layout
 
-    def with_hints(self, layout: Layout, hints: Mapping[str, str]) -> Layout:
+    def with_hints(self, layout: Layout, hints: Hints | None) -> Layout:
         """Overrides some columns' types. A hint is a Spark SQL type, or `text`, `json` or `geojson`."""
+        hints = hints or {}
         return [(name, self._hinted(hints[name], kind) if name in hints else kind) for name, kind in layout]
 
     def _hinted(self, hint: str, source: ColumnType = TEXT) -> ColumnType:
@@ -66,33 +82,14 @@ class Dialect(ABC):
         if number := re.fullmatch(rf"({'|'.join(_NUMBER_HINTS)})(\(\d+,\d+\))?", hint):
             return ColumnType(_NUMBER_HINTS[number[1]], hint)
         if array := re.fullmatch(r"array<([^<>]+)>", hint):
-            return _array_type(self._hinted(array[1]))
-        raise ValueError(f"Unknown type hint: {hint}")
-
-
-def _array_type(element: ColumnType) -> ColumnType:
-    """Reads a one-dimensional array such as `{3,NULL,"a b"}`; one unfit element makes the cell unfit."""
-    item = r'"(?:[^"\\]|\\.)*+"|[^,{}"]++'
-    whole = literal(rf"(?s)\A\{{(?:(?:{item})(?:,(?:{item}))*+)?\}}\z")
-    items = f"regexp_extract_all(<cell>, {literal('(?s)' + item)}, 0)"
-    quoting = literal(r'(?s)\\(.)|"')
-    value = element.value(f"regexp_replace(_item, {quoting}, '$1')")
-    return ColumnType(
-        "array",
-        f"array<{element.spark}>",
-        f"CASE WHEN <cell> RLIKE {whole} AND forall({items}, _item -> _item = 'NULL' OR {value} IS NOT NULL) "
-        f"THEN transform({items}, _item -> if(_item = 'NULL', NULL, {value})) END",
-    )
+            return array_type(self._hinted(array[1]))
+        raise ConfigurationError(f"Unknown type hint: {hint}")
 
 
 # Spark would read the date of `0044-03-15 BC` and ignore its era.
-_PG_DATE = ColumnType("date", "date", "if(endswith(<cell>, 'BC'), NULL, try_cast(<cell> AS date))")
-_PG_INSTANT = ColumnType(
-    "timestamp",
-    "timestamp",
-    "try_cast(if(substring(<cell>, 11) RLIKE '[Z+-]', <cell>, concat(<cell>, 'Z')) AS timestamp)",
-)
-_PG_BYTES = "if(startswith(<cell>, '\\\\x') AND length(<cell>) % 2 = 0, unhex(substring(<cell>, 3)), NULL)"
+_PG_DATE = "if(endswith(<cell>, 'BC'), NULL, try_cast(<cell> AS date))"
+_PG_INSTANT = "try_cast(if(substring(<cell>, 11) RLIKE '[Z+-]', <cell>, concat(<cell>, 'Z')) AS timestamp)"
+_PG_BYTES = r"if(startswith(<cell>, '\\x') AND length(<cell>) % 2 = 0, unhex(substring(<cell>, 3)), NULL)"
 
 # PostgreSQL's built-in types by catalog name; all others are text.
 PG_TYPES = {
@@ -105,10 +102,10 @@ PG_TYPES = {
     "float4": ColumnType("double", "float"),
     "float8": DOUBLE,
     "varchar": TEXT,
-    "date": _PG_DATE,
+    "date": ColumnType("date", "date", _PG_DATE),
     "time": ColumnType("time", "string", "<cell>"),
     "timestamp": ColumnType("timestamp", "timestamp_ntz"),
-    "timestamptz": _PG_INSTANT,
+    "timestamptz": ColumnType("timestamp", "timestamp", _PG_INSTANT),
     "numeric": decimal_type(38, 9),
     "jsonb": JSON,
 }
@@ -148,14 +145,16 @@ class Postgres(Dialect):
         return PG_TYPES.get(data_type, TEXT)
 
     def log_type(self, column):
-        if column["type_oid"] == _PG_FLOAT4_OID:
+        if column.type_oid == _PG_FLOAT4_OID:
             return replace(TEXT, may_be="float")
-        declared = column["typmod"] != PG_NO_MODIFIER
-        precision, scale = divmod(column["typmod"] - PG_MODIFIER_OFFSET, 1 << 16) if declared else (None, None)
-        return self.catalog_type(PG_TYPE_NAMES.get(column["type_oid"]), precision, scale)
+        precision = scale = None
+        if column.typmod != PG_NO_MODIFIER:
+            precision, scale = divmod(column.typmod - PG_MODIFIER_OFFSET, 1 << 16)
+        return self.catalog_type(PG_TYPE_NAMES.get(column.type_oid), precision, scale)
 
     def named_types(self):
-        return {PG_TYPES[name].spark: PG_TYPES[name] for name in ("bool", "bytea", "date", "timestamp", "timestamptz")}
+        kinds = (PG_TYPES[name] for name in ("bool", "bytea", "date", "timestamp", "timestamptz"))
+        return {kind.spark: kind for kind in kinds}
 
 
 # MySQL's binary log field types by logical type; all others are text.
@@ -189,23 +188,26 @@ _MYSQL_LOGICAL_TYPES = {
 # Precision and scale of a decimal that declares none.
 MYSQL_DEFAULT_DECIMAL = (36, 2)
 
+# Pads the hours of `7:05:00` and `-7:05:00` to two digits.
+_MYSQL_TIME = """CASE instr(<cell>, ':')
+    WHEN 2 THEN concat('0', <cell>)
+    WHEN 3 THEN replace(<cell>, '-', '-0')
+    ELSE <cell> END"""
+
 
 def _wall_time_in(zone: str) -> ColumnType:
-    return ColumnType("timestamp", "timestamp", f"try_cast(concat(<cell>, ' ', {literal(zone)}) AS timestamp)")
+    parse = f"try_cast(concat(<cell>, ' ', {literal(zone)}) AS timestamp)"
+    return ColumnType("timestamp", "timestamp", parse)
 
 
+# The log describes TEXT columns as blobs and VARBINARY columns as strings, so each may be the other.
 _MYSQL_TYPES = {
     "bigint": BIGINT,
     "double": DOUBLE,
     "decimal": decimal_type(*MYSQL_DEFAULT_DECIMAL),
     "timestamp": _wall_time_in("UTC"),
     "date": ColumnType("date", "date"),
-    "time": ColumnType(
-        "time",
-        "string",
-        "CASE instr(<cell>, ':') WHEN 2 THEN concat('0', <cell>) "
-        "WHEN 3 THEN replace(<cell>, '-', '-0') ELSE <cell> END",
-    ),
+    "time": ColumnType("time", "string", _MYSQL_TIME),
     "binary": ColumnType("binary", "binary", "if(length(<cell>) % 2 = 0, unhex(<cell>), NULL)", "string"),
     "bool": ColumnType("bool", "boolean", "if(<cell> RLIKE '^[01]+$', contains(<cell>, '1'), NULL)"),
     "json": JSON,
@@ -223,12 +225,7 @@ class MySql(Dialect):
         self.capture_zone = capture_zone
 
     def catalog_type(self, data_type, precision, scale):
-        return self._type(data_type.upper(), precision, scale)
-
-    def log_type(self, column):
-        return self._type(column.get("field_type", ""), column.get("num_precision"), column.get("num_scale"))
-
-    def _type(self, name: str, precision: int | None, scale: int | None) -> ColumnType:
+        name = data_type.upper()
         logical = _MYSQL_LOGICAL_TYPES.get(name, "text")
         if logical == "decimal" and precision is not None and scale is not None:
             return decimal_type(precision, scale)
@@ -236,6 +233,10 @@ class MySql(Dialect):
             return _wall_time_in(self.capture_zone)
         return _MYSQL_TYPES[logical]
 
+    def log_type(self, column):
+        return self.catalog_type(column.field_type or "", column.num_precision, column.num_scale)
+
     def named_types(self):
-        own = {_MYSQL_TYPES[name].spark: _MYSQL_TYPES[name] for name in ("bool", "binary", "date", "timestamp")}
-        return {**own, "timestamp_ntz": ColumnType("timestamp", "timestamp_ntz"), "geojson": GEOJSON}
+        kinds = (_MYSQL_TYPES[name] for name in ("bool", "binary", "date", "timestamp"))
+        wall_time = ColumnType("timestamp", "timestamp_ntz")
+        return {kind.spark: kind for kind in kinds} | {"timestamp_ntz": wall_time, "geojson": GEOJSON}

@@ -3,8 +3,11 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tablesync.errors import SelectionError
-from tablesync.functions.sql import is_in, switch
+from tablesync.functions.expressions import case_of
 from tablesync.sources.paging import Offset, PageNumber, Paging, Token
 
 
@@ -12,10 +15,15 @@ from tablesync.sources.paging import Offset, PageNumber, Paging, Token
 class Feed:
     """One kind of record.
 
-    `list_member` holds a page's records (None: the page is the list), and `cursor` is the path of the time
-    by which they are loaded incrementally. Objects are flattened `depth` levels deep, and columns that
-    match a glob in `times` become timestamps. A feed with a `parent` is fetched once per record of that
-    feed, whose key is in the responses' `parent_column`. A `replaced` feed is reloaded whole.
+    Attributes:
+        list_member: The member of a page that holds its records; None if the page is the list.
+        key: The member that identifies a record.
+        cursor: The path of the time by which records are loaded incrementally.
+        depth: How many levels of objects are flattened into columns.
+        times: Globs for the columns that become timestamps.
+        parent: The feed for each of whose records this one is fetched.
+        parent_column: The column of a response that holds that record's key.
+        replaced: Whether every sync reloads the feed whole.
     """
 
     name: str
@@ -34,8 +42,10 @@ class Feed:
 class Api:
     """An API's feeds.
 
-    `context` names the columns that say what a response was asked for. Cursors are kept per feed and
-    `scope`. With `all_or_nothing`, one failed fetch voids its sync; otherwise it only holds its cursor back.
+    Attributes:
+        context: The columns that say what a response was asked for.
+        scope: Those of them by which, beside the feed, cursors are kept.
+        all_or_nothing: One failed fetch voids its sync; otherwise it only holds its own cursor back.
     """
 
     feeds: Sequence[Feed]
@@ -53,13 +63,14 @@ class Api:
         """The same API with just some of its feeds."""
         return replace(self, feeds=[self[name] for name in dict.fromkeys(names)])
 
-    def has(self, quality: Callable[[Feed], object] = bool) -> str:
+    def has(self, quality: Callable[[Feed], object] = bool) -> Column:
         """The filter for rows whose `feed` has some quality; by default, for all of this API's feeds."""
-        return is_in("feed", (feed.name for feed in self.feeds if quality(feed)))
+        return F.col("feed").isin([feed.name for feed in self.feeds if quality(feed)])
 
-    def per_feed(self, expression: Callable[[Feed], str | None], default: str = "NULL") -> str:
-        """An expression that differs by the row's `feed`."""
-        return switch("feed", {feed.name: sql for feed in self.feeds if (sql := expression(feed))}, default)
+    def per_feed(self, expression: Callable[[Feed], Column | None]) -> Column:
+        """An expression that differs by the row's `feed`; null for feeds that have none."""
+        cases = {feed.name: expression(feed) for feed in self.feeds}
+        return case_of("feed", {name: value for name, value in cases.items() if value is not None})
 
 
 def _github_feed(name: str, **details) -> Feed:
@@ -83,14 +94,21 @@ JIRA = Api(
         Feed(
             "issues",
             Token("nextPageToken", param="nextPageToken"),
-            "issues",
+            list_member="issues",
             cursor="fields.updated",
             depth=1,
             times=("fields__created", "fields__updated", "fields__resolutiondate"),
         ),
-        Feed("issue_changelogs", Offset(100), "values", times=("created",), parent="issues", parent_column="issue_id"),
-        Feed("issue_fields", Offset(50), "values", replaced=True),
-        Feed("statuses", Token("nextPage"), "values", replaced=True),
+        Feed(
+            "issue_changelogs",
+            Offset(100),
+            list_member="values",
+            times=("created",),
+            parent="issues",
+            parent_column="issue_id",
+        ),
+        Feed("issue_fields", Offset(50), list_member="values", replaced=True),
+        Feed("statuses", Token("nextPage"), list_member="values", replaced=True),
         Feed("users", Offset(50, member=None), key="accountId", replaced=True),
     ],
     context=["issue_id"],

@@ -1,130 +1,114 @@
-"""MySQL global transaction ids (`uuid:number`) and executed sets (`uuid:1-5:8,uuid:1-3`)."""
+"""MySQL global transaction ids (`uuid:number`) and executed sets (`uuid:1-5:8,uuid:1-3`).
 
-from collections.abc import Iterable
+Every transaction that never landed leaves a hole in a set, so a set can grow with the log. It is therefore
+a DataFrame of `RANGES` that neither overlap nor touch.
+"""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.functions.sql import count_at_most, literal, switch
-from tablesync.operators.ordered import scan_in_order
-from tablesync.session import collect_metadata
-from tablesync.sinks.workspace import stage
+from tablesync.errors import ConfigurationError
+from tablesync.functions.expressions import constant, count_at_most, divide_whole
+from tablesync.operators.ordered import Following, Previous, join_as_of, sliced_window
+from tablesync.session import metadata_rows
+
+RANGES = "server_uuid string, first_no bigint, last_no bigint"
 
-_GTID = literal(r"\A[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}:[0-9]{1,18}\z")
-_WHITE_SPACE = literal(r"\s")
+# A set of at most this many ranges becomes a constant in the plan, and needs no shuffle.
+MAX_INLINE_RANGES = 50_000
+
+_GTID = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}:[0-9]{1,18}\z"
 _NUMBERS_PER_TEXT = 1 << 22
 
 
-class GtidSet:
-    """An executed set. Servers exchange it as one text, so it is a job's parameter and not a table."""
-
-    def __init__(self, ranges: Iterable[tuple[str, int, int]] = ()):
-        # Per server, the ascending numbers at which membership flips: first, last + 1, first, ...
-        self.edges: dict[str, list[int]] = {}
-        for server, first, last in sorted(span for span in ranges if span[1] <= span[2]):
-            edges = self.edges.setdefault(server, [])
-            if edges and first <= edges[-1]:
-                edges[-1] = max(edges[-1], last + 1)
-            else:
-                edges += [first, last + 1]
-
-    @classmethod
-    def parse(cls, text: str | None) -> "GtidSet":
-        """Reads the text form. White space and case don't matter, and ranges may overlap."""
-        ranges = []
-        for entry in "".join((text or "").lower().split()).split(","):
-            server, *spans = entry.split(":")
-            for first, _, last in (span.partition("-") for span in spans if span):
-                ranges.append((server, int(first), int(last or first)))
-        return cls(ranges)
-
-    def __str__(self) -> str:
-        def spans(edges: list[int]) -> Iterable[str]:
-            for first, end in zip(edges[::2], edges[1::2]):
-                yield str(first) if end == first + 1 else f"{first}-{end - 1}"
-
-        return ",".join(":".join([server, *spans(edges)]) for server, edges in self.edges.items())
-
-    def _edges_of(self, server: str) -> str:
-        return f"cast(split('{' '.join(map(str, self.edges[server]))}', ' ') AS array<bigint>)"
-
-    @property
-    def predicate(self) -> str:
-        """Whether the transaction of a row from `with_gtid` is in the set; a bisection, with no join."""
-        passed = {
-            server: count_at_most(self._edges_of(server), len(edges), "txn_no")
-            for server, edges in self.edges.items()
-        }
-        return f"({switch('server_uuid', passed, '0')} % 2 = 1)"
-
-    @property
-    def edge_map(self) -> str:
-        """The edges as a constant map from server to array."""
-        entries = ", ".join(f"{literal(server)}, {self._edges_of(server)}" for server in self.edges)
-        return f"cast(map({entries}) AS map<string, array<bigint>>)"
+def parse_set(spark: SparkSession, text: str | None) -> DataFrame:
+    """Reads a set's text form. White space and case don't matter, and ranges may overlap."""
+    spans = []
+    for entry in "".join((text or "").lower().split()).split(","):
+        server, *numbers = entry.split(":")
+        for first, _, last in (span.partition("-") for span in numbers if span):
+            if not (first.isdecimal() and (last or first).isdecimal()):
+                raise ConfigurationError(f"{entry!r} is not part of an executed set such as uuid:1-5:8")
+            spans.append((server, int(first), int(last or first)))
+    ranges = []
+    for server, first, last in sorted(span for span in spans if span[1] <= span[2]):
+        if ranges and ranges[-1][0] == server and first <= ranges[-1][2] + 1:
+            _, first, earlier_last = ranges.pop()
+            last = max(last, earlier_last)
+        ranges.append((server, first, last))
+    return metadata_rows(spark, ranges, RANGES)
 
 
 def with_gtid(events: DataFrame) -> DataFrame:
     """Adds `server_uuid`, in lower case, and `txn_no`; both are null if `gtid` is null or unreadable."""
-    readable = f"regexp_substr(lower(regexp_replace(gtid, {_WHITE_SPACE}, '')), {_GTID})"
-    return events.selectExpr("*", f"{readable} AS _gtid").selectExpr(
-        "* EXCEPT (_gtid)",
-        "substring_index(_gtid, ':', 1) AS server_uuid",
-        "cast(substring_index(_gtid, ':', -1) AS bigint) AS txn_no",
-    )
-
-
-def _executed_edges(events: DataFrame, saved: GtidSet) -> DataFrame:
-    """The edges of the union of a set and the events' transactions.
-
-    Every new number and saved range rises (+1) at its start and falls (-1) after its end. Where two
-    touch, the steps cancel, so plain aggregation finds the runs without sorting a server's numbers.
+    matches = F.regexp_extract_all(F.lower(F.regexp_replace("gtid", r"\s", "")), F.lit(_GTID), 0)
+    halves = {
+        "server_uuid": F.substring_index("_readable", ":", 1),
+        "txn_no": F.substring_index("_readable", ":", -1).cast("bigint"),
+    }
+    return events.withColumn("_readable", F.explode_outer(matches)).withColumns(halves).drop("_readable")
+
+
+def not_executed(events: DataFrame, executed: DataFrame, max_inline: int = MAX_INLINE_RANGES) -> DataFrame:
+    """Keeps the positioned events from `with_gtid` whose transaction is not in a set, or is unknown."""
+    ranges = executed.select("server_uuid", "first_no", "last_no").take(max_inline + 1)
+    if len(ranges) <= max_inline:
+        return events.where(~_is_in(ranges))
+    starts = executed.selectExpr("server_uuid", "first_no AS txn_no", "bigint(NULL) AS lsn", "last_no")
+    joined = join_as_of(events.dropDuplicates(["lsn"]), starts, ["server_uuid"], ["txn_no", "lsn"], "last_no")
+    return joined.where("last_no IS NULL OR txn_no > last_no").drop("last_no")
+
+
+def _is_in(ranges: list[Row]) -> Column:
+    """A number is in the set if it lies beyond an odd count of its server's range edges."""
+    edges = defaultdict(list)
+    for server, first, last in sorted(ranges):
+        edges[server] += [first - 1, last]
+    of_server = F.try_element_at(constant(edges, "map<string, array<bigint>>"), "server_uuid")
+    return count_at_most(of_server, 2 * len(ranges), F.col("txn_no") - 1) % 2 == 1
+
+
+def extend_set(executed: DataFrame, new_events: DataFrame) -> DataFrame:
+    """Adds the transactions of events from `not_executed` to the set.
+
+    Every new number and old range rises (+1) at its start and falls (-1) at its end. Where two touch, the
+    steps cancel, so plain aggregation finds the runs without sorting a server's numbers.
+    `missing_before` counts the numbers in the hole before each range.
     """
-    numbers = events.select("server_uuid", "txn_no").distinct()
-    landed = numbers.where(f"txn_no IS NOT NULL AND NOT {saved.predicate}").selectExpr(
-        "server_uuid", "array(txn_no, txn_no + 1) AS edges"
-    )
-    kept = events.sparkSession.sql(f"SELECT explode({saved.edge_map}) AS (server_uuid, edges)")
-    return (
-        landed.unionByName(kept)
-        .selectExpr("server_uuid", "posexplode(edges) AS (place, edge)")
+    numbers = new_events.where("txn_no IS NOT NULL").select("server_uuid", "txn_no").distinct()
+    spans = numbers.selectExpr("server_uuid", "txn_no AS first_no", "txn_no AS last_no")
+    edges = (
+        spans.unionByName(executed.select(spans.columns))
+        .selectExpr("server_uuid", "stack(2, first_no - 1, 1, last_no, -1) AS (edge, step)")
         .groupBy("server_uuid", "edge")
-        .agg(F.expr("sum(if(place % 2 = 0, 1, -1)) AS step"))
+        .agg(F.sum("step").alias("step"))
         .where("step != 0")
     )
-
-
-def executed_ranges(events: DataFrame, saved: GtidSet) -> DataFrame:
-    """The runs of consecutive numbers in a set and in events from `with_gtid`, with the holes between."""
-    edges = stage(_executed_edges(events, saved), "gtid-edges")
+    neighbours = {"last_before": Previous("edge"), "last_no": Following("edge")}
     return (
-        scan_in_order(edges, ["server_uuid"], ["edge"], previous={"hole": "edge"}, following={"end": "edge"})
+        sliced_window(edges, ["server_uuid"], ["edge"], neighbours)
         .where("step > 0")
         .selectExpr(
             "server_uuid",
-            "edge AS first_no",
-            "end - 1 AS last_no",
-            "greatest(edge - coalesce(hole, 1), 0) AS missing_before",
+            "edge + 1 AS first_no",
+            "last_no",
+            "greatest(edge - coalesce(last_before, 0), 0) AS missing_before",
         )
     )
 
 
-def executed_set(events: DataFrame, saved: GtidSet) -> GtidSet:
-    """The set to resume from once the events, from `with_gtid`, are loaded."""
-    edges = sorted(collect_metadata(_executed_edges(events, saved), "holes in the executed set"))
-    return GtidSet((rise.server_uuid, rise.edge, fall.edge - 1) for rise, fall in zip(edges[::2], edges[1::2]))
-
-
 def set_text(ranges: DataFrame) -> DataFrame:
-    """Spells `executed_ranges` as `gtid_set` texts.
+    """Spells a set as `gtid_set` texts.
 
     There is one row per `part` of about four million numbers; joined by commas they are the whole set.
     """
-    span = "concat(':', first_no, if(first_no = last_no, '', concat('-', last_no)))"
-    spans = f"sort_array(collect_list(struct(first_no, {span} AS span))).span"
+    span = F.concat_ws("-", "first_no", F.nullif("last_no", "first_no")).alias("span")
+    spans = F.sort_array(F.collect_list(F.struct("first_no", span)))["span"]
     return (
-        ranges.groupBy(F.expr(f"first_no div {_NUMBERS_PER_TEXT} AS part"), "server_uuid")
-        .agg(F.expr(f"concat_ws('', server_uuid, {spans}) AS entry"))
+        ranges.groupBy(divide_whole("first_no", _NUMBERS_PER_TEXT).alias("part"), "server_uuid")
+        .agg(F.concat_ws(":", "server_uuid", spans).alias("entry"))
         .groupBy("part")
-        .agg(F.expr("concat_ws(',', sort_array(collect_list(entry))) AS gtid_set"))
+        .agg(F.concat_ws(",", F.sort_array(F.collect_list("entry"))).alias("gtid_set"))
     )

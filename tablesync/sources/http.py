@@ -8,33 +8,45 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
+from http import HTTPStatus
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablesync.errors import ConfigurationError
+from tablesync.functions.expressions import null_of
 from tablesync.sinks.workspace import stage
 from tablesync.sources.feeds import Api
+from tablesync.sources.responses import NO_ANSWER
 
 # Sends a GET for a URL with query parameters. Returns the status and the body, or raises OSError.
 Transport = Callable[[str, Mapping[str, str]], tuple[int, str]]
 
-NO_ANSWER = 0
-
-_RESPONSE = "response_id bigint, page_ref string, attempt int, http_status int, fetched_at timestamp, body string"
+_RESPONSE = (
+    "response_id bigint, page_ref string, attempt int, http_status int, fetched_at timestamp, body string"
+)
 _REQUEST = ["url", "params", "not_before", "result_cap"]
 # Client errors that may pass: rate limits (GitHub reports some as 403) and timeouts.
-_PASSING_CLIENT_ERRORS = (403, 408, 429)
+_PASSING_CLIENT_ERRORS = (HTTPStatus.FORBIDDEN, HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
 _TASK_BITS = 10
 _BATCH_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
 class Client:
-    """How to reach an API: at most `max_concurrency` requests at a time, each retried with growing delays."""
+    """How to reach an API.
+
+    Attributes:
+        max_concurrency: The number of tasks that fetch, and so of requests in flight at any time.
+        max_retries: How often a page is asked for again before it is given up.
+        initial_delay: The seconds before the first retry; each further one waits `backoff_factor` times as
+            long, up to `max_delay`.
+    """
 
     transport: Transport
     max_concurrency: int = 8
@@ -43,10 +55,6 @@ class Client:
     backoff_factor: float = 2.0
     max_delay: float = 60.0
 
-    def __post_init__(self):
-        if not 0 < self.max_concurrency <= 1 << _TASK_BITS:
-            raise ValueError(f"max_concurrency must be between 1 and {1 << _TASK_BITS}")
-
     @property
     def delays(self) -> list[float]:
         """The seconds to wait before each attempt at a page."""
@@ -125,12 +133,14 @@ class _Pager:
             document = yield from self._page(request, page_ref)
             if document is None:
                 return
-            records, bound, cap = _member(document, list_member), request["not_before"], request["result_cap"]
+            records = _member(document, list_member)
+            bound, cap = request["not_before"], request["result_cap"]
             if bound and all(_is_before(_member(record, cursor), bound) for record in records):
                 return
             if cap and (_member(document, "total_count") or 0) >= cap:
                 return
-            page_ref = paging.following(page_ref, len(records), paging.member and _member(document, paging.member))
+            pointer = _member(document, paging.member) if paging.member else None
+            page_ref = paging.following(page_ref, len(records), pointer)
 
     def _page(self, request: dict, page_ref: str) -> Iterator[dict]:
         """Yields every attempt at a page, and returns the document of the good one, if there is one."""
@@ -146,7 +156,7 @@ class _Pager:
             time.sleep(delay)
             status, body, document = self._get(url, params)
             yield self._response(page_ref, attempt, status, body)
-            if status == 200 and isinstance(_member(document, list_member), list):
+            if status == HTTPStatus.OK and isinstance(_member(document, list_member), list):
                 return document
             if 400 <= status < 500 and status not in _PASSING_CLIENT_ERRORS:
                 break
@@ -184,10 +194,13 @@ def fetch(requests: DataFrame, api: Api, client: Client, carry: Sequence[str] =
     A listing sorted newest first stops at a page wholly before the optional `not_before`. One whose
     `total_count` reaches the optional `result_cap` stops after its first page, to be split by the caller.
     """
+    if not 0 < client.max_concurrency <= 1 << _TASK_BITS:
+        raise ConfigurationError(f"max_concurrency must be between 1 and {1 << _TASK_BITS}")
     optional = {"not_before": "timestamp", "result_cap": "int", **dict.fromkeys(api.context, "string")}
-    absent = (f"cast(NULL AS {kind}) AS {name}" for name, kind in optional.items() if name not in requests.columns)
+    absent = {name: null_of(kind) for name, kind in optional.items() if name not in requests.columns}
+    fetch_id = F.xxhash64("sync_no", "url", F.map_entries("params"))
+    listings = requests.withColumns({**absent, "fetch_id": fetch_id})
     carried = ["fetch_id", "sync_no", "feed", *api.context, *carry]
-    listings = requests.selectExpr("*", *absent, "xxhash64(sync_no, url, to_json(params)) AS fetch_id")
     schema = StructType([*listings.select(carried).schema, *StructType.fromDDL(_RESPONSE)]).toNullable()
     feeds = {feed.name: (feed.paging, feed.list_member, feed.cursor) for feed in api.feeds}
     pager = _Pager(client, feeds, to_arrow_schema(schema))

@@ -9,13 +9,13 @@ from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablesync.functions.sql import literal
 from tablesync.operators.evolve import conform, union_all
-from tablesync.operators.ordered import Slices
+from tablesync.operators.slices import Slices
 from tablesync.session import run_together
 from tablesync.sinks.workspace import stage
-from tablesync.sources.catalog import Selection, SourceTable, discover_tables
+from tablesync.sources.catalog import Catalog, Selection, SourceTable
 from tablesync.sources.landed import SCHEMAS
 
 
@@ -92,20 +92,23 @@ class Database:
         options: Mapping[str, str] | None = None,
         connections: int = 16,
     ):
-        self.spark, self.url, self.flavor, self.connections = spark, url, flavor, connections
+        self.spark = spark
+        self.url = url
+        self.flavor = flavor
+        self.connections = connections
         self._options = {"fetchsize": "10000", **(options or {})}
 
     def catalog(self, schema: str) -> DataFrame:
         """The columns and primary keys of a schema's tables and views, from `information_schema`."""
 
         def view(name: str, *columns: str) -> DataFrame:
-            rows = self._read(f"information_schema.{name}").where(f"table_schema = {literal(schema)}")
+            rows = self._read(f"information_schema.{name}").where(F.col("table_schema") == schema)
             return rows.selectExpr("table_name AS table_name", *columns)
 
         constraints = view("table_constraints", "constraint_name", "constraint_type")
-        keys = view("key_column_usage", "constraint_name", "column_name", "ordinal_position AS key_no").join(
-            constraints.where("constraint_type = 'PRIMARY KEY'"), ["table_name", "constraint_name"], "left_semi"
-        )
+        primary_keys = constraints.where("constraint_type = 'PRIMARY KEY'")
+        key_columns = view("key_column_usage", "constraint_name", "column_name", "ordinal_position AS key_no")
+        keys = key_columns.join(primary_keys, ["table_name", "constraint_name"], "left_semi")
         is_decimal = f"lower({self.flavor.type_column}) IN ('numeric', 'decimal')"
         columns = view(
             "columns",
@@ -119,13 +122,13 @@ class Database:
             view("tables", "table_type AS table_type")
             .join(columns, "table_name", "left")
             .join(keys, ["table_name", "column_name"], "left")
-            .selectExpr("*", f"{literal(self.flavor.db_kind)} AS db_kind", f"{literal(schema)} AS schema_name")
+            .withColumns({"db_kind": F.lit(self.flavor.db_kind), "schema_name": F.lit(schema)})
         )
         return stage(conform(described, SCHEMAS["source_catalog"]).fillna(0, ["key_no"]), "catalog")
 
     def snapshot(self, catalog: DataFrame, selection: Selection) -> DataFrame:
         """The export of all selected base tables. A job reads only those of them that it still lacks."""
-        tables = discover_tables(catalog, self.flavor.db_kind, selection)
+        tables = Catalog(catalog, self.flavor.db_kind).discover(selection)
         return union_all(run_together(self.spark, [partial(self.export, table) for table in tables]))
 
     def export(self, table: SourceTable) -> DataFrame:
@@ -135,15 +138,14 @@ class Database:
         names = [f"c{number}" for number in range(len(table.columns))]
         cells = (self.flavor.cell(column.column_name, column.data_type) for column in table.columns)
         selected = ", ".join(f"{cell} AS {name}" for cell, name in zip(cells, names))
-        rows = self._read(f"(SELECT {part} AS part, {selected} FROM {source}) exported", predicates=predicates)
-        images = f"array({', '.join(f'string({name})' for name in names)}) AS cells"
-        return rows.selectExpr("monotonically_increasing_id() AS row_id", images).selectExpr(
-            "row_id",
-            f"{literal(self.flavor.db_kind)} AS db_kind",
-            f"{literal(table.schema)} AS schema_name",
-            f"{literal(table.name)} AS table_name",
-            "cells",
+        query = f"(SELECT {part} AS part, {selected} FROM {source}) exported"
+        images = self._read(query, predicates=predicates).select(
+            F.monotonically_increasing_id().alias("row_id"),
+            F.array(*(F.col(name).cast("string") for name in names)).alias("cells"),
         )
+        # As constants of their own, the names let Spark drop this table's scan from a filtered export.
+        labels = {"db_kind": self.flavor.db_kind, "schema_name": table.schema, "table_name": table.name}
+        return images.select("row_id", *(F.lit(value).alias(name) for name, value in labels.items()), "cells")
 
     def _parts(self, table: SourceTable, source: str) -> tuple[str, list[str]]:
         """An expression `part`, and one condition on it per connection, which together cover every row.
@@ -161,9 +163,9 @@ class Database:
         low, high = self._read(f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {source}) span").first()
         cuts = []
         if low is not None:
-            bounds = {"column": "part", "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-            keys = self._read(f"(SELECT {key} AS part FROM {source}) every_key", **bounds)
-            cuts = [cut for (cut,) in Slices.sample(keys, ["part"], count=self.connections).cuts]
+            even_steps = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+            keys = self._read(f"(SELECT {key} AS part FROM {source}) every_key", column="part", **even_steps)
+            cuts = [cut for (cut,) in Slices.sample(keys, ["part"], self.connections).cuts]
         below = ["1 = 0", *(f"part < {cut}" for cut in cuts), "1 = 1"]
         first, *others = (f"NOT ({start}) AND {end}" for start, end in pairwise(below))
         return key, [f"{first} OR part IS NULL", *others]

@@ -1,13 +1,16 @@
-"""The four ways in which an API leads from one page of a listing to the next.
+"""The ways in which an API leads from one page of a listing to the next.
 
-Each style answers the same question twice: in Python for the task that fetches a listing, and in SQL for
-the job that checks landed pages.
+Each style answers the same question twice: in Python for the task that fetches a listing, and as a column
+for the job that checks landed pages. Both get the page's reference, the length of its list and the value of
+the style's `member` in its body, and give None or null at the end of the listing.
 """
 
 import sys
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -19,12 +22,12 @@ class PageNumber:
     member = None
 
     def following(self, page_ref: str, count: int, pointer: object) -> str | None:
-        """The next page, given this one's list length and the value of its `member`; None at the end."""
+        """The next page number."""
         return str(int(page_ref) + 1) if count else None
 
-    def following_sql(self, page_ref: str, count: str, pointer: str) -> str:
+    def following_column(self, page_ref: Column, count: Column, pointer: Column) -> Column:
         """`following` as an expression."""
-        return f"if({count} > 0, string(try_add(try_cast({page_ref} AS bigint), 1)), NULL)"
+        return F.when(count > 0, F.try_add(page_ref.try_cast("bigint"), F.lit(1)).cast("string"))
 
 
 @dataclass(frozen=True)
@@ -37,14 +40,16 @@ class Offset:
     first = "0"
 
     def following(self, page_ref: str, count: int, pointer: object) -> str | None:
-        """The next offset; None at the end."""
+        """The next offset."""
         offset = int(page_ref) + self.step
-        return str(offset) if count and not (isinstance(pointer, int) and offset >= pointer) else None
+        is_last = count == 0 or (isinstance(pointer, int) and offset >= pointer)
+        return None if is_last else str(offset)
 
-    def following_sql(self, page_ref: str, count: str, pointer: str) -> str:
+    def following_column(self, page_ref: Column, count: Column, pointer: Column) -> Column:
         """`following` as an expression."""
-        offset = f"try_add(try_cast({page_ref} AS bigint), {self.step})"
-        return f"if({count} = 0 OR {offset} >= try_cast({pointer} AS bigint), NULL, string({offset}))"
+        offset = F.try_add(page_ref.try_cast("bigint"), F.lit(self.step))
+        is_last = (count == 0) | (offset >= pointer.try_cast("bigint"))
+        return F.when(is_last, None).otherwise(offset.cast("string"))
 
 
 @dataclass(frozen=True)
@@ -56,10 +61,10 @@ class Token:
     first = ""
 
     def following(self, page_ref: str, count: int, pointer: object) -> str | None:
-        """The next token or link; None at the end."""
+        """The next token or link."""
         return None if pointer is None else str(pointer)
 
-    def following_sql(self, page_ref: str, count: str, pointer: str) -> str:
+    def following_column(self, page_ref: Column, count: Column, pointer: Column) -> Column:
         """`following` as an expression."""
         return pointer
 

@@ -1,9 +1,11 @@
-"""Reads the row images of PostgreSQL Insert, Update and Delete frames inside Spark tasks.
+"""Reads the parts of PostgreSQL frames that have no fixed layout, inside Spark tasks.
 
-A cell's place depends on the lengths of all cells before it, which SQL expressions handle badly. All
-frames of an Arrow batch therefore advance together through NumPy, one column at a time.
+A cell's place in an image depends on the lengths of all cells before it, which SQL expressions handle
+badly. All frames of an Arrow batch therefore advance together through NumPy, one column at a time.
 """
 
+import re
+import struct
 import sys
 from typing import NamedTuple
 
@@ -11,16 +13,58 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-IMAGES_TYPE = (
-    "well_formed boolean, old_cells array<string>, old_unchanged array<int>, "
-    "new_cells array<string>, new_unchanged array<int>"
+IMAGES = pa.struct(
+    {
+        "well_formed": pa.bool_(),
+        "old_cells": pa.list_(pa.string()),
+        "old_unchanged": pa.list_(pa.int32()),
+        "new_cells": pa.list_(pa.string()),
+        "new_unchanged": pa.list_(pa.int32()),
+    }
 )
+_COLUMN = {"flags": pa.int32(), "column_name": pa.string(), "type_oid": pa.int32(), "typmod": pa.int32()}
+RELATION = pa.struct(
+    {
+        "schema_name": pa.string(),
+        "table_name": pa.string(),
+        "identity": pa.int32(),
+        "columns": pa.list_(pa.struct(_COLUMN)),
+    }
+)
+
+# Tag and id, then schema, table, replica identity and column count.
+_RELATION_HEADER = re.compile(rb"R.{4}([^\0]*)\0([^\0]*)\0(.{3})", re.DOTALL)
+# Key flag, name, then type OID and type modifier.
+_RELATION_COLUMN = re.compile(rb"(.)([^\0]*)\0(.{8})", re.DOTALL)
 
+# A change frame's first marker follows its tag and relation id.
 _MARKER_OFFSET = 5
 # Zero bytes after the batch, so that reading a header beyond the end of its last frame is harmless.
 _PADDING = np.zeros(16, np.uint8)
 
 
+def _relation(payload: bytes) -> tuple | None:
+    part = header = _RELATION_HEADER.match(payload)
+    if not header:
+        return None
+    identity, count = struct.unpack(">bh", header[3])
+    columns = []
+    try:
+        while len(columns) < count and (part := _RELATION_COLUMN.match(payload, part.end())):
+            columns.append((ord(part[1]), part[2].decode(), *struct.unpack(">ii", part[3])))
+        schema, table = header[1].decode() or "public", header[2].decode()
+    except UnicodeDecodeError:
+        return None
+    return (schema, table, identity, columns) if len(columns) == count else None
+
+
+def read_relations(payloads: pa.Array) -> pa.Array:
+    """Decodes a batch of frames into `RELATION`, or null. Logs repeat them, so each is read once."""
+    encoded = payloads.dictionary_encode()
+    relations = pa.array([_relation(payload) for payload in encoded.dictionary.to_pylist()], RELATION)
+    return relations.take(encoded.indices)
+
+
 class _Images(NamedTuple):
     """One image per frame, the offset at which it ends, and whether it kept to the layout."""
 
@@ -75,7 +119,8 @@ def _read_images(data: np.ndarray, start: np.ndarray, limit: np.ndarray, present
         is_text = kind == ord("t")
         length = _integers(data, at + 1, 4)
         after = np.where(is_text, at + 5 + length, at + 1)
-        fine = ((is_text & (length >= 0)) | (kind == ord("n")) | (kind == ord("u"))) & (after <= limit[frames])
+        is_cell = (is_text & (length >= 0)) | (kind == ord("n")) | (kind == ord("u"))
+        fine = is_cell & (after <= limit[frames])
         ok[frames[~fine]] = False
         frames = frames[fine]
         cell = first_cell[frames] + column
@@ -102,7 +147,7 @@ def _read_images(data: np.ndarray, start: np.ndarray, limit: np.ndarray, present
 
 
 def read_change_images(payloads: pa.Array) -> pa.Array:
-    """Decodes a batch of change frames into `IMAGES_TYPE`.
+    """Decodes a batch of change frames into `IMAGES`.
 
     Null and unchanged cells are both null; the `unchanged` lists give the latter's positions, from 0.
     """
@@ -121,10 +166,13 @@ def read_change_images(payloads: pa.Array) -> pa.Array:
     new = _read_images(data, marker_at + 1, limit, has_new)
 
     well_formed = old.ok & new.ok & np.where(is_delete, has_old, has_new)
-    return pa.StructArray.from_arrays(
-        [pa.array(well_formed), old.cells, old.unchanged, new.cells, new.unchanged],
-        ["well_formed", "old_cells", "old_unchanged", "new_cells", "new_unchanged"],
-    )
+    arrays = [pa.array(well_formed), old.cells, old.unchanged, new.cells, new.unchanged]
+    return pa.StructArray.from_arrays(arrays, fields=list(IMAGES))
+
+
+def check_change_images(payloads: pa.Array) -> pa.Array:
+    """Tells which of a batch of change frames are well formed, without handing their cells back."""
+    return read_change_images(payloads).field("well_formed")
 
 
 # The module travels with the task, so executors don't need this package installed.

@@ -1,156 +1,137 @@
 """Decodes single frames of PostgreSQL's logical replication protocol (pgoutput, version 1).
 
-Integers are big-endian and signed, names are NUL-terminated UTF-8. Everything but row images is decoded
-by built-in expressions, so finding transactions and tables needs no Python.
+A frame's first byte is its tag, and its integers are big-endian and signed. Fields at fixed offsets are read
+by built-in expressions; row images and table descriptions by `tablesync.sources.pg_payloads`.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tablesync.functions.sql import is_in, literal
-from tablesync.sources.pg_images import IMAGES_TYPE, read_change_images
+from tablesync.operators.drift import layout_id
+from tablesync.sources import pg_payloads
 
 # Microseconds from the Unix epoch to PostgreSQL's, 2000-01-01.
 PG_EPOCH_MICROS = 946_684_800_000_000
 
-# Begin, Commit, Relation, Insert, Update, Delete; then Truncate, Type, Origin, Stream start, Message.
-DECODED_TAGS = "BCRIUD"
+# Begin, Commit, Relation; Insert, Update, Delete; Truncate, Type, Origin, Stream start, Message.
+CONTROL_TAGS = "BCR"
+CHANGE_TAGS = "IUD"
 SKIPPED_TAGS = "TYOSM"
 
-IS_CHANGE = is_in("tag", "IUD")
-
-
-def _integer(digits: str, width: int) -> str:
-    """The signed integer of `width` bytes that some hex digits spell."""
-    value, spare = f"cast(conv({digits}, 16, -10) AS bigint)", 64 - 8 * width
-    return f"cast(shiftright(shiftleft({value}, {spare}), {spare}) AS int)" if spare else value
-
-
-def _integer_at(offset: int, width: int) -> str:
-    return _integer(f"hex(substring(payload, {offset + 1}, {width}))", width)
+# The offset and width of each fixed field, in bytes.
+_RELATION_ID = (1, 4)
+_BEGIN_LSN, _BEGIN_TIME, _BEGIN_XID = (1, 8), (9, 8), (17, 4)
+_COMMIT_LSN, _COMMIT_TIME = (2, 8), (18, 8)
 
 
-def _time_at(offset: int) -> str:
-    return f"timestamp_micros(try_add({_integer_at(offset, 8)}, {PG_EPOCH_MICROS}L))"
+def has_tag(tags: str) -> Column:
+    """Whether a frame's tag is one of some letters."""
+    return F.col("tag").isin(list(tags))
 
 
-FIRST_BYTE = "cast(conv(hex(substring(payload, 1, 1)), 16, 10) AS int)"
-RELATION_ID = f"if({is_in('tag', 'RIUD')}, {_integer_at(1, 4)}, NULL)"
+def _integer(offset: int, width: int) -> Column:
+    value = F.conv(F.hex(F.substring("payload", offset + 1, width)), 16, -10).cast("bigint")
+    spare_bits = 64 - 8 * width
+    return F.shiftright(F.shiftleft(value, spare_bits), spare_bits).cast("int") if spare_bits else value
 
-# Begin: final LSN, commit time, transaction id. Commit: flags, commit LSN, end LSN, commit time.
-IS_BEGIN = "(tag = 'B' AND length(payload) >= 21)"
-BEGIN_LSN, BEGIN_TIME, BEGIN_XID = _integer_at(1, 8), _time_at(9), _integer_at(17, 4)
-IS_COMMIT = "(tag = 'C' AND length(payload) >= 26)"
-COMMIT_LSN, COMMIT_TIME = _integer_at(2, 8), _time_at(18)
 
-# Relation, matched in hex: id, (schema), (table), (identity), (column count), (columns).
-# A column is a key flag, a name, a type OID and a type modifier.
-_NAME = "((?:(?!00)..)*+)00"
-_HEADER = literal(f"^52.{{8}}{_NAME}{_NAME}(..)(.{{4}})")
-_COLUMN = literal(rf"\G..{_NAME}.{{16}}")
+def _time(offset: int, width: int) -> Column:
+    return F.timestamp_micros(F.try_add(_integer(offset, width), F.lit(PG_EPOCH_MICROS)))
 
 
-def _text(digits: str) -> str:
-    return f"cast(unhex({digits}) AS string)"
-
+def _in_python(decode: Callable, result: pa.DataType, tags: str) -> Column:
+    # Without the flag, Spark would copy the call into every later filter and decode each frame twice.
+    function = F.arrow_udf(decode, from_arrow_type(result)).asNondeterministic()
+    return function(F.when(has_tag(tags), F.col("payload")))
 
-_RELATION_PARTS = f"array(split(regexp_replace(hex(payload), {_HEADER}, '$1 $2 $3 $4 '), ' '))"
-_COLUMN_COUNT = _integer("_part[3]", 2)
-_DECODED_RELATION = f"""transform(filter({_RELATION_PARTS}, _part -> size(_part) = 5), _part -> struct(
-    {_text("_part[0]")} AS namespace,
-    {_text("_part[1]")} AS table_name,
-    _part[2] AS identity,
-    {_COLUMN_COUNT} AS column_count,
-    transform(
-        slice(regexp_extract_all(_part[4], {_COLUMN}, 0), 1, greatest({_COLUMN_COUNT}, 0)),
-        _column -> struct(
-            {_text("substring(_column, 3, length(_column) - 20)")} AS column_name,
-            {_integer("substring(_column, -16, 8)", 4)} AS type_oid,
-            {_integer("substring(_column, -8)", 4)} AS typmod,
-            {_integer("substring(_column, 1, 2)", 1)} AS flags
-        )
-    ) AS columns
-))"""
 
-# An array that holds the frame's Relation if it is well formed, and else nothing.
-_RELATION = f"""filter({_DECODED_RELATION}, _it -> size(_it.columns) = _it.column_count
-    AND is_valid_utf8(concat_ws(' ', _it.namespace, _it.table_name, _it.columns.column_name)))"""
+def first_byte() -> Column:
+    """The tag as a number from 0 to 255; null for an empty frame."""
+    return F.pmod(_integer(0, 1), 256)
 
 
-def _schema_name(namespace: str) -> str:
-    return f"if({namespace} = '', 'public', {namespace})"
+def is_marker() -> Column:
+    """Whether a frame is a Begin or Commit that reaches to the end of its last field."""
+    size = F.length("payload")
+    return (has_tag("B") & (size >= sum(_BEGIN_XID))) | (has_tag("C") & (size >= sum(_COMMIT_TIME)))
 
 
-# Why a frame is not a decoded message; null if it is one. Needs the columns of `with_images`.
-DEFECT = f"""CASE
-    WHEN {IS_CHANGE} THEN if(well_formed, NULL, 'malformed')
-    WHEN {IS_BEGIN} OR {IS_COMMIT} THEN NULL
-    WHEN tag = 'R' THEN if(size({_RELATION}) = 1, NULL, 'malformed')
-    WHEN {is_in("tag", DECODED_TAGS)} THEN 'malformed'
-    WHEN {is_in("tag", SKIPPED_TAGS)} THEN 'skipped'
-    WHEN length(payload) = 0 THEN 'empty'
-    ELSE 'unknown_tag' END"""
+def defect(well_formed: Column) -> Column:
+    """Why a frame is not a decoded message; null if it is one."""
+    return (
+        F.when(well_formed, None)
+        .when(has_tag(CONTROL_TAGS + CHANGE_TAGS), "malformed")
+        .when(has_tag(SKIPPED_TAGS), "skipped")
+        .when(F.length("payload") == 0, "empty")
+        .otherwise("unknown_tag")
+    )
 
 
 def tagged(frames: DataFrame) -> DataFrame:
-    """Reduces landed frames to `seq`, `lsn`, `payload` and `tag`, the payload's first byte."""
-    return frames.selectExpr("seq", "lsn", "payload", "cast(substring(payload, 1, 1) AS string) AS tag")
+    """Reduces landed frames to `seq`, `lsn`, `payload`, `tag` and, where a frame has one, `relation_id`."""
+    tag = F.substring("payload", 1, 1).cast("string").alias("tag")
+    relation_id = F.when(has_tag("R" + CHANGE_TAGS), _integer(*_RELATION_ID))
+    return frames.select("seq", "lsn", "payload", tag).withColumn("relation_id", relation_id)
 
 
 def with_images(frames: DataFrame) -> DataFrame:
     """Adds `well_formed` and the old and new images of change frames. Filter the frames first, if at all."""
-    # Without the flag, Spark would copy the call into every later filter and decode each frame twice.
-    decode = F.arrow_udf(read_change_images, IMAGES_TYPE).asNondeterministic()
-    images = decode(F.expr(f"if({IS_CHANGE}, payload, NULL)"))
-    return frames.withColumn("_images", images).selectExpr("*", "_images.*").drop("_images")
+    images = _in_python(pg_payloads.read_change_images, pg_payloads.IMAGES, CHANGE_TAGS)
+    return frames.withColumn("_images", images).select(*frames.columns, "_images.*")
 
 
-def relations(frames: DataFrame) -> DataFrame:
-    """Decodes the well-formed Relation frames among tagged frames, once per `seq`."""
-    return (
-        frames.where("tag = 'R'")
-        .select("seq", "tag", "payload")
-        .distinct()
-        .selectExpr("seq", f"{RELATION_ID} AS relation_id", f"inline({_RELATION})")
-        .selectExpr("*", f"{_schema_name('namespace')} AS schema_name")
-    )
+def well_formed_changes(frames: DataFrame) -> DataFrame:
+    """The change frames that aren't bad, without their payload, which then stays out of any shuffle."""
+    well_formed = _in_python(pg_payloads.check_change_images, pa.bool_(), CHANGE_TAGS)
+    return frames.where(has_tag(CHANGE_TAGS)).where(well_formed).drop("payload")
+
+
+def _control_fields() -> dict[str, Column]:
+    is_begin, is_commit = has_tag("B"), has_tag("C")
+    return {
+        "xid": F.when(is_begin, _integer(*_BEGIN_XID)),
+        "commit_ts": F.when(is_begin, _time(*_BEGIN_TIME)).when(is_commit, _time(*_COMMIT_TIME)),
+        "relation": _in_python(pg_payloads.read_relations, pg_payloads.RELATION, "R"),
+    }
 
 
-def markers(frames: DataFrame) -> DataFrame:
-    """Decodes the well-formed Begin and Commit frames among tagged frames, once per `seq`."""
+def control_frames(frames: DataFrame) -> DataFrame:
+    """Decodes the well-formed Begin, Commit and Relation frames among tagged frames, once per `seq`."""
+    is_relation = has_tag("R")
     return (
-        frames.where(f"{IS_BEGIN} OR {IS_COMMIT}")
-        .selectExpr(
-            "seq",
-            "lsn",
-            "tag",
-            f"if(tag = 'B', {BEGIN_XID}, NULL) AS xid",
-            f"if(tag = 'B', {BEGIN_TIME}, NULL) AS commit_ts",
-        )
+        frames.where(is_marker() | is_relation)
         .distinct()
+        .withColumns(_control_fields())
+        .where(~is_relation | F.isnotnull("relation"))
+        .withColumn("layout_id", F.when(is_relation, layout_id("relation_id", "relation")))
+        .drop("payload")
     )
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Decodes every landed frame on its own. Frames that are bad or skipped stay, with a `defect`."""
-    unique = tagged(frames).dropDuplicates(["seq"])
-    checked = with_images(unique).selectExpr(
-        "*", f"{DEFECT} AS defect", f"if(tag = 'R', get({_RELATION}, 0), NULL) AS relation"
-    )
-    return checked.selectExpr(
-        "* EXCEPT (well_formed, relation)",
-        f"if(tag = 'B', {BEGIN_XID}, NULL) AS xid",
-        f"CASE tag WHEN 'B' THEN {BEGIN_LSN} WHEN 'C' THEN {COMMIT_LSN} END AS message_lsn",
-        f"CASE WHEN {IS_BEGIN} THEN {BEGIN_TIME} WHEN {IS_COMMIT} THEN {COMMIT_TIME} END AS commit_ts",
-        f"{RELATION_ID} AS relation_id",
-        f"{_schema_name('relation.namespace')} AS schema_name",
-        "relation.table_name",
-        "relation.columns",
-        "if(old_cells IS NULL, NULL, cast(substring(payload, 6, 1) AS string)) AS old_kind",
-    )
+    decoded = with_images(tagged(frames.dropDuplicates(["seq"]))).withColumns(_control_fields())
+    well_formed = F.col("well_formed") | F.isnotnull("relation") | is_marker()
+    message_lsn = F.when(has_tag("B"), _integer(*_BEGIN_LSN)).when(has_tag("C"), _integer(*_COMMIT_LSN))
+    first_marker = F.substring("payload", sum(_RELATION_ID) + 1, 1).cast("string")
+    return decoded.select(
+        "*",
+        "relation.*",
+        defect(well_formed).alias("defect"),
+        message_lsn.alias("message_lsn"),
+        F.when(F.isnotnull("old_cells"), first_marker).alias("old_kind"),
+    ).drop("well_formed", "relation")
+
+
+def image_text(cells: str, unchanged: str) -> Column:
+    """Spells an image as it was sent: `n`, `u` or `t` with the text for each cell, joined by `|`."""
 
+    def spell(cell: Column, slot: Column) -> Column:
+        absent = F.when(F.array_contains(unchanged, slot), "u").otherwise("n")
+        return F.coalesce(F.concat(F.lit("t"), cell), absent)
 
-def image_text(cells: str, unchanged: str) -> str:
-    """Spells an image as it was sent: `n`, `u` or `t` with the text for each cell, joined by `|`."""
-    cell = f"coalesce(concat('t', _cell), if(array_contains({unchanged}, _slot), 'u', 'n'))"
-    return f"array_join(transform({cells}, (_cell, _slot) -> {cell}), '|')"
+    return F.array_join(F.transform(cells, spell), "|")

@@ -3,199 +3,208 @@
 A frame's meaning depends on earlier frames: the Begin of its transaction and the last Relation of its
 table. The log is cut into slices of `seq`, and the few transactions and Relations that reach into a slice
 are copied to it. The changes then find both in one shuffle, however long a transaction or busy a table is.
+
+After a reconnect the server sends transactions again. Of those with one commit position, the first is
+*counted* and the others are *resent*.
 """
 
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.sql import literal, switch
-from tablesync.operators.drift import number_versions
+from tablesync.functions.positions import in_range
 from tablesync.operators.evolve import union_all
+from tablesync.operators.joins import skew_join
 from tablesync.operators.merge import latest
-from tablesync.operators.ordered import SLICE, Slices, scan_in_order, spread_marks
-from tablesync.sinks.workspace import stage
+from tablesync.operators.ordered import RunningTotal, Total, sliced_window
+from tablesync.operators.slices import CARRIED, SLICE, Slices
+from tablesync.session import collect_metadata, run_together, shuffle_partitions
+from tablesync.sinks.workspace import stage, stage_measured
 from tablesync.sources import pgoutput
-from tablesync.sources.dialects import PG_MODIFIER_OFFSET, PG_NO_MODIFIER, PG_TYPE_NAMES, PG_TYPES
-
-# The columns in which both logs deliver their row changes; see `tablesync.operators.changes`.
-ROW_CHANGE = [
-    "schema_name",
-    "table_name",
-    "layout",
-    "column_names",
-    "tag AS op",
-    "lsn",
-    "seq",
-    "commit_lsn",
-    "commit_ts AS changed_at",
-    "old_cells",
-    "old_unchanged",
-    "new_cells",
-    "new_unchanged",
-]
-
-
-def counted(transactions: DataFrame) -> DataFrame:
-    """Keeps the first delivery of each commit position."""
-    return latest(transactions, ["commit_lsn"], ["-begin_seq"])
+from tablesync.sources.catalog import TABLE_ID
+from tablesync.sources.dialects import LogLayouts
+from tablesync.sources.pg_relations import distinct_layouts
+from tablesync.sources.pgoutput import CHANGE_TAGS, has_tag
 
-
-def flag_resent(transactions: DataFrame, applied: DataFrame | None = None) -> DataFrame:
-    """Adds `resent`: an earlier transaction, or one in `applied`, has the same commit position."""
-    deliveries = [transactions.selectExpr("commit_lsn", "begin_seq", "false AS applied")]
-    if applied is not None:
-        deliveries.append(applied.selectExpr("commit_lsn", "true AS applied"))
-    firsts = union_all(deliveries).groupBy("commit_lsn")
-    firsts = firsts.agg(F.expr("if(any(applied), NULL, min(begin_seq)) AS _first"))
-    flagged = transactions.join(firsts, "commit_lsn").selectExpr("*", "NOT begin_seq <=> _first AS resent")
-    return flagged.drop("_first")
+_SLICES_PER_PARTITION = 2
 
 
 class FrameLog:
-    """A landed PostgreSQL log: `seq` (arrival order), `lsn` and `payload`. Rows may repeat."""
-
-    def __init__(self, frames: DataFrame):
-        self.frames = pgoutput.tagged(frames)
+    """A landed PostgreSQL log: `seq` (arrival order), `lsn` and `payload`. Rows may repeat.
 
-    @cached_property
-    def _slices(self) -> Slices:
-        return Slices.sample(self.frames, ["seq"])
+    Making one samples `seq` and stages the Begin, Commit and Relation frames, so that nothing but the
+    changes themselves has to be read from the log again. `tables` is a filter on `schema_name` and
+    `table_name`; the changes of other tables are dropped before any shuffle.
+    """
 
-    def relations(self) -> DataFrame:
-        """The well-formed Relation frames, decoded."""
-        return pgoutput.relations(self.frames)
+    def __init__(self, frames: DataFrame, tables: Column | None = None):
+        spark = frames.sparkSession
+        self.frames = pgoutput.tagged(frames)
+        self.is_selected = F.lit(True) if tables is None else tables
+        sample = partial(Slices.sample, frames, ["seq"], shuffle_partitions(spark) * _SLICES_PER_PARTITION)
+        stage_control = partial(stage, pgoutput.control_frames(self.frames), "control-frames")
+        self._slices, control = run_together(spark, [sample, stage_control])
+        self._markers = control.where(has_tag("BC")).select("seq", "lsn", "tag", "xid", "commit_ts")
+        self._relations = control.where(has_tag("R"))
+        if tables is not None:
+            self.frames = self.frames.where(~self._is_ignored_change())
+
+    @property
+    def layouts(self) -> LogLayouts:
+        """The distinct descriptions of the selected tables."""
+        return {row.layout_id: row.columns for row in self._descriptions if row.columns is not None}
 
     def transactions(self) -> DataFrame:
         """The complete transactions, resent ones included: a Begin whose next marker is a Commit."""
-        before = f"lag(struct(seq, tag, xid, commit_ts)) OVER (PARTITION BY {SLICE} ORDER BY seq)"
+        in_slice = Window.partitionBy(SLICE).orderBy("seq")
         return (
-            spread_marks(pgoutput.markers(self.frames), "tag", "seq", self._slices)
-            .selectExpr("*", f"{before} AS begin")
-            .where("tag = 'C' AND begin.tag = 'B' AND NOT _carried")
+            self._by_slice(self._slices.spread(self._markers, "tag", "seq"))
+            .withColumn("begin", F.lag(F.struct("seq", "tag", "xid", "commit_ts")).over(in_slice))
+            .where(has_tag("C") & (F.col("begin.tag") == "B") & ~F.col(CARRIED))
             .selectExpr(
-                "begin.seq AS begin_seq", "seq AS commit_seq", "lsn AS commit_lsn", "begin.xid", "begin.commit_ts"
+                "begin.seq AS begin_seq",
+                "seq AS commit_seq",
+                "lsn AS commit_lsn",
+                "begin.xid",
+                "begin.commit_ts",
             )
         )
 
-    def locate(self, which: str, transactions: DataFrame | None = None, tables: bool = True) -> DataFrame:
-        """Returns the frames that pass `which`, once per `seq`, with their context.
+    def locate(self, frames: DataFrame, transactions: DataFrame | None, tables: bool = True) -> DataFrame:
+        """Returns some of this log's frames, once per `seq`, with their context.
 
-        They get the columns of the one of `transactions` that holds them and, with `tables`, those of
-        the Relation in force. Either is null where there is none.
+        They get the columns of the one of `transactions` that holds them and, with `tables`, the
+        `relation_seq`, table and layout of the Relation in force. Either is null where there is none.
         """
-        unique = self.frames.where(which).dropDuplicates(["seq"])
-        own = ["*", f"{pgoutput.RELATION_ID} AS relation_id", f"{self._slices.number('seq')} AS {SLICE}"]
-        parts, lookups = [unique.selectExpr(*own)], {}
+        number = self._slices.number
+        parts = [frames.dropDuplicates(["seq"]).withColumn(SLICE, number("seq"))]
+        context = {}
         if transactions is not None:
-            reach = f"sequence({self._slices.number('begin_seq')}, {self._slices.number('commit_seq')})"
-            parts.append(
-                transactions.selectExpr("begin_seq AS seq", "struct(*) AS txn", f"explode({reach}) AS {SLICE}")
-            )
-            lookups["txn"] = SLICE
+            reach = F.explode(F.sequence(number("seq"), number("txn.commit_seq")))
+            marks = transactions.select(F.col("begin_seq").alias("seq"), F.struct("*").alias("txn"))
+            parts.append(marks.withColumn(SLICE, reach))
+            context["txn"] = _last_mark("txn", SLICE)
         if tables:
-            described = self.relations().selectExpr(
-                "seq",
-                "relation_id",
-                "struct(seq AS relation_seq, schema_name, table_name, columns.column_name AS column_names, "
-                "to_json(columns) AS layout) AS relation",
-            )
-            parts.append(spread_marks(described, "relation_id", "seq", self._slices).drop("_carried"))
-            lookups["relation"] = f"{SLICE}, relation_id"
+            described = F.struct(F.col("seq").alias("relation_seq"), "layout_id").alias("described")
+            marks = self._relations.select("seq", "relation_id", described)
+            parts.append(self._slices.spread(marks, "relation_id", "seq"))
+            context["described"] = _last_mark("described", "relation_id", SLICE)
 
-        rows = union_all(parts)
-        for name, partition in lookups.items():
-            window = f"PARTITION BY {partition} ORDER BY seq, tag NULLS FIRST ROWS UNBOUNDED PRECEDING"
-            rows = rows.withColumn(name, F.expr(f"last({name}, true) OVER ({window})"))
+        rows = self._by_slice(union_all(parts)).withColumns(context).where("tag IS NOT NULL")
         if transactions is not None:
             rows = rows.withColumn("txn", F.expr("if(seq <= txn.commit_seq, txn, NULL)"))
-        context = [f"{name}.*" for name in lookups]
-        return rows.where("tag IS NOT NULL").selectExpr(*self.frames.columns, "relation_id", *context)
-
-    def committed_changes(self, tables: str = "true", after: int = None, until: int = None) -> DataFrame:
-        """The row changes of counted transactions whose commit position lies in (`after`, `until`].
-
-        `tables` is a filter on `schema_name` and `table_name`; other tables' images are never decoded.
-        """
-        transactions = self.transactions()
-        if after is not None:
-            transactions = transactions.where(f"commit_lsn > {after}")
-        if until is not None:
-            transactions = transactions.where(f"commit_lsn <= {until}")
-        located = self.locate(pgoutput.IS_CHANGE, counted(transactions))
-        wanted = located.where(f"commit_lsn IS NOT NULL AND relation_seq IS NOT NULL AND {tables}")
-        return pgoutput.with_images(wanted).where("well_formed").selectExpr(*ROW_CHANGE)
+        located = rows.select(*frames.columns, *(f"{name}.*" for name in context))
+        if not tables:
+            return located
+        names = F.col("columns.column_name").alias("column_names")
+        layouts = distinct_layouts(self._relations).select("layout_id", *TABLE_ID, names)
+        return skew_join(located, layouts, ["layout_id"], "left")
+
+    def committed_changes(self, after: int | None = None, until: int | None = None) -> DataFrame:
+        """The row changes of the counted transactions whose commit position lies in (`after`, `until`]."""
+        transactions, frames = self._counted_in(after, until)
+        located = self.locate(frames.where(has_tag(CHANGE_TAGS)), transactions)
+        return as_row_changes(pgoutput.with_images(self._applicable(located)).where("well_formed"))
+
+    def committed_frames(self, after: int | None = None, until: int | None = None) -> DataFrame:
+        """Places the same changes without decoding their cells, which is much cheaper."""
+        transactions, frames = self._counted_in(after, until)
+        return self._applicable(self.locate(pgoutput.well_formed_changes(frames), transactions))
 
     def stamped_changes(self) -> DataFrame:
         """The change frames of counted transactions, each with its place in its transaction."""
-        located = self.locate(pgoutput.IS_CHANGE, counted(self.transactions()), tables=False)
-        changes = pgoutput.with_images(located.where("commit_lsn IS NOT NULL")).where("well_formed")
-        changes = stage(changes.select("seq", "lsn", "xid", "commit_ts", "commit_lsn"), "stamped")
-        return scan_in_order(
-            changes, ["commit_lsn"], ["seq"], running_total={"change_no": "1"}, total={"txn_changes": "1"}
-        )
+        changes = pgoutput.well_formed_changes(self.frames)
+        located = self.locate(changes, counted(self.transactions()), tables=False)
+        stamped = located.select("seq", "lsn", "xid", "commit_ts", "commit_lsn")
+        counts = {"change_no": RunningTotal(F.lit(1)), "txn_changes": Total(F.lit(1))}
+        return sliced_window(stamped.where("commit_lsn IS NOT NULL"), ["commit_lsn"], ["seq"], counts)
 
     def described_changes(self) -> DataFrame:
         """All well-formed change frames, committed or not, each with the Relation in force."""
-        return pgoutput.with_images(self.locate(pgoutput.IS_CHANGE)).where("well_formed")
+        return self.locate(pgoutput.well_formed_changes(self.frames), transactions=None)
+
+    @cached_property
+    def _descriptions(self) -> list[Row]:
+        """One row per distinct Relation, oldest first; `columns` is null for tables that aren't selected."""
+        columns = F.when(self.is_selected, F.col("columns")).alias("columns")
+        layouts = distinct_layouts(self._relations).select("first_seq", "relation_id", "layout_id", columns)
+        return sorted(collect_metadata(layouts, "table layouts"), key=lambda row: row.first_seq)
+
+    def _is_ignored_change(self) -> Column:
+        selected = {row.relation_id for row in self._descriptions if row.columns is not None}
+        ignored = sorted({row.relation_id for row in self._descriptions} - selected)
+        return has_tag(CHANGE_TAGS) & F.col("relation_id").isin(ignored).eqNullSafe(True)
+
+    def _by_slice(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._slices.count, SLICE)
+
+    def _counted_in(self, after: int | None, until: int | None) -> tuple[DataFrame, DataFrame]:
+        """The counted transactions that commit in (`after`, `until`], and the frames in their stretch."""
+        transactions = counted(self.transactions().where(in_range(F.col("commit_lsn"), after, until)))
+        if after is None and until is None:
+            return transactions, self.frames
+        measures = {"first": F.min("begin_seq"), "last": F.max("commit_seq")}
+        transactions, span = stage_measured(transactions, "transactions", **measures)
+        return transactions, self.frames.where(F.col("seq").between(span["first"], span["last"]))
+
+    def _applicable(self, located: DataFrame) -> DataFrame:
+        return located.where("commit_lsn IS NOT NULL AND relation_seq IS NOT NULL").where(self.is_selected)
+
+
+def _last_mark(name: str, *partition: str) -> Column:
+    """The latest mark at or before a frame. Marks have no tag, so they sort ahead of their own frame."""
+    so_far = Window.partitionBy(*partition).orderBy("seq", "tag").rowsBetween(Window.unboundedPreceding, 0)
+    return F.last(name, ignorenulls=True).over(so_far)
+
+
+def counted(transactions: DataFrame) -> DataFrame:
+    """Keeps the first delivery of each commit position."""
+    return latest(transactions, ["commit_lsn"], [-F.col("begin_seq")])
+
+
+def flag_resent(transactions: DataFrame, applied: DataFrame | None = None) -> DataFrame:
+    """Adds `resent`: an earlier transaction, or a row of `applied`, has the same `commit_lsn`."""
+    deliveries = transactions.select("commit_lsn", "begin_seq")
+    if applied is not None:
+        deliveries = union_all([deliveries, applied.select("commit_lsn")])
+    first_seq = F.when(F.every(F.isnotnull("begin_seq")), F.min("begin_seq")).alias("first_seq")
+    flagged = skew_join(transactions, deliveries.groupBy("commit_lsn").agg(first_seq), ["commit_lsn"])
+    return flagged.withColumn("resent", F.expr("NOT begin_seq <=> first_seq")).drop("first_seq")
 
 
 def with_reasons(located: DataFrame) -> DataFrame:
     """Decodes located frames and adds `reason`: why replication passes a frame over, or null.
 
-    The frames' transactions must come from `flag_resent`.
+    The frames' transactions must come from `flag_resent`. The Begin and Commit frames of counted
+    transactions have done their work and are left out.
     """
-    reason = f"""coalesce({pgoutput.DEFECT}, CASE
-        WHEN tag = 'R' THEN NULL
-        WHEN commit_lsn IS NULL THEN 'uncommitted'
-        WHEN resent THEN 'resent'
-        WHEN {pgoutput.IS_CHANGE} AND relation_seq IS NULL THEN 'no_relation' END)"""
-    return pgoutput.with_images(located).selectExpr("*", f"{reason} AS reason")
-
-
-def column_catalog(relations: DataFrame) -> DataFrame:
-    """One row per relation, version and column, with its logical type, precision and key flag."""
-    message = "struct(schema_name, table_name, identity, columns) AS message"
-    versions = number_versions(relations.selectExpr("relation_id", "seq", message), ["relation_id"], "seq", "message")
-    type_name = switch("entry.type_oid", {oid: literal(name) for oid, name in PG_TYPE_NAMES.items()})
-    logical_types = {name: literal(PG_TYPES[name].logical) for name in PG_TYPE_NAMES.values()}
-    precisions = {
-        "int2": "16",
-        "int4": "32",
-        "int8": "64",
-        "time": "typmod",
-        "timestamptz": "typmod",
-        "varchar": "declared",
-        "numeric": "shiftright(declared, 16) & 65535",
-    }
-    return (
-        versions.selectExpr("relation_id", "version", "message.*", "posexplode(message.columns) AS (slot, entry)")
-        .selectExpr("*", f"{type_name} AS type_name", f"nullif(entry.typmod, {PG_NO_MODIFIER}) AS typmod")
-        .selectExpr("*", f"try_subtract(typmod, {PG_MODIFIER_OFFSET}) AS declared")
-        .selectExpr(
-            "relation_id",
-            "version",
-            "slot + 1 AS column_no",
-            "schema_name",
-            "table_name",
-            "entry.column_name",
-            "entry.flags = 1 AS key_flag",
-            f"{switch('type_name', logical_types, literal('text'))} AS logical_type",
-            f"{switch('type_name', precisions)} AS num_precision",
-            "if(type_name = 'numeric', declared & 65535, NULL) AS num_scale",
-            f"{switch('type_name', {'timestamptz': 'true', 'timestamp': 'false'})} AS has_zone",
-        )
+    is_marker, is_relation = pgoutput.is_marker(), F.col("relation_seq") == F.col("seq")
+    misplaced = (
+        F.when(is_relation, None)
+        .when(F.isnull("commit_lsn"), "uncommitted")
+        .when(F.col("resent"), "resent")
+        .when(F.isnull("relation_seq"), "no_relation")
     )
-
-
-def table_descriptions(relations: DataFrame) -> DataFrame:
-    """Relations in the form that `tablesync.operators.drift.schema_versions` takes."""
-    typed = "struct(_it.column_name AS name, concat(_it.type_oid, ':', _it.typmod) AS type)"
-    return relations.selectExpr(
-        "'postgres' AS db_kind",
-        "schema_name",
-        "table_name",
-        "seq AS position",
-        f"transform(columns, _it -> {typed}) AS columns",
+    reason = F.coalesce(pgoutput.defect(F.col("well_formed") | is_marker | is_relation), misplaced)
+    unsettled = located.where(~(is_marker & F.col("resent").eqNullSafe(False)))
+    return pgoutput.with_images(unsettled).withColumn("reason", reason)
+
+
+def as_row_changes(decoded: DataFrame, *keep: str) -> DataFrame:
+    """Gives located frames with images the columns of `tablesync.operators.changes`, and `commit_lsn`."""
+    return decoded.selectExpr(
+        *TABLE_ID,
+        "layout_id",
+        "column_names",
+        "tag AS op",
+        "lsn",
+        "seq",
+        "commit_lsn",
+        "commit_ts AS changed_at",
+        "old_cells",
+        "old_unchanged",
+        "new_cells",
+        "new_unchanged",
+        *keep,
     )

@@ -1,75 +1,92 @@
-"""Validates landed API responses and reads their records. Each body is parsed once."""
+"""Validates landed API responses and reads their records. Each body is parsed once.
+
+A response is *good* if its status is 200 and its body is valid JSON with a list where its feed has one.
+A page is *given up* if it has no good response, and a fetch has *failed* if it has such a page.
+"""
 
 from collections.abc import Sequence
+from http import HTTPStatus
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions import json_values as js
-from tablesync.functions.sql import literal
+from tablesync.functions.expressions import ColumnOrName
 from tablesync.operators.chains import walk_from_starts
 from tablesync.operators.merge import latest
-from tablesync.operators.ordered import scan_in_order
+from tablesync.operators.ordered import RunningTotal, Total, sliced_window
 from tablesync.sinks.workspace import stage
 from tablesync.sources.feeds import Api
 
+# The status of a request that got no response at all.
+NO_ANSWER = 0
+
 # Of the copies of one record, the highest in this order is the latest.
 COPY_ORDER = ["sync_no", "response_id", "list_index"]
 FETCH = ["feed", "fetch_id"]
 PAGE = [*FETCH, "page_ref"]
 
 
-def _body_path(name: str | None) -> str:
-    return literal(f"$[0].{name}" if name else "$[0]")
+def is_answered() -> Column:
+    """Whether the API reported success; the body may still be cut off or foreign."""
+    return F.col("http_status") == HTTPStatus.OK.value
 
 
 def _parsed(pages: DataFrame, api: Api) -> DataFrame:
-    """Replaces `body` by `document`, which is null unless the status is 200."""
-    document = f"if(http_status = 200, {js.parse_enclosed('body')}, NULL) AS document"
-    return pages.where(api.has()).selectExpr("* EXCEPT (body)", document)
+    """Replaces the `body` of the API's responses by `document`."""
+    document = F.when(is_answered(), js.parse_enclosed("body"))
+    return pages.where(api.has()).withColumn("document", document).drop("body")
 
 
-def _list(api: Api, element: str = "variant") -> str:
-    """The list of a good response; null for any other."""
-    lists = api.per_feed(lambda feed: f"try_variant_get(document, {_body_path(feed.list_member)}, 'array<{element}>')")
-    return f"if({js.is_whole_document('document')}, {lists}, NULL)"
+def _in_body(name: str | None, data_type: str = "string") -> Column:
+    return js.member("document", f"[0].{name}" if name else "[0]", data_type)
 
 
-def _problem(api: Api) -> str:
-    return f"""CASE
-        WHEN http_status = 0 THEN 'no_answer'
-        WHEN http_status != 200 THEN 'http_error'
-        WHEN NOT {js.is_whole_document("document")} THEN 'invalid_json'
-        WHEN {_list(api, "boolean")} IS NULL THEN 'no_list' END AS problem"""
+def _items(api: Api) -> Column:
+    """The list of a good response; null for any other."""
+    lists = api.per_feed(lambda feed: _in_body(feed.list_member, "array<variant>"))
+    return F.when(js.is_whole_document("document"), lists)
 
 
-def _key(api: Api, record: str = "record") -> str:
+def _key(api: Api, record: ColumnOrName) -> Column:
     return api.per_feed(lambda feed: js.member(record, feed.key))
 
 
 def _identified(rows: DataFrame, api: Api) -> DataFrame:
-    cursor_time = api.per_feed(lambda feed: feed.cursor and js.member_time("record", feed.cursor))
-    return rows.selectExpr("*", f"{_key(api)} AS record_key", f"timestamp({cursor_time}) AS cursor_time")
+    cursor_time = api.per_feed(lambda feed: js.member_time("record", feed.cursor) if feed.cursor else None)
+    return rows.withColumns({"record_key": _key(api, "record"), "cursor_time": cursor_time.cast("timestamp")})
 
 
 def checked(pages: DataFrame, api: Api) -> DataFrame:
-    """Replaces each response's `body` by `problem`, which is null if the response is good."""
-    return _parsed(pages, api).selectExpr("* EXCEPT (document)", _problem(api))
+    """Replaces each response's `body` by its list, `items`, if it is good, and else by its `problem`."""
+    problem = (
+        F.when(F.isnotnull("items"), None)
+        .when(F.col("http_status") == NO_ANSWER, "no_answer")
+        .when(~is_answered(), "http_error")
+        .when(~js.is_whole_document("document"), "invalid_json")
+        .otherwise("no_list")
+    )
+    listed = _parsed(pages, api).withColumn("items", _items(api))
+    return listed.withColumn("problem", problem).drop("document")
 
 
 def records(pages: DataFrame, api: Api) -> DataFrame:
     """One row per object listed by a good response: `list_index`, `record`, `record_key`, `cursor_time`."""
-    listed = _parsed(pages.where("http_status = 200"), api).selectExpr(
-        "* EXCEPT (document)", f"posexplode({_list(api)}) AS (list_index, record)"
-    )
+    items = F.posexplode(_items(api)).alias("list_index", "record")
+    listed = _parsed(pages.where(is_answered()), api).select("*", items).drop("document")
     return _identified(listed.where(js.is_object("record")), api)
 
 
+def keyed_records(pages: DataFrame, api: Api) -> DataFrame:
+    """The `records` that have a key."""
+    return records(pages, api).where("record_key IS NOT NULL")
+
+
 def checked_records(pages: DataFrame, api: Api) -> DataFrame:
     """`checked` and `records` in one pass. A response without records stays, with a null `record`."""
-    responses = _parsed(pages, api).selectExpr("*", _problem(api))
-    listed = responses.selectExpr("* EXCEPT (document)", f"posexplode_outer({_list(api)}) AS (list_index, record)")
-    return _identified(listed.withColumn("record", F.expr(f"if({js.is_object('record')}, record, NULL)")), api)
+    items = F.posexplode_outer("items").alias("list_index", "record")
+    listed = checked(pages, api).select("*", items).drop("items")
+    return _identified(listed.withColumn("record", F.when(js.is_object("record"), F.col("record"))), api)
 
 
 def responses_of(checked_rows: DataFrame) -> DataFrame:
@@ -77,37 +94,42 @@ def responses_of(checked_rows: DataFrame) -> DataFrame:
     return checked_rows.where("list_index IS NULL OR list_index = 0")
 
 
-def field(path: str, name: str | None = None, kind: str = "string") -> str:
+def field(path: str, name: str | None = None, data_type: str = "string") -> Column:
     """Selects the member of `record` at a dotted path."""
-    return f"{js.member('record', path, kind)} AS {name or path}"
+    return js.member("record", path, data_type).alias(name or path)
 
 
-def time_field(path: str, name: str | None = None) -> str:
+def time_field(path: str, name: str | None = None) -> Column:
     """Selects the member of `record` at a dotted path as an instant."""
-    return f"{js.member_time('record', path)} AS {name or path}"
+    return js.member_time("record", path).alias(name or path)
 
 
-def latest_copies(pages: DataFrame, api: Api, *fields: str) -> DataFrame:
+def latest_copies(pages: DataFrame, api: Api, *fields: ColumnOrName) -> DataFrame:
     """The latest copy of every record with a key. `fields` are computed first, to keep the shuffle narrow."""
-    keyed = records(pages, api).where("record_key IS NOT NULL")
-    return latest(keyed.selectExpr("feed", "record_key", *COPY_ORDER, *fields), ["feed", "record_key"], COPY_ORDER)
+    copies = keyed_records(pages, api).select("feed", "record_key", *COPY_ORDER, *fields)
+    return latest(copies, ["record_key", "feed"], COPY_ORDER)
 
 
 def troubled_pages(responses: DataFrame, context: Sequence[str] = ()) -> DataFrame:
-    """The pages with a bad response among `checked` ones, the last such response, and whether one was good."""
-    last = ["sync_no", *context, "http_status AS last_status", "problem AS last_reason"]
-    attempts = responses.selectExpr(*PAGE, f"if(problem IS NULL, NULL, struct(response_id, {', '.join(last)})) AS bad")
+    """The pages with a bad response among `checked` ones: the last such response, and if one was good."""
+    status, reason = F.col("http_status").alias("last_status"), F.col("problem").alias("last_reason")
+    bad = F.when(F.isnotnull("problem"), F.struct("response_id", "sync_no", *context, status, reason))
     return (
-        attempts.distinct()
-        .groupBy(*PAGE)
-        .agg(F.expr("count(bad) AS bad_responses"), F.expr("any(bad IS NULL) AS recovered"), F.max("bad").alias("bad"))
+        responses.select(*PAGE, bad.alias("bad"))
+        .distinct()
+        .groupBy("fetch_id", "feed", "page_ref")
+        .agg(
+            F.count("bad").alias("bad_responses"),
+            F.some(F.isnull("bad")).alias("recovered"),
+            F.max("bad").alias("last_bad"),
+        )
         .where("bad_responses > 0")
-        .select(*PAGE, "bad_responses", "recovered", "bad.*")
+        .select(*PAGE, "bad_responses", "recovered", "last_bad.*")
     )
 
 
 def failed_pages(responses: DataFrame, context: Sequence[str] = ()) -> DataFrame:
-    """The pages that were given up. A fetch has failed if it has one."""
+    """The `troubled_pages` that were given up."""
     return troubled_pages(responses, context).where("NOT recovered").drop("recovered")
 
 
@@ -117,36 +139,40 @@ def walk_listings(pages: DataFrame, api: Api) -> DataFrame:
     `complete` says whether the walk ended as its paging style demands, and not at a missing or repeated
     page. Only page references are walked; no task holds a whole fetch.
     """
-    pointer = api.per_feed(
-        lambda feed: feed.paging.member and f"try_variant_get(document, {_body_path(feed.paging.member)}, 'string')"
-    )
-    next_ref = api.per_feed(lambda feed: feed.paging.following_sql("page_ref", "size(items)", "pointer"))
-    keys = f"transform(filter(items, _item -> {js.is_object('_item')}), _item -> {_key(api, '_item')})"
-    good = (
-        _parsed(pages.where("http_status = 200"), api)
-        .selectExpr(*PAGE, "response_id", f"string({pointer}) AS pointer", f"explode(array({_list(api)})) AS items")
-        .where("items IS NOT NULL")
-        .selectExpr(*PAGE, "response_id", f"{next_ref} AS next_ref", f"{keys} AS record_keys")
-    )
-    usable = stage(latest(good, PAGE, ["response_id"]), "pages")
-    links = usable.selectExpr(
-        "struct(feed, fetch_id, page_ref) AS node",
-        "if(next_ref IS NULL, NULL, struct(feed, fetch_id, next_ref AS page_ref)) AS next",
-        f"page_ref = {api.per_feed(lambda feed: literal(feed.paging.first))} AS is_start",
+    usable = stage(latest(_page_contents(pages, api), PAGE, ["response_id"]), "pages")
+    next_ref, count = F.col("next_ref"), F.size("record_keys")
+    links = usable.select(
+        F.struct(*PAGE).alias("node"),
+        F.when(next_ref.isNotNull(), F.struct(*FETCH, next_ref.alias("page_ref"))).alias("next"),
+        (F.col("page_ref") == api.per_feed(lambda feed: F.lit(feed.paging.first))).alias("is_start"),
     )
     steps = walk_from_starts(links).select("node.*", "step")
-    walked = scan_in_order(
-        usable.join(steps, PAGE),
-        FETCH,
-        ["step"],
-        running_total={"records_so_far": "size(record_keys)"},
-        total={"last_pages": "int(next_ref IS NULL)"},
-        sample_from=steps,
+    sums = {"records_so_far": RunningTotal(count), "last_pages": Total(next_ref.isNull().cast("int"))}
+    walked = sliced_window(usable.join(steps, PAGE), FETCH, ["step"], sums, sample_from=steps)
+    return (
+        walked.withColumn("records_before", F.col("records_so_far") - count)
+        .select("*", F.posexplode("record_keys").alias("place", "record_key"))
+        .selectExpr(
+            *FETCH,
+            "records_before + place + 1 AS record_no",
+            "int(step + 1) AS page_no",
+            "record_key",
+            "last_pages > 0 AS complete",
+        )
     )
-    return walked.selectExpr("*", "posexplode(record_keys) AS (place, record_key)").selectExpr(
-        *FETCH,
-        "records_so_far - size(record_keys) + place + 1 AS record_no",
-        "int(step + 1) AS page_no",
-        "record_key",
-        "last_pages > 0 AS complete",
+
+
+def _page_contents(pages: DataFrame, api: Api) -> DataFrame:
+    """Reduces each good response to its `record_keys` and `next_ref`, the page that follows it."""
+    page_ref, count, pointer = F.col("page_ref"), F.size("items"), F.col("pointer")
+    pointers = api.per_feed(lambda feed: _in_body(feed.paging.member) if feed.paging.member else None)
+    next_ref = api.per_feed(lambda feed: feed.paging.following_column(page_ref, count, pointer))
+    keys = F.transform(F.filter("items", js.is_object), lambda record: _key(api, record))
+    # Generating the list keeps Spark from parsing the body again for the filter on it.
+    items = F.explode(F.array(_items(api))).alias("items")
+    return (
+        _parsed(pages.where(is_answered()), api)
+        .select(*PAGE, "response_id", pointers.cast("string").alias("pointer"), items)
+        .where("items IS NOT NULL")
+        .select(*PAGE, "response_id", next_ref.alias("next_ref"), keys.alias("record_keys"))
     )

@@ -1,28 +1,45 @@
-"""Reads one table out of a landed export of text images."""
-
-from collections.abc import Mapping
+"""Reads tables out of a landed export of text images."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablesync.functions.sql import literal
+from tablesync.functions.expressions import ColumnOrName
 from tablesync.operators.typed import TableTypes
-from tablesync.sources.catalog import SourceTable, is_table
-from tablesync.sources.dialects import Dialect
+from tablesync.sources.catalog import Catalog, SourceTable, is_table
+from tablesync.sources.dialects import Dialect, Hints
 
 
-def snapshot_types(table: SourceTable, dialect: Dialect, hints: Mapping[str, str] | None = None) -> TableTypes:
-    """The table's columns as the catalog types them, with hints laid over."""
-    return TableTypes({None: dialect.with_hints(table.layout(dialect), hints or {})})
+def exported_rows(snapshot: DataFrame, db_kind: str, schema: str, *tables: str) -> DataFrame:
+    """The text images of some tables."""
+    return snapshot.where((F.col("db_kind") == db_kind) & is_table(schema, *tables))
 
 
-def exported_rows(snapshot: DataFrame, db_kind: str, schema: str, table: str) -> DataFrame:
-    """The text images of one table."""
-    return snapshot.where(f"db_kind = {literal(db_kind)} AND {is_table(schema, table)}")
+def snapshot_types(table: SourceTable, dialect: Dialect, hints: Hints | None = None) -> TableTypes:
+    """The table's columns as the catalog types them, with hints laid over."""
+    return TableTypes({table.name: dialect.with_hints(table.layout(dialect), hints)})
 
 
 def read_snapshot(
-    snapshot: DataFrame, table: SourceTable, dialect: Dialect, *keep: str, hints: Mapping[str, str] | None = None
+    snapshot: DataFrame, table: SourceTable, dialect: Dialect, *keep: ColumnOrName, hints: Hints | None = None
 ) -> DataFrame:
-    """Returns every exported row of a table as typed columns, after the `keep` expressions."""
+    """Returns every exported row of a table as typed columns, after the columns to `keep`."""
     rows = exported_rows(snapshot, dialect.db_kind, table.schema, table.name)
     return snapshot_types(table, dialect, hints).convert(rows, *keep)
+
+
+def as_change_rows(exported: DataFrame, catalog: Catalog) -> DataFrame:
+    """One schema's exported rows as change rows with `op` S.
+
+    They rank below every change, and among themselves by `row_id`. Their layout is named after their table.
+    """
+    return catalog.keyed(exported).selectExpr(
+        "schema_name",
+        "table_name",
+        "table_name AS layout_id",
+        "'S' AS op",
+        "bigint(NULL) AS lsn",
+        "row_id AS seq",
+        "row_key",
+        "cells",
+        "timestamp(NULL) AS deleted_ts",
+    )

@@ -3,27 +3,33 @@
 from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablesync.functions.sql import literal
+from tablesync.functions.positions import in_range
 from tablesync.sinks.workspace import fresh_folder
 from tablesync.sources.landed import stream_landed
 
+_CUT_ACCURACY = 100
+
 
 def backfill(
-    archive: DataFrame, name: str, arrival: str, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3
+    archive: DataFrame,
+    name: str,
+    arrival: Column,
+    start: Callable[[DataFrame], StreamingQuery],
+    deliveries: int = 3,
 ) -> None:
-    """Lands the rows in several deliveries of about equal size, cut by the integer expression `arrival`.
+    """Lands the rows in several deliveries of about equal size, cut by the integer `arrival`.
 
     `name` is the landed table whose schema they have. After each delivery the job is started from its
     checkpoint, catches up and stops.
     """
     spark = archive.sparkSession
     landing = fresh_folder(spark, f"landing-{name}")
-    shares = ", ".join(f"{number / deliveries}d" for number in range(1, deliveries + 1))
-    cuts = archive.selectExpr(f"percentile_approx({arrival}, array({shares}), 100)").first()[0] or []
-    arrived = ["false", *(f"{arrival} <= {literal(cut)}" for cut in cuts[:-1]), "true"]
-    for before, now in pairwise(arrived):
-        archive.where(f"{now} AND NOT {before}").write.parquet(landing, mode="append")
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    (ends,) = archive.agg(F.percentile_approx(arrival, shares, _CUT_ACCURACY)).first()
+    for after, until in pairwise([None, *(ends or [])[:-1], None]):
+        archive.where(in_range(arrival, after, until)).write.parquet(landing, mode="append")
         start(stream_landed(spark, landing, name)).awaitTermination()

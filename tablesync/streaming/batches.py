@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tablesync.sinks.table import Table
+from tablesync.sinks.workspace import temporary_workspace
 
 
 def start_batches(
@@ -15,10 +16,15 @@ def start_batches(
 
     After a stop Spark may hand the last batch over again, so `handle` must be harmless to repeat.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with temporary_workspace(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(handle_and_tidy_up).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def has_batch(table: Table, batch_id: int) -> bool:
     """Whether a table that saves `batch_id` with its writes has taken this batch already."""
-    return table.state.get("batch_id", -1) >= batch_id
+    return "batch_id" in table.state and table.state["batch_id"] >= batch_id

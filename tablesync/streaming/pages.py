@@ -16,18 +16,19 @@ def stream_pages(pages: DataFrame, tables: FeedTables, every: str | None = None)
     Responses that aren't good go to the table `bad_responses`. Feeds that are reloaded whole need a
     complete sync, so they are left to the batch job.
     """
+    response_columns = [name for name in pages.columns if name != "body"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = stage(responses.checked_records(batch, tables.api), "responses")
 
         def load_records() -> None:
-            keyed = rows.where(f"record_key IS NOT NULL AND {tables.api.has(lambda feed: not feed.replaced)}")
-            run_together(tables.spark, tables.writes(tables.stage_latest(keyed)))
+            upserted = rows.where(tables.api.has(lambda feed: not feed.replaced))
+            tables.write(tables.stage_latest(upserted.where("record_key IS NOT NULL")))
 
         def keep_bad_responses() -> None:
             errors = tables.own_table("bad_responses")
             if not has_batch(errors, batch_id):
-                bad = rows.where("problem IS NOT NULL").drop("list_index", "record", "record_key", "cursor_time")
+                bad = rows.where("problem IS NOT NULL").select(*response_columns, "problem")
                 errors.append(bad, {"batch_id": batch_id})
 
         run_together(tables.spark, [load_records, keep_bad_responses])

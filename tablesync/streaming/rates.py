@@ -4,23 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablesync.functions.expressions import case_of
 from tablesync.functions.times import HOUR, floor_time, micros_between
 from tablesync.operators.merge import MergeRule
 from tablesync.plans.loads import not_yet_stored
 from tablesync.sinks.table import Table
 from tablesync.sources import binlog
+from tablesync.sources.catalog import TABLE_ID
 from tablesync.streaming.batches import has_batch, start_batches
 
-_EVENT_TIME = "timestamp_seconds(event_ts)"
-
-# Each measure's value for one event, and the aggregate that combines such values.
-_MEASURES = {
-    "event_count": ("1", "sum"),
-    "rows_written": (f"if(event_kind = 'write', {binlog.ROW_COUNT}, 0)", "sum"),
-    "rows_updated": (f"if(event_kind = 'update', {binlog.ROW_COUNT}, 0)", "sum"),
-    "rows_deleted": (f"if(event_kind = 'delete', {binlog.ROW_COUNT}, 0)", "sum"),
-    "max_delay_us": (micros_between(_EVENT_TIME, "landed_at"), "max"),
-}
+_ROW_COUNTS = {"rows_written": "write", "rows_updated": "update", "rows_deleted": "delete"}
 
 
 def stream_change_rates(events: DataFrame, destination: str, every: str | None = None) -> StreamingQuery:
@@ -30,21 +23,39 @@ def stream_change_rates(events: DataFrame, destination: str, every: str | None =
     have to hold every position ever seen.
     """
     spark = events.sparkSession
-    hour = f"struct(schema_name, table_name, {floor_time(_EVENT_TIME, HOUR)} AS hour_start) AS _hour"
-    measures = (f"bigint({value}) AS {name}" for name, (value, _) in _MEASURES.items())
-    measured = binlog.positioned(events).where(binlog.IS_ROW_EVENT).selectExpr("lsn", hour, *measures)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ledger, hours = Table(spark, f"{destination}/ledger"), Table(spark, f"{destination}/hours")
         state = {"batch_id": batch_id}
         if not has_batch(ledger, batch_id):
-            unseen = not_yet_stored(batch, ledger.read(), ["lsn"]) if ledger.exists else batch
-            ledger.append(unseen.distinct().selectExpr("*", f"{batch_id}L AS batch_id"), state)
+            unseen = not_yet_stored(batch, ledger, ["lsn"])
+            ledger.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint")), state)
         if not has_batch(hours, batch_id):
-            new = ledger.read().where(f"batch_id = {batch_id}").select("_hour", *_MEASURES)
+            new = ledger.read().where(F.col("batch_id") == batch_id).drop("lsn", "batch_id")
             stored = hours.read(new.schema).join(new.select("_hour").distinct(), "_hour", "left_semi")
-            totals = (F.expr(f"{combine}({name}) AS {name}") for name, (_, combine) in _MEASURES.items())
-            updated = new.unionByName(stored).groupBy("_hour").agg(*totals)
-            hours.merge(updated.select("_hour.*", "*"), MergeRule(["_hour"]), state)
-
-    return start_batches(measured, f"{destination}/checkpoint", handle, every)
+            hours.merge(_hour_totals(new.unionByName(stored)), MergeRule(["_hour"]), state, reduced=True)
+
+    return start_batches(_event_measures(events), f"{destination}/checkpoint", handle, every)
+
+
+def _event_measures(events: DataFrame) -> DataFrame:
+    """Each row event's share of its hour. The hour is a struct, so that null names match each other."""
+    event_time, size = F.timestamp_seconds("event_ts"), binlog.row_count().cast("bigint")
+    row_counts = (case_of("event_kind", {kind: size}, 0).alias(name) for name, kind in _ROW_COUNTS.items())
+    return (
+        binlog.positioned(events)
+        .where(binlog.is_row_event())
+        .select(
+            "lsn",
+            F.struct(*TABLE_ID, floor_time(event_time, HOUR).alias("hour_start")).alias("_hour"),
+            F.lit(1).cast("bigint").alias("event_count"),
+            *row_counts,
+            micros_between(event_time, "landed_at").alias("max_delay_us"),
+        )
+    )
+
+
+def _hour_totals(measures: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ["event_count", *_ROW_COUNTS])
+    totals = measures.groupBy("_hour").agg(*sums, F.max("max_delay_us").alias("max_delay_us"))
+    return totals.select("_hour.*", "*")

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablesync.operators.evolve import union_all
-from tablesync.operators.history import DELETED_TS, ChangeColumns, snapshot_entries
+from tablesync.operators.history import ChangeColumns, deleted_ts, snapshot_entries
 from tablesync.operators.merge import REMOVED, MergeRule
 from tablesync.sinks.table import Table
-from tablesync.sinks.workspace import stage
+from tablesync.sinks.workspace import stage, temporary_workspace
 from tablesync.streaming.batches import has_batch, start_batches
 
 # The position of the entry that a row's values come from; null while it has only been deleted.
 _VALUES_AT = "_values_at"
+_SNAPSHOT_BATCH = -1
 
 
 @dataclass(frozen=True)
@@ -44,62 +45,61 @@ def stream_replica(
     def handle(batch: DataFrame, batch_id: int) -> None:
         replica, sums = Table(spark, f"{destination}/replica"), Table(spark, f"{destination}/totals")
         transitions = _transitions(batch, replica, columns)
-        if totals:
+        # The totals go first: once the replica has the batch, the rows before it are gone.
+        if totals and not has_batch(sums, batch_id):
             transitions = stage(transitions, "transitions")
-            # The totals go first: once the replica has the batch, the rows before it are gone.
-            if not has_batch(sums, batch_id):
-                _add_to_totals(sums, transitions, totals, batch_id)
-        replica.merge(transitions.select(*columns.keys, "after.*"), MergeRule(columns.keys))
+            updated = _updated_totals(sums, transitions, totals)
+            sums.merge(updated, MergeRule(["_group"]), {"batch_id": batch_id}, reduced=True)
+        replica.merge(transitions.select(*columns.keys, "after.*"), MergeRule(columns.keys), reduced=True)
 
     if not Table(spark, f"{destination}/replica").exists:
-        handle(snapshot_entries(snapshot, changes, columns), 0)
-    return start_batches(changes, f"{destination}/checkpoint", lambda batch, no: handle(batch, no + 1), every)
+        with temporary_workspace(spark):
+            handle(snapshot_entries(snapshot, changes, columns), _SNAPSHOT_BATCH)
+    return start_batches(changes, f"{destination}/checkpoint", handle, every)
 
 
 def _transitions(batch: DataFrame, replica: Table, columns: ChangeColumns) -> DataFrame:
     """The row `before` and `after` the batch, for each key that it touches."""
-    keys = list(columns.keys)
-    rows = batch.selectExpr(
-        *keys, *columns.values, *columns.order, DELETED_TS, f"if(op = 'D', NULL, {columns.position}) AS {_VALUES_AT}"
-    )
-    stored = replica.read(rows.schema).join(rows.select(keys).distinct(), keys, "left_semi")
-    state = [name for name in rows.columns if name not in keys]
-    with_values = [*columns.values, _VALUES_AT]
-    after = ", ".join(f"{'kept' if name in with_values else 'last'}.{name}" for name in state)
+    values_at = F.when(F.col("op") != "D", F.struct(*columns.order)).alias(_VALUES_AT)
+    rows = batch.select(*columns.keys, *columns.values, values_at, *columns.order, deleted_ts())
+    touched = rows.select(columns.keys).distinct()
+    stored = replica.read(rows.schema).join(touched, columns.keys, "left_semi")
+    values, last_change = [*columns.values, _VALUES_AT], [*columns.order, "deleted_ts"]
     return (
-        union_all([rows, stored.selectExpr("*", "true AS is_stored")])
-        .groupBy(keys)
+        union_all([rows, stored.withColumn("is_stored", F.lit(True))])
+        .groupBy(columns.keys)
         .agg(
-            F.expr(f"max_by(struct({', '.join(state)}), is_stored) FILTER (WHERE is_stored) AS before"),
-            F.expr(f"max(struct({', '.join(columns.order)}, deleted_ts)) AS last"),
-            F.expr(f"max_by(struct({', '.join(with_values)}), {_VALUES_AT}) AS kept"),
+            F.max_by(F.struct(*values, *last_change), "is_stored").alias("before"),
+            F.max_by(F.struct(*values), _VALUES_AT).alias("last_values"),
+            F.max(F.struct(*last_change)).alias("last_change"),
         )
-        .selectExpr(*keys, "before", f"struct({after}) AS after")
+        .select(*columns.keys, "before", F.struct("last_values.*", "last_change.*").alias("after"))
     )
 
 
-def _add_to_totals(sums: Table, transitions: DataFrame, totals: Totals, batch_id: int) -> None:
+def _updated_totals(sums: Table, transitions: DataFrame, totals: Totals) -> DataFrame:
     """Takes each touched row out of its old group and puts it into its new one."""
+    sign, measure = F.col("sign"), F.col("row")[totals.measure]
     steps = (
-        transitions.selectExpr("inline(array(struct(-1 AS sign, before AS row), struct(1 AS sign, after AS row)))")
+        transitions.selectExpr("stack(2, -1L, before, 1L, after) AS (sign, row)")
         .where("row IS NOT NULL AND row.deleted_ts IS NULL")
-        .selectExpr(
-            f"struct(row.{totals.group}) AS _group",
-            "bigint(sign) AS row_count",
-            f"bigint(if(row.{totals.measure} IS NULL, 0, sign)) AS value_count",
-            f"cast(sign * row.{totals.measure} AS {totals.sum_type}) AS value_sum",
+        .select(
+            # As a struct, the null group matches itself in joins.
+            F.struct(F.col("row")[totals.group].alias(totals.group)).alias("_group"),
+            sign.alias("row_count"),
+            F.when(measure.isNull(), 0).otherwise(sign).alias("value_count"),
+            (sign * measure).cast(totals.sum_type).alias("value_sum"),
         )
     )
     stored = sums.read(steps.schema).join(steps.select("_group").distinct(), "_group", "left_semi")
-    updated = (
+    value_sum = F.when(F.sum("value_count") > 0, F.sum("value_sum")).cast(totals.sum_type)
+    return (
         steps.unionByName(stored)
         .groupBy("_group")
-        .agg(*(F.sum(name).alias(name) for name in steps.columns[1:]))
-        .selectExpr(
-            "* EXCEPT (value_sum)",
-            "_group.*",
-            f"cast(if(value_count = 0, NULL, value_sum) AS {totals.sum_type}) AS value_sum",
-            f"row_count = 0 AS {REMOVED}",
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("value_count").alias("value_count"),
+            value_sum.alias("value_sum"),
         )
+        .select("_group.*", "*", (F.col("row_count") == 0).alias(REMOVED))
     )
-    sums.merge(updated, MergeRule(["_group"]), {"batch_id": batch_id})

@@ -1,12 +1,13 @@
 """Continuous replication from arriving PostgreSQL frames and MySQL events."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablesync.plans.mysql import GTID_COLUMN, route_events
+from tablesync.functions.positions import parse_binlog_position
+from tablesync.plans.mysql import load_batch, stage_events
 from tablesync.plans.postgres import FRAME, LogLoader
 from tablesync.plans.replicas import Replicas
-from tablesync.sinks.table import Table
 from tablesync.sources import binlog
 from tablesync.streaming.batches import start_batches
 
@@ -16,39 +17,40 @@ def stream_postgres(
 ) -> StreamingQuery:
     """Loads the missing snapshots, then applies frames that arrive in `seq` order, cut anywhere.
 
-    Each batch is first written to an inbox together with the frames after the last Commit, which is how
-    an open transaction waits for its end.
+    The frames after a batch's last Commit wait in a table and go in front of the next batch, which is how
+    an open transaction is held back until it ends.
     """
     replicas.load_snapshots(snapshot)
 
     def handle(batch: DataFrame, _: int) -> None:
-        loader, inbox = LogLoader(replicas), replicas.own_table("inbox")
-        waiting = inbox.read(FRAME)
-        inbox.replace(waiting.unionByName(batch.select(waiting.columns)).where(f"seq > {loader.settled_seq}"))
-        if extracted := loader.extract(inbox.read()):
-            loader.load(*extracted)
+        loader, waiting = LogLoader(replicas), replicas.own_table("waiting_frames")
+        held_back = waiting.read(FRAME)
+        available = held_back.unionByName(batch.select(held_back.columns))
+        if extracted := loader.extract(available):
+            loader.load(extracted)
+        waiting.replace(available.where(F.col("seq") > loader.position.settled_seq))
 
     return start_batches(frames, f"{replicas.folder}/checkpoint", handle, every)
 
 
-def stream_mysql(events: DataFrame, replicas: Replicas, after: int = 0, every: str | None = None) -> StreamingQuery:
-    """Loads row events that arrive in any order and any number of times, each exactly once.
+def stream_mysql(
+    events: DataFrame,
+    replicas: Replicas,
+    snapshot: DataFrame | None = None,
+    every: str | None = None,
+    start: str | None = None,
+) -> StreamingQuery:
+    """Loads the missing snapshots, then the row events after the position `start`, each exactly once.
 
-    A table itself is the record of what it holds: a batch is checked against the stored files that
-    overlap its positions, so there is no stream state that would grow without end.
+    Events may arrive in any order and any number of times. A batch is checked against the stored files that
+    overlap its positions, so there is no stream state that would grow without end. Tables that are created
+    while the stream runs are picked up, as histories.
     """
-    wanted = binlog.positioned(events, after).where(replicas.config.selection.predicate)
+    replicas.load_snapshots(snapshot)
+    selected = events.where(replicas.config.selection.predicate())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tables = route_events(replicas, batch)
-        if not tables:
-            return
-        low, high = min(own.first_lsn for own in tables), max(own.last_lsn for own in tables)
-
-        def unloaded(rows: DataFrame, table: Table) -> DataFrame:
-            stored = table.read("_lsn bigint").where(f"_lsn BETWEEN {low} AND {high}")
-            return rows.join(stored.selectExpr("_lsn AS lsn"), "lsn", "left_anti")
-
-        replicas.load_changes(tables, f"batch-{batch_id}", {}, unloaded, GTID_COLUMN)
+        load_batch(replicas, stage_events(replicas, batch), f"batch-{batch_id}")
 
+    wanted = binlog.positioned(selected, after=parse_binlog_position(start))
     return start_batches(wanted, f"{replicas.folder}/checkpoint", handle, every)

@@ -45,6 +45,12 @@ def state(record):
     return fallback if status is None else status
 
 
+def api_sync(folder):
+    stored = [*last_copies(github_taken(folder)), *jira_stored(folder, JIRA, LOOKUPS)]
+    for origin, records in grouped(stored, lambda record: (record.feed, record.sync_no)).items():
+        yield *origin, len(records)
+
+
 def github_sync(folder):
     for record in last_copies(github_taken(folder)):
         yield record.feed, record.key, record.sync_no, record.repo, state(record)

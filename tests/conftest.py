@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tablesync.operators.slices import MIN_ROWS_SETTING
 from tablesync.session import build_session
 from tests.rough_data import write_empty_copy, write_rough_copy
 
@@ -27,6 +28,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "6g",
+        # Tiny slices send small inputs down the paths that hot keys and long logs take.
+        MIN_ROWS_SETTING: "4",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tablesync-tests", "local[*]", settings)

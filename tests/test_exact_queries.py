@@ -30,6 +30,7 @@ BRUTE_FORCE = {
 SQL = {
     "cdc_merge": "merged_accounts",
     "snapshot_handoff": "accounts_by_origin",
+    "write_replace": "refreshed_accounts",
     "write_upsert": "upserted_accounts",
     "cdc_history": "account_history",
     "write_mode_switch": "accounts_after_mode_switches",
