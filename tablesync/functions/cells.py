@@ -28,16 +28,12 @@ def unchanged_columns() -> Column:
     return F.array_compact(F.transform("unchanged", lambda slot: F.get("column_names", slot)))
 
 
-def key_slots() -> Column:
-    """The positions of the `key_columns`."""
-    return F.transform("key_columns", lambda name: slot_of(name))
-
-
 def row_key(cells: ColumnOrName) -> Column:
-    """Joins the cells at `key_slots`; null if the table has no key or a key cell is null."""
-    width = F.array_size("key_slots")
-    parts = F.transform("key_slots", lambda slot: F.get(cells, slot))
-    single = F.when(width == 1, F.get(cells, F.get("key_slots", 0)))
+    """Joins the cells of the row's `key_columns`; null if the table has no key or a key cell is null."""
+    width = F.array_size("key_columns")
+    parts = F.transform("key_columns", lambda name: F.get(cells, slot_of(name)))
+    # Spark interprets lambdas, so the usual single key gets a branch without one.
+    single = F.when(width == 1, F.get(cells, slot_of(F.get("key_columns", 0))))
     return single.when((width > 1) & F.forall(parts, F.isnotnull), F.concat_ws(KEY_SEPARATOR, parts))
 
 

@@ -16,7 +16,7 @@ A *change row* concerns one key and has one image: `row_key`, `cells`, `unchange
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.cells import key_slots, row_key
+from tablesync.functions.cells import row_key
 from tablesync.operators.joins import skew_join
 from tablesync.sources.catalog import TABLE_ID, Catalog
 
@@ -43,9 +43,8 @@ def with_keys(changes: DataFrame, catalog: Catalog) -> DataFrame:
     """Adds `old_key` and `new_key`, the row keys of both images by the catalog's primary keys."""
     return (
         skew_join(changes, catalog.table_columns().drop("column_names"), TABLE_ID, "left")
-        .withColumn("key_slots", key_slots())
         .withColumns({"old_key": row_key("old_cells"), "new_key": row_key("new_cells")})
-        .drop("key_columns", "key_slots")
+        .drop("key_columns")
     )
 
 

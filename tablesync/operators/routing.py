@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablesync.functions.expressions import ColumnOrName
+from tablesync.functions.expressions import ColumnOrName, constant
 from tablesync.session import collect_metadata
 from tablesync.sinks.workspace import stage
 from tablesync.sources.catalog import TABLE_ID
@@ -43,6 +43,12 @@ class TableChanges:
     unchanged: list[str]
     has_unchanged_moves: bool
 
+    def named_rows(self) -> DataFrame:
+        """The rows with their layout's `column_names`, which would be wasteful to stage with each."""
+        names = {key: [column.column_name for column in columns] for key, columns in self.layouts.items()}
+        by_layout = constant(names, "map<string, array<string>>")
+        return self.rows.withColumn("column_names", F.try_element_at(by_layout, "layout_id"))
+
 
 @dataclass(frozen=True)
 class ChangeBatch:

@@ -15,7 +15,6 @@ from tablesync.functions.expressions import MIN_LONG, ColumnOrName, constant, co
 from tablesync.operators.merge import latest
 
 SLICE = "_slice"
-CARRIED = "_carried"
 
 # The Spark property for the number of rows below which cutting costs more than it saves.
 MIN_ROWS_SETTING = "spark.tablesync.minSliceRows"
@@ -23,6 +22,9 @@ MIN_ROWS_SETTING = "spark.tablesync.minSliceRows"
 _DEFAULT_MIN_ROWS = 10_000
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 32
+_MIN_SAMPLES = 1_024
+# Up to this many cuts are compared in generated code; more are searched in a constant array.
+_MAX_INLINE_CUTS = 32
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -34,8 +36,8 @@ def _coordinates(order: Sequence[ColumnOrName]) -> list[Column]:
     return [F.coalesce(part, F.lit(MIN_LONG)) for part in order]
 
 
-def _draw(rows: DataFrame, order: Sequence[ColumnOrName], size: int) -> tuple[list[list[int]], int]:
-    """Returns at most `size` evenly drawn points of the ordering, sorted, and the number of rows.
+def _draw(rows: DataFrame, order: Sequence[ColumnOrName], size: int) -> tuple[list[list[int]], list[int]]:
+    """Returns at most `size` evenly drawn points of the ordering, sorted, and the row count of each bucket.
 
     Each hash bucket yields its point with the lowest hash, so the sample's size is fixed in advance.
     """
@@ -46,14 +48,20 @@ def _draw(rows: DataFrame, order: Sequence[ColumnOrName], size: int) -> tuple[li
         F.count("*").alias("row_count"),
     )
     drawn = buckets.collect()
-    return sorted(bucket.point for bucket in drawn), sum(bucket.row_count for bucket in drawn)
+    return sorted(bucket.point for bucket in drawn), [bucket.row_count for bucket in drawn]
 
 
 @dataclass(frozen=True)
 class Slices:
-    """Cut points in an ordering by one or more integers, nulls first."""
+    """Cut points in an ordering by one or more integers, nulls first.
+
+    Attributes:
+        cuts: The first point of every slice but the lowest.
+        has_crowded_point: Whether half a slice of rows or more share one point, which no cut can divide.
+    """
 
     cuts: list[list[int]]
+    has_crowded_point: bool = False
 
     @classmethod
     def sample(
@@ -66,11 +74,12 @@ class Slices:
         if count < 2:
             return cls([])
         count = min(count, _MAX_SLICES)
-        points, row_count = _draw(rows, order, count * _SAMPLES_PER_SLICE)
-        count = min(count, max(1, row_count // min_slice_rows(rows.sparkSession)))
+        points, sizes = _draw(rows, order, max(count * _SAMPLES_PER_SLICE, _MIN_SAMPLES))
+        count = min(count, max(1, sum(sizes) // min_slice_rows(rows.sparkSession)))
         step = max(2, math.ceil(len(points) / count))
         frequency = Counter(point[0] for point in points)
-        return cls([cut for cut in points[step::step] if not only_hot or frequency[cut[0]] >= step])
+        cuts = [cut for cut in points[step::step] if not only_hot or frequency[cut[0]] >= step]
+        return cls(cuts, has_crowded_point=2 * count * max(sizes, default=0) > sum(sizes))
 
     @property
     def count(self) -> int:
@@ -81,22 +90,32 @@ class Slices:
         """The slice that holds a row, from 0."""
         if not self.cuts:
             return F.lit(0)
+        if len(order) == 1 and isinstance(order[0], str) and len(self.cuts) <= _MAX_INLINE_CUTS:
+            return F.expr(" + ".join(f"if({order[0]} >= {cut}L, 1, 0)" for (cut,) in self.cuts))
         cuts = constant(self.cuts, "array<array<bigint>>")
         return count_at_most(cuts, len(self.cuts), F.array(*_coordinates(order)))
 
+    def place(self, rows: DataFrame, position: str) -> DataFrame:
+        """Adds `_slice` to rows that one column orders."""
+        return rows.withColumn(SLICE, self.number(position))
+
+    def partition(self, placed: DataFrame) -> DataFrame:
+        """Gives every slice a task of its own."""
+        return placed.repartitionById(self.count, SLICE)
+
     def spread(self, marks: DataFrame, key: str, position: str) -> DataFrame:
         """Places each mark in every slice in which it can be the latest of its key.
 
         A window over one slice then sees all that it needs from earlier ones. This suits marks with few
-        keys, as it adds up to one row per key and slice. The copies have `_carried` set.
+        keys, as it adds up to one row per key and slice.
         """
-        placed = marks.withColumns({SLICE: self.number(position), CARRIED: F.lit(False)})
+        placed = self.place(marks, position)
         if not self.cuts:
             return placed
         reach = F.lead(SLICE, 1, self.count - 1).over(Window.partitionBy(key).orderBy(SLICE))
         copies = (
             latest(placed, [key, SLICE], [position])
-            .withColumns({"_reach": reach, CARRIED: F.lit(True)})
+            .withColumn("_reach", reach)
             .where(F.col("_reach") > F.col(SLICE))
             .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "_reach")))
         )

@@ -91,7 +91,7 @@ def complete_last_images(changes: TableChanges) -> DataFrame:
     to be traced. For a column that the changes never gave, the map `earlier_keys` names the stored row that
     has the value.
     """
-    rows, place = changes.rows.where("row_key IS NOT NULL"), F.struct(*CHANGE_ORDER).alias("place")
+    rows, place = changes.named_rows().where("row_key IS NOT NULL"), F.struct(*CHANGE_ORDER).alias("place")
     is_delete, nothing = F.col("op") == "D", null_of("string")
 
     def given(cell_text: Column, earlier_key: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.operators.history import ChangeColumns, deleted_ts
-from tablesync.operators.merge import REMOVED, MergeRule, latest
+from tablesync.operators.merge import REMOVED, MergeRule, latest, without_copies
 from tablesync.session import collect_metadata
 from tablesync.sinks.table import Table
 
@@ -63,7 +63,7 @@ def not_yet_stored(rows: DataFrame, table: Table, identity: list[str]) -> DataFr
 
     Only stored files that overlap the rows' positions are read, not the whole table.
     """
-    unique = rows.dropDuplicates(identity)
+    unique = without_copies(rows, identity)
     if not table.exists:
         return unique
     position = F.col(identity[0])
@@ -93,7 +93,7 @@ def load_changes(table: Table, changes: DataFrame, columns: ChangeColumns, write
         return
     stored_columns = [*columns.keys, *columns.order, deleted_ts(), *columns.values]
     if write_mode == WriteMode.APPEND_ONLY:
-        table.append(changes.dropDuplicates(columns.identity).select(stored_columns))
+        table.append(without_copies(changes, columns.identity).select(stored_columns))
     else:
         rows = changes.select(*stored_columns, (F.col("op") == "D").alias(REMOVED))
         table.merge(latest(rows, columns.keys, columns.order), MergeRule(columns.keys), reduced=True)

@@ -181,7 +181,7 @@ class Replicas:
                 return
             if changes.unchanged:
                 stamps.append(F.nullif(unchanged_columns(), F.array()).alias("_unchanged"))
-            self._write(name, types[name], changes.rows, stamps, state, self.config.fill_tombstones)
+            self._write(name, types[name], changes.named_rows(), stamps, state, self.config.fill_tombstones)
 
         def check() -> None:
             quarantine = self.own_table("quarantined_cells")

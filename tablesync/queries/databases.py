@@ -10,7 +10,7 @@ from tablesync.functions.positions import pg_position_text
 from tablesync.operators import reconcile
 from tablesync.operators.drift import schema_versions
 from tablesync.operators.evolve import union_all
-from tablesync.operators.merge import latest
+from tablesync.operators.merge import latest_with_count
 from tablesync.plans.loads import WriteMode
 from tablesync.plans.replicas import Replication
 from tablesync.plans.routes import route_report, write_routes
@@ -103,7 +103,7 @@ def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     keyed = _catalog(spark, folder, POSTGRES).keyed(mirror).where("row_key IS NOT NULL")
     row_text = F.array_join("cells", "|", _NULL_CELL).alias("row_text")
     rows = keyed.select("table_name", "row_key", "row_id", "load_no", row_text)
-    current = latest(rows, ["row_key", "table_name"], ["load_no", "row_id"], count_as="versions")
+    current = latest_with_count(rows, ["row_key", "table_name"], ["load_no", "row_id"], "versions")
     return current.select(*rows.columns, "versions")
 
 

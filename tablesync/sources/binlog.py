@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.expressions import ColumnOrName, case_of, constant
 from tablesync.functions.positions import binlog_position, in_range
 from tablesync.operators import drift
+from tablesync.operators.merge import without_copies
 from tablesync.session import collect_metadata
 from tablesync.sources.catalog import TABLE_ID
 from tablesync.sources.dialects import MYSQL_DEFAULT_DECIMAL, MYSQL_FIELD_TYPES, LogLayouts
@@ -51,7 +52,7 @@ def row_events(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
     The columns are computed first, so that the shuffle carries nothing else.
     """
-    return events.where(is_row_event()).select("lsn", *columns).dropDuplicates(["lsn"])
+    return without_copies(events.where(is_row_event()).select("lsn", *columns), ["lsn"])
 
 
 def row_changes(events: DataFrame) -> DataFrame:

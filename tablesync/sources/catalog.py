@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablesync.errors import SelectionError
-from tablesync.functions.cells import key_slots, row_key
+from tablesync.functions.cells import row_key
 from tablesync.functions.globs import Globs, matches_any
 from tablesync.operators.joins import skew_join
 from tablesync.session import collect_metadata
@@ -104,5 +104,5 @@ class Catalog:
 
     def keyed(self, images: DataFrame) -> DataFrame:
         """Adds `column_names` and `row_key` to exported rows, and drops those of unknown tables."""
-        tables = self.table_columns().select(*TABLE_ID, "column_names", key_slots().alias("key_slots"))
-        return skew_join(images, tables, TABLE_ID).withColumn("row_key", row_key("cells")).drop("key_slots")
+        described = skew_join(images, self.table_columns(), TABLE_ID)
+        return described.withColumn("row_key", row_key("cells")).drop("key_columns")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablesync.errors import ConfigurationError
 from tablesync.functions.expressions import constant, count_at_most, divide_whole
+from tablesync.operators.merge import without_copies
 from tablesync.operators.ordered import Following, Previous, join_as_of, sliced_window
 from tablesync.session import metadata_rows
 
@@ -57,7 +58,7 @@ def not_executed(events: DataFrame, executed: DataFrame, max_inline: int = MAX_I
     if len(ranges) <= max_inline:
         return events.where(~_is_in(ranges))
     starts = executed.selectExpr("server_uuid", "first_no AS txn_no", "bigint(NULL) AS lsn", "last_no")
-    joined = join_as_of(events.dropDuplicates(["lsn"]), starts, ["server_uuid"], ["txn_no", "lsn"], "last_no")
+    joined = join_as_of(without_copies(events, ["lsn"]), starts, ["server_uuid"], ["txn_no", "lsn"], "last_no")
     return joined.where("last_no IS NULL OR txn_no > last_no").drop("last_no")
 
 

@@ -100,11 +100,10 @@ def _control_fields() -> dict[str, Column]:
 
 
 def control_frames(frames: DataFrame) -> DataFrame:
-    """Decodes the well-formed Begin, Commit and Relation frames among tagged frames, once per `seq`."""
+    """Decodes the well-formed Begin, Commit and Relation frames among tagged frames."""
     is_relation = has_tag("R")
     return (
         frames.where(is_marker() | is_relation)
-        .distinct()
         .withColumns(_control_fields())
         .where(~is_relation | F.isnotnull("relation"))
         .withColumn("layout_id", F.when(is_relation, layout_id("relation_id", "relation")))
@@ -114,7 +113,7 @@ def control_frames(frames: DataFrame) -> DataFrame:
 
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Decodes every landed frame on its own. Frames that are bad or skipped stay, with a `defect`."""
-    decoded = with_images(tagged(frames.dropDuplicates(["seq"]))).withColumns(_control_fields())
+    decoded = with_images(tagged(frames.select("seq", "lsn", "payload").distinct())).withColumns(_control_fields())
     well_formed = F.col("well_formed") | F.isnotnull("relation") | is_marker()
     message_lsn = F.when(has_tag("B"), _integer(*_BEGIN_LSN)).when(has_tag("C"), _integer(*_COMMIT_LSN))
     first_marker = F.substring("payload", sum(_RELATION_ID) + 1, 1).cast("string")

@@ -10,25 +10,23 @@ After a reconnect the server sends transactions again. Of those with one commit
 
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablesync.functions.positions import in_range
 from tablesync.operators.evolve import union_all
 from tablesync.operators.joins import skew_join
-from tablesync.operators.merge import latest
+from tablesync.operators.merge import latest, without_copies
 from tablesync.operators.ordered import RunningTotal, Total, sliced_window
-from tablesync.operators.slices import CARRIED, SLICE, Slices
+from tablesync.operators.slices import SLICE, Slices, min_slice_rows
 from tablesync.session import collect_metadata, run_together, shuffle_partitions
-from tablesync.sinks.workspace import stage, stage_measured
+from tablesync.sinks.workspace import stage_measured
 from tablesync.sources import pgoutput
 from tablesync.sources.catalog import TABLE_ID
 from tablesync.sources.dialects import LogLayouts
 from tablesync.sources.pg_relations import distinct_layouts
 from tablesync.sources.pgoutput import CHANGE_TAGS, has_tag
 
-_SLICES_PER_PARTITION = 2
-
 
 class FrameLog:
     """A landed PostgreSQL log: `seq` (arrival order), `lsn` and `payload`. Rows may repeat.
@@ -42,9 +40,13 @@ class FrameLog:
         spark = frames.sparkSession
         self.frames = pgoutput.tagged(frames)
         self.is_selected = F.lit(True) if tables is None else tables
-        sample = partial(Slices.sample, frames, ["seq"], shuffle_partitions(spark) * _SLICES_PER_PARTITION)
-        stage_control = partial(stage, pgoutput.control_frames(self.frames), "control-frames")
-        self._slices, control = run_together(spark, [sample, stage_control])
+        sample = partial(Slices.sample, frames, ["seq"], shuffle_partitions(spark))
+        stage_control = partial(
+            stage_measured, pgoutput.control_frames(self.frames), "control-frames", begins=F.count("xid")
+        )
+        self._slices, (control, found) = run_together(spark, [sample, stage_control])
+        self._marker_slices = min(self._slices.count, found["begins"] // min_slice_rows(spark))
+        control = self._without_flood(control)
         self._markers = control.where(has_tag("BC")).select("seq", "lsn", "tag", "xid", "commit_ts")
         self._relations = control.where(has_tag("R"))
         if tables is not None:
@@ -57,11 +59,13 @@ class FrameLog:
 
     def transactions(self) -> DataFrame:
         """The complete transactions, resent ones included: a Begin whose next marker is a Commit."""
+        # No transaction spans a Begin, so slices that start at one need nothing from their neighbours.
+        slices = Slices.sample(self._markers.where(has_tag("B")), ["seq"], self._marker_slices)
         in_slice = Window.partitionBy(SLICE).orderBy("seq")
         return (
-            self._by_slice(self._slices.spread(self._markers, "tag", "seq"))
+            slices.partition(slices.place(self._markers, "seq"))
             .withColumn("begin", F.lag(F.struct("seq", "tag", "xid", "commit_ts")).over(in_slice))
-            .where(has_tag("C") & (F.col("begin.tag") == "B") & ~F.col(CARRIED))
+            .where("tag = 'C' AND begin.tag = 'B'")
             .selectExpr(
                 "begin.seq AS begin_seq",
                 "seq AS commit_seq",
@@ -77,21 +81,27 @@ class FrameLog:
         They get the columns of the one of `transactions` that holds them and, with `tables`, the
         `relation_seq`, table and layout of the Relation in force. Either is null where there is none.
         """
-        number = self._slices.number
-        parts = [frames.dropDuplicates(["seq"]).withColumn(SLICE, number("seq"))]
-        context = {}
+        slices = self._slices
+        parts = [slices.place(self._without_flood(frames), "seq")]
+        windows = {}
         if transactions is not None:
-            reach = F.explode(F.sequence(number("seq"), number("txn.commit_seq")))
-            marks = transactions.select(F.col("begin_seq").alias("seq"), F.struct("*").alias("txn"))
+            reach = F.explode(F.sequence(slices.number("seq"), slices.number("txn.commit_seq")))
+            marks = transactions.selectExpr("begin_seq AS seq", "struct(*) AS txn")
             parts.append(marks.withColumn(SLICE, reach))
-            context["txn"] = _last_mark("txn", SLICE)
+            windows["txn"] = _in_log_order(SLICE)
         if tables:
             described = F.struct(F.col("seq").alias("relation_seq"), "layout_id").alias("described")
             marks = self._relations.select("seq", "relation_id", described)
-            parts.append(self._slices.spread(marks, "relation_id", "seq"))
-            context["described"] = _last_mark("described", "relation_id", SLICE)
-
-        rows = self._by_slice(union_all(parts)).withColumns(context).where("tag IS NOT NULL")
+            parts.append(slices.spread(marks, "relation_id", "seq"))
+            windows["described"] = _in_log_order("relation_id", SLICE)
+
+        context = {name: _last_mark(name, window) for name, window in windows.items()}
+        frame_before = F.lag(F.expr("if(tag IS NULL, NULL, seq)")).over(next(iter(windows.values())))
+        rows = (
+            slices.partition(union_all(parts))
+            .withColumns({**context, "frame_before": frame_before})
+            .where("tag IS NOT NULL AND NOT seq <=> frame_before")
+        )
         if transactions is not None:
             rows = rows.withColumn("txn", F.expr("if(seq <= txn.commit_seq, txn, NULL)"))
         located = rows.select(*frames.columns, *(f"{name}.*" for name in context))
@@ -136,8 +146,9 @@ class FrameLog:
         ignored = sorted({row.relation_id for row in self._descriptions} - selected)
         return has_tag(CHANGE_TAGS) & F.col("relation_id").isin(ignored).eqNullSafe(True)
 
-    def _by_slice(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self._slices.count, SLICE)
+    def _without_flood(self, frames: DataFrame) -> DataFrame:
+        """The windows cope with copies of a frame. Only so many that they swamp a slice need a shuffle."""
+        return without_copies(frames, ["seq"]) if self._slices.has_crowded_point else frames
 
     def _counted_in(self, after: int | None, until: int | None) -> tuple[DataFrame, DataFrame]:
         """The counted transactions that commit in (`after`, `until`], and the frames in their stretch."""
@@ -152,10 +163,14 @@ class FrameLog:
         return located.where("commit_lsn IS NOT NULL AND relation_seq IS NOT NULL").where(self.is_selected)
 
 
-def _last_mark(name: str, *partition: str) -> Column:
-    """The latest mark at or before a frame. Marks have no tag, so they sort ahead of their own frame."""
-    so_far = Window.partitionBy(*partition).orderBy("seq", "tag").rowsBetween(Window.unboundedPreceding, 0)
-    return F.last(name, ignorenulls=True).over(so_far)
+def _in_log_order(*partition: str) -> WindowSpec:
+    """Marks have no tag, so they sort ahead of their own frame."""
+    return Window.partitionBy(*partition).orderBy("seq", "tag")
+
+
+def _last_mark(name: str, window: WindowSpec) -> Column:
+    """The latest mark at or before a frame."""
+    return F.last(name, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
 
 def counted(transactions: DataFrame) -> DataFrame:

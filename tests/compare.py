@@ -26,4 +26,4 @@ def run_duckdb(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()

@@ -18,14 +18,17 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "dataset" in metafunc.fixturenames:
-        metafunc.parametrize("dataset", metafunc.config.getoption("datasets").split(","), indirect=True, scope="session")
+        names = metafunc.config.getoption("datasets").split(",")
+        metafunc.parametrize("dataset", names, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from UTC shows up any expression that depends on the session's zone.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # The inputs are too small for the JVM's optimising compiler to pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # A zone far from UTC shows up any expression that depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "6g",
         # Tiny slices send small inputs down the paths that hot keys and long logs take.

@@ -1,6 +1,7 @@
 """Every query with an exact result, against its SQL or its brute-force version."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,6 +14,8 @@ from tests.brute_force import reports as plain_reports
 from tests.brute_force import syncs as plain_syncs
 from tests.compare import assert_same_rows, run_duckdb
 
+QUERIES_AT_ONCE = 4
+
 QUERIES = {
     name: function
     for module in (accounts, databases, feeds, mysql, postgres, reports, streams, syncs)
@@ -50,13 +53,23 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, dataset):
+    """Starts all selected queries at once: on small inputs a single one leaves most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {name: pool.submit(lambda query: query(spark, dataset).toArrow(), QUERIES[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_matches_sql(spark, dataset, name):
-    result, expected = QUERIES[name](spark, dataset), run_duckdb(equivalent_sql(SQL[name]), dataset)
-    assert result.columns == expected.column_names
+def test_matches_sql(results, dataset, name):
+    result, expected = results[name].result(), run_duckdb(equivalent_sql(SQL[name]), dataset)
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_matches_brute_force(spark, dataset, name):
-    assert_same_rows(QUERIES[name](spark, dataset), BRUTE_FORCE[name](dataset))
+def test_matches_brute_force(results, dataset, name):
+    assert_same_rows(results[name].result(), BRUTE_FORCE[name](dataset))
