@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.operators.cursors import fetch_outcomes
+from tablesync.operators.evolve import union_all
 from tablesync.operators.joins import skew_join
 from tablesync.operators.merge import latest
 from tablesync.sinks.workspace import stage
@@ -37,5 +38,7 @@ def attach_children(pages: DataFrame, api: Api, child_feed: str, *carried: Colum
     parents = latest(listed.select("parent_key", *COPY_ORDER, "carried"), _PARENT, COPY_ORDER)
     parents = parents.join(fetch_outcomes(fetched, _PARENT), _PARENT, "left")
     children = fetched.select(*_PARENT, record_key.alias("child_key")).dropna().distinct()
-    joined = skew_join(children, parents, _PARENT, "right")
+    # In an outer join Spark could not split the children of one parent over several tasks.
+    childless = parents.join(children.select(_PARENT).distinct(), _PARENT, "left_anti")
+    joined = union_all([skew_join(children, parents, _PARENT), childless])
     return joined.select(*_PARENT, "child_key", "carried.*", outcome.alias("outcome"))

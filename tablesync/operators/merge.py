@@ -63,13 +63,17 @@ def winners(loads: Sequence[DataFrame], rule: MergeRule) -> DataFrame:
     return _ranked_first(rows, rank, rule.keys, [*rule.order, _LOAD_NO]).drop(_LOAD_NO)
 
 
-def merge_loads(stored: DataFrame, loads: Sequence[DataFrame], rule: MergeRule) -> DataFrame:
+def merge_loads(
+    stored: DataFrame, loads: Sequence[DataFrame], rule: MergeRule, loads_are_small: bool = False
+) -> DataFrame:
     """Merges loads into stored rows. Keys that no load touches keep all their rows.
 
-    Stored rows only meet the loads' distinct keys, so they are not shuffled while Spark finds those keys
-    small enough to broadcast.
+    Stored rows only meet the loads' distinct keys. Pass `loads_are_small` after measuring the loads: their
+    keys are then broadcast, and untouched rows are not shuffled.
     """
     touched = union_all(load.select(rule.keys) for load in loads).distinct()
+    if loads_are_small:
+        touched = F.broadcast(touched)
     untouched = skew_join(stored, touched, rule.keys, "left_anti")
     rivals = [skew_join(stored, touched, rule.keys, "left_semi")] if rule.order else []
     return untouched.unionByName(winners([*rivals, *loads], rule)).select(*map(quote, stored.columns))

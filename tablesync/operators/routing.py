@@ -14,6 +14,9 @@ from tablesync.sources.dialects import LogLayouts
 
 ROUTE = "route"
 
+# Every task writes a file per table. With more tables than this, a shuffle is cheaper than so many files.
+_MAX_FILES_PER_TASK = 32
+
 
 def route_of(schema: ColumnOrName = "schema_name", table: ColumnOrName = "table_name") -> Column:
     """A folder name for a table that is safe on every file system."""
@@ -21,9 +24,13 @@ def route_of(schema: ColumnOrName = "schema_name", table: ColumnOrName = "table_
     return F.concat(F.lit("t"), F.md5(F.concat_ws(".", *names)))
 
 
-def route(rows: DataFrame, purpose: str) -> DataFrame:
-    """Stages rows with one folder per table."""
-    return stage(rows.withColumn(ROUTE, route_of()), purpose, partition_by=ROUTE)
+def route(rows: DataFrame, purpose: str, table_count: int) -> DataFrame:
+    """Stages the rows of about `table_count` tables with one folder each. Rows may bring their own `route`."""
+    routed = rows if ROUTE in rows.columns else rows.withColumn(ROUTE, route_of())
+    if table_count > _MAX_FILES_PER_TASK:
+        # Unlike a plain repartition, this still spreads a large table over many tasks.
+        routed = routed.hint("rebalance", ROUTE)
+    return stage(routed, purpose, partition_by=ROUTE)
 
 
 @dataclass(frozen=True)

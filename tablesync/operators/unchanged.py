@@ -12,7 +12,7 @@ from tablesync.operators.joins import skew_join
 from tablesync.operators.merge import latest
 from tablesync.operators.ordered import join_as_of
 from tablesync.operators.routing import TableChanges
-from tablesync.sinks.workspace import stage_measured
+from tablesync.sinks.workspace import stage, stage_measured
 from tablesync.sources.catalog import TABLE_ID
 
 # One column of one key, whose value passes from change to change.
@@ -25,7 +25,8 @@ def cells_of_unchanged_columns(changes: DataFrame) -> DataFrame:
     """Repeats change rows once per `column_name` of their table that is unchanged in any of them."""
     unsent = changes.where("size(unchanged) > 0")
     columns = unsent.select(*TABLE_ID, F.explode(unchanged_columns()).alias("column_name")).distinct()
-    return skew_join(changes, columns, TABLE_ID)
+    # Staged, the list has a known size, so the changes need not be shuffled to meet it.
+    return skew_join(changes, stage(columns, "columns"), TABLE_ID)
 
 
 def trace_unchanged(cells: DataFrame, only_moves: bool = False) -> DataFrame:
@@ -52,6 +53,7 @@ def trace_unchanged(cells: DataFrame, only_moves: bool = False) -> DataFrame:
     )
     answers = keyed.where(moved | ~is_open).withColumns({"holder": F.col("row_key"), "answer": answer})
     if only_moves:
+        questions = stage(questions, "moves")
         answers = skew_join(answers, questions.select("holder").distinct(), ["holder"], "left_semi")
 
     source = F.struct(

@@ -1,12 +1,14 @@
-"""Fetching one sync from the live GitHub and Jira APIs.
+"""Syncing from the live GitHub and Jira APIs.
 
-Each level's requests are a DataFrame derived from the level above and from the saved cursors. The result has
-the shape of the landed pages, so `tablesync.plans.sync` loads it as it is.
+Each level's requests are a DataFrame derived from the level above and from the saved cursors. The responses
+have the shape of the landed pages, so `tablesync.plans.sync` loads them as they are.
 """
 
 import time
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions import json_values as js
@@ -14,7 +16,10 @@ from tablesync.functions.expressions import divide_whole
 from tablesync.functions.times import EPOCH, MINUTE, iso_text, wall_time_text
 from tablesync.operators.cursors import CursorRule
 from tablesync.operators.evolve import union_all
+from tablesync.plans.feed_tables import FeedTables
+from tablesync.plans.sync import last_sync, saved_cursors, sync_github, sync_jira
 from tablesync.session import metadata_rows
+from tablesync.sinks.workspace import temporary_workspace
 from tablesync.sources import responses
 from tablesync.sources.feeds import GITHUB, JIRA
 from tablesync.sources.http import Client, fetch
@@ -45,6 +50,40 @@ ENDPOINTS = {
 _MINUTE_TEXT_LENGTH = len("yyyy-MM-dd HH:mm")
 
 
+def pull_github(
+    spark: SparkSession,
+    org: str,
+    client: Client,
+    destination: str,
+    *,
+    start_date: str = EPOCH,
+    lookback_days: int = 1,
+    base_url: str = GITHUB_URL,
+) -> FeedTables:
+    """Runs one sync of an organisation: fetches what is new, lands the responses and loads them."""
+    window = {"start_date": start_date, "lookback_days": lookback_days}
+    fetch_sync = partial(fetch_github, org, client, base_url=base_url, **window)
+    return sync_github(_land_next_sync(FeedTables(spark, destination, GITHUB), fetch_sync), destination, **window)
+
+
+def pull_jira(
+    spark: SparkSession, subdomain: str, client: Client, destination: str, *, start_date: str = EPOCH, zone: str = "UTC"
+) -> FeedTables:
+    """Runs one sync of a Jira site: fetches what is new, lands the responses and loads them."""
+    fetch_sync = partial(fetch_jira, subdomain, client, start_date=start_date, zone=zone)
+    pages = _land_next_sync(FeedTables(spark, destination, JIRA), fetch_sync)
+    return sync_jira(pages, destination, start_date=start_date)
+
+
+def _land_next_sync(tables: FeedTables, fetch_sync: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Adds a whole sync to the table `responses`, unless a stopped run has left one there to be loaded."""
+    landed, sync_no = tables.own_table("responses"), (last_sync(tables) or 0) + 1
+    if landed.state.get("last_sync") != sync_no:
+        with temporary_workspace(tables.spark):
+            landed.append(fetch_sync(saved_cursors(tables), sync_no), {"last_sync": sync_no})
+    return landed.read()
+
+
 def _requests(parents: DataFrame, base_url: str, feed: str, *path_columns: str, **params: Column) -> DataFrame:
     """One request per parent row, whose columns fill the path and the further query `params`."""
     path, fixed = ENDPOINTS[feed]

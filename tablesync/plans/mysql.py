@@ -18,6 +18,7 @@ from tablesync.sinks.table import Table
 from tablesync.sinks.workspace import temporary_workspace
 from tablesync.sources import binlog, gtid
 from tablesync.sources.dialects import MySql
+from tablesync.sources.snapshot import Snapshot
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ def replicate_mysql(
     destination: str,
     catalog: DataFrame,
     events: DataFrame,
-    snapshot: DataFrame | None = None,
+    snapshot: Snapshot | None = None,
     *,
     start: str | None = None,
     start_gtid_set: str | None = None,
@@ -44,7 +45,7 @@ def replicate_mysql(
         destination: The folder for the tables and the job's position.
         catalog: The source's columns and keys; see `tablesync.sources.landed`.
         events: The landed log.
-        snapshot: The export of the tables; only needed while one of them isn't loaded.
+        snapshot: The landed export or the running database; only read while a table isn't loaded.
         start: The position before the snapshot, such as `binlog.000003:157`.
         start_gtid_set: The executed set before the snapshot. With it the job resumes by transaction ids,
             which stay valid across a failover, and not by file and offset.
@@ -139,7 +140,8 @@ def _extract(replicas: Replicas, log: DataFrame, progress: Table) -> _Extract |
 def stage_events(replicas: Replicas, events: DataFrame) -> ChangeBatch:
     """Stages the change rows of positioned events by table."""
     rows = change_rows(binlog.row_changes(events), replicas.catalog)
-    stage_rows = partial(route, rows.drop("old_cells", "column_names", "changed_at", "event_kind"), "changes")
+    rows = rows.drop("old_cells", "column_names", "changed_at", "event_kind")
+    stage_rows = partial(route, rows, "changes", len(replicas.sources))
     routed, layouts = run_together(replicas.spark, [stage_rows, partial(binlog.layouts, events)])
     return split_by_table(routed, layouts)
 

@@ -26,7 +26,7 @@ from tablesync.sinks.table import Table, TableOptions, folder_name
 from tablesync.sinks.workspace import temporary_workspace
 from tablesync.sources.catalog import Catalog, Selection, is_table
 from tablesync.sources.dialects import Dialect, Hints
-from tablesync.sources.snapshot import as_change_rows, exported_rows, snapshot_types
+from tablesync.sources.snapshot import Snapshot, as_change_rows, export_of, snapshot_types
 
 logger = logging.getLogger(__name__)
 
@@ -129,7 +129,7 @@ class Replicas:
             for name in dict.fromkeys([*self.sources, *unlisted])
         )
 
-    def load_snapshots(self, snapshot: DataFrame | None) -> list[str]:
+    def load_snapshots(self, snapshot: Snapshot | None) -> list[str]:
         """Loads the tables whose snapshot hasn't been loaded before, and returns their names."""
         if not self.config.initial_snapshots:
             return []
@@ -155,9 +155,9 @@ class Replicas:
             rejects = self._rejects(routed, {name: types[name] for name in unchecked})
             quarantine.append(rejects, {"snapshots": checked + unchecked})
 
-        exported = exported_rows(snapshot, self.dialect.db_kind, self.config.schema, *types)
+        exported = export_of(snapshot, self.dialect.db_kind, [self.sources[name] for name in types])
         with temporary_workspace(self.spark):
-            routed = route(as_change_rows(exported, self.catalog), "snapshot")
+            routed = route(as_change_rows(exported, self.catalog), "snapshot", len(types))
             steps = [partial(load, name) for name in unloaded]
             run_together(self.spark, [check, *steps] if unchecked else steps)
         return unloaded

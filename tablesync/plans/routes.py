@@ -54,7 +54,7 @@ def write_routes(
         return RoutedTable(own.schema, own.name, types.names, table)
 
     with temporary_workspace(spark):
-        routed = route(rows.drop("column_names", "old_cells", "new_cells"), "changes")
+        routed = route(rows.drop("column_names", "old_cells", "new_cells"), "changes", len(layouts))
         return run_together(spark, [partial(write, own) for own in split_by_table(routed, layouts).tables])
 
 

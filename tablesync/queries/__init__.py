@@ -4,8 +4,26 @@ Each takes a session and the folder, runs the library with this project's schema
 returns a DataFrame. Tables that they write go to a new folder under `spark.checkpoint.dir`.
 """
 
+import inspect
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tablesync.queries import accounts, databases, feeds, mysql, postgres, reports, streams, syncs
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every job by name: the public functions of this package's modules."""
+    return {
+        name: function
+        for module in (postgres, mysql, databases, accounts, syncs, feeds, streams, reports)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def equivalent_sql(name: str) -> str:
     """Returns DuckDB SQL that states a query's result independently; the tests compare the two."""

@@ -92,7 +92,7 @@ def pgoutput_decode(spark: SparkSession, folder: str) -> DataFrame:
     is_decoded = F.isnull("defect")
     decoded = pgoutput.decode_frames(read_landed(spark, folder, "pg_frames")).select(
         "seq",
-        F.make_valid_utf8("tag").alias("tag"),
+        "tag",
         "xid",
         "message_lsn",
         "commit_ts",

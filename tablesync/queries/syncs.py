@@ -14,7 +14,7 @@ from tablesync.plans.sync import sync_github, sync_jira
 from tablesync.queries.common import public_names
 from tablesync.session import run_together
 from tablesync.sinks.workspace import fresh_folder
-from tablesync.sources.landed import read_landed
+from tablesync.sources.landed import read_jira_pages, read_landed
 
 
 def _github_table(spark: SparkSession, folder: str, feed: str, columns: str) -> DataFrame:
@@ -27,10 +27,6 @@ def _jira_table(spark: SparkSession, folder: str, feed: str, columns: str) -> Da
     return public_names(sync_jira(pages, fresh_folder(spark, "jira"), feeds=[feed]).read(feed, columns))
 
 
-def _all_jira_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return union_all(read_landed(spark, folder, name) for name in ("jira_pages", "jira_lookup_pages"))
-
-
 def api_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Loads both APIs as a schedule would: the backlog first, then the newest sync from the saved cursors.
 
@@ -45,7 +41,7 @@ def api_sync(spark: SparkSession, folder: str) -> DataFrame:
 
     steps = [
         partial(load_in_two_runs, sync_github, read_landed(spark, folder, "github_pages")),
-        partial(load_in_two_runs, sync_jira, _all_jira_pages(spark, folder)),
+        partial(load_in_two_runs, sync_jira, read_jira_pages(spark, folder)),
     ]
     stored = public_names(union_all(run_together(spark, steps)))
     return stored.groupBy("feed", "sync_no").agg(F.count("*").alias("record_count"))
@@ -109,7 +105,7 @@ def github_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def jira_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Syncs issues, changelogs and the three lookup tables, and lists every stored record with a label."""
-    stored = sync_jira(_all_jira_pages(spark, folder), fresh_folder(spark, "jira")).read_all(
+    stored = sync_jira(read_jira_pages(spark, folder), fresh_folder(spark, "jira")).read_all(
         "_record_key string, _sync_no int, _issue_id string, fields__summary string, displayName string, "
         "name string"
     )

@@ -30,6 +30,9 @@ FILE_FORMATS = {
     },
 }
 
+# The size of the files into which small appends are folded.
+_FILE_BYTES = 64 << 20
+
 
 @dataclass(frozen=True)
 class TableOptions:
@@ -41,12 +44,15 @@ class TableOptions:
         small_bytes: A merge rewrites a table below this size. For a larger one it writes only the load,
             which readers merge in.
         max_loads: How many such loads, or small appends, may pile up before they are rewritten as one.
+        broadcast_bytes: While such loads total less than this, readers broadcast their keys and so don't
+            shuffle the table.
     """
 
     file_format: str = "parquet"
     conflicts_to_text: bool = False
     small_bytes: int = 256 << 20
     max_loads: int = 16
+    broadcast_bytes: int = 32 << 20
 
     def __post_init__(self):
         if self.file_format not in FILE_FORMATS:
@@ -114,7 +120,7 @@ class Table:
             raise SelectionError(f"No table has been written at {self._folder.path}")
         if not self.exists:
             return no_rows(self.spark, schema)
-        rows = without_removed(self._stored(self.schema))
+        rows = without_removed(self._stored())
         return rows if schema is None else conform(rows, schema)
 
     def append(self, rows: DataFrame, state: dict | None = None) -> None:
@@ -125,7 +131,9 @@ class Table:
         base = self._manifest.base
         small = [part for part in base if part.size < self.options.small_bytes]
         if len(small) >= self.options.max_loads:
-            base = [*(part for part in base if part not in small), self._write(self._scan(small, schema))]
+            file_count = sum(part.size for part in small) // _FILE_BYTES + 1
+            folded = self._write(self._scan(small, schema).coalesce(file_count))
+            base = [*(part for part in base if part not in small), folded]
         self._commit(state, schema=schema.jsonValue(), base=[*base, self._write(rows)], keys_may_repeat=True)
 
     def replace(self, rows: DataFrame, state: dict | None = None) -> None:
@@ -133,25 +141,28 @@ class Table:
         part = self._write(rows)
         self._commit(state, schema=part.schema, base=[part], pending=[], keys_may_repeat=True)
 
-    def merge(self, rows: DataFrame, rule: MergeRule, state: dict | None = None, reduced=False) -> None:
+    def merge(self, rows: DataFrame, rule: MergeRule, state: dict | None = None, reduced: bool = False) -> None:
         """Lets the rows replace or remove the stored rows of their keys.
 
         `reduced` promises that the rows hold only each key's winner already, which can save a shuffle.
         """
         schema = self._evolved(rows)
         load = conform(rows, schema)
-        if self._can_defer(rule):
-            written = self._write(load if reduced else winners([load], rule))
-            parts = {"pending": [*self._manifest.pending, written]}
+        if self._manifest.pending and (self._is_small or self._manifest.rule != rule):
+            self.compact()
+        if self.exists and not self._is_small:
+            parts = {"pending": [*self._manifest.pending, self._write(load if reduced else winners([load], rule))]}
         else:
-            merged = load if reduced and not self.exists else self._merged(load, rule)
-            parts = {"base": [self._write(merged if rule.order else without_removed(merged))], "pending": []}
+            merged = load if reduced and not self.exists else self._merged(schema, [load], rule)
+            parts = {"base": [self._write_merged(merged, rule)]}
         self._commit(state, schema=schema.jsonValue(), rule=rule, **parts)
+        if len(self._manifest.pending) > self.options.max_loads:
+            self.compact()
 
     def compact(self) -> None:
         """Rewrites the table as one folder with the same rows."""
         if self.exists:
-            self._commit(None, base=[self._write(self._stored(self.schema))], pending=[])
+            self._commit(None, base=[self._write_merged(self._stored(), self._manifest.rule)], pending=[])
 
     def save_state(self, state: dict) -> None:
         """Saves state without touching the rows."""
@@ -167,28 +178,28 @@ class Table:
     def _is_small(self) -> bool:
         return sum(part.size for part in self._manifest.base) < self.options.small_bytes
 
-    def _can_defer(self, rule: MergeRule) -> bool:
-        pending = self._manifest.pending
-        has_room = len(pending) < self.options.max_loads and (not pending or self._manifest.rule == rule)
-        return self.exists and has_room and not self._is_small
-
-    def _merged(self, load: DataFrame, rule: MergeRule) -> DataFrame:
-        if not self.exists:
-            return winners([load], rule)
-        stored = self._stored(load.schema)
-        if self._is_small and not self._manifest.keys_may_repeat:
-            # No history rows need protecting, so one shuffle settles every key, without joins.
-            return winners([stored, load], rule)
-        return merge_loads(stored, [load], rule)
-
     def _evolved(self, rows: DataFrame) -> StructType:
         return evolve_schema(self.schema, rows.schema, self.options.conflicts_to_text)
 
-    def _stored(self, schema: StructType) -> DataFrame:
+    def _stored(self) -> DataFrame:
         """The rows with their tombstones."""
+        schema, pending, rule = self.schema, self._manifest.pending, self._manifest.rule
+        if not pending:
+            return self._scan(self._manifest.base, schema)
+        loads = [self._scan([part], schema) for part in pending]
+        if sum(part.size for part in pending) < self.options.broadcast_bytes:
+            return merge_loads(self._scan(self._manifest.base, schema), loads, rule, loads_are_small=True)
+        return self._merged(schema, loads, rule)
+
+    def _merged(self, schema: StructType, loads: list[DataFrame], rule: MergeRule) -> DataFrame:
+        """Merges loads of any size into the base folders."""
+        if not self.exists:
+            return winners(loads, rule)
         base = self._scan(self._manifest.base, schema)
-        pending = [self._scan([part], schema) for part in self._manifest.pending]
-        return merge_loads(base, pending, self._manifest.rule) if pending else base
+        if self._manifest.keys_may_repeat:
+            return merge_loads(base, loads, rule)
+        # No history rows need protecting, so one shuffle settles every key, without joins.
+        return winners([base, *loads], rule)
 
     def _scan(self, parts: list[_Part], schema: StructType) -> DataFrame:
         scans = []
@@ -203,6 +214,10 @@ class Table:
         rows.write.options(**FILE_FORMATS[file_format]).save(f"{self._folder.path}/{name}", file_format)
         return _Part(name, file_format, rows.schema.toNullable().jsonValue(), self._folder.size_of(name))
 
+    def _write_merged(self, rows: DataFrame, rule: MergeRule | None) -> _Part:
+        """Tombstones guard against late rows, which can only lose if the rule has an order."""
+        return self._write(rows if rule and rule.order else without_removed(rows))
+
     def _commit(self, state: dict | None, **changes) -> None:
         manifest = replace(self._manifest, state={**self.state, **(state or {})}, **changes)
         if not self._folder.publish_text(_manifest_name(self.version + 1), json.dumps(asdict(manifest))):

@@ -3,7 +3,7 @@
 The results have the shape of the landed catalog and snapshot, so the replication jobs take them as they are.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -15,7 +15,7 @@ from tablesync.operators.evolve import conform, union_all
 from tablesync.operators.slices import Slices
 from tablesync.session import run_together
 from tablesync.sinks.workspace import stage
-from tablesync.sources.catalog import Catalog, Selection, SourceTable
+from tablesync.sources.catalog import SourceTable
 from tablesync.sources.landed import SCHEMAS
 
 
@@ -126,13 +126,11 @@ class Database:
         )
         return stage(conform(described, SCHEMAS["source_catalog"]).fillna(0, ["key_no"]), "catalog")
 
-    def snapshot(self, catalog: DataFrame, selection: Selection) -> DataFrame:
-        """The export of all selected base tables. A job reads only those of them that it still lacks."""
-        tables = Catalog(catalog, self.flavor.db_kind).discover(selection)
-        return union_all(run_together(self.spark, [partial(self.export, table) for table in tables]))
+    def export(self, tables: Sequence[SourceTable]) -> DataFrame:
+        """The rows of some tables as text images."""
+        return union_all(run_together(self.spark, [partial(self._export_table, table) for table in tables]))
 
-    def export(self, table: SourceTable) -> DataFrame:
-        """One table's rows as text images."""
+    def _export_table(self, table: SourceTable) -> DataFrame:
         source = f"{self.flavor.name(table.schema)}.{self.flavor.name(table.name)}"
         part, predicates = self._parts(table, source)
         names = [f"c{number}" for number in range(len(table.columns))]
@@ -143,7 +141,6 @@ class Database:
             F.monotonically_increasing_id().alias("row_id"),
             F.array(*(F.col(name).cast("string") for name in names)).alias("cells"),
         )
-        # As constants of their own, the names let Spark drop this table's scan from a filtered export.
         labels = {"db_kind": self.flavor.db_kind, "schema_name": table.schema, "table_name": table.name}
         return images.select("row_id", *(F.lit(value).alias(name) for name, value in labels.items()), "cells")
 

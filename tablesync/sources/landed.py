@@ -39,9 +39,20 @@ SCHEMAS = {
 }
 
 
+def landed_path(folder: str, name: str) -> str:
+    """Where a landed table lies. It may be one file or a folder of files."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Reads `<folder>/<name>.parquet`, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """Reads a landed table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(landed_path(folder, name))
+
+
+def read_jira_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the responses of all five Jira feeds, which land in two tables."""
+    issues, lookups = read_landed(spark, folder, "jira_pages"), read_landed(spark, folder, "jira_lookup_pages")
+    return issues.unionByName(lookups, allowMissingColumns=True)
 
 
 def stream_landed(

@@ -117,13 +117,13 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     well_formed = F.col("well_formed") | F.isnotnull("relation") | is_marker()
     message_lsn = F.when(has_tag("B"), _integer(*_BEGIN_LSN)).when(has_tag("C"), _integer(*_COMMIT_LSN))
     first_marker = F.substring("payload", sum(_RELATION_ID) + 1, 1).cast("string")
-    return decoded.select(
-        "*",
-        "relation.*",
-        defect(well_formed).alias("defect"),
-        message_lsn.alias("message_lsn"),
-        F.when(F.isnotnull("old_cells"), first_marker).alias("old_kind"),
-    ).drop("well_formed", "relation")
+    details = {
+        "tag": F.make_valid_utf8("tag"),
+        "defect": defect(well_formed),
+        "message_lsn": message_lsn,
+        "old_kind": F.when(F.isnotnull("old_cells"), first_marker),
+    }
+    return decoded.withColumns(details).selectExpr("* EXCEPT (well_formed, relation)", "relation.*")
 
 
 def image_text(cells: str, unchanged: str) -> Column:

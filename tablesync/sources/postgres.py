@@ -27,6 +27,11 @@ from tablesync.sources.dialects import LogLayouts
 from tablesync.sources.pg_relations import distinct_layouts
 from tablesync.sources.pgoutput import CHANGE_TAGS, has_tag
 
+# What a change takes over from the Relation in force.
+_DESCRIPTION = """struct(
+    seq AS relation_seq, layout_id, relation.schema_name, relation.table_name,
+    relation.columns.column_name AS column_names)"""
+
 
 class FrameLog:
     """A landed PostgreSQL log: `seq` (arrival order), `lsn` and `payload`. Rows may repeat.
@@ -90,8 +95,7 @@ class FrameLog:
             parts.append(marks.withColumn(SLICE, reach))
             windows["txn"] = _in_log_order(SLICE)
         if tables:
-            described = F.struct(F.col("seq").alias("relation_seq"), "layout_id").alias("described")
-            marks = self._relations.select("seq", "relation_id", described)
+            marks = self._relations.selectExpr("seq", "relation_id", f"{_DESCRIPTION} AS described")
             parts.append(slices.spread(marks, "relation_id", "seq"))
             windows["described"] = _in_log_order("relation_id", SLICE)
 
@@ -104,12 +108,7 @@ class FrameLog:
         )
         if transactions is not None:
             rows = rows.withColumn("txn", F.expr("if(seq <= txn.commit_seq, txn, NULL)"))
-        located = rows.select(*frames.columns, *(f"{name}.*" for name in context))
-        if not tables:
-            return located
-        names = F.col("columns.column_name").alias("column_names")
-        layouts = distinct_layouts(self._relations).select("layout_id", *TABLE_ID, names)
-        return skew_join(located, layouts, ["layout_id"], "left")
+        return rows.select(*frames.columns, *(f"{name}.*" for name in context))
 
     def committed_changes(self, after: int | None = None, until: int | None = None) -> DataFrame:
         """The row changes of the counted transactions whose commit position lies in (`after`, `until`]."""

@@ -1,4 +1,6 @@
-"""Reads tables out of a landed export of text images."""
+"""Reads tables out of an export of text images."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +9,10 @@ from tablesync.functions.expressions import ColumnOrName
 from tablesync.operators.typed import TableTypes
 from tablesync.sources.catalog import Catalog, SourceTable, is_table
 from tablesync.sources.dialects import Dialect, Hints
+from tablesync.sources.jdbc import Database
+
+# Where the first rows of a replicated table come from: a landed export, or the running database.
+Snapshot = DataFrame | Database
 
 
 def exported_rows(snapshot: DataFrame, db_kind: str, schema: str, *tables: str) -> DataFrame:
@@ -14,6 +20,13 @@ def exported_rows(snapshot: DataFrame, db_kind: str, schema: str, *tables: str)
     return snapshot.where((F.col("db_kind") == db_kind) & is_table(schema, *tables))
 
 
+def export_of(snapshot: Snapshot, db_kind: str, tables: Sequence[SourceTable]) -> DataFrame:
+    """The text images of some tables of one schema. A database isn't asked for any others."""
+    if isinstance(snapshot, Database):
+        return snapshot.export(tables)
+    return exported_rows(snapshot, db_kind, tables[0].schema, *(table.name for table in tables))
+
+
 def snapshot_types(table: SourceTable, dialect: Dialect, hints: Hints | None = None) -> TableTypes:
     """The table's columns as the catalog types them, with hints laid over."""
     return TableTypes({table.name: dialect.with_hints(table.layout(dialect), hints)})

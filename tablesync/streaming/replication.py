@@ -9,11 +9,12 @@ from tablesync.plans.mysql import load_batch, stage_events
 from tablesync.plans.postgres import FRAME, LogLoader
 from tablesync.plans.replicas import Replicas
 from tablesync.sources import binlog
+from tablesync.sources.snapshot import Snapshot
 from tablesync.streaming.batches import start_batches
 
 
 def stream_postgres(
-    frames: DataFrame, replicas: Replicas, snapshot: DataFrame | None = None, every: str | None = None
+    frames: DataFrame, replicas: Replicas, snapshot: Snapshot | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Loads the missing snapshots, then applies frames that arrive in `seq` order, cut anywhere.
 
@@ -36,7 +37,7 @@ def stream_postgres(
 def stream_mysql(
     events: DataFrame,
     replicas: Replicas,
-    snapshot: DataFrame | None = None,
+    snapshot: Snapshot | None = None,
     every: str | None = None,
     start: str | None = None,
 ) -> StreamingQuery:

@@ -1,6 +1,8 @@
-"""Comparing results as multisets of rows."""
+"""Comparing results as multisets of rows, and looking at their plans."""
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -22,6 +24,12 @@ def assert_same_rows(actual, expected) -> None:
     assert not extra and not missing, f"{len(extra)} extra: {extra[:2]}\n{len(missing)} missing: {missing[:2]}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_duckdb(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):

@@ -1,10 +1,12 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tablesync.operators.slices import MIN_ROWS_SETTING
 from tablesync.session import build_session
+from tablesync.sinks.files import Folder
 from tests.rough_data import write_empty_copy, write_rough_copy
 
 
@@ -57,3 +59,22 @@ def dataset(request, data_root, tmp_path_factory) -> str:
     else:
         write_empty_copy(data_root / "sf0.001", folder)
     return str(folder)
+
+
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """A block in which the job dies after writing a table's files, just before they become that table."""
+    publish = Folder.publish_text
+
+    @contextmanager
+    def block(table: str):
+        def publish_or_die(folder, name, text):
+            if folder.path.endswith(table):
+                raise OSError("stopped by the test")
+            return publish(folder, name, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "publish_text", publish_or_die)
+            yield
+
+    return block

@@ -1,11 +1,10 @@
 """Every query with an exact result, against its SQL or its brute-force version."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tablesync.queries import accounts, databases, equivalent_sql, feeds, mysql, postgres, reports, streams, syncs
+from tablesync.queries import all_queries, equivalent_sql
 from tests.brute_force import databases as plain_databases
 from tests.brute_force import feeds as plain_feeds
 from tests.brute_force import mysql as plain_mysql
@@ -16,12 +15,7 @@ from tests.compare import assert_same_rows, run_duckdb
 
 QUERIES_AT_ONCE = 4
 
-QUERIES = {
-    name: function
-    for module in (accounts, databases, feeds, mysql, postgres, reports, streams, syncs)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = all_queries()
 
 BRUTE_FORCE = {
     name: getattr(module, name)
