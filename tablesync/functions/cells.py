@@ -23,9 +23,9 @@ def is_unchanged(name: Column | str) -> Column:
     return F.array_contains("unchanged", slot_of(name))
 
 
-def unchanged_columns() -> Column:
+def unchanged_columns(column_names: ColumnOrName = "column_names") -> Column:
     """The names of the image's unchanged cells, in column order."""
-    return F.array_compact(F.transform("unchanged", lambda slot: F.get("column_names", slot)))
+    return F.array_compact(F.transform("unchanged", lambda slot: F.get(column_names, slot)))
 
 
 def row_key(cells: ColumnOrName) -> Column:

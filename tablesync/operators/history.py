@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.expressions import null_of
 from tablesync.functions.times import instant, micros_of, utc_day
 from tablesync.operators.chains import find_roots
-from tablesync.operators.merge import latest, latest_with_count, without_copies
+from tablesync.operators.merge import latest, without_copies
 from tablesync.operators.ordered import Following, RunningTotal, join_as_of, sliced_window
 
 
@@ -104,13 +104,12 @@ def states_as_of(history: DataFrame, columns: ChangeColumns, moments: Sequence[s
 
 def daily_net_changes(snapshot: DataFrame, changes: DataFrame, columns: ChangeColumns) -> DataFrame:
     """Collapses each key's changes of one UTC day to a net insert, update or delete, or to nothing."""
-    history = entries(snapshot, without_copies(changes, columns.identity), columns).select(
-        *columns.identity,
-        utc_day("commit_ts").alias("commit_day"),
-        F.when(F.col("op") != "D", F.struct(*columns.values)).alias("state"),
-    )
-    days = latest_with_count(history, [*columns.keys, "commit_day"], columns.order, "change_count")
-    # After the aggregation even the hottest key has one row per day.
+    commit_day, day = utc_day("commit_ts").alias("commit_day"), [*columns.keys, "commit_day"]
+    state = F.when(F.col("op") != "D", F.struct(*columns.values)).alias("state")
+    history = entries(snapshot, changes, columns).select(*columns.identity, commit_day, state)
+    counts = changes.select(*columns.identity, commit_day).distinct().groupBy(day).count()
+    days = latest(history, day, columns.order).join(counts.withColumnRenamed("count", "change_count"), day, "left")
+    # By now even the hottest key has one row per day.
     before = F.lag("state").over(Window.partitionBy(*columns.keys).orderBy("commit_day"))
     net_op = F.when(F.isnull("before"), "I").when(F.isnull("state"), "D").otherwise("U").alias("net_op")
     return (

@@ -50,11 +50,10 @@ class TableChanges:
     unchanged: list[str]
     has_unchanged_moves: bool
 
-    def named_rows(self) -> DataFrame:
-        """The rows with their layout's `column_names`, which would be wasteful to stage with each."""
+    def column_names(self) -> Column:
+        """The names in a row's layout. They are looked up, since staging them with every row would be wasteful."""
         names = {key: [column.column_name for column in columns] for key, columns in self.layouts.items()}
-        by_layout = constant(names, "map<string, array<string>>")
-        return self.rows.withColumn("column_names", F.try_element_at(by_layout, "layout_id"))
+        return F.try_element_at(constant(names, "map<string, array<string>>"), "layout_id")
 
 
 @dataclass(frozen=True)

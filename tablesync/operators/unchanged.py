@@ -93,41 +93,50 @@ def complete_last_images(changes: TableChanges) -> DataFrame:
     to be traced. For a column that the changes never gave, the map `earlier_keys` names the stored row that
     has the value.
     """
-    rows, place = changes.named_rows().where("row_key IS NOT NULL"), F.struct(*CHANGE_ORDER).alias("place")
-    is_delete, nothing = F.col("op") == "D", null_of("string")
-
-    def given(cell_text: Column, earlier_key: Column) -> Column:
-        return F.struct(cell_text.alias("cell_text"), earlier_key.alias("earlier_key"))
-
-    def sent(name: str) -> Column:
-        return F.when(is_delete | ~is_unchanged(name), given(F.when(~is_delete, cell_named(name)), nothing))
-
-    def brought(name: str) -> Column:
-        return F.when(F.col("column_name") == name, F.struct("cell_text", "earlier_key"))
 
     def last(value: Column) -> Column:
-        return F.max_by(value, F.when(value.isNotNull(), F.col("place")))
+        return F.max_by(value, F.when(value.isNotNull(), F.struct(*CHANGE_ORDER)))
 
-    image = F.struct("*").alias("image")
-    parts = [rows.select("row_key", place, image, F.array(*map(sent, changes.unchanged)).alias("given"))]
-    if changes.has_unchanged_moves:
-        cells = rows.withColumn("column_name", F.explode(F.lit(changes.unchanged)))
-        moves = trace_unchanged(cells, only_moves=True)
-        parts.append(moves.select("row_key", place, F.array(*map(brought, changes.unchanged)).alias("given")))
+    def filled(cell: Column, name: Column) -> Column:
+        return F.coalesce(cell, F.col("given")[name]["cell_text"])
 
-    never_given = given(nothing, F.col("row_key"))
+    never_given = _given(null_of("string"), earlier_key=F.col("row_key"))
     values = (F.coalesce(last(F.get("given", slot)), never_given) for slot in range(len(changes.unchanged)))
     by_name = F.map_from_arrays(F.lit(changes.unchanged), F.array(*values))
-    completed = {
-        "cells": F.zip_with(
-            "cells", "column_names", lambda cell, name: F.coalesce(cell, F.col("given")[name]["cell_text"])
-        ),
-        "earlier_keys": F.transform_values("given", lambda _, value: value["earlier_key"]),
-    }
     return (
-        union_all(parts)
+        _images_and_given_values(changes)
         .groupBy("row_key")
         .agg(last(F.col("image")).alias("image"), by_name.alias("given"))
         .select("image.*", "given")
-        .withColumns(completed)
+        .withColumn("column_names", changes.column_names())
+        .withColumn("cells", F.zip_with("cells", "column_names", filled))
+        .withColumn("earlier_keys", F.transform_values("given", lambda _, value: value["earlier_key"]))
     )
+
+
+def _given(cell_text: Column, earlier_key: Column) -> Column:
+    """A column's value: its text, or else the key of the stored row that has it."""
+    return F.struct(cell_text.alias("cell_text"), earlier_key.alias("earlier_key"))
+
+
+def _images_and_given_values(changes: TableChanges) -> DataFrame:
+    """Each change row as `image`, and in `given` the value that it gives each of the `unchanged` columns, or null.
+
+    A key change has further rows, without image, for the values that it brings over from its old key.
+    """
+    rows = changes.rows.where("row_key IS NOT NULL").withColumn("column_names", changes.column_names())
+    place, is_delete = ["row_key", *CHANGE_ORDER], F.col("op") == "D"
+
+    def sent(name: str) -> Column:
+        value = _given(F.when(~is_delete, cell_named(name)), earlier_key=null_of("string"))
+        return F.when(is_delete | ~is_unchanged(name), value)
+
+    def brought(name: str) -> Column:
+        return F.when(F.col("column_name") == name, F.struct("cell_text", "earlier_key"))
+
+    image = F.struct(*changes.rows.columns).alias("image")
+    images = rows.select(*place, image, F.array(*map(sent, changes.unchanged)).alias("given"))
+    if not changes.has_unchanged_moves:
+        return images
+    moves = trace_unchanged(rows.withColumn("column_name", F.explode(F.lit(changes.unchanged))), only_moves=True)
+    return union_all([images, moves.select(*place, F.array(*map(brought, changes.unchanged)).alias("given"))])

@@ -180,8 +180,8 @@ class Replicas:
                 table.merge(_completed(changes, types[name], stamps, table), _BY_POSITION, state, reduced=True)
                 return
             if changes.unchanged:
-                stamps.append(F.nullif(unchanged_columns(), F.array()).alias("_unchanged"))
-            self._write(name, types[name], changes.named_rows(), stamps, state, self.config.fill_tombstones)
+                stamps.append(F.nullif(unchanged_columns(changes.column_names()), F.array()).alias("_unchanged"))
+            self._write(name, types[name], changes.rows, stamps, state, self.config.fill_tombstones)
 
         def check() -> None:
             quarantine = self.own_table("quarantined_cells")

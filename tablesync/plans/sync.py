@@ -15,7 +15,7 @@ from tablesync.operators.joins import skew_join
 from tablesync.plans.feed_tables import FeedTables
 from tablesync.session import run_together
 from tablesync.sinks.table import Table
-from tablesync.sinks.workspace import stage_measured, temporary_workspace
+from tablesync.sinks.workspace import stage, stage_measured, temporary_workspace
 from tablesync.sources import responses
 from tablesync.sources.feeds import GITHUB, JIRA, Api
 
@@ -89,7 +89,7 @@ def sync(pages: DataFrame, api: Api, tables: FeedTables, rule: CursorRule) -> No
         timeline, replaced = _stage_timeline(rows, api, tables, rule)
 
         def load_records() -> None:
-            taken = _taken(rows, timeline, api, rule, replaced).where(tables.api.has())
+            taken = _taken(rows, _due(rows, timeline, api, rule), tables.api, replaced)
             tables.write(tables.stage_latest(taken), replaced)
 
         write_errors = partial(_write_errors, rows, api, tables.own_table("errors"), state)
@@ -121,20 +121,22 @@ def _stage_timeline(
     return timeline, {name: sync_no for name, sync_no in fetched.items() if api[name].replaced}
 
 
-def _taken(
-    rows: DataFrame, timeline: DataFrame, api: Api, rule: CursorRule, replaced: dict[str, int]
-) -> DataFrame:
+def _due(rows: DataFrame, timeline: DataFrame, api: Api, rule: CursorRule) -> DataFrame:
+    """The keyed records that lie within their cursor's bound, or whose feed has no cursor."""
+    valid = timeline.where("NOT failed") if api.all_or_nothing else timeline
+    bounded = skew_join(rows.where("record_key IS NOT NULL"), valid, ["feed", *api.scope, "sync_no"])
+    return bounded.where(api.has(lambda feed: not feed.cursor) | rule.is_due()).select(rows.columns)
+
+
+def _taken(rows: DataFrame, due: DataFrame, api: Api, replaced: dict[str, int]) -> DataFrame:
     """The records that their syncs load: those that are due, their children, and whole replaced feeds."""
     keyed, feed_name = rows.where("record_key IS NOT NULL"), F.col("feed")
-    independent = keyed.where(api.has(lambda feed: not feed.parent and not feed.replaced))
-    valid = timeline.where("NOT failed") if api.all_or_nothing else timeline
-    due = skew_join(independent, valid, ["feed", *api.scope, "sync_no"])
-    due = due.where(api.has(lambda feed: not feed.cursor) | rule.is_due()).select(rows.columns)
-    parts = [due]
+    parts = [due.where(api.has(lambda feed: not feed.parent and not feed.replaced))]
     for child in (feed for feed in api.feeds if feed.parent):
         link = ["sync_no", child.parent_column]
         parents = due.where(feed_name == child.parent).select("sync_no", "record_key").toDF(*link).distinct()
-        parts.append(skew_join(keyed.where(feed_name == child.name), parents, link, "left_semi"))
+        # Staged, the parents' keys have a known size, which often spares the wide children a shuffle.
+        parts.append(skew_join(keyed.where(feed_name == child.name), stage(parents, "parents"), link, "left_semi"))
     if replaced:
         is_last_whole = feed_name.isin(*replaced) & (F.col("sync_no") == case_of(feed_name, replaced))
         parts.append(rows.where(is_last_whole & F.isnotnull("record")))

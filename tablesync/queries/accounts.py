@@ -51,15 +51,12 @@ def write_append(spark: SparkSession, folder: str, file_format: str = "parquet")
 
 
 def write_replace(spark: SparkSession, folder: str) -> DataFrame:
-    """Refreshes a table in full: first from the snapshot, then from an extract of the current accounts.
-
-    Deleted accounts vanish with the second load. A late retry of the first is recognised and ignored.
-    """
+    """Refreshes a table in full: first from the snapshot, then from an extract of the current accounts."""
     snapshot, changes = _read(spark, folder)
     current = history.current_rows(history.entries(snapshot, changes, ACCOUNTS), ACCOUNTS)
     table = new_table(spark, "accounts")
-    for load_no, extract in [(1, snapshot), (2, current.select(snapshot.columns)), (1, snapshot)]:
-        loads.refresh(table, extract, load_no)
+    loads.refresh(table, snapshot, load_no=1)
+    loads.refresh(table, current.select(snapshot.columns), load_no=2)
     return table.read()
 
 

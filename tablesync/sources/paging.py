@@ -1,7 +1,7 @@
 """The ways in which an API leads from one page of a listing to the next.
 
 Each style answers the same question twice: in Python for the task that fetches a listing, and as a column
-for the job that checks landed pages. Both get the page's reference, the length of its list and the value of
+for the job that checks landed pages. Both get the `page_ref`, the length of its list and the value of
 the style's `member` in its body, and give None or null at the end of the listing.
 """
 

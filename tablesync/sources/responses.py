@@ -42,23 +42,28 @@ def _in_body(name: str | None, data_type: str = "string") -> Column:
     return js.member("document", f"[0].{name}" if name else "[0]", data_type)
 
 
-def _items(api: Api) -> Column:
-    """The list of a good response; null for any other."""
-    lists = api.per_feed(lambda feed: _in_body(feed.list_member, "array<variant>"))
-    return F.when(js.is_whole_document("document"), lists)
-
+def _items(api: Api, element: str = "variant") -> Column:
+    """The list of a good response; null for any other.
 
-def _key(api: Api, record: ColumnOrName) -> Column:
-    return api.per_feed(lambda feed: js.member(record, feed.key))
+    Reading the elements as a struct of a few members is much cheaper than copying them out whole, and makes
+    those that aren't objects null.
+    """
+    lists = api.per_feed(lambda feed: _in_body(feed.list_member, f"array<{element}>"))
+    return F.when(js.is_whole_document("document"), lists)
 
 
 def _identified(rows: DataFrame, api: Api) -> DataFrame:
+    key = api.per_feed(lambda feed: js.member("record", feed.key))
     cursor_time = api.per_feed(lambda feed: js.member_time("record", feed.cursor) if feed.cursor else None)
-    return rows.withColumns({"record_key": _key(api, "record"), "cursor_time": cursor_time.cast("timestamp")})
+    return rows.withColumns({"record_key": key, "cursor_time": cursor_time.cast("timestamp")})
 
 
 def checked(pages: DataFrame, api: Api) -> DataFrame:
-    """Replaces each response's `body` by its list, `items`, if it is good, and else by its `problem`."""
+    """Replaces each response's `body` by its `problem`, which is null if the response is good."""
+    return _items_or_problem(pages, api, "struct<>").drop("items")
+
+
+def _items_or_problem(pages: DataFrame, api: Api, element: str) -> DataFrame:
     problem = (
         F.when(F.isnotnull("items"), None)
         .when(F.col("http_status") == NO_ANSWER, "no_answer")
@@ -66,7 +71,7 @@ def checked(pages: DataFrame, api: Api) -> DataFrame:
         .when(~js.is_whole_document("document"), "invalid_json")
         .otherwise("no_list")
     )
-    listed = _parsed(pages, api).withColumn("items", _items(api))
+    listed = _parsed(pages, api).withColumn("items", _items(api, element))
     return listed.withColumn("problem", problem).drop("document")
 
 
@@ -85,7 +90,7 @@ def keyed_records(pages: DataFrame, api: Api) -> DataFrame:
 def checked_records(pages: DataFrame, api: Api) -> DataFrame:
     """`checked` and `records` in one pass. A response without records stays, with a null `record`."""
     items = F.posexplode_outer("items").alias("list_index", "record")
-    listed = checked(pages, api).select("*", items).drop("items")
+    listed = _items_or_problem(pages, api, "variant").select("*", items).drop("items")
     return _identified(listed.withColumn("record", F.when(js.is_object("record"), F.col("record"))), api)
 
 
@@ -137,9 +142,9 @@ def walk_listings(pages: DataFrame, api: Api) -> DataFrame:
     """Follows each fetch from its first page and numbers the records reached.
 
     `complete` says whether the walk ended as its paging style demands, and not at a missing or repeated
-    page. Only page references are walked; no task holds a whole fetch.
+    page. Only the links between pages are walked; no task holds a whole fetch.
     """
-    usable = stage(latest(_page_contents(pages, api), PAGE, ["response_id"]), "pages")
+    usable = stage(latest(_page_contents(pages, api), ["fetch_id", "feed", "page_ref"], ["response_id"]), "pages")
     next_ref, count = F.col("next_ref"), F.size("record_keys")
     links = usable.select(
         F.struct(*PAGE).alias("node"),
@@ -167,9 +172,10 @@ def _page_contents(pages: DataFrame, api: Api) -> DataFrame:
     page_ref, count, pointer = F.col("page_ref"), F.size("items"), F.col("pointer")
     pointers = api.per_feed(lambda feed: _in_body(feed.paging.member) if feed.paging.member else None)
     next_ref = api.per_feed(lambda feed: feed.paging.following_column(page_ref, count, pointer))
-    keys = F.transform(F.filter("items", js.is_object), lambda record: _key(api, record))
+    keys = api.per_feed(lambda feed: F.array_compact("items")[feed.key])
+    key_members = ", ".join(sorted({f"{feed.key}: string" for feed in api.feeds}))
     # Generating the list keeps Spark from parsing the body again for the filter on it.
-    items = F.explode(F.array(_items(api))).alias("items")
+    items = F.explode(F.array(_items(api, f"struct<{key_members}>"))).alias("items")
     return (
         _parsed(pages.where(is_answered()), api)
         .select(*PAGE, "response_id", pointers.cast("string").alias("pointer"), items)

@@ -126,8 +126,8 @@ def committed(folder, wanted=None):
             names = [column[1] for column in relation.columns]
             old, new = tables.named(names, frame.message.old), tables.named(names, frame.message.new)
             place = {"seq": frame.seq, "lsn": frame.lsn, "commit_lsn": frame.commit_lsn, "time": frame.begin.time}
-            image = old if frame.tag == "D" else new
-            yield SimpleNamespace(table=relation.table, names=names, op=frame.tag, old=old, new=new, image=image, **place)
+            images = {"old": old, "new": new, "image": old if frame.tag == "D" else new}
+            yield SimpleNamespace(table=relation.table, names=names, op=frame.tag, **images, **place)
 
 
 def change_rows(folder, wanted=None, changes=None):

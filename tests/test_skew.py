@@ -54,7 +54,8 @@ def test_an_as_of_join_takes_the_last_version_strictly_before(spark):
     def last_version(key, at):
         return max((since for other, since, _ in versions if key and other == key and since < at), default=None)
 
-    left, right = metadata_rows(spark, facts, "key int, at int"), metadata_rows(spark, versions, "key int, at int, v int")
+    left = metadata_rows(spark, facts, "key int, at int")
+    right = metadata_rows(spark, versions, "key int, at int, v int")
     assert_same_rows(join_as_of(left, right, ["key"], ["at"], "v"), [(*fact, last_version(*fact)) for fact in facts])
 
 

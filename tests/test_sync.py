@@ -41,7 +41,7 @@ def test_the_lookback_catches_late_records_and_a_failure_holds_one_cursor_back(p
 
 def test_a_reloaded_parent_replaces_its_children_and_extends_its_table(pages, tmp_path):
     labels = [{"name": "bug"}, {"name": "bug"}, {"name": "ui"}]
-    pages.add(1, PULLS, [pull(number, 10, labels=labels, size=1, reviewers=["a"]) for number in (1, 2, 3)])
+    pages.add(1, PULLS, [pull(number, 10, labels=labels, size=1, assignees=["a"]) for number in (1, 2, 3)])
     sync_github(pages.read(), str(tmp_path))
 
     pages.add(2, PULLS, [pull(1, 11, labels=[{"name": "done"}], size="xl"), pull(2, 11, a={"b": {"c": {"d": 1}}})])
@@ -50,7 +50,7 @@ def test_a_reloaded_parent_replaces_its_children_and_extends_its_table(pages, tm
     assert_same_rows(records, [(1, "xl", None), (2, None, '{"d":1}'), (3, "1", None)])
     children = tables.read(PULLS, "_root_key int, _index int, name string", ("labels",))
     assert_same_rows(children, [(1, 0, "done"), (3, 0, "bug"), (3, 1, "bug"), (3, 2, "ui")])
-    assert_same_rows(tables.read(PULLS, "_root_key int, _value string", ("reviewers",)), [(3, "a")])
+    assert_same_rows(tables.read(PULLS, "_root_key int, _value string", ("assignees",)), [(3, "a")])
 
 
 @pytest.mark.parametrize("table", ["pull_requests__labels", "cursors"])

@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType
 from tablesync.errors import ConcurrentWriteError, SchemaConflictError, SelectionError
 from tablesync.operators.evolve import wider_type
 from tablesync.operators.merge import MergeRule
-from tablesync.plans.loads import append_loads
+from tablesync.plans.loads import append_loads, refresh
 from tablesync.queries.accounts import write_append
 from tablesync.session import metadata_rows
 from tablesync.sinks.files import Folder
@@ -107,6 +107,12 @@ def test_a_retried_load_adds_nothing(spark, tmp_path):
     assert table.read().count() == 6
 
 
+def test_a_late_retry_of_an_older_refresh_is_ignored(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    assert [refresh(table, spark.range(load_no), load_no) for load_no in (1, 2, 1)] == [True, True, False]
+    assert table.read().count() == 2
+
+
 @pytest.mark.parametrize(
     ("left", "right", "wider"),
     [
