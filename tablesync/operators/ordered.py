@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.expressions import ColumnOrName
 from tablesync.operators.evolve import union_all
-from tablesync.operators.slices import SLICE, Slices, min_slice_rows
+from tablesync.operators.slices import SLICE, Slices
 from tablesync.session import shuffle_partitions
 from tablesync.sinks.workspace import stage_measured
 
@@ -107,12 +107,12 @@ def sliced_window(
     The rows are shuffled once but read up to three times, so they are staged first. If they are cheap to
     read again, pass them, or any rows with the same keys and order, as `sample_from` instead.
     """
-    spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
-    count = shuffle_partitions(spark) * _SLICES_PER_PARTITION
+    key_hash, row_count = F.xxhash64(*keys), None
     if sample_from is None:
         rows, measured = stage_measured(rows, "window", row_count=F.count("*"))
-        sample_from, count = rows, min(count, measured["row_count"] // min_slice_rows(spark))
-    slices = Slices.sample(sample_from, [key_hash, *order], count, only_hot=True)
+        sample_from, row_count = rows, measured["row_count"]
+    count = shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
+    slices = Slices.sample(sample_from, [key_hash, *order], count, row_count, only_hot=True)
     if not slices.cuts:
         whole_key = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: function.over(whole_key) for name, function in columns.items()})

@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.expressions import MIN_LONG, ColumnOrName, constant, count_at_most
@@ -27,11 +27,6 @@ _MIN_SAMPLES = 1_024
 _MAX_INLINE_CUTS = 32
 
 
-def min_slice_rows(spark: SparkSession) -> int:
-    """The size of the smallest slice worth cutting."""
-    return int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
-
-
 def _coordinates(order: Sequence[ColumnOrName]) -> list[Column]:
     return [F.coalesce(part, F.lit(MIN_LONG)) for part in order]
 
@@ -65,17 +60,22 @@ class Slices:
 
     @classmethod
     def sample(
-        cls, rows: DataFrame, order: Sequence[ColumnOrName], count: int, only_hot: bool = False
+        cls,
+        rows: DataFrame,
+        order: Sequence[ColumnOrName],
+        count: int,
+        row_count: int | None = None,
+        only_hot: bool = False,
     ) -> "Slices":
-        """Finds cuts for up to `count` even slices.
+        """Finds cuts for up to `count` even slices. Knowing the `row_count`, even roughly, saves a job.
 
         With `only_hot`, cuts are kept only where the first order value alone fills a slice or more.
         """
+        min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
+        count = min(count, _MAX_SLICES, (rows.count() if row_count is None else row_count) // min_rows)
         if count < 2:
             return cls([])
-        count = min(count, _MAX_SLICES)
         points, sizes = _draw(rows, order, max(count * _SAMPLES_PER_SLICE, _MIN_SAMPLES))
-        count = min(count, max(1, sum(sizes) // min_slice_rows(rows.sparkSession)))
         step = max(2, math.ceil(len(points) / count))
         frequency = Counter(point[0] for point in points)
         cuts = [cut for cut in points[step::step] if not only_hot or frequency[cut[0]] >= step]

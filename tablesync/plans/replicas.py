@@ -12,11 +12,12 @@ from pyspark.sql.types import StructType
 
 from tablesync.errors import ConfigurationError, SelectionError
 from tablesync.functions.cells import unchanged_columns
+from tablesync.functions.expressions import null_of
 from tablesync.functions.globs import Globs
 from tablesync.functions.sql import quote
 from tablesync.operators.evolve import conform, union_all
 from tablesync.operators.joins import skew_join
-from tablesync.operators.merge import REMOVED, MergeRule, latest
+from tablesync.operators.merge import REMOVED, MergeRule
 from tablesync.operators.routing import ROUTE, ChangeBatch, TableChanges, route, route_of
 from tablesync.operators.typed import TableTypes, unfit_cells
 from tablesync.operators.unchanged import complete_last_images
@@ -254,19 +255,31 @@ def _completed(changes: TableChanges, types: TableTypes, stamps: list[Column], t
     if not names:
         return typed.drop("_earlier_keys")
 
-    values = F.when(F.col("_op") != "D", F.struct(*map(quote, names))).alias("_stored")
-    stored = table.read().select(F.col("_row_key").alias("_holder"), *_BY_POSITION.order, values)
-    holders = changes.rows.where("size(unchanged) > 0").selectExpr("previous_key AS _holder").distinct()
-    # After append-only runs a key has many stored rows.
-    current = latest(skew_join(stored, holders, ["_holder"], "left_semi"), ["_holder"], _BY_POSITION.order)
-
     def inherited(name: str) -> Column:
         was_given = F.col("_earlier_keys")[name].isNull()
         return F.when(was_given, F.col(quote(name))).otherwise(F.col("_stored")[name])
 
+    holders = changes.rows.where("size(unchanged) > 0").selectExpr("previous_key AS _holder").distinct()
     asking = typed.withColumn("_holder", F.coalesce(F.array_max(F.map_values("_earlier_keys")), "_row_key"))
     return (
-        skew_join(asking, current.select("_holder", "_stored"), ["_holder"], "left")
+        skew_join(asking, _stored_values(table, holders, names), ["_holder"], "left")
         .withColumns({name: inherited(name) for name in names})
         .drop("_earlier_keys", "_holder", "_stored")
     )
+
+
+def _stored_values(table: Table, holders: DataFrame, names: list[str]) -> DataFrame:
+    """For each row key in `_holder`, a struct `_stored` with the current values of some columns.
+
+    After append-only runs a key has many stored rows, and its last may itself have left a value out.
+    """
+    stored = table.read().withColumnRenamed("_row_key", "_holder")
+    left_out = F.col("_unchanged") if "_unchanged" in stored.columns else null_of("array<string>")
+
+    def last_given(name: str) -> Column:
+        is_given = ~F.array_contains(left_out, name).eqNullSafe(True)
+        value = F.when(F.col("_op") != "D", F.col(quote(name)))
+        return F.max_by(value, F.when(is_given, F.struct(*_BY_POSITION.order))).alias(name)
+
+    asked_for = skew_join(stored, holders, ["_holder"], "left_semi")
+    return asked_for.groupBy("_holder").agg(F.struct(*map(last_given, names)).alias("_stored"))

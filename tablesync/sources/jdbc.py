@@ -98,11 +98,15 @@ class Database:
         self.connections = connections
         self._options = {"fetchsize": "10000", **(options or {})}
 
+    def read(self, source: str, **partitioning) -> DataFrame:
+        """Reads a table or an aliased subquery; `partitioning` is that of `DataFrameReader.jdbc`."""
+        return self.spark.read.jdbc(self.url, source, properties=self._options, **partitioning)
+
     def catalog(self, schema: str) -> DataFrame:
         """The columns and primary keys of a schema's tables and views, from `information_schema`."""
 
         def view(name: str, *columns: str) -> DataFrame:
-            rows = self._read(f"information_schema.{name}").where(F.col("table_schema") == schema)
+            rows = self.read(f"information_schema.{name}").where(F.col("table_schema") == schema)
             return rows.selectExpr("table_name AS table_name", *columns)
 
         constraints = view("table_constraints", "constraint_name", "constraint_type")
@@ -137,7 +141,7 @@ class Database:
         cells = (self.flavor.cell(column.column_name, column.data_type) for column in table.columns)
         selected = ", ".join(f"{cell} AS {name}" for cell, name in zip(cells, names))
         query = f"(SELECT {part} AS part, {selected} FROM {source}) exported"
-        images = self._read(query, predicates=predicates).select(
+        images = self.read(query, predicates=predicates).select(
             F.monotonically_increasing_id().alias("row_id"),
             F.array(*(F.col(name).cast("string") for name in names)).alias("cells"),
         )
@@ -157,15 +161,12 @@ class Database:
             return part, [f"part = {number}" for number in range(self.connections)]
 
         key = self.flavor.name(table.key[0])
-        low, high = self._read(f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {source}) span").first()
+        low, high = self.read(f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {source}) span").first()
         cuts = []
         if low is not None:
             even_steps = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-            keys = self._read(f"(SELECT {key} AS part FROM {source}) every_key", column="part", **even_steps)
-            cuts = [cut for (cut,) in Slices.sample(keys, ["part"], self.connections).cuts]
+            keys = self.read(f"(SELECT {key} AS part FROM {source}) every_key", column="part", **even_steps)
+            cuts = [cut for (cut,) in Slices.sample(keys, ["part"], self.connections, high - low + 1).cuts]
         below = ["1 = 0", *(f"part < {cut}" for cut in cuts), "1 = 1"]
         first, *others = (f"NOT ({start}) AND {end}" for start, end in pairwise(below))
         return key, [f"{first} OR part IS NULL", *others]
-
-    def _read(self, source: str, **partitioning) -> DataFrame:
-        return self.spark.read.jdbc(self.url, source, properties=self._options, **partitioning)

@@ -18,7 +18,7 @@ from tablesync.operators.evolve import union_all
 from tablesync.operators.joins import skew_join
 from tablesync.operators.merge import latest, without_copies
 from tablesync.operators.ordered import RunningTotal, Total, sliced_window
-from tablesync.operators.slices import SLICE, Slices, min_slice_rows
+from tablesync.operators.slices import SLICE, Slices
 from tablesync.session import collect_metadata, run_together, shuffle_partitions
 from tablesync.sinks.workspace import stage_measured
 from tablesync.sources import pgoutput
@@ -50,7 +50,7 @@ class FrameLog:
             stage_measured, pgoutput.control_frames(self.frames), "control-frames", begins=F.count("xid")
         )
         self._slices, (control, found) = run_together(spark, [sample, stage_control])
-        self._marker_slices = min(self._slices.count, found["begins"] // min_slice_rows(spark))
+        self._begin_count = found["begins"]
         control = self._without_flood(control)
         self._markers = control.where(has_tag("BC")).select("seq", "lsn", "tag", "xid", "commit_ts")
         self._relations = control.where(has_tag("R"))
@@ -65,7 +65,7 @@ class FrameLog:
     def transactions(self) -> DataFrame:
         """The complete transactions, resent ones included: a Begin whose next marker is a Commit."""
         # No transaction spans a Begin, so slices that start at one need nothing from their neighbours.
-        slices = Slices.sample(self._markers.where(has_tag("B")), ["seq"], self._marker_slices)
+        slices = Slices.sample(self._markers.where(has_tag("B")), ["seq"], self._slices.count, self._begin_count)
         in_slice = Window.partitionBy(SLICE).orderBy("seq")
         return (
             slices.partition(slices.place(self._markers, "seq"))

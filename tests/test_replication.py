@@ -1,16 +1,19 @@
 """Replication run after run: write modes, restarts, schema changes and what cannot be loaded."""
 
 from datetime import date
+from statistics import median_low
 
 import pytest
 
 from tablesync.errors import ConfigurationError, SchemaConflictError, SelectionError
-from tablesync.plans.postgres import LogLoader
+from tablesync.plans.mysql import replicate_mysql
+from tablesync.plans.postgres import LogLoader, replicate_postgres
 from tablesync.plans.replicas import Replicas, Replication
 from tablesync.plans.snapshots import snapshot_schema
 from tablesync.sinks.table import TableOptions
 from tablesync.sources.dialects import Postgres
 from tablesync.sources.landed import read_landed
+from tests.brute_force import mysql, postgres
 from tests.brute_force.tables import UNCHANGED
 from tests.builders import SERVER, MySqlSource, PostgresSource, pg_change
 from tests.compare import assert_same_rows
@@ -109,6 +112,15 @@ def test_unchanged_cells_come_from_earlier_runs_and_keys(spark, tmp_path, option
     assert_same_rows(stored(source.replicate(table_options=options)), [(8, "ann@a.test"), (2, None), (3, None)])
 
 
+def test_unchanged_cells_survive_a_switch_from_history_to_merge(spark, tmp_path):
+    source = PostgresSource(spark, tmp_path, rows=[ANN])
+    source.update((1, None), (1, UNCHANGED))
+    history = stored(source.replicate(write_mode=APPEND), "email", "_unchanged[0]")
+    assert_same_rows(history, [("ann@a.test", None), (None, "email")])
+    source.update((1, None), (1, UNCHANGED))
+    assert_same_rows(stored(source.replicate(write_mode=MERGE)), [ANN])
+
+
 def test_open_and_resent_transactions_across_runs(spark, tmp_path):
     source = PostgresSource(spark, tmp_path)
     source.insert(ANN)
@@ -138,6 +150,27 @@ def test_a_transaction_that_lands_late_fills_its_hole_in_the_executed_set(spark,
     assert_same_rows(replicas.own_table("position").read("first_no bigint, last_no bigint"), [(1, 4)])
 
 
+def test_a_postgres_log_split_into_runs_gives_the_whole_history(spark, dataset, tmp_path):
+    inputs = [read_landed(spark, dataset, name) for name in ("source_catalog", "pg_frames", "snapshot_rows")]
+    middle = median_low(change.commit_lsn for change in postgres.committed(dataset))
+    config = Replication("shop", include=["buyers", "visits"], write_mode=APPEND)
+    for end in (f"{middle >> 32:X}/{middle % 2**32:X}", None):
+        replicas = replicate_postgres(config, str(tmp_path), *inputs, end=end)
+    expected = [row[:4] for row in postgres.pg_replicate_history(dataset) if row[0] in config.include]
+    assert_same_rows(replicas.read_all("_row_key string, _op string, _lsn bigint"), expected)
+
+
+@pytest.mark.parametrize("start_gtid_set", [None, ""], ids=["by-position", "by-transaction-ids"])
+def test_a_binary_log_split_into_runs_gives_the_whole_history(spark, dataset, tmp_path, start_gtid_set):
+    inputs = [read_landed(spark, dataset, name) for name in ("source_catalog", "binlog_events")]
+    middle = mysql.events(dataset)[len(mysql.events(dataset)) // 2]
+    config = Replication("fleet", include="trips", write_mode=APPEND, initial_snapshots=False)
+    for end in (f"{middle.log_file}:{middle.log_pos}", None):
+        replicas = replicate_mysql(config, str(tmp_path), *inputs, start_gtid_set=start_gtid_set, end=end)
+    expected = [(row.key, row.op, row.lsn) for row in mysql.change_rows(dataset) if row.table == mysql.TRIPS]
+    assert_same_rows(replicas.table("trips").read("_row_key string, _op string, _lsn bigint"), expected)
+
+
 def test_reset_starts_again_and_takes_new_hints(spark, tmp_path):
     source = PostgresSource(spark, tmp_path, rows=[ANN])
     source.insert(BOB)
