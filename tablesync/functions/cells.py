@@ -28,13 +28,18 @@ def unchanged_columns(column_names: ColumnOrName = "column_names") -> Column:
     return F.array_compact(F.transform("unchanged", lambda slot: F.get(column_names, slot)))
 
 
-def row_key(cells: ColumnOrName) -> Column:
+def row_key(cells: str) -> Column:
     """Joins the cells of the row's `key_columns`; null if the table has no key or a key cell is null."""
-    width = F.array_size("key_columns")
-    parts = F.transform("key_columns", lambda name: F.get(cells, slot_of(name)))
+
+    def cell(name: str) -> str:
+        return f"get({cells}, int(array_position(column_names, {name})) - 1)"
+
+    parts = f"transform(key_columns, _name -> {cell('_name')})"
     # Spark interprets lambdas, so the usual single key gets a branch without one.
-    single = F.when(width == 1, F.get(cells, slot_of(F.get("key_columns", 0))))
-    return single.when((width > 1) & F.forall(parts, F.isnotnull), F.concat_ws(KEY_SEPARATOR, parts))
+    return F.expr(f"""CASE
+        WHEN size(key_columns) = 1 THEN {cell("get(key_columns, 0)")}
+        WHEN size(key_columns) > 1 AND forall({parts}, _part -> _part IS NOT NULL)
+        THEN concat_ws('{KEY_SEPARATOR}', {parts}) END""")
 
 
 def sent_cells() -> Column:

@@ -14,11 +14,6 @@ MIN_LONG = -(1 << 63)
 MAX_LONG = (1 << 63) - 1
 
 
-def as_column(value: ColumnOrName) -> Column:
-    """The column of that name, or the column itself."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def null_of(data_type: DataType | str) -> Column:
     """A null that has a type, so that it can be written to a file."""
     return F.lit(None).cast(data_type)
@@ -38,12 +33,8 @@ def case_of(value: ColumnOrName, cases: Mapping[Any, Any], default: Any = None)
     """Picks the column or constant that `cases` gives for a value."""
     if not cases:
         return F.lit(default)
-    value = as_column(value)
-    (first, outcome), *others = cases.items()
-    result = F.when(value == first, outcome)
-    for case, outcome in others:
-        result = result.when(value == case, outcome)
-    return result if default is None else result.otherwise(default)
+    pairs = (F.lit(part) for pair in cases.items() for part in pair)
+    return F.call_function("decode", value, *pairs, F.lit(default))
 
 
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:

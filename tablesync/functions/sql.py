@@ -1,4 +1,10 @@
-"""Safe spelling of names and texts, for the few places that generate Spark SQL."""
+"""Safe spelling of names and texts in Spark SQL.
+
+A line of SQL reaches the JVM in one call where the same `Column` tree needs dozens, so expressions that are
+built for every table or column are written as SQL.
+"""
+
+from collections.abc import Iterable
 
 
 def quote(name: str) -> str:
@@ -11,3 +17,9 @@ def literal(text: str | None) -> str:
     if text is None:
         return "NULL"
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
+def is_one_of(value: str, texts: Iterable[str]) -> str:
+    """Spells the test whether a value is among some texts."""
+    listed = ", ".join(map(literal, texts))
+    return f"{value} IN ({listed})" if listed else "false"

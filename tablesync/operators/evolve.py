@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 
 from tablesync.errors import SchemaConflictError
 from tablesync.functions.column_types import MAX_DECIMAL_DIGITS
-from tablesync.functions.expressions import ColumnOrName, null_of
 from tablesync.functions.sql import quote
 
 # Decimal digits needed to hold every value of each integer type.
@@ -55,17 +54,14 @@ def evolve_schema(stored: T.StructType, load: T.StructType, conflicts_to_text: b
 def conform(rows: DataFrame, schema: T.StructType | str) -> DataFrame:
     """Gives rows exactly the columns of a schema. Absent columns and values that don't convert are null."""
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    wanted = [(field.name, field.dataType.simpleString()) for field in struct]
-    if rows.dtypes == wanted:
+    wanted, present = {field.name: field.dataType.simpleString() for field in struct}, rows.dtypes
+    if present == list(wanted.items()):
         return rows
-    present = dict(rows.dtypes)
-
-    def column(name: str, kind: str) -> ColumnOrName:
-        if name not in present:
-            return null_of(kind).alias(name)
-        return quote(name) if present[name] == kind else F.col(quote(name)).try_cast(kind).alias(name)
-
-    return rows.select([column(name, kind) for name, kind in wanted])
+    mistyped = [name for name, kind in present if wanted.get(name, kind) != kind]
+    casts = {name: F.col(quote(name)).try_cast(wanted[name]) for name in mistyped}
+    # Spark would take a column that is spelled in another case for the wanted one.
+    others = [name for name, _ in present if name not in wanted]
+    return rows.withColumns(casts).drop(*others).to(struct.toNullable())
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

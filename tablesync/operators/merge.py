@@ -83,4 +83,4 @@ def without_removed(rows: DataFrame) -> DataFrame:
     """Hides the tombstones of a merged table."""
     if REMOVED not in rows.columns:
         return rows
-    return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED)
+    return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablesync.functions.expressions import ColumnOrName, constant
+from tablesync.functions.expressions import constant
 from tablesync.session import collect_metadata
 from tablesync.sinks.workspace import stage
 from tablesync.sources.catalog import TABLE_ID
@@ -18,10 +18,9 @@ ROUTE = "route"
 _MAX_FILES_PER_TASK = 32
 
 
-def route_of(schema: ColumnOrName = "schema_name", table: ColumnOrName = "table_name") -> Column:
-    """A folder name for a table that is safe on every file system."""
-    names = (F.coalesce(F.hex(name), F.lit("-")) for name in (schema, table))
-    return F.concat(F.lit("t"), F.md5(F.concat_ws(".", *names)))
+def route_of(schema: str = "schema_name", table: str = "table_name") -> Column:
+    """A folder name that is safe on every file system, for the table that two SQL expressions name."""
+    return F.expr(f"'t' || md5(coalesce(hex({schema}), '-') || '.' || coalesce(hex({table}), '-'))")
 
 
 def route(rows: DataFrame, purpose: str, table_count: int) -> DataFrame:

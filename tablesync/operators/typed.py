@@ -4,14 +4,15 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import cache, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tablesync.errors import SelectionError
 from tablesync.functions.column_types import GEOJSON, ColumnType
-from tablesync.functions.expressions import ColumnOrName, case_of, constant
+from tablesync.functions.expressions import case_of
 from tablesync.functions.geometry import decode_geometry
+from tablesync.functions.sql import literal, quote
 from tablesync.operators.evolve import evolve_schema
 from tablesync.operators.joins import skew_join
 from tablesync.session import metadata_rows
@@ -33,14 +34,10 @@ class _SourceColumn:
         self.slots = [-1] * layout_count
         self.layouts_by_type: dict[ColumnType, list[int]] = defaultdict(list)
 
-    def value(self, fill_tombstones: bool) -> Column:
-        """The typed value, read as the row's own layout types it."""
-        value = F.expr(self._value_sql(fill_tombstones))
-        return decode_geometry(value)["geojson"] if GEOJSON in self.layouts_by_type else value
-
-    def is_unfit(self) -> Column:
+    @property
+    def is_unfit_sql(self) -> str:
         """Whether the cell has a text but no value."""
-        return F.expr(f"{self._cell_sql} IS NOT NULL AND {self._value_sql(False)} IS NULL")
+        return f"{self._cell_sql} IS NOT NULL AND {self.value_sql(fill_tombstones=False)} IS NULL"
 
     @property
     def _slot_sql(self) -> str:
@@ -52,7 +49,9 @@ class _SourceColumn:
     def _cell_sql(self) -> str:
         return f"get(cells, {self._slot_sql})"
 
-    def _value_sql(self, fill_tombstones: bool) -> str:
+    def value_sql(self, fill_tombstones: bool) -> str:
+        """The typed value, read as the row's own layout types it."""
+
         def read_as(kind: ColumnType) -> str:
             slot, cell = self._slot_sql, self._cell_sql
             if not fill_tombstones:
@@ -112,20 +111,23 @@ class TableTypes:
         """The names of all columns, in order of appearance."""
         return list(self._columns)
 
-    def convert(self, rows: DataFrame, *keep: ColumnOrName, fill_tombstones: bool = False) -> DataFrame:
-        """Returns the columns to `keep` and the typed ones. Null, missing and unfit cells are null.
+    def convert(self, rows: DataFrame, *keep: str, fill_tombstones: bool = False) -> DataFrame:
+        """Returns the SQL expressions to `keep` and the typed columns. Null, missing and unfit cells are null.
 
         With `fill_tombstones`, null cells of delete rows take their type's placeholder instead.
         """
         if len(self.layouts) > 1:
-            place = F.array_position(constant(list(self.layouts), "array<string>"), F.col("layout_id"))
-            rows = rows.withColumn(_LAYOUT_NO, place.cast("int") - 1)
-        values = (column.value(fill_tombstones).alias(name) for name, column in self._columns.items())
-        return rows.select(*keep, *values)
+            layout_ids = ", ".join(map(literal, self.layouts))
+            rows = rows.withColumn(_LAYOUT_NO, F.expr(f"int(array_position(array({layout_ids}), layout_id)) - 1"))
+        values = rows.selectExpr(*keep, *(column.value_sql(fill_tombstones) for column in self._columns.values()))
+        typed = values.toDF(*values.columns[: len(keep)], *self.names)
+        shapes = [name for name, column in self._columns.items() if GEOJSON in column.layouts_by_type]
+        return typed.withColumns({name: decode_geometry(F.col(quote(name)))["geojson"] for name in shapes})
 
-    def unfit_count(self) -> Column:
+    @property
+    def unfit_count_sql(self) -> str:
         """The number of a row's unfit cells, for `convert` to keep."""
-        return sum((column.is_unfit().cast("int") for column in self._columns.values()), F.lit(0))
+        return " + ".join(["0", *(f"int({column.is_unfit_sql})" for column in self._columns.values())])
 
 
 def unfit_cells(rows: DataFrame, tables: Iterable[TableTypes]) -> DataFrame:

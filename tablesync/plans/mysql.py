@@ -148,7 +148,7 @@ def stage_events(replicas: Replicas, events: DataFrame) -> ChangeBatch:
 
 def load_batch(replicas: Replicas, batch: ChangeBatch, load_id: str) -> None:
     """Loads staged events, each exactly once, however late or often it comes."""
-    replicas.load_changes(batch, load_id, _StoredEvents(batch), [F.col("gtid").alias("_gtid")])
+    replicas.load_changes(batch, load_id, _StoredEvents(batch), ["gtid AS _gtid"])
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from tablesync.errors import ConfigurationError, SelectionError
 from tablesync.functions.cells import unchanged_columns
 from tablesync.functions.expressions import null_of
 from tablesync.functions.globs import Globs
-from tablesync.functions.sql import quote
+from tablesync.functions.sql import literal, quote
 from tablesync.operators.evolve import conform, union_all
 from tablesync.operators.joins import skew_join
 from tablesync.operators.merge import REMOVED, MergeRule
@@ -33,6 +33,7 @@ logger = logging.getLogger(__name__)
 
 _BY_POSITION = MergeRule(["_row_key"], ["_lsn", "_seq"])
 _ROW_IDENTITY = ["row_key AS _row_key", "op AS _op", "lsn AS _lsn", "bigint(seq) AS _seq"]
+_IS_REMOVED = f"op = 'D' AS {REMOVED}"
 _QUARANTINE = (
     "table_name string, _row_key string, _op string, _lsn bigint, _seq bigint, reason string, "
     "column_name string, cell_text string"
@@ -126,7 +127,7 @@ class Replicas:
         schema = StructType.fromDDL(columns)
         unlisted = self.own_table("tables_outside_catalog").state.get("names", [])
         return union_all(
-            self.table(name).read(schema).select(F.lit(name).cast("string").alias("table_name"), "*")
+            self.table(name).read(schema).selectExpr(f"string({literal(name)}) AS table_name", "*")
             for name in dict.fromkeys([*self.sources, *unlisted])
         )
 
@@ -149,8 +150,8 @@ class Replicas:
         logger.info("Loading the snapshots of %s: %s", self.config.schema, ", ".join(types))
 
         def load(name: str) -> None:
-            rows = routed.where(F.col(ROUTE) == route_of(F.lit(self.config.schema), F.lit(name)))
-            self._write(name, types[name], rows, _stamps("snapshot"), {"snapshot_loaded": True})
+            rows = routed.where(F.col(ROUTE) == route_of(literal(self.config.schema), literal(name)))
+            self._write(self.table(name), name, types[name], rows, _stamps("snapshot"), {"snapshot_loaded": True})
 
         def check() -> None:
             rejects = self._rejects(routed, {name: types[name] for name in unchecked})
@@ -163,10 +164,8 @@ class Replicas:
             run_together(self.spark, [check, *steps] if unchecked else steps)
         return unloaded
 
-    def load_changes(
-        self, batch: ChangeBatch, load_id: str, guard: ReplayGuard, extra: Sequence[Column] = ()
-    ) -> None:
-        """Writes each table's change rows, with the `extra` columns beside the usual ones."""
+    def load_changes(self, batch: ChangeBatch, load_id: str, guard: ReplayGuard, extra: Sequence[str] = ()) -> None:
+        """Writes each table's change rows, with the `extra` SQL expressions beside the usual columns."""
         if not batch.tables:
             return
         logger.info("Loading %s into %d tables of %s", load_id, len(batch.tables), self.config.schema)
@@ -180,9 +179,11 @@ class Replicas:
             if changes.unchanged and self._merges(name):
                 table.merge(_completed(changes, types[name], stamps, table), _BY_POSITION, state, reduced=True)
                 return
+            rows = changes.rows
             if changes.unchanged:
-                stamps.append(F.nullif(unchanged_columns(changes.column_names()), F.array()).alias("_unchanged"))
-            self._write(name, types[name], changes.rows, stamps, state, self.config.fill_tombstones)
+                rows = rows.withColumn("_unchanged", F.nullif(unchanged_columns(changes.column_names()), F.array()))
+                stamps.append("_unchanged")
+            self._write(table, name, types[name], rows, stamps, state, self.config.fill_tombstones)
 
         def check() -> None:
             quarantine = self.own_table("quarantined_cells")
@@ -209,16 +210,16 @@ class Replicas:
 
     def _write(
         self,
+        table: Table,
         name: str | None,
         types: TableTypes,
         rows: DataFrame,
-        stamps: list[Column],
+        stamps: list[str],
         state: dict,
         fill_tombstones: bool = False,
     ) -> None:
-        table = self.table(name)
         if self._merges(name):
-            typed = types.convert(rows.where("row_key IS NOT NULL"), *stamps, _removed())
+            typed = types.convert(rows.where("row_key IS NOT NULL"), *stamps, _IS_REMOVED)
             table.merge(typed, _BY_POSITION, state)
             return
         if self.config.write_mode == WriteMode.MERGE and not table.exists:
@@ -234,23 +235,14 @@ class Replicas:
         return conform(union_all([unfit, keyless]).selectExpr("*", *_ROW_IDENTITY), _QUARANTINE)
 
 
-def _stamps(load_id: str) -> list[Column]:
-    return [
-        *map(F.expr, _ROW_IDENTITY),
-        F.col("deleted_ts").alias("_deleted_ts"),
-        F.lit(load_id).alias("_load_id"),
-        F.concat_ws("-", "op", "lsn", "seq").alias("_row_id"),
-    ]
-
-
-def _removed() -> Column:
-    return (F.col("op") == "D").alias(REMOVED)
+def _stamps(load_id: str) -> list[str]:
+    row_id = "concat_ws('-', op, lsn, seq) AS _row_id"
+    return [*_ROW_IDENTITY, "deleted_ts AS _deleted_ts", f"{literal(load_id)} AS _load_id", row_id]
 
 
-def _completed(changes: TableChanges, types: TableTypes, stamps: list[Column], table: Table) -> DataFrame:
+def _completed(changes: TableChanges, types: TableTypes, stamps: list[str], table: Table) -> DataFrame:
     """Types each key's last image, taking the cells that the load never gave from the stored rows."""
-    earlier_keys = F.col("earlier_keys").alias("_earlier_keys")
-    typed = types.convert(complete_last_images(changes), *stamps, _removed(), earlier_keys)
+    typed = types.convert(complete_last_images(changes), *stamps, _IS_REMOVED, "earlier_keys AS _earlier_keys")
     names = [name for name in changes.unchanged if name in table.schema.names]
     if not names:
         return typed.drop("_earlier_keys")

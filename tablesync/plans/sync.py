@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.expressions import case_of, null_of
+from tablesync.functions.sql import literal
 from tablesync.functions.times import EPOCH, MINUTE
 from tablesync.operators.cursors import CursorRule, cursor_timeline, fetch_outcomes
 from tablesync.operators.evolve import union_all
@@ -112,13 +113,12 @@ def _stage_timeline(
     if api.all_or_nothing:
         outcomes = outcomes.withColumn("failed", F.max("failed").over(Window.partitionBy("sync_no")))
     last_whole = {
-        feed.name: F.max(F.when((F.col("feed") == feed.name) & ~F.col("failed"), F.col("sync_no")))
+        feed.name: F.expr(f"max(if(feed = {literal(feed.name)} AND NOT failed, sync_no, NULL))")
         for feed in tables.api.feeds
     }
     timeline = cursor_timeline(outcomes, saved_cursors(tables), keys, rule)
     timeline, found = stage_measured(timeline, "cursors", **last_whole)
-    fetched = {name: sync_no for name, sync_no in found.items() if sync_no is not None}
-    return timeline, {name: sync_no for name, sync_no in fetched.items() if api[name].replaced}
+    return timeline, {name: sync_no for name, sync_no in found.items() if api[name].replaced and sync_no is not None}
 
 
 def _due(rows: DataFrame, timeline: DataFrame, api: Api, rule: CursorRule) -> DataFrame:

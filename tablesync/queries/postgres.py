@@ -30,6 +30,9 @@ INVOICES = ("shop", "invoices")
 BUYERS = ("shop", "buyers")
 INVOICE_HINTS = {"amount": "decimal(8,1)", "quantity": "double", "due": "text", "tags": "array<bigint>"}
 
+_FROM_SNAPSHOT = ["'snapshot' AS origin", "row_id AS origin_id"]
+_FROM_LOG = ["'log' AS origin", "seq AS origin_id"]
+
 
 def _catalog(spark: SparkSession, folder: str) -> Catalog:
     return Catalog(read_landed(spark, folder, "source_catalog"), POSTGRES.db_kind)
@@ -49,10 +52,6 @@ def _new_images(log: FrameLog) -> DataFrame:
     return changes.select("seq", "lsn", "layout_id", F.col("new_cells").alias("cells"))
 
 
-def _origin(name: str, id_column: str) -> list[Column]:
-    return [F.lit(name).alias("origin"), F.col(id_column).alias("origin_id")]
-
-
 def _replicate(spark: SparkSession, folder: str, config: Replication, **bounds: str | None) -> Replicas:
     catalog, frames = read_landed(spark, folder, "source_catalog"), read_landed(spark, folder, "pg_frames")
     snapshot = read_landed(spark, folder, "snapshot_rows") if config.initial_snapshots else None
@@ -153,7 +152,7 @@ def pg_typed_table(spark: SparkSession, folder: str) -> DataFrame:
     images, types = stage(_new_images(log), "invoices"), TableTypes.of_log(log.layouts, POSTGRES)
     save(unfit_cells(images, [types]).select("seq", "lsn", "column_name", "cell_text"), "unfit-cells")
     typed = conform(
-        types.convert(images, "seq", types.unfit_count().alias("unfit_count")),
+        types.convert(images, "seq", f"{types.unfit_count_sql} AS unfit_count"),
         "seq bigint, id bigint, buyer_id bigint, amount decimal(12,2), quantity bigint, rate double, "
         "weight string, settled boolean, due date, cutoff string, issued_at timestamp_ntz, details string, "
         "seal binary, tags string, updated_at timestamp, coupon string, channel string, unfit_count int",
@@ -206,8 +205,8 @@ def column_hints(spark: SparkSession, folder: str) -> DataFrame:
     invoices = _catalog(spark, folder).describe(*INVOICES)
     log_types = TableTypes.of_log(log.layouts, POSTGRES, INVOICE_HINTS)
     parts = [
-        read_snapshot(snapshot, invoices, POSTGRES, *_origin("snapshot", "row_id"), hints=INVOICE_HINTS),
-        log_types.convert(_new_images(log), *_origin("log", "seq")),
+        read_snapshot(snapshot, invoices, POSTGRES, *_FROM_SNAPSHOT, hints=INVOICE_HINTS),
+        log_types.convert(_new_images(log), *_FROM_LOG),
     ]
     columns = (
         "origin string, origin_id bigint, id bigint, amount decimal(8,1), quantity double, due string, "
@@ -225,11 +224,11 @@ def schema_evolve(spark: SparkSession, folder: str) -> DataFrame:
     """Appends the invoices' snapshot and one load per column list to a table that evolves with them."""
     snapshot, log = read_landed(spark, folder, "snapshot_rows"), _log(spark, folder, is_table(*INVOICES))
     invoices, table = _catalog(spark, folder).describe(*INVOICES), new_table(spark, "invoices")
-    table.append(read_snapshot(snapshot, invoices, POSTGRES, *_origin("snapshot", "row_id")))
+    table.append(read_snapshot(snapshot, invoices, POSTGRES, *_FROM_SNAPSHOT))
     images = stage(_new_images(log), "invoices", partition_by="layout_id")
     for layout_id, columns in log.layouts.items():
         types = TableTypes.of_log({layout_id: columns}, POSTGRES, known=invoices.layout(POSTGRES))
-        table.append(types.convert(images.where(F.col("layout_id") == layout_id), *_origin("log", "seq")))
+        table.append(types.convert(images.where(F.col("layout_id") == layout_id), *_FROM_LOG))
     return table.read(
         "origin string, origin_id bigint, id bigint, amount decimal(12,2), quantity bigint, coupon string, "
         "channel string"

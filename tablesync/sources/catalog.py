@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablesync.errors import SelectionError
 from tablesync.functions.cells import row_key
 from tablesync.functions.globs import Globs, matches_any
+from tablesync.functions.sql import is_one_of, literal
 from tablesync.operators.joins import skew_join
 from tablesync.session import collect_metadata
 from tablesync.sources.dialects import Dialect, Layout
@@ -19,7 +20,7 @@ IS_BASE_TABLE = "table_type = 'BASE TABLE'"
 
 def is_table(schema: str, *tables: str) -> Column:
     """The filter for the rows of some tables of one schema, by their exact names."""
-    return (F.col("schema_name") == schema) & F.col("table_name").isin(list(tables))
+    return F.expr(f"schema_name = {literal(schema)} AND {is_one_of('table_name', tables)}")
 
 
 @dataclass(frozen=True)
@@ -95,8 +96,8 @@ class Catalog:
         """One row per table with its `column_names` and `key_columns`, both in order."""
 
         def names_by(number: str) -> Column:
-            numbered = F.when(F.col(number) > 0, F.struct(number, "column_name"))
-            return F.sort_array(F.collect_list(numbered))["column_name"]
+            numbered = f"collect_list(struct({number}, column_name)) FILTER (WHERE {number} > 0)"
+            return F.expr(f"sort_array({numbered}).column_name")
 
         return self.columns.groupBy(*TABLE_ID).agg(
             names_by("column_no").alias("column_names"), names_by("key_no").alias("key_columns")

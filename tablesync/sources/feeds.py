@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablesync.errors import SelectionError
 from tablesync.functions.expressions import case_of
+from tablesync.functions.sql import is_one_of
 from tablesync.sources.paging import Offset, PageNumber, Paging, Token
 
 
@@ -65,7 +66,7 @@ class Api:
 
     def has(self, quality: Callable[[Feed], object] = bool) -> Column:
         """The filter for rows whose `feed` has some quality; by default, for all of this API's feeds."""
-        return F.col("feed").isin([feed.name for feed in self.feeds if quality(feed)])
+        return F.expr(is_one_of("feed", (feed.name for feed in self.feeds if quality(feed))))
 
     def per_feed(self, expression: Callable[[Feed], Column | None]) -> Column:
         """An expression that differs by the row's `feed`; null for feeds that have none."""

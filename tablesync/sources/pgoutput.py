@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tablesync.functions.sql import is_one_of
 from tablesync.operators.drift import layout_id
 from tablesync.sources import pg_payloads
 
@@ -30,13 +31,13 @@ _COMMIT_LSN, _COMMIT_TIME = (2, 8), (18, 8)
 
 def has_tag(tags: str) -> Column:
     """Whether a frame's tag is one of some letters."""
-    return F.col("tag").isin(list(tags))
+    return F.expr(is_one_of("tag", tags))
 
 
 def _integer(offset: int, width: int) -> Column:
-    value = F.conv(F.hex(F.substring("payload", offset + 1, width)), 16, -10).cast("bigint")
+    value = f"bigint(conv(hex(substring(payload, {offset + 1}, {width})), 16, -10))"
     spare_bits = 64 - 8 * width
-    return F.shiftright(F.shiftleft(value, spare_bits), spare_bits).cast("int") if spare_bits else value
+    return F.expr(f"int(shiftright(shiftleft({value}, {spare_bits}), {spare_bits}))" if spare_bits else value)
 
 
 def _time(offset: int, width: int) -> Column:
@@ -56,8 +57,8 @@ def first_byte() -> Column:
 
 def is_marker() -> Column:
     """Whether a frame is a Begin or Commit that reaches to the end of its last field."""
-    size = F.length("payload")
-    return (has_tag("B") & (size >= sum(_BEGIN_XID))) | (has_tag("C") & (size >= sum(_COMMIT_TIME)))
+    begin_size, commit_size = sum(_BEGIN_XID), sum(_COMMIT_TIME)
+    return F.expr(f"tag = 'B' AND length(payload) >= {begin_size} OR tag = 'C' AND length(payload) >= {commit_size}")
 
 
 def defect(well_formed: Column) -> Column:

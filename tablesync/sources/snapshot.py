@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.expressions import ColumnOrName
 from tablesync.operators.typed import TableTypes
 from tablesync.sources.catalog import Catalog, SourceTable, is_table
 from tablesync.sources.dialects import Dialect, Hints
@@ -33,7 +32,7 @@ def snapshot_types(table: SourceTable, dialect: Dialect, hints: Hints | None = N
 
 
 def read_snapshot(
-    snapshot: DataFrame, table: SourceTable, dialect: Dialect, *keep: ColumnOrName, hints: Hints | None = None
+    snapshot: DataFrame, table: SourceTable, dialect: Dialect, *keep: str, hints: Hints | None = None
 ) -> DataFrame:
     """Returns every exported row of a table as typed columns, after the columns to `keep`."""
     rows = exported_rows(snapshot, dialect.db_kind, table.schema, table.name)
