@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablesync.errors import ConfigurationError
 from tablesync.functions.expressions import ColumnOrName, divide_whole
 
 MILLISECOND = 1_000
@@ -20,7 +21,10 @@ _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z
 
 def micros_of(moment: str) -> int:
     """Converts an ISO 8601 date or time to Unix microseconds; one without an offset is in UTC."""
-    parsed = datetime.fromisoformat(moment)
+    try:
+        parsed = datetime.fromisoformat(moment)
+    except ValueError as error:
+        raise ConfigurationError(f"{moment!r} is not a date or time such as 2024-10-01T12:00:00Z") from error
     aware = parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
     return (aware - datetime.fromisoformat(EPOCH)) // timedelta(microseconds=1)
 

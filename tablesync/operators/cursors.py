@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.errors import ConfigurationError
-from tablesync.functions.times import DAY, EPOCH, floor_time, instant, shift_time
+from tablesync.functions.times import DAY, EPOCH, floor_time, instant, micros_of, shift_time
 from tablesync.operators.evolve import union_all
 from tablesync.operators.joins import skew_join
 from tablesync.sources.responses import COPY_ORDER
@@ -28,6 +28,7 @@ class CursorRule:
     resolution: int = 1
 
     def __post_init__(self):
+        micros_of(self.start_date)
         if self.lookback_days < 0:
             raise ConfigurationError("lookback_days must not be negative")
 

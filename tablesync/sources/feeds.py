@@ -116,4 +116,4 @@ JIRA = Api(
     all_or_nothing=True,
 )
 
-ALL_FEEDS = Api([*GITHUB.feeds, *JIRA.feeds])
+ALL_FEEDS = Api([*GITHUB.feeds, *JIRA.feeds], context=[*GITHUB.context, *JIRA.context])

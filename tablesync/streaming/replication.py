@@ -26,10 +26,13 @@ def stream_postgres(
     def handle(batch: DataFrame, _: int) -> None:
         loader, waiting = LogLoader(replicas), replicas.own_table("waiting_frames")
         held_back = waiting.read(FRAME)
-        available = held_back.unionByName(batch.select(held_back.columns))
+        arrived = batch.select(held_back.columns)
+        available = held_back.unionByName(arrived)
         if extracted := loader.extract(available):
             loader.load(extracted)
-        waiting.replace(available.where(F.col("seq") > loader.position.settled_seq))
+            waiting.replace(available.where(F.col("seq") > loader.position.settled_seq))
+        else:
+            waiting.append(arrived)
 
     return start_batches(frames, f"{replicas.folder}/checkpoint", handle, every)
 

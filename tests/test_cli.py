@@ -44,6 +44,7 @@ def test_a_query_shows_its_result(run, capsys):
     [
         ("postgres --landed {LANDED} --schema nowhere", "does not exist"),
         ("postgres --landed {LANDED} --schema shop --every 1 --end 0/1", "--end cannot"),
+        ("github --landed {LANDED} --start-date yesterday", "is not a date"),
         ("github --org example", SECRET_VARIABLE),
         ("jira --subdomain example", "--email"),
     ],
