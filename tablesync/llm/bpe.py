@@ -18,6 +18,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tablesync.llm.arrays import bounds_of, lists
 from tablesync.llm.corpus import ids_and_texts, map_texts
@@ -27,6 +29,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 # Bytes become the letters from U+0100 on, none of which means anything to sentencepiece.
 _BYTE_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
+_LETTER_BYTES = {ord(letter): byte for byte, letter in enumerate(_BYTE_LETTERS)}
+
 _MAX_REMEMBERED = 200_000
 _DECODED_ROWS = 256
 
@@ -58,6 +62,14 @@ def _as_letters(data: bytes) -> str:
     return data.decode("latin-1").translate(_BYTE_LETTERS)
 
 
+def _as_bytes(letters: str) -> bytes:
+    return letters.translate(_LETTER_BYTES).encode("latin-1")
+
+
+def _pieces(processor: SentencePieceProcessor) -> list[str]:
+    return processor.id_to_piece(list(range(processor.unk_id())))
+
+
 def _serialise_model(tokens: list[bytes]) -> bytes:
     """A BPE model with identity normalisation whose piece ids are the ranks; the unknown piece comes last."""
     spellings = (_as_letters(token).encode() for token in tokens)
@@ -74,6 +86,42 @@ def _serialise_model(tokens: list[bytes]) -> bytes:
     return b"".join(_message({_MODEL_PIECES: _message(piece)}) for piece in pieces) + settings
 
 
+class _Encoder:
+    """Encodes one task's texts. It remembers recent pre-tokens, as most of them occur again and again."""
+
+    def __init__(self, processor: SentencePieceProcessor, pattern: str):
+        self._processor = processor
+        self._fast_splitter, self._splitter = regex.compile(pattern), Split(Regex(pattern), "removed", invert=True)
+        self._remembered: dict[str, list[int]] = {}
+        # A pre-token that is in the vocabulary is one token, even if no chain of merges leads to it.
+        pieces = _pieces(processor)
+        merged = zip(pieces, processor.encode(pieces, num_threads=1))
+        self._unreachable = {piece: [rank] for rank, (piece, ids) in enumerate(merged) if ids != [rank]}
+
+    def encode_texts(self, texts: pa.RecordBatch) -> dict:
+        split = pa.array(map(self._split, texts["text"].tolist()), pa.list_(pa.string()))
+        pre_tokens = split.flatten().dictionary_encode()
+        ids = self._encode(pre_tokens.dictionary.to_numpy(zero_copy_only=False)).take(pre_tokens.indices)
+        bounds = ids.offsets.to_numpy()[split.offsets.to_numpy()]
+        return {"doc_id": texts["doc_id"], "token_ids": lists(bounds, ids.values)}
+
+    def _split(self, text: str) -> list[str]:
+        """`regex` knows newer letters than tiktoken does. Python holds those unprintable, so it never sees them."""
+        if text.replace("\n", " ").replace("\r", " ").replace("\t", " ").isprintable():
+            return self._fast_splitter.findall(text)
+        return [pre_token for pre_token, _ in self._splitter.pre_tokenize_str(text)]
+
+    def _encode(self, pre_tokens: np.ndarray) -> pa.ListArray:
+        if len(self._remembered) > _MAX_REMEMBERED:
+            self._remembered.clear()
+        if new := [pre_token for pre_token in pre_tokens if pre_token not in self._remembered]:
+            spelled = [_as_letters(pre_token.encode()) for pre_token in new]
+            merged = self._processor.encode(spelled, num_threads=1)
+            self._remembered.update(zip(new, map(self._unreachable.get, spelled, merged)))
+        ids = list(map(self._remembered.get, pre_tokens))
+        return lists(bounds_of(list(map(len, ids))), np.fromiter(chain.from_iterable(ids), np.int32))
+
+
 class Tokenizer:
     """Encodes and decodes DataFrames by a vocabulary: its tokens in rank order, and a split pattern."""
 
@@ -81,7 +129,7 @@ class Tokenizer:
         distinct = set(tokens) - {b""}
         if len(distinct) != len(tokens) or not distinct.issuperset(bytes([byte]) for byte in range(256)):
             raise ValueError("A vocabulary needs all 256 bytes, and no empty or repeated token")
-        self._model = _serialise_model(tokens)
+        self._processor = SentencePieceProcessor(model_proto=_serialise_model(tokens))
         self._pattern = pattern
 
     @classmethod
@@ -99,32 +147,12 @@ class Tokenizer:
         A null or empty text has no tokens. Texts and single words may have any length. Ids are only passed on,
         so they may be null or repeat. Other columns are ignored, and no rows give no rows.
         """
-        processor, splitter = SentencePieceProcessor(model_proto=self._model), regex.compile(self._pattern)
-        remembered: dict[str, list[int]] = {}
-
-        def encode_texts(texts: pa.RecordBatch) -> dict:
-            split = pa.array([splitter.findall(text) for text in texts["text"].tolist()], pa.list_(pa.string()))
-            pre_tokens = split.flatten().dictionary_encode()
-            distinct = pre_tokens.dictionary.to_numpy(zero_copy_only=False)
-            if len(remembered) > _MAX_REMEMBERED:
-                remembered.clear()
-            if new := [pre_token for pre_token in distinct if pre_token not in remembered]:
-                spelled = [_as_letters(pre_token.encode()) for pre_token in new]
-                remembered.update(zip(new, processor.encode(spelled, num_threads=1)))
-            known = [remembered[pre_token] for pre_token in distinct]
-            ids = lists(bounds_of(list(map(len, known))), np.fromiter(chain.from_iterable(known), np.int32))
-            ids = ids.take(pre_tokens.indices)
-            bounds = ids.offsets.to_numpy()[split.offsets.to_numpy()]
-            return {"doc_id": texts["doc_id"], "token_ids": lists(bounds, ids.values)}
-
-        return map_texts(ids_and_texts(documents), encode_texts, "doc_id long, token_ids array<int>")
+        encoder = _Encoder(self._processor, self._pattern)
+        return map_texts(ids_and_texts(documents), encoder.encode_texts, "doc_id long, token_ids array<int>")
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that a list of ids stands for. A null in or for the list gives null; an unknown id fails."""
-        processor = SentencePieceProcessor(model_proto=self._model)
-        to_bytes = {ord(letter): byte for byte, letter in enumerate(_BYTE_LETTERS)}
-        pieces = processor.id_to_piece(list(range(processor.unk_id())))
-        tokens = pa.array([piece.translate(to_bytes).encode("latin-1") for piece in pieces], pa.binary())
+        tokens = pa.array(map(_as_bytes, _pieces(self._processor)), pa.binary())
 
         def decode_rows(ids: pa.Array) -> pa.Array:
             bounds = pa.array(bounds_of(ids.value_lengths().fill_null(0).to_numpy()), pa.int32())

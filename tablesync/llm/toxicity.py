@@ -27,6 +27,7 @@ _STEM_LENGTHS = (5, 7)
 _FEATURE_BITS = 21
 # Keeps every probability away from 0 and 1.
 _MAX_LOGIT = 30.0
+_MIN_WEIGHT = 1e-3
 
 
 @dataclass(frozen=True)
@@ -38,13 +39,16 @@ class TrainingOptions:
             weighted to stand for all labelled documents.
         steps, learning_rate: Of the gradient descent (Adam).
         sparsity: The L1 penalty. A feature needs more evidence than this, in documents, to gain any weight.
+        dropout: The share of the vocabulary that each step hides. Otherwise the noisy-or is content with one
+            insult per document and never learns the others.
     """
 
     max_documents: int = 5_000
     max_bytes: int = 12 << 20
     steps: int = 120
     learning_rate: float = 0.3
-    sparsity: float = 1.0
+    sparsity: float = 0.3
+    dropout: float = 0.25
 
 
 @dataclass(frozen=True)
@@ -140,27 +144,27 @@ def _fit(bags: pa.Table, options: TrainingOptions) -> ToxicityModel:
     places = np.arange(1 + len(_STEM_LENGTHS))[:, None] * _FEATURE_BITS
     unpacked = words.dictionary.to_numpy() >> places & (1 << _FEATURE_BITS) - 1
     features, of_word = np.unique(unpacked, return_inverse=True)
+    random = np.random.default_rng(0)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        logits = parameters[-1] + np.add.reduceat(parameters[of_word].sum(axis=0)[codes], sentence_starts)
+        shown = random.random(len(words.dictionary)) >= options.dropout
+        logits = parameters[-1] + np.add.reduceat((shown * parameters[of_word].sum(axis=0))[codes], sentence_starts)
         sentence_scores, scores = _noisy_or(logits, document, len(bags))
         by_sentence = sentence_scores * (importance * np.where(toxic, 1 - 1 / scores, 1))[document]
-        by_word = np.bincount(codes, np.repeat(by_sentence, sentence_lengths))
+        by_word = shown * np.bincount(codes, np.repeat(by_sentence, sentence_lengths))
         by_feature = sum(np.bincount(kind, by_word, len(features)) for kind in of_word)
         return np.append(by_feature + options.sparsity, by_sentence.sum())
 
-    parameters, momentum, scale = np.zeros((3, len(features) + 1))
+    parameters, average, momentum, scale = np.zeros((4, len(features) + 1))
     parameters[-1] = np.log(importance[toxic].sum() / importance[document].sum())
     for step in range(1, options.steps + 1):
         slope = gradient(parameters)
         momentum, scale = 0.8 * momentum + 0.2 * slope, 0.95 * scale + 0.05 * slope**2
-        parameters -= options.learning_rate * momentum / (np.sqrt(scale / (1 - 0.95**step)) + _DAMPING)
+        parameters -= options.learning_rate * momentum / (np.sqrt(scale / (1 - 0.95**step)) + 1)
         parameters[:-1] = np.maximum(parameters[:-1], 0)
-    used = np.flatnonzero(parameters[:-1])
-    return ToxicityModel(features[used], parameters[used], float(parameters[-1]))
-
-
-_DAMPING = 1.0
+        average = 0.9 * average + 0.1 * parameters
+    used = np.flatnonzero(average[:-1] > _MIN_WEIGHT)
+    return ToxicityModel(features[used], average[used], float(average[-1]))
 
 
 def _score_texts(model: ToxicityModel, threshold: float, texts: pa.RecordBatch) -> dict:
