@@ -33,6 +33,7 @@ from tablesync.sources.snapshot import Snapshot
 from tablesync.streaming.replication import stream_mysql, stream_postgres
 
 SECRET_VARIABLE = "TABLESYNC_SECRET"
+_BUCKETS_HELP = "how many folders a merged table has; a load rewrites only those of its keys"
 
 logger = logging.getLogger("tablesync")
 
@@ -108,11 +109,9 @@ def _read(spark: SparkSession, args: Namespace) -> None:
     _deliver(Table(spark, args.table).read(), args.output)
 
 
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table as one folder, and print the folders that it no longer needs."""
-    table = Table(spark, args.table, TableOptions(args.file_format))
-    table.compact()
-    print(*table.unused_folders(), sep="\n")
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that a table no longer needs."""
+    print(*Table(spark, args.table).unused_folders(), sep="\n")
 
 
 def _replication(args: Namespace) -> Replication:
@@ -127,7 +126,7 @@ def _replication(args: Namespace) -> Replication:
         write_mode=WriteMode(args.write_mode),
         initial_snapshots=args.snapshots,
         reset=args.reset,
-        table_options=TableOptions(args.file_format),
+        table_options=TableOptions(args.file_format, buckets=args.buckets),
     )
 
 
@@ -211,9 +210,7 @@ def _parser() -> ArgumentParser:
     read.add_argument("table", help="the table's folder")
     read.add_argument("--output", help="a new folder for the rows; without it the first ones are shown")
 
-    compact = command("compact", _compact)
-    compact.add_argument("table", help="the table's folder")
-    compact.add_argument("--file-format", choices=FILE_FORMATS, default="parquet")
+    command("unused", _unused).add_argument("table", help="the table's folder")
     return parser
 
 
@@ -227,6 +224,7 @@ def _add_replication_options(parser: ArgumentParser, position: str) -> None:
     add("--hint", action="append", type=_hint, default=[], metavar="TABLE.COLUMN=TYPE", help="a type to use instead")
     add("--write-mode", choices=[mode.value for mode in WriteMode], default=WriteMode.MERGE)
     add("--file-format", choices=FILE_FORMATS, default="parquet")
+    add("--buckets", type=int, default=TableOptions.buckets, help=_BUCKETS_HELP)
     add("--no-snapshots", dest="snapshots", action="store_false", help="start every table empty")
     add("--reset", action="store_true", help="start again from empty tables; the old ones stay in place")
     add("--start", help=f"the log position after which to start, such as {position}")

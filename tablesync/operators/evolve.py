@@ -64,6 +64,20 @@ def conform(rows: DataFrame, schema: T.StructType | str) -> DataFrame:
     return rows.withColumns(casts).drop(*others).to(struct.toNullable())
 
 
+def widen(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Gives rows the schema that their table has evolved to.
+
+    A decimal that becomes text loses its trailing zeros, so the text doesn't depend on what the column was
+    widened to in between.
+    """
+    texts = {
+        field.name: F.regexp_replace(F.col(quote(field.name)).try_cast("string"), r"\.?0+$", "")
+        for field in rows.schema
+        if getattr(field.dataType, "scale", 0) and schema[field.name].dataType == T.StringType()
+    }
+    return conform(rows.withColumns(texts) if texts else rows, schema)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Unites DataFrames by column name; columns that a part lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

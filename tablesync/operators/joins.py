@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+from tablesync.functions.names import spare_name
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,6 +19,6 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     left_types, right_types = dict(rows.dtypes), dict(lookup.dtypes)
     if unlike := [key for key in keys if left_types[key] != right_types[key]]:
         raise TypeError(f"Join keys must have the same type on both sides to hash alike: {unlike}")
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn(_KEY_HASH, key_hash), lookup.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+    name, key_hash = spare_name(rows, "_key_hash", lookup), F.xxhash64(*keys)
+    left, right = rows.withColumn(name, key_hash), lookup.withColumn(name, key_hash)
+    return left.join(right, [name, *keys], how).drop(name)

@@ -7,18 +7,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.expressions import ColumnOrName
+from tablesync.functions.names import spare_name
 from tablesync.functions.sql import quote
 from tablesync.operators.evolve import union_all
-from tablesync.operators.joins import skew_join
 
 REMOVED = "_removed"
-_LOAD_NO = "_load_no"
 
 
 def _ranked_first(rows: DataFrame, rank: Column, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Spark applies a rank limit before the shuffle too, so a hot key sends only each task's winners."""
     highest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    return rows.withColumn("_rank", rank.over(highest_first)).where("_rank = 1").drop("_rank")
+    name = spare_name(rows, "_rank")
+    return rows.withColumn(name, rank.over(highest_first)).where(f"{name} = 1").drop(name)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -58,25 +58,21 @@ class MergeRule:
 
 def winners(loads: Sequence[DataFrame], rule: MergeRule) -> DataFrame:
     """Reduces loads, oldest first, to the winning rows of every key, removals included."""
-    rows = union_all(load.withColumn(_LOAD_NO, F.lit(number)) for number, load in enumerate(loads))
+    load_no = spare_name(loads[0], "_load_no", *loads[1:])
+    rows = union_all(load.withColumn(load_no, F.lit(number)) for number, load in enumerate(loads))
     rank = F.rank() if rule.whole_groups else F.row_number()
-    return _ranked_first(rows, rank, rule.keys, [*rule.order, _LOAD_NO]).drop(_LOAD_NO)
+    return _ranked_first(rows, rank, rule.keys, [*rule.order, load_no]).drop(load_no)
 
 
-def merge_loads(
-    stored: DataFrame, loads: Sequence[DataFrame], rule: MergeRule, loads_are_small: bool = False
-) -> DataFrame:
-    """Merges loads into stored rows. Keys that no load touches keep all their rows.
+def merge_load(stored: DataFrame, load: DataFrame, rule: MergeRule) -> DataFrame:
+    """Merges the staged `winners` of a load into stored rows. Keys that it doesn't touch keep all their rows.
 
-    Stored rows only meet the loads' distinct keys. Pass `loads_are_small` after measuring the loads: their
-    keys are then broadcast, and untouched rows are not shuffled.
+    Stored rows only meet the load's keys, which Spark broadcasts if it has measured them small.
     """
-    touched = union_all(load.select(rule.keys) for load in loads).distinct()
-    if loads_are_small:
-        touched = F.broadcast(touched)
-    untouched = skew_join(stored, touched, rule.keys, "left_anti")
-    rivals = [skew_join(stored, touched, rule.keys, "left_semi")] if rule.order else []
-    return untouched.unionByName(winners([*rivals, *loads], rule)).select(*map(quote, stored.columns))
+    touched = load.select(rule.keys)
+    if rule.order:
+        load = winners([stored.join(touched, rule.keys, "left_semi"), load], rule)
+    return stored.join(touched, rule.keys, "left_anti").unionByName(load).selectExpr(*map(quote, stored.columns))
 
 
 def without_removed(rows: DataFrame) -> DataFrame:

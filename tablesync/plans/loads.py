@@ -25,12 +25,16 @@ def append_loads(table: Table, rows: DataFrame, load_id: Column) -> list[str]:
     `load_id` names each row's load, so a backlog of loads is written in one pass. Loads that the table
     already has are skipped, which makes a retry harmless. Returns the loads written.
     """
-    loaded = table.state.get("loads", [])
-    stamped = rows.withColumn("_load_id", load_id.cast("string")).where(~F.col("_load_id").isin(loaded))
-    new = sorted(name for (name,) in collect_metadata(stamped.select("_load_id").distinct(), "loads"))
+
+    def loads_in(stamped: DataFrame) -> set[str]:
+        return {name for (name,) in collect_metadata(stamped.select("_load_id").dropna().distinct(), "loads")}
+
+    offered, stamp = rows.withColumn("_load_id", load_id.cast("string")), F.col("_load_id")
+    names = loads_in(offered)
+    new = sorted(names - loads_in(table.read("_load_id string").where(stamp.isin(names))))
     if new:
-        row_id = F.concat_ws("-", "_load_id", F.monotonically_increasing_id())
-        table.append(stamped.withColumn("_row_id", row_id), {"loads": loaded + new})
+        row_id = F.concat_ws("-", stamp, F.monotonically_increasing_id())
+        table.append(offered.where(stamp.isin(new)).withColumn("_row_id", row_id))
     return new
 
 
@@ -74,12 +78,11 @@ def not_yet_stored(rows: DataFrame, table: Table, identity: list[str]) -> DataFr
 
 def append_history(table: Table, history: DataFrame, columns: ChangeColumns, load_id: str) -> None:
     """Adds each snapshot entry or change once, with tombstones for deletes, however the loads overlap."""
-    loaded = table.state.get("loads", [])
-    if load_id in loaded:
+    if load_id == table.state.get("last_load"):
         return
     stamps = [F.lit(load_id).alias("_load_id"), F.concat_ws("-", *columns.identity).alias("_row_id")]
     new = not_yet_stored(history.select(columns.names), table, columns.identity)
-    table.append(new.select("*", deleted_ts(), *stamps), {"loads": [*loaded, load_id]})
+    table.append(new.select("*", deleted_ts(), *stamps), {"last_load": load_id})
 
 
 def load_changes(table: Table, changes: DataFrame, columns: ChangeColumns, write_mode: WriteMode) -> None:

@@ -1,24 +1,29 @@
 """A destination table on plain files that a stopped load cannot damage.
 
 Spark cannot merge into Parquet, and a job must not overwrite what it reads. So every write goes to a new
-folder, and a numbered manifest, published last, lists the folders that now make up the table together with
-the writing job's own position. Nothing is overwritten or deleted.
+folder, and a small file, published last, lists the folders that now make up the table together with the
+writing job's own position. Reading is a plain scan of those folders. Nothing is overwritten or deleted.
 """
 
 import json
 import re
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from itertools import groupby
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.errors import ConcurrentWriteError, ConfigurationError, SelectionError
-from tablesync.operators.evolve import conform, evolve_schema, union_all
-from tablesync.operators.merge import MergeRule, merge_loads, winners, without_removed
+from tablesync.functions.names import spare_name
+from tablesync.functions.sql import quote
+from tablesync.operators.evolve import conform, evolve_schema, union_all, widen
+from tablesync.operators.merge import MergeRule, merge_load, winners, without_removed
 from tablesync.session import no_rows
 from tablesync.sinks.files import Folder
+from tablesync.sinks.workspace import stage_measured, temporary_workspace
 
 # Spark's JSON defaults would cut times down to milliseconds.
 FILE_FORMATS = {
@@ -30,9 +35,6 @@ FILE_FORMATS = {
     },
 }
 
-# The size of the files into which small appends are folded.
-_FILE_BYTES = 64 << 20
-
 
 @dataclass(frozen=True)
 class TableOptions:
@@ -41,78 +43,55 @@ class TableOptions:
     Attributes:
         file_format: `parquet`, or `json` for JSON Lines.
         conflicts_to_text: Turns a column into text, instead of failing, when its type changes with loss.
-        small_bytes: A merge rewrites a table below this size. For a larger one it writes only the load,
-            which readers merge in.
-        max_loads: How many such loads, or small appends, may pile up before they are rewritten as one.
-        broadcast_bytes: While such loads total less than this, readers broadcast their keys and so don't
-            shuffle the table.
+        buckets: Merged rows are partitioned by a hash of their key into this many folders, and a merge reads and
+            rewrites only those that its keys fall into. Aim at a few hundred MB each. After a change, the next
+            merge rewrites the whole table once.
     """
 
     file_format: str = "parquet"
     conflicts_to_text: bool = False
-    small_bytes: int = 256 << 20
-    max_loads: int = 16
-    broadcast_bytes: int = 32 << 20
+    buckets: int = 8
 
     def __post_init__(self):
         if self.file_format not in FILE_FORMATS:
             raise ConfigurationError(f"file_format must be one of {list(FILE_FORMATS)}")
+        if self.buckets < 1:
+            raise ConfigurationError("buckets must be at least 1")
 
 
 @dataclass(frozen=True)
 class _Part:
-    """One written folder, with the columns that it was written with."""
+    """What is left of one write: its folder, or its current bucket folders and the SQL that gave their numbers."""
 
-    folder: str
+    folders: list[str]
     file_format: str
     schema: dict
-    size: int
-
-
-@dataclass(frozen=True)
-class _Manifest:
-    """The content of a table: its `base` folders, and the `pending` loads still to be merged by `rule`."""
-
-    schema: dict = field(default_factory=StructType().jsonValue)
-    base: list[_Part] = field(default_factory=list)
-    pending: list[_Part] = field(default_factory=list)
-    rule: MergeRule | None = None
-    keys_may_repeat: bool = False
-    state: dict = field(default_factory=dict)
-
-    @classmethod
-    def parse(cls, text: str) -> "_Manifest":
-        saved = json.loads(text)
-        parts = {name: [_Part(**part) for part in saved[name]] for name in ("base", "pending")}
-        return cls(**{**saved, **parts, "rule": saved["rule"] and MergeRule(**saved["rule"])})
+    bucket_sql: str | None
 
 
 class Table:
-    """A table with one writer. Each write takes `state`, which is saved atomically with its rows."""
+    """A table with one writer. Each write takes `state`, which is saved atomically with its rows.
+
+    Attributes:
+        schema: All columns that the table's loads had, in their widest types.
+        state: What the writing job saved with its loads.
+    """
 
     def __init__(self, spark: SparkSession, path: str, options: TableOptions = TableOptions()):
         self.spark = spark
         self.options = options
         self._folder = Folder(spark, path)
         self.version = self._newest_version()
-        self._manifest = _Manifest()
+        self.schema, self.state, self._parts = StructType(), {}, []
         if self.version:
-            self._manifest = _Manifest.parse(self._folder.read_text(_manifest_name(self.version)))
+            saved = json.loads(self._folder.read_text(_listing_name(self.version)))
+            self.schema, self.state = StructType.fromJson(saved["schema"]), saved["state"]
+            self._parts = [_Part(**part) for part in saved["parts"]]
 
     @property
     def exists(self) -> bool:
         """Whether rows, or an empty load, were ever written."""
-        return bool(self._manifest.base)
-
-    @property
-    def state(self) -> dict:
-        """What the writing job saved with its loads."""
-        return self._manifest.state
-
-    @property
-    def schema(self) -> StructType:
-        """All columns that the table's loads had, in their widest types."""
-        return StructType.fromJson(self._manifest.schema)
+        return bool(self.schema.names)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """Returns the current rows. With a schema: in these columns, and empty if nothing was written."""
@@ -120,116 +99,106 @@ class Table:
             raise SelectionError(f"No table has been written at {self._folder.path}")
         if not self.exists:
             return no_rows(self.spark, schema)
-        rows = without_removed(self._stored())
+        rows = without_removed(self._scan(self._parts, self.schema))
         return rows if schema is None else conform(rows, schema)
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows and tombstones of some merge keys, read from their buckets alone. The keys are staged."""
+        if not self.exists:
+            return keys.limit(0)
+        schema = self.schema_with(keys)
+        wanted, touched, _ = self._locate(keys.distinct(), self._bucket_sql(keys.columns, schema))
+        return self._scan(touched, schema).join(wanted, keys.columns, "left_semi")
+
+    def schema_with(self, rows: DataFrame) -> StructType:
+        """The schema that the table would have after a load."""
+        return evolve_schema(self.schema, rows.schema, self.options.conflicts_to_text)
+
     def append(self, rows: DataFrame, state: dict | None = None) -> None:
         """Adds rows, written with their own columns and types."""
-        schema = self._evolved(rows)
-        if self._manifest.pending:
-            self.compact()
-        base = self._manifest.base
-        small = [part for part in base if part.size < self.options.small_bytes]
-        if len(small) >= self.options.max_loads:
-            file_count = sum(part.size for part in small) // _FILE_BYTES + 1
-            folded = self._write(self._scan(small, schema).coalesce(file_count))
-            base = [*(part for part in base if part not in small), folded]
-        self._commit(state, schema=schema.jsonValue(), base=[*base, self._write(rows)], keys_may_repeat=True)
+        self._publish(self.schema_with(rows), [*self._parts, self._write(rows)], state)
 
     def replace(self, rows: DataFrame, state: dict | None = None) -> None:
         """Makes the rows the whole table."""
-        part = self._write(rows)
-        self._commit(state, schema=part.schema, base=[part], pending=[], keys_may_repeat=True)
+        self._publish(rows.schema.toNullable(), [self._write(rows)], state)
 
     def merge(self, rows: DataFrame, rule: MergeRule, state: dict | None = None, reduced: bool = False) -> None:
         """Lets the rows replace or remove the stored rows of their keys.
 
-        `reduced` promises that the rows hold only each key's winner already, which can save a shuffle.
+        `reduced` promises that the rows hold only each key's winner already, which saves a shuffle.
         """
-        schema = self._evolved(rows)
-        load = conform(rows, schema)
-        if self._manifest.pending and (self._is_small or self._manifest.rule != rule):
-            self.compact()
-        if self.exists and not self._is_small:
-            parts = {"pending": [*self._manifest.pending, self._write(load if reduced else winners([load], rule))]}
-        else:
-            merged = load if reduced and not self.exists else self._merged(schema, [load], rule)
-            parts = {"base": [self._write_merged(merged, rule)]}
-        self._commit(state, schema=schema.jsonValue(), rule=rule, **parts)
-        if len(self._manifest.pending) > self.options.max_loads:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrites the table as one folder with the same rows."""
-        if self.exists:
-            self._commit(None, base=[self._write_merged(self._stored(), self._manifest.rule)], pending=[])
+        schema = self.schema_with(rows)
+        bucket_sql, untouched = self._bucket_sql(rule.keys, schema), []
+        merged = widen(rows if reduced else winners([rows], rule), schema)
+        with temporary_workspace(self.spark):
+            if self._parts:
+                load, touched, untouched = self._locate(merged, bucket_sql)
+                merged = merge_load(self._scan(touched, schema), load, rule)
+            # Tombstones guard against late rows, which can only lose if the rule has an order.
+            written = self._write(merged if rule.order else without_removed(merged), bucket_sql)
+        self._publish(schema, [*untouched, written], state)
 
     def save_state(self, state: dict) -> None:
         """Saves state without touching the rows."""
-        self._commit(state)
+        self._publish(self.schema, self._parts, state)
 
     def unused_folders(self) -> list[str]:
-        """The folders of earlier versions and stopped loads. They can go once no running job reads them."""
-        used = {part.folder for part in [*self._manifest.base, *self._manifest.pending]}
-        finished = (name for name in self._folder.names_in("data") if int(name.split("-")[0]) <= self.version)
-        return [f"{self._folder.path}/data/{name}" for name in finished if f"data/{name}" not in used]
-
-    @property
-    def _is_small(self) -> bool:
-        return sum(part.size for part in self._manifest.base) < self.options.small_bytes
-
-    def _evolved(self, rows: DataFrame) -> StructType:
-        return evolve_schema(self.schema, rows.schema, self.options.conflicts_to_text)
-
-    def _stored(self) -> DataFrame:
-        """The rows with their tombstones."""
-        schema, pending, rule = self.schema, self._manifest.pending, self._manifest.rule
-        if not pending:
-            return self._scan(self._manifest.base, schema)
-        loads = [self._scan([part], schema) for part in pending]
-        if sum(part.size for part in pending) < self.options.broadcast_bytes:
-            return merge_loads(self._scan(self._manifest.base, schema), loads, rule, loads_are_small=True)
-        return self._merged(schema, loads, rule)
-
-    def _merged(self, schema: StructType, loads: list[DataFrame], rule: MergeRule) -> DataFrame:
-        """Merges loads of any size into the base folders."""
-        if not self.exists:
-            return winners(loads, rule)
-        base = self._scan(self._manifest.base, schema)
-        if self._manifest.keys_may_repeat:
-            return merge_loads(base, loads, rule)
-        # No history rows need protecting, so one shuffle settles every key, without joins.
-        return winners([base, *loads], rule)
+        """The folders of replaced rows and stopped loads. They can go once no running job reads them."""
+        used = {folder for part in self._parts for folder in part.folders}
+        finished = (f"data/{name}" for name in self._folder.names_in("data") if int(name.split("-")[0]) <= self.version)
+        folders = (folder for write in finished for folder in self._bucket_folders(write) or [write])
+        return [f"{self._folder.path}/{folder}" for folder in folders if folder not in used]
+
+    def _bucket_sql(self, keys: Sequence[str], schema: StructType) -> str:
+        """It names the keys' types, since a key that is widened hashes anew."""
+        typed = ", ".join(f"cast({quote(key)} AS {schema[key].dataType.simpleString()})" for key in keys)
+        return f"pmod(xxhash64({typed}), {self.options.buckets})"
+
+    def _locate(self, rows: DataFrame, bucket_sql: str) -> tuple[DataFrame, list[_Part], list[_Part]]:
+        """Stages rows, so that Spark knows their size, and tells the parts that may hold their keys from the rest."""
+        staged, found = stage_measured(rows, "load", buckets=F.collect_set(F.expr(bucket_sql)))
+        wanted, touched, untouched = set(map(str, found["buckets"])), [], []
+        for part in self._parts:
+            bucketed = part.folders if part.bucket_sql == bucket_sql else []
+            spared = {folder for folder in bucketed if folder.rpartition("=")[2] not in wanted}
+            touched.append(replace(part, folders=sorted({*part.folders} - spared)))
+            untouched.append(replace(part, folders=sorted(spared)))
+        return staged, touched, untouched
 
     def _scan(self, parts: list[_Part], schema: StructType) -> DataFrame:
         scans = []
         for (file_format, written), alike in groupby(parts, key=lambda part: (part.file_format, part.schema)):
-            folders = [f"{self._folder.path}/{part.folder}" for part in alike]
-            reader = self.spark.read.schema(StructType.fromJson(written)).options(**FILE_FORMATS[file_format])
-            scans.append(conform(reader.load(folders, file_format), schema))
-        return union_all(scans)
+            if folders := [f"{self._folder.path}/{folder}" for part in alike for folder in part.folders]:
+                reader = self.spark.read.schema(StructType.fromJson(written)).options(**FILE_FORMATS[file_format])
+                scans.append(widen(reader.load(folders, file_format), schema))
+        return union_all(scans or [no_rows(self.spark, schema)])
 
-    def _write(self, rows: DataFrame) -> _Part:
+    def _write(self, rows: DataFrame, bucket_sql: str | None = None) -> _Part:
         name, file_format = f"data/{self.version + 1:08d}-{uuid4().hex[:12]}", self.options.file_format
-        rows.write.options(**FILE_FORMATS[file_format]).save(f"{self._folder.path}/{name}", file_format)
-        return _Part(name, file_format, rows.schema.toNullable().jsonValue(), self._folder.size_of(name))
-
-    def _write_merged(self, rows: DataFrame, rule: MergeRule | None) -> _Part:
-        """Tombstones guard against late rows, which can only lose if the rule has an order."""
-        return self._write(rows if rule and rule.order else without_removed(rows))
-
-    def _commit(self, state: dict | None, **changes) -> None:
-        manifest = replace(self._manifest, state={**self.state, **(state or {})}, **changes)
-        if not self._folder.publish_text(_manifest_name(self.version + 1), json.dumps(asdict(manifest))):
+        writer = rows.write
+        if bucket_sql:
+            # Adaptive execution joins small buckets into one task and splits large ones over many.
+            bucket = spare_name(rows, "bucket")
+            writer = rows.withColumn(bucket, F.expr(bucket_sql)).hint("rebalance", bucket).write.partitionBy(bucket)
+        writer.options(**FILE_FORMATS[file_format]).save(f"{self._folder.path}/{name}", file_format)
+        folders = self._bucket_folders(name) if bucket_sql else [name]
+        return _Part(folders, file_format, rows.schema.toNullable().jsonValue(), bucket_sql)
+
+    def _bucket_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._folder.names_in(write) if "=" in name]
+
+    def _publish(self, schema: StructType, parts: list[_Part], state: dict | None) -> None:
+        parts, state = [part for part in parts if part.folders], {**self.state, **(state or {})}
+        listing = {"schema": schema.jsonValue(), "state": state, "parts": list(map(asdict, parts))}
+        if not self._folder.publish_text(_listing_name(self.version + 1), json.dumps(listing)):
             raise ConcurrentWriteError(f"{self._folder.path} has changed since version {self.version}")
-        self.version += 1
-        self._manifest = manifest
+        self.version, self.schema, self.state, self._parts = self.version + 1, schema, state, parts
 
     def _newest_version(self) -> int:
-        """Manifests are numbered without gaps, so a few probes find the last one without listing them all."""
+        """Listings are numbered without gaps, so a few probes find the last one."""
         version, step = 0, 1
         while step:
-            if self._folder.has(_manifest_name(version + step)):
+            if self._folder.has(_listing_name(version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2
@@ -241,5 +210,5 @@ def folder_name(name: str | None) -> str:
     return re.sub(r"\W", lambda char: f"-{ord(char[0]):x}-", name, flags=re.ASCII) if name else "-unnamed"
 
 
-def _manifest_name(version: int) -> str:
+def _listing_name(version: int) -> str:
     return f"_versions/{version:08d}.json"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablesync.operators.evolve import union_all
+from tablesync.operators.evolve import conform, union_all
 from tablesync.operators.history import ChangeColumns, deleted_ts, snapshot_entries
 from tablesync.operators.merge import REMOVED, MergeRule
 from tablesync.sinks.table import Table
@@ -62,8 +62,7 @@ def _transitions(batch: DataFrame, replica: Table, columns: ChangeColumns) -> Da
     """The row `before` and `after` the batch, for each key that it touches."""
     values_at = F.when(F.col("op") != "D", F.struct(*columns.order)).alias(_VALUES_AT)
     rows = batch.select(*columns.keys, *columns.values, values_at, *columns.order, deleted_ts())
-    touched = rows.select(columns.keys).distinct()
-    stored = replica.read(rows.schema).join(touched, columns.keys, "left_semi")
+    stored = conform(replica.rows_of(rows.select(columns.keys)), rows.schema)
     values, last_change = [*columns.values, _VALUES_AT], [*columns.order, "deleted_ts"]
     return (
         union_all([rows, stored.withColumn("is_stored", F.lit(True))])
@@ -91,7 +90,7 @@ def _updated_totals(sums: Table, transitions: DataFrame, totals: Totals) -> Data
             (sign * measure).cast(totals.sum_type).alias("value_sum"),
         )
     )
-    stored = sums.read(steps.schema).join(steps.select("_group").distinct(), "_group", "left_semi")
+    stored = conform(sums.rows_of(steps.select("_group")), steps.schema)
     value_sum = F.when(F.sum("value_count") > 0, F.sum("value_sum")).cast(totals.sum_type)
     return (
         steps.unionByName(stored)

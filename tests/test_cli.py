@@ -12,10 +12,10 @@ def run(spark, data_root, tmp_path):
     return lambda command: main([word.format(**folders) for word in command.split()])
 
 
-def test_replicate_compact_and_export(run, spark, tmp_path, capsys):
-    options = "--schema fleet --include zones --hint zones.shape=geojson --file-format json"
+def test_replicate_list_unused_folders_and_export(run, spark, tmp_path, capsys):
+    options = "--schema fleet --include zones --hint zones.shape=geojson --file-format json --buckets 2"
     assert run("mysql --landed {LANDED} --destination {OUT} " + options) == 0
-    assert run("compact {OUT}/generation-1/tables/zones") == 0
+    assert run("unused {OUT}/generation-1/tables/zones") == 0
     assert len(capsys.readouterr().out.split()) == 2
     assert run("read {OUT}/generation-1/tables/zones --output {OUT}/export") == 0
     assert not spark.read.parquet(f"{tmp_path}/export").where("shape LIKE '%Polygon%'").isEmpty()

@@ -28,13 +28,14 @@ def test_a_hot_key_is_reduced_before_the_only_shuffle(spark):
         assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
-def test_a_small_merge_does_not_rewrite_a_large_table(spark, tmp_path):
-    table = Table(spark, str(tmp_path), TableOptions(small_bytes=0))
+def test_a_merge_rewrites_only_its_buckets_and_a_read_is_a_scan(spark, tmp_path):
+    table = Table(spark, str(tmp_path), TableOptions(buckets=32))
     table.merge(spark.range(1_000), MergeRule(["id"]))
     first_files = set(table.read().inputFiles())
-    table.merge(spark.range(5), MergeRule(["id"]))
-    assert first_files < set(table.read().inputFiles())
-    assert "SortMergeJoin" not in plan_of(table.read())
+    table.merge(spark.range(10), MergeRule(["id"]))
+    assert len(first_files) == 32 and len(first_files & set(table.read().inputFiles())) >= 22
+    assert "Exchange" not in plan_of(table.read())
+    assert table.read().count() == 1_000
 
 
 def test_filters_and_projections_reach_the_scan(query_plan):

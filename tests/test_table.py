@@ -10,39 +10,42 @@ from pyspark.sql.types import DataType
 
 from tablesync.errors import ConcurrentWriteError, SchemaConflictError, SelectionError
 from tablesync.operators.evolve import wider_type
+from tablesync.operators.history import ChangeColumns
 from tablesync.operators.merge import MergeRule
-from tablesync.plans.loads import append_loads, refresh
-from tablesync.queries.accounts import write_append
+from tablesync.plans.loads import append_history, append_loads, refresh
+from tablesync.queries.accounts import write_append, write_upsert
 from tablesync.session import metadata_rows
 from tablesync.sinks.files import Folder
 from tablesync.sinks.table import Table, TableOptions, folder_name
 from tablesync.sinks.workspace import shared_folder, stage, temporary_workspace
-from tests.compare import assert_same_rows, run_duckdb
-
-STRATEGIES = {
-    "rewritten": TableOptions(),
-    "small-loads-merged-on-read": TableOptions(small_bytes=0, max_loads=2),
-    "large-loads-merged-on-read": TableOptions(small_bytes=0, max_loads=2, broadcast_bytes=0),
-}
+from tests.brute_force.tables import grouped
+from tests.compare import assert_same_rows, run_duckdb, tuples
 
 
 @pytest.mark.parametrize("order", [["lsn"], []], ids=["highest-wins", "later-load-wins"])
-@pytest.mark.parametrize("strategy", STRATEGIES)
-def test_every_merge_strategy_gives_the_same_rows(spark, tmp_path, strategy, order):
+@pytest.mark.parametrize("bucket_counts", [[1] * 6, [16] * 6, [4, 4, 7, 7, 2, 2]], ids=["one", "many", "changing"])
+def test_any_number_of_buckets_gives_the_same_rows(spark, tmp_path, bucket_counts, order):
     chance, winners = random.Random(1), {}
     positions = iter(chance.sample(range(1000), 1000))
-    for _ in range(6):
+    for buckets in bucket_counts:
         load = [(key, next(positions), chance.random() < 0.3) for key in chance.sample(range(20), 8)]
         winners |= {row[0]: row for row in load if not order or row > winners.get(row[0], ())}
         rows = metadata_rows(spark, load * 2, "id int, lsn int, _removed boolean")
-        Table(spark, str(tmp_path), STRATEGIES[strategy]).merge(rows, MergeRule(["id"], order))
+        Table(spark, str(tmp_path), TableOptions(buckets=buckets)).merge(rows, MergeRule(["id"], order))
     expected = [(key, lsn) for key, lsn, removed in winners.values() if not removed]
-    assert_same_rows(Table(spark, str(tmp_path), STRATEGIES[strategy]).read(), expected)
+    assert_same_rows(Table(spark, str(tmp_path)).read(), expected)
+
+
+def test_a_widened_key_still_finds_its_row(spark, tmp_path):
+    table = Table(spark, str(tmp_path), TableOptions(buckets=64))
+    table.merge(spark.range(3).selectExpr("int(id) AS id", "'old' AS bucket"), MergeRule(["id"]))
+    table.merge(spark.range(2).selectExpr("id", "'new' AS bucket"), MergeRule(["id"]))
+    table.merge(spark.range(0), MergeRule(["id"]))
+    assert_same_rows(table.read(), [(0, "new"), (1, "new"), (2, "old")])
 
 
-@pytest.mark.parametrize("strategy", STRATEGIES)
-def test_a_merge_keeps_the_history_of_untouched_keys(spark, tmp_path, strategy):
-    table, schema = Table(spark, str(tmp_path), STRATEGIES[strategy]), "id int, lsn int"
+def test_a_merge_keeps_the_history_of_untouched_keys(spark, tmp_path):
+    table, schema = Table(spark, str(tmp_path)), "id int, lsn int"
     table.append(metadata_rows(spark, [(1, 1), (1, 2), (2, 3), (2, 4), (None, 5)], schema))
     table.merge(metadata_rows(spark, [(2, 6)], schema), MergeRule(["id"], ["lsn"]))
     table.append(metadata_rows(spark, [(2, 7)], schema))
@@ -55,7 +58,7 @@ def test_a_stopped_load_leaves_the_previous_table_and_its_state(spark, tmp_path,
         Table(spark, str(tmp_path)).replace(spark.range(5), {"position": 2})
     table = Table(spark, str(tmp_path))
     assert (table.read().count(), table.state) == (2, {"position": 1})
-    table.compact()
+    table.replace(spark.range(1))
     assert len(table.unused_folders()) == 2
 
 
@@ -72,12 +75,25 @@ def test_a_missing_table_reads_as_empty_only_with_a_schema(spark, tmp_path):
         Table(spark, str(tmp_path)).read()
 
 
-def test_small_appends_are_folded_together(spark, tmp_path):
-    table = Table(spark, str(tmp_path), TableOptions(max_loads=2))
-    for number in range(5):
-        table.append(spark.range(number, number + 1, numPartitions=1))
-    assert_same_rows(table.read(), [(number,) for number in range(5)])
-    assert len(table.read().inputFiles()) == 2
+def test_overlapping_history_loads_add_nothing(spark, tmp_path):
+    table, columns = Table(spark, str(tmp_path)), ChangeColumns(["id"], ["lsn"], [])
+    for number, positions in enumerate([(1, 5), (3, 8), (0, 8), (2, 4)]):
+        load = spark.range(*positions).selectExpr("id % 2 AS id", "id AS lsn", "'U' AS op", "now() AS commit_ts")
+        append_history(table, load.union(load), columns, f"load-{number}")
+    expected = [(0, "load-2"), *((lsn, "load-0" if lsn < 5 else "load-1") for lsn in range(1, 8))]
+    assert_same_rows(table.read().select("lsn", "_load_id"), expected)
+
+
+def test_a_backlog_of_upserts_equals_loading_day_by_day(spark, dataset):
+    values = "account_id, first_name, last_name, email, plan_name, balance, notes"
+    snapshot = run_duckdb(f"SELECT {values}, NULL AS lsn, NULL AS day FROM account_snapshot", dataset)
+    accounts = {row[0]: row for row in tuples(snapshot)}
+    changes = f"""
+        SELECT {values}, lsn, make_timestamp(epoch_us(landed_at))::DATE FROM account_changes
+        WHERE op != 'D' ORDER BY lsn, row_seq"""
+    for _, load in sorted(grouped(tuples(run_duckdb(changes, dataset)), lambda row: row[-1]).items()):
+        accounts |= {row[0]: row for row in load}
+    assert_same_rows(write_upsert(spark, dataset), accounts.values())
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
