@@ -11,6 +11,7 @@ import re
 from argparse import ArgumentParser, Namespace
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,7 @@ from tablesync.plans.sync import sync_github, sync_jira
 from tablesync.queries import all_queries
 from tablesync.session import build_session
 from tablesync.sinks.table import FILE_FORMATS, Table, TableOptions
+from tablesync.sinks.workspace import temporary_workspace
 from tablesync.sources.dialects import MySql, Postgres
 from tablesync.sources.http import Client, HttpTransport
 from tablesync.sources.jdbc import MYSQL_SQL, POSTGRES_SQL, Database, SqlFlavor
@@ -81,11 +83,11 @@ def _mysql(spark: SparkSession, args: Namespace) -> None:
 
 def _github(spark: SparkSession, args: Namespace) -> None:
     """Sync repositories, commits, workflow runs, their jobs and pull requests."""
-    window = {"start_date": args.start_date, "lookback_days": args.lookback_days}
+    settings = _sync_settings(args) | {"lookback_days": args.lookback_days}
     if args.org:
-        pull_github(spark, args.org, _client(args, HttpTransport.bearer(_secret())), args.destination, **window)
+        pull_github(spark, args.org, _client(args, HttpTransport.bearer(_secret())), args.destination, **settings)
     else:
-        sync_github(read_landed(spark, args.landed, "github_pages"), args.destination, **window)
+        sync_github(read_landed(spark, args.landed, "github_pages"), args.destination, **settings)
 
 
 def _jira(spark: SparkSession, args: Namespace) -> None:
@@ -94,14 +96,20 @@ def _jira(spark: SparkSession, args: Namespace) -> None:
         if not args.email:
             raise ConfigurationError("--subdomain needs --email")
         client = _client(args, HttpTransport.basic(args.email, _secret()))
-        pull_jira(spark, args.subdomain, client, args.destination, start_date=args.start_date, zone=args.zone)
+        pull_jira(spark, args.subdomain, client, args.destination, zone=args.zone, **_sync_settings(args))
     else:
-        sync_jira(read_jira_pages(spark, args.landed), args.destination, start_date=args.start_date)
+        sync_jira(read_jira_pages(spark, args.landed), args.destination, **_sync_settings(args))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job over a folder of landed tables."""
-    _deliver(all_queries()[args.name](spark, args.landed), args.output)
+    query = all_queries()[args.name]
+    if args.side_tables:
+        if "side_tables" not in inspect.signature(query).parameters:
+            raise ConfigurationError(f"{args.name} writes no side tables")
+        query = partial(query, side_tables=args.side_tables)
+    with temporary_workspace(spark):
+        _deliver(query(spark, args.landed), args.output)
 
 
 def _read(spark: SparkSession, args: Namespace) -> None:
@@ -150,8 +158,13 @@ def _refuse_in_stream(**bounds: str | None) -> None:
             raise ConfigurationError(f"--{name.replace('_', '-')} cannot be combined with --every")
 
 
+def _sync_settings(args: Namespace) -> dict:
+    return {"start_date": args.start_date, "table_options": TableOptions(buckets=args.buckets)}
+
+
 def _client(args: Namespace, transport: HttpTransport) -> Client:
-    return Client(transport, max_concurrency=args.max_concurrency, max_retries=args.max_retries)
+    backoff = {name: getattr(args, name) for name in ("max_retries", "initial_delay", "backoff_factor", "max_delay")}
+    return Client(transport, args.max_concurrency, **backoff)
 
 
 def _secret() -> str:
@@ -205,6 +218,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of the jobs below")
     query.add_argument("--landed", required=True, help="the folder of landed tables")
     query.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
+    query.add_argument("--side-tables", help="a folder for the error and repair tables that some jobs write")
 
     read = command("read", _read)
     read.add_argument("table", help="the table's folder")
@@ -230,7 +244,7 @@ def _add_replication_options(parser: ArgumentParser, position: str) -> None:
     add("--start", help=f"the log position after which to start, such as {position}")
     add("--end", help="the last log position to load in this run")
     add("--jdbc-url", help="read the catalog and snapshot from this running database instead")
-    add("--connections", type=int, default=16, help="how many connections read one table")
+    add("--connections", type=int, default=16, help="how many connections are open at most")
     add("--every", metavar="INTERVAL", help="keep running as a stream, with a batch every '1 minute' or so")
     add("--max-files-per-batch", type=int, help="how many landed files one batch of the stream takes at most")
 
@@ -242,5 +256,9 @@ def _add_sync_options(parser: ArgumentParser, live_option: str, live_help: str)
     add = parser.add_argument
     add("--destination", required=True, help="the folder for the tables, the cursors and the errors")
     add("--start-date", default=EPOCH, help="the earliest records to load where there is no cursor yet")
+    add("--buckets", type=int, default=TableOptions.buckets, help=_BUCKETS_HELP)
     add("--max-concurrency", type=int, default=Client.max_concurrency, help="how many requests run at once")
     add("--max-retries", type=int, default=Client.max_retries, help="how often a failed request is repeated")
+    add("--initial-delay", type=float, default=Client.initial_delay, help="the seconds before the first retry")
+    add("--backoff-factor", type=float, default=Client.backoff_factor, help="how much longer each further retry waits")
+    add("--max-delay", type=float, default=Client.max_delay, help="the longest wait for a retry, in seconds")

@@ -1,6 +1,6 @@
 """Reading JSON of unknown shape through Spark's variant type."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.expressions import ColumnOrName, constant
@@ -22,6 +22,11 @@ _UP_TO_INEXACT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++|{_SHORT_INTEGER})*+)({_NUM
 _INEXACT_MEMBER = r'"\s*+:\s*+(?:-0|-?[0-9]++[.eE]|-?[0-9]{19})'
 
 
+def allow_repeated_members(spark: SparkSession) -> None:
+    """JSON lets a member repeat, and the last one counts. Spark has only a setting of the session for that."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def member(value: ColumnOrName, path: str = "", data_type: str = "string") -> Column:
     """The member at a path such as `items[0].field`; null if it is absent or doesn't convert."""
     separator = "." if path and not path.startswith("[") else ""

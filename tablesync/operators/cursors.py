@@ -18,14 +18,16 @@ class CursorRule:
     """Where an incremental load starts.
 
     Attributes:
-        start_date: The start without a cursor, or with one that is still this date.
+        start_date: The start without a cursor.
         lookback_days: How far before the cursor to start, so that records that show up late are caught.
         resolution: The microseconds to which the API cuts a cursor down.
+        start_is_placeholder: A cursor that equals the start date was only saved in the place of none.
     """
 
     start_date: str = EPOCH
     lookback_days: int = 0
     resolution: int = 1
+    start_is_placeholder: bool = False
 
     def __post_init__(self):
         micros_of(self.start_date)
@@ -36,7 +38,8 @@ class CursorRule:
         """The earliest cursor time that a load takes, given the row's `cursor`."""
         cursor, start = F.col("cursor"), instant(self.start_date)
         earlier = shift_time(floor_time(cursor, self.resolution), -self.lookback_days * DAY)
-        return F.when(cursor != start, earlier).otherwise(start)
+        has_cursor = cursor != start if self.start_is_placeholder else cursor.isNotNull()
+        return F.when(has_cursor, earlier).otherwise(start)
 
     def is_due(self) -> Column:
         """Whether a load takes a record, given its `cursor_time` and the row's `cursor`."""

@@ -19,6 +19,7 @@ from tablesync.operators.evolve import union_all
 from tablesync.plans.feed_tables import FeedTables
 from tablesync.plans.sync import last_sync, saved_cursors, sync_github, sync_jira
 from tablesync.session import metadata_rows
+from tablesync.sinks.table import TableOptions
 from tablesync.sinks.workspace import temporary_workspace
 from tablesync.sources import responses
 from tablesync.sources.feeds import GITHUB, JIRA
@@ -59,20 +60,29 @@ def pull_github(
     start_date: str = EPOCH,
     lookback_days: int = 1,
     base_url: str = GITHUB_URL,
+    table_options: TableOptions = TableOptions(),
 ) -> FeedTables:
     """Runs one sync of an organisation: fetches what is new, lands the responses and loads them."""
     window = {"start_date": start_date, "lookback_days": lookback_days}
     fetch_sync = partial(fetch_github, org, client, base_url=base_url, **window)
-    return sync_github(_land_next_sync(FeedTables(spark, destination, GITHUB), fetch_sync), destination, **window)
+    pages = _land_next_sync(FeedTables(spark, destination, GITHUB), fetch_sync)
+    return sync_github(pages, destination, table_options=table_options, **window)
 
 
 def pull_jira(
-    spark: SparkSession, subdomain: str, client: Client, destination: str, *, start_date: str = EPOCH, zone: str = "UTC"
+    spark: SparkSession,
+    subdomain: str,
+    client: Client,
+    destination: str,
+    *,
+    start_date: str = EPOCH,
+    zone: str = "UTC",
+    table_options: TableOptions = TableOptions(),
 ) -> FeedTables:
     """Runs one sync of a Jira site: fetches what is new, lands the responses and loads them."""
     fetch_sync = partial(fetch_jira, subdomain, client, start_date=start_date, zone=zone)
     pages = _land_next_sync(FeedTables(spark, destination, JIRA), fetch_sync)
-    return sync_jira(pages, destination, start_date=start_date)
+    return sync_jira(pages, destination, start_date=start_date, table_options=table_options)
 
 
 def _land_next_sync(tables: FeedTables, fetch_sync: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
@@ -141,7 +151,8 @@ def _fetch_runs(bounds: DataFrame, client: Client, base_url: str) -> DataFrame:
     """Lists workflow runs by time window, from `first` to `last` second.
 
     A window that the cap would truncate is cut into smaller ones. These are requests of their own, so
-    several tasks share a busy repository.
+    several tasks share a busy repository. A single second cannot be cut, so if it has too many runs, its first
+    page says so in `truncated`, which the sync turns into an error row.
     """
     first, last = F.col("first"), F.col("last")
     now = F.lit(int(time.time())).cast("bigint")
@@ -153,13 +164,18 @@ def _fetch_runs(bounds: DataFrame, client: Client, base_url: str) -> DataFrame:
         requests = _requests(capped, base_url, "workflow_runs", "repo", created=created)
         landed.append(fetch(requests, GITHUB, client, carry=["first", "last"]))
         windows = _split_full_windows(landed[-1])
-    return union_all(landed).drop("first", "last")
+    is_truncated = (first == last) & (F.col("page_ref") == "1") & (_total_count() > RESULT_CAP)
+    window = F.to_json(F.struct(created.alias("created"), _total_count().alias("total_count")))
+    return union_all(landed).withColumn("truncated", F.when(is_truncated, window)).drop("first", "last")
+
+
+def _total_count() -> Column:
+    return js.member_of_text("body", "total_count").try_cast("bigint")
 
 
 def _split_full_windows(pages: DataFrame) -> DataFrame:
     """Cuts each window whose first page reports too many runs into ones that should be half full."""
-    first, last, width = F.col("first"), F.col("last"), F.col("width")
-    total = js.member_of_text("body", "total_count").try_cast("bigint")
+    first, last, width, total = F.col("first"), F.col("last"), F.col("width"), _total_count()
     pieces = divide_whole(2 * total, RESULT_CAP) + 1
     return (
         pages.where(responses.is_answered() & (F.col("page_ref") == "1") & (first < last))

@@ -7,21 +7,24 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.expressions import case_of, null_of
+from tablesync.functions.expressions import case_of, constant, null_of
 from tablesync.functions.sql import literal
 from tablesync.functions.times import EPOCH, MINUTE
 from tablesync.operators.cursors import CursorRule, cursor_timeline, fetch_outcomes
 from tablesync.operators.evolve import union_all
 from tablesync.operators.joins import skew_join
+from tablesync.operators.merge import REMOVED, MergeRule
 from tablesync.plans.feed_tables import FeedTables
 from tablesync.session import run_together
-from tablesync.sinks.table import Table
+from tablesync.sinks.table import Table, TableOptions
 from tablesync.sinks.workspace import stage, stage_measured, temporary_workspace
 from tablesync.sources import responses
-from tablesync.sources.feeds import GITHUB, JIRA, Api
+from tablesync.sources.feeds import GITHUB, JIRA, Api, Feed
 
 logger = logging.getLogger(__name__)
 
+_FEED_SYNC = ["feed", "sync_no"]
+
 
 def sync_github(
     pages: DataFrame,
@@ -30,6 +33,7 @@ def sync_github(
     start_date: str = EPOCH,
     lookback_days: int = 1,
     feeds: Sequence[str] | None = None,
+    table_options: TableOptions = TableOptions(),
 ) -> FeedTables:
     """Loads repositories, commits, workflow runs, their jobs and pull requests.
 
@@ -41,22 +45,28 @@ def sync_github(
         start_date: The earliest records to load for a repository that has no cursor yet.
         lookback_days: How far before each cursor to start, so that records that show up late are caught.
         feeds: The names of the feeds to write; all by default.
+        table_options: How their tables are written.
     """
     written = GITHUB.only(*feeds) if feeds else GITHUB
     needed = [name for feed in written.feeds for name in (feed.parent, feed.name) if name]
-    tables = FeedTables(pages.sparkSession, destination, written)
+    tables = FeedTables(pages.sparkSession, destination, written, table_options)
     sync(pages, GITHUB.only(*needed), tables, CursorRule(start_date, lookback_days))
     return tables
 
 
 def sync_jira(
-    pages: DataFrame, destination: str, *, start_date: str = EPOCH, feeds: Sequence[str] | None = None
+    pages: DataFrame,
+    destination: str,
+    *,
+    start_date: str = EPOCH,
+    feeds: Sequence[str] | None = None,
+    table_options: TableOptions = TableOptions(),
 ) -> FeedTables:
     """Loads issues, their changelogs and three lookup tables; the arguments are those of `sync_github`.
 
     There is one cursor, which the API reads to the minute. A sync with any failed fetch changes nothing.
     """
-    tables = FeedTables(pages.sparkSession, destination, JIRA.only(*feeds) if feeds else JIRA)
+    tables = FeedTables(pages.sparkSession, destination, JIRA.only(*feeds) if feeds else JIRA, table_options)
     absent = {name: null_of("string") for name in JIRA.context if name not in pages.columns}
     sync(pages.withColumns(absent), JIRA, tables, CursorRule(start_date, resolution=MINUTE))
     return tables
@@ -64,48 +74,76 @@ def sync_jira(
 
 def saved_cursors(tables: FeedTables) -> DataFrame:
     """The `cursor` of every feed and scope after the last sync."""
-    keys = ", ".join(f"{name} string" for name in ["feed", *tables.api.scope])
-    return tables.own_table("cursors").read(f"{keys}, cursor timestamp")
+    return _cursor_steps(tables).groupBy("feed", *tables.api.scope).agg(F.max("cursor").alias("cursor"))
 
 
 def last_sync(tables: FeedTables) -> int | None:
     """The number of the last sync that has been loaded."""
-    return tables.own_table("cursors").state.get("last_sync")
+    return tables.own_table("loaded_syncs").state.get("last_sync")
 
 
 def sync(pages: DataFrame, api: Api, tables: FeedTables, rule: CursorRule) -> None:
-    """Loads all syncs that landed since the last run, with the same result as loading them one by one.
+    """Loads all that landed since the last run, with the same result as loading the syncs one by one.
 
-    `api` has the feeds to read and `tables` those to write. Cursors are saved after the data, and every
-    write can be repeated, so a stopped run is simply run again. A sync must have landed whole.
+    `api` has the feeds to read and `tables` those to write. The table `loaded_syncs` says how many responses
+    each written feed has had of each sync. A run starts at the first sync that has more by now, from the
+    cursors that stood before it, so a feed that is added later and a sync that was half landed are completed.
+    That table is saved last, and every write can be repeated, so a stopped run is simply run again.
     """
+    progress, sync_no = tables.own_table("loaded_syncs"), F.col("sync_no")
+    landed = _response_counts(pages, api, tables.api)
+    loaded, is_due = progress.read(landed.schema), F.lit(True)
+    if progress.exists:
+        compared = landed.join(loaded.withColumnRenamed("responses", "loaded"), _FEED_SYNC, "left")
+        (first,) = compared.where("responses > zeroifnull(loaded)").agg(F.min(sync_no)).first()
+        if first is None:
+            return
+        is_due = sync_no >= first
+
     with temporary_workspace(tables.spark):
-        cursors, keys = tables.own_table("cursors"), ["feed", *api.scope]
-        rows = responses.checked_records(_after_last_sync(pages, cursors), api).drop("attempt", "fetched_at")
+        rows = responses.checked_records(pages.where(is_due), api).drop("attempt", "fetched_at")
         rows = rows.withColumn("record", F.when(tables.api.has(), F.col("record")))
-        rows, state = stage_measured(rows, "responses", partition_by="feed", last_sync=F.max("sync_no"))
-        if state["last_sync"] is None:
+        rows, found = stage_measured(rows, "responses", partition_by="feed", last_sync=F.max(sync_no))
+        if (last := found["last_sync"]) is None:
             return
 
-        timeline, replaced = _stage_timeline(rows, api, tables, rule)
+        steps = _cursor_steps(tables)
+        timeline, replaced = _stage_timeline(rows, steps.where(~is_due).drop("sync_no"), api, tables, rule)
 
         def load_records() -> None:
             taken = _taken(rows, _due(rows, timeline, api, rule), tables.api, replaced)
             tables.write(tables.stage_latest(taken), replaced)
 
-        write_errors = partial(_write_errors, rows, api, tables.own_table("errors"), state)
-        run_together(tables.spark, [load_records, write_errors])
-        reached = timeline.groupBy(keys).agg(F.max("next_cursor").alias("cursor"))
-        cursors.replace(reached.where("cursor IS NOT NULL"), state)
-        logger.info("Loaded %s up to sync %d", tables.destination, state["last_sync"])
+        totals = landed.where(is_due).union(loaded).groupBy(_FEED_SYNC).agg(F.max("responses").alias("responses"))
+        write_errors = partial(_write_errors, rows, timeline, api, tables.own_table("errors"))
+        totals, *_ = run_together(tables.spark, [partial(stage, totals, "totals"), load_records, write_errors])
 
+        advanced = timeline.where("sync_no IS NOT NULL AND NOT next_cursor <=> cursor")
+        new_steps = advanced.withColumn("cursor", F.col("next_cursor")).select(steps.columns)
+        tables.own_table("cursors").replace(steps.where(~(api.has() & is_due & (sync_no <= last))).union(new_steps))
+        progress.replace(totals, {"last_sync": max(last, progress.state.get("last_sync", last))})
+        logger.info("Loaded %s up to sync %d", tables.destination, last)
 
-def _after_last_sync(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.where(F.col("sync_no") > table.state["last_sync"]) if "last_sync" in table.state else rows
+
+def _cursor_steps(tables: FeedTables) -> DataFrame:
+    """One row for every sync that raised a cursor."""
+    keys = ", ".join(f"{name} string" for name in ["feed", *tables.api.scope])
+    return tables.own_table("cursors").read(f"{keys}, sync_no int, cursor timestamp")
+
+
+def _response_counts(pages: DataFrame, api: Api, written: Api) -> DataFrame:
+    """Per written feed and sync, the landed responses that bear on its table. No body is read."""
+
+    def affected(read: Feed) -> Column:
+        names = [feed.name for feed in written.feeds if api.all_or_nothing or read.name in (feed.name, feed.parent)]
+        return constant(names, "array<string>")
+
+    bearing = pages.where(api.has()).select(F.explode(api.per_feed(affected)).alias("feed"), "sync_no", "response_id")
+    return bearing.groupBy(_FEED_SYNC).agg(F.count_distinct("response_id").alias("responses"))
 
 
 def _stage_timeline(
-    rows: DataFrame, api: Api, tables: FeedTables, rule: CursorRule
+    rows: DataFrame, saved: DataFrame, api: Api, tables: FeedTables, rule: CursorRule
 ) -> tuple[DataFrame, dict[str, int]]:
     """Returns the cursors around every sync, and the last sync that fetched each replaced feed whole."""
     keys = ["feed", *api.scope]
@@ -116,7 +154,7 @@ def _stage_timeline(
         feed.name: F.expr(f"max(if(feed = {literal(feed.name)} AND NOT failed, sync_no, NULL))")
         for feed in tables.api.feeds
     }
-    timeline = cursor_timeline(outcomes, saved_cursors(tables), keys, rule)
+    timeline = cursor_timeline(outcomes, saved, keys, rule)
     timeline, found = stage_measured(timeline, "cursors", **last_whole)
     return timeline, {name: sync_no for name, sync_no in found.items() if api[name].replaced and sync_no is not None}
 
@@ -143,16 +181,22 @@ def _taken(rows: DataFrame, due: DataFrame, api: Api, replaced: dict[str, int])
     return union_all(parts)
 
 
-def _write_errors(rows: DataFrame, api: Api, errors: Table, state: dict) -> None:
-    """Appends the pages that were given up and the records that cannot be upserted for lack of a key."""
-    new = _after_last_sync(rows, errors)
-    source = ["sync_no", *responses.PAGE, *api.context, "response_id"]
-    failed = responses.failed_pages(responses.responses_of(new), api.context).selectExpr(
+def _write_errors(rows: DataFrame, timeline: DataFrame, api: Api, errors: Table) -> None:
+    """Lists the pages that were given up, the records without a key and the listings that the API cut short.
+
+    They replace what an earlier run noted about the same syncs, since a page may have landed meanwhile.
+    """
+    source, answers = ["sync_no", *responses.PAGE, *api.context, "response_id"], responses.responses_of(rows)
+    failed = responses.failed_pages(answers, api.context).selectExpr(
         *source, "last_reason AS problem", "last_status AS http_status"
     )
-    keyless = (
-        new.where(api.has(lambda feed: not feed.replaced))
+    noted = (
+        rows.where(api.has(lambda feed: not feed.replaced))
         .where("record_key IS NULL AND list_index IS NOT NULL AND record IS NOT NULL")
         .selectExpr(*source, "'no_key' AS problem", "list_index", "to_json(record) AS record")
     )
-    errors.append(union_all([failed, keyless.distinct()]), state)
+    if "truncated" in rows.columns:
+        truncated = answers.where("truncated IS NOT NULL")
+        noted = union_all([noted, truncated.selectExpr(*source, "'truncated' AS problem", "truncated AS record")])
+    cleared = timeline.select(*_FEED_SYNC, F.lit(True).alias(REMOVED)).dropna().distinct()
+    errors.merge(union_all([failed, noted.distinct(), cleared]), MergeRule(_FEED_SYNC, whole_groups=True), reduced=True)

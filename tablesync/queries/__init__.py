@@ -1,7 +1,8 @@
 """Ready-made jobs over one folder of landed tables.
 
 Each takes a session and the folder, runs the library with this project's schemas, tables and dates, and
-returns a DataFrame. Tables that they write go to a new folder under `spark.checkpoint.dir`.
+returns a DataFrame. Tables that they write go to a new folder under `spark.checkpoint.dir`. Those
+that write a table beside their result, such as a list of errors, take a folder `side_tables` for it.
 """
 
 import inspect

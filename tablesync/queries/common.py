@@ -14,9 +14,10 @@ def new_table(spark: SparkSession, name: str, options: TableOptions = TableOptio
     return Table(spark, fresh_folder(spark, name), options)
 
 
-def save(rows: DataFrame, name: str) -> DataFrame:
-    """Writes rows as a new table in the shared folder and reads it back."""
-    table = new_table(rows.sparkSession, name)
+def save(rows: DataFrame, name: str, side_tables: str | None = None) -> DataFrame:
+    """Writes rows as the table `name` in the folder `side_tables`, or else in the shared one, and reads it back."""
+    spark = rows.sparkSession
+    table = Table(spark, f"{side_tables}/{name}") if side_tables else new_table(spark, name)
     table.replace(rows)
     return table.read()
 

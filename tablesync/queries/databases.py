@@ -112,8 +112,8 @@ def replica_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return _comparison(spark, folder).summary()
 
 
-def replica_repair(spark: SparkSession, folder: str) -> DataFrame:
+def replica_repair(spark: SparkSession, folder: str, side_tables: str | None = None) -> DataFrame:
     """Writes a repaired copy of the mirror and returns the repairs that it took."""
     keys = stage(_comparison(spark, folder).compared_keys(), "compared-keys")
-    save(reconcile.repaired_copy(keys), "repaired-mirror")
+    save(reconcile.repaired_copy(keys), "repaired-mirror", side_tables)
     return reconcile.repairs(keys)

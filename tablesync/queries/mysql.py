@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.cells import cell_named, sent_cells
 from tablesync.functions.geometry import decode_geometry
-from tablesync.functions.json_values import member_of_text
+from tablesync.functions.json_values import allow_repeated_members, member_of_text
 from tablesync.functions.positions import parse_binlog_position
 from tablesync.operators import audit
 from tablesync.operators.changes import change_rows, with_image, with_keys
@@ -130,12 +130,12 @@ def gtid_resume(spark: SparkSession, folder: str) -> DataFrame:
     return binlog.row_events(pending, "server_uuid", "txn_no", "event_kind", "table_name")
 
 
-def gtid_executed_ranges(spark: SparkSession, folder: str) -> DataFrame:
+def gtid_executed_ranges(spark: SparkSession, folder: str, side_tables: str | None = None) -> DataFrame:
     """Writes the executed set to save after the run, and returns its ranges with the holes between."""
     saved = gtid.parse_set(spark, saved_positions(spark, folder).get("mysql_last_gtid_set"))
     new_events = gtid.not_executed(gtid.with_gtid(_events(spark, folder).select("lsn", "gtid")), saved)
     ranges = save(gtid.extend_set(saved, new_events), "executed-ranges")
-    save(gtid.set_text(ranges), "executed-set")
+    save(gtid.set_text(ranges), "executed-set", side_tables)
     return ranges
 
 
@@ -144,19 +144,20 @@ def mysql_column_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return binlog.column_catalog(_events(spark, folder))
 
 
-def mysql_typed_table(spark: SparkSession, folder: str) -> DataFrame:
+def mysql_typed_table(spark: SparkSession, folder: str, side_tables: str | None = None) -> DataFrame:
     """Types the trips' row changes by their events' descriptors; unfit cells go to an error table."""
     events = _events(spark, folder).where(is_table("fleet", "trips"))
     types = TableTypes.of_log(binlog.layouts(events), MYSQL)
     images = with_image(binlog.row_changes(events)).select(*_place(), "event_kind", "layout_id", "cells")
     images = stage(images, "trips")
-    save(unfit_cells(images, [types]).select("lsn", "row_index", "column_name", "cell_text"), "unfit-cells")
+    save(unfit_cells(images, [types]).select("lsn", "row_index", "column_name", "cell_text"), "unfit-cells", side_tables)
     typed = conform(
         types.convert(images, "lsn", "row_index", "event_kind"),
         "lsn bigint, row_index int, event_kind string, id bigint, driver_id bigint, fare decimal(10,2), "
         "toll decimal(36,2), voucher string, distance double, paid boolean, trip_date date, waited string, "
         "started_at timestamp, updated_at timestamp, extras string, receipt binary",
     )
+    allow_repeated_members(spark)
     via = member_of_text("extras", "via")
     return typed.withColumn("extras", via).withColumnRenamed("extras", "extras_via")
 

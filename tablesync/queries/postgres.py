@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.cells import cell_named, sent_cells, unchanged_columns
-from tablesync.functions.json_values import member_of_text
+from tablesync.functions.json_values import allow_repeated_members, member_of_text
 from tablesync.functions.positions import parse_pg_position
 from tablesync.operators import audit, unchanged
 from tablesync.operators.changes import change_rows, with_image
@@ -86,7 +86,7 @@ def pg_replicate_log_only(spark: SparkSession, folder: str) -> DataFrame:
     return public_names(stored).where("row_key IS NOT NULL")
 
 
-def pgoutput_decode(spark: SparkSession, folder: str) -> DataFrame:
+def pgoutput_decode(spark: SparkSession, folder: str, side_tables: str | None = None) -> DataFrame:
     """Decodes every frame. Bad and skipped frames are set aside in folders of their own, and counted."""
     is_decoded = F.isnull("defect")
     decoded = pgoutput.decode_frames(read_landed(spark, folder, "pg_frames")).select(
@@ -104,7 +104,7 @@ def pgoutput_decode(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("defect", F.lit("decoded")).alias("outcome"),
     )
     frames = stage(decoded, "frames", partition_by="outcome")
-    save(frames.where("outcome != 'decoded'").groupBy("outcome", "tag").count(), "passed-over-frames")
+    save(frames.where("outcome != 'decoded'").groupBy("outcome", "tag").count(), "passed-over-frames", side_tables)
     return frames.where("outcome = 'decoded'").drop("payload", "outcome")
 
 
@@ -146,17 +146,18 @@ def pg_change_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def pg_typed_table(spark: SparkSession, folder: str) -> DataFrame:
+def pg_typed_table(spark: SparkSession, folder: str, side_tables: str | None = None) -> DataFrame:
     """Types the invoices' inserts and updates by their Relations; unfit cells go to an error table."""
     log = _log(spark, folder, is_table(*INVOICES))
     images, types = stage(_new_images(log), "invoices"), TableTypes.of_log(log.layouts, POSTGRES)
-    save(unfit_cells(images, [types]).select("seq", "lsn", "column_name", "cell_text"), "unfit-cells")
+    save(unfit_cells(images, [types]).select("seq", "lsn", "column_name", "cell_text"), "unfit-cells", side_tables)
     typed = conform(
         types.convert(images, "seq", f"{types.unfit_count_sql} AS unfit_count"),
         "seq bigint, id bigint, buyer_id bigint, amount decimal(12,2), quantity bigint, rate double, "
         "weight string, settled boolean, due date, cutoff string, issued_at timestamp_ntz, details string, "
         "seal binary, tags string, updated_at timestamp, coupon string, channel string, unfit_count int",
     )
+    allow_repeated_members(spark)
     via = member_of_text("details", "via")
     return typed.withColumn("details", via).withColumnRenamed("details", "details_via")
 

@@ -22,8 +22,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # JSON allows a member to repeat; without this, such a response would count as invalid.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Every table has plans of its own, and the default cache would recompile them in each micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression makes wide plans several times slower to build.

@@ -21,7 +21,7 @@ class Feed:
         key: The member that identifies a record.
         cursor: The path of the time by which records are loaded incrementally.
         depth: How many levels of objects are flattened into columns.
-        times: Globs for the columns that become timestamps.
+        times: The columns that become timestamps. Any other string stays text, whatever its name.
         parent: The feed for each of whose records this one is fetched.
         parent_column: The column of a response that holds that record's key.
         replaced: Whether every sync reloads the feed whole.
@@ -74,8 +74,23 @@ class Api:
         return case_of("feed", {name: value for name, value in cases.items() if value is not None})
 
 
+# The fields that GitHub documents as instants.
+_GITHUB_TIMES = (
+    "created_at",
+    "updated_at",
+    "pushed_at",
+    "run_started_at",
+    "started_at",
+    "completed_at",
+    "closed_at",
+    "merged_at",
+    "commit__author__date",
+    "commit__committer__date",
+)
+
+
 def _github_feed(name: str, **details) -> Feed:
-    return Feed(name, PageNumber(), depth=2, times=("*_at", "*__date"), **details)
+    return Feed(name, PageNumber(), depth=2, times=_GITHUB_TIMES, **details)
 
 
 GITHUB = Api(

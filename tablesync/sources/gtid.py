@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablesync.errors import ConfigurationError
 from tablesync.functions.expressions import constant, count_at_most, divide_whole
-from tablesync.operators.merge import without_copies
+from tablesync.operators.joins import skew_join
 from tablesync.operators.ordered import Following, Previous, join_as_of, sliced_window
 from tablesync.session import metadata_rows
 
@@ -57,9 +57,12 @@ def not_executed(events: DataFrame, executed: DataFrame, max_inline: int = MAX_I
     ranges = executed.select("server_uuid", "first_no", "last_no").take(max_inline + 1)
     if len(ranges) <= max_inline:
         return events.where(~_is_in(ranges))
-    starts = executed.selectExpr("server_uuid", "first_no AS txn_no", "bigint(NULL) AS lsn", "last_no")
-    joined = join_as_of(without_copies(events, ["lsn"]), starts, ["server_uuid"], ["txn_no", "lsn"], "last_no")
-    return joined.where("last_no IS NULL OR txn_no > last_no").drop("last_no")
+    transaction = ["server_uuid", "txn_no"]
+    numbers = events.select(transaction).dropna().distinct().withColumn("turn", F.lit(1).cast("bigint"))
+    starts = executed.selectExpr("server_uuid", "first_no AS txn_no", "0L AS turn", "last_no")
+    joined = join_as_of(numbers, starts, ["server_uuid"], ["txn_no", "turn"], "last_no")
+    known = joined.where("txn_no <= last_no").select(transaction)
+    return skew_join(events, known, transaction, "left_anti").select(events.columns)
 
 
 def _is_in(ranges: list[Row]) -> Column:

@@ -34,6 +34,7 @@ def is_answered() -> Column:
 
 def _parsed(pages: DataFrame, api: Api) -> DataFrame:
     """Replaces the `body` of the API's responses by `document`."""
+    js.allow_repeated_members(pages.sparkSession)
     document = F.when(is_answered(), js.parse_enclosed("body"))
     return pages.where(api.has()).withColumn("document", document).drop("body")
 
