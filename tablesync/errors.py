@@ -17,6 +17,10 @@ class SchemaConflictError(TableSyncError):
     """A column changed its type in a way that would lose values."""
 
 
+class LogOrderError(TableSyncError):
+    """A log's positions no longer give the order of its changes."""
+
+
 class MetadataTooLargeError(TableSyncError):
     """Something that should be a short description, such as a column list, is not."""
 

@@ -12,6 +12,7 @@ from tablesync.errors import SelectionError
 from tablesync.functions.column_types import GEOJSON, ColumnType
 from tablesync.functions.expressions import case_of
 from tablesync.functions.geometry import decode_geometry
+from tablesync.functions.names import distinct_names
 from tablesync.functions.sql import literal, quote
 from tablesync.operators.evolve import evolve_schema
 from tablesync.operators.joins import skew_join
@@ -20,12 +21,23 @@ from tablesync.sources.dialects import Dialect, Hints, Layout, LogLayouts
 
 _LAYOUT_NO = "_layout_no"
 
+# The columns that loads keep beside a table's own. A source column of such a name gets a second spelling.
+SYSTEM_COLUMNS = """
+    _row_key _op _lsn _seq _deleted_ts _load_id _row_id _gtid _removed
+    _unchanged _moved_from _given_at _earlier_keys _holder _stored
+""".split()
+
 
 @cache
 def _spark_type(ddl: str) -> DataType:
     return DataType.fromDDL(ddl)
 
 
+def stored_names(names: Iterable[str], stored: Iterable[str], reserved: Iterable[str] = ()) -> dict[str, str]:
+    """The column in which a table with the `stored` columns keeps each source column. It is nearly always its own."""
+    return distinct_names({name: name for name in names}, [*SYSTEM_COLUMNS, *reserved], stored)
+
+
 class _SourceColumn:
     """One column of a table: its position in each layout (-1 where it is absent) and its types there."""
 
@@ -111,18 +123,27 @@ class TableTypes:
         """The names of all columns, in order of appearance."""
         return list(self._columns)
 
-    def convert(self, rows: DataFrame, *keep: str, fill_tombstones: bool = False) -> DataFrame:
+    def convert(
+        self, rows: DataFrame, *keep: str, fill_tombstones: bool = False, stored: Iterable[str] = ()
+    ) -> DataFrame:
         """Returns the SQL expressions to `keep` and the typed columns. Null, missing and unfit cells are null.
 
-        With `fill_tombstones`, null cells of delete rows take their type's placeholder instead.
+        With `fill_tombstones`, null cells of delete rows take their type's placeholder instead. A geometry
+        becomes GeoJSON, with its SRID in `_srid__<name>`; a cell that is no geometry stays as it was sent.
+        `stored` has the columns of the table that the rows are for; see `stored_names`.
         """
         if len(self.layouts) > 1:
             layout_ids = ", ".join(map(literal, self.layouts))
             rows = rows.withColumn(_LAYOUT_NO, F.expr(f"int(array_position(array({layout_ids}), layout_id)) - 1"))
         values = rows.selectExpr(*keep, *(column.value_sql(fill_tombstones) for column in self._columns.values()))
-        typed = values.toDF(*values.columns[: len(keep)], *self.names)
-        shapes = [name for name, column in self._columns.items() if GEOJSON in column.layouts_by_type]
-        return typed.withColumns({name: decode_geometry(F.col(quote(name)))["geojson"] for name in shapes})
+        kept = values.columns[: len(keep)]
+        names = stored_names(self.names, stored, kept)
+        typed = values.toDF(*kept, *map(names.get, self.names))
+        for name in (names[name] for name, column in self._columns.items() if GEOJSON in column.layouts_by_type):
+            cell = F.col(quote(name))
+            shape = decode_geometry(cell)
+            typed = typed.withColumns({name: F.coalesce(shape["geojson"], cell), f"_srid__{name}": shape["srid"]})
+        return typed
 
     @property
     def unfit_count_sql(self) -> str:

@@ -90,8 +90,8 @@ def complete_last_images(changes: TableChanges) -> DataFrame:
     """Reduces one table's change rows to the last of each key, with its unchanged cells filled in.
 
     A merge needs only each column's last given value, which is an aggregate; just the rare key changes have
-    to be traced. For a column that the changes never gave, the map `earlier_keys` names the stored row that
-    has the value.
+    to be traced. The map `given_at` has the position at which each such column was last given, or null. For a
+    value that a key change brings over from before these changes, the map `earlier_keys` names the old key.
     """
 
     def last(value: Column) -> Column:
@@ -100,8 +100,7 @@ def complete_last_images(changes: TableChanges) -> DataFrame:
     def filled(cell: Column, name: Column) -> Column:
         return F.coalesce(cell, F.col("given")[name]["cell_text"])
 
-    never_given = _given(null_of("string"), earlier_key=F.col("row_key"))
-    values = (F.coalesce(last(F.get("given", slot)), never_given) for slot in range(len(changes.unchanged)))
+    values = (last(F.get("given", slot)) for slot in range(len(changes.unchanged)))
     by_name = F.map_from_arrays(F.lit(changes.unchanged), F.array(*values))
     return (
         _images_and_given_values(changes)
@@ -111,12 +110,14 @@ def complete_last_images(changes: TableChanges) -> DataFrame:
         .withColumn("column_names", changes.column_names())
         .withColumn("cells", F.zip_with("cells", "column_names", filled))
         .withColumn("earlier_keys", F.transform_values("given", lambda _, value: value["earlier_key"]))
+        .withColumn("given_at", F.transform_values("given", lambda _, value: value["position"]))
     )
 
 
 def _given(cell_text: Column, earlier_key: Column) -> Column:
-    """A column's value: its text, or else the key of the stored row that has it."""
-    return F.struct(cell_text.alias("cell_text"), earlier_key.alias("earlier_key"))
+    """A column's value at the row's position: its text, or else the key of the stored row that has it."""
+    position = F.struct(*CHANGE_ORDER).alias("position")
+    return F.struct(cell_text.alias("cell_text"), earlier_key.alias("earlier_key"), position)
 
 
 def _images_and_given_values(changes: TableChanges) -> DataFrame:
@@ -132,7 +133,7 @@ def _images_and_given_values(changes: TableChanges) -> DataFrame:
         return F.when(is_delete | ~is_unchanged(name), value)
 
     def brought(name: str) -> Column:
-        return F.when(F.col("column_name") == name, F.struct("cell_text", "earlier_key"))
+        return F.when(F.col("column_name") == name, _given(F.col("cell_text"), F.col("earlier_key")))
 
     image = F.struct(*changes.rows.columns).alias("image")
     images = rows.select(*place, image, F.array(*map(sent, changes.unchanged)).alias("given"))

@@ -1,7 +1,7 @@
 """Resumable replication of a MySQL schema from a snapshot and its landed binary log."""
 
 import logging
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from tablesync.sinks.table import Table
 from tablesync.sinks.workspace import temporary_workspace
 from tablesync.sources import binlog, gtid
 from tablesync.sources.dialects import MySql
-from tablesync.sources.snapshot import Snapshot
+from tablesync.sources.snapshot import Snapshot, position_before
 
 logger = logging.getLogger(__name__)
 
@@ -46,17 +46,16 @@ def replicate_mysql(
         catalog: The source's columns and keys; see `tablesync.sources.landed`.
         events: The landed log.
         snapshot: The landed export or the running database; only read while a table isn't loaded.
-        start: The position before the snapshot, such as `binlog.000003:157`.
+        start: The position before the snapshot, such as `binlog.000003:157`. Without it and the executed
+            set, a running database is asked for both.
         start_gtid_set: The executed set before the snapshot. With it the job resumes by transaction ids,
-            which stay valid across a failover, and not by file and offset.
+            which stay valid across a failover, and not by file and offset. Changes are still ordered by
+            position, so the run fails if a new server's log starts again below the old one's.
         end: The last position to load in this run.
         capture_zone: The time zone in which TIMESTAMP cells were written as text.
     """
     replicas = Replicas(config, destination, catalog, MySql(capture_zone))
-    progress = replicas.own_table("position")
-    if not progress.state:
-        initial = ResumePoint(start, by_gtid=start_gtid_set is not None)
-        initial.save(progress, gtid.parse_set(replicas.spark, start_gtid_set))
+    progress = record_start(replicas, snapshot, start, start_gtid_set)
     with temporary_workspace(replicas.spark):
         log = binlog.positioned(events, until=parse_binlog_position(end))
         steps = [partial(_extract, replicas, log, progress), partial(replicas.load_snapshots, snapshot)]
@@ -68,6 +67,19 @@ def replicate_mysql(
     return replicas
 
 
+def record_start(
+    replicas: Replicas, snapshot: Snapshot | None, start: str | None, start_gtid_set: str | None = None
+) -> Table:
+    """Saves where the log stood before the snapshot, unless an earlier run did, and returns the position table."""
+    progress = replicas.own_table("position")
+    if not progress.state:
+        if start is None and start_gtid_set is None and replicas.awaits_first_snapshot():
+            start, start_gtid_set = position_before(snapshot)
+        initial = ResumePoint(start, by_gtid=start_gtid_set is not None)
+        initial.save(progress, gtid.parse_set(replicas.spark, start_gtid_set))
+    return progress
+
+
 @dataclass(frozen=True)
 class ResumePoint:
     """How far a binary log has been loaded.
@@ -76,11 +88,13 @@ class ResumePoint:
         position: The last event loaded, as `file:offset`.
         by_gtid: Whether the job resumes by its executed set, which the position table then holds as rows.
         last_gtid: The transaction in which the last run ended, perhaps before all its events had landed.
+        servers: The last position and event time loaded from each server; see `gtid.check_failover`.
     """
 
     position: str | None = None
     by_gtid: bool = False
     last_gtid: str | None = None
+    servers: dict[str, list[int]] = field(default_factory=dict)
 
     def __post_init__(self):
         parse_binlog_position(self.position)
@@ -131,10 +145,13 @@ def _extract(replicas: Replicas, log: DataFrame, progress: Table) -> _Extract |
     def extend_set() -> DataFrame | None:
         return gtid.extend_set(progress.read(), new.where(in_files)) if saved.by_gtid else None
 
-    steps = [partial(stage_events, replicas, pending.where(in_files & replicas.is_source())), extend_set]
-    batch, executed = run_together(replicas.spark, steps)
+    def check_servers() -> dict:
+        return gtid.check_failover(new.where(in_files), saved.servers) if saved.by_gtid else {}
+
+    stage_batch = partial(stage_events, replicas, pending.where(in_files & replicas.is_selected()))
+    batch, executed, servers = run_together(replicas.spark, [stage_batch, extend_set, check_servers])
     reached = {name: span[name] for name in ("position", "last_gtid") if span[name] is not None}
-    return _Extract(batch, replace(saved, **reached), executed)
+    return _Extract(batch, replace(saved, servers=servers, **reached), executed)
 
 
 def stage_events(replicas: Replicas, events: DataFrame) -> ChangeBatch:

@@ -12,20 +12,19 @@ from pyspark.sql.types import StructType
 
 from tablesync.errors import ConfigurationError, SelectionError
 from tablesync.functions.cells import unchanged_columns
-from tablesync.functions.expressions import null_of
 from tablesync.functions.globs import Globs
-from tablesync.functions.sql import literal, quote
-from tablesync.operators.evolve import conform, union_all
-from tablesync.operators.joins import skew_join
+from tablesync.functions.sql import literal
+from tablesync.operators.evolve import conform, union_all, widen
+from tablesync.operators.inherited import brought_over, with_last_given
 from tablesync.operators.merge import REMOVED, MergeRule
 from tablesync.operators.routing import ROUTE, ChangeBatch, TableChanges, route, route_of
-from tablesync.operators.typed import TableTypes, unfit_cells
+from tablesync.operators.typed import TableTypes, stored_names, unfit_cells
 from tablesync.operators.unchanged import complete_last_images
 from tablesync.plans.loads import WriteMode
 from tablesync.session import run_together
 from tablesync.sinks.table import Table, TableOptions, folder_name
 from tablesync.sinks.workspace import temporary_workspace
-from tablesync.sources.catalog import Catalog, Selection, is_table
+from tablesync.sources.catalog import Catalog, Selection
 from tablesync.sources.dialects import Dialect, Hints
 from tablesync.sources.snapshot import Snapshot, as_change_rows, export_of, snapshot_types
 
@@ -106,9 +105,9 @@ class Replicas:
             root.save_state({"generation": root.state.get("generation", 1) + 1})
         self.folder = f"{destination}/generation-{root.state.get('generation', 1)}"
 
-    def is_source(self) -> Column:
-        """The filter for log rows of the selected base tables."""
-        return is_table(self.config.schema, *self.sources)
+    def is_selected(self) -> Column:
+        """The filter for log rows of the selected tables. One that the catalog lacks is kept as a history."""
+        return self.config.selection.predicate() & F.isnotnull("table_name")
 
     def table(self, name: str | None) -> Table:
         """The destination of one source table."""
@@ -122,15 +121,20 @@ class Replicas:
         """The `unfit` cells, loaded as null, and the rows that could not be merged for their `null_key`."""
         return self.own_table("quarantined_cells").read(_QUARANTINE)
 
-    def read_all(self, columns: str) -> DataFrame:
+    def read_all(self, columns: str, catalog_only: bool = False) -> DataFrame:
         """Stacks all tables, as `table_name` and the columns of a DDL string; absent columns are null."""
         schema = StructType.fromDDL(columns)
-        unlisted = self.own_table("tables_outside_catalog").state.get("names", [])
+        unlisted = [] if catalog_only else self.own_table("tables_outside_catalog").state.get("names", [])
         return union_all(
             self.table(name).read(schema).selectExpr(f"string({literal(name)}) AS table_name", "*")
             for name in dict.fromkeys([*self.sources, *unlisted])
         )
 
+    def awaits_first_snapshot(self) -> bool:
+        """Whether the tables start from snapshots, and none has been loaded yet."""
+        loaded = (self.table(name).state.get("snapshot_loaded") for name in self.sources)
+        return self.config.initial_snapshots and not any(loaded)
+
     def load_snapshots(self, snapshot: Snapshot | None) -> list[str]:
         """Loads the tables whose snapshot hasn't been loaded before, and returns their names."""
         if not self.config.initial_snapshots:
@@ -176,13 +180,17 @@ class Replicas:
             name, table = changes.name, self.table(changes.name)
             changes = replace(changes, rows=guard.unloaded(changes.rows, table))
             stamps, state = [*_stamps(load_id), *extra], guard.state_after(table)
-            if changes.unchanged and self._merges(name):
-                table.merge(_completed(changes, types[name], stamps, table), _BY_POSITION, state, reduced=True)
+            state["unchanged"] = sorted({*changes.unchanged, *table.state.get("unchanged", [])})
+            if state["unchanged"] and self._merges(name):
+                rows = _completed(changes, types[name], stamps, table, state["unchanged"])
+                table.merge(rows, _BY_POSITION, state, reduced=True)
                 return
             rows = changes.rows
             if changes.unchanged:
                 rows = rows.withColumn("_unchanged", F.nullif(unchanged_columns(changes.column_names()), F.array()))
                 stamps.append("_unchanged")
+            if changes.has_unchanged_moves:
+                stamps.append("if(moved AND op = 'I' AND _unchanged IS NOT NULL, previous_key, NULL) AS _moved_from")
             self._write(table, name, types[name], rows, stamps, state, self.config.fill_tombstones)
 
         def check() -> None:
@@ -218,13 +226,13 @@ class Replicas:
         state: dict,
         fill_tombstones: bool = False,
     ) -> None:
+        convert = partial(types.convert, stored=table.schema.names)
         if self._merges(name):
-            typed = types.convert(rows.where("row_key IS NOT NULL"), *stamps, _IS_REMOVED)
-            table.merge(typed, _BY_POSITION, state)
+            table.merge(convert(rows.where("row_key IS NOT NULL"), *stamps, _IS_REMOVED), _BY_POSITION, state)
             return
         if self.config.write_mode == WriteMode.MERGE and not table.exists:
             logger.warning("%s.%s has no primary key and is kept as a history", self.config.schema, name)
-        table.append(types.convert(rows, *stamps, fill_tombstones=fill_tombstones), state)
+        table.append(convert(rows, *stamps, fill_tombstones=fill_tombstones), state)
 
     def _rejects(self, rows: DataFrame, types: Mapping[str | None, TableTypes]) -> DataFrame:
         unfit = unfit_cells(rows, types.values()).withColumn("reason", F.lit("unfit"))
@@ -240,38 +248,23 @@ def _stamps(load_id: str) -> list[str]:
     return [*_ROW_IDENTITY, "deleted_ts AS _deleted_ts", f"{literal(load_id)} AS _load_id", row_id]
 
 
-def _completed(changes: TableChanges, types: TableTypes, stamps: list[str], table: Table) -> DataFrame:
-    """Types each key's last image, taking the cells that the load never gave from the stored rows."""
-    typed = types.convert(complete_last_images(changes), *stamps, _IS_REMOVED, "earlier_keys AS _earlier_keys")
-    names = [name for name in changes.unchanged if name in table.schema.names]
-    if not names:
-        return typed.drop("_earlier_keys")
-
-    def inherited(name: str) -> Column:
-        was_given = F.col("_earlier_keys")[name].isNull()
-        return F.when(was_given, F.col(quote(name))).otherwise(F.col("_stored")[name])
-
-    holders = changes.rows.where("size(unchanged) > 0").selectExpr("previous_key AS _holder").distinct()
-    asking = typed.withColumn("_holder", F.coalesce(F.array_max(F.map_values("_earlier_keys")), "_row_key"))
-    return (
-        skew_join(asking, _stored_values(table, holders, names), ["_holder"], "left")
-        .withColumns({name: inherited(name) for name in names})
-        .drop("_earlier_keys", "_holder", "_stored")
-    )
-
-
-def _stored_values(table: Table, holders: DataFrame, names: list[str]) -> DataFrame:
-    """For each row key in `_holder`, a struct `_stored` with the current values of some columns.
-
-    After append-only runs a key has many stored rows, and its last may itself have left a value out.
-    """
-    stored = table.read().withColumnRenamed("_row_key", "_holder")
-    left_out = F.col("_unchanged") if "_unchanged" in stored.columns else null_of("array<string>")
-
-    def last_given(name: str) -> Column:
-        is_given = ~F.array_contains(left_out, name).eqNullSafe(True)
-        value = F.when(F.col("_op") != "D", F.col(quote(name)))
-        return F.max_by(value, F.when(is_given, F.struct(*_BY_POSITION.order))).alias(name)
-
-    asked_for = skew_join(stored, holders, ["_holder"], "left_semi")
-    return asked_for.groupBy("_holder").agg(F.struct(*map(last_given, names)).alias("_stored"))
+def _completed(
+    changes: TableChanges, types: TableTypes, stamps: list[str], table: Table, unchanged: list[str]
+) -> DataFrame:
+    """Each touched key's last row, with the last values that the load or the table gave the `unchanged` columns."""
+    rows, kept = changes.rows.where("row_key IS NOT NULL"), [*stamps, _IS_REMOVED]
+    keys = rows.selectExpr("row_key AS _row_key")
+    if changes.unchanged:
+        rows = complete_last_images(changes)
+        kept.append("given_at AS _given_at")
+    if not table.exists:
+        return types.convert(rows, *kept)
+    if changes.has_unchanged_moves:
+        kept.append("earlier_keys AS _earlier_keys")
+    load = types.convert(rows, *kept, stored=table.schema.names)
+    schema = table.schema_with(load)
+    stored, names = table.rows_of(keys), stored_names(unchanged, schema.names)
+    if "_moved_from" in stored.columns and not stored.where("_moved_from IS NOT NULL").isEmpty():
+        stored = union_all([stored, brought_over(widen(table.read(), schema), names)])
+    merged = with_last_given(widen(load, schema), widen(stored, schema).drop("_earlier_keys"), names)
+    return merged.drop("_unchanged", "_moved_from")

@@ -67,7 +67,8 @@ def mysql_replicate(spark: SparkSession, folder: str) -> DataFrame:
     start = saved_positions(spark, folder).get("mysql_init_position")
     stored = _replicate(spark, folder, FLEET, start=start).read_all(
         "_row_key string, _lsn bigint, email string, grade string, fare decimal(10,2), paid boolean, "
-        "voucher string, updated_at timestamp"
+        "voucher string, updated_at timestamp",
+        catalog_only=True,
     )
     return public_names(stored).where("row_key IS NOT NULL")
 
@@ -78,7 +79,8 @@ def mysql_replicate_history(spark: SparkSession, folder: str) -> DataFrame:
     config = replace(FLEET, write_mode=WriteMode.APPEND_ONLY)
     stored = _replicate(spark, folder, config, start=start).read_all(
         "_row_key string, _op string, _lsn bigint, _seq int, _deleted_ts timestamp, email string, "
-        "fare decimal(10,2), updated_at timestamp"
+        "fare decimal(10,2), updated_at timestamp",
+        catalog_only=True,
     )
     row_index = F.when(F.col("op") != "S", F.col("seq"))
     return public_names(stored).withColumn("seq", row_index).withColumnRenamed("seq", "row_index")
@@ -89,7 +91,8 @@ def mysql_replicate_gtid(spark: SparkSession, folder: str) -> DataFrame:
     saved, config = saved_positions(spark, folder), Replication("fleet", initial_snapshots=False)
     end = saved.get("mysql_end_position")
     stored = _replicate(spark, folder, config, start_gtid_set=_resume_set(saved), end=end).read_all(
-        "_row_key string, _lsn bigint, _gtid string, email string, fare decimal(10,2), updated_at timestamp"
+        "_row_key string, _lsn bigint, _gtid string, email string, fare decimal(10,2), updated_at timestamp",
+        catalog_only=True,
     )
     return public_names(stored).where("row_key IS NOT NULL")
 

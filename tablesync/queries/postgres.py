@@ -62,7 +62,8 @@ def pg_replicate(spark: SparkSession, folder: str) -> DataFrame:
     """Replicates the shop schema and returns the main columns of every keyed table's current rows."""
     stored = _replicate(spark, folder, SHOP).read_all(
         "_row_key string, _lsn bigint, email string, notes string, tier string, amount decimal(12,2), "
-        "quantity bigint, coupon string, updated_at timestamp"
+        "quantity bigint, coupon string, updated_at timestamp",
+        catalog_only=True,
     )
     return public_names(stored).where("row_key IS NOT NULL")
 
@@ -71,7 +72,8 @@ def pg_replicate_history(spark: SparkSession, folder: str) -> DataFrame:
     """Keeps the shop schema's full history and returns the main columns of every stored row."""
     stored = _replicate(spark, folder, replace(SHOP, write_mode=WriteMode.APPEND_ONLY)).read_all(
         "_row_key string, _op string, _lsn bigint, _deleted_ts timestamp, email string, "
-        "amount decimal(12,2), quantity bigint, updated_at timestamp"
+        "amount decimal(12,2), quantity bigint, updated_at timestamp",
+        catalog_only=True,
     )
     return public_names(stored)
 
@@ -81,7 +83,8 @@ def pg_replicate_log_only(spark: SparkSession, folder: str) -> DataFrame:
     start, end = _saved_range(spark, folder)
     config = Replication("shop", include=["buyers", "sto?k"], initial_snapshots=False)
     stored = _replicate(spark, folder, config, start=start, end=end).read_all(
-        "_row_key string, _lsn bigint, email string, notes string, quantity bigint, updated_at timestamp"
+        "_row_key string, _lsn bigint, email string, notes string, quantity bigint, updated_at timestamp",
+        catalog_only=True,
     )
     return public_names(stored).where("row_key IS NOT NULL")
 

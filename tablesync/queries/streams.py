@@ -55,7 +55,8 @@ def stream_pg_replicate(spark: SparkSession, folder: str) -> DataFrame:
     replicas = Replicas(Replication("shop"), fresh_folder(spark, "shop"), catalog, POSTGRES)
     _run(spark, folder, "pg_frames", lambda frames: stream_postgres(frames, replicas, snapshot))
     stored = replicas.read_all(
-        "_row_key string, _lsn bigint, email string, notes string, amount decimal(12,2), quantity bigint"
+        "_row_key string, _lsn bigint, email string, notes string, amount decimal(12,2), quantity bigint",
+        catalog_only=True,
     )
     return public_names(stored).where("row_key IS NOT NULL")
 

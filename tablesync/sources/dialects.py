@@ -177,6 +177,7 @@ _MYSQL_CATALOG_TYPES = {
     "decimal": ("numeric",),
     "binary": ("binary", "varbinary", "tinyblob", "mediumblob", "longblob"),
     "bool": ("bool", "boolean"),
+    "geometry": ("point", "linestring", "polygon", "multipoint", "multilinestring", "multipolygon", "geomcollection"),
 }
 _MYSQL_LOGICAL_TYPES = {
     name.upper(): logical
@@ -211,7 +212,7 @@ _MYSQL_TYPES = {
     "binary": ColumnType("binary", "binary", "if(length(<cell>) % 2 = 0, unhex(<cell>), NULL)", "string"),
     "bool": ColumnType("bool", "boolean", "if(<cell> RLIKE '^[01]+$', contains(<cell>, '1'), NULL)"),
     "json": JSON,
-    "geometry": ColumnType("geometry", "string", "<cell>"),
+    "geometry": GEOJSON,
     "text": replace(TEXT, may_be="binary"),
 }
 

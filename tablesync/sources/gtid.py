@@ -5,15 +5,17 @@ a DataFrame of `RANGES` that neither overlap nor touch.
 """
 
 from collections import defaultdict
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.errors import ConfigurationError
+from tablesync.errors import ConfigurationError, LogOrderError
 from tablesync.functions.expressions import constant, count_at_most, divide_whole
+from tablesync.functions.positions import binlog_file_number
 from tablesync.operators.joins import skew_join
 from tablesync.operators.ordered import Following, Previous, join_as_of, sliced_window
-from tablesync.session import metadata_rows
+from tablesync.session import collect_metadata, metadata_rows
 
 RANGES = "server_uuid string, first_no bigint, last_no bigint"
 
@@ -74,6 +76,48 @@ def _is_in(ranges: list[Row]) -> Column:
     return count_at_most(of_server, 2 * len(ranges), F.col("txn_no") - 1) % 2 == 1
 
 
+def check_failover(new_events: DataFrame, loaded: dict[str, list[int]]) -> dict[str, list[int]]:
+    """Fails if a server took over at lower positions, where its changes would lose against older ones.
+
+    `loaded` has the last position and event time that earlier runs took from each server, and is returned
+    with the events from `not_executed` added. A known server's old transaction may still land late.
+    """
+    lsn, time = F.col("lsn"), F.col("event_ts")
+    last_server = max(loaded, key=loaded.get, default=None)
+    last_lsn, last_time = map(max, zip(*loaded.values())) if loaded else (None, None)
+    events = new_events.dropna(subset=["server_uuid", "lsn"])
+    spans = events.groupBy("server_uuid").agg(
+        F.min(lsn).alias("first_lsn"),
+        F.max(lsn).alias("last_lsn"),
+        F.min(time).alias("first_time"),
+        F.max(time).alias("last_time"),
+        F.max(F.when(lsn <= last_lsn, time)).alias("time_below"),
+    )
+    spans = collect_metadata(spans, "servers")
+
+    def went_back(span: Row) -> bool:
+        is_below = span.time_below is not None and span.server_uuid != last_server
+        return is_below and (span.server_uuid not in loaded or span.time_below > last_time)
+
+    def started_below(span: Row, earlier: Row) -> bool:
+        is_below = binlog_file_number(span.first_lsn) < binlog_file_number(earlier.last_lsn)
+        return is_below and span.first_time > earlier.last_time
+
+    def share_a_position() -> bool:
+        owners = events.groupBy(lsn).agg((F.min("server_uuid") != F.max("server_uuid")).alias("shared"))
+        return not owners.where("shared").isEmpty()
+
+    pairs = list(permutations(spans, 2))
+    overlap = any(one.first_lsn <= other.first_lsn <= one.last_lsn for one, other in pairs)
+    if any(map(went_back, spans)) or any(started_below(*pair) for pair in pairs) or (overlap and share_a_position()):
+        raise LogOrderError(
+            "A server's log starts again below that of the server before it. "
+            "Land its files under higher numbers, or reset the replication."
+        )
+    reached = {span.server_uuid: [span.last_lsn, span.last_time] for span in spans}
+    return loaded | {server: list(map(max, ends, loaded.get(server, ends))) for server, ends in reached.items()}
+
+
 def extend_set(executed: DataFrame, new_events: DataFrame) -> DataFrame:
     """Adds the transactions of events from `not_executed` to the set.
 

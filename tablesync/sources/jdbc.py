@@ -5,19 +5,21 @@ The results have the shape of the landed catalog and snapshot, so the replicatio
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.operators.evolve import conform, union_all
-from tablesync.operators.slices import Slices
-from tablesync.session import run_together
 from tablesync.sinks.workspace import stage
 from tablesync.sources.catalog import SourceTable
 from tablesync.sources.landed import SCHEMAS
 
+_SAMPLES_PER_CONNECTION = 256
+_SAMPLE = """
+    SELECT ROW_NUMBER() OVER (ORDER BY {columns}) AS place, {cells}
+    FROM (SELECT {columns} FROM {source} ORDER BY %s LIMIT {size}) drawn"""
+
 
 @dataclass(frozen=True)
 class SqlFlavor:
@@ -25,8 +27,10 @@ class SqlFlavor:
 
     Columns of `integer_types` and `text_types` are read as they are. JDBC would reject or alter some
     values of all other types (`infinity`, `NaN`, zero dates, times beyond a day), so the database casts
-    those to the text that its log uses: by `text_casts`, or else by `text_cast`. `spread` deals the rows of
-    a table without an integer key out to the connections.
+    those to the text that its log uses: by `text_casts`, or else by `text_cast`.
+
+    A key of integers and `ordered_types`, which compare with text constants as they sort, is read by ranges
+    that `sample` helps to cut. `spread` deals the rows of any other table out to the connections.
     """
 
     db_kind: str
@@ -36,7 +40,10 @@ class SqlFlavor:
     text_types: tuple[str, ...]
     text_cast: str
     text_casts: Mapping[str, str]
+    ordered_types: tuple[str, ...]
+    sample: str
     spread: str
+    log_position: str
 
     def name(self, name: str) -> str:
         """Quotes an identifier."""
@@ -57,7 +64,10 @@ POSTGRES_SQL = SqlFlavor(
     text_types=("text", "varchar", "bpchar"),
     text_cast="CAST({} AS text)",
     text_casts={"bool": "CASE WHEN {0} THEN 't' WHEN NOT {0} THEN 'f' END"},
+    ordered_types=("text", "varchar", "bpchar", "uuid", "numeric", "date", "timestamp", "timestamptz"),
+    sample=_SAMPLE % "RANDOM()",
     spread="MOD(ABS(CAST(hashtext(CAST(ROW({columns}) AS text)) AS bigint)), {count})",
+    log_position="SELECT CAST(pg_current_wal_lsn() AS text) AS place, '' AS executed",
 )
 
 MYSQL_SQL = SqlFlavor(
@@ -73,15 +83,21 @@ MYSQL_SQL = SqlFlavor(
         **dict.fromkeys(["geometry", "point", "linestring", "polygon", "geomcollection"], "HEX({})"),
         **dict.fromkeys(["multipoint", "multilinestring", "multipolygon"], "HEX({})"),
     },
+    ordered_types=("char", "varchar", "tinyint", "decimal", "date", "datetime"),
+    sample=_SAMPLE % "RAND()",
     spread="MOD(CRC32(CONCAT_WS('|', {columns})), {count})",
+    log_position="""
+        SELECT CONCAT(`local`->>'$.binary_log_file', ':', `local`->>'$.binary_log_position') AS place,
+            `local`->>'$.gtid_executed' AS executed
+        FROM performance_schema.log_status""",
 )
 
 
 class Database:
     """A running database. `options` are Spark's JDBC options, such as `user` and `password`.
 
-    Each table is read over up to `connections` at once. They don't share a transaction, so record the
-    log's position first: replaying the log from there settles whatever changed meanwhile.
+    An export never has more than `connections` open. They don't share a transaction, so a replication saves
+    the `log_position` first: replaying the log from there settles whatever changed meanwhile.
     """
 
     def __init__(
@@ -130,43 +146,59 @@ class Database:
         )
         return stage(conform(described, SCHEMAS["source_catalog"]).fillna(0, ["key_no"]), "catalog")
 
+    def log_position(self) -> tuple[str, str | None]:
+        """Where the log stands now, and the executed set if the server keeps one."""
+        position, executed = self.read(f"({self.flavor.log_position}) log_end").first()
+        return position, executed or None
+
     def export(self, tables: Sequence[SourceTable]) -> DataFrame:
-        """The rows of some tables as text images."""
-        return union_all(run_together(self.spark, [partial(self._export_table, table) for table in tables]))
+        """Stages the rows of some tables as text images, one table after the other over all connections."""
+        return union_all([stage(self._images(table), "export") for table in tables])
 
-    def _export_table(self, table: SourceTable) -> DataFrame:
+    def _images(self, table: SourceTable) -> DataFrame:
         source = f"{self.flavor.name(table.schema)}.{self.flavor.name(table.name)}"
-        part, predicates = self._parts(table, source)
-        names = [f"c{number}" for number in range(len(table.columns))]
-        cells = (self.flavor.cell(column.column_name, column.data_type) for column in table.columns)
-        selected = ", ".join(f"{cell} AS {name}" for cell, name in zip(cells, names))
-        query = f"(SELECT {part} AS part, {selected} FROM {source}) exported"
+        parts, predicates = self._parts(table, source)
+        cells = [self.flavor.cell(column.column_name, column.data_type) for column in table.columns]
+        query = f"(SELECT {_numbered(parts, 'part')}, {_numbered(cells, 'c')} FROM {source}) exported"
         images = self.read(query, predicates=predicates).select(
             F.monotonically_increasing_id().alias("row_id"),
-            F.array(*(F.col(name).cast("string") for name in names)).alias("cells"),
+            F.array(*(F.col(f"c{number}").cast("string") for number in range(len(cells)))).alias("cells"),
         )
         labels = {"db_kind": self.flavor.db_kind, "schema_name": table.schema, "table_name": table.name}
         return images.select("row_id", *(F.lit(value).alias(name) for name, value in labels.items()), "cells")
 
-    def _parts(self, table: SourceTable, source: str) -> tuple[str, list[str]]:
-        """An expression `part`, and one condition on it per connection, which together cover every row.
+    def _parts(self, table: SourceTable, source: str) -> tuple[list[str], list[str]]:
+        """Expressions `part0` and so on, and one condition on them per connection, which together cover every row.
 
-        Ranges of an integer key use its index. They are cut by a sample of the keys, because even steps
-        between the lowest and the highest would give one connection most rows wherever ids have gaps.
+        Ranges of the key use its index. The database draws and sorts the sample that cuts them, so the cuts
+        follow its collation and the gaps in its ids. A table without a usable key is dealt out by a hash.
         """
-        types = {column.column_name: column.data_type for column in table.columns}
-        if not table.key or types[table.key[0]] not in self.flavor.integer_types:
-            columns = ", ".join(map(self.flavor.name, table.key or types))
-            part = self.flavor.spread.format(columns=columns, count=self.connections)
-            return part, [f"part = {number}" for number in range(self.connections)]
-
-        key = self.flavor.name(table.key[0])
-        low, high = self.read(f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {source}) span").first()
-        cuts = []
-        if low is not None:
-            even_steps = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-            keys = self.read(f"(SELECT {key} AS part FROM {source}) every_key", column="part", **even_steps)
-            cuts = [cut for (cut,) in Slices.sample(keys, ["part"], self.connections, high - low + 1).cuts]
-        below = ["1 = 0", *(f"part < {cut}" for cut in cuts), "1 = 1"]
-        first, *others = (f"NOT ({start}) AND {end}" for start, end in pairwise(below))
-        return key, [f"{first} OR part IS NULL", *others]
+        flavor, types = self.flavor, {column.column_name: column.data_type for column in table.columns}
+        key = list(takewhile(lambda name: types[name] in flavor.integer_types + flavor.ordered_types, table.key))
+        columns = ", ".join(map(flavor.name, key or table.key or types))
+        if not key:
+            part = flavor.spread.format(columns=columns, count=self.connections)
+            return [part], [f"part0 = {number}" for number in range(self.connections)]
+
+        cells = _numbered([flavor.cell(name, types[name]) for name in key], "c")
+        size = _SAMPLES_PER_CONNECTION * self.connections
+        sample = flavor.sample.format(cells=cells, columns=columns, source=source, size=size)
+        drawn = [tuple(row[1:]) for row in sorted(self.read(f"({sample}) sampled").collect())]
+        # Databases disagree on what a backslash in a constant means.
+        drawn = [point for point in drawn if all(value is not None and "\\" not in str(value) for value in point)]
+        step = len(drawn) // self.connections + 1
+        below = ["1 = 0", *map(_is_below, dict.fromkeys(drawn[step::step])), "1 = 1"]
+        first, *others = (f"NOT ({start}) AND ({end})" for start, end in pairwise(below))
+        return list(map(flavor.name, key)), [f"{first} OR part0 IS NULL", *others]
+
+
+def _numbered(expressions: Sequence[str], prefix: str) -> str:
+    return ", ".join(f"{expression} AS {prefix}{number}" for number, expression in enumerate(expressions))
+
+
+def _is_below(point: Sequence[int | str], number: int = 0) -> str:
+    """The condition that the key comes before a point, column by column."""
+    value, *rest = point
+    bound = "'" + value.replace("'", "''") + "'" if isinstance(value, str) else value
+    tie = f" OR part{number} = {bound} AND ({_is_below(rest, number + 1)})" if rest else ""
+    return f"part{number} < {bound}{tie}"

@@ -26,6 +26,11 @@ def export_of(snapshot: Snapshot, db_kind: str, tables: Sequence[SourceTable]) -
     return exported_rows(snapshot, db_kind, tables[0].schema, *(table.name for table in tables))
 
 
+def position_before(snapshot: Snapshot | None) -> tuple[str | None, str | None]:
+    """A running database's log position and executed set just now. A landed export doesn't know its own."""
+    return snapshot.log_position() if isinstance(snapshot, Database) else (None, None)
+
+
 def snapshot_types(table: SourceTable, dialect: Dialect, hints: Hints | None = None) -> TableTypes:
     """The table's columns as the catalog types them, with hints laid over."""
     return TableTypes({table.name: dialect.with_hints(table.layout(dialect), hints)})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablesync.functions.positions import parse_binlog_position
-from tablesync.plans.mysql import load_batch, stage_events
+from tablesync.plans.mysql import load_batch, record_start, stage_events
 from tablesync.plans.postgres import FRAME, LogLoader
 from tablesync.plans.replicas import Replicas
 from tablesync.sources import binlog
@@ -21,6 +21,7 @@ def stream_postgres(
     The frames after a batch's last Commit wait in a table and go in front of the next batch, which is how
     an open transaction is held back until it ends.
     """
+    LogLoader(replicas).start_before(snapshot)
     replicas.load_snapshots(snapshot)
 
     def handle(batch: DataFrame, _: int) -> None:
@@ -50,6 +51,7 @@ def stream_mysql(
     overlap its positions, so there is no stream state that would grow without end. Tables that are created
     while the stream runs are picked up, as histories.
     """
+    start = record_start(replicas, snapshot, start).state["position"]
     replicas.load_snapshots(snapshot)
     selected = events.where(replicas.config.selection.predicate())
 
