@@ -23,8 +23,6 @@ _DEFAULT_MIN_ROWS = 10_000
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 32
 _MIN_SAMPLES = 1_024
-# Up to this many cuts are compared in generated code; more are searched in a constant array.
-_MAX_INLINE_CUTS = 32
 
 
 def _coordinates(order: Sequence[ColumnOrName]) -> list[Column]:
@@ -90,14 +88,16 @@ class Slices:
         """The slice that holds a row, from 0."""
         if not self.cuts:
             return F.lit(0)
-        if len(order) == 1 and isinstance(order[0], str) and len(self.cuts) <= _MAX_INLINE_CUTS:
-            return F.expr(" + ".join(f"if({order[0]} >= {cut}L, 1, 0)" for (cut,) in self.cuts))
         cuts = constant(self.cuts, "array<array<bigint>>")
         return count_at_most(cuts, len(self.cuts), F.array(*_coordinates(order)))
 
-    def place(self, rows: DataFrame, position: str) -> DataFrame:
-        """Adds `_slice` to rows that one column orders."""
-        return rows.withColumn(SLICE, self.number(position))
+    def place(self, rows: DataFrame, position: str, name: str = SLICE) -> DataFrame:
+        """Adds the slice of rows that one column orders, by a bisection that is unrolled so that Spark compiles it."""
+        placed = rows.withColumns({name: F.lit(0), "_cuts": constant([cut for (cut,) in self.cuts], "array<bigint>")})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            is_beyond = f"try_element_at(_cuts, {name} + {1 << bit}) <= {position}"
+            placed = placed.withColumn(name, F.expr(f"{name} + if({is_beyond}, {1 << bit}, 0)"))
+        return placed.drop("_cuts")
 
     def partition(self, placed: DataFrame) -> DataFrame:
         """Gives every slice a task of its own."""

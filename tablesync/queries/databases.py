@@ -24,7 +24,7 @@ from tablesync.sources import binlog, pg_relations
 from tablesync.sources.catalog import TABLE_ID, Catalog
 from tablesync.sources.dialects import Dialect
 from tablesync.sources.landed import read_landed
-from tablesync.sources.postgres import FrameLog
+from tablesync.sources.postgres import FrameLog, last_commit
 
 _NULL_CELL = r"\N"
 
@@ -90,11 +90,10 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 def log_high_water(spark: SparkSession, folder: str) -> DataFrame:
     """Finds the point from which each log would resume, as a number and in its database's notation."""
     frames, events = _logs(spark, folder)
-    last_commit = FrameLog(frames).transactions().agg(F.max("commit_lsn").alias("lsn"))
-    last_commit = last_commit.withColumn("native_position", pg_position_text(F.col("lsn")))
+    committed = last_commit(frames).withColumn("native_position", pg_position_text(F.col("lsn")))
     native_position = F.max_by(F.concat_ws(":", "log_file", "log_pos"), "lsn").alias("native_position")
     last_event = events.agg(F.max("lsn").alias("lsn"), native_position)
-    return union_all([_of(POSTGRES, last_commit), _of(MYSQL, last_event)]).where("lsn IS NOT NULL")
+    return union_all([_of(POSTGRES, committed), _of(MYSQL, last_event)]).where("lsn IS NOT NULL")
 
 
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:

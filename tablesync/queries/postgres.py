@@ -130,8 +130,8 @@ def relation_asof(spark: SparkSession, folder: str) -> DataFrame:
 
 def pg_change_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Reads the changes committed between the saved position and the saved end."""
-    start, end = _saved_range(spark, folder)
-    changes = _log(spark, folder).committed_frames(parse_pg_position(start), parse_pg_position(end))
+    after, until = map(parse_pg_position, _saved_range(spark, folder))
+    changes = FrameLog(read_landed(spark, folder, "pg_frames"), after=after, until=until).committed_frames()
     return changes.select("seq", "lsn", "commit_lsn", "tag", *TABLE_ID)
 
 

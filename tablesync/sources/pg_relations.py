@@ -14,7 +14,7 @@ from tablesync.sources.dialects import PG_MODIFIER_OFFSET, PG_NO_MODIFIER, PG_TY
 def read_relations(frames: DataFrame) -> DataFrame:
     """Stages the decoded Relation frames of a landed log, for jobs that need nothing else from it."""
     relations = pgoutput.tagged(frames).where(pgoutput.has_tag("R")).distinct()
-    return stage(pgoutput.control_frames(relations), "relations")
+    return stage(pgoutput.relations(relations), "relations")
 
 
 def sightings(relations: DataFrame) -> DataFrame:

@@ -91,30 +91,33 @@ def well_formed_changes(frames: DataFrame) -> DataFrame:
     return frames.where(has_tag(CHANGE_TAGS)).where(well_formed).drop("payload")
 
 
-def _control_fields() -> dict[str, Column]:
+def _marker_fields() -> dict[str, Column]:
     is_begin, is_commit = has_tag("B"), has_tag("C")
     return {
         "xid": F.when(is_begin, _integer(*_BEGIN_XID)),
         "commit_ts": F.when(is_begin, _time(*_BEGIN_TIME)).when(is_commit, _time(*_COMMIT_TIME)),
-        "relation": _in_python(pg_payloads.read_relations, pg_payloads.RELATION, "R"),
     }
 
 
-def control_frames(frames: DataFrame) -> DataFrame:
-    """Decodes the well-formed Begin, Commit and Relation frames among tagged frames."""
-    is_relation = has_tag("R")
-    return (
-        frames.where(is_marker() | is_relation)
-        .withColumns(_control_fields())
-        .where(~is_relation | F.isnotnull("relation"))
-        .withColumn("layout_id", F.when(is_relation, layout_id("relation_id", "relation")))
-        .drop("payload")
-    )
+def _relation() -> Column:
+    return _in_python(pg_payloads.read_relations, pg_payloads.RELATION, "R")
+
+
+def markers(frames: DataFrame) -> DataFrame:
+    """Decodes the well-formed Begin and Commit frames among tagged frames, without leaving the JVM."""
+    return frames.where(is_marker()).withColumns(_marker_fields()).drop("payload")
+
+
+def relations(frames: DataFrame) -> DataFrame:
+    """Decodes the well-formed Relation frames among tagged frames."""
+    decoded = frames.where(has_tag("R")).withColumn("relation", _relation()).where("relation IS NOT NULL")
+    return decoded.withColumn("layout_id", layout_id("relation_id", "relation")).drop("payload")
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Decodes every landed frame on its own. Frames that are bad or skipped stay, with a `defect`."""
-    decoded = with_images(tagged(frames.select("seq", "lsn", "payload").distinct())).withColumns(_control_fields())
+    decoded = with_images(tagged(frames.select("seq", "lsn", "payload").distinct()))
+    decoded = decoded.withColumns({**_marker_fields(), "relation": _relation()})
     well_formed = F.col("well_formed") | F.isnotnull("relation") | is_marker()
     message_lsn = F.when(has_tag("B"), _integer(*_BEGIN_LSN)).when(has_tag("C"), _integer(*_COMMIT_LSN))
     first_marker = F.substring("payload", sum(_RELATION_ID) + 1, 1).cast("string")

@@ -13,6 +13,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tablesync.functions.expressions import MIN_LONG
 from tablesync.functions.positions import in_range
 from tablesync.operators.evolve import union_all
 from tablesync.operators.joins import skew_join
@@ -27,6 +28,8 @@ from tablesync.sources.dialects import LogLayouts
 from tablesync.sources.pg_relations import distinct_layouts
 from tablesync.sources.pgoutput import CHANGE_TAGS, has_tag
 
+_BLOCK_BITS = 22
+
 # What a change takes over from the Relation in force.
 _DESCRIPTION = """struct(
     seq AS relation_seq, layout_id, relation.schema_name, relation.table_name,
@@ -38,17 +41,25 @@ class FrameLog:
 
     Making one samples `seq` and stages the Begin, Commit and Relation frames, so that nothing but the
     changes themselves has to be read from the log again. `tables` is a filter on `schema_name` and
-    `table_name`; the changes of other tables are dropped before any shuffle.
+    `table_name`; the changes of other tables are dropped before any shuffle. With `after` or `until`, the log
+    holds the transactions whose commit position lies in (`after`, `until`], and of the frames outside their
+    stretch only the earlier Relations.
     """
 
-    def __init__(self, frames: DataFrame, tables: Column | None = None):
+    def __init__(
+        self, frames: DataFrame, tables: Column | None = None, after: int | None = None, until: int | None = None
+    ):
         spark = frames.sparkSession
-        self.frames = pgoutput.tagged(frames)
+        self.frames = described = pgoutput.tagged(frames)
         self.is_selected = F.lit(True) if tables is None else tables
-        sample = partial(Slices.sample, frames, ["seq"], shuffle_partitions(spark))
-        stage_control = partial(
-            stage_measured, pgoutput.control_frames(self.frames), "control-frames", begins=F.count("xid")
-        )
+        self._is_due = in_range(F.col("commit_lsn"), after, until)
+        if after is not None or until is not None:
+            first, last = _stretch(pgoutput.markers(self.frames), after, until)
+            described = described.where(F.col("seq") <= last)
+            self.frames = described.where(F.col("seq") >= first)
+        control = union_all([pgoutput.markers(self.frames), pgoutput.relations(described)])
+        sample = partial(Slices.sample, self.frames, ["seq"], shuffle_partitions(spark))
+        stage_control = partial(stage_measured, control, "control-frames", begins=F.count("xid"))
         self._slices, (control, found) = run_together(spark, [sample, stage_control])
         self._begin_count = found["begins"]
         control = self._without_flood(control)
@@ -78,6 +89,7 @@ class FrameLog:
                 "begin.xid",
                 "begin.commit_ts",
             )
+            .where(self._is_due)
         )
 
     def locate(self, frames: DataFrame, transactions: DataFrame | None, tables: bool = True) -> DataFrame:
@@ -90,9 +102,9 @@ class FrameLog:
         parts = [slices.place(self._without_flood(frames), "seq")]
         windows = {}
         if transactions is not None:
-            reach = F.explode(F.sequence(slices.number("seq"), slices.number("txn.commit_seq")))
-            marks = transactions.selectExpr("begin_seq AS seq", "struct(*) AS txn")
-            parts.append(marks.withColumn(SLICE, reach))
+            marks = slices.place(transactions.selectExpr("begin_seq AS seq", "struct(*) AS txn"), "seq")
+            marks = slices.place(marks, "txn.commit_seq", "last_slice")
+            parts.append(marks.withColumn(SLICE, F.explode(F.sequence(SLICE, "last_slice"))).drop("last_slice"))
             windows["txn"] = _in_log_order(SLICE)
         if tables:
             marks = self._relations.selectExpr("seq", "relation_id", f"{_DESCRIPTION} AS described")
@@ -110,16 +122,14 @@ class FrameLog:
             rows = rows.withColumn("txn", F.expr("if(seq <= txn.commit_seq, txn, NULL)"))
         return rows.select(*frames.columns, *(f"{name}.*" for name in context))
 
-    def committed_changes(self, after: int | None = None, until: int | None = None) -> DataFrame:
-        """The row changes of the counted transactions whose commit position lies in (`after`, `until`]."""
-        transactions, frames = self._counted_in(after, until)
-        located = self.locate(frames.where(has_tag(CHANGE_TAGS)), transactions)
+    def committed_changes(self) -> DataFrame:
+        """The row changes of the counted transactions."""
+        located = self.locate(self.frames.where(has_tag(CHANGE_TAGS)), counted(self.transactions()))
         return as_row_changes(pgoutput.with_images(self._applicable(located)).where("well_formed"))
 
-    def committed_frames(self, after: int | None = None, until: int | None = None) -> DataFrame:
+    def committed_frames(self) -> DataFrame:
         """Places the same changes without decoding their cells, which is much cheaper."""
-        transactions, frames = self._counted_in(after, until)
-        return self._applicable(self.locate(pgoutput.well_formed_changes(frames), transactions))
+        return self._applicable(self.locate(pgoutput.well_formed_changes(self.frames), counted(self.transactions())))
 
     def stamped_changes(self) -> DataFrame:
         """The change frames of counted transactions, each with its place in its transaction."""
@@ -149,19 +159,50 @@ class FrameLog:
         """The windows cope with copies of a frame. Only so many that they swamp a slice need a shuffle."""
         return without_copies(frames, ["seq"]) if self._slices.has_crowded_point else frames
 
-    def _counted_in(self, after: int | None, until: int | None) -> tuple[DataFrame, DataFrame]:
-        """The counted transactions that commit in (`after`, `until`], and the frames in their stretch."""
-        transactions = counted(self.transactions().where(in_range(F.col("commit_lsn"), after, until)))
-        if after is None and until is None:
-            return transactions, self.frames
-        measures = {"first": F.min("begin_seq"), "last": F.max("commit_seq")}
-        transactions, span = stage_measured(transactions, "transactions", **measures)
-        return transactions, self.frames.where(F.col("seq").between(span["first"], span["last"]))
-
     def _applicable(self, located: DataFrame) -> DataFrame:
         return located.where("commit_lsn IS NOT NULL AND relation_seq IS NOT NULL").where(self.is_selected)
 
 
+def _stretch(markers: DataFrame, after: int | None, until: int | None) -> tuple[int | None, int | None]:
+    """A first and a last `seq` around the transactions that commit in (`after`, `until`].
+
+    The filter on `lsn` reaches the scan. It takes in the Commit at `after`, which nearly always bounds the
+    first Begin; only otherwise are earlier markers read.
+    """
+    seq, lsn = F.col("seq"), F.col("lsn")
+    commit_seq = F.when(has_tag("C") & in_range(lsn, after, until), seq)
+    near = markers.where(in_range(lsn, None if after is None else after - 1, until))
+    first, first_commit, last = near.agg(F.min(seq), F.min(commit_seq), F.max(commit_seq)).first()
+    if first is not None and first == first_commit:
+        (first,) = markers.where(seq < first).agg(F.coalesce(F.max(seq), F.lit(first))).first()
+    return first, last
+
+
+def last_commit(frames: DataFrame) -> DataFrame:
+    """The highest commit position of a log's complete transactions, as `lsn`, from one scan of its markers.
+
+    Ever longer blocks of `seq` are summed up by the Commit that they open with, whether they end in a Begin, and
+    their highest position so far. No block has more than a few million parts.
+    """
+    parts = pgoutput.markers(pgoutput.tagged(frames)).selectExpr(
+        f"seq ^ {MIN_LONG}L AS seq",
+        "if(tag = 'C', lsn, NULL) AS opening",
+        "tag = 'B' AS is_open",
+        "bigint(NULL) AS lsn",
+    )
+    parts, in_block = parts.distinct(), Window.partitionBy("block").orderBy("seq")
+    for _ in range(0, 64, _BLOCK_BITS):
+        completed = F.when(F.lag("is_open").over(in_block), F.col("opening"))
+        parts = (
+            parts.withColumn("block", F.shiftrightunsigned("seq", _BLOCK_BITS))
+            .withColumn("lsn", F.greatest("lsn", completed))
+            .groupBy("block")
+            .agg(F.min_by("opening", "seq"), F.max_by("is_open", "seq"), F.max("lsn"))
+            .toDF(*parts.columns)
+        )
+    return parts.select("lsn")
+
+
 def _in_log_order(*partition: str) -> WindowSpec:
     """Marks have no tag, so they sort ahead of their own frame."""
     return Window.partitionBy(*partition).orderBy("seq", "tag")

@@ -151,3 +151,7 @@ class GitHubPages:
 
     def read(self):
         return landed(self.spark, "github_pages", self.rows)
+
+    def read_as_jira(self):
+        """The same responses, with `run_id` as the issue asked for."""
+        return self.read().drop("repo").withColumnRenamed("run_id", "issue_id")

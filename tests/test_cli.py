@@ -13,12 +13,14 @@ def run(spark, data_root, tmp_path):
 
 
 def test_replicate_list_unused_folders_and_export(run, spark, tmp_path, capsys):
-    options = "--schema fleet --include zones --hint zones.shape=geojson --file-format json --buckets 2"
+    options = "--schema fleet --include zones --hint zones.zone_no=int --file-format json --buckets 2"
     assert run("mysql --landed {LANDED} --destination {OUT} " + options) == 0
     assert run("unused {OUT}/generation-1/tables/zones") == 0
     assert len(capsys.readouterr().out.split()) == 2
     assert run("read {OUT}/generation-1/tables/zones --output {OUT}/export") == 0
-    assert not spark.read.parquet(f"{tmp_path}/export").where("shape LIKE '%Polygon%'").isEmpty()
+    exported = spark.read.parquet(f"{tmp_path}/export")
+    assert ("zone_no", "int") in exported.dtypes
+    assert not exported.where("shape LIKE '%Polygon%' AND _srid__shape > 0").isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -34,6 +36,15 @@ def test_jobs_over_landed_tables(run, spark, tmp_path, command, table):
     assert not Table(spark, f"{tmp_path}/{table}").read().isEmpty()
 
 
+def test_the_backoff_flags_reach_the_client(run, monkeypatch):
+    clients = []
+    # The token is made up for the test.
+    monkeypatch.setenv(SECRET_VARIABLE, "token")
+    monkeypatch.setattr("tablesync.cli.pull_github", lambda spark, org, client, *_, **__: clients.append(client))
+    assert run("github --org example --destination {OUT} --initial-delay 2 --backoff-factor 5 --max-delay 20") == 0
+    assert clients[0].delays == [0, 2, 10, 20]
+
+
 def test_a_query_shows_its_result(run, capsys):
     assert run("query replica_reconcile --landed {LANDED}") == 0
     assert "differing_keys" in capsys.readouterr().out

@@ -70,6 +70,24 @@ def test_two_github_syncs(spark, tmp_path):
     assert_same_rows(second.groupBy("feed").count().select("count"), [(2,)] * 4)
 
 
+def test_a_second_with_more_runs_than_a_query_lists_leaves_an_error(spark, tmp_path):
+    moment = f"{datetime.now(UTC) - timedelta(seconds=1):%Y-%m-%dT%H:%M:%SZ}"
+
+    def crowded(url, params):
+        page = slice(int(params["page"]) * 100 - 100, int(params["page"]) * 100)
+        if url.endswith("/runs"):
+            count = RUN_COUNT * params["created"].startswith(moment)
+            runs = [{"id": number, "created_at": moment} for number in range(min(count, RESULT_CAP))]
+            return 200, json.dumps({"total_count": count, "workflow_runs": runs[page]})
+        listed = [{"id": 1, "full_name": "org/app"}][page] if url.endswith("/repos") else []
+        return 200, json.dumps({"jobs": []} if url.endswith("/jobs") else listed)
+
+    tables = pull_github(spark, "org", Client(crowded), str(tmp_path), start_date=moment)
+    assert tables.table("workflow_runs").read().count() == RESULT_CAP
+    window = f'{{"created":"{moment}..{moment}","total_count":{RUN_COUNT}}}'
+    assert_same_rows(tables.own_table("errors").read("problem string, record string"), [("truncated", window)])
+
+
 def test_two_jira_syncs_with_a_stop_after_the_first_fetch(spark, tmp_path, stopped_at):
     def run():
         return pull_jira(spark, "site", Client(jira), str(tmp_path), zone="Asia/Tokyo")

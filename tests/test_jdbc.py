@@ -7,15 +7,18 @@ from tablesync.plans.replicas import Replication
 from tablesync.plans.snapshots import snapshot_schema
 from tablesync.sources.dialects import Postgres
 from tablesync.sources.jdbc import MYSQL_SQL, POSTGRES_SQL, Database
+from tests.builders import PostgresSource
 from tests.compare import assert_same_rows
 
 SOURCE = """
     CREATE MACRO hashtext(text) AS CAST(hash(text) % 1000 AS int) - 500;
+    CREATE MACRO pg_current_wal_lsn() AS '0/40';
     CREATE SCHEMA store;
+    CREATE TABLE store.customers (id bigint PRIMARY KEY, email text);
     CREATE TABLE store.orders (id bigint PRIMARY KEY, paid boolean, "due by" date);
     INSERT INTO store.orders SELECT n * n * n, n % 2 = 0, if(n = 0, 'infinity', '2024-01-01') FROM range(400) r(n);
     CREATE TABLE store.stock (sku bigint, depot text, PRIMARY KEY (depot, sku));
-    INSERT INTO store.stock SELECT n, 'north' FROM range(400) r(n);
+    INSERT INTO store.stock SELECT n, if(n < 30, 'east', 'nor''west') FROM range(400) r(n);
     CREATE TABLE store.visits AS SELECT nullif(n // 2, 0) AS page FROM range(400) r(n);
     CREATE TABLE store.refunds (id bigint PRIMARY KEY);
     CREATE VIEW store.paid_orders AS FROM store.orders WHERE paid;
@@ -31,12 +34,13 @@ class StandIn(Database):
 
     def __init__(self, spark, connection):
         super().__init__(spark, "unused", POSTGRES_SQL, connections=4)
-        self.connection, self.part_sizes = connection, []
+        self.connection, self.part_sizes, self.hashed = connection, [], []
 
     def read(self, source, predicates=None, **_):
         source, cursor = source.replace("information_schema.columns", "pg_columns"), self.connection.cursor()
         parts = [f"SELECT * FROM {source} WHERE {predicate}" for predicate in predicates or ["true"]]
         if predicates:
+            self.hashed += [source] * ("hashtext" in source)
             self.part_sizes += [len(cursor.execute(part).fetchall()) for part in parts]
         return self.spark.createDataFrame(cursor.sql(" UNION ALL ".join(parts)).to_arrow_table())
 
@@ -51,12 +55,22 @@ def database(spark):
 def test_every_row_is_read_once_over_evenly_loaded_connections(database, tmp_path):
     replicas = snapshot_schema(Replication("store"), str(tmp_path), database.catalog("store"), database, Postgres())
     keys = {name: table.key for name, table in replicas.sources.items()}
-    assert keys == {"orders": ["id"], "refunds": ["id"], "stock": ["depot", "sku"], "visits": []}
+    assert keys == dict.fromkeys(["customers", "orders", "refunds"], ["id"]) | {"stock": ["depot", "sku"], "visits": []}
     stored = replicas.read_all("paid boolean").groupBy("table_name", "paid").count()
     orders = [("orders", True, 200), ("orders", False, 200)]
     assert_same_rows(stored, [*orders, ("stock", None, 400), ("visits", None, 400)])
     assert_same_rows(replicas.quarantine().select("column_name", "cell_text"), [("due by", "infinity")])
     assert sum(database.part_sizes) == 1_200 and max(database.part_sizes) < 150
+    assert ["visits" in source for source in database.hashed] == [True]
+
+
+def test_the_log_before_a_live_snapshot_is_skipped(spark, database, tmp_path):
+    source = PostgresSource(spark, tmp_path)
+    source.snapshot = database
+    source.insert((1, "deleted before the snapshot"))
+    assert source.position == database.log_position()[0]
+    source.insert((2, "new"))
+    assert_same_rows(source.replicate().table("customers").read("id int"), [(2,)])
 
 
 def test_names_are_quoted_and_awkward_types_become_text_at_the_source():

@@ -46,6 +46,11 @@ def test_filters_and_projections_reach_the_scan(query_plan):
     assert "GreaterThanOrEqual(seq," in query_plan("pg_change_scan")
 
 
+def test_the_end_of_a_log_is_found_without_python_or_a_stage(query_plan):
+    plan = query_plan("log_high_water")
+    assert "Python" not in plan and operators(plan).count("Scan") == 2 and "pg_frames" in plan
+
+
 def test_each_frame_is_decoded_once(query_plan):
     assert operators(query_plan("pg_change_rows")).count("ArrowEvalPython") == 1
 

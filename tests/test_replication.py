@@ -5,7 +5,8 @@ from statistics import median_low
 
 import pytest
 
-from tablesync.errors import ConfigurationError, SchemaConflictError, SelectionError
+from tablesync.errors import ConfigurationError, LogOrderError, SchemaConflictError, SelectionError
+from tablesync.functions.names import second_spelling
 from tablesync.plans.mysql import replicate_mysql
 from tablesync.plans.postgres import LogLoader, replicate_postgres
 from tablesync.plans.replicas import Replicas, Replication
@@ -102,7 +103,7 @@ def test_runs_between_positions_neither_share_nor_lose_changes(spark, tmp_path,
     assert_same_rows(stored(source.replicate(initial_snapshots=False)), [BOB, CAT])
 
 
-@pytest.mark.parametrize("options", [TableOptions(), TableOptions(small_bytes=0)], ids=["rewritten", "merged-on-read"])
+@pytest.mark.parametrize("options", [TableOptions(buckets=1), TableOptions("json")], ids=["one-bucket", "json"])
 def test_unchanged_cells_come_from_earlier_runs_and_keys(spark, tmp_path, options):
     source = PostgresSource(spark, tmp_path, rows=[ANN, BOB, CAT])
     source.commit((BOB, (2, None)), (CAT, None))
@@ -121,6 +122,72 @@ def test_unchanged_cells_survive_a_switch_from_history_to_merge(spark, tmp_path)
     assert_same_rows(stored(source.replicate(write_mode=MERGE)), [ANN])
 
 
+def test_key_changes_in_a_history_still_lead_to_their_unchanged_cells(spark, tmp_path):
+    source = PostgresSource(spark, tmp_path, rows=[ANN, (8, "gone@a.test")])
+    source.commit(((1, None), (7, UNCHANGED)), ((8, None), None), ((7, None), (8, UNCHANGED)), (None, (1, "new")))
+    source.replicate(write_mode=APPEND)
+    source.update((8, None), (8, UNCHANGED))
+    assert_same_rows(stored(source.replicate(write_mode=MERGE)).where("id = 8"), [(8, "ann@a.test")])
+
+
+def test_a_cut_at_each_commit_equals_one_run_where_positions_interleave(spark, tmp_path):
+    source, ends = PostgresSource(spark, tmp_path / "cut", rows=[ANN, BOB, CAT]), []
+    # Each change with the position that it is moved to.
+    transactions = [
+        {48: ((1, None), (1, UNCHANGED)), 49: (BOB, (2, "kept")), 45: (CAT, None)},
+        {41: (BOB, (2, "older")), 50: (BOB, (2, UNCHANGED)), 42: (CAT, (3, "older")), 51: (CAT, (3, UNCHANGED))},
+        {40: (ANN, (1, "given"))},
+    ]
+    for changes in transactions:
+        source.begin(*changes.values())
+        frames = zip(changes, source.log[-len(changes) :])
+        source.log[-len(changes) :] = [(seq, lsn, *rest) for lsn, (seq, _, *rest) in frames]
+        source.end()
+        ends.append(source.position)
+    expected = [(1, "given", 48), (2, "kept", 50), (3, None, 51)]
+    assert_same_rows(stored([source.replicate(end=end) for end in ends][-1], "id", "email", "_lsn"), expected)
+    source.destination = str(tmp_path / "whole")
+    assert_same_rows(stored(source.replicate(), "id", "email", "_lsn"), expected)
+
+
+def test_no_source_column_clashes_with_another_or_with_a_helper(spark, tmp_path):
+    plain, respelled = ["email", "_rank", "_load_no", "_key_hash", "bucket"], ["Email", "_removed", "_lsn"]
+    names = plain + respelled
+    source = PostgresSource(spark, tmp_path, {"id": "int"} | dict.fromkeys(names, "text"), rows=[(1, *names)])
+    source.commit((None, (2, *names)), ((1, *names), (1, *[UNCHANGED] * len(names))))
+    rows = stored(source.replicate(), "id", *plain, *map(second_spelling, respelled))
+    assert_same_rows(rows, [(1, *names), (2, *names)])
+
+
+@both_databases
+def test_a_table_that_the_catalog_lacks_is_kept_as_a_history(spark, tmp_path, database):
+    source = database(spark, tmp_path)
+    source.catalog = source.catalog.replace("customers", "older_table")
+    source.commit((None, ANN), (ANN, (1, "new")))
+    replicas = source.replicate(initial_snapshots=False)
+    assert_same_rows(replicas.read_all("id int, email string"), [("customers", *ANN), ("customers", 1, "new")])
+
+
+@pytest.mark.parametrize(
+    ("place", "event_ts", "is_loaded_before"),
+    [(("binlog.000001", 4), 0, True), (("binlog.000001", 4), 9, False), (("binlog.999999", 101), 0, False)],
+    ids=["after-a-run", "within-a-run", "at-one-position"],
+)
+def test_a_failover_to_lower_positions_saves_nothing(spark, tmp_path, place, event_ts, is_loaded_before):
+    source, settings = MySqlSource(spark, tmp_path), {"start_gtid_set": "", "initial_snapshots": False}
+    source.insert(ANN)
+    if is_loaded_before:
+        source.replicate(**settings)
+    source.update(ANN, (1, "new"))
+    update = (f"{SERVER[:-1]}b:1", event_ts, *source.log[-1][4:])
+    source.log[-1] = (*place, *update)
+    with pytest.raises(LogOrderError):
+        source.replicate(**settings)
+
+    source.log[-1] = ("binlog.1000001", 4, *update)
+    assert_same_rows(stored(source.replicate(**settings)), [(1, "new")])
+
+
 def test_open_and_resent_transactions_across_runs(spark, tmp_path):
     source = PostgresSource(spark, tmp_path)
     source.insert(ANN)

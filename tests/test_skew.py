@@ -106,5 +106,5 @@ def test_executed_sets_of_any_size(spark, max_inline):
     executed = gtid.parse_set(spark, f" {SERVER.upper()}:2-4:3-6:9,\n{SERVER}:11")
     gtids = [f"{SERVER}:{number}" for number in range(13)] + [None, "unreadable", f"{SERVER[:-1]}b:2"]
     events = gtid.with_gtid(metadata_rows(spark, enumerate(gtids), "lsn bigint, gtid string"))
-    pending = gtid.not_executed(events, executed, max_inline)
-    assert sorted(row.lsn for row in pending.collect()) == [0, 1, 7, 8, 10, 12, 13, 14, 15]
+    pending = gtid.not_executed(events.union(events), executed, max_inline)
+    assert sorted(row.lsn for row in pending.collect()) == sorted([0, 1, 7, 8, 10, 12, 13, 14, 15] * 2)

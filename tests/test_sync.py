@@ -4,7 +4,9 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tablesync.plans.sync import saved_cursors, sync_github
+from tablesync.plans.sync import saved_cursors, sync_github, sync_jira
+from tablesync.sources.feeds import GITHUB
+from tablesync.sources.responses import field, records
 from tests.builders import GitHubPages
 from tests.compare import assert_same_rows
 
@@ -46,8 +48,8 @@ def test_a_reloaded_parent_replaces_its_children_and_extends_its_table(pages, tm
 
     pages.add(2, PULLS, [pull(1, 11, labels=[{"name": "done"}], size="xl"), pull(2, 11, a={"b": {"c": {"d": 1}}})])
     tables = sync_github(pages.read(), str(tmp_path))
-    records = tables.read(PULLS, "id int, size string, a__b__c string")
-    assert_same_rows(records, [(1, "xl", None), (2, None, '{"d":1}'), (3, "1", None)])
+    parents = tables.read(PULLS, "id int, size string, a__b__c string")
+    assert_same_rows(parents, [(1, "xl", None), (2, None, '{"d":1}'), (3, "1", None)])
     children = tables.read(PULLS, "_root_key int, _index int, name string", ("labels",))
     assert_same_rows(children, [(1, 0, "done"), (3, 0, "bug"), (3, 1, "bug"), (3, 2, "ui")])
     assert_same_rows(tables.read(PULLS, "_root_key int, _value string", ("assignees",)), [(3, "a")])
@@ -76,3 +78,61 @@ def test_fields_that_differ_only_in_case_stay_apart(pages, tmp_path):
     rows = {row.id: row for row in stored.collect()}
     assert (rows[1].Name, rows[2].Name, rows[1]["_sync_no"]) == ("upper", None, 1)
     assert "own" in tuple(rows[1]) and "lower" in tuple(rows[2])
+
+
+def whole_tables(tables, feeds):
+    """Every column, type and row of some feeds' tables and of their child tables."""
+    contents = {}
+    for feed, path in ((feed, path) for feed in feeds for path in [(), *tables.lists(feed)]):
+        rows = tables.table(feed, path).read()
+        contents[feed, path] = sorted(rows.dtypes), sorted(map(repr, rows.select(sorted(rows.columns)).collect()))
+    return contents
+
+
+@pytest.mark.parametrize("api", ["github", "jira"])
+def test_one_backlog_sync_by_sync_and_feed_by_feed_give_equal_tables(pages, tmp_path, api):
+    for number, team in enumerate([7, 2.25, "core"], 1):
+        fields = {"team": team, "labels": [team], "mixed": [{"a": 1}, 5, [2]][number - 1]}
+        time = f"2024-10-0{number}T00:00:00Z"
+        if api == "github":
+            run = {"id": number, "created_at": time, "fields": fields}
+            pages.add(number, "workflow_runs", {"workflow_runs": [run]})
+            pages.add(number, "workflow_jobs", {"jobs": [{"id": number}]}, run_id=str(number))
+        else:
+            pages.add(number, "issues", {"issues": [{"id": number, "fields": {"updated": time, **fields}}]})
+            pages.add(number, "issue_changelogs", {"values": [{"id": number}]}, run_id=str(number))
+    sync, landed = (sync_github, pages.read()) if api == "github" else (sync_jira, pages.read_as_jira())
+    parent, child = feeds = [row[3] for row in pages.rows[:2]]
+
+    backlog = sync(landed, f"{tmp_path}/backlog")
+    by_sync = [sync(landed.where(f"sync_no <= {last}"), f"{tmp_path}/syncs") for last in (1, 2, 3)][-1]
+    by_feed = [sync(landed, f"{tmp_path}/feeds", feeds=[feed]) for feed in (child, parent)][-1]
+    assert_same_rows(by_sync.read(parent, "fields__team string"), [("7",), ("2.25",), ("core",)])
+    assert whole_tables(backlog, feeds) == whole_tables(by_sync, feeds) == whole_tables(by_feed, feeds)
+
+
+def test_a_half_landed_sync_is_completed_from_the_cursor_before_it(pages, tmp_path):
+    pages.add(1, PULLS, [pull(1, 20), pull(None, 20)])
+    sync_github(pages.read(), str(tmp_path))
+    pages.add(1, PULLS, [pull(2, 3)])
+    tables = sync_github(pages.read(), str(tmp_path))
+    assert_same_rows(tables.read(PULLS, "id int"), [(1,), (2,)])
+    assert_same_rows(saved_cursors(tables), [(PULLS, "org/app", october(20))])
+    assert tables.own_table("errors").read().count() == 1
+
+
+def test_only_known_fields_are_times_and_a_cursor_at_the_start_date_looks_back(pages, tmp_path):
+    properties = {"hosted_at": "eu-west", "audited_at": "2024-10-01"}
+    pages.add(1, PULLS, [{"id": 1, "updated_at": "1970-01-01T00:00:00Z", "custom": properties}])
+    pages.add(2, PULLS, [{"id": 2, "updated_at": "1969-12-31T22:00:00Z"}])
+    stored = sync_github(pages.read(), str(tmp_path)).table(PULLS).read()
+    assert ("updated_at", "timestamp") in stored.dtypes
+    expected = [(1, *properties.values()), (2, None, None)]
+    assert_same_rows(stored.select("id", "custom__hosted_at", "custom__audited_at"), expected)
+
+
+def test_a_repeated_member_is_valid_in_a_plain_session(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    page = plain.sql("""SELECT 'repositories' AS feed, 200 AS http_status, '[{"a":1,"a":2},{"a":3}]' AS body""")
+    assert_same_rows(records(page, GITHUB).select(field("a", data_type="int")), [(2,), (3,)])
