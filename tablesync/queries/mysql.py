@@ -153,7 +153,8 @@ def mysql_typed_table(spark: SparkSession, folder: str, side_tables: str | None
     types = TableTypes.of_log(binlog.layouts(events), MYSQL)
     images = with_image(binlog.row_changes(events)).select(*_place(), "event_kind", "layout_id", "cells")
     images = stage(images, "trips")
-    save(unfit_cells(images, [types]).select("lsn", "row_index", "column_name", "cell_text"), "unfit-cells", side_tables)
+    unfit = unfit_cells(images, [types]).select("lsn", "row_index", "column_name", "cell_text")
+    save(unfit, "unfit-cells", side_tables)
     typed = conform(
         types.convert(images, "lsn", "row_index", "event_kind"),
         "lsn bigint, row_index int, event_kind string, id bigint, driver_id bigint, fare decimal(10,2), "
