@@ -52,14 +52,6 @@ def row_digest(digest: Column) -> Column:
     return F.concat(digest, F.concat_ws("", "doc_id").cast("binary"))
 
 
-def spare_name(rows: DataFrame, name: str) -> str:
-    """A name for a helper column that the rows don't have, in any case."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def distinct_texts(documents: DataFrame) -> DataFrame:
     """One row per text, with its `digest`, its number of `copies` and their lowest `doc_id`.
 

@@ -15,16 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.functions.names import spare_name
 from tablesync.llm.arrays import Fingerprints, bounds_of, lists, owners, ranges, scrambled, window_starts
-from tablesync.llm.corpus import (
-    ids_and_texts,
-    map_texts,
-    materialised,
-    row_digest,
-    spare_name,
-    text_digest,
-    whole_text,
-)
+from tablesync.llm.corpus import ids_and_texts, map_texts, materialised, row_digest, text_digest, whole_text
 from tablesync.llm.tokens import DIGIT, SIGN, Tokens, among, token_hashes
 from tablesync.sinks.workspace import stage_measured
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.expressions import evaluated_once
+from tablesync.functions.names import spare_name
 from tablesync.llm.arrays import (
     Fingerprints,
     minimizers,
@@ -29,15 +30,7 @@ from tablesync.llm.arrays import (
     window_numbers,
     window_starts,
 )
-from tablesync.llm.corpus import (
-    distinct_texts,
-    ids_and_texts,
-    map_groups,
-    map_texts,
-    materialised,
-    spare_name,
-    text_digest,
-)
+from tablesync.llm.corpus import distinct_texts, ids_and_texts, map_groups, map_texts, materialised, text_digest
 from tablesync.operators.joins import skew_join
 from tablesync.sinks.workspace import stage, stage_measured
 
