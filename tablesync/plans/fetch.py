@@ -123,7 +123,7 @@ def fetch_github(
     listed = fetch(_requests(organisation, base_url, "repositories", "repo"), GITHUB, client)
     names = responses.records(listed, GITHUB).select("sync_no", responses.field("full_name", "repo"))
     rule = CursorRule(start_date, lookback_days)
-    return listed.unionByName(fetch_activity(names.dropna().distinct(), client, cursors, rule, base_url))
+    return union_all([listed, fetch_activity(names.dropna().distinct(), client, cursors, rule, base_url)])
 
 
 def fetch_activity(
