@@ -19,6 +19,8 @@ MAX_CONCURRENT_JOBS = 12
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark renders a plan anew after every shuffle, which in the long format slows chains of small jobs.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

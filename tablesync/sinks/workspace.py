@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tablesync.errors import ConfigurationError
 from tablesync.sinks.files import Folder
 
-# Staged JSON values are read back whole, so splitting them into Parquet columns would only cost time.
 _WRITE_OPTIONS = {
+    # Only the job that wrote a stage ever reads it, so it needs no marker.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # Staged JSON values are read back whole, so splitting them into Parquet columns would only cost time.
     "spark.sql.variant.writeShredding.enabled": "false",
     "spark.sql.variant.inferShreddingSchema": "false",
 }

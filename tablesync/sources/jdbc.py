@@ -4,7 +4,7 @@ The results have the shape of the landed catalog and snapshot, so the replicatio
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,7 @@ class SqlFlavor:
     sample: str
     spread: str
     log_position: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def name(self, name: str) -> str:
         """Quotes an identifier."""
@@ -90,6 +91,8 @@ MYSQL_SQL = SqlFlavor(
         SELECT CONCAT(`local`->>'$.binary_log_file', ':', `local`->>'$.binary_log_position') AS place,
             `local`->>'$.gtid_executed' AS executed
         FROM performance_schema.log_status""",
+    # Without a cursor, the connector ignores the fetch size and holds a whole part in memory.
+    options={"useCursorFetch": "true"},
 )
 
 
@@ -112,7 +115,7 @@ class Database:
         self.url = url
         self.flavor = flavor
         self.connections = connections
-        self._options = {"fetchsize": "10000", **(options or {})}
+        self._options = {"fetchsize": "10000", **flavor.options, **(options or {})}
 
     def read(self, source: str, **partitioning) -> DataFrame:
         """Reads a table or an aliased subquery; `partitioning` is that of `DataFrameReader.jdbc`."""

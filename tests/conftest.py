@@ -29,7 +29,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.leafNodeDefaultParallelism": "2",
-        "spark.sql.ui.explainMode": "simple",
         # The inputs are too small for the JVM's optimising compiler to pay for itself.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone far from UTC shows up any expression that depends on the session's zone.

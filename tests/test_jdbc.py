@@ -1,5 +1,7 @@
 """The SQL that discovers and exports a database. DuckDB answers it in the place of a JDBC connection."""
 
+from types import SimpleNamespace
+
 import duckdb
 import pytest
 
@@ -73,6 +75,11 @@ def test_the_log_before_a_live_snapshot_is_skipped(spark, database, tmp_path):
     assert_same_rows(source.replicate().table("customers").read("id int"), [(2,)])
 
 
+def test_mysql_parts_are_streamed_through_a_cursor():
+    session = SimpleNamespace(read=SimpleNamespace(jdbc=lambda url, source, properties: properties))
+    assert Database(session, "unused", MYSQL_SQL).read("orders") == {"fetchsize": "10000", "useCursorFetch": "true"}
+
+
 def test_names_are_quoted_and_awkward_types_become_text_at_the_source():
     assert POSTGRES_SQL.cell('a"b', "int8") == '"a""b"'
     assert POSTGRES_SQL.cell("tags", "_int4") == 'CAST("tags" AS text)'
