@@ -18,6 +18,8 @@ from tablesync.sinks.workspace import fresh_folder, temporary_workspace
 # Tasks work on this much text at a time, plus one document, so their arrays stay in the processor's cache.
 BATCH_BYTES = 512 << 10
 
+_BITMAP_WORD_BITS = 21
+
 _SCRATCH_SETTINGS = {
     # Each step ends in a written table, so its shuffle files need not wait for a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -52,13 +54,16 @@ def row_digest(digest: Column) -> Column:
     return F.concat(digest, F.concat_ws("", "doc_id").cast("binary"))
 
 
-def distinct_texts(documents: DataFrame) -> DataFrame:
-    """One row per text, with its `digest`, its number of `copies` and their lowest `doc_id`.
+def likely_among(rows: DataFrame, wanted: DataFrame, hash_column: str) -> DataFrame:
+    """Keeps the rows whose 64-bit hash is in `wanted`, and some others, without shuffling them.
 
-    Copies are folded inside each task before the shuffle. `text_no` is unique, and stable once it is staged.
+    The hashes are broadcast as a bitmap of at most 16 MB. The fuller it gets, the more other rows pass.
     """
-    texts = ids_and_texts(documents).groupBy("text").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
-    return texts.withColumns({"digest": text_digest(), "text_no": F.monotonically_increasing_id()})
+    word = F.shiftrightunsigned(hash_column, 64 - _BITMAP_WORD_BITS).alias("word")
+    bit = F.expr(f"shiftleft(1L, int({hash_column} & 63))")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 @contextmanager

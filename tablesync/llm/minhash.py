@@ -1,7 +1,7 @@
 """Near-duplicate detection by MinHash.
 
-1. Each distinct text gets the minima of many universal hashes over its shingles, cut into bands. Texts that
-   agree in a whole band share a bucket.
+1. Each text gets the minima of many universal hashes over its shingles, cut into bands. Distinct texts that
+   agree in a whole band share a bucket, and only those texts are ever shuffled.
 2. Overlapping buckets are bundled, so that a text travels once and not once per band. Within a bundle, texts
    that share a bucket are verified by their signatures and then on their full shingle sets. Texts that are
    already connected are not compared, and only a spanning forest leaves the task.
@@ -37,8 +37,8 @@ from tablesync.llm.arrays import (
 )
 from tablesync.llm.components import connected_components
 from tablesync.llm.corpus import (
-    distinct_texts,
     ids_and_texts,
+    likely_among,
     map_groups,
     map_texts,
     materialised,
@@ -46,12 +46,11 @@ from tablesync.llm.corpus import (
     text_digest,
 )
 from tablesync.operators.joins import skew_join
+from tablesync.operators.merge import latest, without_copies
 from tablesync.sinks.workspace import stage, stage_measured
 
-_SKETCHES = (
-    "text_no long, digest binary, doc_id long, text string, weight long, "
-    "n_shingles long, buckets array<long>, signature binary"
-)
+_SKETCHES = "digest binary, text_hash long, doc_id long, weight long, n_shingles long, buckets array<long>"
+_CANDIDATES = "text_no long, text string, buckets array<long>, signature binary"
 # What a text weighs beyond its bytes, so that a block of very short texts holds few thousand of them.
 _TEXT_OVERHEAD = 2048
 # A signature rules a pair out when it falls this many standard deviations short of the threshold.
@@ -129,8 +128,10 @@ def drop_near_duplicates(documents: DataFrame, options: MinHashOptions = MinHash
 @materialised
 def _keepers(documents: DataFrame, options: MinHashOptions) -> DataFrame:
     """Per text: its `digest`, `n_shingles`, and the id and digest of its group's `keeper`."""
-    texts = stage(map_texts(distinct_texts(documents), partial(_sketch, options), _SKETCHES), "sketches")
-    labelled = _labelled(texts.select("text_no", "digest", "doc_id", "n_shingles"), _components(texts, options))
+    rows = ids_and_texts(documents).withColumns({"digest": text_digest(), "text_hash": F.xxhash64("text")})
+    firsts = latest(map_texts(rows, partial(_sketch, options), _SKETCHES), ["digest"], [F.bitwise_not("doc_id")])
+    sketches = stage(firsts.withColumn("text_no", F.monotonically_increasing_id()), "sketches")
+    labelled = _labelled(sketches, _components(rows, sketches, options))
     candidate = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest")
     keepers = labelled.groupBy("component").agg(F.min(candidate).alias("keeper"))
     return skew_join(labelled, keepers, ["component"]).select("digest", "n_shingles", "keeper")
@@ -142,8 +143,9 @@ def _labelled(texts: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "text_no"))
 
 
-def _components(texts: DataFrame, options: MinHashOptions) -> DataFrame:
-    members, counts = stage_measured(_bundles(texts, options), "bundles", split=F.count_if(F.col("blocks") > 1))
+def _components(rows: DataFrame, sketches: DataFrame, options: MinHashOptions) -> DataFrame:
+    members, counts = stage_measured(_bundles(sketches, options), "bundles", split=F.count_if(F.col("blocks") > 1))
+    texts = _candidates(rows, sketches.join(members, "text_no", "left_semi"), options)
     own_block = F.array(F.pmod(F.xxhash64("text_no", "bundle"), "blocks"))
     blocks = F.when(F.col("text_no") == F.col("pivot"), _up_to(F.col("blocks"))).otherwise(own_block)
     placed = members.withColumn("block", F.explode(blocks))
@@ -155,25 +157,33 @@ def _components(texts: DataFrame, options: MinHashOptions) -> DataFrame:
     return connected_components(components.union(_verified_links(tiles, texts, options)))
 
 
+def _candidates(rows: DataFrame, sketches: DataFrame, options: MinHashOptions) -> DataFrame:
+    """Stages the texts of some sketches with their signatures, which are cheaper to compute again than to keep."""
+    wanted = stage(sketches.select("text_no", "digest", "text_hash"), "wanted")
+    texts = without_copies(likely_among(rows, wanted, "text_hash").select("digest", "text"), ["digest"])
+    numbered = texts.join(wanted, "digest").select("text_no", "text")
+    return stage(map_texts(numbered, partial(_sketch, options), _CANDIDATES), "candidates")
+
+
 def _up_to(count: Column) -> Column:
     return F.sequence(F.lit(0).cast("long"), count - 1)
 
 
 @materialised
-def _shared_buckets(texts: DataFrame) -> DataFrame:
+def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """The members of the buckets with several texts, each with the bucket's `lowest` text."""
-    members = texts.select("text_no", "weight", F.explode("buckets").alias("bucket"))
+    members = sketches.select("text_no", "weight", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("text_no").alias("lowest"), F.count("*").alias("size"))
     return members.join(stage(buckets.where("size > 1").drop("size"), "buckets"), "bucket")
 
 
-def _bundles(texts: DataFrame, options: MinHashOptions) -> DataFrame:
+def _bundles(sketches: DataFrame, options: MinHashOptions) -> DataFrame:
     """Puts each shared bucket whole into a bundle, and lists the bundles' texts, `blocks` and `pivot`.
 
     A bundle is named after the lowest text within two steps of a bucket. One that would outgrow a block falls
     apart into its buckets, as their texts need not have much in common.
     """
-    members = _shared_buckets(texts)
+    members = _shared_buckets(sketches)
     homes = members.groupBy("text_no").agg(F.min("lowest").alias("home"))
     names = members.join(homes, "text_no").groupBy("bucket").agg(F.min("home").alias("home"))
     named = stage(skew_join(members.drop("lowest"), names, ["bucket"]), "named")
@@ -210,7 +220,7 @@ def _tiles_for_strays(members: DataFrame, options: MinHashOptions) -> DataFrame:
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, options: MinHashOptions) -> DataFrame:
-    filled = tiles.join(texts.select("text_no", "text", "buckets", "signature"), "text_no")
+    filled = tiles.join(texts, "text_no")
     return map_groups(filled.groupBy("tile"), partial(_link_tile, options), "node long, component long")
 
 
@@ -248,7 +258,7 @@ def _sketch(options: MinHashOptions, texts: pa.RecordBatch) -> dict:
     signatures[sizes > 0] = (minima >> 32).astype(np.uint8)
     buckets = scrambled(minima).reshape(-1, options.band_rows).sum(axis=1).view(np.int64)
     return {
-        **{name: texts[name] for name in ("text_no", "digest", "doc_id", "text")},
+        **dict(zip(texts.schema.names, texts.columns)),
         "weight": pc.binary_length(texts["text"]).to_numpy() + np.int64(_TEXT_OVERHEAD),
         "n_shingles": sizes,
         "buckets": lists(bounds_of((sizes > 0) * options.bands), buckets),

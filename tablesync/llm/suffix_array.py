@@ -30,7 +30,7 @@ from tablesync.llm.arrays import (
     window_numbers,
     window_starts,
 )
-from tablesync.llm.corpus import distinct_texts, ids_and_texts, map_groups, map_texts, materialised, text_digest
+from tablesync.llm.corpus import ids_and_texts, map_groups, map_texts, materialised, text_digest
 from tablesync.operators.joins import skew_join
 from tablesync.sinks.workspace import stage, stage_measured
 
@@ -140,7 +140,8 @@ def _widened(data: Column, spans: Column) -> Column:
 @materialised
 def _repeated_spans(documents: DataFrame, options: RepeatOptions) -> DataFrame:
     """The `digest` and the removed `spans` of each text that has any."""
-    texts = stage(distinct_texts(documents.where(F.octet_length("text") >= options.length)), "texts")
+    folded = documents.where(F.octet_length("text") >= options.length).groupBy("text").agg(F.count("*").alias("copies"))
+    texts = stage(folded.withColumns({"digest": text_digest(), "text_no": F.monotonically_increasing_id()}), "texts")
     anchors = map_texts(texts.select("text_no", "copies", "text"), partial(_find_anchors, options), _ANCHORS)
     suffixes = _ranked(anchors, ["fingerprint"])
     interiors = _long_shared_prefixes(suffixes, options)
