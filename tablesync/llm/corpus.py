@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablesync.functions.names import spare_name
 from tablesync.llm.arrays import bounds_of, runs
 from tablesync.sinks.workspace import fresh_folder, temporary_workspace
 
@@ -49,21 +50,33 @@ def text_digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
+def id_hash() -> Column:
+    """A hash of a document's id that doesn't depend on its integer type."""
+    return F.xxhash64(F.col("doc_id").cast("long"))
+
+
 def row_digest(digest: Column) -> Column:
     """Tells documents apart by id and text digest, as ids alone may be null or repeat."""
     return F.concat(digest, F.concat_ws("", "doc_id").cast("binary"))
 
 
-def likely_among(rows: DataFrame, wanted: DataFrame, hash_column: str) -> DataFrame:
-    """Keeps the rows whose 64-bit hash is in `wanted`, and some others, without shuffling them.
+def sift(rows: DataFrame, row_hash: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Splits rows, without a shuffle, into those whose 64-bit hash may be among the `wanted` ones and the rest.
 
-    The hashes are broadcast as a bitmap of at most 16 MB. The fuller it gets, the more other rows pass.
+    A join then has to move only the first part. The hashes are broadcast as a bitmap of at most two million
+    longs; the fuller it gets, the more rows land in the first part needlessly.
     """
-    word = F.shiftrightunsigned(hash_column, 64 - _BITMAP_WORD_BITS).alias("word")
-    bit = F.expr(f"shiftleft(1L, int({hash_column} & 63))")
-    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+    def word_of(value: Column) -> Column:
+        return F.shiftrightunsigned(value, 64 - _BITMAP_WORD_BITS)
+
+    def bit_of(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
+
+    word, bits = spare_name(rows, "word"), spare_name(rows, "bits")
+    bitmap = wanted.groupBy(word_of(wanted[0]).alias(word)).agg(F.bit_or(bit_of(wanted[0])).alias(bits))
+    is_set = (word_of(row_hash) == F.col(word)) & (F.col(bits).bitwiseAND(bit_of(row_hash)) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")
 
 
 @contextmanager

@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.names import spare_name
 from tablesync.llm.arrays import Fingerprints, bounds_of, lists, owners, ranges, scrambled, window_starts
-from tablesync.llm.corpus import ids_and_texts, map_texts, materialised, row_digest, text_digest, whole_text
+from tablesync.llm.corpus import (
+    id_hash,
+    ids_and_texts,
+    map_texts,
+    materialised,
+    row_digest,
+    sift,
+    text_digest,
+    whole_text,
+)
 from tablesync.llm.tokens import DIGIT, SIGN, Tokens, among, token_hashes
 from tablesync.sinks.workspace import stage_measured
 
@@ -126,9 +135,10 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, options: TemplateOptions = TemplateOptions()
 ) -> DataFrame:
     """Returns the rows in which `find_leaks` finds nothing, with all their columns whatever their names."""
-    key = spare_name(documents, "row_key")
-    leaked = find_leaks(documents, benchmark, options).select(F.col("row_key").alias(key))
-    return documents.join(leaked, row_digest(text_digest()) == F.col(key), "left_anti")
+    key, leaks = spare_name(documents, "row_key"), find_leaks(documents, benchmark, options)
+    likely, clean = sift(documents, id_hash(), leaks.select(id_hash()))
+    leaked = leaks.select(F.col("row_key").alias(key))
+    return clean.union(likely.join(leaked, row_digest(text_digest()) == F.col(key), "left_anti"))
 
 
 def _window_filter(windows: DataFrame, count: int) -> np.ndarray:

@@ -36,15 +36,7 @@ from tablesync.llm.arrays import (
     window_starts,
 )
 from tablesync.llm.components import connected_components
-from tablesync.llm.corpus import (
-    ids_and_texts,
-    likely_among,
-    map_groups,
-    map_texts,
-    materialised,
-    row_digest,
-    text_digest,
-)
+from tablesync.llm.corpus import ids_and_texts, map_groups, map_texts, materialised, row_digest, sift, text_digest
 from tablesync.operators.joins import skew_join
 from tablesync.operators.merge import latest, without_copies
 from tablesync.sinks.workspace import stage, stage_measured
@@ -160,7 +152,8 @@ def _components(rows: DataFrame, sketches: DataFrame, options: MinHashOptions) -
 def _candidates(rows: DataFrame, sketches: DataFrame, options: MinHashOptions) -> DataFrame:
     """Stages the texts of some sketches with their signatures, which are cheaper to compute again than to keep."""
     wanted = stage(sketches.select("text_no", "digest", "text_hash"), "wanted")
-    texts = without_copies(likely_among(rows, wanted, "text_hash").select("digest", "text"), ["digest"])
+    likely, _ = sift(rows, F.col("text_hash"), wanted.select("text_hash"))
+    texts = without_copies(likely.select("digest", "text"), ["digest"])
     numbered = texts.join(wanted, "digest").select("text_no", "text")
     return stage(map_texts(numbered, partial(_sketch, options), _CANDIDATES), "candidates")
 

@@ -30,7 +30,7 @@ from tablesync.llm.arrays import (
     window_numbers,
     window_starts,
 )
-from tablesync.llm.corpus import ids_and_texts, map_groups, map_texts, materialised, text_digest
+from tablesync.llm.corpus import ids_and_texts, map_groups, map_texts, materialised, sift, text_digest
 from tablesync.operators.joins import skew_join
 from tablesync.sinks.workspace import stage, stage_measured
 
@@ -111,9 +111,11 @@ def without_repeats(documents: DataFrame, options: RepeatOptions = RepeatOptions
 
 def _with_spans(documents: DataFrame, name: str, options: RepeatOptions) -> DataFrame:
     digest = spare_name(documents, "digest")
-    found = _repeated_spans(documents, options).toDF(digest, name)
-    joined = documents.join(found, text_digest() == F.col(digest), "left").drop(digest)
-    return joined.withColumn(name, F.coalesce(name, F.array().cast(found.schema[name].dataType)))
+    found = _repeated_spans(documents, options)
+    likely, others = sift(documents, F.xxhash64("text"), found.select("text_hash"))
+    joined = likely.join(found.select("digest", "spans").toDF(digest, name), text_digest() == F.col(digest), "left")
+    none = F.array().cast(found.schema["spans"].dataType)
+    return joined.drop(digest).withColumn(name, F.coalesce(name, none)).union(others.withColumn(name, none))
 
 
 def _outside(data: Column, spans: Column) -> Column:
@@ -139,15 +141,16 @@ def _widened(data: Column, spans: Column) -> Column:
 
 @materialised
 def _repeated_spans(documents: DataFrame, options: RepeatOptions) -> DataFrame:
-    """The `digest` and the removed `spans` of each text that has any."""
+    """The `digest`, `text_hash` and removed `spans` of each text that has any."""
     folded = documents.where(F.octet_length("text") >= options.length).groupBy("text").agg(F.count("*").alias("copies"))
-    texts = stage(folded.withColumns({"digest": text_digest(), "text_no": F.monotonically_increasing_id()}), "texts")
+    names = {"digest": text_digest(), "text_hash": F.xxhash64("text"), "text_no": F.monotonically_increasing_id()}
+    texts = stage(folded.withColumns(names), "texts")
     anchors = map_texts(texts.select("text_no", "copies", "text"), partial(_find_anchors, options), _ANCHORS)
-    suffixes = _ranked(anchors, ["fingerprint"])
+    suffixes = _ranked(anchors, ["fingerprint"], mostly_unique=True)
     interiors = _long_shared_prefixes(suffixes, options)
     spans = _merged(interiors.unionByName(_repeated_edges(suffixes, interiors, texts, options)))
     by_text = spans.groupBy("text_no").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    return by_text.join(texts, "text_no").select("digest", "spans")
+    return by_text.join(texts, "text_no").select("digest", "text_hash", "spans")
 
 
 def _find_anchors(options: RepeatOptions, texts: pa.RecordBatch) -> dict:
@@ -174,7 +177,7 @@ def _find_anchors(options: RepeatOptions, texts: pa.RecordBatch) -> dict:
 
 
 @materialised
-def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
+def _ranked(suffixes: DataFrame, keys: list[str], mostly_unique: bool = False) -> DataFrame:
     """Replaces the keys by their `rank` in sort order and its number of `peers`, and drops unique suffixes.
 
     Equal keys are counted before they are sorted, and the join back can be split, so a hot key does no harm.
@@ -183,6 +186,8 @@ def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     counted = suffixes.groupBy(*keys).agg(F.sum("copies").alias("occurrences"), F.count("*").alias("peers"))
     ordered = stage(counted.where("occurrences > 1").drop("occurrences"), "shared_keys").orderBy(*keys)
     ranks = stage(ordered.withColumn("rank", F.monotonically_increasing_id()), "ranks")
+    if mostly_unique:
+        suffixes, _ = sift(suffixes, F.xxhash64(*keys), ranks.select(F.xxhash64(*keys)))
     return suffixes.join(ranks, keys).drop(*keys)
 
 
@@ -243,7 +248,8 @@ def _repeated_edges(suffixes: DataFrame, interiors: DataFrame, texts: DataFrame,
         (F.col("peers") > options.task_suffixes).alias("crowded"),
     )
     requests = stage(undecided.groupBy("text_no").agg(F.collect_list(request).alias("requests")), "requests")
-    cut = map_texts(texts.select("text_no", "text").join(requests, "text_no"), _cut_contexts, _CONTEXTS)
+    likely, _ = sift(texts, F.xxhash64("text_no"), requests.select(F.xxhash64("text_no")))
+    cut = map_texts(likely.select("text_no", "text").join(requests, "text_no"), _cut_contexts, _CONTEXTS)
     contexts, measured = stage_measured(cut, "contexts", count=F.count("*"))
 
     bucket = F.pmod(F.xxhash64("rank"), measured["count"] * 4 // options.task_suffixes + 1)
