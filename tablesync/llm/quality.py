@@ -9,12 +9,13 @@ and the error rate is divided among the strata (Bonferroni).
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.expressions import evaluated_once
-from tablesync.llm.corpus import materialised, whole_text
+from tablesync.llm.corpus import id_hash, materialised, sift, whole_text
 from tablesync.sinks.workspace import stage_measured
 
 MIN_WORDS = 20
@@ -85,7 +86,8 @@ def calibrate(documents: DataFrame, labels: DataFrame, options: QualityOptions =
     choice, and a repeated row counts once.
     """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
-    measured = _measured(documents, options, F.struct("doc_id", F.xxhash64("text").alias("text_hash")), repeats=False)
+    labelled, _ = sift(documents, id_hash(), good.select(id_hash()))
+    measured = _measured(labelled, options, F.struct("doc_id", F.xxhash64("text").alias("text_hash")), repeats=False)
     scores = measured.select("carried.*", "stratum", "severity").distinct()
     # An inner join stays above the measuring, where a semi-join would be pushed below and shuffle the texts.
     trials = scores.join(good, "doc_id").withColumn("leniency", F.explode(F.lit(list(map(float, options.leniencies)))))
@@ -166,12 +168,9 @@ def _measured(documents: DataFrame, options: QualityOptions, carried: Column, re
 def _repeated_words(words: Column) -> Column:
     """Counts the words inside windows that occur twice. Sorting a text's windows brings equal ones together."""
 
-    def covered(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        starts = F.sort_array(evaluated_once(F.sort_array(numbered), with_equal_neighbour)["start"])
-        nothing = F.struct(F.lit(0).alias("count"), F.lit(0).alias("reach"))
-        total = F.aggregate(starts, nothing, extend)["count"]
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), total).otherwise(0)
+    def window_at(start: Column) -> Column:
+        window = F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ")
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def with_equal_neighbour(ordered: Column) -> Column:
         def repeats(entry: Column, index: Column) -> Column:
@@ -185,6 +184,22 @@ def _repeated_words(words: Column) -> Column:
         added = reach - F.greatest(start, so_far["reach"])
         return F.struct((so_far["count"] + added).alias("count"), reach.alias("reach"))
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.array_join(F.slice(words, start, REPEAT_WINDOW), " "))
-    return F.when(F.size(words) > REPEAT_WINDOW, evaluated_once(windows, covered)).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
+    starts = F.sort_array(evaluated_once(F.sort_array(windows), with_equal_neighbour)["start"])
+    covered = F.aggregate(starts, F.struct(F.lit(0).alias("count"), F.lit(0).alias("reach")), extend)["count"]
+    return F.when((F.size(words) > REPEAT_WINDOW) & _may_repeat(words), covered).otherwise(0)
+
+
+def _may_repeat(words: Column) -> Column:
+    """Whether two windows hash alike. That spares most texts spelling out and sorting theirs."""
+
+    def paired(offset: int, hashes: Column) -> Column:
+        later = F.slice(hashes, offset + 1, F.size(hashes))
+        return F.zip_with(hashes, later, lambda first, second: F.shiftleft(first, 3 * offset).bitwiseXOR(second))
+
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while width < REPEAT_WINDOW:
+        offset = min(width, REPEAT_WINDOW - width)
+        hashes, width = evaluated_once(hashes, partial(paired, offset)), width + offset
+    count = F.size(words) - REPEAT_WINDOW + 1
+    return F.size(F.array_distinct(F.slice(hashes, 1, count))) < count
