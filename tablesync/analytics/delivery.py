@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.times import seconds_between, utc_day
-from tablesync.operators.chains import find_roots
+from tablesync.operators.chains import find_roots, spread_least
 from tablesync.operators.joins import skew_join
 from tablesync.operators.ordered import RunningTotal, Total, sliced_window
+from tablesync.sinks.workspace import stage
 from tablesync.sources.feeds import GITHUB
 from tablesync.sources.responses import field, latest_copies, time_field
 
@@ -92,3 +93,33 @@ def first_parent_depths(pages: DataFrame) -> DataFrame:
     commits = latest_copies(pages, GITHUB.only("commits"), field("parents[0].sha", "parent"))
     walks = find_roots(commits.selectExpr("record_key AS node", "parent", "record_key AS root"))
     return walks.selectExpr("node AS sha", "root AS base_sha", "depth", "missing AS missing_sha")
+
+
+def first_deployments(pages: DataFrame, workflow: str = "deploy") -> DataFrame:
+    """The deployment that first shipped each commit, if any, and the seconds from commit to deployment.
+
+    A deployment is a successful run of `workflow`. It ships its head commit and all that commit's landed ancestors,
+    in any repository. The first is the one that ended earliest, and among those the one with the lowest id.
+    """
+    parents = field("parents", data_type="array<struct<sha: string>>")["sha"].alias("parents")
+    commits = latest_copies(pages, GITHUB.only("commits"), "repo", "cursor_time", parents)
+    commits = stage(commits.selectExpr("record_key AS node", "repo", "cursor_time", "parents"), "commits")
+    links = commits.select("node", F.posexplode("parents").alias("place", "parent")).dropna()
+    fields = [*map(field, ["name", "conclusion", "head_sha"]), time_field("updated_at", "deployed_at")]
+    deployment = F.struct("deployed_at", F.col("record_key").try_cast("bigint").alias("run_id"))
+    heads = (
+        latest_copies(pages, GITHUB.only("workflow_runs"), *fields)
+        .where((F.col("name") == workflow) & (F.col("conclusion") == "success"))
+        .dropna(subset=["head_sha", "deployed_at"])
+        .groupBy(F.col("head_sha").alias("node"))
+        .agg(F.min(deployment).alias("label"))
+    )
+    shipped = spread_least(stage(heads, "deployments"), links.selectExpr("node", "parent", "place = 0 AS is_main"))
+    return commits.join(shipped, "node", "left").select(
+        F.col("node").alias("sha"),
+        "repo",
+        F.col("cursor_time").alias("committed_at"),
+        "label.run_id",
+        "label.deployed_at",
+        seconds_between("cursor_time", "label.deployed_at").alias("lead_seconds"),
+    )

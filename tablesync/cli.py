@@ -22,6 +22,7 @@ from tablesync.plans.loads import WriteMode
 from tablesync.plans.mysql import replicate_mysql
 from tablesync.plans.postgres import replicate_postgres
 from tablesync.plans.replicas import Replicas, Replication
+from tablesync.plans.request_plan import plan_github_requests
 from tablesync.plans.sync import sync_github, sync_jira
 from tablesync.queries import all_queries
 from tablesync.session import build_session
@@ -30,7 +31,7 @@ from tablesync.sinks.workspace import temporary_workspace
 from tablesync.sources.dialects import MySql, Postgres
 from tablesync.sources.http import Client, HttpTransport
 from tablesync.sources.jdbc import MYSQL_SQL, POSTGRES_SQL, Database, SqlFlavor
-from tablesync.sources.landed import landed_path, read_jira_pages, read_landed, stream_landed
+from tablesync.sources.landed import landed_cursors, landed_path, read_jira_pages, read_landed, stream_landed
 from tablesync.sources.snapshot import Snapshot
 from tablesync.streaming.replication import stream_mysql, stream_postgres
 
@@ -90,6 +91,13 @@ def _github(spark: SparkSession, args: Namespace) -> None:
         sync_github(read_landed(spark, args.landed, "github_pages"), args.destination, **settings)
 
 
+def _github_plan(spark: SparkSession, args: Namespace) -> None:
+    """Write the requests that open the next GitHub sync, with the retry settings for fetching them."""
+    pages, cursors = read_landed(spark, args.landed, "github_pages"), landed_cursors(spark, args.landed)
+    window = {"start_date": args.start_date, "lookback_days": args.lookback_days}
+    plan_github_requests(pages, cursors, args.destination, **window, **_retry_settings(args))
+
+
 def _jira(spark: SparkSession, args: Namespace) -> None:
     """Sync issues, their changelogs and the field, status and user lookups."""
     if args.subdomain:
@@ -162,9 +170,12 @@ def _sync_settings(args: Namespace) -> dict:
     return {"start_date": args.start_date, "table_options": TableOptions(buckets=args.buckets)}
 
 
+def _retry_settings(args: Namespace) -> dict:
+    return {name: getattr(args, name) for name in ("max_retries", "initial_delay", "backoff_factor", "max_delay")}
+
+
 def _client(args: Namespace, transport: HttpTransport) -> Client:
-    backoff = {name: getattr(args, name) for name in ("max_retries", "initial_delay", "backoff_factor", "max_delay")}
-    return Client(transport, args.max_concurrency, **backoff)
+    return Client(transport, args.max_concurrency, **_retry_settings(args))
 
 
 def _secret() -> str:
@@ -207,6 +218,13 @@ def _parser() -> ArgumentParser:
     _add_sync_options(github, "--org", "the organisation to fetch from the live API")
     github.add_argument("--lookback-days", type=int, default=1, help="how far before each cursor to start")
 
+    plan = command("github-plan", _github_plan)
+    plan.add_argument("--landed", required=True, help="the folder with the landed responses and cursors")
+    plan.add_argument("--destination", required=True, help="the folder for the table of requests")
+    plan.add_argument("--start-date", default=EPOCH, help="the earliest records to ask for where there is no cursor")
+    plan.add_argument("--lookback-days", type=int, default=1, help="how far before each cursor to start")
+    _add_retry_options(plan)
+
     jira = command("jira", _jira)
     _add_sync_options(jira, "--subdomain", "the site to fetch from the live API")
     jira.add_argument("--email", help="the account that signs in to the live API")
@@ -258,6 +276,11 @@ def _add_sync_options(parser: ArgumentParser, live_option: str, live_help: str)
     add("--start-date", default=EPOCH, help="the earliest records to load where there is no cursor yet")
     add("--buckets", type=int, default=TableOptions.buckets, help=_BUCKETS_HELP)
     add("--max-concurrency", type=int, default=Client.max_concurrency, help="how many requests run at once")
+    _add_retry_options(parser)
+
+
+def _add_retry_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument
     add("--max-retries", type=int, default=Client.max_retries, help="how often a failed request is repeated")
     add("--initial-delay", type=float, default=Client.initial_delay, help="the seconds before the first retry")
     add("--backoff-factor", type=float, default=Client.backoff_factor, help="how much longer each further retry waits")

@@ -23,6 +23,7 @@ _TYPE_NAMES = {
     7: "GeometryCollection",
 }
 _LIST_DEPTHS = {"Point": 0, "LineString": 1, "Polygon": 2}
+_POINT = r"\[(-?[0-9][^,\[\]]*),([^,\[\]]+)\]"
 _BYTE_ORDERS = {b"\x00": ">", b"\x01": "<"}
 
 _DESCRIPTION = pa.struct(
@@ -93,5 +94,18 @@ def decode_geometry(cell: Column) -> Column:
     return F.arrow_udf(describe_geometries, from_arrow_type(_DESCRIPTION))(cell)
 
 
+def geojson_summary(geojson: Column) -> dict[str, Column]:
+    """The type, point count and bounds of GeoJSON as `decode_geometry` spells it; all null for null."""
+    xs, ys = (F.regexp_extract_all(geojson, F.lit(_POINT), axis).cast("array<double>") for axis in (1, 2))
+    return {
+        "geometry_type": F.get_json_object(geojson, "$.type"),
+        "point_count": F.array_size(xs),
+        "min_x": F.array_min(xs),
+        "min_y": F.array_min(ys),
+        "max_x": F.array_max(xs),
+        "max_y": F.array_max(ys),
+    }
+
+
 # The module travels with the task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -95,3 +95,20 @@ def spelled_number(text: Column) -> Column:
 def restore_numbers(value: ColumnOrName) -> Column:
     """Undoes `keep_number_spelling` in a parsed value."""
     return F.parse_json(F.regexp_replace(F.to_json(value), f'"{_MARK}([^"]*)"', "$1"))
+
+
+def is_same_value(left: Column, right: Column) -> Column:
+    """Whether two texts from `to_json` of parsed values are equal, however their numbers are spelled.
+
+    Parsing has already sorted the members and settled the escapes. Null equals only null.
+    """
+
+    def plain(token: Column) -> Column:
+        number = token.try_cast("decimal(38,18)")
+        is_exact = number.cast("double") == token.try_cast("double")
+        return F.when(token.rlike(r"E|\.0$") & is_exact, F.to_json(number.cast("variant"))).otherwise(token)
+
+    def tokens(text: Column) -> Column:
+        return F.transform(F.regexp_extract_all(text, F.lit(f"{_STRING}|{_NUMBER}|."), 0), plain)
+
+    return left.eqNullSafe(right) | tokens(left).eqNullSafe(tokens(right))

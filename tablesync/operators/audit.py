@@ -1,4 +1,4 @@
-"""Checks and lookups over change rows: lost events, altered columns, broken and historical foreign keys."""
+"""Checks and lookups over change rows: lost events, altered columns, foreign keys, snapshots and truncates."""
 
 from collections.abc import Sequence
 
@@ -10,7 +10,7 @@ from tablesync.operators.changes import CHANGE_ORDER
 from tablesync.operators.evolve import union_all
 from tablesync.operators.joins import skew_join
 from tablesync.operators.merge import latest
-from tablesync.operators.ordered import Previous, join_as_of, sliced_window
+from tablesync.operators.ordered import Previous, RunningTotal, join_as_of, sliced_window
 from tablesync.sources.catalog import TABLE_ID
 
 
@@ -92,3 +92,56 @@ def join_at_commit(facts: DataFrame, parents: DataFrame, foreign_key: str) -> Da
     order = ["commit_lsn", "_at_commit", "seq"]
     joined = join_as_of(facts.withColumn("_at_commit", F.lit(1)), versions, [foreign_key], order, "parent")
     return joined.select(*facts.columns, F.when(F.col("parent.op") != "D", F.col("parent")).alias("parent"))
+
+
+def snapshot_overlap(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Says for each changed key how many of its changes a keyed snapshot already shows.
+
+    A key's states are the one before its first change, numbered 0, and the one after each change. `shown_changes`
+    is the first that the snapshot fits: both lack the row, or they agree in all columns that both have. The `verdict`
+    is `before` for 0, `overlap` above it, and `mismatch` if none fits, which means that events were lost.
+    """
+    row, stored, op = [*TABLE_ID, "row_key"], F.col("stored"), F.col("op")
+    exported = latest(snapshot.where("row_key IS NOT NULL"), row, ["row_id"])
+    exported = exported.select(*row, F.struct("column_names", "cells").alias("stored"))
+
+    def fits(cells: str, is_absent: Column) -> Column:
+        def agrees(name: Column) -> Column:
+            slot = slot_of(name, stored["column_names"])
+            return (slot < 0) | F.get(cells, slot_of(name)).eqNullSafe(F.get(stored["cells"], slot))
+
+        return F.when(is_absent, stored.isNull()).otherwise(stored.isNotNull() & F.forall("column_names", agrees))
+
+    compared = skew_join(changes.where("row_key IS NOT NULL"), exported, row, "left").select(
+        *row, *CHANGE_ORDER, fits("old_cells", op == "I").alias("fits_before"), fits("cells", op == "D").alias("fits")
+    )
+    numbered = sliced_window(compared, ["row_key", *TABLE_ID], CHANGE_ORDER, {"change_no": RunningTotal(F.lit(1))})
+    state_no = F.expr("CASE WHEN change_no = 1 AND fits_before THEN 0 WHEN fits THEN change_no END")
+    per_key = numbered.groupBy(row).agg(
+        F.count("*").alias("change_count"),
+        F.min(state_no).alias("shown_changes"),
+        F.min_by("lsn", state_no).alias("lsn"),
+    )
+    return per_key.selectExpr(
+        "* EXCEPT (lsn)",
+        "if(shown_changes > 0, lsn, NULL) AS shown_lsn",
+        "CASE WHEN shown_changes = 0 THEN 'before' WHEN shown_changes > 0 THEN 'overlap' ELSE 'mismatch' END verdict",
+    )
+
+
+def last_truncates(truncates: DataFrame) -> DataFrame:
+    """Per table, the number of `truncates` and the place of the `last` one in the order of changes."""
+    frames = truncates.select(*TABLE_ID, *CHANGE_ORDER).distinct()
+    return frames.groupBy(TABLE_ID).agg(F.count("*").alias("truncates"), F.max(F.struct(*CHANGE_ORDER)).alias("last"))
+
+
+def surviving_keys(snapshot: DataFrame, changes: DataFrame, truncated: DataFrame) -> DataFrame:
+    """The keys that are left when change rows are applied to a keyed snapshot and Truncates are skipped.
+
+    A key `is_stale` if it was last set before its table's entry in `last_truncates`: the source no longer has it.
+    """
+    row = [*TABLE_ID, "row_key"]
+    history = union_all([changes.select(*row, *CHANGE_ORDER, "op"), snapshot.selectExpr(*row, "'S' AS op")])
+    live = latest(history.where("row_key IS NOT NULL"), row, CHANGE_ORDER).where("op != 'D'")
+    is_stale = "last IS NOT NULL AND (op = 'S' OR struct(lsn, seq) < last) AS is_stale"
+    return skew_join(live, truncated, TABLE_ID, "left").selectExpr(*row, is_stale)

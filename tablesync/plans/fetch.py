@@ -94,7 +94,7 @@ def _land_next_sync(tables: FeedTables, fetch_sync: Callable[[DataFrame, int], D
     return landed.read()
 
 
-def _requests(parents: DataFrame, base_url: str, feed: str, *path_columns: str, **params: Column) -> DataFrame:
+def feed_requests(parents: DataFrame, base_url: str, feed: str, *path_columns: str, **params: Column) -> DataFrame:
     """One request per parent row, whose columns fill the path and the further query `params`."""
     path, fixed = ENDPOINTS[feed]
     query = {name: F.lit(str(value)) for name, value in fixed.items()} | params
@@ -120,7 +120,7 @@ def fetch_github(
 ) -> DataFrame:
     """Fetches an organisation's repositories, and what happened in each since its cursors."""
     organisation = metadata_rows(cursors.sparkSession, [(sync_no, org)], "sync_no int, repo string")
-    listed = fetch(_requests(organisation, base_url, "repositories", "repo"), GITHUB, client)
+    listed = fetch(feed_requests(organisation, base_url, "repositories", "repo"), GITHUB, client)
     names = responses.records(listed, GITHUB).select("sync_no", responses.field("full_name", "repo"))
     rule = CursorRule(start_date, lookback_days)
     return union_all([listed, fetch_activity(names.dropna().distinct(), client, cursors, rule, base_url)])
@@ -130,20 +130,31 @@ def fetch_activity(
     repositories: DataFrame, client: Client, cursors: DataFrame, rule: CursorRule, base_url: str = GITHUB_URL
 ) -> DataFrame:
     """Fetches the commits, pull requests, workflow runs and jobs of each `repo` for its `sync_no`."""
+    return fetch_since(activity_bounds(repositories, cursors, rule), client, base_url)
+
+
+def activity_bounds(repositories: DataFrame, cursors: DataFrame, rule: CursorRule) -> DataFrame:
+    """Repeats each `sync_no` and `repo` for every `feed` that has a cursor, with the time `since` which it is due."""
+    feeds = F.explode(F.lit([feed.name for feed in GITHUB.feeds if feed.cursor]))
+    listings = repositories.select("sync_no", "repo", feeds.alias("feed"))
+    joined = listings.join(cursors.select("repo", "feed", "cursor"), ["repo", "feed"], "left")
+    return joined.select(*listings.columns, rule.lower_bound().alias("since"))
+
+
+def fetch_since(bounds: DataFrame, client: Client, base_url: str = GITHUB_URL) -> DataFrame:
+    """Fetches the listings of some `activity_bounds`, and the jobs of the workflow runs among them."""
 
     def bounded(feed: str) -> DataFrame:
-        own = cursors.where(F.col("feed") == feed).select("repo", "cursor")
-        joined = repositories.join(own, "repo", "left")
-        return joined.select("sync_no", "repo", rule.lower_bound().alias("since"))
+        return bounds.where(F.col("feed") == feed).drop("feed")
 
-    commits = _requests(bounded("commits"), base_url, "commits", "repo", since=iso_text("since"))
+    commits = feed_requests(bounded("commits"), base_url, "commits", "repo", since=iso_text("since"))
     # The API cannot filter pull requests by time, so their listing is read until it passes the bound.
-    pulls = _requests(bounded("pull_requests"), base_url, "pull_requests", "repo")
+    pulls = feed_requests(bounded("pull_requests"), base_url, "pull_requests", "repo")
     code = fetch(union_all([commits, pulls.withColumnRenamed("since", "not_before")]), GITHUB, client)
 
     runs = _fetch_runs(bounded("workflow_runs"), client, base_url)
     parents = responses.keyed_records(runs, GITHUB).selectExpr("sync_no", "repo", "record_key AS run_id")
-    jobs = fetch(_requests(parents.distinct(), base_url, "workflow_jobs", "repo", "run_id"), GITHUB, client)
+    jobs = fetch(feed_requests(parents.distinct(), base_url, "workflow_jobs", "repo", "run_id"), GITHUB, client)
     return union_all([code, runs, jobs])
 
 
@@ -161,7 +172,7 @@ def _fetch_runs(bounds: DataFrame, client: Client, base_url: str) -> DataFrame:
     landed = []
     while not landed or not windows.isEmpty():
         capped = windows.withColumn("result_cap", F.when(first < last, RESULT_CAP))
-        requests = _requests(capped, base_url, "workflow_runs", "repo", created=created)
+        requests = feed_requests(capped, base_url, "workflow_runs", "repo", created=created)
         landed.append(fetch(requests, GITHUB, client, carry=["first", "last"]))
         windows = _split_full_windows(landed[-1])
     is_truncated = (first == last) & (F.col("page_ref") == "1") & (_total_count() > RESULT_CAP)
@@ -203,11 +214,11 @@ def fetch_jira(
     cursor = cursors.where("feed = 'issues'").agg(F.max("cursor").alias("cursor"))
     sync = cursor.withColumn("sync_no", F.lit(sync_no))
     bound = F.substring(wall_time_text(rule.lower_bound(), zone), 1, _MINUTE_TEXT_LENGTH)
-    search = _requests(sync, base_url, "issues", jql=F.format_string("updated >= '%s'", bound))
-    lookups = [_requests(sync, base_url, feed.name) for feed in JIRA.feeds if feed.replaced]
+    search = feed_requests(sync, base_url, "issues", jql=F.format_string("updated >= '%s'", bound))
+    lookups = [feed_requests(sync, base_url, feed.name) for feed in JIRA.feeds if feed.replaced]
     listed = fetch(union_all([search, *lookups]), JIRA, client)
 
     issues = responses.keyed_records(listed, JIRA.only("issues"))
     parents = issues.selectExpr("sync_no", "record_key AS issue_id").distinct()
-    changelogs = fetch(_requests(parents, base_url, "issue_changelogs", "issue_id"), JIRA, client)
+    changelogs = fetch(feed_requests(parents, base_url, "issue_changelogs", "issue_id"), JIRA, client)
     return listed.unionByName(changelogs)

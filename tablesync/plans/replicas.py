@@ -92,6 +92,7 @@ class Replicas:
 
     Beside its source columns each table has `_row_key`, `_op` (S for snapshot rows), `_lsn`, `_seq`,
     `_deleted_ts`, `_load_id` and `_row_id`. Cells and rows that can't be loaded go to `quarantine`.
+    A table with an adopted key also has `_moved`, which marks the inserts that stand for a key change.
     """
 
     def __init__(self, config: Replication, destination: str, catalog: DataFrame, dialect: Dialect):
@@ -104,9 +105,11 @@ class Replicas:
         if config.reset:
             root.save_state({"generation": root.state.get("generation", 1) + 1})
         self.folder = f"{destination}/generation-{root.state.get('generation', 1)}"
+        self._adopted_keys: dict[str, list[str]] = {}
+        self._use_keys(self.own_table("tables_outside_catalog").state.get("keys", {}))
 
     def is_selected(self) -> Column:
-        """The filter for log rows of the selected tables. One that the catalog lacks is kept as a history."""
+        """The filter for log rows of the selected tables, whether or not the catalog lists them."""
         return self.config.selection.predicate() & F.isnotnull("table_name")
 
     def table(self, name: str | None) -> Table:
@@ -124,12 +127,23 @@ class Replicas:
     def read_all(self, columns: str, catalog_only: bool = False) -> DataFrame:
         """Stacks all tables, as `table_name` and the columns of a DDL string; absent columns are null."""
         schema = StructType.fromDDL(columns)
-        unlisted = [] if catalog_only else self.own_table("tables_outside_catalog").state.get("names", [])
+        unlisted = [] if catalog_only else self.unlisted()
         return union_all(
             self.table(name).read(schema).selectExpr(f"string({literal(name)}) AS table_name", "*")
             for name in dict.fromkeys([*self.sources, *unlisted])
         )
 
+    def unlisted(self) -> list[str | None]:
+        """The tables that were first met in the log. Those without an adopted key are kept as histories."""
+        return self.own_table("tables_outside_catalog").state.get("names", [])
+
+    def adopt(self, keys: Mapping[str, list[str]]) -> None:
+        """Fixes the key columns of new tables that the catalog lacks, for this run and all later ones."""
+        unlisted = self.own_table("tables_outside_catalog")
+        names, known = unlisted.state.get("names", []), unlisted.state.get("keys", {})
+        unlisted.save_state({"names": [*names, *keys], "keys": {**known, **keys}})
+        self._use_keys(keys)
+
     def awaits_first_snapshot(self) -> bool:
         """Whether the tables start from snapshots, and none has been loaded yet."""
         loaded = (self.table(name).state.get("snapshot_loaded") for name in self.sources)
@@ -180,6 +194,8 @@ class Replicas:
             name, table = changes.name, self.table(changes.name)
             changes = replace(changes, rows=guard.unloaded(changes.rows, table))
             stamps, state = [*_stamps(load_id), *extra], guard.state_after(table)
+            if name in self._adopted_keys:
+                stamps.append("moved AS _moved")
             state["unchanged"] = sorted({*changes.unchanged, *table.state.get("unchanged", [])})
             if state["unchanged"] and self._merges(name):
                 rows = _completed(changes, types[name], stamps, table, state["unchanged"])
@@ -200,8 +216,14 @@ class Replicas:
 
         run_together(self.spark, [*(partial(load, changes) for changes in batch.tables), check])
 
+    def _use_keys(self, keys: Mapping[str, list[str]]) -> None:
+        """They hold even once the catalog lists the table, since its key order would spell stored keys anew."""
+        adopted = {name: key for name, key in keys.items() if key}
+        self._adopted_keys |= adopted
+        self.catalog = self.catalog.with_keys(self.config.schema, adopted)
+
     def _merges(self, name: str | None) -> bool:
-        has_key = name in self.sources and bool(self.sources[name].key)
+        has_key = name in self._adopted_keys or name in self.sources and bool(self.sources[name].key)
         return has_key and self.config.write_mode == WriteMode.MERGE
 
     def _log_types(self, changes: TableChanges) -> TableTypes:

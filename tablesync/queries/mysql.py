@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.cells import cell_named, sent_cells
-from tablesync.functions.geometry import decode_geometry
+from tablesync.functions.geometry import decode_geometry, geojson_summary
 from tablesync.functions.json_values import allow_repeated_members, member_of_text
 from tablesync.functions.positions import parse_binlog_position
 from tablesync.operators import audit
@@ -97,6 +97,18 @@ def mysql_replicate_gtid(spark: SparkSession, folder: str) -> DataFrame:
     return public_names(stored).where("row_key IS NOT NULL")
 
 
+def mysql_spatial_replica(spark: SparkSession, folder: str) -> DataFrame:
+    """Replicates the zones, whose shapes are stored as GeoJSON with their SRID, and describes each stored shape."""
+    start = saved_positions(spark, folder).get("mysql_init_position")
+    zones = _replicate(spark, folder, Replication("fleet", include="zones"), start=start).table("zones")
+    stored = zones.read("_row_key string, _lsn bigint, _srid__shape int, shape string")
+    # A cell that is no geometry is stored as it was sent, without an SRID.
+    shapes = stored.toDF("row_key", "lsn", "srid", "shape").withColumn("geojson", F.expr("nvl2(srid, shape, NULL)"))
+    return shapes.withColumns(geojson_summary(F.col("geojson"))).select(
+        "row_key", "lsn", "srid", "geometry_type", "geojson", "point_count", "min_x", "min_y", "max_x", "max_y"
+    )
+
+
 def binlog_change_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Reads the row events between the saved position and the saved end, across file rotation."""
     saved = saved_positions(spark, folder)
@@ -177,6 +189,14 @@ def binlog_image_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return audit.image_gaps(_change_rows(spark, folder)).withColumnRenamed("seq", "row_index")
 
 
+def snapshot_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Shows which logged changes the snapshot already holds, and the keys on which the two don't fit together."""
+    catalog = _catalog(spark, folder)
+    exported = read_landed(spark, folder, "snapshot_rows").where(F.col("db_kind") == MYSQL.db_kind)
+    events = _events(spark, folder, saved_positions(spark, folder).get("mysql_init_position"))
+    return audit.snapshot_overlap(catalog.keyed(exported), change_rows(binlog.row_changes(events), catalog))
+
+
 def column_change_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Lists the old and new value of every cell that an update altered."""
     updates = binlog.row_changes(_events(spark, folder).where("event_kind = 'update'"))

@@ -197,6 +197,19 @@ def pg_frame_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.withColumns(sizes).drop("payload")
 
 
+def pg_truncate_audit(spark: SparkSession, folder: str, side_tables: str | None = None) -> DataFrame:
+    """Counts the rows that replicas still hold after their source was truncated, and writes out their keys."""
+    catalog, log = _catalog(spark, folder), _log(spark, folder)
+    exported = read_landed(spark, folder, "snapshot_rows").where(F.col("db_kind") == POSTGRES.db_kind)
+    tables = stage(catalog.keyed_tables().join(audit.last_truncates(log.truncates()), TABLE_ID, "left"), "tables")
+    keys = audit.surviving_keys(catalog.keyed(exported), change_rows(log.committed_changes(), catalog), tables)
+    keys = stage(keys, "surviving-keys")
+    save(keys.where("is_stale").drop("is_stale"), "stale-rows", side_tables)
+    counts = keys.groupBy(TABLE_ID).agg(F.count("*").alias("replica_rows"), F.count_if("is_stale").alias("stale_rows"))
+    report = tables.join(counts, TABLE_ID, "left").fillna(0, ["truncates", "replica_rows", "stale_rows"])
+    return report.selectExpr(*TABLE_ID, "truncates", "last.lsn AS last_lsn", "replica_rows", "stale_rows")
+
+
 def snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Reads the exported invoices with the catalog's columns and types."""
     invoices = _catalog(spark, folder).describe(*INVOICES)

@@ -53,6 +53,11 @@ def commit_first_parent_depth(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.first_parent_depths(read_landed(spark, folder, "github_pages"))
 
 
+def commit_first_deployment(spark: SparkSession, folder: str) -> DataFrame:
+    """Finds the deployment that first shipped each commit, and the lead time up to it."""
+    return delivery.first_deployments(read_landed(spark, folder, "github_pages"))
+
+
 def approx_changed_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates how many accounts each daily load touches, and all loads so far."""
     estimates = sketches.distinct_keys(_daily_loads(spark, folder), "load_day", "account_id")

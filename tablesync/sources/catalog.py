@@ -1,5 +1,6 @@
 """The source catalog: which tables exist, with which columns and keys."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -11,7 +12,7 @@ from tablesync.functions.cells import row_key
 from tablesync.functions.globs import Globs, matches_any
 from tablesync.functions.sql import is_one_of, literal
 from tablesync.operators.joins import skew_join
-from tablesync.session import collect_metadata
+from tablesync.session import collect_metadata, metadata_rows
 from tablesync.sources.dialects import Dialect, Layout
 
 TABLE_ID = ["schema_name", "table_name"]
@@ -75,6 +76,24 @@ class Catalog:
         """The catalog without other schemas and without views."""
         return Catalog(self.columns.where(F.col("schema_name") == schema).where(IS_BASE_TABLE), self.db_kind)
 
+    def with_keys(self, schema: str, keys: Mapping[str, Sequence[str]]) -> "Catalog":
+        """The catalog with other key columns for some tables, by name. It need not list them."""
+        entries = [
+            (self.db_kind, schema, table, name, key_no)
+            for table, key in keys.items()
+            for key_no, name in enumerate(key, 1)
+        ]
+        if not entries:
+            return self
+        columns = "db_kind string, schema_name string, table_name string, column_name string, key_no int"
+        added = metadata_rows(self.columns.sparkSession, entries, columns)
+        listed = self.columns.withColumn("key_no", F.when(is_table(schema, *keys), 0).otherwise(F.col("key_no")))
+        return Catalog(listed.unionByName(added, allowMissingColumns=True), self.db_kind)
+
+    def keyed_tables(self) -> DataFrame:
+        """The schema and name of each base table that has a primary key."""
+        return self.columns.where(IS_BASE_TABLE).where("key_no > 0").select(TABLE_ID).distinct()
+
     def describe(self, schema: str, table: str) -> SourceTable:
         """Looks one table up; fails if the catalog has no columns for it."""
         columns = collect_metadata(self.columns.where(is_table(schema, table)), "catalog columns")

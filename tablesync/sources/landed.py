@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablesync.functions.times import parse_instant
 from tablesync.session import collect_metadata
 
 _ACCOUNT_VALUES = (
@@ -68,3 +69,9 @@ def stream_landed(
 def saved_positions(spark: SparkSession, folder: str) -> dict[str, str]:
     """Reads the log positions that earlier runs left in `log_state`, by name."""
     return dict(collect_metadata(read_landed(spark, folder, "log_state"), "saved positions"))
+
+
+def landed_cursors(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the `cursor` that earlier runs left per `repo` and `feed`; an unreadable one is null."""
+    saved = read_landed(spark, folder, "feed_cursors")
+    return saved.select("repo", "feed", parse_instant("cursor_value").alias("cursor"))

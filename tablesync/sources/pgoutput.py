@@ -27,6 +27,7 @@ SKIPPED_TAGS = "TYOSM"
 _RELATION_ID = (1, 4)
 _BEGIN_LSN, _BEGIN_TIME, _BEGIN_XID = (1, 8), (9, 8), (17, 4)
 _COMMIT_LSN, _COMMIT_TIME = (2, 8), (18, 8)
+_TRUNCATE_COUNT, _TRUNCATE_FIRST_ID = (1, 4), (6, 4)
 
 
 def has_tag(tags: str) -> Column:
@@ -114,6 +115,16 @@ def relations(frames: DataFrame) -> DataFrame:
     return decoded.withColumn("layout_id", layout_id("relation_id", "relation")).drop("payload")
 
 
+def truncated_relations(frames: DataFrame) -> DataFrame:
+    """Repeats the Truncate frames among tagged frames for each `relation_id` in them; a cut-off one names none."""
+    (offset, width), count = _TRUNCATE_FIRST_ID, _integer(*_TRUNCATE_COUNT).cast("bigint")
+    is_whole = has_tag("T") & (count > 0) & (F.length("payload") >= offset + width * count)
+    starts = F.when(is_whole, F.sequence(F.lit(offset + 1), (offset + width * count).cast("int"), F.lit(width)))
+    ids = F.transform(starts, lambda start: F.substring("payload", start, width))
+    named = frames.select("seq", "lsn", "tag", F.explode(ids).alias("payload"))
+    return named.withColumn("relation_id", _integer(0, width)).drop("payload")
+
+
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Decodes every landed frame on its own. Frames that are bad or skipped stay, with a `defect`."""
     decoded = with_images(tagged(frames.select("seq", "lsn", "payload").distinct()))

@@ -29,6 +29,8 @@ from tablesync.sources.pg_relations import distinct_layouts
 from tablesync.sources.pgoutput import CHANGE_TAGS, has_tag
 
 _BLOCK_BITS = 22
+# Only under this replica identity do a Relation's flags mark the primary key.
+_DEFAULT_IDENTITY = ord("d")
 
 # What a change takes over from the Relation in force.
 _DESCRIPTION = """struct(
@@ -73,6 +75,17 @@ class FrameLog:
         """The distinct descriptions of the selected tables."""
         return {row.layout_id: row.columns for row in self._descriptions if row.columns is not None}
 
+    @property
+    def table_names(self) -> set[str]:
+        """The selected tables that the log describes."""
+        return {row.table_name for row in self._descriptions if row.columns is not None}
+
+    def primary_key(self, layout_id: str) -> list[str]:
+        """The key columns that one of the `layouts` shows, in column order; empty if it shows none."""
+        (relation,) = (row for row in self._descriptions if row.layout_id == layout_id)
+        flagged = [column.column_name for column in relation.columns if column.flags == 1]
+        return flagged if relation.identity == _DEFAULT_IDENTITY else []
+
     def transactions(self) -> DataFrame:
         """The complete transactions, resent ones included: a Begin whose next marker is a Commit."""
         # No transaction spans a Begin, so slices that start at one need nothing from their neighbours.
@@ -143,11 +156,18 @@ class FrameLog:
         """All well-formed change frames, committed or not, each with the Relation in force."""
         return self.locate(pgoutput.well_formed_changes(self.frames), transactions=None)
 
+    def truncates(self) -> DataFrame:
+        """The Truncate frames of counted transactions, once for each described relation that they name."""
+        located = self.locate(self.frames.where(has_tag("T")), counted(self.transactions()), tables=False)
+        named = self.locate(pgoutput.truncated_relations(located.where("commit_lsn IS NOT NULL")), transactions=None)
+        return named.where("relation_seq IS NOT NULL").where(self.is_selected).select(*TABLE_ID, "lsn", "seq")
+
     @cached_property
     def _descriptions(self) -> list[Row]:
         """One row per distinct Relation, oldest first; `columns` is null for tables that aren't selected."""
         columns = F.when(self.is_selected, F.col("columns")).alias("columns")
-        layouts = distinct_layouts(self._relations).select("first_seq", "relation_id", "layout_id", columns)
+        names = ["first_seq", "relation_id", "layout_id", "table_name", "identity"]
+        layouts = distinct_layouts(self._relations).select(*names, columns)
         return sorted(collect_metadata(layouts, "table layouts"), key=lambda row: row.first_seq)
 
     def _is_ignored_change(self) -> Column:
@@ -157,7 +177,7 @@ class FrameLog:
 
     def _without_flood(self, frames: DataFrame) -> DataFrame:
         """The windows cope with copies of a frame. Only so many that they swamp a slice need a shuffle."""
-        return without_copies(frames, ["seq"]) if self._slices.has_crowded_point else frames
+        return without_copies(frames, ["seq", "relation_id"]) if self._slices.has_crowded_point else frames
 
     def _applicable(self, located: DataFrame) -> DataFrame:
         return located.where("commit_lsn IS NOT NULL AND relation_seq IS NOT NULL").where(self.is_selected)

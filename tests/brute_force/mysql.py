@@ -213,17 +213,41 @@ def read_wkb(data, at):
     return {"type": name, "geometries" if name == "GeometryCollection" else "coordinates": content}, points, at
 
 
+def described_shape(image):
+    try:
+        data = bytes.fromhex(image.get("shape") or "")
+        geometry, points, _ = read_wkb(data, 4)
+    except (ValueError, LookupError, struct.error):
+        return [None] * 8
+    bounds = [pick((point[axis] for point in points), default=None) for pick in (min, max) for axis in (0, 1)]
+    text = json.dumps(geometry, separators=(",", ":"))
+    return int.from_bytes(data[:4], "little"), geometry["type"], text, len(points), *bounds
+
+
 def geometry_to_geojson(folder):
     for change in (change for change in changes(folder) if change.table == ("fleet", "zones")):
-        try:
-            data = bytes.fromhex(change.image.get("shape") or "")
-            geometry, points, _ = read_wkb(data, 4)
-        except (ValueError, LookupError, struct.error):
-            yield change.lsn, change.seq, *[None] * 8
-            continue
-        bounds = [pick((point[axis] for point in points), default=None) for pick in (min, max) for axis in (0, 1)]
-        text = json.dumps(geometry, separators=(",", ":"))
-        yield change.lsn, change.seq, int.from_bytes(data[:4], "little"), geometry["type"], text, len(points), *bounds
+        yield change.lsn, change.seq, *described_shape(change.image)
+
+
+def mysql_spatial_replica(folder):
+    for row in tables.replay(row for row in history(folder) if row.table == ("fleet", "zones")):
+        yield row.key, row.lsn, *described_shape(row.image)
+
+
+def snapshot_overlap_audit(folder):
+    def fits(stored, state):
+        if stored is None or state is None:
+            return stored is state
+        return all(stored[name] == state[name] for name in stored.keys() & state.keys())
+
+    exported = {(row.table, row.key): row.image for row in tables.snapshot(folder, "mysql")}
+    keyed = (row for row in after_start(folder) if row.key is not None)
+    for (table, key), rows in tables.grouped(keyed, lambda row: (row.table, row.key)).items():
+        first = None if rows[0].op == "I" else rows[0].old or dict.fromkeys(rows[0].names)
+        states = [first, *(None if row.op == "D" else row.image for row in rows)]
+        shown = next((n for n, state in enumerate(states) if fits(exported.get((table, key)), state)), None)
+        verdict = {None: "mismatch", 0: "before"}.get(shown, "overlap")
+        yield *table, key, len(rows), shown, rows[shown - 1].lsn if shown else None, verdict
 
 
 def binlog_image_gaps(folder):

@@ -313,3 +313,32 @@ def history_temporal_join(folder):
         found = bool(key and buyer and buyer.op != "D")
         details = [*values(buyer.image, "email tier"), buyer.lsn] if found else [None] * 3
         yield invoice.seq, *values(invoice.image, "id buyer_id"), invoice.commit_lsn, found, *details
+
+
+def truncates(folder):
+    """The (lsn, seq) of the Truncate frames of counted transactions, by table."""
+    found, names, is_counted = {}, {}, False
+    for frame in frames(folder):
+        if frame.tag == "R":
+            names[frame.message.id] = frame.message.table
+        elif frame.tag in ("B", "C"):
+            is_counted = frame.tag == "B" and frame.fate == "counted"
+        elif is_counted and frame.payload[:1] == b"T":
+            reader = Reader(frame.payload[1:])
+            try:
+                ids = reader.take(f"x{reader.count('i')}i")
+            except (ValueError, struct.error):
+                continue
+            for relation_id in names.keys() & ids:
+                found.setdefault(names[relation_id], set()).add((frame.lsn, frame.seq))
+    return found
+
+
+def pg_truncate_audit(folder):
+    keyed = [table for table in tables.catalog(folder, "postgres") if tables.key_columns(folder, "postgres", table)]
+    live, truncated = tables.grouped(tables.replay(history(folder, keyed)), lambda row: row.table), truncates(folder)
+    for table in keyed:
+        places = truncated.get(table, ())
+        last = max(places, default=None)
+        stale = [row for row in live[table] if last and (row.op == "S" or (row.lsn, row.seq) < last)]
+        yield *table, len(places), last and last[0], len(live[table]), len(stale)

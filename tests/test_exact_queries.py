@@ -7,6 +7,7 @@ import pytest
 from tablesync.queries import all_queries, equivalent_sql
 from tests.brute_force import databases as plain_databases
 from tests.brute_force import feeds as plain_feeds
+from tests.brute_force import listings as plain_listings
 from tests.brute_force import mysql as plain_mysql
 from tests.brute_force import postgres as plain_postgres
 from tests.brute_force import reports as plain_reports
@@ -17,12 +18,9 @@ QUERIES_AT_ONCE = 4
 
 QUERIES = all_queries()
 
-BRUTE_FORCE = {
-    name: getattr(module, name)
-    for module in (plain_databases, plain_feeds, plain_mysql, plain_postgres, plain_reports, plain_syncs)
-    for name in QUERIES
-    if hasattr(module, name)
-}
+PLAIN_MODULES = plain_databases, plain_feeds, plain_listings, plain_mysql, plain_postgres, plain_reports, plain_syncs
+
+BRUTE_FORCE = {name: getattr(module, name) for module in PLAIN_MODULES for name in QUERIES if hasattr(module, name)}
 
 SQL = {
     "cdc_merge": "merged_accounts",
