@@ -160,7 +160,7 @@ def test_no_source_column_clashes_with_another_or_with_a_helper(spark, tmp_path)
 
 
 @both_databases
-def test_a_table_that_the_catalog_lacks_is_kept_as_a_history(spark, tmp_path, database):
+def test_an_unlisted_table_whose_log_shows_no_key_is_kept_as_a_history(spark, tmp_path, database):
     source = database(spark, tmp_path)
     source.catalog = source.catalog.replace("customers", "older_table")
     source.commit((None, ANN), (ANN, (1, "new")))
