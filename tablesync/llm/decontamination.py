@@ -2,8 +2,9 @@
 
 Both sides are rewritten as templates, with a typed placeholder for each such *slot*, and the hashes of their
 template windows are joined. The windows that line up between a document and an item count only if their slots
-correspond one to one, as they do when a question is filled with new values. Windows are also joined as they
-stand, in lower case, since a copy in capitals no longer shows which words are names.
+correspond one to one, as they do when a question is filled with new values. A slot may span several words, so
+"Mara buys 12" has the template of "Mary Ann buys twenty-five". Texts are also compared as they stand, in lower
+case, since a copy in capitals no longer shows which words are names.
 """
 
 from dataclasses import dataclass
@@ -44,7 +45,10 @@ UNIT_WORDS = """
 """
 
 _LITERAL, _NUMBER, _UNIT, _NAME = range(4)
-_WINDOWS = "start long, n_tokens long, template long, slots array<long>"
+# One of these between two tokens of the same type makes them one slot, as in New York, twenty-five, 3/4 and 10:30.
+_JOINERS = [ord(char) for char in " -/:"]
+_WINDOWS = "templated boolean, start long, n_tokens long, fingerprint long, slots array<long>"
+_PAIR = ["row_key", "doc_id", "item_key", "item_id"]
 
 # The filter that keeps almost all document windows out of the join. It never exceeds 16 MB; a benchmark that
 # fills it only lets more windows through.
@@ -54,7 +58,7 @@ _MAX_FILTER_BITS = 1 << 27
 
 @dataclass(frozen=True)
 class TemplateOptions:
-    """What counts as a leaked item.
+    """What counts as a leaked item. In a template, a slot is one token however many words fill it.
 
     Attributes:
         window: The number of tokens in a window. An item with fewer is too unspecific to match anything.
@@ -88,25 +92,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, options: TemplateOpti
     rows = ids_and_texts(documents).withColumn("row_key", row_digest(text_digest()))
     cut_likely = partial(_cut_windows, options, _window_filter(item_windows, counts["windows"]))
     found = map_texts(rows, cut_likely, f"doc_id long, row_key binary, {_WINDOWS}").drop("n_tokens").distinct()
-    hits = found.withColumnsRenamed({"start": "found_at", "slots": "found_slots"}).join(item_windows, "template")
+    found = found.withColumnsRenamed({"start": "found_at", "slots": "found_slots"})
+    matches = _matched_tokens(found.join(item_windows, ["fingerprint", "templated"]), options)
 
-    # The hits at one shift between document and item are one occurrence, so the item's length bounds the lists.
-    pair = ["row_key", "doc_id", "item_key", "item_id", "n_tokens"]
-    occurrences = hits.groupBy(*pair, (F.col("found_at") - F.col("start")).alias("shift")).agg(
-        F.collect_set("start").alias("starts"),
-        F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("slots", "found_slots")))).alias("pairings"),
-    )
-    values = F.least(*(F.size(F.array_distinct(f"pairings.{side}")) for side in ("slots", "found_slots")))
-    covered = F.flatten(F.transform("starts", lambda start: F.sequence(start, start + options.window - 1)))
-    changed = F.size(F.filter("pairings", lambda pairing: pairing["slots"] != pairing["found_slots"]))
-    consistent = occurrences.where(values >= options.min_consistency * F.size("pairings"))
-    tokens = consistent.select(*pair, changed.alias("changed"), F.explode(F.array_distinct(covered)).alias("token"))
-    leaks = tokens.groupBy(*pair).agg(
-        F.size(F.collect_set("token")).alias("matched"), F.max("changed").alias("changed_slots")
-    )
-    return leaks.where(F.col("matched") >= F.least("n_tokens", F.lit(options.min_tokens))).select(
-        "row_key", "doc_id", "item_id", (F.col("matched") / F.col("n_tokens")).alias("coverage"), "changed_slots"
-    )
+    leaks = matches.where(F.col("matched") >= F.least("n_tokens", F.lit(options.min_tokens)))
+    coverage = F.col("matched") / F.col("n_tokens")
+    changed = F.max_by("changed", F.struct(coverage, ~F.col("templated")))
+    return leaks.groupBy(*_PAIR).agg(F.max(coverage).alias("coverage"), changed.alias("changed_slots")).drop("item_key")
 
 
 def flag_contaminated(
@@ -141,11 +133,27 @@ def drop_contaminated(
     return clean.union(likely.join(leaked, row_digest(text_digest()) == F.col(key), "left_anti"))
 
 
+def _matched_tokens(hits: DataFrame, options: TemplateOptions) -> DataFrame:
+    """Per document and item, plain and templated: the tokens `matched` with consistent slots, and slots `changed`."""
+    pair = [*_PAIR, "templated", "n_tokens"]
+    # The hits at one shift between document and item are one occurrence, so the item's length bounds the lists.
+    occurrences = hits.groupBy(*pair, (F.col("found_at") - F.col("start")).alias("shift")).agg(
+        F.collect_set("start").alias("starts"),
+        F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("slots", "found_slots")))).alias("pairings"),
+    )
+    values = F.least(*(F.size(F.array_distinct(f"pairings.{side}")) for side in ("slots", "found_slots")))
+    covered = F.flatten(F.transform("starts", lambda start: F.sequence(start, start + options.window - 1)))
+    changed = F.size(F.filter("pairings", lambda pairing: pairing["slots"] != pairing["found_slots"]))
+    consistent = occurrences.where(values >= options.min_consistency * F.size("pairings"))
+    tokens = consistent.select(*pair, changed.alias("changed"), F.explode(F.array_distinct(covered)).alias("token"))
+    return tokens.groupBy(*pair).agg(F.size(F.collect_set("token")).alias("matched"), F.max("changed").alias("changed"))
+
+
 def _window_filter(windows: DataFrame, count: int) -> np.ndarray:
     """A bitmap, in words of 64 bits, in which the lowest bits of every window's hash name a set bit."""
     size = min(max(1 << (count * _FILTER_BITS_PER_WINDOW).bit_length(), 64), _MAX_FILTER_BITS)
-    word = F.shiftright(F.col("template").bitwiseAND(size - 1), 6).alias("word")
-    filled = windows.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(template & 63)))").alias("bits")).toArrow()
+    word = F.shiftright(F.col("fingerprint").bitwiseAND(size - 1), 6).alias("word")
+    filled = windows.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(fingerprint & 63)))").alias("bits")).toArrow()
     bitmap = np.zeros(size // 64, np.int64)
     bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return bitmap
@@ -158,33 +166,42 @@ def _slot_types(options: TemplateOptions, tokens: Tokens) -> np.ndarray:
     return np.select([is_number, is_unit, tokens.capitalised], [_NUMBER, _UNIT, _NAME], _LITERAL)
 
 
+def _templates(options: TemplateOptions, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The type and the value of each token once the words of a slot are joined, and the bounds of the texts."""
+    types = _slot_types(options, tokens)
+    alike = 1 + np.flatnonzero((types[1:] == types[:-1]) & (types[1:] != _LITERAL))
+    gaps = tokens.ends[alike - 1]
+    joined = alike[(tokens.starts[alike] == gaps + 1) & np.isin(tokens.points[gaps], _JOINERS)]
+    heads = np.delete(np.arange(len(types)), joined)
+    return types[heads], np.add.reduceat(tokens.hashes, heads), np.searchsorted(heads, tokens.bounds)
+
+
 def _cut_windows(options: TemplateOptions, bitmap: np.ndarray | None, texts: pa.RecordBatch) -> dict:
     """The plain and the template windows of texts, as far as the bitmap lets them pass, with their slot values."""
     # In capitals, ß is written SS.
     tokens = Tokens([normalize("NFKC", text).replace("ß", "ss") for text in texts["text"].tolist()])
-    types = _slot_types(options, tokens)
+    types, values, template_bounds = _templates(options, tokens)
     is_slot = types != _LITERAL
-    slots_before = bounds_of(is_slot)
-    starts = window_starts(tokens.bounds, options.window)
-    slot_counts = slots_before[starts + options.window] - slots_before[starts]
-    usable = (slot_counts > 0) & (slot_counts <= options.window - options.min_literals)
-
-    plain = Fingerprints(tokens.hashes).sliding(options.window)[starts]
-    with_placeholders = np.where(is_slot, scrambled(np.arange(_NAME + 1))[types], tokens.hashes)
-    templates = Fingerprints(with_placeholders).sliding(options.window)[starts[usable]]
-    hashes = np.append(plain, templates).view(np.int64)
-    slot_counts = np.append(np.zeros_like(slot_counts), slot_counts[usable])
-    starts = np.append(starts, starts[usable])
+
+    # The templates follow the plain texts as if they were further texts.
+    symbols = np.append(tokens.hashes, np.where(is_slot, scrambled(np.arange(_NAME + 1))[types], values))
+    bounds = np.append(tokens.bounds, len(tokens.hashes) + template_bounds[1:])
+    slots_before = np.append(np.zeros(len(tokens.hashes), np.int64), bounds_of(is_slot))
+    starts = window_starts(bounds, options.window)
+    hashes = Fingerprints(symbols).sliding(options.window).view(np.int64)
     if bitmap is not None:
-        passing = np.flatnonzero(bitmap[hashes >> 6 & len(bitmap) - 1] >> (hashes & 63) & 1)
-        hashes, slot_counts, starts = hashes[passing], slot_counts[passing], starts[passing]
+        bits = bitmap[hashes >> 6 & len(bitmap) - 1] >> (hashes & 63) & 1
+        starts = starts[bits[starts] == 1]
+    slot_counts = slots_before[starts + options.window] - slots_before[starts]
+    specific = slot_counts <= max(options.window - options.min_literals, 0)
+    starts, slot_counts = starts[specific], slot_counts[specific]
 
-    text = owners(tokens.bounds, starts)
-    values = tokens.hashes[is_slot][ranges(slots_before[starts], slot_counts)]
+    owner, slots = owners(bounds, starts), values[is_slot][ranges(slots_before[starts], slot_counts)]
     return {
-        **{name: texts[name].take(text) for name in texts.schema.names if name != "text"},
-        "start": starts - tokens.bounds[text],
-        "n_tokens": np.diff(tokens.bounds)[text],
-        "template": hashes,
-        "slots": lists(bounds_of(slot_counts), values.view(np.int64)),
+        **{name: texts[name].take(owner % len(texts)) for name in texts.schema.names if name != "text"},
+        "templated": owner >= len(texts),
+        "start": starts - bounds[owner],
+        "n_tokens": np.diff(bounds)[owner],
+        "fingerprint": hashes[starts],
+        "slots": lists(bounds_of(slot_counts), slots.view(np.int64)),
     }

@@ -1,6 +1,6 @@
 import re
 
-from tablesync.llm.decontamination import drop_contaminated, flag_contaminated
+from tablesync.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from tablesync.llm.queries import benchmark_leaks
 from tablesync.session import metadata_rows
 from tests.compare import assert_same_rows
@@ -44,6 +44,22 @@ def test_new_values_are_caught_if_they_fill_the_slots_consistently(spark):
     assert_same_rows(flags.where("contaminated").select("item_id", "n_items").distinct(), [(1, 2)])
 
 
+def test_a_slot_may_be_filled_by_several_words_on_either_side(spark):
+    wordy = TEMPLATE.format("Mary Ann", "twenty-five", "oz", "3 1/2", "oz", "Jean-Luc", "oz", "Mary Ann", "Jean-Luc")
+    muddled = TEMPLATE.format("Mary Ann", "two hundred", "oz", 7, "miles", "Jo Li", "hours", "Mary Lou", "Jo Ng")
+    documents = as_documents(spark, enumerate([f"Exercise: {QUESTION}", f"Exercise\n{wordy}", muddled]))
+    leaks = find_leaks(documents, as_benchmark(spark, enumerate([QUESTION, wordy])))
+    expected = [(0, 0, 1.0, 0), (0, 1, 1.0, 5), (1, 0, 1.0, 5), (1, 1, 1.0, 0)]
+    assert_same_rows(leaks.drop("row_key"), expected)
+
+
+def test_a_copied_stretch_counts_whatever_fills_the_slots_after_it(spark):
+    # The first 15 of its 25 tokens are the question's own.
+    text = TEMPLATE.format("Mara", 12, "kg", "3.5", "kg", "Jon", "hours", "Bo", "Uma")
+    leaks = find_leaks(as_documents(spark, [(1, text)]), as_benchmark(spark, [(1, QUESTION)]))
+    assert_same_rows(leaks.select("coverage", "changed_slots"), [(15 / 25, 0)])
+
+
 def test_only_the_contaminated_rows_are_dropped(spark):
     clean = [(1, "clean twin"), (None, "no id"), (None, "no id"), *ODD_ROWS]
     documents = with_clashing_columns(as_documents(spark, [(1, QUESTION), (None, QUESTION), *clean]))
