@@ -24,6 +24,7 @@ REPEAT_WINDOW = 8
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = "[#*$%&|<>]"
+_BLOCK_TERMS = 512
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,10 @@ def calibrate(documents: DataFrame, labels: DataFrame, options: QualityOptions =
 
 
 def binomial_tail(events: Column, trials: Column, chance: float) -> Column:
-    """The exact probability of at most `events` in `trials`. Its terms are summed as logarithms."""
+    """The exact probability of at most `events` in `trials`.
+
+    Its terms are summed as logarithms, and block by block, so that no array holds one entry per event.
+    """
     none = trials * math.log1p(-chance)
 
     def add_term(so_far: Column, count: Column) -> Column:
@@ -115,7 +119,11 @@ def binomial_tail(events: Column, trials: Column, chance: float) -> Column:
         total = F.greatest(so_far["total"], term) + F.log1p(F.exp(-F.abs(so_far["total"] - term)))
         return F.struct(term.alias("term"), total.alias("total"))
 
-    summed = F.aggregate(F.sequence(F.lit(1), events), F.struct(none.alias("term"), none.alias("total")), add_term)
+    def add_block(so_far: Column, first: Column) -> Column:
+        return F.aggregate(F.sequence(first, F.least(first + (_BLOCK_TERMS - 1), events)), so_far, add_term)
+
+    blocks = F.sequence(F.lit(1), F.greatest(events, F.lit(1)), F.lit(_BLOCK_TERMS))
+    summed = F.aggregate(blocks, F.struct(none.alias("term"), none.alias("total")), add_block)
     return F.exp(F.when(events > 0, summed["total"]).otherwise(none))
 
 

@@ -62,7 +62,7 @@ def test_each_stratum_gets_the_strictest_cutoff_that_its_labels_certify(spark):
 
 
 def test_the_binomial_tail_is_exact_also_where_its_terms_underflow(spark):
-    cases = [(0, 1), (0, 144), (3, 200), (200, 200), (850, 30_000)]
+    cases = [(0, 1), (0, 144), (3, 200), (200, 200), (512, 17_000), (513, 17_000), (850, 30_000)]
     tail = binomial_tail(F.col("events"), F.col("trials"), 0.03)
     found = [value for (value,) in metadata_rows(spark, cases, "events long, trials long").select(tail).collect()]
     exact = [Fraction(sum(comb(n, i) * 3**i * 97 ** (n - i) for i in range(k + 1)), 100**n) for k, n in cases]
