@@ -15,7 +15,6 @@ from tablesync.llm.suffix_array import cut_repeats
 from tablesync.llm.toxicity import score_toxicity, train_toxicity
 from tablesync.llm.urls import RULE_COLUMNS, judge_urls
 from tablesync.session import metadata_rows
-from tablesync.sinks.workspace import stage
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SHARD_COUNT = 40
@@ -109,7 +108,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     # Each record has a header of 16 bytes.
     size = (F.octet_length(whole_text()).cast("long") + 16).alias("size")
     records = read_table(spark, folder, "documents").select("doc_id", size, F.crc32(whole_text()).alias("text_crc32"))
-    return assign_shards(stage(records, "records"), SHARD_COUNT, ties=["text_crc32", "size"]).select(
+    return assign_shards(records, SHARD_COUNT, ties=["text_crc32", "size"]).select(
         "doc_id",
         "size",
         "text_crc32",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.names import spare_name
 from tablesync.session import shuffle_partitions
+from tablesync.sinks.workspace import stage
 
 # The multiplier of the algorithm's 64-bit linear congruential generator.
 _MULTIPLIER = 2862933555777941757
@@ -45,25 +46,40 @@ def shard_of(key: Column | str, shard_count: int) -> Column:
     return jump_hash(F.xxhash64(key), shard_count)
 
 
-def assign_shards(rows: DataFrame, shard_count: int, key: str = "doc_id", ties: Sequence[str] = ()) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shard_count: int, key: str = "doc_id", ties: Sequence[str] = (), task_rows: int = 100_000
+) -> DataFrame:
     """Adds each row's `shard`, and its `slot` there: gapless from 0, in the order of a hash of key and `ties`.
 
-    Each shard is numbered in slices of that order, so no task holds a whole shard, even if one key has most
-    rows. The slots don't depend on the partitioning. Rows with a null or repeated key all get slots of their
-    own; those equal in the `ties` too take theirs in any order. Other columns pass through, but `shard` and
-    `slot` are replaced. No rows give no rows.
+    Each shard is numbered in slices of that order, so no task holds a whole shard. More than `task_rows` rows that
+    are equal in key and `ties` come last in their shard, and are numbered in pieces of about that size. The slots
+    don't depend on the partitioning. Rows with a null or repeated key all get slots of their own; those equal in
+    the `ties` too take theirs in any order. Other columns pass through, but `shard` and `slot` are replaced. No
+    rows give no rows.
     """
-    lot, part, before = (spare_name(rows, name) for name in ("lot", "part", "before"))
+    lot, salt, part, piece, before = (spare_name(rows, name) for name in ("lot", "salt", "part", "piece", "before"))
+    drawn = {
+        "shard": shard_of(key, shard_count),
+        lot: F.xxhash64(F.lit("slot"), key, *ties),
+        salt: F.xxhash64(F.monotonically_increasing_id()),
+    }
+    # Staged, a row has the same salt when it is counted and when it is numbered, also after a task is retried.
+    salted = stage(rows.withColumns(drawn), "salted")
+    pieces = salted.groupBy(lot).agg(F.ceil(F.count("*") / task_rows).alias(piece))
+    crowded = stage(pieces.where(F.col(piece) > 1), "crowded")
     part_bits = shuffle_partitions(rows.sparkSession).bit_length()
-    placed = rows.withColumns({"shard": shard_of(key, shard_count), lot: F.xxhash64(F.lit("slot"), key, *ties)})
-    placed = placed.withColumn(part, F.shiftright(lot, 64 - part_bits))
-
-    earlier_parts = Window.partitionBy("shard").orderBy(part)
-    counts = placed.groupBy("shard", part).count()
-    offsets = counts.select("shard", part, (F.sum("count").over(earlier_parts) - F.col("count")).alias(before))
-    in_part = F.row_number().over(Window.partitionBy("shard", part).orderBy(lot, key, *ties))
-    slotted = placed.join(offsets, ["shard", part], "left").withColumn("slot", F.col(before) + in_part - 1)
-    return slotted.drop(lot, part, before)
+    cuts = {
+        part: F.when(F.isnull(piece), F.shiftright(lot, 64 - part_bits)).otherwise(F.col(lot)),
+        piece: F.zeroifnull(F.pmod(salt, piece) + 1),
+    }
+    placed, one_slice = salted.join(crowded, lot, "left").withColumns(cuts), ["shard", part, piece]
+
+    earlier_slices = Window.partitionBy("shard").orderBy(F.col(piece) > 0, part, piece)
+    counts = placed.groupBy(one_slice).count()
+    offsets = counts.select(*one_slice, (F.sum("count").over(earlier_slices) - F.col("count")).alias(before))
+    in_slice = F.row_number().over(Window.partitionBy(one_slice).orderBy(lot, key, *ties))
+    slotted = placed.join(offsets, one_slice, "left").withColumn("slot", F.col(before) + in_slice - 1)
+    return slotted.drop(lot, salt, part, piece, before)
 
 
 def write_shards(rows: DataFrame, path: str, shard_count: int, key: str = "doc_id") -> None:

@@ -13,8 +13,8 @@ SYLLABLES = "ka lo mi ren su ta vo ne pä shi dor é".split()
 
 # Names that the operators use for columns of their own, and two that need quoting.
 CLASHING_NAMES = """
-    address before bits carried component copies count Digest key kept leniency lot part place row_key score severity
-    spans start stratum text_no tie token_ids turn winner word a.b x`y
+    address before bits carried component copies count Digest key kept leniency lot part piece place row_key salt
+    score severity spans start stratum text_no tie token_ids turn winner word a.b x`y
 """.split()
 
 ODD_ROWS = [(900, None), (901, ""), (902, " \n\t"), (903, "one"), (904, "\x00 \x0b\x1c  😀 end\r\n")]

@@ -47,6 +47,17 @@ def test_a_hot_null_key_repeated_rows_and_clashing_columns(spark):
     assert assign_shards(as_documents(spark, []), 3).collect() == []
 
 
+def test_equal_rows_of_a_hot_key_are_numbered_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    documents = as_documents(session, [*[(7, "hot")] * 900, *[(None, "")] * 60, *((key, "") for key in range(10, 50))])
+    one, other = (assign_shards(table, 2, task_rows=20) for table in (documents, documents.repartition(7)))
+    assert_same_rows(one, other)
+    rows = one.withColumn("task", F.spark_partition_id()).collect()
+    assert_gapless(rows)
+    assert len(rows) == 1000 and max(Counter(row.task for row in rows).values()) < 450
+
+
 def test_written_shards_hold_the_assigned_rows(spark, tmp_path):
     documents, path = as_documents(spark, ODD_ROWS), str(tmp_path / "shards")
     write_shards(documents, path, 3)
