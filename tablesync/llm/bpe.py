@@ -31,6 +31,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _BYTE_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
 _LETTER_BYTES = {ord(letter): byte for byte, letter in enumerate(_BYTE_LETTERS)}
 
+_ENCODED = "doc_id long, token_ids array<int>"
 _MAX_REMEMBERED = 200_000
 _DECODED_ROWS = 256
 
@@ -122,6 +123,12 @@ class _Encoder:
         return lists(bounds_of(list(map(len, ids))), np.fromiter(chain.from_iterable(ids), np.int32))
 
 
+def _decoded(tokens: pa.Array, ids: pa.ListArray) -> pa.Array:
+    """Joins the bytes of each list's tokens."""
+    bounds = pa.array(bounds_of(ids.value_lengths().fill_null(0).to_numpy()), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens.take(ids.flatten()), mask=ids.is_null()), b"")
+
+
 class Tokenizer:
     """Encodes and decodes DataFrames by a vocabulary: its tokens in rank order, and a split pattern."""
 
@@ -130,6 +137,7 @@ class Tokenizer:
         if len(distinct) != len(tokens) or not distinct.issuperset(bytes([byte]) for byte in range(256)):
             raise ValueError("A vocabulary needs all 256 bytes, and no empty or repeated token")
         self._processor = SentencePieceProcessor(model_proto=_serialise_model(tokens))
+        self._tokens = pa.array(map(_as_bytes, _pieces(self._processor)), pa.binary())
         self._pattern = pattern
 
     @classmethod
@@ -148,19 +156,28 @@ class Tokenizer:
         so they may be null or repeat. Other columns are ignored, and no rows give no rows.
         """
         encoder = _Encoder(self._processor, self._pattern)
-        return map_texts(ids_and_texts(documents), encoder.encode_texts, "doc_id long, token_ids array<int>")
+        return map_texts(ids_and_texts(documents), encoder.encode_texts, _ENCODED)
+
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """Returns the rows of `encode`, and the bytes that their ids stand for as `decoded`.
+
+        One Python worker does both, where `decode` after `encode` keeps two busy for every task.
+        """
+        encoder, tokens = _Encoder(self._processor, self._pattern), self._tokens
+
+        def encode_and_decode(texts: pa.RecordBatch) -> dict:
+            encoded = encoder.encode_texts(texts)
+            return {**encoded, "decoded": _decoded(tokens, encoded["token_ids"])}
+
+        return map_texts(ids_and_texts(documents), encode_and_decode, f"{_ENCODED}, decoded binary")
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that a list of ids stands for. A null in or for the list gives null; an unknown id fails."""
-        tokens = pa.array(map(_as_bytes, _pieces(self._processor)), pa.binary())
-
-        def decode_rows(ids: pa.Array) -> pa.Array:
-            bounds = pa.array(bounds_of(ids.value_lengths().fill_null(0).to_numpy()), pa.int32())
-            return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens.take(ids.flatten()), mask=ids.is_null()), b"")
+        tokens = self._tokens
 
         @F.arrow_udf("binary")
         def decode_ids(ids: pa.Array) -> pa.Array:
             parts = (ids[start : start + _DECODED_ROWS] for start in range(0, len(ids), _DECODED_ROWS))
-            return pa.chunked_array(map(decode_rows, parts), pa.binary()).combine_chunks()
+            return pa.chunked_array((_decoded(tokens, part) for part in parts), pa.binary()).combine_chunks()
 
         return decode_ids(token_ids)

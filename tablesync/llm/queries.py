@@ -33,11 +33,11 @@ BLOCKED_HOST_WORDS = ["ads", "adult", "bets", "betting", "casino", "pills", "pok
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes and decodes every document, and gives its token count and digests of the ids and decoded bytes."""
     tokenizer = Tokenizer.from_rank_file(VOCABULARY)
-    return tokenizer.encode(read_table(spark, folder, "documents")).select(
+    return tokenizer.round_trip(read_table(spark, folder, "documents")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

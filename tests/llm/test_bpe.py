@@ -32,7 +32,7 @@ def test_the_report_equals_tiktoken_and_needs_no_shuffle(spark, folder, corpus,
         digests = (sha256(spelled.encode()).hexdigest() for spelled in (",".join(map(str, ids)), text))
         expected.append((doc_id, len(ids), *digests))
     report = token_digests(spark, folder)
-    assert "Exchange" not in plan_of(report)
+    assert "Exchange" not in plan_of(report) and "EvalPython" not in plan_of(report)
     assert_same_rows(report, expected)
 
 
@@ -42,8 +42,10 @@ def test_every_character_and_odd_rows_encode_like_tiktoken_and_come_back(spark,
     texts += ["I'll  SHE'S 12,5 <unk> <|endoftext|> ▁Āǿ\r\n\n\t x ", "a" * 20_001, " " * 3001, prose(1, 100_000)]
     rows = [*enumerate(texts), *ODD_ROWS, *ODD_ROWS, (None, "no id")]
     tokenizer = Tokenizer.from_rank_file(VOCABULARY)
-    encoded = tokenizer.encode(with_clashing_columns(as_documents(spark, rows)))
-    results = encoded.withColumn("decoded", tokenizer.decode("token_ids")).toArrow().to_pylist()
+    documents = with_clashing_columns(as_documents(spark, rows))
+    in_two_steps = tokenizer.encode(documents).withColumn("decoded", tokenizer.decode("token_ids")).toArrow()
+    assert tokenizer.round_trip(documents).toArrow().equals(in_two_steps)
+    results = in_two_steps.to_pylist()
     assert [result["doc_id"] for result in results] == [doc_id for doc_id, _ in rows]
     wrong = [
         doc_id
@@ -65,6 +67,7 @@ def test_null_ids_decode_to_null_and_no_rows_to_none(spark):
     ids = metadata_rows(spark, [(None,), ([104, 105],), ([104, None],), ([],)], "ids array<int>")
     assert_same_rows(ids.select(tokenizer.decode("ids")), [(None,), (b"hi",), (None,), (b"",)])
     assert tokenizer.encode(as_documents(spark, [])).select(tokenizer.decode("token_ids")).collect() == []
+    assert tokenizer.round_trip(as_documents(spark, [])).collect() == []
 
 
 def test_a_vocabulary_needs_every_byte():
