@@ -55,9 +55,9 @@ def id_hash() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"))
 
 
-def row_digest(digest: Column) -> Column:
-    """Tells documents apart by id and text digest, as ids alone may be null or repeat."""
-    return F.concat(digest, F.concat_ws("", "doc_id").cast("binary"))
+def row_digest(digest: Column, id_name: str = "doc_id") -> Column:
+    """Tells rows apart by id and text digest, as ids alone may be null or repeat."""
+    return F.concat(digest, F.concat_ws("", id_name).cast("binary"))
 
 
 def sift(rows: DataFrame, row_hash: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -5,6 +5,9 @@ template windows are joined. The windows that line up between a document and an
 correspond one to one, as they do when a question is filled with new values. A slot may span several words, so
 "Mara buys 12" has the template of "Mary Ann buys twenty-five". Texts are also compared as they stand, in lower
 case, since a copy in capitals no longer shows which words are names.
+
+A *stock phrase* that many items share would pair each of them with every document that uses it. Where such phrases
+are too little of an item to make a leak, they are looked up only in the documents that hold more of that item.
 """
 
 from dataclasses import dataclass
@@ -13,7 +16,7 @@ from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.names import spare_name
@@ -29,7 +32,8 @@ from tablesync.llm.corpus import (
     whole_text,
 )
 from tablesync.llm.tokens import DIGIT, SIGN, Tokens, among, token_hashes
-from tablesync.sinks.workspace import stage_measured
+from tablesync.operators.joins import skew_join
+from tablesync.sinks.workspace import stage, stage_measured
 
 # English number words, and units of length, mass, volume, time, money, temperature and data.
 NUMBER_WORDS = """
@@ -48,6 +52,8 @@ _LITERAL, _NUMBER, _UNIT, _NAME = range(4)
 # One of these between two tokens of the same type makes them one slot, as in New York, twenty-five, 3/4 and 10:30.
 _JOINERS = [ord(char) for char in " -/:"]
 _WINDOWS = "templated boolean, start long, n_tokens long, fingerprint long, slots array<long>"
+_WINDOW_KEY = ["fingerprint", "templated"]
+_ITEM_FORM = ["item_key", "templated"]
 _PAIR = ["row_key", "doc_id", "item_key", "item_id"]
 
 # The filter that keeps almost all document windows out of the join. It never exceeds 16 MB; a benchmark that
@@ -67,6 +73,7 @@ class TemplateOptions:
         min_consistency: The least share of the pairings of slot values that are one to one. Below 1, two
             parameters may happen to be equal on one side.
         numbers, units: The words that are slots of these types, beside digits and signs such as % and $.
+        stock_uses: A window that the benchmark has more often is a stock phrase. It does not affect the result.
     """
 
     window: int = 8
@@ -75,6 +82,7 @@ class TemplateOptions:
     min_consistency: float = 0.8
     numbers: str = NUMBER_WORDS
     units: str = UNIT_WORDS
+    stock_uses: int = 16
 
 
 @materialised
@@ -86,16 +94,17 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, options: TemplateOpti
     texts match nothing; others are read whole. Ids may be null or repeat on both sides, and rows equal in id
     and text count once. Other columns are ignored, and either table may be empty.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text(), text_digest().alias("item_key")).distinct()
+    item_key = row_digest(text_digest(), "item_id").alias("item_key")
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text(), item_key).distinct()
     cut = map_texts(items, partial(_cut_windows, options, None), f"item_id long, item_key binary, {_WINDOWS}")
     item_windows, counts = stage_measured(cut, "item_windows", windows=F.count("*"))
     rows = ids_and_texts(documents).withColumn("row_key", row_digest(text_digest()))
     cut_likely = partial(_cut_windows, options, _window_filter(item_windows, counts["windows"]))
     found = map_texts(rows, cut_likely, f"doc_id long, row_key binary, {_WINDOWS}").drop("n_tokens").distinct()
     found = found.withColumnsRenamed({"start": "found_at", "slots": "found_slots"})
-    matches = _matched_tokens(found.join(item_windows, ["fingerprint", "templated"]), options)
+    matches = _matched_tokens(_hits(found, item_windows, options), options)
 
-    leaks = matches.where(F.col("matched") >= F.least("n_tokens", F.lit(options.min_tokens)))
+    leaks = matches.where(_makes_leak(F.col("matched"), options))
     coverage = F.col("matched") / F.col("n_tokens")
     changed = F.max_by("changed", F.struct(coverage, ~F.col("templated")))
     return leaks.groupBy(*_PAIR).agg(F.max(coverage).alias("coverage"), changed.alias("changed_slots")).drop("item_key")
@@ -133,6 +142,34 @@ def drop_contaminated(
     return clean.union(likely.join(leaked, row_digest(text_digest()) == F.col(key), "left_anti"))
 
 
+def _covered(starts: Column, options: TemplateOptions) -> Column:
+    """The tokens inside the windows with these starts."""
+    return F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + options.window - 1))))
+
+
+def _makes_leak(matched: Column, options: TemplateOptions) -> Column:
+    return matched >= F.least("n_tokens", F.lit(options.min_tokens))
+
+
+def _stock_windows(item_windows: DataFrame, options: TemplateOptions) -> DataFrame:
+    """The stock phrases of the items that cannot leak through those alone."""
+    frequent = item_windows.groupBy(_WINDOW_KEY).count().where(F.col("count") > options.stock_uses)
+    stock = skew_join(item_windows, frequent, _WINDOW_KEY, "left_semi")
+    with_starts = stock.withColumn("starts", F.collect_list("start").over(Window.partitionBy(_ITEM_FORM)))
+    return with_starts.where(~_makes_leak(F.size(_covered(F.col("starts"), options)), options)).drop("starts")
+
+
+def _hits(found: DataFrame, item_windows: DataFrame, options: TemplateOptions) -> DataFrame:
+    """Pairs the equal windows of documents and items, but for those that have only stock phrases in common."""
+    stock, counts = stage_measured(_stock_windows(item_windows, options), "stock", windows=F.count("*"))
+    if not counts["windows"]:
+        return found.join(item_windows, _WINDOW_KEY)
+    found, telling = stage(found, "found"), item_windows.join(stock, [*_ITEM_FORM, "start"], "left_anti")
+    hits = stage(found.join(telling, _WINDOW_KEY), "hits")
+    wanted = skew_join(hits.select("row_key", *_ITEM_FORM).distinct(), stock, _ITEM_FORM)
+    return hits.unionByName(wanted.join(found, ["row_key", *_WINDOW_KEY]))
+
+
 def _matched_tokens(hits: DataFrame, options: TemplateOptions) -> DataFrame:
     """Per document and item, plain and templated: the tokens `matched` with consistent slots, and slots `changed`."""
     pair = [*_PAIR, "templated", "n_tokens"]
@@ -142,10 +179,10 @@ def _matched_tokens(hits: DataFrame, options: TemplateOptions) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("slots", "found_slots")))).alias("pairings"),
     )
     values = F.least(*(F.size(F.array_distinct(f"pairings.{side}")) for side in ("slots", "found_slots")))
-    covered = F.flatten(F.transform("starts", lambda start: F.sequence(start, start + options.window - 1)))
+    covered = _covered(F.col("starts"), options)
     changed = F.size(F.filter("pairings", lambda pairing: pairing["slots"] != pairing["found_slots"]))
     consistent = occurrences.where(values >= options.min_consistency * F.size("pairings"))
-    tokens = consistent.select(*pair, changed.alias("changed"), F.explode(F.array_distinct(covered)).alias("token"))
+    tokens = consistent.select(*pair, changed.alias("changed"), F.explode(covered).alias("token"))
     return tokens.groupBy(*pair).agg(F.size(F.collect_set("token")).alias("matched"), F.max("changed").alias("changed"))
 
 

@@ -1,9 +1,10 @@
 import re
 
+from tablesync.llm import decontamination
 from tablesync.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from tablesync.llm.queries import benchmark_leaks
 from tablesync.session import metadata_rows
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, tuples
 from tests.llm.samples import ODD_ROWS, as_documents, prose, table_rows, with_clashing_columns
 
 # A question that is made up for the test.
@@ -60,6 +61,23 @@ def test_a_copied_stretch_counts_whatever_fills_the_slots_after_it(spark):
     assert_same_rows(leaks.select("coverage", "changed_slots"), [(15 / 25, 0)])
 
 
+def test_a_stock_phrase_counts_towards_a_leak_but_pairs_nothing_by_itself(spark, monkeypatch):
+    stock, prompt, paired = prose(1, 11), prose(2, 15), set()
+    items = [(key, f"{stock if key < 30 else prompt} own{'x' * key} {prose(10 + key, 4)}") for key in range(50)]
+    rows = [(key, f"{stock} {prose(100 + key, 20)}") for key in range(40)] + [(40, items[3][1]), (41, prompt)]
+    match = decontamination._matched_tokens
+
+    def note_and_match(hits, options):
+        paired.update(tuples(hits.select("doc_id", "item_id")))
+        return match(hits, options)
+
+    monkeypatch.setattr(decontamination, "_matched_tokens", note_and_match)
+    leaks = find_leaks(as_documents(spark, rows), as_benchmark(spark, [*items, (None, items[3][1])]))
+    expected = [(40, 3, 1.0), (40, None, 1.0), *((41, key, 0.75) for key in range(30, 50))]
+    assert_same_rows(leaks.select("doc_id", "item_id", "coverage"), expected)
+    assert paired == {leak[:2] for leak in expected}
+
+
 def test_only_the_contaminated_rows_are_dropped(spark):
     clean = [(1, "clean twin"), (None, "no id"), (None, "no id"), *ODD_ROWS]
     documents = with_clashing_columns(as_documents(spark, [(1, QUESTION), (None, QUESTION), *clean]))
