@@ -9,30 +9,29 @@ import base64
 import os
 import struct
 from collections.abc import Mapping
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Regex
-from tokenizers.pre_tokenizers import Split
 
-from tablesync.llm.arrays import bounds_of, lists
+from tablesync.llm.arrays import bounds_of, lists, raw_bytes
 from tablesync.llm.corpus import ids_and_texts, map_texts
-
-# Cuts a text into the pre-tokens that no merge crosses: contractions, words, numbers, punctuation and blanks.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+from tablesync.llm.pre_tokens import SPLIT_PATTERN, split_texts
 
 # Bytes become the letters from U+0100 on, none of which means anything to sentencepiece.
-_BYTE_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
+_FIRST_LETTER = 0x100
+_BYTE_LETTERS = "".join(chr(_FIRST_LETTER + byte) for byte in range(256))
 _LETTER_BYTES = {ord(letter): byte for byte, letter in enumerate(_BYTE_LETTERS)}
 
 _ENCODED = "doc_id long, token_ids array<int>"
 _MAX_REMEMBERED = 200_000
+# Each batch hashes the remembered pre-tokens anew, which pays only if it has more of its own.
+_BATCH_BYTES = 2 << 20
+_LINE_PRE_TOKENS = 16
 _DECODED_ROWS = 256
 
 # Field numbers and enum values of sentencepiece's ModelProto.
@@ -88,39 +87,34 @@ def _serialise_model(tokens: list[bytes]) -> bytes:
 
 
 class _Encoder:
-    """Encodes one task's texts. It remembers recent pre-tokens, as most of them occur again and again."""
+    """Encodes one task's texts. It remembers pre-tokens, as most of them occur again and again."""
 
-    def __init__(self, processor: SentencePieceProcessor, pattern: str):
-        self._processor = processor
-        self._fast_splitter, self._splitter = regex.compile(pattern), Split(Regex(pattern), "removed", invert=True)
-        self._remembered: dict[str, list[int]] = {}
+    def __init__(self, processor: SentencePieceProcessor, tokens: pa.Array, pattern: str):
+        self._processor, self._pattern = processor, pattern
         # A pre-token that is in the vocabulary is one token, even if no chain of merges leads to it.
-        pieces = _pieces(processor)
-        merged = zip(pieces, processor.encode(pieces, num_threads=1))
-        self._unreachable = {piece: [rank] for rank, (piece, ids) in enumerate(merged) if ids != [rank]}
+        self._known = tokens.cast(pa.large_binary())
+        self._known_ids = lists(np.arange(len(tokens) + 1), np.arange(len(tokens), dtype=np.int32))
+        self._capacity = len(tokens) + _MAX_REMEMBERED
 
     def encode_texts(self, texts: pa.RecordBatch) -> dict:
-        split = pa.array(map(self._split, texts["text"].tolist()), pa.list_(pa.string()))
-        pre_tokens = split.flatten().dictionary_encode()
-        ids = self._encode(pre_tokens.dictionary.to_numpy(zero_copy_only=False)).take(pre_tokens.indices)
+        split, known = split_texts(texts["text"], self._pattern), len(self._known)
+        # The dictionary lists the known pre-tokens first, and then the new ones in the order that they occur.
+        numbered = pa.concat_arrays([self._known, split.flatten()]).dictionary_encode()
+        distinct_ids = pa.concat_arrays([self._known_ids, self._merged(numbered.dictionary[known:])])
+        self._known, self._known_ids = numbered.dictionary[: self._capacity], distinct_ids[: self._capacity]
+        ids = distinct_ids.take(numbered.indices[known:])
         bounds = ids.offsets.to_numpy()[split.offsets.to_numpy()]
         return {"doc_id": texts["doc_id"], "token_ids": lists(bounds, ids.values)}
 
-    def _split(self, text: str) -> list[str]:
-        """`regex` knows newer letters than tiktoken does. Python holds those unprintable, so it never sees them."""
-        if text.replace("\n", " ").replace("\r", " ").replace("\t", " ").isprintable():
-            return self._fast_splitter.findall(text)
-        return [pre_token for pre_token, _ in self._splitter.pre_tokenize_str(text)]
-
-    def _encode(self, pre_tokens: np.ndarray) -> pa.ListArray:
-        if len(self._remembered) > _MAX_REMEMBERED:
-            self._remembered.clear()
-        if new := [pre_token for pre_token in pre_tokens if pre_token not in self._remembered]:
-            spelled = [_as_letters(pre_token.encode()) for pre_token in new]
-            merged = self._processor.encode(spelled, num_threads=1)
-            self._remembered.update(zip(new, map(self._unreachable.get, spelled, merged)))
-        ids = list(map(self._remembered.get, pre_tokens))
-        return lists(bounds_of(list(map(len, ids))), np.fromiter(chain.from_iterable(ids), np.int32))
+    def _merged(self, pre_tokens: pa.Array) -> pa.ListArray:
+        """Hands sentencepiece lines of pre-tokens. Each ends in an unknown character, which no merge crosses."""
+        data, bounds = raw_bytes(pre_tokens)
+        letters = str(np.insert(data.astype("<u2") + _FIRST_LETTER, bounds[1:], ord("|")), "utf-16-le")
+        cuts = [*(bounds + np.arange(len(bounds)))[::_LINE_PRE_TOKENS].tolist(), len(letters)]
+        lines = self._processor.encode([letters[start:end] for start, end in pairwise(cuts)], num_threads=1)
+        ids = np.fromiter(chain.from_iterable(lines), np.int32)
+        ends = np.flatnonzero(ids == self._processor.unk_id())
+        return lists(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
 
 def _decoded(tokens: pa.Array, ids: pa.ListArray) -> pa.Array:
@@ -155,21 +149,21 @@ class Tokenizer:
         A null or empty text has no tokens. Texts and single words may have any length. Ids are only passed on,
         so they may be null or repeat. Other columns are ignored, and no rows give no rows.
         """
-        encoder = _Encoder(self._processor, self._pattern)
-        return map_texts(ids_and_texts(documents), encoder.encode_texts, _ENCODED)
+        encoder = _Encoder(self._processor, self._tokens, self._pattern)
+        return map_texts(ids_and_texts(documents), encoder.encode_texts, _ENCODED, _BATCH_BYTES)
 
     def round_trip(self, documents: DataFrame) -> DataFrame:
         """Returns the rows of `encode`, and the bytes that their ids stand for as `decoded`.
 
         One Python worker does both, where `decode` after `encode` keeps two busy for every task.
         """
-        encoder, tokens = _Encoder(self._processor, self._pattern), self._tokens
+        encoder, tokens = _Encoder(self._processor, self._tokens, self._pattern), self._tokens
 
         def encode_and_decode(texts: pa.RecordBatch) -> dict:
             encoded = encoder.encode_texts(texts)
             return {**encoded, "decoded": _decoded(tokens, encoded["token_ids"])}
 
-        return map_texts(ids_and_texts(documents), encode_and_decode, f"{_ENCODED}, decoded binary")
+        return map_texts(ids_and_texts(documents), encode_and_decode, f"{_ENCODED}, decoded binary", _BATCH_BYTES)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that a list of ids stands for. A null in or for the list gives null; an unknown id fails."""

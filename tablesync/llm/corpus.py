@@ -119,18 +119,18 @@ def split_batch(batch: pa.RecordBatch, *labels: np.ndarray) -> Iterator[pa.Recor
     return (batch[first : last + 1] for first, last in zip(*runs(*labels)))
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cuts batches between rows into parts of about `BATCH_BYTES` of `text`."""
+def small_batches(batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts batches between rows into parts of about `batch_bytes` of `text`."""
     for batch in batches:
-        yield from split_batch(batch, bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // BATCH_BYTES)
+        yield from split_batch(batch, bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // batch_bytes)
 
 
-def map_texts(rows: DataFrame, work: BatchWork, columns: str) -> DataFrame:
+def map_texts(rows: DataFrame, work: BatchWork, columns: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Applies `work`, which returns the `columns` as arrays by name, to small batches of rows with a `text`."""
     schema = arrow_schema(columns)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(work(batch), schema=schema) for batch in small_batches(batches))
+        return (pa.record_batch(work(batch), schema=schema) for batch in small_batches(batches, batch_bytes))
 
     run.__name__ = getattr(work, "func", work).__name__
     return rows.mapInArrow(run, columns)

@@ -3,16 +3,22 @@ import os
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from tablesync.llm.bpe import SPLIT_PATTERN, Tokenizer
+from tablesync.llm import bpe
+from tablesync.llm.bpe import Tokenizer
+from tablesync.llm.pre_tokens import SPLIT_PATTERN, split_texts
 from tablesync.llm.queries import VOCABULARY, token_digests
 from tablesync.session import metadata_rows
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.samples import ODD_ROWS, as_documents, prose, with_clashing_columns
 
 BYTES = [bytes([byte]) for byte in range(256)]
+FRAGMENTS = [*"''  \n\t\x1c\x85\xa0\u2003sStmdlreé漢7½.😀", "'re", "'ve", "'ll"]
 
 
 def encoding_of(ranks: dict[bytes, int]) -> tiktoken.Encoding:
@@ -55,6 +61,21 @@ def test_every_character_and_odd_rows_encode_like_tiktoken_and_come_back(spark,
     assert wrong == []
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
+def test_cutting_by_character_classes_equals_running_the_pattern(texts):
+    batch = pa.array(["skipped", *texts])[1:]
+    assert split_texts(batch).tolist() == split_texts(batch, f"(?:{SPLIT_PATTERN})").tolist()
+
+
+def test_a_task_may_remember_any_number_of_pre_tokens(spark, encoding, monkeypatch):
+    monkeypatch.setattr(bpe, "_MAX_REMEMBERED", 50)
+    monkeypatch.setattr(bpe, "_BATCH_BYTES", 1)
+    rows = list(enumerate([*(prose(seed % 4, 30) for seed in range(12)), " the", ""]))
+    encoded = Tokenizer.from_rank_file(VOCABULARY).encode(as_documents(spark, rows))
+    assert encoded.collect() == [(doc_id, encoding.encode_ordinary(text)) for doc_id, text in rows]
+
+
 def test_a_whole_pre_token_in_the_vocabulary_needs_no_merges(spark):
     tokens = [*BYTES, b"abc", b"aa"]
     encoded = Tokenizer(tokens).encode(as_documents(spark, [(1, "abc\nabcd\naaa")]))
