@@ -34,8 +34,14 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts every repeated string of 200 bytes from the texts, and drops the documents that this empties."""
-    return without_repeats(docs)
+    """Cuts every repeated string of 200 bytes from the texts, and drops the documents that this empties.
+
+    Null and empty texts stay. A column `n_chars` is counted anew, and is null for a null text.
+    """
+    cut = without_repeats(docs)
+    if "n_chars" not in docs.columns:
+        return cut
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,10 +51,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Returns each row's `doc_id`, `token_ids`, their count and a digest of their decoding. Null has no tokens."""
-    tokenizer = Tokenizer.from_rank_file(VOCABULARY)
-    return tokenizer.encode(docs).withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2(tokenizer.decode("token_ids"), 256)}
-    )
+    summary = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    return Tokenizer.from_rank_file(VOCABULARY).round_trip(docs).withColumns(summary).drop("decoded")
 
 
 STAGES = [
