@@ -21,6 +21,20 @@ ROWS = [
     *ODD_ROWS,
 ]
 SURVIVORS = [(1, prose(4, 300)), (3, f"{prose(5, 90)} ("), (4, f") {prose(6, 90)}"), (None, LONG_TEXT)]
+DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def write_tables(folder, **tables) -> str:
+    for name, table in tables.items():
+        table.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def odd_side_tables(spark, tmp_path_factory) -> str:
+    labels = metadata_rows(spark, [(1, 1), (1, 1), (2, None), (None, 0)], "doc_id long, quality int")
+    items = metadata_rows(spark, [(None, ITEM), (None, ITEM), (1, None), (2, "")], "item_id long, text string")
+    return write_tables(tmp_path_factory.mktemp("side-tables"), labels=labels, benchmark=items)
 
 
 @pytest.mark.parametrize("rows, survivors", [(ROWS, SURVIVORS), ([], [])], ids=["odd", "empty"])
@@ -30,8 +44,31 @@ def test_every_stage_takes_effect(spark, tmp_path, rows, survivors):
         "labels": metadata_rows(spark, [(doc_id, 1) for doc_id, _ in rows], "doc_id long, quality int"),
         "benchmark": metadata_rows(spark, [(1, ITEM)] * len(rows), "item_id long, text string"),
     }
-    for name, table in tables.items():
-        table.write.parquet(str(tmp_path / f"{name}.parquet"))
-    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    tokens = corpus_pipeline.run(spark, write_tables(tmp_path, **tables))
     expected = [(doc_id, sha256(text.encode()).hexdigest()) for doc_id, text in survivors]
     assert_same_rows(tokens.where("n_tokens > 0").select("doc_id", "decoded_sha256"), expected)
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_rules", [None, 1, 1, 2]),
+        ("minhash_near_dedup", [None, 1, 2, *dict(ODD_ROWS)]),
+        ("suffix_array_dedup", [None, 2, *dict(ODD_ROWS)]),
+        ("benchmark_decontamination", [None, 1, 1, *dict(ODD_ROWS)]),
+        ("bpe_encoding", [None, 1, 1, 2, *dict(ODD_ROWS)]),
+    ],
+)
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_removed(spark, odd_side_tables, name, kept):
+    texts = [(None, LONG_TEXT), *ROWS[:2], (2, f"{prose(7, 50)} {ITEM}"), *ODD_ROWS]
+    documents = with_clashing_columns(metadata_rows(spark, [(*row, None, None, None) for row in texts], DOCUMENT))
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents, odd_side_tables)
+    assert_same_rows([(row.doc_id,) for row in result.collect()], zip(kept))
+    assert name == "bpe_encoding" or result.dtypes == documents.dtypes
+
+
+def test_the_length_of_a_cut_text_is_counted_anew(spark, odd_side_tables):
+    texts = [(1, f"😀é({PASSAGE}"), (2, f"{PASSAGE})"), (3, "whole")]
+    rows = [*((doc_id, text, "en", "web", len(text)) for doc_id, text in texts), (4, None, "en", "web", 9)]
+    cut = corpus_pipeline.deduplicate_strings(spark, metadata_rows(spark, rows, DOCUMENT), odd_side_tables)
+    assert_same_rows(cut.select("text", "n_chars"), [("😀é(", 3), (")", 1), ("whole", 5), (None, None)])
