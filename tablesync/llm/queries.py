@@ -8,15 +8,19 @@ from tablesync.llm.corpus import read_table, whole_text
 from tablesync.llm.decontamination import flag_contaminated
 from tablesync.llm.licenses import scan_licenses
 from tablesync.llm.minhash import MinHashOptions, find_near_duplicates
+from tablesync.llm.packing import pack_tokens
 from tablesync.llm.passages import remove_recurring_passages
 from tablesync.llm.quality import judge_quality
 from tablesync.llm.sharding import assign_shards, shard_of
 from tablesync.llm.suffix_array import cut_repeats
 from tablesync.llm.toxicity import score_toxicity, train_toxicity
 from tablesync.llm.urls import RULE_COLUMNS, judge_urls
+from tablesync.llm.word_tokens import WordTokenizer
 from tablesync.session import metadata_rows
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 SHARD_COUNT = 40
 
 # Host, path and verdict of the rules for named sites.
@@ -130,3 +134,11 @@ def recurring_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Removes later occurrences of any 20 words, and gives what each document loses and a digest of the rest."""
     cleaned = remove_recurring_passages(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Packs all documents into sequences of 4,096 tokens, and gives each piece's place and a checksum of its ids."""
+    encoded = WordTokenizer.from_file(WORD_VOCABULARY).encode(read_table(spark, folder, "documents"), END_OF_DOCUMENT)
+    return pack_tokens(encoded).select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
