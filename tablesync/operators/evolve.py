@@ -71,13 +71,34 @@ def widen(rows: DataFrame, schema: T.StructType) -> DataFrame:
     widened to in between.
     """
     texts = {
-        field.name: F.regexp_replace(F.col(quote(field.name)).try_cast("string"), r"\.?0+$", "")
+        field.name: F.expr(_as_plain_text(field.name))
         for field in rows.schema
-        if getattr(field.dataType, "scale", 0) and schema[field.name].dataType == T.StringType()
+        if _loses_zeros(field.dataType, schema[field.name].dataType)
     }
     return conform(rows.withColumns(texts) if texts else rows, schema)
 
 
+def widening_sql(written: T.StructType, schema: T.StructType) -> list[str]:
+    """`widen` as a select list, for rows that were written with an earlier schema."""
+
+    def value(field: T.StructField) -> str:
+        is_written = field.name in written.names
+        if is_written and _loses_zeros(written[field.name].dataType, field.dataType):
+            return _as_plain_text(field.name)
+        kind = T.StructType([T.StructField("value", field.dataType)]).toDDL().removeprefix("value ")
+        return f"try_cast({quote(field.name) if is_written else 'NULL'} AS {kind})"
+
+    return [f"{value(field)} AS {quote(field.name)}" for field in schema]
+
+
+def _loses_zeros(written: T.DataType, widened: T.DataType) -> bool:
+    return bool(getattr(written, "scale", 0)) and widened == T.StringType()
+
+
+def _as_plain_text(decimal: str) -> str:
+    return f"regexp_replace(try_cast({quote(decimal)} AS string), '[.]?0+$', '')"
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Unites DataFrames by column name; columns that a part lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

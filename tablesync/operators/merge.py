@@ -10,6 +10,7 @@ from tablesync.functions.expressions import ColumnOrName
 from tablesync.functions.names import spare_name
 from tablesync.functions.sql import quote
 from tablesync.operators.evolve import union_all
+from tablesync.operators.joins import skew_join
 
 REMOVED = "_removed"
 
@@ -64,15 +65,29 @@ def winners(loads: Sequence[DataFrame], rule: MergeRule) -> DataFrame:
     return _ranked_first(rows, rank, rule.keys, [*rule.order, load_no]).drop(load_no)
 
 
-def merge_load(stored: DataFrame, load: DataFrame, rule: MergeRule) -> DataFrame:
-    """Merges the staged `winners` of a load into stored rows. Keys that it doesn't touch keep all their rows.
+def merge_load(stored: DataFrame, load: DataFrame, rule: MergeRule, is_new: str) -> DataFrame:
+    """Merges the `winners` of a load into stored rows that lie anywhere, such as a history with hot keys.
 
-    Stored rows only meet the load's keys, which Spark broadcasts if it has measured them small.
+    Keys that the load doesn't touch keep all their rows. The column `is_new` marks the rows of the others.
     """
     touched = load.select(rule.keys)
     if rule.order:
-        load = winners([stored.join(touched, rule.keys, "left_semi"), load], rule)
-    return stored.join(touched, rule.keys, "left_anti").unionByName(load).selectExpr(*map(quote, stored.columns))
+        load = winners([skew_join(stored, touched, rule.keys, "left_semi"), load], rule)
+    others = skew_join(stored, touched, rule.keys, "left_anti").withColumn(is_new, F.lit(False))
+    return others.unionByName(load.withColumn(is_new, F.lit(True))).selectExpr(*map(quote, [*stored.columns, is_new]))
+
+
+def merge_in_place(rows: DataFrame, rule: MergeRule, is_new: str) -> DataFrame:
+    """Keeps the winners of each key that has a row marked `is_new`, and all rows of the other keys.
+
+    Rows that are partitioned by their keys already are only sorted, each within its own task.
+    """
+    keys = ", ".join(map(quote, rule.keys))
+    window = f"PARTITION BY {keys} ORDER BY {', '.join(f'{quote(name)} DESC' for name in [*rule.order, is_new])}"
+    is_first = f"{'rank' if rule.whole_groups else 'row_number'}() OVER ({window}) = 1"
+    is_touched = f"max({is_new}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    stays = spare_name(rows, "_stays")
+    return rows.selectExpr("*", f"{is_first} OR NOT {is_touched} AS {stays}").where(stays).drop(stays)
 
 
 def without_removed(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small files and folders on whatever file system Spark is configured for."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -14,6 +15,10 @@ class Folder:
         self.path = path.rstrip("/")
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._claimed: set[str] = set()
+        if not re.match(r"/|[\w+.-]+:/", self.path):
+            # Spark's catalog would look for a relative path in its warehouse.
+            self.path = self._files.makeQualified(self._as_path(self.path)).toString()
 
     def has(self, name: str) -> bool:
         """Tells whether the folder holds a file or folder of that name."""
@@ -48,6 +53,19 @@ class Folder:
             stream.close()
         return self._files.rename(draft, self._child(name))
 
+    def claim(self, name: str) -> bool:
+        """Notes that the caller is about to make a new subfolder; returns False if the name is taken."""
+        is_free = not self.has(name)
+        if is_free:
+            self._claimed.add(name)
+        return is_free
+
+    def remove_own(self, name: str) -> bool:
+        """Removes a folder if it, or the one that holds it, was claimed through this object. Tells if it did."""
+        is_own = not self._claimed.isdisjoint([name, name.rpartition("/")[0]])
+        self._claimed.discard(name)
+        return is_own and self._files.delete(self._child(name), True)
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Makes a subfolder with a new random name, and removes that subfolder alone afterwards."""

@@ -2,38 +2,44 @@
 
 Spark cannot merge into Parquet, and a job must not overwrite what it reads. So every write goes to a new
 folder, and a small file, published last, lists the folders that now make up the table together with the
-writing job's own position. Reading is a plain scan of those folders. Nothing is overwritten or deleted.
+writing job's own position. Reading is a plain scan of those folders. Nothing is overwritten.
+
+Appended rows are partitioned by load, so the listing only has to count the loads. Merged rows lie in Spark's
+buckets, so a load is shuffled to them while they stay where they are.
 """
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, replace
-from itertools import groupby
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.errors import ConcurrentWriteError, ConfigurationError, SelectionError
 from tablesync.functions.names import spare_name
-from tablesync.functions.sql import quote
 from tablesync.operators.evolve import conform, evolve_schema, union_all, widen
-from tablesync.operators.merge import MergeRule, merge_load, winners, without_removed
+from tablesync.operators.joins import skew_join
+from tablesync.operators.merge import MergeRule, merge_in_place, merge_load, winners, without_removed
 from tablesync.session import no_rows
 from tablesync.sinks.files import Folder
-from tablesync.sinks.workspace import stage_measured, temporary_workspace
-
-# Spark's JSON defaults would cut times down to milliseconds.
-FILE_FORMATS = {
-    "parquet": {},
-    "json": {
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        "timeZone": "UTC",
-    },
-}
+from tablesync.sinks.parts import (
+    FILE_FORMATS,
+    Bucketing,
+    Layout,
+    Part,
+    by_layout,
+    scan_buckets,
+    scan_paths,
+    write_buckets,
+)
+from tablesync.sinks.workspace import measure, stage
+
+# Spark's own limit is 100,000.
+MAX_BUCKETS = 65_536
 
 
 @dataclass(frozen=True)
@@ -43,72 +49,94 @@ class TableOptions:
     Attributes:
         file_format: `parquet`, or `json` for JSON Lines.
         conflicts_to_text: Turns a column into text, instead of failing, when its type changes with loss.
-        buckets: Merged rows are partitioned by a hash of their key into this many folders, and a merge reads and
-            rewrites only those that its keys fall into. Aim at a few hundred MB each. After a change, the next
-            merge rewrites the whole table once.
+        buckets: Merged rows are spread by their key over at least this many buckets. A merge rewrites only those
+            that its keys fall into, each in one task.
+        bucket_rows: The number of buckets doubles whenever they would hold more rows than this on average. That merge
+            shuffles the whole table, as does the first after `buckets` has changed.
     """
 
     file_format: str = "parquet"
     conflicts_to_text: bool = False
-    buckets: int = 8
+    buckets: int = 4
+    bucket_rows: int = 500_000
 
     def __post_init__(self):
         if self.file_format not in FILE_FORMATS:
             raise ConfigurationError(f"file_format must be one of {list(FILE_FORMATS)}")
-        if self.buckets < 1:
-            raise ConfigurationError("buckets must be at least 1")
+        if not 1 <= self.buckets <= MAX_BUCKETS or self.bucket_rows < 1:
+            raise ConfigurationError(f"buckets must be between 1 and {MAX_BUCKETS}, and bucket_rows at least 1")
 
 
 @dataclass(frozen=True)
-class _Part:
-    """What is left of one write: its folder, or its current bucket folders and the SQL that gave their numbers."""
+class _Reach:
+    """The stored parts as a load finds them: buckets that it `touches` or `spares`, and rows in no such bucket."""
 
-    folders: list[str]
-    file_format: str
-    schema: dict
-    bucket_sql: str | None
+    bucketing: Bucketing
+    touches: list[Part]
+    spares: list[Part]
+    loose: list[Part]
 
 
 class Table:
     """A table with one writer. Each write takes `state`, which is saved atomically with its rows.
 
+    Opened with a `version`, it shows the rows of that time, for as long as their folders are kept.
+
     Attributes:
         schema: All columns that the table's loads had, in their widest types.
         state: What the writing job saved with its loads.
+        parts: The folders that hold the rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, options: TableOptions = TableOptions()):
+    def __init__(
+        self, spark: SparkSession, path: str, options: TableOptions = TableOptions(), version: int | None = None
+    ):
         self.spark = spark
         self.options = options
         self._folder = Folder(spark, path)
-        self.version = self._newest_version()
-        self.schema, self.state, self._parts = StructType(), {}, []
+        self.path = self._folder.path
+        self.version = self._newest_version() if version is None else version
+        self.schema, self.state, self.parts = StructType(), {}, []
         if self.version:
             saved = json.loads(self._folder.read_text(_listing_name(self.version)))
             self.schema, self.state = StructType.fromJson(saved["schema"]), saved["state"]
-            self._parts = [_Part(**part) for part in saved["parts"]]
+            self.parts = list(map(Part.from_json, saved["parts"]))
 
     @property
     def exists(self) -> bool:
         """Whether rows, or an empty load, were ever written."""
         return bool(self.schema.names)
 
+    def at(self, version: int) -> "Table":
+        """The table as it was after an earlier write; before the first, with 0."""
+        return Table(self.spark, self.path, self.options, version)
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """Returns the current rows. With a schema: in these columns, and empty if nothing was written."""
         if not self.exists and schema is None:
-            raise SelectionError(f"No table has been written at {self._folder.path}")
+            raise SelectionError(f"No table has been written at {self.path}")
         if not self.exists:
             return no_rows(self.spark, schema)
-        rows = without_removed(self._scan(self._parts, self.schema))
+        rows = without_removed(self._scan(self.parts, self.schema))
         return rows if schema is None else conform(rows, schema)
 
+    def read_appended(self) -> DataFrame:
+        """The rows that were appended since the last merge."""
+        return self._scan([part for part in self.parts if part.loads], self.schema)
+
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The rows and tombstones of some merge keys, read from their buckets alone. The keys are staged."""
+        """Stages the rows and tombstones of some merge keys, read from their buckets alone. The keys are read twice."""
         if not self.exists:
             return keys.limit(0)
         schema = self.schema_with(keys)
-        wanted, touched, _ = self._locate(keys.distinct(), self._bucket_sql(keys.columns, schema))
-        return self._scan(touched, schema).join(wanted, keys.columns, "left_semi")
+        wanted = widen(keys, schema).select(keys.columns)
+        bucketing = self._bucketing(keys.columns, schema)
+        reach = self._reach(bucketing, measure(wanted, buckets=F.collect_set(bucketing.number()))["buckets"])
+        with self._bucket_scans(reach.touches, schema) as scans:
+            aligned = bucketing.align(wanted.distinct())
+            found = [rows.join(aligned, keys.columns, "left_semi") for rows in scans]
+            found.append(skew_join(self._scan(reach.loose, schema), wanted.distinct(), keys.columns, "left_semi"))
+            return stage(union_all(found), "stored")
 
     def schema_with(self, rows: DataFrame) -> StructType:
         """The schema that the table would have after a load."""
@@ -116,83 +144,152 @@ class Table:
 
     def append(self, rows: DataFrame, state: dict | None = None) -> None:
         """Adds rows, written with their own columns and types."""
-        self._publish(self.schema_with(rows), [*self._parts, self._write(rows)], state)
+        self._publish(self.schema_with(rows), self._with_load(self.parts, rows), state)
 
     def replace(self, rows: DataFrame, state: dict | None = None) -> None:
         """Makes the rows the whole table."""
-        self._publish(rows.schema.toNullable(), [self._write(rows)], state)
+        self._publish(rows.schema.toNullable(), self._with_load([], rows), state)
+
+    def replace_appended(self, rows: DataFrame) -> None:
+        """Puts the rows in the place of `read_appended`."""
+        self._publish(self.schema_with(rows), self._with_load([part for part in self.parts if part.buckets], rows))
 
     def merge(self, rows: DataFrame, rule: MergeRule, state: dict | None = None, reduced: bool = False) -> None:
         """Lets the rows replace or remove the stored rows of their keys.
 
-        `reduced` promises that the rows hold only each key's winner already, which saves a shuffle.
+        Their keys are read once beforehand, so stage rows that are costly or not repeatable. `reduced` promises that
+        they hold only each key's winner already, which saves a shuffle.
         """
         schema = self.schema_with(rows)
-        bucket_sql, untouched = self._bucket_sql(rule.keys, schema), []
-        merged = widen(rows if reduced else winners([rows], rule), schema)
-        with temporary_workspace(self.spark):
-            if self._parts:
-                load, touched, untouched = self._locate(merged, bucket_sql)
-                merged = merge_load(self._scan(touched, schema), load, rule)
+        reach = self._reach_of_merge(widen(rows, schema), rule.keys)
+        load = widen(rows if reduced else winners([rows], rule), schema)
+        is_new = spare_name(load, "_is_new")
+        if reach.loose:
+            load = merge_load(self._scan(reach.loose, schema), load, rule, is_new)
+        else:
+            load = load.withColumn(is_new, F.lit(True))
+        with self._bucket_scans(reach.touches, schema) as scans:
+            merged = reach.bucketing.align(load)
+            if scans:
+                # A union keeps the partitioning that its inputs share. Spark sees that only if the shuffled input
+                # comes first, and never for a single bucket.
+                merged = union_all([merged, *(rows.withColumn(is_new, F.lit(False)) for rows in scans)])
+                merged = merge_in_place(merged if reach.bucketing.count > 1 else merged.coalesce(1), rule, is_new)
             # Tombstones guard against late rows, which can only lose if the rule has an order.
-            written = self._write(merged if rule.order else without_removed(merged), bucket_sql)
-        self._publish(schema, [*untouched, written], state)
+            written = self._write_buckets((merged if rule.order else without_removed(merged)).drop(is_new), reach)
+        self._publish(schema, [*reach.spares, written], state)
 
     def save_state(self, state: dict) -> None:
         """Saves state without touching the rows."""
-        self._publish(self.schema, self._parts, state)
+        self._publish(self.schema, self.parts, state)
+
+    def is_whole(self) -> bool:
+        """Whether all folders of this version are still there."""
+        return all(self._folder.has(part.subfolder(number)) for part in self.parts for number in part.numbers)
+
+    def restore(self, version: int) -> None:
+        """Makes the rows, columns and state of an earlier version the current ones again. No rows are copied."""
+        earlier = self.at(version)
+        if (earlier.schema, earlier.parts, earlier.state) == (self.schema, self.parts, self.state):
+            return
+        if not earlier.is_whole():
+            raise SelectionError(f"Version {version} of {self.path} has lost some of its folders")
+        self._commit(earlier.schema, earlier.parts, earlier.state)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced rows and stopped loads. They can go once no running job reads them."""
-        used = {folder for part in self._parts for folder in part.folders}
+        used = {part.subfolder(number) for part in self.parts for number in part.numbers}
+        # A running job may be writing the next load into the newest part of each layout.
+        used |= {alike[-1].subfolder(alike[-1].loads) for alike in by_layout(self.parts) if alike[-1].loads}
         finished = (f"data/{name}" for name in self._folder.names_in("data") if int(name.split("-")[0]) <= self.version)
-        folders = (folder for write in finished for folder in self._bucket_folders(write) or [write])
-        return [f"{self._folder.path}/{folder}" for folder in folders if folder not in used]
-
-    def _bucket_sql(self, keys: Sequence[str], schema: StructType) -> str:
-        """It names the keys' types, since a key that is widened hashes anew."""
-        typed = ", ".join(f"cast({quote(key)} AS {schema[key].dataType.simpleString()})" for key in keys)
-        return f"pmod(xxhash64({typed}), {self.options.buckets})"
-
-    def _locate(self, rows: DataFrame, bucket_sql: str) -> tuple[DataFrame, list[_Part], list[_Part]]:
-        """Stages rows, so that Spark knows their size, and tells the parts that may hold their keys from the rest."""
-        staged, found = stage_measured(rows, "load", buckets=F.collect_set(F.expr(bucket_sql)))
-        wanted, touched, untouched = set(map(str, found["buckets"])), [], []
-        for part in self._parts:
-            bucketed = part.folders if part.bucket_sql == bucket_sql else []
-            spared = {folder for folder in bucketed if folder.rpartition("=")[2] not in wanted}
-            touched.append(replace(part, folders=sorted({*part.folders} - spared)))
-            untouched.append(replace(part, folders=sorted(spared)))
-        return staged, touched, untouched
-
-    def _scan(self, parts: list[_Part], schema: StructType) -> DataFrame:
-        scans = []
-        for (file_format, written), alike in groupby(parts, key=lambda part: (part.file_format, part.schema)):
-            if folders := [f"{self._folder.path}/{folder}" for part in alike for folder in part.folders]:
-                reader = self.spark.read.schema(StructType.fromJson(written)).options(**FILE_FORMATS[file_format])
-                scans.append(widen(reader.load(folders, file_format), schema))
+        folders = (folder for write in finished for folder in self._subfolders(write) or [write])
+        return [f"{self.path}/{folder}" for folder in folders if folder not in used]
+
+    def purge(self) -> list[str]:
+        """Removes the `unused_folders` that this very object wrote. Returns the others, and leaves them in place."""
+        return [path for path in self.unused_folders() if not self._folder.remove_own(path[len(self.path) + 1 :])]
+
+    def _bucketing(self, keys: Sequence[str], schema: StructType) -> Bucketing:
+        """The stored number of buckets stays if it has grown out of the configured one."""
+        counts = {part.layout.bucketing.count for part in self.parts if part.buckets}
+        doubled = {self.options.buckets << times for times in range(MAX_BUCKETS.bit_length())}
+        types = [schema[key].dataType.simpleString() for key in keys]
+        return Bucketing(list(keys), types, max(counts & doubled, default=self.options.buckets))
+
+    def _reach_of_merge(self, rows: DataFrame, keys: Sequence[str]) -> _Reach:
+        """A merge also moves all loose rows into their buckets, and doubles those as often as the table needs."""
+        bucketing = self._bucketing(keys, rows.schema)
+        moving = rows.select(*keys)
+        if loose := self._reach(bucketing, []).loose:
+            moving = moving.union(self._scan(loose, rows.schema).select(*keys))
+        found = measure(moving, row_count=F.count("*"), buckets=F.collect_set(bucketing.number()))
+        row_count = found["row_count"] + sum(part.row_count for part in self.parts if part not in loose)
+        while bucketing.count * self.options.bucket_rows < row_count and bucketing.count * 2 <= MAX_BUCKETS:
+            bucketing = replace(bucketing, count=bucketing.count * 2)
+        return self._reach(bucketing, found["buckets"])
+
+    def _reach(self, bucketing: Bucketing, buckets: list[int]) -> _Reach:
+        wanted, aligned = set(buckets), [part for part in self.parts if part.layout.bucketing == bucketing]
+        return _Reach(
+            bucketing,
+            touches=[part.only(wanted.intersection(part.buckets)) for part in aligned],
+            spares=[part.only(set(part.buckets) - wanted) for part in aligned],
+            loose=[part for part in self.parts if part.layout.bucketing != bucketing],
+        )
+
+    def _scan(self, parts: list[Part], schema: StructType) -> DataFrame:
+        scans = [widen(rows, schema) for alike in by_layout(parts) for rows in scan_paths(self.spark, self.path, alike)]
         return union_all(scans or [no_rows(self.spark, schema)])
 
-    def _write(self, rows: DataFrame, bucket_sql: str | None = None) -> _Part:
-        name, file_format = f"data/{self.version + 1:08d}-{uuid4().hex[:12]}", self.options.file_format
-        writer = rows.write
-        if bucket_sql:
-            # Adaptive execution joins small buckets into one task and splits large ones over many.
-            bucket = spare_name(rows, "bucket")
-            writer = rows.withColumn(bucket, F.expr(bucket_sql)).hint("rebalance", bucket).write.partitionBy(bucket)
-        writer.options(**FILE_FORMATS[file_format]).save(f"{self._folder.path}/{name}", file_format)
-        folders = self._bucket_folders(name) if bucket_sql else [name]
-        return _Part(folders, file_format, rows.schema.toNullable().jsonValue(), bucket_sql)
-
-    def _bucket_folders(self, write: str) -> list[str]:
+    @contextmanager
+    def _bucket_scans(self, parts: list[Part], schema: StructType) -> Iterator[list[DataFrame]]:
+        with ExitStack() as names:
+            scans = (names.enter_context(scan_buckets(self.spark, self.path, alike)) for alike in by_layout(parts))
+            yield [widen(rows, schema) for rows in scans]
+
+    def _new_part(self, rows: DataFrame, partition: str, bucketing: Bucketing | None = None) -> Part:
+        columns = rows.schema.toNullable().jsonValue()
+        layout = Layout(self.options.file_format, columns, spare_name(rows, partition), bucketing)
+        return Part(f"data/{self.version + 1:08d}-{uuid4().hex[:12]}", layout)
+
+    def _with_load(self, parts: list[Part], rows: DataFrame) -> list[Part]:
+        """Writes rows as the next partition of the part with their layout, unless a stopped load has taken it."""
+        part = self._new_part(rows, "load")
+        newest = next((known for known in reversed(parts) if known.layout == part.layout), None)
+        if newest and self._folder.claim(claimed := newest.subfolder(newest.loads)):
+            part = newest
+        else:
+            self._folder.claim(claimed := part.folder)
+        written = Observation()
+        writer = rows.observe(written, F.count("*").alias("row_count")).write.options(**part.layout.options)
+        writer.save(f"{self.path}/{part.subfolder(part.loads)}", part.layout.file_format)
+        if not written.get["row_count"]:
+            self._folder.remove_own(claimed)
+            return parts
+        grown = replace(part, loads=part.loads + 1, row_count=part.row_count + written.get["row_count"])
+        return [*(other for other in parts if other is not part), grown]
+
+    def _write_buckets(self, aligned: DataFrame, reach: _Reach) -> Part:
+        part, written = self._new_part(aligned, "bucket", reach.bucketing), Observation()
+        self._folder.claim(part.folder)
+        counted = aligned.observe(written, F.count("*").alias("row_count"))
+        write_buckets(counted, f"{self.path}/{part.folder}", part.layout)
+        buckets = {int(folder.rpartition("=")[2]) for folder in self._subfolders(part.folder)}
+        if any(buckets.intersection(spared.buckets) for spared in reach.spares):
+            raise ConcurrentWriteError(f"The load for {self.path} had other keys when it was read again")
+        return replace(part, buckets=sorted(buckets), row_count=written.get["row_count"] if buckets else 0)
+
+    def _subfolders(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._folder.names_in(write) if "=" in name]
 
-    def _publish(self, schema: StructType, parts: list[_Part], state: dict | None) -> None:
-        parts, state = [part for part in parts if part.folders], {**self.state, **(state or {})}
+    def _publish(self, schema: StructType, parts: list[Part], state: dict | None = None) -> None:
+        self._commit(schema, [part for part in parts if part.numbers], {**self.state, **(state or {})})
+
+    def _commit(self, schema: StructType, parts: list[Part], state: dict) -> None:
         listing = {"schema": schema.jsonValue(), "state": state, "parts": list(map(asdict, parts))}
         if not self._folder.publish_text(_listing_name(self.version + 1), json.dumps(listing)):
-            raise ConcurrentWriteError(f"{self._folder.path} has changed since version {self.version}")
-        self.version, self.schema, self.state, self._parts = self.version + 1, schema, state, parts
+            raise ConcurrentWriteError(f"{self.path} has changed since version {self.version}")
+        self.version, self.schema, self.state, self.parts = self.version + 1, schema, state, parts
 
     def _newest_version(self) -> int:
         """Listings are numbered without gaps, so a few probes find the last one."""

@@ -44,10 +44,9 @@ def stream_replica(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         replica, sums = Table(spark, f"{destination}/replica"), Table(spark, f"{destination}/totals")
-        transitions = _transitions(batch, replica, columns)
+        transitions = stage(_transitions(batch, replica, columns), "transitions")
         # The totals go first: once the replica has the batch, the rows before it are gone.
         if totals and not has_batch(sums, batch_id):
-            transitions = stage(transitions, "transitions")
             updated = _updated_totals(sums, transitions, totals)
             sums.merge(updated, MergeRule(["_group"]), {"batch_id": batch_id}, reduced=True)
         replica.merge(transitions.select(*columns.keys, "after.*"), MergeRule(columns.keys), reduced=True)

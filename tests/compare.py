@@ -1,13 +1,15 @@
 """Comparing results as multisets of rows, and looking at their plans."""
 
 from collections import Counter
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def tuples(rows) -> list[tuple]:
@@ -30,6 +32,21 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_read_and_shuffled(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
+    """What the jobs of some work read and what they shuffle, by the task metrics in the session's own status store."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def run_duckdb(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):

@@ -7,7 +7,7 @@ import pytest
 from tablesync.operators.merge import MergeRule, latest, without_copies
 from tablesync.queries import all_queries
 from tablesync.sinks.table import Table, TableOptions
-from tests.compare import plan_of
+from tests.compare import plan_of, rows_read_and_shuffled
 
 
 @pytest.fixture
@@ -38,6 +38,20 @@ def test_a_merge_rewrites_only_its_buckets_and_a_read_is_a_scan(spark, tmp_path)
     assert table.read().count() == 1_000
 
 
+@pytest.mark.parametrize(("buckets", "keys"), [(4, 100), (8, 50_000), (1, 100)])
+def test_a_merge_shuffles_only_its_load_and_reads_stored_rows_once(spark, tmp_path, buckets, keys):
+    session, stored, rule = spark.newSession(), 1_000_000 if buckets == 4 else 200_000, MergeRule(["id"], ["lsn"])
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = Table(session, str(tmp_path), TableOptions(buckets=buckets))
+    table.merge(session.range(stored).selectExpr("id", "0 AS lsn"), rule)
+    load = session.range(keys).selectExpr("id * 3 AS id", "1L AS lsn", "'new' AS note")
+    read, shuffled = rows_read_and_shuffled(session, lambda: table.merge(load, rule))
+    assert keys <= shuffled <= 2 * keys and stored <= read <= stored + 2 * keys
+    assert table.read().selectExpr("count(*)", "count(note)").first() == (stored, keys)
+    assert rows_read_and_shuffled(session, lambda: table.rows_of(load.select("id")))[1] <= 2 * keys
+    assert not session.catalog.listTables()
+
+
 def test_filters_and_projections_reach_the_scan(query_plan):
     assert "EqualTo(table_name,invoices)" in query_plan("snapshot_scan")
     assert "In(feed, [commits,pull_requests,workflow_runs])" in query_plan("incremental_lookback")

@@ -23,7 +23,7 @@ from tests.compare import assert_same_rows, run_duckdb, tuples
 
 
 @pytest.mark.parametrize("order", [["lsn"], []], ids=["highest-wins", "later-load-wins"])
-@pytest.mark.parametrize("bucket_counts", [[1] * 6, [16] * 6, [4, 4, 7, 7, 2, 2]], ids=["one", "many", "changing"])
+@pytest.mark.parametrize("bucket_counts", [[1] * 6, [16] * 6, [8, 8, 7, 7, 2, 2]], ids=["one", "many", "changing"])
 def test_any_number_of_buckets_gives_the_same_rows(spark, tmp_path, bucket_counts, order):
     chance, winners = random.Random(1), {}
     positions = iter(chance.sample(range(1000), 1000))
@@ -36,6 +36,49 @@ def test_any_number_of_buckets_gives_the_same_rows(spark, tmp_path, bucket_count
     assert_same_rows(Table(spark, str(tmp_path)).read(), expected)
 
 
+def test_buckets_double_as_a_table_grows(spark, tmp_path):
+    table, counts = Table(spark, str(tmp_path), TableOptions(bucket_rows=100)), []
+    for first, end in [(0, 150), (140, 180), (0, 500), (499, 501)]:
+        table.merge(spark.range(first, end), MergeRule(["id"]))
+        counts.append(table.parts[-1].layout.bucketing.count)
+    assert counts == [2, 2, 8, 8]
+    assert_same_rows(table.read(), zip(range(501)))
+
+
+def test_many_appends_leave_a_listing_of_constant_size(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for number in range(200):
+        table.append(spark.range(number, number + (number % 4 > 0), numPartitions=1))
+    first, last = (len((tmp_path / f"_versions/{version:08d}.json").read_text()) for version in (2, 200))
+    assert last == first + len("150") * 2 - len("1") * 2
+    assert len(list(tmp_path.glob("data/*/*"))) == 150
+    assert_same_rows(table.read(), [(number,) for number in range(200) if number % 4])
+
+
+def test_a_stopped_append_stays_unseen(spark, tmp_path, stopped_at):
+    Table(spark, str(tmp_path)).append(spark.range(1))
+    with stopped_at(tmp_path.name):
+        Table(spark, str(tmp_path)).append(spark.range(10, 20))
+    table = Table(spark, str(tmp_path))
+    assert_same_rows(table.read(), [(0,)])
+    for rows in (spark.range(0), spark.range(1, 2), spark.range(2, 3)):
+        table.append(rows)
+    assert_same_rows(table.read(), [(0,), (1,), (2,)])
+    assert (len(table.parts), len(table.unused_folders())) == (2, 1)
+
+
+def test_an_earlier_version_is_restored_without_copying_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(2), {"load": 1})
+    files = table.read().inputFiles()
+    table.merge(spark.range(1, 4).selectExpr("id", "'new' AS note"), MergeRule(["id"]), {"load": 2, "more": True})
+    table.restore(1)
+    assert (table.read().columns, table.state, set(table.read().inputFiles())) == (["id"], {"load": 1}, set(files))
+    assert table.purge() == []
+    with pytest.raises(SelectionError, match="lost"):
+        table.restore(2)
+
+
 def test_a_widened_key_still_finds_its_row(spark, tmp_path):
     table = Table(spark, str(tmp_path), TableOptions(buckets=64))
     table.merge(spark.range(3).selectExpr("int(id) AS id", "'old' AS bucket"), MergeRule(["id"]))
