@@ -61,12 +61,13 @@ def pull_github(
     lookback_days: int = 1,
     base_url: str = GITHUB_URL,
     table_options: TableOptions = TableOptions(),
+    dataset: str | None = None,
 ) -> FeedTables:
     """Runs one sync of an organisation: fetches what is new, lands the responses and loads them."""
     window = {"start_date": start_date, "lookback_days": lookback_days}
     fetch_sync = partial(fetch_github, org, client, base_url=base_url, **window)
     pages = _land_next_sync(FeedTables(spark, destination, GITHUB), fetch_sync)
-    return sync_github(pages, destination, table_options=table_options, **window)
+    return sync_github(pages, destination, table_options=table_options, dataset=dataset, **window)
 
 
 def pull_jira(
@@ -78,11 +79,12 @@ def pull_jira(
     start_date: str = EPOCH,
     zone: str = "UTC",
     table_options: TableOptions = TableOptions(),
+    dataset: str | None = None,
 ) -> FeedTables:
     """Runs one sync of a Jira site: fetches what is new, lands the responses and loads them."""
     fetch_sync = partial(fetch_jira, subdomain, client, start_date=start_date, zone=zone)
     pages = _land_next_sync(FeedTables(spark, destination, JIRA), fetch_sync)
-    return sync_jira(pages, destination, start_date=start_date, table_options=table_options)
+    return sync_jira(pages, destination, start_date=start_date, table_options=table_options, dataset=dataset)
 
 
 def _land_next_sync(tables: FeedTables, fetch_sync: Callable[[DataFrame, int], DataFrame]) -> DataFrame:

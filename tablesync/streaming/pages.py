@@ -32,5 +32,6 @@ def stream_pages(pages: DataFrame, tables: FeedTables, every: str | None = None)
                 errors.append(bad, {"batch_id": batch_id})
 
         run_together(tables.spark, [load_records, keep_bad_responses])
+        tables.publish()
 
     return start_batches(pages, f"{tables.destination}/checkpoint", handle, every)
