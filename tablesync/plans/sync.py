@@ -15,6 +15,7 @@ from tablesync.operators.evolve import union_all
 from tablesync.operators.joins import skew_join
 from tablesync.operators.merge import REMOVED, MergeRule
 from tablesync.plans.feed_tables import FeedTables
+from tablesync.plans.undo import RestorePoints
 from tablesync.session import run_together
 from tablesync.sinks.table import Table, TableOptions
 from tablesync.sinks.workspace import stage, stage_measured, temporary_workspace
@@ -34,6 +35,7 @@ def sync_github(
     lookback_days: int = 1,
     feeds: Sequence[str] | None = None,
     table_options: TableOptions = TableOptions(),
+    dataset: str | None = None,
 ) -> FeedTables:
     """Loads repositories, commits, workflow runs, their jobs and pull requests.
 
@@ -46,10 +48,11 @@ def sync_github(
         lookback_days: How far before each cursor to start, so that records that show up late are caught.
         feeds: The names of the feeds to write; all by default.
         table_options: How their tables are written.
+        dataset: A database of Spark's catalog in which the tables are published after the run.
     """
     written = GITHUB.only(*feeds) if feeds else GITHUB
     needed = [name for feed in written.feeds for name in (feed.parent, feed.name) if name]
-    tables = FeedTables(pages.sparkSession, destination, written, table_options)
+    tables = FeedTables(pages.sparkSession, destination, written, table_options, dataset=dataset)
     sync(pages, GITHUB.only(*needed), tables, CursorRule(start_date, lookback_days))
     return tables
 
@@ -61,12 +64,15 @@ def sync_jira(
     start_date: str = EPOCH,
     feeds: Sequence[str] | None = None,
     table_options: TableOptions = TableOptions(),
+    dataset: str | None = None,
 ) -> FeedTables:
     """Loads issues, their changelogs and three lookup tables; the arguments are those of `sync_github`.
 
-    There is one cursor, which the API reads to the minute. A sync with any failed fetch changes nothing.
+    There is one cursor, which the API reads to the minute. A sync with any failed fetch changes nothing, also if
+    an earlier run has loaded the responses that landed before the failure; see `tablesync.plans.undo`.
     """
-    tables = FeedTables(pages.sparkSession, destination, JIRA.only(*feeds) if feeds else JIRA, table_options)
+    written = JIRA.only(*feeds) if feeds else JIRA
+    tables = FeedTables(pages.sparkSession, destination, written, table_options, dataset=dataset)
     absent = {name: null_of("string") for name in JIRA.context if name not in pages.columns}
     sync(pages.withColumns(absent), JIRA, tables, CursorRule(start_date, resolution=MINUTE))
     return tables
@@ -90,9 +96,17 @@ def sync(pages: DataFrame, api: Api, tables: FeedTables, rule: CursorRule) -> No
     cursors that stood before it, so a feed that is added later and a sync that was half landed are completed.
     That table is saved last, and every write can be repeated, so a stopped run is simply run again.
     """
+    _load_new_responses(pages, api, tables, rule)
+    tables.publish()
+
+
+def _load_new_responses(pages: DataFrame, api: Api, tables: FeedTables, rule: CursorRule) -> None:
     progress, sync_no = tables.own_table("loaded_syncs"), F.col("sync_no")
+    points = RestorePoints(tables, progress) if api.all_or_nothing else None
+    if points:
+        points.return_to_last()
     landed = _response_counts(pages, api, tables.api)
-    loaded, is_due = progress.read(landed.schema), F.lit(True)
+    loaded, first, is_due = progress.read(landed.schema), None, F.lit(True)
     if progress.exists:
         compared = landed.join(loaded.withColumnRenamed("responses", "loaded"), _FEED_SYNC, "left")
         (first,) = compared.where("responses > zeroifnull(loaded)").agg(F.min(sync_no)).first()
@@ -109,6 +123,11 @@ def sync(pages: DataFrame, api: Api, tables: FeedTables, rule: CursorRule) -> No
 
         steps = _cursor_steps(tables)
         timeline, replaced = _stage_timeline(rows, steps.where(~is_due).drop("sync_no"), api, tables, rule)
+        is_reloading = progress.exists and first <= progress.state["last_sync"]
+        if points and is_reloading and (spoiled := points.first_spoiled(timeline)) is not None:
+            points.return_to_before(spoiled, landed)
+            _load_new_responses(pages, api, tables, rule)
+            return
 
         def load_records() -> None:
             taken = _taken(rows, _due(rows, timeline, api, rule), tables.api, replaced)
@@ -116,12 +135,14 @@ def sync(pages: DataFrame, api: Api, tables: FeedTables, rule: CursorRule) -> No
 
         totals = landed.where(is_due).union(loaded).groupBy(_FEED_SYNC).agg(F.max("responses").alias("responses"))
         write_errors = partial(_write_errors, rows, timeline, api, tables.own_table("errors"))
-        totals, *_ = run_together(tables.spark, [partial(stage, totals, "totals"), load_records, write_errors])
+        notes = [partial(points.note_outcomes, timeline, first)] if points else []
+        totals, *_ = run_together(tables.spark, [partial(stage, totals, "totals"), load_records, write_errors, *notes])
 
         advanced = timeline.where("sync_no IS NOT NULL AND NOT next_cursor <=> cursor")
         new_steps = advanced.withColumn("cursor", F.col("next_cursor")).select(steps.columns)
         tables.own_table("cursors").replace(steps.where(~(api.has() & is_due & (sync_no <= last))).union(new_steps))
-        progress.replace(totals, {"last_sync": max(last, progress.state.get("last_sync", last))})
+        reached = {"last_sync": max(last, progress.state.get("last_sync", last))}
+        progress.replace(totals, reached | (points.versions() if points else {}))
         logger.info("Loaded %s up to sync %d", tables.destination, last)
 
 
@@ -199,4 +220,5 @@ def _write_errors(rows: DataFrame, timeline: DataFrame, api: Api, errors: Table)
         truncated = answers.where("truncated IS NOT NULL")
         noted = union_all([noted, truncated.selectExpr(*source, "'truncated' AS problem", "truncated AS record")])
     cleared = timeline.select(*_FEED_SYNC, F.lit(True).alias(REMOVED)).dropna().distinct()
-    errors.merge(union_all([failed, noted.distinct(), cleared]), MergeRule(_FEED_SYNC, whole_groups=True), reduced=True)
+    found = stage(union_all([failed, noted.distinct(), cleared]), "errors")
+    errors.merge(found, MergeRule(_FEED_SYNC, whole_groups=True), reduced=True)
