@@ -41,11 +41,6 @@ def binlog_position(log_file: Column, offset: Column) -> Column:
     return F.shiftleft(file_number, _LOW_BITS) + offset
 
 
-def binlog_file_number(position: int) -> int:
-    """The number of the file in which a packed position lies."""
-    return position >> _LOW_BITS
-
-
 def in_range(position: Column, after: int | None, until: int | None) -> Column:
     """Tests for (`after`, `until`], so that adjoining ranges neither share nor lose a position."""
     is_after = F.lit(True) if after is None else position > after

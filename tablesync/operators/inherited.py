@@ -3,6 +3,9 @@
 A row need not have been given its own values. In a history, `_unchanged` names the columns that it left out,
 and `_moved_from` the old key if it is a key change. In a replica, `_given_at` has the position at which each
 such column got the value that the row shows. So the last given value wins however the log is cut into runs.
+
+A merge replaces all rows of the keys that it touches, on which other keys may still depend. So the appended key
+changes are settled first.
 """
 
 from collections.abc import Mapping
@@ -32,8 +35,32 @@ def with_last_given(load: DataFrame, stored: DataFrame, names: Names) -> DataFra
     return _last_rows(union_all([stored, load]), names)
 
 
-def brought_over(history: DataFrame, names: Names) -> DataFrame:
-    """The values that the appended key changes of a table left out, as rows that give nothing else."""
+def pending_moves(rows: DataFrame) -> DataFrame:
+    """The appended key changes whose left-out values still lie under the old key, `_moved_from`."""
+    return rows.where("_moved_from IS NOT NULL")
+
+
+def with_moves_settled(appended: DataFrame, history: DataFrame, names: Names) -> DataFrame:
+    """Writes into each of the `pending_moves` the values that it left out, so that it needs its old key no more.
+
+    `history` has all stored rows of the old and the new keys of those moves.
+    """
+    place, is_move = ["_row_key", "_lsn", "_seq"], "_moved_from IS NOT NULL"
+    values = (f"any_value(if(_holder = {literal(name)}, {quote(names[name])}, NULL), true)" for name in names)
+    inherited = _brought_over(history, names).groupBy(place).agg(F.expr(f"struct({', '.join(values)}) AS _stored"))
+
+    def settled(number: int, name: str) -> Column:
+        was_left_out = f"{is_move} AND array_contains(_unchanged, {literal(name)})"
+        return F.expr(f"if({was_left_out}, _stored.col{number}, {quote(names[name])})")
+
+    filled = {names[name]: settled(number, name) for number, name in enumerate(names, 1)}
+    cleared = {name: F.expr(f"if({is_move}, NULL, {name})") for name in ("_unchanged", "_moved_from")}
+    joined = appended.join(stage(inherited, "inherited"), place, "left")
+    return joined.withColumns(filled | cleared).select(*map(quote, appended.columns))
+
+
+def _brought_over(history: DataFrame, names: Names) -> DataFrame:
+    """For each key change and each column that it left out, named in `_holder`, the row that last gave its value."""
     cells = history.selectExpr(
         "'' AS schema_name",
         "'' AS table_name",
@@ -53,7 +80,7 @@ def brought_over(history: DataFrame, names: Names) -> DataFrame:
         "if(array_contains(_unchanged, column_name), array(0), array()) AS unchanged",
     )
     traced = trace_unchanged(stage(cells, "history"), only_moves=True).selectExpr(
-        "row_key AS _row_key", "cell_text AS _row_id", "map(column_name, struct(lsn, seq)) AS _given_at"
+        "row_key AS _row_key", "lsn AS _lsn", "seq AS _seq", "column_name AS _holder", "cell_text AS _row_id"
     )
     values = history.selectExpr("_row_id", *map(quote, names.values()))
     return skew_join(traced, values, ["_row_id"], "left").drop("_row_id")

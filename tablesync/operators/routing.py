@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -55,21 +56,31 @@ class TableChanges:
         return F.try_element_at(constant(names, "map<string, array<string>>"), "layout_id")
 
 
+class Place(NamedTuple):
+    """A position, and the epoch in which it counts. Only a log that has started again has more than epoch 0."""
+
+    epoch: int
+    lsn: int
+
+
 @dataclass(frozen=True)
 class ChangeBatch:
-    """Routed change rows, all together and by table, and the positions that they span."""
+    """Routed change rows, all together and by table, the range of their positions, and their first and last place."""
 
     rows: DataFrame
     tables: list[TableChanges]
     first_lsn: int | None
     last_lsn: int | None
+    first: Place | None
+    last: Place | None
 
 
 def split_by_table(routed: DataFrame, layouts: LogLayouts) -> ChangeBatch:
     """Lists the tables among routed change rows, given the layouts of their log."""
+    epoch = F.col("epoch") if "epoch" in routed.columns else F.lit(0).alias("epoch")
     summary = collect_metadata(
         routed.withColumn("slot", F.explode_outer("unchanged"))
-        .groupBy(ROUTE, *TABLE_ID, "layout_id", "slot", "moved")
+        .groupBy(ROUTE, *TABLE_ID, "layout_id", "slot", "moved", epoch)
         .agg(F.min("lsn").alias("first_lsn"), F.max("lsn").alias("last_lsn")),
         "columns of table layouts",
     )
@@ -79,7 +90,9 @@ def split_by_table(routed: DataFrame, layouts: LogLayouts) -> ChangeBatch:
     tables = [_describe(routed.where(F.col(ROUTE) == name), own, layouts) for name, own in by_route.items()]
     first_lsn = min((entry.first_lsn for entry in summary), default=None)
     last_lsn = max((entry.last_lsn for entry in summary), default=None)
-    return ChangeBatch(routed, tables, first_lsn, last_lsn)
+    first = min((Place(entry.epoch, entry.first_lsn) for entry in summary), default=None)
+    last = max((Place(entry.epoch, entry.last_lsn) for entry in summary), default=None)
+    return ChangeBatch(routed, tables, first_lsn, last_lsn, first, last)
 
 
 def _describe(rows: DataFrame, summary: list[Row], layouts: LogLayouts) -> TableChanges:

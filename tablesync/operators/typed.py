@@ -23,7 +23,7 @@ _LAYOUT_NO = "_layout_no"
 
 # The columns that loads keep beside a table's own. A source column of such a name gets a second spelling.
 SYSTEM_COLUMNS = """
-    _row_key _op _lsn _seq _deleted_ts _load_id _row_id _gtid _removed
+    _row_key _op _lsn _seq _deleted_ts _load_id _row_id _gtid _epoch _server_uuid _removed
     _unchanged _moved _moved_from _given_at _earlier_keys _holder _stored
 """.split()
 

@@ -7,16 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.errors import ConfigurationError
 from tablesync.functions.expressions import MIN_LONG
 from tablesync.functions.positions import in_range, parse_binlog_position
 from tablesync.operators.changes import change_rows
 from tablesync.operators.joins import skew_join
-from tablesync.operators.routing import ChangeBatch, route, split_by_table
+from tablesync.operators.routing import ChangeBatch, Place, route, split_by_table
 from tablesync.plans.replicas import Replicas, Replication
 from tablesync.session import run_together
 from tablesync.sinks.table import Table
 from tablesync.sinks.workspace import temporary_workspace
-from tablesync.sources import binlog, gtid
+from tablesync.sources import binlog, epochs, gtid
 from tablesync.sources.dialects import MySql
 from tablesync.sources.snapshot import Snapshot, position_before
 
@@ -49,8 +50,8 @@ def replicate_mysql(
         start: The position before the snapshot, such as `binlog.000003:157`. Without it and the executed
             set, a running database is asked for both.
         start_gtid_set: The executed set before the snapshot. With it the job resumes by transaction ids,
-            which stay valid across a failover, and not by file and offset. Changes are still ordered by
-            position, so the run fails if a new server's log starts again below the old one's.
+            which stay valid across a failover, and not by file and offset. If a new server's log starts again
+            below the old one's, its changes still win; see `tablesync.sources.epochs`.
         end: The last position to load in this run.
         capture_zone: The time zone in which TIMESTAMP cells were written as text.
     """
@@ -64,6 +65,7 @@ def replicate_mysql(
             load_batch(replicas, extracted.batch, f"log-{extracted.point.lsn}")
             extracted.point.save(progress, extracted.executed)
             logger.info("Loaded %s up to %s", config.schema, extracted.point.position)
+    replicas.publish()
     return replicas
 
 
@@ -73,6 +75,8 @@ def record_start(
     """Saves where the log stood before the snapshot, unless an earlier run did, and returns the position table."""
     progress = replicas.own_table("position")
     if not progress.state:
+        if replicas.own_table("executed_transactions").exists:
+            raise ConfigurationError(f"{replicas.folder} was loaded from a log that names its servers; reset it first")
         if start is None and start_gtid_set is None and replicas.awaits_first_snapshot():
             start, start_gtid_set = position_before(snapshot)
         initial = ResumePoint(start, by_gtid=start_gtid_set is not None)
@@ -88,13 +92,15 @@ class ResumePoint:
         position: The last event loaded, as `file:offset`.
         by_gtid: Whether the job resumes by its executed set, which the position table then holds as rows.
         last_gtid: The transaction in which the last run ended, perhaps before all its events had landed.
-        servers: The last position and event time loaded from each server; see `gtid.check_failover`.
+        servers: The epoch of each server, and the span of its events; see `epochs.Server`.
+        epoch: The epoch in which `position` lies.
     """
 
     position: str | None = None
     by_gtid: bool = False
     last_gtid: str | None = None
     servers: dict[str, list[int]] = field(default_factory=dict)
+    epoch: int = 0
 
     def __post_init__(self):
         parse_binlog_position(self.position)
@@ -122,20 +128,27 @@ class _Extract:
 def _extract(replicas: Replicas, log: DataFrame, progress: Table) -> _Extract | None:
     """Stages the events after the saved point, if there are any."""
     saved = ResumePoint(**progress.state)
-    is_later = in_range(F.col("lsn"), saved.lsn, None)
+    is_later, place = in_range(F.col("lsn"), saved.lsn, None), F.col("lsn")
     pending = log.where(is_later)
     if saved.by_gtid:
+        identified = gtid.with_gtid(log)
+        unknown = gtid.not_executed(identified, progress.read())
+        servers = epochs.with_new_servers({uuid: epochs.Server(*own) for uuid, own in saved.servers.items()}, unknown)
+        epoch = epochs.epoch_of(servers)
+        is_later = (F.col("epoch") > saved.epoch) | ((F.col("epoch") == saved.epoch) & is_later)
+        place = F.struct("epoch", "lsn")
+        saved = replace(saved, servers=servers, epoch=max((server.epoch for server in servers.values()), default=0))
         # Unknown transactions are new wherever they lie. Anonymous events, and the rest of the transaction
         # in which the last run ended, can only go by position.
-        unknown = gtid.not_executed(gtid.with_gtid(log), progress.read())
-        new = unknown.where(F.isnotnull("txn_no") | is_later)
-        pending = new.select(log.columns).unionByName(pending.where(F.col("gtid") == saved.last_gtid))
+        new = unknown.withColumn("epoch", epoch).where(F.isnotnull("txn_no") | is_later)
+        rest = identified.withColumn("epoch", epoch).where(is_later & (F.col("gtid") == saved.last_gtid))
+        pending = new.unionByName(rest)
 
     span = pending.agg(
         F.min("log_file").alias("first_file"),
         F.max("log_file").alias("last_file"),
-        F.max_by(F.concat_ws(":", "log_file", "log_pos"), F.when(is_later, F.col("lsn"))).alias("position"),
-        F.max_by("gtid", F.when(is_later & F.isnotnull("gtid"), F.col("lsn"))).alias("last_gtid"),
+        F.max_by(F.concat_ws(":", "log_file", "log_pos"), F.when(is_later, place)).alias("position"),
+        F.max_by("gtid", F.when(is_later & F.isnotnull("gtid"), place)).alias("last_gtid"),
     ).first()
     if span.first_file is None:
         return None
@@ -145,13 +158,10 @@ def _extract(replicas: Replicas, log: DataFrame, progress: Table) -> _Extract |
     def extend_set() -> DataFrame | None:
         return gtid.extend_set(progress.read(), new.where(in_files)) if saved.by_gtid else None
 
-    def check_servers() -> dict:
-        return gtid.check_failover(new.where(in_files), saved.servers) if saved.by_gtid else {}
-
     stage_batch = partial(stage_events, replicas, pending.where(in_files & replicas.is_selected()))
-    batch, executed, servers = run_together(replicas.spark, [stage_batch, extend_set, check_servers])
+    batch, executed = run_together(replicas.spark, [stage_batch, extend_set])
     reached = {name: span[name] for name in ("position", "last_gtid") if span[name] is not None}
-    return _Extract(batch, replace(saved, servers=servers, **reached), executed)
+    return _Extract(batch, replace(saved, **reached), executed)
 
 
 def stage_events(replicas: Replicas, events: DataFrame) -> ChangeBatch:
@@ -163,9 +173,9 @@ def stage_events(replicas: Replicas, events: DataFrame) -> ChangeBatch:
     return split_by_table(routed, layouts)
 
 
-def load_batch(replicas: Replicas, batch: ChangeBatch, load_id: str) -> None:
-    """Loads staged events, each exactly once, however late or often it comes."""
-    replicas.load_changes(batch, load_id, _StoredEvents(batch), ["gtid AS _gtid"])
+def load_batch(replicas: Replicas, batch: ChangeBatch, load_id: str, *extra: str) -> None:
+    """Loads staged events, each exactly once, however late or often it comes, with some `extra` SQL expressions."""
+    replicas.load_changes(batch, load_id, _StoredEvents(batch), ["gtid AS _gtid", *extra])
 
 
 @dataclass(frozen=True)
@@ -175,11 +185,16 @@ class _StoredEvents:
     batch: ChangeBatch
 
     def unloaded(self, rows: DataFrame, table: Table) -> DataFrame:
-        if table.state.get("last_lsn", MIN_LONG) < self.batch.first_lsn:
+        if self._last_place(table) < self.batch.first:
             return rows
-        stored = table.read("_lsn bigint").toDF("lsn")
-        overlap = stored.where(F.col("lsn").between(self.batch.first_lsn, self.batch.last_lsn)).distinct()
-        return skew_join(rows, overlap, ["lsn"], "left_anti")
+        place = ["lsn", "epoch"] if "epoch" in rows.columns else ["lsn"]
+        stored = table.read("_lsn bigint, _epoch int").toDF("lsn", "epoch").fillna(0, ["epoch"])
+        overlap = stored.where(F.col("lsn").between(self.batch.first_lsn, self.batch.last_lsn))
+        return skew_join(rows, overlap.select(place).distinct(), place, "left_anti")
 
     def state_after(self, table: Table) -> dict:
-        return {"last_lsn": max(table.state.get("last_lsn", MIN_LONG), self.batch.last_lsn)}
+        return {"last_place": max(self._last_place(table), self.batch.last)}
+
+    @staticmethod
+    def _last_place(table: Table) -> Place:
+        return Place(*table.state.get("last_place", (0, MIN_LONG)))

@@ -6,36 +6,38 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.errors import ConfigurationError, SelectionError
 from tablesync.functions.cells import unchanged_columns
 from tablesync.functions.globs import Globs
-from tablesync.functions.sql import literal
+from tablesync.functions.sql import literal, quote
 from tablesync.operators.evolve import conform, union_all, widen
-from tablesync.operators.inherited import brought_over, with_last_given
+from tablesync.operators.inherited import pending_moves, with_last_given, with_moves_settled
 from tablesync.operators.merge import REMOVED, MergeRule
 from tablesync.operators.routing import ROUTE, ChangeBatch, TableChanges, route, route_of
 from tablesync.operators.typed import TableTypes, stored_names, unfit_cells
 from tablesync.operators.unchanged import complete_last_images
 from tablesync.plans.loads import WriteMode
 from tablesync.session import run_together
+from tablesync.sinks.dataset import Dataset
 from tablesync.sinks.table import Table, TableOptions, folder_name
-from tablesync.sinks.workspace import temporary_workspace
-from tablesync.sources.catalog import Catalog, Selection
+from tablesync.sinks.workspace import stage, stage_measured, temporary_workspace
+from tablesync.sources.catalog import Catalog, Selection, SourceTable
 from tablesync.sources.dialects import Dialect, Hints
 from tablesync.sources.snapshot import Snapshot, as_change_rows, export_of, snapshot_types
 
 logger = logging.getLogger(__name__)
 
 _BY_POSITION = MergeRule(["_row_key"], ["_lsn", "_seq"])
+_BY_EPOCH = MergeRule(["_row_key"], ["_epoch", "_lsn", "_seq"])
 _ROW_IDENTITY = ["row_key AS _row_key", "op AS _op", "lsn AS _lsn", "bigint(seq) AS _seq"]
 _IS_REMOVED = f"op = 'D' AS {REMOVED}"
 _QUARANTINE = (
     "table_name string, _row_key string, _op string, _lsn bigint, _seq bigint, reason string, "
-    "column_name string, cell_text string"
+    "column_name string, cell_text string, _epoch int"
 )
 
 
@@ -52,6 +54,7 @@ class Replication:
         initial_snapshots: Whether each table starts from its snapshot, or empty.
         reset: Starts again from empty tables, and leaves the old ones in place.
         fill_tombstones: Gives the null cells of appended delete rows a placeholder.
+        dataset: A database of Spark's catalog in which the tables are published after each run.
     """
 
     schema: str
@@ -63,6 +66,7 @@ class Replication:
     reset: bool = False
     fill_tombstones: bool = True
     table_options: TableOptions = TableOptions()
+    dataset: str | None = None
 
     def __post_init__(self):
         if self.write_mode not in list(WriteMode):
@@ -92,7 +96,8 @@ class Replicas:
 
     Beside its source columns each table has `_row_key`, `_op` (S for snapshot rows), `_lsn`, `_seq`,
     `_deleted_ts`, `_load_id` and `_row_id`. Cells and rows that can't be loaded go to `quarantine`.
-    A table with an adopted key also has `_moved`, which marks the inserts that stand for a key change.
+    A table with an adopted key also has `_moved`, which marks the inserts that stand for a key change. After a
+    MySQL failover it has `_epoch`, which is null for the first server and orders changes before `_lsn` does.
     """
 
     def __init__(self, config: Replication, destination: str, catalog: DataFrame, dialect: Dialect):
@@ -105,8 +110,11 @@ class Replicas:
         if config.reset:
             root.save_state({"generation": root.state.get("generation", 1) + 1})
         self.folder = f"{destination}/generation-{root.state.get('generation', 1)}"
+        self._published: dict[str, str] = {}
         self._adopted_keys: dict[str, list[str]] = {}
-        self._use_keys(self.own_table("tables_outside_catalog").state.get("keys", {}))
+        adopted = self.own_table("tables_outside_catalog").state
+        self._adopted_columns: dict[str, list[dict]] = adopted.get("columns", {})
+        self._use_keys(adopted.get("keys", {}))
 
     def is_selected(self) -> Column:
         """The filter for log rows of the selected tables, whether or not the catalog lists them."""
@@ -137,13 +145,26 @@ class Replicas:
         """The tables that were first met in the log. Those without an adopted key are kept as histories."""
         return self.own_table("tables_outside_catalog").state.get("names", [])
 
-    def adopt(self, keys: Mapping[str, list[str]]) -> None:
-        """Fixes the key columns of new tables that the catalog lacks, for this run and all later ones."""
+    def adopt(self, keys: Mapping[str, list[str]], described: Sequence[SourceTable] = ()) -> None:
+        """Fixes the key columns of new tables that the catalog lacks, for this run and all later ones.
+
+        If a newer catalog has `described` some of them, it also settles the types that their log leaves open.
+        """
+        self._adopted_columns |= {table.name: [column.asDict() for column in table.columns] for table in described}
         unlisted = self.own_table("tables_outside_catalog")
         names, known = unlisted.state.get("names", []), unlisted.state.get("keys", {})
-        unlisted.save_state({"names": [*names, *keys], "keys": {**known, **keys}})
+        unlisted.save_state({"names": [*names, *keys], "keys": {**known, **keys}, "columns": self._adopted_columns})
         self._use_keys(keys)
 
+    def publish(self) -> None:
+        """Lets the names in the configured dataset, if there is one, show the tables as they are now."""
+        if self.config.dataset:
+            self._published = Dataset(self.spark, self.config.dataset).publish_folder(f"{self.folder}/tables")
+
+    def sql_name(self, name: str | None) -> str:
+        """How SQL spells a source table once it has been published."""
+        return f"{quote(self.config.dataset)}.{quote(self._published[folder_name(name)])}"
+
     def awaits_first_snapshot(self) -> bool:
         """Whether the tables start from snapshots, and none has been loaded yet."""
         loaded = (self.table(name).state.get("snapshot_loaded") for name in self.sources)
@@ -193,13 +214,13 @@ class Replicas:
         def load(changes: TableChanges) -> None:
             name, table = changes.name, self.table(changes.name)
             changes = replace(changes, rows=guard.unloaded(changes.rows, table))
-            stamps, state = [*_stamps(load_id), *extra], guard.state_after(table)
+            stamps, state = [*_stamps(load_id, has_epoch=batch.last.epoch > 0), *extra], guard.state_after(table)
             if name in self._adopted_keys:
                 stamps.append("moved AS _moved")
             state["unchanged"] = sorted({*changes.unchanged, *table.state.get("unchanged", [])})
             if state["unchanged"] and self._merges(name):
                 rows = _completed(changes, types[name], stamps, table, state["unchanged"])
-                table.merge(rows, _BY_POSITION, state, reduced=True)
+                table.merge(stage(rows, "completed"), _BY_POSITION, state, reduced=True)
                 return
             rows = changes.rows
             if changes.unchanged:
@@ -228,6 +249,8 @@ class Replicas:
 
     def _log_types(self, changes: TableChanges) -> TableTypes:
         source = self.sources.get(changes.name)
+        if columns := self._adopted_columns.get(changes.name):
+            source = SourceTable(self.config.schema, changes.name, tuple(Row(**column) for column in columns))
         known = source.layout(self.dialect) if source else ()
         return TableTypes.of_log(changes.layouts, self.dialect, self.config.hints.get(changes.name), known)
 
@@ -250,7 +273,8 @@ class Replicas:
     ) -> None:
         convert = partial(types.convert, stored=table.schema.names)
         if self._merges(name):
-            table.merge(convert(rows.where("row_key IS NOT NULL"), *stamps, _IS_REMOVED), _BY_POSITION, state)
+            load = convert(rows.where("row_key IS NOT NULL"), *stamps, _IS_REMOVED)
+            table.merge(load, _BY_EPOCH if "_epoch" in {*load.columns, *table.schema.names} else _BY_POSITION, state)
             return
         if self.config.write_mode == WriteMode.MERGE and not table.exists:
             logger.warning("%s.%s has no primary key and is kept as a history", self.config.schema, name)
@@ -262,12 +286,16 @@ class Replicas:
         keyless = rows.where(is_merged & F.isnull("row_key")).withColumns(
             {"reason": F.lit("null_key"), "cell_text": F.to_json("cells")}
         )
-        return conform(union_all([unfit, keyless]).selectExpr("*", *_ROW_IDENTITY), _QUARANTINE)
+        epoch = "nullif(epoch, 0)" if "epoch" in rows.columns else "int(NULL)"
+        rejects = union_all([unfit, keyless]).selectExpr("*", *_ROW_IDENTITY, f"{epoch} AS _epoch")
+        return conform(rejects, _QUARANTINE)
 
 
-def _stamps(load_id: str) -> list[str]:
-    row_id = "concat_ws('-', op, lsn, seq) AS _row_id"
-    return [*_ROW_IDENTITY, "deleted_ts AS _deleted_ts", f"{literal(load_id)} AS _load_id", row_id]
+def _stamps(load_id: str, has_epoch: bool = False) -> list[str]:
+    stamps = [*_ROW_IDENTITY, "deleted_ts AS _deleted_ts", f"{literal(load_id)} AS _load_id"]
+    if has_epoch:
+        return [*stamps, "concat_ws('-', op, nullif(epoch, 0), lsn, seq) AS _row_id", "nullif(epoch, 0) AS _epoch"]
+    return [*stamps, "concat_ws('-', op, lsn, seq) AS _row_id"]
 
 
 def _completed(
@@ -285,8 +313,22 @@ def _completed(
         kept.append("earlier_keys AS _earlier_keys")
     load = types.convert(rows, *kept, stored=table.schema.names)
     schema = table.schema_with(load)
+    _settle_heirs(table)
     stored, names = table.rows_of(keys), stored_names(unchanged, schema.names)
-    if "_moved_from" in stored.columns and not stored.where("_moved_from IS NOT NULL").isEmpty():
-        stored = union_all([stored, brought_over(widen(table.read(), schema), names)])
     merged = with_last_given(widen(load, schema), widen(stored, schema).drop("_earlier_keys"), names)
     return merged.drop("_unchanged", "_moved_from")
+
+
+def _settle_heirs(table: Table) -> None:
+    """Hands values down to the keys that appended key changes lead to, before a merge can replace the old keys.
+
+    Every merge does this, so such changes lie only among the rows appended since the last. Of all other rows, just
+    the buckets of their keys are read.
+    """
+    if "_moved_from" not in table.schema.names or not any(part.loads for part in table.parts):
+        return
+    keys = pending_moves(table.read_appended()).selectExpr("explode(array(_moved_from, _row_key)) AS _row_key")
+    keys, found = stage_measured(keys, "heirs", count=F.count("*"))
+    if found["count"]:
+        names = stored_names(table.state["unchanged"], table.schema.names)
+        table.replace_appended(with_moves_settled(table.read_appended(), table.rows_of(keys), names))

@@ -31,6 +31,11 @@ def _layout_id() -> Column:
     return drift.layout_id(*TABLE_ID, "column_defs")
 
 
+def _place(events: DataFrame) -> list[str]:
+    """The columns that identify and order events. Those of several servers' logs bring an `epoch`."""
+    return ["epoch", "lsn"] if "epoch" in events.columns else ["lsn"]
+
+
 def positioned(events: DataFrame, after: int | None = None, until: int | None = None) -> DataFrame:
     """Adds `lsn`, the position as one number, and keeps the events of any kind in (`after`, `until`]."""
     lsn = binlog_position(F.col("log_file"), F.col("log_pos"))
@@ -52,7 +57,7 @@ def row_events(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
     The columns are computed first, so that the shuffle carries nothing else.
     """
-    return without_copies(events.where(is_row_event()).select("lsn", *columns), ["lsn"])
+    return without_copies(events.where(is_row_event()).select(*_place(events), *columns), _place(events))
 
 
 def row_changes(events: DataFrame) -> DataFrame:
@@ -83,14 +88,15 @@ def row_changes(events: DataFrame) -> DataFrame:
 
 
 def _distinct_layouts(events: DataFrame) -> DataFrame:
-    firsts = events.groupBy(*TABLE_ID, "column_defs").agg(F.min("lsn").alias("first_lsn"))
-    return firsts.select(_layout_id(), "first_lsn", "column_defs")
+    *epoch, _ = _place(events)
+    firsts = events.groupBy(*epoch, *TABLE_ID, "column_defs").agg(F.min("lsn").alias("lsn"))
+    return firsts.select(_layout_id(), F.array(*epoch, "lsn").alias("first_place"), "column_defs")
 
 
 def layouts(events: DataFrame) -> LogLayouts:
     """The distinct table descriptions among positioned events."""
     described = collect_metadata(_distinct_layouts(events.where(is_row_event())), "table layouts")
-    return {row.layout_id: row.column_defs or [] for row in sorted(described, key=lambda row: row.first_lsn)}
+    return {row.layout_id: row.column_defs or [] for row in sorted(described, key=lambda row: row.first_place)}
 
 
 def _described(events: DataFrame) -> DataFrame:

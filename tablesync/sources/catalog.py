@@ -107,9 +107,12 @@ class Catalog:
             raise SelectionError(f"The {self.db_kind} schema {selection.schema} does not exist")
         if not columns:
             raise SelectionError(f"No {self.db_kind} base table matches {selection}")
-        columns.sort(key=lambda column: (column.table_name, column.column_no))
-        by_table = groupby(columns, key=lambda column: column.table_name)
-        return [SourceTable(selection.schema, name, tuple(rows)) for name, rows in by_table]
+        return _tables(selection.schema, columns)
+
+    def find(self, schema: str, names: Sequence[str]) -> list[SourceTable]:
+        """Those of some tables that are listed as base tables."""
+        listed = self.columns.where(IS_BASE_TABLE).where(is_table(schema, *names))
+        return _tables(schema, collect_metadata(listed, "catalog columns"))
 
     def table_columns(self) -> DataFrame:
         """One row per table with its `column_names` and `key_columns`, both in order."""
@@ -126,3 +129,8 @@ class Catalog:
         """Adds `column_names` and `row_key` to exported rows, and drops those of unknown tables."""
         described = skew_join(images, self.table_columns(), TABLE_ID)
         return described.withColumn("row_key", row_key("cells")).drop("key_columns")
+
+
+def _tables(schema: str, columns: list[Row]) -> list[SourceTable]:
+    ordered = sorted(columns, key=lambda column: (column.table_name, column.column_no))
+    return [SourceTable(schema, name, tuple(own)) for name, own in groupby(ordered, lambda column: column.table_name)]

@@ -10,6 +10,12 @@ _ACCOUNT_VALUES = (
 )
 _FETCH = "response_id bigint, fetch_id bigint, sync_no int, feed string"
 _RESPONSE = "page_ref string, attempt int, http_status int, fetched_at timestamp, body string"
+_EVENT = (
+    "log_file string, log_pos bigint, gtid string, event_ts bigint, event_kind string, "
+    "schema_name string, table_name string, "
+    "column_defs array<struct<column_name:string, field_type:string, num_precision:int, num_scale:int>>, "
+    "row_images array<struct<before_cells:array<string>, after_cells:array<string>>>, landed_at timestamp"
+)
 
 SCHEMAS = {
     "account_snapshot": f"account_id bigint, {_ACCOUNT_VALUES}",
@@ -26,12 +32,10 @@ SCHEMAS = {
     ),
     "mirror_rows": "row_id bigint, load_no int, table_name string, cells array<string>",
     "pg_frames": "seq bigint, lsn bigint, payload binary, landed_at timestamp",
-    "binlog_events": (
-        "log_file string, log_pos bigint, gtid string, event_ts bigint, event_kind string, "
-        "schema_name string, table_name string, "
-        "column_defs array<struct<column_name:string, field_type:string, num_precision:int, num_scale:int>>, "
-        "row_images array<struct<before_cells:array<string>, after_cells:array<string>>>, landed_at timestamp"
-    ),
+    "binlog_events": _EVENT,
+    "failover_events": f"server_uuid string, {_EVENT}",
+    "extract_files": "file_id bigint, table_name string, load_no int, extract_no int, row_count bigint",
+    "extract_rows": "row_id bigint, file_id bigint, cells array<string>",
     "log_state": "state_key string, state_value string",
     "github_pages": f"{_FETCH}, repo string, run_id string, {_RESPONSE}",
     "feed_cursors": "repo string, feed string, cursor_value string",

@@ -1,17 +1,28 @@
 """Continuous replication from arriving PostgreSQL frames and MySQL events."""
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablesync.functions.positions import parse_binlog_position
+from tablesync.plans.failover import TransactionLoader
 from tablesync.plans.mysql import load_batch, record_start, stage_events
 from tablesync.plans.postgres import FRAME, LogLoader
 from tablesync.plans.replicas import Replicas
+from tablesync.session import collect_metadata
 from tablesync.sources import binlog
+from tablesync.sources.catalog import Catalog
 from tablesync.sources.snapshot import Snapshot
 from tablesync.streaming.batches import start_batches
 
+logger = logging.getLogger(__name__)
+
+# Reads the source's catalog as it is at the time of the call.
+CatalogReader = Callable[[], DataFrame]
+
 
 def stream_postgres(
     frames: DataFrame, replicas: Replicas, snapshot: Snapshot | None = None, every: str | None = None
@@ -23,6 +34,7 @@ def stream_postgres(
     """
     LogLoader(replicas).start_before(snapshot)
     replicas.load_snapshots(snapshot)
+    replicas.publish()
 
     def handle(batch: DataFrame, _: int) -> None:
         loader, waiting = LogLoader(replicas), replicas.own_table("waiting_frames")
@@ -34,6 +46,7 @@ def stream_postgres(
             waiting.replace(available.where(F.col("seq") > loader.position.settled_seq))
         else:
             waiting.append(arrived)
+        replicas.publish()
 
     return start_batches(frames, f"{replicas.folder}/checkpoint", handle, every)
 
@@ -44,19 +57,66 @@ def stream_mysql(
     snapshot: Snapshot | None = None,
     every: str | None = None,
     start: str | None = None,
+    read_catalog: CatalogReader | None = None,
 ) -> StreamingQuery:
     """Loads the missing snapshots, then the row events after the position `start`, each exactly once.
 
     Events may arrive in any order and any number of times. A batch is checked against the stored files that
-    overlap its positions, so there is no stream state that would grow without end. Tables that are created
-    while the stream runs are picked up, as histories.
+    overlap its positions, so there is no stream state that would grow without end.
+
+    A table that is created while the stream runs starts empty. With its first change, `read_catalog` is asked for its
+    key, which then holds for good. A table that has none or is not found is kept as a history.
     """
     start = record_start(replicas, snapshot, start).state["position"]
     replicas.load_snapshots(snapshot)
+    replicas.publish()
     selected = events.where(replicas.config.selection.predicate())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        _take_up_new_tables(replicas, batch, read_catalog)
         load_batch(replicas, stage_events(replicas, batch), f"batch-{batch_id}")
+        replicas.publish()
 
     wanted = binlog.positioned(selected, after=parse_binlog_position(start))
     return start_batches(wanted, f"{replicas.folder}/checkpoint", handle, every)
+
+
+def stream_failovers(
+    events: DataFrame,
+    replicas: Replicas,
+    snapshot: Snapshot | None = None,
+    every: str | None = None,
+    start_gtid_set: str | None = None,
+    read_catalog: CatalogReader | None = None,
+) -> StreamingQuery:
+    """The streaming form of `replicate_failovers`, which goes on from the same executed set.
+
+    The events of a transaction wait in a table until one of its copies is whole. New tables are taken up as in
+    `stream_mysql`.
+    """
+    TransactionLoader(replicas, snapshot, start_gtid_set)
+    replicas.load_snapshots(snapshot)
+    replicas.publish()
+
+    def handle(batch: DataFrame, _: int) -> None:
+        loader, waiting = TransactionLoader(replicas), replicas.own_table("waiting_events")
+        available = waiting.read(batch.schema).unionByName(batch)
+        _take_up_new_tables(replicas, batch, read_catalog)
+        loader.load(available)
+        waiting.replace(loader.unfinished(available))
+        replicas.publish()
+
+    return start_batches(events, f"{replicas.folder}/checkpoint", handle, every)
+
+
+def _take_up_new_tables(replicas: Replicas, events: DataFrame, read_catalog: CatalogReader | None) -> None:
+    """Saves the keys of the tables that change for the first time, before any of their rows are written."""
+    if read_catalog is None:
+        return
+    changing = events.where(replicas.is_selected() & binlog.is_row_event() & (binlog.row_count() > 0))
+    met = {name for (name,) in collect_metadata(changing.select("table_name").distinct(), "tables")}
+    if new := sorted(met.difference(replicas.sources, replicas.unlisted())):
+        described = Catalog(read_catalog(), replicas.dialect.db_kind).find(replicas.config.schema, new)
+        keys = {name: [] for name in new} | {table.name: table.key for table in described}
+        logger.info("Taking up tables of %s with the keys %s", replicas.config.schema, keys)
+        replicas.adopt(keys, described)

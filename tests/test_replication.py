@@ -17,7 +17,7 @@ from tablesync.sources.landed import read_landed
 from tests.brute_force import mysql, postgres
 from tests.brute_force.tables import UNCHANGED
 from tests.builders import SERVER, MySqlSource, PostgresSource, pg_change
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_read_and_shuffled
 
 ANN, BOB, CAT, DAN = (1, "ann@a.test"), (2, "bob@a.test"), (3, "cat@a.test"), (4, "dan@a.test")
 MERGE, APPEND = "merge", "append-only"
@@ -168,26 +168,54 @@ def test_an_unlisted_table_whose_log_shows_no_key_is_kept_as_a_history(spark, tm
     assert_same_rows(replicas.read_all("id int, email string"), [("customers", *ANN), ("customers", 1, "new")])
 
 
+def fail_over(source, place, event_ts) -> None:
+    """Another server updates the first row."""
+    source.update(ANN, (1, "new"))
+    source.log[-1] = (*place, f"{SERVER[:-1]}b:1", event_ts, *source.log[-1][4:])
+
+
 @pytest.mark.parametrize(
     ("place", "event_ts", "is_loaded_before"),
-    [(("binlog.000001", 4), 0, True), (("binlog.000001", 4), 9, False), (("binlog.999999", 101), 0, False)],
-    ids=["after-a-run", "within-a-run", "at-one-position"],
+    [(("binlog.000001", 4), 0, True), (("binlog.000001", 4), 9, False), (("binlog.999999", 20), 3600, False)],
+    ids=["after-a-run", "within-a-run", "within-a-file"],
 )
-def test_a_failover_to_lower_positions_saves_nothing(spark, tmp_path, place, event_ts, is_loaded_before):
+def test_after_a_failover_to_lower_positions_the_new_server_wins(spark, tmp_path, place, event_ts, is_loaded_before):
     source, settings = MySqlSource(spark, tmp_path), {"start_gtid_set": "", "initial_snapshots": False}
     source.insert(ANN)
     if is_loaded_before:
         source.replicate(**settings)
-    source.update(ANN, (1, "new"))
-    update = (f"{SERVER[:-1]}b:1", event_ts, *source.log[-1][4:])
-    source.log[-1] = (*place, *update)
+    fail_over(source, place, event_ts)
+    table = source.replicate(**settings).table("customers")
+    assert_same_rows(table.read("id int, email string, _epoch int"), [(1, "new", 1)])
+    assert source.replicate(**settings).table("customers").version == table.version
+
+
+def test_two_servers_at_one_position_and_time_save_nothing(spark, tmp_path):
+    source, settings = MySqlSource(spark, tmp_path), {"start_gtid_set": "", "initial_snapshots": False}
+    source.insert(ANN)
+    fail_over(source, source.log[0][:2], 0)
     with pytest.raises(LogOrderError):
         source.replicate(**settings)
 
-    source.log[-1] = ("binlog.1000001", 4, *update)
+    source.log[-1] = ("binlog.1000001", 4, *source.log[-1][2:])
     assert_same_rows(stored(source.replicate(**settings)), [(1, "new")])
 
 
+def test_an_heir_keeps_its_value_when_a_merge_reuses_the_old_key(spark, tmp_path):
+    others, options = [(key, "other") for key in range(100, 20_100)], TableOptions(buckets=32)
+    source = PostgresSource(spark, tmp_path, rows=[ANN, *others])
+    source.replicate(table_options=options)
+    source.update((1, None), (7, UNCHANGED))
+    source.replicate(write_mode=APPEND, table_options=options)
+    source.insert((1, "next owner"))
+    read, _ = rows_read_and_shuffled(spark, lambda: source.replicate(table_options=options))
+    assert 0 < read < len(others) / 2
+
+    source.update((7, None), (7, UNCHANGED))
+    rows = stored(source.replicate(table_options=options)).where("id < 100")
+    assert_same_rows(rows, [(1, "next owner"), (7, "ann@a.test")])
+
+
 def test_open_and_resent_transactions_across_runs(spark, tmp_path):
     source = PostgresSource(spark, tmp_path)
     source.insert(ANN)

@@ -65,6 +65,26 @@ def test_events_in_any_order_are_appended_once(spark, tmp_path, deliver, stopped
     assert_same_rows(replicas.table("customers").read("id int"), [(1,), (2,), (3,)])
 
 
+def test_a_running_stream_learns_the_key_of_a_new_table_and_keeps_it(spark, tmp_path, deliver):
+    source, lookups = MySqlSource(spark, tmp_path), []
+    source.commit((None, (1, "a")), (None, (2, "b")), ((1, "a"), (3, "moved")), ((2, "b"), (2, "new")))
+
+    def read_catalog():
+        lookups.append(source.catalog)
+        return source.catalog
+
+    def start(events):
+        first_catalog = source.catalog.replace("customers", "older_table")
+        replicas = Replicas(Replication("store", initial_snapshots=False), str(tmp_path), first_catalog, MySql())
+        return stream_mysql(events, replicas, read_catalog=read_catalog)
+
+    deliver("binlog_events", start, source.log[:2])
+    deliver("binlog_events", start, source.log[2:])
+    table = Table(spark, f"{tmp_path}/generation-1/tables/customers")
+    assert_same_rows(table.read("id int, email string"), [(2, "new"), (3, "moved")])
+    assert len(lookups) == 1
+
+
 def test_rates_count_no_event_twice(spark, tmp_path, deliver, stopped_at):
     source = MySqlSource(spark, tmp_path)
     source.insert((1, "a"), (2, "b"))
