@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from tablesync.errors import ConfigurationError
 from tablesync.functions.expressions import null_of
-from tablesync.sinks.workspace import stage
+from tablesync.operators.evolve import union_all
+from tablesync.sinks.workspace import stage_measured
 from tablesync.sources.feeds import Api
 from tablesync.sources.responses import NO_ANSWER
 
@@ -31,6 +32,10 @@ _RESPONSE = (
     "response_id bigint, page_ref string, attempt int, http_status int, fetched_at timestamp, body string"
 )
 _REQUEST = ["url", "params", "not_before", "result_cap"]
+# The pages that a response leaves to other tasks, and how to ask for them.
+_PLANNED = "planned struct<url: string, params: map<string, string>, first: bigint, last: bigint, step: bigint>"
+# The last of so many planned pages plans the next ones, so that a wrong total cannot flood the API.
+_PAGES_PER_PLAN = 2_000
 # Client errors that may pass: rate limits (GitHub reports some as 403) and timeouts.
 _PASSING_CLIENT_ERRORS = (HTTPStatus.FORBIDDEN, HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
 _TASK_BITS = 10
@@ -108,7 +113,10 @@ def _is_before(text: object, bound: datetime) -> bool:
 
 
 class _Pager:
-    """Reads one task's listings, page after page. `feeds` gives each feed's paging, list and cursor path."""
+    """Reads one task's listings, page after page. `feeds` gives each feed's paging, list and cursor path.
+
+    A request starts at `start_ref`, or else at the first page, and follows the listing from there if it `goes_on`.
+    """
 
     def __init__(self, client: Client, feeds: Mapping[str, tuple], schema: pa.Schema):
         self._client, self._feeds, self._schema = client, feeds, schema
@@ -126,41 +134,49 @@ class _Pager:
         yield pa.RecordBatch.from_pylist(landed, self._schema)
 
     def _listing(self, request: dict) -> Iterator[dict]:
-        paging, list_member, cursor = self._feeds[request["feed"]]
-        page_ref, visited = paging.first, set()
+        paging, _, _ = self._feeds[request["feed"]]
+        page_ref, visited = request["start_ref"] or paging.first, set()
         while page_ref is not None and page_ref not in visited:
             visited.add(page_ref)
-            document = yield from self._page(request, page_ref)
-            if document is None:
-                return
-            records = _member(document, list_member)
-            bound, cap = request["not_before"], request["result_cap"]
-            if bound and all(_is_before(_member(record, cursor), bound) for record in records):
-                return
-            if cap and (_member(document, "total_count") or 0) >= cap:
-                return
-            pointer = _member(document, paging.member) if paging.member else None
-            page_ref = paging.following(page_ref, len(records), pointer)
-
-    def _page(self, request: dict, page_ref: str) -> Iterator[dict]:
-        """Yields every attempt at a page, and returns the document of the good one, if there is one."""
+            asked, page_ref = page_ref, None
+            for response, document in self._attempts(request, asked):
+                if document is not None and request["goes_on"]:
+                    page_ref, response["planned"] = self._after(request, asked, document)
+                yield response
+
+    def _after(self, request: dict, page_ref: str, document: object) -> tuple[str | None, dict | None]:
+        """The page that this task reads next, or the pages that it leaves to others, or neither at the end."""
+        paging, list_member, cursor = self._feeds[request["feed"]]
+        records, bound, cap = _member(document, list_member), request["not_before"], request["result_cap"]
+        if bound and all(_is_before(_member(record, cursor), bound) for record in records):
+            return None, None
+        if cap and (_member(document, "total_count") or 0) >= cap:
+            return None, None
+        pointer, total = (_member(document, member) if member else None for member in (paging.member, paging.total))
+        if records and not bound and isinstance(total, int):
+            pages = paging.remaining(page_ref, len(records), total)[:_PAGES_PER_PLAN]
+            if len(pages) > 1:
+                span = {"first": pages[0], "last": pages[-1], "step": pages.step}
+                return None, {"url": request["url"], "params": request["params"], **span}
+        return paging.following(page_ref, len(records), pointer), None
+
+    def _attempts(self, request: dict, page_ref: str) -> Iterator[tuple[dict, object]]:
+        """Every response to a page, and with the good one its document."""
         paging, list_member, _ = self._feeds[request["feed"]]
         url, params = request["url"], dict(request["params"])
         if page_ref:
             url, params = (url, {**params, paging.param: page_ref}) if paging.param else (page_ref, {})
         if urlsplit(url)[:2] != urlsplit(request["url"])[:2]:
             # Following a link to another host would hand it the credentials.
-            yield self._response(page_ref, 1, NO_ANSWER, "")
-            return None
+            yield self._response(page_ref, 1, NO_ANSWER, ""), None
+            return
         for attempt, delay in enumerate(self._client.delays, 1):
             time.sleep(delay)
             status, body, document = self._get(url, params)
-            yield self._response(page_ref, attempt, status, body)
-            if status == HTTPStatus.OK and isinstance(_member(document, list_member), list):
-                return document
-            if 400 <= status < 500 and status not in _PASSING_CLIENT_ERRORS:
-                break
-        return None
+            is_good = status == HTTPStatus.OK and isinstance(_member(document, list_member), list)
+            yield self._response(page_ref, attempt, status, body), document if is_good else None
+            if is_good or (400 <= status < 500 and status not in _PASSING_CLIENT_ERRORS):
+                return
 
     def _get(self, url: str, params: dict) -> tuple[int, str, object]:
         try:
@@ -193,19 +209,47 @@ def fetch(requests: DataFrame, api: Api, client: Client, carry: Sequence[str] =
 
     A listing sorted newest first stops at a page wholly before the optional `not_before`. One whose
     `total_count` reaches the optional `result_cap` stops after its first page, to be split by the caller.
+
+    One task follows a listing from page to page, unless a page gives the total. The rest then become requests of
+    their own, which all tasks share. The last of them goes on as usual, in case the listing has grown meanwhile.
     """
     if not 0 < client.max_concurrency <= 1 << _TASK_BITS:
         raise ConfigurationError(f"max_concurrency must be between 1 and {1 << _TASK_BITS}")
     optional = {"not_before": "timestamp", "result_cap": "int", **dict.fromkeys(api.context, "string")}
     absent = {name: null_of(kind) for name, kind in optional.items() if name not in requests.columns}
     fetch_id = F.xxhash64("sync_no", "url", F.map_entries("params"))
-    listings = requests.withColumns({**absent, "fetch_id": fetch_id})
-    carried = ["fetch_id", "sync_no", "feed", *api.context, *carry]
-    schema = StructType([*listings.select(carried).schema, *StructType.fromDDL(_RESPONSE)]).toNullable()
+    opening = {"fetch_id": fetch_id, "start_ref": null_of("string"), "goes_on": F.lit(True)}
+    due, carried = requests.withColumns(absent | opening), ["fetch_id", "sync_no", "feed", *api.context, *carry]
+    schema = StructType([*due.select(carried).schema, *StructType.fromDDL(f"{_RESPONSE}, {_PLANNED}")]).toNullable()
     feeds = {feed.name: (feed.paging, feed.list_member, feed.cursor) for feed in api.feeds}
-    pager = _Pager(client, feeds, to_arrow_schema(schema))
-    spread = listings.select(*carried, *_REQUEST).repartition(client.max_concurrency, "fetch_id")
-    return stage(spread.mapInArrow(lambda batches: pager(batches), schema), "responses")
+    pager, landed = _Pager(client, feeds, to_arrow_schema(schema)), []
+    while True:
+        spread = due.select(*carried, *_REQUEST, "start_ref", "goes_on")
+        spread = spread.repartition(client.max_concurrency, "fetch_id", "start_ref")
+        responses = spread.mapInArrow(lambda batches: pager(batches), schema)
+        responses, found = stage_measured(responses, "responses", plans=F.count("planned"))
+        landed.append(responses.drop("planned"))
+        if not found["plans"]:
+            return union_all(landed)
+        due = _planned_requests(responses, carried)
+
+
+def _planned_requests(responses: DataFrame, carried: Sequence[str]) -> DataFrame:
+    pages = F.explode(F.sequence("first", "last", "step")).alias("page")
+    return (
+        responses.where("planned IS NOT NULL")
+        .select(F.struct(*carried).alias("listing"), "planned.*")
+        .select("*", pages)
+        .selectExpr(
+            "listing.*",
+            "url",
+            "params",
+            "timestamp(NULL) AS not_before",
+            "int(NULL) AS result_cap",
+            "string(page) AS start_ref",
+            "page = last AS goes_on",
+        )
+    )
 
 
 # The module travels with the task, so executors don't need this package installed.

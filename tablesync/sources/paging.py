@@ -3,6 +3,9 @@
 Each style answers the same question twice: in Python for the task that fetches a listing, and as a column
 for the job that checks landed pages. Both get the `page_ref`, the length of its list and the value of
 the style's `member` in its body, and give None or null at the end of the listing.
+
+Where a body also has the size of the whole listing, in the style's member `total`, all `remaining` pages are known
+at once and can be fetched side by side.
 """
 
 import sys
@@ -18,9 +21,14 @@ class PageNumber:
     """Pages count from 1 until one is empty."""
 
     param: str = "page"
+    total: str | None = "total_count"
     first = "1"
     member = None
 
+    def remaining(self, page_ref: str, count: int, total: int) -> range:
+        """The page numbers that the rest of the total needs, if the first page shows how long each is."""
+        return range(2, -(-total // count) + 1) if page_ref == self.first else range(0)
+
     def following(self, page_ref: str, count: int, pointer: object) -> str | None:
         """The next page number."""
         return str(int(page_ref) + 1) if count else None
@@ -39,6 +47,15 @@ class Offset:
     param: str = "startAt"
     first = "0"
 
+    @property
+    def total(self) -> str | None:
+        """The member that ends the listing also gives its size."""
+        return self.member
+
+    def remaining(self, page_ref: str, count: int, total: int) -> range:
+        """The further offsets below the total."""
+        return range(int(page_ref) + self.step, total, self.step)
+
     def following(self, page_ref: str, count: int, pointer: object) -> str | None:
         """The next offset."""
         offset = int(page_ref) + self.step
@@ -59,6 +76,7 @@ class Token:
     member: str
     param: str | None = None
     first = ""
+    total = None
 
     def following(self, page_ref: str, count: int, pointer: object) -> str | None:
         """The next token or link."""

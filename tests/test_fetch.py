@@ -5,12 +5,14 @@ import sys
 from datetime import UTC, datetime, timedelta
 from types import SimpleNamespace
 
-from pyspark import cloudpickle
+import pytest
+from pyspark import TaskContext, cloudpickle
 
 from tablesync.plans.fetch import RESULT_CAP, pull_github, pull_jira
 from tablesync.session import metadata_rows
-from tablesync.sources.feeds import JIRA
+from tablesync.sources.feeds import ALL_FEEDS, JIRA
 from tablesync.sources.http import Client, HttpTransport, fetch
+from tablesync.sources.responses import field, records
 from tests.compare import assert_same_rows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -125,6 +127,29 @@ def test_every_attempt_is_landed_and_links_stay_on_their_host(spark):
     assert statuses == {"flaky": [503, 200, 200], **given_up}
 
 
+@pytest.mark.parametrize(("feed", "page_size"), [("issue_fields", 50), ("workflow_jobs", 20)])
+def test_a_listing_with_a_known_total_is_shared_by_all_tasks(spark, monkeypatch, feed, page_size):
+    size = 500 * page_size - 7
+
+    def transport(url, params):
+        start = int(params["startAt"]) if "startAt" in params else (int(params["page"]) - 1) * page_size
+        task = TaskContext.get().partitionId()
+        listed = [{"id": number, "task": task} for number in range(start, min(start + page_size, size))]
+        # The listing grows by two pages once its first has been read.
+        total = size - 2 * page_size * (start == 0)
+        return 200, json.dumps({"total": total, "total_count": total, params["list"]: listed})
+
+    monkeypatch.setattr("tablesync.sources.http._PAGES_PER_PLAN", 450)
+    request = 1, feed, "https://api.test/", {"list": ALL_FEEDS[feed].list_member}, 5
+    schema = "sync_no int, feed string, url string, params map<string, string>, last int"
+    pages = fetch(metadata_rows(spark, [request], schema), ALL_FEEDS, Client(transport), carry=["last"])
+    found = records(pages, ALL_FEEDS).select("fetch_id", "last", field("id", data_type="int"), field("task"))
+    assert_same_rows(found.select("id", "last"), [(number, 5) for number in range(size)])
+    shares = [row["count"] / size for row in found.groupBy("fetch_id", "task").count().collect()]
+    assert len(shares) == Client.max_concurrency and max(shares) < 0.3
+    assert pages.select("response_id").distinct().count() == 500 + (feed == "workflow_jobs")
+
+
 def test_delays_grow_up_to_their_limit():
     assert Client(github).delays == [0, 1, 2, 4]
     assert Client(github, max_retries=4, initial_delay=10, backoff_factor=3).delays == [0, 10, 30, 60, 60]
