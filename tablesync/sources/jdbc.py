@@ -21,6 +21,21 @@ _SAMPLE = """
     FROM (SELECT {columns} FROM {source} ORDER BY %s LIMIT {size}) drawn"""
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """How to read a table by its physical blocks.
+
+    Attributes:
+        count: A query for the number of blocks of the table whose `{name}` is given as a text constant.
+        address: The expression for where a row lies.
+        start: The constant for the address at which a `{block}` begins.
+    """
+
+    count: str
+    address: str
+    start: str
+
+
 @dataclass(frozen=True)
 class SqlFlavor:
     """How to ask one kind of database for its tables.
@@ -30,7 +45,8 @@ class SqlFlavor:
     those to the text that its log uses: by `text_casts`, or else by `text_cast`.
 
     A key of integers and `ordered_types`, which compare with text constants as they sort, is read by ranges
-    that `sample` helps to cut. `spread` deals the rows of any other table out to the connections.
+    that `sample` helps to cut. Any other table is read by ranges of its physical `blocks`, if the database lets a
+    query name them. If not, the hash `spread` deals its rows out, and every connection has to scan them all.
     """
 
     db_kind: str
@@ -42,8 +58,9 @@ class SqlFlavor:
     text_casts: Mapping[str, str]
     ordered_types: tuple[str, ...]
     sample: str
-    spread: str
     log_position: str
+    blocks: Blocks | None = None
+    spread: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     def name(self, name: str) -> str:
@@ -67,7 +84,14 @@ POSTGRES_SQL = SqlFlavor(
     text_casts={"bool": "CASE WHEN {0} THEN 't' WHEN NOT {0} THEN 'f' END"},
     ordered_types=("text", "varchar", "bpchar", "uuid", "numeric", "date", "timestamp", "timestamptz"),
     sample=_SAMPLE % "RANDOM()",
-    spread="MOD(ABS(CAST(hashtext(CAST(ROW({columns}) AS text)) AS bigint)), {count})",
+    # Since version 14, PostgreSQL reads only the blocks of such a range. Each partition numbers its own from 0.
+    blocks=Blocks(
+        count="""
+            SELECT MAX(pg_relation_size(relid)) / CAST(current_setting('block_size') AS bigint) AS blocks
+            FROM (SELECT relid FROM pg_partition_tree({name}) UNION ALL SELECT CAST({name} AS regclass)) parts""",
+        address="ctid",
+        start="CAST('({block},0)' AS tid)",
+    ),
     log_position="SELECT CAST(pg_current_wal_lsn() AS text) AS place, '' AS executed",
 )
 
@@ -174,11 +198,13 @@ class Database:
         """Expressions `part0` and so on, and one condition on them per connection, which together cover every row.
 
         Ranges of the key use its index. The database draws and sorts the sample that cuts them, so the cuts
-        follow its collation and the gaps in its ids. A table without a usable key is dealt out by a hash.
+        follow its collation and the gaps in its ids.
         """
         flavor, types = self.flavor, {column.column_name: column.data_type for column in table.columns}
         key = list(takewhile(lambda name: types[name] in flavor.integer_types + flavor.ordered_types, table.key))
         columns = ", ".join(map(flavor.name, key or table.key or types))
+        if not key and flavor.blocks:
+            return [flavor.blocks.address], self._block_ranges(source)
         if not key:
             part = flavor.spread.format(columns=columns, count=self.connections)
             return [part], [f"part0 = {number}" for number in range(self.connections)]
@@ -194,6 +220,18 @@ class Database:
         first, *others = (f"NOT ({start}) AND ({end})" for start, end in pairwise(below))
         return list(map(flavor.name, key)), [f"{first} OR part0 IS NULL", *others]
 
+    def _block_ranges(self, source: str) -> list[str]:
+        """Adjoining ranges of about equally many blocks. The last is open, as the table may grow meanwhile."""
+        blocks = self.flavor.blocks
+        count = int(self.read(f"({blocks.count.format(name=_constant(source))}) measured").first()[0])
+        firsts = sorted({count * number // self.connections for number in range(self.connections)})
+        starts = [blocks.start.format(block=block) for block in firsts]
+        return [*(f"part0 >= {start} AND part0 < {end}" for start, end in pairwise(starts)), f"part0 >= {starts[-1]}"]
+
+
+def _constant(value: int | str) -> str:
+    return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)
+
 
 def _numbered(expressions: Sequence[str], prefix: str) -> str:
     return ", ".join(f"{expression} AS {prefix}{number}" for number, expression in enumerate(expressions))
@@ -202,6 +240,6 @@ def _numbered(expressions: Sequence[str], prefix: str) -> str:
 def _is_below(point: Sequence[int | str], number: int = 0) -> str:
     """The condition that the key comes before a point, column by column."""
     value, *rest = point
-    bound = "'" + value.replace("'", "''") + "'" if isinstance(value, str) else value
+    bound = _constant(value)
     tie = f" OR part{number} = {bound} AND ({_is_below(rest, number + 1)})" if rest else ""
     return f"part{number} < {bound}{tie}"

@@ -13,7 +13,12 @@ from tests.builders import PostgresSource
 from tests.compare import assert_same_rows
 
 SOURCE = """
-    CREATE MACRO hashtext(text) AS CAST(hash(text) % 1000 AS int) - 500;
+    SET GLOBAL disabled_optimizers = 'filter_pushdown';
+    CREATE TYPE tid AS STRUCT(block bigint, item bigint);
+    CREATE TYPE regclass AS text;
+    CREATE MACRO pg_partition_tree(name) AS TABLE SELECT name AS relid WHERE false;
+    -- The table has grown by two blocks since it was measured.
+    CREATE MACRO pg_relation_size(name) AS if(name = '"store"."visits"', 38 * 8192, 0);
     CREATE MACRO pg_current_wal_lsn() AS '0/40';
     CREATE SCHEMA store;
     CREATE TABLE store.customers (id bigint PRIMARY KEY, email text);
@@ -21,13 +26,15 @@ SOURCE = """
     INSERT INTO store.orders SELECT n * n * n, n % 2 = 0, if(n = 0, 'infinity', '2024-01-01') FROM range(400) r(n);
     CREATE TABLE store.stock (sku bigint, depot text, PRIMARY KEY (depot, sku));
     INSERT INTO store.stock SELECT n, if(n < 30, 'east', 'nor''west') FROM range(400) r(n);
-    CREATE TABLE store.visits AS SELECT nullif(n // 2, 0) AS page FROM range(400) r(n);
+    CREATE TABLE store.visits AS SELECT nullif(n // 2, 0) AS page, (n // 10, n % 10 + 1)::tid AS ctid
+        FROM range(400) r(n);
+    CREATE TABLE store.clicks (page bigint, ctid tid);
     CREATE TABLE store.refunds (id bigint PRIMARY KEY);
     CREATE VIEW store.paid_orders AS FROM store.orders WHERE paid;
     CREATE VIEW pg_columns AS
         SELECT * REPLACE (MAP {'BIGINT': 'int8', 'BOOLEAN': 'bool', 'VARCHAR': 'text', 'DATE': 'date'}[data_type]
             AS udt_name)
-        FROM information_schema.columns;
+        FROM information_schema.columns WHERE column_name != 'ctid';
 """
 
 
@@ -36,15 +43,18 @@ class StandIn(Database):
 
     def __init__(self, spark, connection):
         super().__init__(spark, "unused", POSTGRES_SQL, connections=4)
-        self.connection, self.part_sizes, self.hashed = connection, [], []
+        self.connection, self.part_sizes, self.blocks = connection, [], []
 
     def read(self, source, predicates=None, **_):
         source, cursor = source.replace("information_schema.columns", "pg_columns"), self.connection.cursor()
+        source = source.replace("current_setting('block_size')", "'8192'")
         parts = [f"SELECT * FROM {source} WHERE {predicate}" for predicate in predicates or ["true"]]
         if predicates:
-            self.hashed += [source] * ("hashtext" in source)
+            by_block = (f"SELECT DISTINCT part0.block FROM ({part})" for part in parts if "ctid" in source)
+            self.blocks += [block for query in by_block for (block,) in cursor.execute(query).fetchall()]
             self.part_sizes += [len(cursor.execute(part).fetchall()) for part in parts]
-        return self.spark.createDataFrame(cursor.sql(" UNION ALL ".join(parts)).to_arrow_table())
+        rows = cursor.sql(" UNION ALL ".join(parts)).to_arrow_table()
+        return self.spark.createDataFrame(rows if len(rows) else rows.schema.empty_table())
 
 
 @pytest.fixture(scope="module")
@@ -56,14 +66,25 @@ def database(spark):
 
 def test_every_row_is_read_once_over_evenly_loaded_connections(database, tmp_path):
     replicas = snapshot_schema(Replication("store"), str(tmp_path), database.catalog("store"), database, Postgres())
+    others = {"stock": ["depot", "sku"], "visits": [], "clicks": []}
     keys = {name: table.key for name, table in replicas.sources.items()}
-    assert keys == dict.fromkeys(["customers", "orders", "refunds"], ["id"]) | {"stock": ["depot", "sku"], "visits": []}
+    assert keys == dict.fromkeys(["customers", "orders", "refunds"], ["id"]) | others
     stored = replicas.read_all("paid boolean").groupBy("table_name", "paid").count()
     orders = [("orders", True, 200), ("orders", False, 200)]
     assert_same_rows(stored, [*orders, ("stock", None, 400), ("visits", None, 400)])
     assert_same_rows(replicas.quarantine().select("column_name", "cell_text"), [("due by", "infinity")])
     assert sum(database.part_sizes) == 1_200 and max(database.part_sizes) < 150
-    assert ["visits" in source for source in database.hashed] == [True]
+    assert sorted(database.blocks) == list(range(40))
+
+
+@pytest.mark.parametrize(("count", "firsts"), [(0, [0]), (2, [0, 1]), (1_001, [0, 250, 500, 750])])
+def test_block_ranges_adjoin_and_are_bounded_as_a_range_scan_needs(count, firsts):
+    answer = SimpleNamespace(first=lambda: [count])
+    session = SimpleNamespace(read=SimpleNamespace(jdbc=lambda *_, **__: answer))
+    *closed, last = Database(session, "unused", POSTGRES_SQL, connections=4)._block_ranges('"it\'s"')
+    bounded = "part0 >= CAST('({},0)' AS tid) AND part0 < CAST('({},0)' AS tid)"
+    assert closed == list(map(bounded.format, firsts, firsts[1:]))
+    assert last == f"part0 >= CAST('({firsts[-1]},0)' AS tid)"
 
 
 def test_the_log_before_a_live_snapshot_is_skipped(spark, database, tmp_path):
