@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablesync.operators.evolve import union_all
 from tablesync.operators.joins import skew_join
+from tablesync.operators.merge import latest
 from tablesync.sinks.workspace import stage, stage_measured
 
 _HOPS_PER_PASS = 3
@@ -96,18 +97,20 @@ def spread_least(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Gives each `node` the least `label` among itself and all nodes that have it as an ancestor.
 
     `links` has `node`, `parent` and `is_main`, which holds for at most one parent of a node. Nodes that no label
-    reaches are left out, and rings do no harm. Each pass moves the labels over every link, and over shortcuts
-    along the main links that double while they help. So a line of main links takes logarithmically many passes,
-    and each change of line on the way takes at least one more.
+    reaches are left out, and rings do no harm. Each pass moves the labels over every link, and over shortcuts that
+    double while they help. These follow two kinds of line: the main links, and one link into each parent, by
+    preference no main one. Either takes logarithmically many passes, and a change between them at least one more.
     """
 
     def doubled(jumps: DataFrame) -> DataFrame:
-        onward = jumps.selectExpr("node AS parent", "parent AS onward")
-        return stage(skew_join(jumps, onward, ["parent"]).selectExpr("node", "onward AS parent"), "shortcuts")
+        onward = jumps.selectExpr("line", "node AS parent", "parent AS onward")
+        joined = skew_join(jumps, onward, ["parent", "line"])
+        return stage(joined.selectExpr("line", "node", "onward AS parent"), "shortcuts")
 
     kept, by_link, by_shortcut = (F.lit(way) for way in range(3))
     gains = {"any": F.count_if(F.col("way") != kept), "by_shortcut": F.count_if(F.col("way") == by_shortcut)}
-    shortcuts = shortest = doubled(links.where("is_main"))
+    lines = [links.where("is_main"), latest(links, ["parent"], [~F.col("is_main"), "node"])]
+    shortcuts = shortest = doubled(union_all(line.withColumn("line", F.lit(kind)) for kind, line in enumerate(lines)))
     while True:
         ways = union_all([links.drop("is_main").withColumn("way", by_link), shortcuts.withColumn("way", by_shortcut)])
         offers = skew_join(ways, labels, ["node"]).selectExpr("parent AS node", "label", "way")

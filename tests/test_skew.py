@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tablesync.operators.chains import find_roots, walk_from_starts
+from tablesync.operators import chains
+from tablesync.operators.chains import find_roots, spread_least, walk_from_starts
 from tablesync.operators.joins import skew_join
 from tablesync.operators.ordered import Following, Previous, RunningTotal, Total, join_as_of, sliced_window
 from tablesync.operators.routing import route
@@ -73,6 +74,21 @@ def test_a_walk_stops_where_it_would_repeat(spark):
     assert_same_rows(steps, [(node, node) for node in range(70)])
 
 
+def test_a_label_crosses_a_thousand_alternating_links_in_few_passes(spark, monkeypatch):
+    passes, stage_pass = [], chains.stage_measured
+
+    def counted(*arguments, **measures):
+        passes.append(arguments)
+        return stage_pass(*arguments, **measures)
+
+    monkeypatch.setattr(chains, "stage_measured", counted)
+    along = spark.range(1_000).selectExpr("id AS node", "id + 1 AS parent", "id % 2 = 0 AS is_main")
+    aside = along.where("NOT is_main").selectExpr("node", "-node AS parent", "true AS is_main")
+    labels = spread_least(spark.range(1).selectExpr("id AS node", "7 AS label"), along.union(aside))
+    assert_same_rows(labels, [(node, 7) for node in [*range(1_001), *range(-999, 0, 2)]])
+    assert len(passes) < 15
+
+
 @pytest.mark.parametrize("copies", [2, 2_000])
 def test_one_huge_transaction_is_spread_over_tasks(spark, tmp_path, copies):
     source = PostgresSource(spark, tmp_path)
