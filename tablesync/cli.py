@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.errors import ConfigurationError, TableSyncError
 from tablesync.functions.times import EPOCH
+from tablesync.plans.extracts import refresh_from_extracts
+from tablesync.plans.failover import replicate_failovers
 from tablesync.plans.fetch import pull_github, pull_jira
 from tablesync.plans.loads import WriteMode
 from tablesync.plans.mysql import replicate_mysql
@@ -26,17 +28,21 @@ from tablesync.plans.request_plan import plan_github_requests
 from tablesync.plans.sync import sync_github, sync_jira
 from tablesync.queries import all_queries
 from tablesync.session import build_session
-from tablesync.sinks.table import FILE_FORMATS, Table, TableOptions
+from tablesync.sinks.dataset import Dataset
+from tablesync.sinks.parts import FILE_FORMATS
+from tablesync.sinks.table import Table, TableOptions
 from tablesync.sinks.workspace import temporary_workspace
 from tablesync.sources.dialects import MySql, Postgres
 from tablesync.sources.http import Client, HttpTransport
 from tablesync.sources.jdbc import MYSQL_SQL, POSTGRES_SQL, Database, SqlFlavor
 from tablesync.sources.landed import landed_cursors, landed_path, read_jira_pages, read_landed, stream_landed
 from tablesync.sources.snapshot import Snapshot
-from tablesync.streaming.replication import stream_mysql, stream_postgres
+from tablesync.streaming.replication import CatalogReader, stream_failovers, stream_mysql, stream_postgres
 
 SECRET_VARIABLE = "TABLESYNC_SECRET"
-_BUCKETS_HELP = "how many folders a merged table has; a load rewrites only those of its keys"
+_BUCKETS_HELP = "how many buckets a merged table has at least; a load rewrites only those of its keys"
+_BUCKET_ROWS_HELP = "the average number of rows per bucket at which their number doubles"
+_DATASET_HELP = "a database of Spark's catalog in which to publish the tables"
 
 logger = logging.getLogger("tablesync")
 
@@ -57,7 +63,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _postgres(spark: SparkSession, args: Namespace) -> None:
     """Replicate a PostgreSQL schema from its snapshot and logical log."""
     config = _replication(args)
-    catalog, snapshot = _catalog_and_snapshot(spark, args, config, POSTGRES_SQL)
+    read_catalog, snapshot = _catalog_and_snapshot(spark, args, config, POSTGRES_SQL)
+    catalog = read_catalog()
     if args.every:
         _refuse_in_stream(start=args.start, end=args.end)
         replicas = Replicas(config, args.destination, catalog, Postgres())
@@ -70,18 +77,41 @@ def _postgres(spark: SparkSession, args: Namespace) -> None:
 def _mysql(spark: SparkSession, args: Namespace) -> None:
     """Replicate a MySQL schema from its snapshot and binary log."""
     config = _replication(args)
-    catalog, snapshot = _catalog_and_snapshot(spark, args, config, MYSQL_SQL)
+    read_catalog, snapshot = _catalog_and_snapshot(spark, args, config, MYSQL_SQL)
+    catalog = read_catalog()
     if args.every:
         _refuse_in_stream(start_gtid_set=args.start_gtid_set, end=args.end)
         replicas = Replicas(config, args.destination, catalog, MySql(args.capture_zone))
         events = _arriving(spark, args, "binlog_events")
-        stream_mysql(events, replicas, snapshot, args.every, args.start).awaitTermination()
+        stream_mysql(events, replicas, snapshot, args.every, args.start, read_catalog).awaitTermination()
     else:
         events = read_landed(spark, args.landed, "binlog_events")
         bounds = {"start": args.start, "start_gtid_set": args.start_gtid_set, "end": args.end}
         replicate_mysql(config, args.destination, catalog, events, snapshot, capture_zone=args.capture_zone, **bounds)
 
 
+def _mysql_failover(spark: SparkSession, args: Namespace) -> None:
+    """Replicate a MySQL schema through failovers, from a capture that names its servers."""
+    config = _replication(args)
+    read_catalog, snapshot = _catalog_and_snapshot(spark, args, config, MYSQL_SQL)
+    if args.every:
+        replicas = Replicas(config, args.destination, read_catalog(), MySql(args.capture_zone))
+        events = _arriving(spark, args, "failover_events")
+        stream_failovers(events, replicas, snapshot, args.every, args.start_gtid_set, read_catalog).awaitTermination()
+    else:
+        events = read_landed(spark, args.landed, "failover_events")
+        settings = {"start_gtid_set": args.start_gtid_set, "capture_zone": args.capture_zone}
+        replicate_failovers(config, args.destination, read_catalog(), events, snapshot, **settings)
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Replace the tables of a PostgreSQL schema by their newest extracts that arrived whole."""
+    names = "source_catalog", "extract_files", "extract_rows"
+    catalog, files, rows = (read_landed(spark, args.landed, name) for name in names)
+    replicas = Replicas(Replication(args.schema, dataset=args.dataset), args.destination, catalog, Postgres())
+    logger.info("Replaced %s", ", ".join(refresh_from_extracts(replicas, files, rows)) or "nothing")
+
+
 def _github(spark: SparkSession, args: Namespace) -> None:
     """Sync repositories, commits, workflow runs, their jobs and pull requests."""
     settings = _sync_settings(args) | {"lookback_days": args.lookback_days}
@@ -125,6 +155,12 @@ def _read(spark: SparkSession, args: Namespace) -> None:
     _deliver(Table(spark, args.table).read(), args.output)
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Make the written tables in a folder readable by name, without loading them again."""
+    for name in Dataset(spark, args.dataset).publish_folder(args.tables).values():
+        print(f"{args.dataset}.{name}")
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """Print the folders that a table no longer needs."""
     print(*Table(spark, args.table).unused_folders(), sep="\n")
@@ -142,18 +178,19 @@ def _replication(args: Namespace) -> Replication:
         write_mode=WriteMode(args.write_mode),
         initial_snapshots=args.snapshots,
         reset=args.reset,
-        table_options=TableOptions(args.file_format, buckets=args.buckets),
+        table_options=TableOptions(args.file_format, buckets=args.buckets, bucket_rows=args.bucket_rows),
+        dataset=args.dataset,
     )
 
 
 def _catalog_and_snapshot(
     spark: SparkSession, args: Namespace, config: Replication, flavor: SqlFlavor
-) -> tuple[DataFrame, Snapshot | None]:
+) -> tuple[CatalogReader, Snapshot | None]:
     if args.jdbc_url:
         database = Database(spark, args.jdbc_url, flavor, {"password": _secret()}, args.connections)
-        return database.catalog(config.schema), database
+        return partial(database.catalog, config.schema), database
     snapshot = read_landed(spark, args.landed, "snapshot_rows") if config.initial_snapshots else None
-    return read_landed(spark, args.landed, "source_catalog"), snapshot
+    return partial(read_landed, spark, args.landed, "source_catalog"), snapshot
 
 
 def _arriving(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
@@ -167,7 +204,8 @@ def _refuse_in_stream(**bounds: str | None) -> None:
 
 
 def _sync_settings(args: Namespace) -> dict:
-    return {"start_date": args.start_date, "table_options": TableOptions(buckets=args.buckets)}
+    options = TableOptions(buckets=args.buckets, bucket_rows=args.bucket_rows)
+    return {"start_date": args.start_date, "table_options": options, "dataset": args.dataset}
 
 
 def _retry_settings(args: Namespace) -> dict:
@@ -209,10 +247,17 @@ def _parser() -> ArgumentParser:
 
     _add_replication_options(command("postgres", _postgres), "16/B374D848")
 
-    mysql = command("mysql", _mysql)
-    _add_replication_options(mysql, "binlog.000003:157")
-    mysql.add_argument("--start-gtid-set", help="resume by transaction ids, starting from this executed set")
-    mysql.add_argument("--capture-zone", default="UTC", help="the time zone in which TIMESTAMP cells are written")
+    for name, run, position in (("mysql", _mysql, "binlog.000003:157"), ("mysql-failover", _mysql_failover, None)):
+        mysql = command(name, run)
+        _add_replication_options(mysql, position)
+        mysql.add_argument("--start-gtid-set", help="resume by transaction ids, starting from this executed set")
+        mysql.add_argument("--capture-zone", default="UTC", help="the time zone in which TIMESTAMP cells are written")
+
+    refresh = command("refresh", _refresh)
+    refresh.add_argument("--landed", required=True, help="the folder with the catalog and the landed extracts")
+    refresh.add_argument("--destination", required=True, help="the folder for the tables")
+    refresh.add_argument("--schema", required=True, help="the source schema")
+    refresh.add_argument("--dataset", help=_DATASET_HELP)
 
     github = command("github", _github)
     _add_sync_options(github, "--org", "the organisation to fetch from the live API")
@@ -242,11 +287,15 @@ def _parser() -> ArgumentParser:
     read.add_argument("table", help="the table's folder")
     read.add_argument("--output", help="a new folder for the rows; without it the first ones are shown")
 
+    publish = command("publish", _publish)
+    publish.add_argument("tables", help="a folder of written tables, such as <destination>/generation-1/tables")
+    publish.add_argument("--dataset", required=True, help=_DATASET_HELP)
+
     command("unused", _unused).add_argument("table", help="the table's folder")
     return parser
 
 
-def _add_replication_options(parser: ArgumentParser, position: str) -> None:
+def _add_replication_options(parser: ArgumentParser, position: str | None) -> None:
     add = parser.add_argument
     add("--landed", required=True, help="the folder with the landed log, catalog and snapshot")
     add("--destination", required=True, help="the folder for the tables and the job's position")
@@ -256,11 +305,12 @@ def _add_replication_options(parser: ArgumentParser, position: str) -> None:
     add("--hint", action="append", type=_hint, default=[], metavar="TABLE.COLUMN=TYPE", help="a type to use instead")
     add("--write-mode", choices=[mode.value for mode in WriteMode], default=WriteMode.MERGE)
     add("--file-format", choices=FILE_FORMATS, default="parquet")
-    add("--buckets", type=int, default=TableOptions.buckets, help=_BUCKETS_HELP)
+    _add_table_options(parser)
     add("--no-snapshots", dest="snapshots", action="store_false", help="start every table empty")
     add("--reset", action="store_true", help="start again from empty tables; the old ones stay in place")
-    add("--start", help=f"the log position after which to start, such as {position}")
-    add("--end", help="the last log position to load in this run")
+    if position:
+        add("--start", help=f"the log position after which to start, such as {position}")
+        add("--end", help="the last log position to load in this run")
     add("--jdbc-url", help="read the catalog and snapshot from this running database instead")
     add("--connections", type=int, default=16, help="how many connections are open at most")
     add("--every", metavar="INTERVAL", help="keep running as a stream, with a batch every '1 minute' or so")
@@ -274,11 +324,17 @@ def _add_sync_options(parser: ArgumentParser, live_option: str, live_help: str)
     add = parser.add_argument
     add("--destination", required=True, help="the folder for the tables, the cursors and the errors")
     add("--start-date", default=EPOCH, help="the earliest records to load where there is no cursor yet")
-    add("--buckets", type=int, default=TableOptions.buckets, help=_BUCKETS_HELP)
+    _add_table_options(parser)
     add("--max-concurrency", type=int, default=Client.max_concurrency, help="how many requests run at once")
     _add_retry_options(parser)
 
 
+def _add_table_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--buckets", type=int, default=TableOptions.buckets, help=_BUCKETS_HELP)
+    parser.add_argument("--bucket-rows", type=int, default=TableOptions.bucket_rows, help=_BUCKET_ROWS_HELP)
+    parser.add_argument("--dataset", help=_DATASET_HELP)
+
+
 def _add_retry_options(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("--max-retries", type=int, default=Client.max_retries, help="how often a failed request is repeated")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tablesync.functions.expressions import null_of
 from tablesync.functions.times import instant, utc_day
 from tablesync.operators import history
+from tablesync.operators.merge import without_copies
 from tablesync.plans import loads
+from tablesync.plans.erasure import ERASED, erase_deleted
 from tablesync.plans.loads import WriteMode
 from tablesync.queries.common import new_table, public_names
 from tablesync.sinks.table import TableOptions
@@ -20,6 +22,7 @@ ACCOUNTS = history.ChangeColumns(
     order=["lsn", "row_seq"],
     values=["first_name", "last_name", "email", "plan_name", "balance", "notes"],
 )
+PERSONAL_VALUES = ["first_name", "last_name", "email", "notes"]
 
 LOAD_CUTOFFS = ["2024-10-10", "2024-10-20"]
 MERGE_PERIOD = ["2024-10-08", "2024-10-22"]
@@ -140,6 +143,16 @@ def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return table.read().select(*entry, *ACCOUNTS.values)
 
 
+def history_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Erases from the written history the personal values of the accounts that were deleted before the horizon."""
+    snapshot, changes = _read(spark, folder)
+    table = new_table(spark, "account-history")
+    table.append(history.snapshot_entries(snapshot, changes, ACCOUNTS))
+    table.append(without_copies(changes.select(*ACCOUNTS.names, "moved_from"), ACCOUNTS.identity))
+    erase_deleted(table, ACCOUNTS, PERSONAL_VALUES, RETENTION_HORIZON, ["moved_from"])
+    return table.read().select(*ACCOUNTS.keys, *ACCOUNTS.order, "op", ERASED, *ACCOUNTS.values)
+
+
 def key_change_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Traces each change of an account's id back to the id that the account first had."""
     changes = read_landed(spark, folder, "account_changes")

@@ -13,6 +13,7 @@ from tablesync.operators import audit
 from tablesync.operators.changes import change_rows, with_image, with_keys
 from tablesync.operators.evolve import conform
 from tablesync.operators.typed import TableTypes, unfit_cells
+from tablesync.plans.failover import replicate_failovers
 from tablesync.plans.loads import WriteMode
 from tablesync.plans.mysql import replicate_mysql
 from tablesync.plans.replicas import Replicas, Replication
@@ -27,6 +28,10 @@ from tablesync.sources.snapshot import exported_rows
 MYSQL = MySql(capture_zone="Europe/Berlin")
 FLEET = Replication("fleet", exclude=SCRATCH_TABLES)
 TRIP_TABLES = Selection("fleet", include=["trips*", "?mp_*", "[a-d]*"], exclude=["trips_[!0-9]*", "tmp_*"])
+FAILOVER_COLUMNS = (
+    "_row_key string, _server_uuid string, _lsn bigint, _gtid string, email string, grade string, "
+    "fare decimal(10,2), updated_at timestamp"
+)
 
 
 def _catalog(spark: SparkSession, folder: str) -> Catalog:
@@ -97,6 +102,19 @@ def mysql_replicate_gtid(spark: SparkSession, folder: str) -> DataFrame:
     return public_names(stored).where("row_key IS NOT NULL")
 
 
+def mysql_failover_replicate(spark: SparkSession, folder: str) -> DataFrame:
+    """Replicates the fleet schema from a capture of several servers, and says which of them last changed each row."""
+    inputs = (read_landed(spark, folder, name) for name in ("source_catalog", "failover_events", "snapshot_rows"))
+    replicas = replicate_failovers(
+        Replication("fleet"),
+        fresh_folder(spark, "fleet"),
+        *inputs,
+        start_gtid_set=saved_positions(spark, folder).get("mysql_init_gtid_set"),
+        capture_zone=MYSQL.capture_zone,
+    )
+    return public_names(replicas.read_all(FAILOVER_COLUMNS, catalog_only=True)).where("row_key IS NOT NULL")
+
+
 def mysql_spatial_replica(spark: SparkSession, folder: str) -> DataFrame:
     """Replicates the zones, whose shapes are stored as GeoJSON with their SRID, and describes each stored shape."""
     start = saved_positions(spark, folder).get("mysql_init_position")

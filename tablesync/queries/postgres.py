@@ -1,6 +1,7 @@
 """Decoding, typing and replicating the PostgreSQL source."""
 
 from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from tablesync.functions.cells import cell_named, sent_cells, unchanged_columns
 from tablesync.functions.json_values import allow_repeated_members, member_of_text
 from tablesync.functions.positions import parse_pg_position
+from tablesync.functions.sql import literal
 from tablesync.operators import audit, unchanged
 from tablesync.operators.changes import change_rows, with_image
 from tablesync.operators.evolve import conform, union_all
-from tablesync.operators.typed import TableTypes, unfit_cells
+from tablesync.operators.typed import SYSTEM_COLUMNS, TableTypes, unfit_cells
+from tablesync.plans.extracts import refresh_from_extracts
 from tablesync.plans.loads import WriteMode
 from tablesync.plans.postgres import replicate_postgres
 from tablesync.plans.replicas import Replicas, Replication
@@ -89,6 +92,43 @@ def pg_replicate_log_only(spark: SparkSession, folder: str) -> DataFrame:
     return public_names(stored).where("row_key IS NOT NULL")
 
 
+def publish_dataset(spark: SparkSession, folder: str, dataset: str | None = None) -> DataFrame:
+    """Replicates the shop schema into a dataset in three runs, and sums up what SQL reads by name after each.
+
+    The runs load the snapshot, the log up to the saved position, and the rest. The dataset gets a new name by default.
+    """
+    config = Replication("shop", fill_tombstones=False, dataset=dataset or f"shop_{uuid4().hex}")
+    inputs = [read_landed(spark, folder, name) for name in ("source_catalog", "pg_frames", "snapshot_rows")]
+    destination, (saved_position, _), figures = fresh_folder(spark, "shop"), _saved_range(spark, folder), []
+    for run_no, end in enumerate(["0/0", saved_position, None], 1):
+        replicas = replicate_postgres(config, destination, *inputs, end=end)
+        tables = (_table_figures(spark, name, replicas.sql_name(name)) for name in replicas.sources)
+        figures.append(stage(union_all(tables).select(F.lit(run_no).alias("run_no"), "*"), "figures"))
+    return union_all(figures)
+
+
+def _table_figures(spark: SparkSession, table: str, view: str) -> DataFrame:
+    present = spark.table(view).columns
+    email, amount, quantity = (name if name in present else "NULL" for name in ("email", "amount", "quantity"))
+    names = ",".join(sorted(set(present).difference(SYSTEM_COLUMNS)))
+    return spark.sql(
+        f"""
+        SELECT {literal(table)} AS table_name, count(*) AS row_count, {literal(names)} AS column_names,
+            max(_lsn) AS max_lsn, count(DISTINCT {email}) AS email_count,
+            cast(sum({amount}) AS decimal(38, 2)) AS amount_sum, bigint(sum({quantity})) AS quantity_sum
+        FROM {view}"""
+    )
+
+
+def extract_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Replaces each shop table by its newest extract that was delivered whole, and returns the main columns."""
+    catalog, files, rows = (read_landed(spark, folder, n) for n in ("source_catalog", "extract_files", "extract_rows"))
+    replicas = Replicas(Replication("shop"), fresh_folder(spark, "shop"), catalog, POSTGRES)
+    refresh_from_extracts(replicas, files, rows)
+    columns = "_row_id bigint, _extract_no int, _load_no int, email string, amount decimal(12,2), quantity bigint"
+    return public_names(replicas.read_all(columns))
+
+
 def pgoutput_decode(spark: SparkSession, folder: str, side_tables: str | None = None) -> DataFrame:
     """Decodes every frame. Bad and skipped frames are set aside in folders of their own, and counted."""
     is_decoded = F.isnull("defect")

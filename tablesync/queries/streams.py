@@ -11,7 +11,7 @@ from tablesync.plans.loads import WriteMode
 from tablesync.plans.replicas import Replicas, Replication
 from tablesync.queries.accounts import ACCOUNTS
 from tablesync.queries.common import public_names
-from tablesync.queries.mysql import MYSQL
+from tablesync.queries.mysql import FAILOVER_COLUMNS, MYSQL
 from tablesync.queries.postgres import POSTGRES
 from tablesync.sinks.table import Table
 from tablesync.sinks.workspace import fresh_folder
@@ -21,7 +21,7 @@ from tablesync.streaming import rates
 from tablesync.streaming.backfill import backfill
 from tablesync.streaming.pages import stream_pages
 from tablesync.streaming.replica import Totals, stream_replica
-from tablesync.streaming.replication import stream_mysql, stream_postgres
+from tablesync.streaming.replication import stream_failovers, stream_mysql, stream_postgres
 
 PLAN_TOTALS = Totals(group="plan_name", measure="balance", sum_type="decimal(38,2)")
 
@@ -29,6 +29,7 @@ PLAN_TOTALS = Totals(group="plan_name", measure="balance", sum_type="decimal(38,
 _ARRIVAL = {
     "pg_frames": "seq",
     "binlog_events": "unix_micros(landed_at)",
+    "failover_events": "unix_micros(landed_at)",
     "account_changes": "unix_micros(landed_at)",
     "github_pages": "unix_micros(fetched_at)",
 }
@@ -77,6 +78,19 @@ def stream_mysql_replicate(spark: SparkSession, folder: str) -> DataFrame:
     return public_names(stored).selectExpr("lsn", "seq AS row_index", "op", "* EXCEPT (lsn, seq, op)")
 
 
+def stream_mysql_failover(spark: SparkSession, folder: str) -> DataFrame:
+    """Keeps replicas of the fleet schema from a capture that arrives cut inside transactions and across failovers."""
+    catalog, snapshot = (read_landed(spark, folder, name) for name in ("source_catalog", "snapshot_rows"))
+    replicas = Replicas(Replication("fleet"), fresh_folder(spark, "fleet"), catalog, MYSQL)
+    executed = saved_positions(spark, folder).get("mysql_init_gtid_set")
+
+    def start(events: DataFrame) -> StreamingQuery:
+        return stream_failovers(events, replicas, snapshot, start_gtid_set=executed)
+
+    _run(spark, folder, "failover_events", start)
+    return public_names(replicas.read_all(FAILOVER_COLUMNS, catalog_only=True)).where("row_key IS NOT NULL")
+
+
 def stream_cdc_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Keeps the accounts with soft deletes from changes that arrive late, out of order and repeatedly."""
     replica = Table(spark, f"{_stream_accounts(spark, folder)}/replica")

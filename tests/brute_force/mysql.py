@@ -15,7 +15,7 @@ OPERATIONS = {"write": "I", "update": "U", "delete": "D"}
 
 # The parser and the tombstone placeholder of the columns that the jobs return.
 COLUMNS = {
-    **dict.fromkeys(["id", "driver_id"], (int, 0)),
+    **dict.fromkeys(["id", "driver_id", "surge"], (int, 0)),
     **dict.fromkeys(["email", "grade", "voucher"], (str, "")),
     "fare": (decimal(10, 2), 0),
     "toll": (decimal(36, 2), 0),
@@ -49,8 +49,8 @@ def events(folder):
     return [SimpleNamespace(**vars(row), lsn=lsn) for lsn, row in sorted(unique.items())]
 
 
-def changes(folder):
-    for event in (event for event in events(folder) if event.event_kind in OPERATIONS):
+def changes(folder, log=events):
+    for event in (event for event in log(folder) if event.event_kind in OPERATIONS):
         names = [column["column_name"] for column in event.column_defs or []]
         shared = {"table": (event.schema_name, event.table_name), "time": datetime.fromtimestamp(event.event_ts, UTC)}
         op = OPERATIONS[event.event_kind]
@@ -109,6 +109,29 @@ def mysql_replicate_gtid(folder):
         yield row.table[1], row.key, row.lsn, row.event.gtid, *values(row.image, "email fare updated_at")
 
 
+def applied_through_failovers(folder):
+    """The events of each new transaction's first whole copy, in the order of servers and positions."""
+    landed = tables.load(folder, "failover_events")
+    first_read = {row.server_uuid: row.landed_at for row in sorted(landed, key=lambda row: row.landed_at, reverse=True)}
+    placed = {(first_read[e.server_uuid], e.server_uuid, position(e.log_file, e.log_pos)): e for e in landed}
+    ordered = [SimpleNamespace(**vars(row), lsn=place[-1]) for place, row in sorted(placed.items())]
+    source = dict.fromkeys(members(tables.saved(folder).get("mysql_init_gtid_set", "")))
+    for event in (event for event in ordered if event.event_kind == "xid"):
+        source.setdefault(transaction(event.gtid) or event.gtid, event.server_uuid)
+    return [event for event in ordered if source.get(transaction(event.gtid) or event.gtid) == event.server_uuid]
+
+
+def mysql_failover_replicate(folder):
+    wanted = tables.selected(folder, "mysql", "fleet", exclude=())
+    applied = tables.split_key_changes(folder, "mysql", changes(folder, applied_through_failovers))
+    for row in tables.replay([*tables.snapshot(folder, "mysql", wanted), *(r for r in applied if r.table in wanted)]):
+        origin = (None, None, None) if row.op == "S" else (row.event.server_uuid, row.lsn, row.event.gtid)
+        yield row.table[1], row.key, *origin, *values(row.image, "email grade fare updated_at")
+
+
+stream_mysql_failover = mysql_failover_replicate
+
+
 def stream_mysql_replicate(folder):
     for row in (row for row in after_start(folder) if row.table[0] == "fleet"):
         cells = values(row.image, "email fare updated_at")

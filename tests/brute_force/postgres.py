@@ -170,6 +170,20 @@ def pg_replicate_log_only(folder):
         yield row.table[1], row.key, row.lsn, *values(row.image, "email notes quantity updated_at")
 
 
+def publish_dataset(folder):
+    high, _, low = tables.saved(folder).get("pg_last_commit", "0/0").partition("/")
+    for run_no, end in enumerate([0, int(high, 16) * 2**32 + int(low, 16), 2**63], 1):
+        for table in tables.selected(folder, "postgres", "shop", exclude=()):
+            loaded = [row for row in history(folder, [table]) if row.op == "S" or row.commit_lsn <= end]
+            names = {column.column_name for column in tables.catalog(folder, "postgres")[table]}
+            names = ",".join(sorted(names.union(*(row.image for row in loaded))))
+            rows = tables.replay(loaded) if tables.key_columns(folder, "postgres", table) else loaded
+            cells = [(row.lsn, *values(row.image, "email amount quantity")) for row in rows]
+            lsns, emails, *numbers = ([row[n] for row in cells if row[n] is not None] for n in range(4))
+            sums = (sum(column) if column else None for column in numbers)
+            yield run_no, table[1], len(rows), names, max(lsns, default=None), len(set(emails)), *sums
+
+
 def pgoutput_decode(folder):
     def spelled(image):
         cells = ("n" if cell is None else "u" if cell is UNCHANGED else "t" + cell for cell in image or ())

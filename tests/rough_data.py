@@ -13,11 +13,14 @@ _NULLABLE = {
     "account_changes": [*_ACCOUNT_VALUES, "moved_from"],
     "pg_frames": [],
     "binlog_events": ["gtid", "schema_name", "table_name", "column_defs", "row_images"],
+    "failover_events": ["schema_name", "table_name", "column_defs", "row_images"],
+    "extract_rows": [],
     "github_pages": ["run_id"],
     "jira_pages": ["issue_id"],
     "jira_lookup_pages": [],
 }
-TABLES = [*_NULLABLE, "account_snapshot", "source_catalog", "snapshot_rows", "mirror_rows", "log_state", "feed_cursors"]
+_UNREPEATED = "account_snapshot source_catalog snapshot_rows mirror_rows log_state feed_cursors extract_files".split()
+TABLES = [*_NULLABLE, *_UNREPEATED]
 
 _ODD_MEMBERS = (
     '"ratio":1.50,"big":1E+3,"odd name?":{"a.b":"x","`":true},"Status":"Mixed","empty":{},'
@@ -76,6 +79,7 @@ class _Roughener:
     def rows(self, table: str, rows: list[dict]) -> list[dict]:
         unique = list({repr(row): row for row in rows}.values())
         lost = {"log_state": 0.4, "pg_frames": 0.01, "binlog_events": 0.02, "github_pages": 0.02, "jira_pages": 0.005}
+        lost["failover_events"] = 0.02
         rows = [self.row(table, row) for row in unique if not self.chance(lost.get(table, 0))]
         if table in _NULLABLE:
             rows += [row for row in rows if self.chance(0.1)]

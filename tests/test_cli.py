@@ -36,6 +36,13 @@ def test_jobs_over_landed_tables(run, spark, tmp_path, command, table):
     assert not Table(spark, f"{tmp_path}/{table}").read().isEmpty()
 
 
+@pytest.mark.parametrize("command", ["mysql-failover --schema fleet --include drivers", "refresh --schema shop"])
+def test_written_tables_are_published_later(run, spark, capsys, command):
+    assert run(command + " --landed {LANDED} --destination {OUT}") == 0
+    assert run("publish {OUT}/generation-1/tables --dataset published") == 0
+    assert any(spark.table(name).count() for name in capsys.readouterr().out.split())
+
+
 def test_the_backoff_flags_reach_the_client(run, monkeypatch):
     clients = []
     # The token is made up for the test.

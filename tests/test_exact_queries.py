@@ -34,6 +34,8 @@ SQL = {
     "net_changes": "daily_net_changes",
     "history_compaction": "compacted_history",
     "key_change_lineage": "key_lineage",
+    "history_erasure": "erased_history",
+    "extract_refresh": "newest_sound_extracts",
     "stream_cdc_merge": "soft_deleted_accounts",
     "stream_replica_totals": "plan_totals",
     "stream_change_rates": "hourly_change_rates",
