@@ -13,12 +13,10 @@ from tablesync.llm.packing_plan import PackingOptions, Slot, plan_slots
 from tablesync.llm.ranks import ranked
 from tablesync.llm.word_tokens import TOKEN_TYPE
 from tablesync.session import collect_metadata, metadata_rows
-from tablesync.sinks.workspace import stage
 
 _SLOT_COLUMNS = ", ".join(f"{name} long" for name in Slot._fields)
 
 
-@materialised
 def pack_tokens(encoded: DataFrame, options: PackingOptions = PackingOptions()) -> DataFrame:
     """Places every token of `doc_id` and binary `tokens`, as `WordTokenizer.encode` gives them, in one sequence.
 
@@ -30,20 +28,8 @@ def pack_tokens(encoded: DataFrame, options: PackingOptions = PackingOptions())
     Documents may have any length, and one with null or no tokens has no piece. Other columns are ignored, and no rows
     give no rows.
     """
-    pieces = stage(_cut(encoded, options.window), "pieces")
-    histogram = collect_metadata(pieces.groupBy("length").count(), "lengths", options.window)
-    # There are a few patterns per length, and each has fewer than the square root of twice the window in lengths.
-    slots = F.broadcast(metadata_rows(encoded.sparkSession, plan_slots(dict(histogram), options), _SLOT_COLUMNS))
-
-    order = ["lot", "doc_id", "start"]
-    numbered = ranked(pieces.select("piece_id", "length", *order), "length", order)
-    addresses = (
-        numbered.join(slots, "length")
-        .withColumn("turn", F.col("position") - F.col("first"))
-        .where("turn >= 0 AND turn < count")
-        .selectExpr("piece_id", "base + turn div copies * stride + turn % copies * length AS address")
-    )
-    return _split_at_sequence_ends(pieces.join(addresses, "piece_id", "left"), options.window)
+    pieces = _cut(encoded, options.window)
+    return _split_at_sequence_ends(pieces.join(_addresses(pieces, options), "piece_id", "left"), options.window)
 
 
 def assemble_sequences(pieces: DataFrame, options: PackingOptions = PackingOptions(), pad_id: int = 0) -> DataFrame:
@@ -72,6 +58,7 @@ def _token_range(start: Column, length: Column) -> Column:
     return F.substring("tokens", (start * size + 1).cast("int"), (length * size).cast("int")).alias("tokens")
 
 
+@materialised
 def _cut(encoded: DataFrame, window: int) -> DataFrame:
     """Whole windows from the start of each document, and its rest."""
     start, total = F.col("start"), F.col("doc_tokens")
@@ -86,6 +73,22 @@ def _cut(encoded: DataFrame, window: int) -> DataFrame:
     )
 
 
+@materialised
+def _addresses(pieces: DataFrame, options: PackingOptions) -> DataFrame:
+    """The `address` of each `piece_id`: its first token's place, with all sequences laid end to end."""
+    histogram = collect_metadata(pieces.groupBy("length").count(), "lengths", options.window)
+    # There are a few patterns per length, and each has fewer than the square root of twice the window in lengths.
+    slots = F.broadcast(metadata_rows(pieces.sparkSession, plan_slots(dict(histogram), options), _SLOT_COLUMNS))
+    order = ["lot", "doc_id", "start"]
+    return (
+        ranked(pieces.select("piece_id", "length", *order), "length", order)
+        .join(slots, "length")
+        .withColumn("turn", F.col("position") - F.col("first"))
+        .where("turn >= 0 AND turn < count")
+        .selectExpr("piece_id", "base + turn div copies * stride + turn % copies * length AS address")
+    )
+
+
 def _split_at_sequence_ends(placed: DataFrame, window: int) -> DataFrame:
     """Turns each piece's `address` into a sequence and an offset. What overhangs opens the next sequence."""
     skipped, room = F.col("skipped"), window - F.col("address") % window
