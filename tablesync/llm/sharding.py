@@ -42,8 +42,15 @@ def jump_hash(key: Column, shard_count: int) -> Column:
 
 
 def shard_of(key: Column | str, shard_count: int) -> Column:
-    """The shard of a key of any type. It depends on nothing but the key and the count; nulls share a shard."""
-    return jump_hash(F.xxhash64(key), shard_count)
+    """The shard of a key of any type. It depends on nothing but its value and the count; nulls share a shard."""
+    return jump_hash(_key_hash(key), shard_count)
+
+
+def _key_hash(key: Column | str) -> Column:
+    """Integers hash alike whatever their width. The optimizer knows the type, and keeps only one branch."""
+    key = F.col(key) if isinstance(key, str) else key
+    is_narrow = F.typeof(key).isin("tinyint", "smallint", "int")
+    return F.when(is_narrow, F.xxhash64(key.cast("string").cast("long"))).otherwise(F.xxhash64(key))
 
 
 def assign_shards(
@@ -60,7 +67,7 @@ def assign_shards(
     lot, salt, part, piece, before = (spare_name(rows, name) for name in ("lot", "salt", "part", "piece", "before"))
     drawn = {
         "shard": shard_of(key, shard_count),
-        lot: F.xxhash64(F.lit("slot"), key, *ties),
+        lot: F.xxhash64(F.lit("slot"), _key_hash(key), *ties),
         salt: F.xxhash64(F.monotonically_increasing_id()),
     }
     # Staged, a row has the same salt when it is counted and when it is numbered, also after a task is retried.
@@ -83,6 +90,9 @@ def assign_shards(
 
 
 def write_shards(rows: DataFrame, path: str, shard_count: int, key: str = "doc_id") -> None:
-    """Writes rows as Parquet below a new folder, in `shard=N` subfolders. Large shards get several files."""
+    """Writes rows as Parquet below a new folder, in `shard=N` subfolders. Large shards get several files.
+
+    A column `shard` of the rows is replaced, and no rows give a folder without subfolders.
+    """
     placed = rows.withColumn("shard", shard_of(key, shard_count))
     placed.hint("rebalance", "shard").write.parquet(path, partitionBy="shard")

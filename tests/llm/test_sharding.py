@@ -5,7 +5,7 @@ from zlib import crc32
 from pyspark.sql import functions as F
 
 from tablesync.llm.queries import document_shards
-from tablesync.llm.sharding import assign_shards, jump_hash, write_shards
+from tablesync.llm.sharding import assign_shards, jump_hash, shard_of, write_shards
 from tablesync.session import metadata_rows
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
@@ -62,3 +62,14 @@ def test_written_shards_hold_the_assigned_rows(spark, tmp_path):
     documents, path = as_documents(spark, ODD_ROWS), str(tmp_path / "shards")
     write_shards(documents, path, 3)
     assert_same_rows(spark.read.parquet(path), assign_shards(documents, 3).select("doc_id", "text", "shard"))
+    write_shards(documents.withColumn("shard", F.lit("old")), f"{path}-again", 3)
+    assert_same_rows(spark.read.parquet(f"{path}-again"), spark.read.parquet(path))
+    write_shards(as_documents(spark, []), str(tmp_path / "none"), 3)
+    assert not list(tmp_path.glob("none/shard=*"))
+
+
+def test_the_width_of_an_integer_key_changes_no_place(spark):
+    narrow, wide = (spark.range(-500, 500).selectExpr(f"{kind}(id) AS doc_id") for kind in ("smallint", "bigint"))
+    assert_same_rows(assign_shards(narrow, 40), assign_shards(wide, 40))
+    others = as_documents(spark, ODD_ROWS).select(shard_of("text", 2), shard_of(F.struct("doc_id", "text"), 2))
+    assert {shard for row in others.collect() for shard in row} == {0, 1}
