@@ -3,6 +3,10 @@
 A document is toxic if any of its sentences is, but only documents have labels. A logistic model scores each
 sentence by its hashed words and word stems, the noisy-or of these scores is the document's, and the likelihood
 of the document labels trains the sentence model. The same scores then point at the offending sentences.
+
+The fitted bias gives every sentence a small chance, which stands for the labels that no word explains. That is no
+evidence, and would add up to certainty over a book. So scoring uses a leaky noisy-or: each document has that chance
+once, and a sentence adds only what its words raise it by.
 """
 
 from dataclasses import dataclass
@@ -28,6 +32,8 @@ _FEATURE_BITS = 21
 # Keeps every probability away from 0 and 1.
 _MAX_LOGIT = 30.0
 _MIN_WEIGHT = 1e-3
+# Words that don't even double a sentence's odds are taken for noise of the fit.
+MIN_EVIDENCE = 0.7
 
 
 @dataclass(frozen=True)
@@ -53,11 +59,15 @@ class TrainingOptions:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's logit is the `bias` plus the `weights` of its words' `features`; at most 2^21 have any."""
+    """A sentence's logit is the `bias` plus the `weights` of its words' `features`; at most 2^21 have any.
+
+    `leak` is the chance that a document is toxic although none of its sentences shows it.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    leak: float = 0.0
 
 
 def train_toxicity(
@@ -83,8 +93,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_threshol
 
     Returns one row per input row: `doc_id`, `score` (the chance that any sentence is toxic), `n_sentences`, and
     `offending`: the sentences that reach the threshold, as ranges of code points with their scores. A null text
-    or one without words scores 0. Texts are read whole, at any length. Ids are only passed on, so they may be
-    null or repeat. Other columns are ignored, and no rows give no rows.
+    or one without words scores 0. Texts are read whole. Sentences without evidence add nothing, however many there
+    are, but weak evidence does add up, so judge books by `offending`. Ids are only passed on, so they may be null or
+    repeat. Other columns are ignored, and no rows give no rows.
     """
     return map_texts(ids_and_texts(documents), partial(_score_texts, model, sentence_threshold), _SCORES)
 
@@ -164,7 +175,8 @@ def _fit(bags: pa.Table, options: TrainingOptions) -> ToxicityModel:
         parameters[:-1] = np.maximum(parameters[:-1], 0)
         average = 0.9 * average + 0.1 * parameters
     used = np.flatnonzero(average[:-1] > _MIN_WEIGHT)
-    return ToxicityModel(features[used], average[used], float(average[-1]))
+    _, unexplained = _noisy_or(np.full(len(document), average[-1]), document, len(bags))
+    return ToxicityModel(features[used], average[used], float(average[-1]), float(np.median(unexplained)))
 
 
 def _score_texts(model: ToxicityModel, threshold: float, texts: pa.RecordBatch) -> dict:
@@ -174,8 +186,14 @@ def _score_texts(model: ToxicityModel, threshold: float, texts: pa.RecordBatch)
     first, last = _sentences(tokens)
     document = owners(tokens.bounds, first)
     by_word = sum(weights[feature] for feature in _word_features(tokens))
-    logits = model.bias + np.add.reduceat(by_word, first, dtype=np.float64)
-    sentence_scores, scores = _noisy_or(logits, document, len(texts))
+    # A word counts once in its sentence, however often it is repeated.
+    telling = np.flatnonzero(by_word)
+    sentence = owners(first, telling)
+    _, once = np.unique(tokens.hashes[telling] + scrambled(sentence), return_index=True)
+    evidence = np.bincount(sentence[once], by_word[telling[once]], len(first))
+    surprise = np.logaddexp(0, model.bias + evidence * (evidence >= MIN_EVIDENCE)) - np.logaddexp(0, model.bias)
+    sentence_scores, sentence_counts = -np.expm1(-surprise), np.bincount(document, minlength=len(texts))
+    scores = 1 - (1 - model.leak * (sentence_counts > 0)) * np.exp(-np.bincount(document, surprise, len(texts)))
 
     found = np.flatnonzero(sentence_scores >= threshold)
     origin = tokens.text_starts[document[found]]
@@ -184,6 +202,6 @@ def _score_texts(model: ToxicityModel, threshold: float, texts: pa.RecordBatch)
     return {
         "doc_id": texts["doc_id"],
         "score": scores,
-        "n_sentences": np.bincount(document, minlength=len(texts)),
+        "n_sentences": sentence_counts,
         "offending": lists(np.searchsorted(first[found], tokens.bounds), offending),
     }

@@ -1,6 +1,13 @@
+import math
+import re
+
 import numpy as np
+import pytest
 
+from tablesync.llm import toxicity
+from tablesync.llm.corpus import read_table
 from tablesync.llm.queries import toxicity_scores
+from tablesync.llm.tokens import Tokens
 from tablesync.llm.toxicity import TrainingOptions, score_toxicity, train_toxicity
 from tablesync.session import metadata_rows
 from tests.llm.samples import ODD_ROWS, as_documents, prose, table_rows, with_clashing_columns
@@ -39,6 +46,47 @@ def test_document_labels_teach_which_sentence_offends(spark):
     assert [(row.score, row.n_sentences) for row in odd[:3]] == [(0, 0)] * 3
 
 
+@pytest.fixture(scope="module")
+def book_scores(spark, data_root) -> dict[str, float]:
+    folder = str(data_root / "sf0.1")
+    known = read_table(spark, folder, "labels").where("doc_id >= 1500")
+    model = train_toxicity(read_table(spark, folder, "documents"), known)
+    labels = dict(table_rows(folder, "labels", "doc_id", "toxic"))
+    texts = dict(table_rows(folder, "documents", "doc_id", "text"))
+    clean, toxic = ([texts[key] for key in range(1500) if labels.get(key) == label] for label in (0, 1))
+    garden = "The garden is lovely today. " * 10_000
+    books = {"harmless": garden * 2, "one insult": f"{garden}{toxic[0]}\n{garden}", "varied": "\n".join(clean[:300])}
+    scored = score_toxicity(as_documents(spark, enumerate(books.values())), model)
+    return dict(zip(books, (row.score for row in scored.collect())))
+
+
+def test_sentences_without_evidence_neither_add_up_nor_hide_an_insult(book_scores):
+    assert book_scores["harmless"] < 0.01 and book_scores["one insult"] >= 0.5
+
+
+@pytest.mark.xfail(reason="The model's own small errors add up over 10,000 varied sentences")
+def test_a_book_of_many_clean_documents_is_clean(book_scores):
+    assert book_scores["varied"] < 0.5
+
+
+def test_the_scores_equal_a_leaky_noisy_or_word_by_word(spark):
+    weights = {"grumblewort": 5.0, "utter": 1.5, "you": 0.25}
+    features = [toxicity._word_features(Tokens([word]))[0][0] for word in weights]
+    model = toxicity.ToxicityModel(np.array(features), np.array(list(weights.values())), bias=-6.0, leak=0.01)
+
+    def plain_score(text: str) -> float:
+        harmless = 1 - model.leak
+        for sentence in re.split(r"[.!?\n]", text):
+            evidence = sum(weights.get(word, 0) for word in sentence.lower().split())
+            if evidence >= toxicity.MIN_EVIDENCE:
+                harmless *= (1 + math.exp(model.bias)) / (1 + math.exp(model.bias + evidence))
+        return 1 - harmless
+
+    rows = [*ROWS[:12], (12, "You you. " * 500), (13, "Utter you! " * 40)]
+    scores = [row.score for row in score_toxicity(as_documents(spark, rows), model).collect()]
+    assert scores == pytest.approx([plain_score(text) for _, text in rows])
+
+
 def test_a_bounded_sample_gives_one_model_for_any_partitioning(spark):
     documents, labels, options = as_documents(spark, ROWS), as_labels(spark, LABELS), TrainingOptions(max_documents=25)
     one, other = (train_toxicity(rows, labels, options) for rows in (documents, documents.repartition(5)))
