@@ -1,22 +1,24 @@
 """Finding benchmark items in documents, also when their numbers, names and units were changed.
 
 Both sides are rewritten as templates, with a typed placeholder for each such *slot*, and the hashes of their
-template windows are joined. The windows that line up between a document and an item count only if their slots
-correspond one to one, as they do when a question is filled with new values. A slot may span several words, so
-"Mara buys 12" has the template of "Mary Ann buys twenty-five". Texts are also compared as they stand, in lower
-case, since a copy in capitals no longer shows which words are names.
-
-A *stock phrase* that many items share would pair each of them with every document that uses it. Where such phrases
-are too little of an item to make a leak, they are looked up only in the documents that hold more of that item.
+template windows are joined. The windows that line up between a document and an item count only if their names and
+units correspond one to one, as they do when a question is filled with new values. Numbers are free, since two of them
+are often equal by chance. A slot may span several words, so "Mara buys 12" has the template of "Mary Ann buys
+twenty-five". Texts are also compared as they stand, in lower case, since a copy in capitals no longer shows which
+words are names.
+
+A *stock phrase*, such as an instruction that many items open with, says nothing about any one of them. It is looked
+up only in the documents that hold more of an item, and never makes a leak by itself.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.names import spare_name
@@ -51,7 +53,8 @@ UNIT_WORDS = """
 _LITERAL, _NUMBER, _UNIT, _NAME = range(4)
 # One of these between two tokens of the same type makes them one slot, as in New York, twenty-five, 3/4 and 10:30.
 _JOINERS = [ord(char) for char in " -/:"]
-_WINDOWS = "templated boolean, start long, n_tokens long, fingerprint long, slots array<long>"
+_WINDOWS = "templated boolean, start long, fingerprint long, slots array<long>"
+_ITEM_WINDOWS = f"item_id long, item_key binary, template long, n_tokens long, {_WINDOWS}"
 _WINDOW_KEY = ["fingerprint", "templated"]
 _ITEM_FORM = ["item_key", "templated"]
 _PAIR = ["row_key", "doc_id", "item_key", "item_id"]
@@ -67,13 +70,14 @@ class TemplateOptions:
     """What counts as a leaked item. In a template, a slot is one token however many words fill it.
 
     Attributes:
-        window: The number of tokens in a window. An item with fewer is too unspecific to match anything.
-        min_literals: How many tokens of a template window must be no slots.
-        min_tokens: How many of an item's tokens the matching windows must cover; all, if it has fewer.
+        window: The number of tokens in a window. An item with fewer is one window of its own length.
+        min_literals: How many tokens of a window must be no slots. See `unspecific_items` for those with fewer.
+        min_tokens: How many of an item's tokens the matching windows must cover, and how many of those outside its
+            stock phrases; all, where it has fewer. An item of nothing but stock phrases must be there whole.
         min_consistency: The least share of the pairings of slot values that are one to one. Below 1, two
-            parameters may happen to be equal on one side.
+            names or units may happen to be equal on one side.
         numbers, units: The words that are slots of these types, beside digits and signs such as % and $.
-        stock_uses: A window that the benchmark has more often is a stock phrase. It does not affect the result.
+        stock_uses: A window is a stock phrase if more items have it. Items with one template count once.
     """
 
     window: int = 8
@@ -94,22 +98,28 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, options: TemplateOpti
     texts match nothing; others are read whole. Ids may be null or repeat on both sides, and rows equal in id
     and text count once. Other columns are ignored, and either table may be empty.
     """
-    item_key = row_digest(text_digest(), "item_id").alias("item_key")
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text(), item_key).distinct()
-    cut = map_texts(items, partial(_cut_windows, options, None), f"item_id long, item_key binary, {_WINDOWS}")
-    item_windows, counts = stage_measured(cut, "item_windows", windows=F.count("*"))
+    lengths = F.collect_set(F.least("n_tokens", F.lit(options.window)))
+    item_windows = _item_windows(_items(benchmark), options)
+    item_windows, counts = stage_measured(item_windows, "item_windows", windows=F.count("*"), lengths=lengths)
     rows = ids_and_texts(documents).withColumn("row_key", row_digest(text_digest()))
-    cut_likely = partial(_cut_windows, options, _window_filter(item_windows, counts["windows"]))
-    found = map_texts(rows, cut_likely, f"doc_id long, row_key binary, {_WINDOWS}").drop("n_tokens").distinct()
+    cut_likely = partial(_cut_windows, options, counts["lengths"], _window_filter(item_windows, counts["windows"]))
+    found = map_texts(rows, cut_likely, f"doc_id long, row_key binary, {_WINDOWS}").distinct()
     found = found.withColumnsRenamed({"start": "found_at", "slots": "found_slots"})
     matches = _matched_tokens(_hits(found, item_windows, options), options)
 
-    leaks = matches.where(_makes_leak(F.col("matched"), options))
+    is_enough = F.col("matched") >= F.least("n_tokens", F.lit(options.min_tokens))
+    leaks = matches.where(is_enough & (F.col("matched_own") >= F.col("needed_own")))
     coverage = F.col("matched") / F.col("n_tokens")
     changed = F.max_by("changed", F.struct(coverage, ~F.col("templated")))
     return leaks.groupBy(*_PAIR).agg(F.max(coverage).alias("coverage"), changed.alias("changed_slots")).drop("item_key")
 
 
+def unspecific_items(benchmark: DataFrame, options: TemplateOptions = TemplateOptions()) -> DataFrame:
+    """The `item_id` and `text` of the items, such as "Yes.", that are too short for `find_leaks` to look for."""
+    items = _items(benchmark)
+    return items.join(_item_windows(items, options), "item_key", "left_anti").drop("item_key")
+
+
 def flag_contaminated(
     documents: DataFrame, benchmark: DataFrame, options: TemplateOptions = TemplateOptions()
 ) -> DataFrame:
@@ -142,48 +152,74 @@ def drop_contaminated(
     return clean.union(likely.join(leaked, row_digest(text_digest()) == F.col(key), "left_anti"))
 
 
-def _covered(starts: Column, options: TemplateOptions) -> Column:
-    """The tokens inside the windows with these starts."""
-    return F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + options.window - 1))))
+def _items(benchmark: DataFrame) -> DataFrame:
+    item_key = row_digest(text_digest(), "item_id").alias("item_key")
+    return benchmark.select(F.col("item_id").cast("long"), whole_text(), item_key).distinct()
+
+
+def _item_windows(items: DataFrame, options: TemplateOptions) -> DataFrame:
+    return map_texts(items, partial(_cut_windows, options, range(1, options.window), None), _ITEM_WINDOWS)
 
 
-def _makes_leak(matched: Column, options: TemplateOptions) -> Column:
-    return matched >= F.least("n_tokens", F.lit(options.min_tokens))
+def _covered(starts: Column, options: TemplateOptions) -> Column:
+    """The tokens inside an item's windows with these starts."""
+    reach = F.least("n_tokens", F.lit(options.window)) - 1
+    return F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + reach))))
+
 
+def _with_stock_phrases(item_windows: DataFrame, options: TemplateOptions) -> DataFrame:
+    """Adds the tokens of each window that are its item's `own`, and how many of those a leak needs.
 
-def _stock_windows(item_windows: DataFrame, options: TemplateOptions) -> DataFrame:
-    """The stock phrases of the items that cannot leak through those alone."""
-    frequent = item_windows.groupBy(_WINDOW_KEY).count().where(F.col("count") > options.stock_uses)
-    stock = skew_join(item_windows, frequent, _WINDOW_KEY, "left_semi")
-    with_starts = stock.withColumn("starts", F.collect_list("start").over(Window.partitionBy(_ITEM_FORM)))
-    return with_starts.where(~_makes_leak(F.size(_covered(F.col("starts"), options)), options)).drop("starts")
+    Only a window that `leads` pairs documents with its item: one that is no stock phrase, or else the item's rarest.
+    """
+    uses = item_windows.groupBy(_WINDOW_KEY).agg(F.count_distinct("template").alias("uses"))
+    counted, is_stock = skew_join(item_windows, uses, _WINDOW_KEY), F.col("uses") > options.stock_uses
+    forms = counted.groupBy(*_ITEM_FORM, "n_tokens").agg(
+        F.size(_covered(F.collect_list("start"), options)).alias("n_covered"),
+        _covered(F.collect_list(F.when(is_stock, F.col("start"))), options).alias("stock"),
+        F.min_by("start", F.struct("uses", "start")).alias("rarest"),
+    )
+    n_own, tokens = F.col("n_covered") - F.size("stock"), _covered(F.array("start"), options)
+    return counted.join(forms, [*_ITEM_FORM, "n_tokens"]).select(
+        *item_windows.drop("template").columns,
+        (~is_stock | (F.col("start") == F.col("rarest"))).alias("leads"),
+        F.when(n_own > 0, F.array_except(tokens, "stock")).otherwise(tokens).alias("own"),
+        F.when(n_own > 0, F.least(n_own, F.lit(options.min_tokens))).otherwise(F.col("n_covered")).alias("needed_own"),
+    )
 
 
 def _hits(found: DataFrame, item_windows: DataFrame, options: TemplateOptions) -> DataFrame:
     """Pairs the equal windows of documents and items, but for those that have only stock phrases in common."""
-    stock, counts = stage_measured(_stock_windows(item_windows, options), "stock", windows=F.count("*"))
-    if not counts["windows"]:
-        return found.join(item_windows, _WINDOW_KEY)
-    found, telling = stage(found, "found"), item_windows.join(stock, [*_ITEM_FORM, "start"], "left_anti")
-    hits = stage(found.join(telling, _WINDOW_KEY), "hits")
-    wanted = skew_join(hits.select("row_key", *_ITEM_FORM).distinct(), stock, _ITEM_FORM)
+    marked = _with_stock_phrases(item_windows, options)
+    marked, counts = stage_measured(marked, "marked_windows", stock=F.count_if(~F.col("leads")))
+    if not counts["stock"]:
+        return found.join(marked, _WINDOW_KEY)
+    found = stage(found, "found")
+    hits = stage(found.join(marked.where("leads"), _WINDOW_KEY), "hits")
+    wanted = skew_join(hits.select("row_key", *_ITEM_FORM).distinct(), marked.where("NOT leads"), _ITEM_FORM)
     return hits.unionByName(wanted.join(found, ["row_key", *_WINDOW_KEY]))
 
 
 def _matched_tokens(hits: DataFrame, options: TemplateOptions) -> DataFrame:
     """Per document and item, plain and templated: the tokens `matched` with consistent slots, and slots `changed`."""
-    pair = [*_PAIR, "templated", "n_tokens"]
+    pair = [*_PAIR, "templated", "n_tokens", "needed_own"]
     # The hits at one shift between document and item are one occurrence, so the item's length bounds the lists.
     occurrences = hits.groupBy(*pair, (F.col("found_at") - F.col("start")).alias("shift")).agg(
         F.collect_set("start").alias("starts"),
+        F.array_distinct(F.flatten(F.collect_list("own"))).alias("own"),
         F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("slots", "found_slots")))).alias("pairings"),
     )
-    values = F.least(*(F.size(F.array_distinct(f"pairings.{side}")) for side in ("slots", "found_slots")))
-    covered = _covered(F.col("starts"), options)
+    bound = F.filter("pairings", lambda pairing: pairing["slots"] % 2 == 0)
+    conflicts = F.size(bound) - F.least(*(F.size(F.array_distinct(bound[side])) for side in ("slots", "found_slots")))
     changed = F.size(F.filter("pairings", lambda pairing: pairing["slots"] != pairing["found_slots"]))
-    consistent = occurrences.where(values >= options.min_consistency * F.size("pairings"))
-    tokens = consistent.select(*pair, changed.alias("changed"), F.explode(covered).alias("token"))
-    return tokens.groupBy(*pair).agg(F.size(F.collect_set("token")).alias("matched"), F.max("changed").alias("changed"))
+    consistent = occurrences.where(F.size("pairings") - conflicts >= options.min_consistency * F.size("pairings"))
+    both = F.arrays_zip(_covered(F.col("starts"), options), "own")
+    tokens = consistent.select(*pair, changed.alias("changed"), F.inline(both).alias("token", "own_token"))
+    return tokens.groupBy(*pair).agg(
+        F.size(F.collect_set("token")).alias("matched"),
+        F.size(F.collect_set("own_token")).alias("matched_own"),
+        F.max("changed").alias("changed"),
+    )
 
 
 def _window_filter(windows: DataFrame, count: int) -> np.ndarray:
@@ -213,8 +249,14 @@ def _templates(options: TemplateOptions, tokens: Tokens) -> tuple[np.ndarray, np
     return types[heads], np.add.reduceat(tokens.hashes, heads), np.searchsorted(heads, tokens.bounds)
 
 
-def _cut_windows(options: TemplateOptions, bitmap: np.ndarray | None, texts: pa.RecordBatch) -> dict:
-    """The plain and the template windows of texts, as far as the bitmap lets them pass, with their slot values."""
+def _cut_windows(
+    options: TemplateOptions, lengths: Iterable[int], bitmap: np.ndarray | None, texts: pa.RecordBatch
+) -> dict:
+    """The plain and the template windows of texts, with their slot values, which are odd for numbers.
+
+    Beside the usual windows there are those of some shorter `lengths`. Documents have all that the bitmap lets pass.
+    Items come without a bitmap, and have a shorter window only if it is the whole item.
+    """
     # In capitals, ß is written SS.
     tokens = Tokens([normalize("NFKC", text).replace("ß", "ss") for text in texts["text"].tolist()])
     types, values, template_bounds = _templates(options, tokens)
@@ -224,21 +266,28 @@ def _cut_windows(options: TemplateOptions, bitmap: np.ndarray | None, texts: pa.
     symbols = np.append(tokens.hashes, np.where(is_slot, scrambled(np.arange(_NAME + 1))[types], values))
     bounds = np.append(tokens.bounds, len(tokens.hashes) + template_bounds[1:])
     slots_before = np.append(np.zeros(len(tokens.hashes), np.int64), bounds_of(is_slot))
-    starts = window_starts(bounds, options.window)
-    hashes = Fingerprints(symbols).sliding(options.window).view(np.int64)
-    if bitmap is not None:
-        bits = bitmap[hashes >> 6 & len(bitmap) - 1] >> (hashes & 63) & 1
-        starts = starts[bits[starts] == 1]
-    slot_counts = slots_before[starts + options.window] - slots_before[starts]
-    specific = slot_counts <= max(options.window - options.min_literals, 0)
-    starts, slot_counts = starts[specific], slot_counts[specific]
-
-    owner, slots = owners(bounds, starts), values[is_slot][ranges(slots_before[starts], slot_counts)]
+    fingerprints, windows = Fingerprints(symbols), []
+    for length in sorted({*lengths, options.window}):
+        starts, hashes = window_starts(bounds, length), fingerprints.sliding(length).view(np.int64)
+        if bitmap is not None:
+            bits = bitmap[hashes >> 6 & len(bitmap) - 1] >> (hashes & 63) & 1
+            starts = starts[bits[starts] == 1]
+        elif length < options.window:
+            starts = bounds[:-1][np.diff(bounds) == length]
+        slot_counts = slots_before[starts + length] - slots_before[starts]
+        specific = length - slot_counts >= min(options.min_literals, options.window)
+        windows.append(np.stack([starts, slot_counts, hashes[starts]])[:, specific])
+    starts, slot_counts, hashes = np.concatenate(windows, axis=1)
+
+    marked_values = (values << 1 | (types == _NUMBER))[is_slot]
+    owner, slots = owners(bounds, starts), marked_values[ranges(slots_before[starts], slot_counts)]
+    templates = fingerprints.between(bounds[len(texts) : -1], bounds[len(texts) + 1 :]).view(np.int64)
     return {
         **{name: texts[name].take(owner % len(texts)) for name in texts.schema.names if name != "text"},
         "templated": owner >= len(texts),
         "start": starts - bounds[owner],
         "n_tokens": np.diff(bounds)[owner],
-        "fingerprint": hashes[starts],
+        "template": templates[owner % len(texts)],
+        "fingerprint": hashes,
         "slots": lists(bounds_of(slot_counts), slots.view(np.int64)),
     }

@@ -1,7 +1,15 @@
 import re
+from itertools import product
+from random import Random
 
 from tablesync.llm import decontamination
-from tablesync.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from tablesync.llm.decontamination import (
+    TemplateOptions,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+    unspecific_items,
+)
 from tablesync.llm.queries import benchmark_leaks
 from tablesync.session import metadata_rows
 from tests.compare import assert_same_rows, tuples
@@ -62,9 +70,10 @@ def test_a_copied_stretch_counts_whatever_fills_the_slots_after_it(spark):
 
 
 def test_a_stock_phrase_counts_towards_a_leak_but_pairs_nothing_by_itself(spark, monkeypatch):
-    stock, prompt, paired = prose(1, 11), prose(2, 15), set()
+    stock, prompt, paired = prose(1, 11), prose(2, 17), set()
     items = [(key, f"{stock if key < 30 else prompt} own{'x' * key} {prose(10 + key, 4)}") for key in range(50)]
-    rows = [(key, f"{stock} {prose(100 + key, 20)}") for key in range(40)] + [(40, items[3][1]), (41, prompt)]
+    rows = [(key, f"{[stock, prompt][key % 2]} {prose(100 + key, 20)}") for key in range(40)]
+    rows += [(40, items[3][1]), (41, prompt), (42, items[33][1]), (43, f"{prompt} own{'x' * 34} and other words")]
     match = decontamination._matched_tokens
 
     def note_and_match(hits, options):
@@ -73,9 +82,36 @@ def test_a_stock_phrase_counts_towards_a_leak_but_pairs_nothing_by_itself(spark,
 
     monkeypatch.setattr(decontamination, "_matched_tokens", note_and_match)
     leaks = find_leaks(as_documents(spark, rows), as_benchmark(spark, [*items, (None, items[3][1])]))
-    expected = [(40, 3, 1.0), (40, None, 1.0), *((41, key, 0.75) for key in range(30, 50))]
-    assert_same_rows(leaks.select("doc_id", "item_id", "coverage"), expected)
-    assert paired == {leak[:2] for leak in expected}
+    assert_same_rows(leaks.select("doc_id", "item_id", "coverage"), [(40, 3, 1.0), (40, None, 1.0), (42, 33, 1.0)])
+    assert paired == {(40, 3), (40, None), (42, 33), (43, 34)}
+
+
+def test_short_items_are_found_whole_and_the_shortest_are_listed(spark):
+    question = "Who wrote the novel Crime and Punishment?"
+    benchmark = as_benchmark(spark, [(1, question), (2, "Yes."), (3, None), (4, QUESTION)])
+    rows = [(1, f"{prose(1, 30)} {question.lower()} {prose(2, 30)}"), (2, "Yes. Who wrote the novel?"), (3, question)]
+    assert_same_rows(find_leaks(as_documents(spark, rows), benchmark).select("doc_id", "coverage"), [(1, 1), (3, 1)])
+    assert_same_rows(unspecific_items(benchmark), [(2, "Yes."), (3, "")])
+
+
+def test_randomly_filled_questions_equal_a_plain_template_matcher(spark):
+    # A question that is made up for the test. No 8 tokens in a row go without a number, which all documents change.
+    template = "{} now has {} {} and then lends {} {} to her friend {} for {} coins while {} hides {} more"
+    random, choices = Random(1), {"N": ["Mara", "Ole", "Ida"], "U": ["kg", "oz"]}
+
+    def fillings(count: int, numbers: list[int]) -> list[list]:
+        return [[random.choice(choices.get(kind, numbers)) for kind in "N#U#UN#N#"] for _ in range(count)]
+
+    def corresponds(item: list, document: list) -> bool:
+        pairs = {pair for pair in zip(item, document) if isinstance(pair[0], str)}
+        return len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values()))
+
+    items, documents = fillings(20, [5, 6]), fillings(40, [7, 9])
+    texts, questions = (enumerate([template.format(*values) for values in rows]) for rows in (documents, items))
+    leaks = find_leaks(as_documents(spark, texts), as_benchmark(spark, questions), TemplateOptions(min_consistency=1))
+    expected = [pair for pair in product(range(40), range(20)) if corresponds(items[pair[1]], documents[pair[0]])]
+    assert 20 < len(expected) < 400
+    assert_same_rows(leaks.select("doc_id", "item_id"), expected)
 
 
 def test_only_the_contaminated_rows_are_dropped(spark):
