@@ -1,4 +1,4 @@
-"""Turning a table of documents into training data: filters, deduplication, sharding and tokenizing.
+"""Turning a table of documents into training data: filters, deduplication, repair, tokenizing, packing and manifests.
 
 A document is a row with an integer `doc_id` and a string `text`. Nothing else in the library imports this
 package.

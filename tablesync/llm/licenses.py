@@ -4,29 +4,40 @@ A stretch of text is aligned with a template as in a patience diff: words that o
 the longest run of anchors in the same order is kept, and the gaps between them are aligned in the same way.
 The share of the template's words that find a partner is the *coverage*, so filled-in names, comment markers,
 new line breaks and small edits do no harm.
+
+Which stretch is aligned follows from the phrases of the template that the whole text has in their order, however far
+apart, so an inserted clause of any length does no harm either. Short notices are also aligned around a rare word.
 """
 
 import tomllib
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from importlib.resources import files
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tablesync.llm.arrays import owners
+from tablesync.llm.arrays import Fingerprints, owners, runs
 from tablesync.llm.corpus import ids_and_texts, map_texts
 from tablesync.llm.tokens import Tokens, among, token_hashes
 
-_LICENSES = "doc_id long, licenses array<struct<license string, family string, coverage double, start long, end long>>"
+_MATCH = "license string, family string, coverage double, start long, end long, n_words long"
+_LICENSES = f"doc_id long, licenses array<struct<{_MATCH}>>"
 
-# A match may be this many times as long as its template, plus a few words on either side.
-_MAX_STRETCH = 1.5
+# Beyond the outermost word that was found, a stretch has this much room per remaining word of the template, and a few
+# words more.
+_MARGIN = 1.5
 _SLACK_WORDS = 3
+_PHRASE_WORDS = 4
+# Where more words than this were inserted, a new passage begins. A lesser passage needs as many to count.
+_PASSAGE_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -38,34 +49,50 @@ class Template:
         family: What it means for reuse, such as `permissive` or `copyleft`.
         text: The wording.
         required: The words of the text that tell it from similar ones; a match must have them all. Text is
-            aligned around each occurrence of the first, which should be a rare word.
+            aligned around each occurrence of the first, which should be a rare word. A long text needs none.
     """
 
     license: str
     family: str
     text: str
-    required: str
+    required: str = ""
 
     def __post_init__(self):
-        required = token_hashes(self.required)
-        if not len(required) or not np.isin(required, token_hashes(self.text)).all():
+        required, words = token_hashes(self.required), token_hashes(self.text)
+        if not (len(required) or len(words) >= _PASSAGE_WORDS) or not np.isin(required, words).all():
             raise ValueError(f"A template of {self.license} must require some of its own words")
 
 
+class _Wording:
+    """A template as hashes: its `words`, the `required` ones, and the place of each phrase that it has only once."""
+
+    def __init__(self, template: Template):
+        self.template = template
+        self.words, self.required = token_hashes(template.text), token_hashes(template.required)
+        phrases, places, counts = np.unique(_phrases(self.words), return_index=True, return_counts=True)
+        self.phrases, self.places = phrases[counts == 1], places[counts == 1]
+
+
 class _Match(NamedTuple):
-    """An alignment from token `first` to `last`. Its `merit` is the words found less the words missed."""
+    """An alignment with `n_words` in some `passages` of tokens. Its `merit` is those less the words missed or added."""
 
     merit: int
-    first: int
-    last: int
-    coverage: float
-    template: Template
+    passages: list[slice]
+    n_words: int
+    wording: _Wording
 
 
 def common_templates() -> list[Template]:
-    """The notices and short texts of widespread licenses."""
+    """The notices and terms of widespread licenses."""
+
+    def template(entry: dict) -> Template:
+        if "text" not in entry:
+            whole = (files(__package__) / "license_texts" / f"{entry['license']}.txt").read_text(encoding="utf-8")
+            entry["text"] = whole.partition(entry.pop("until"))[0] if "until" in entry else whole
+        return Template(**entry)
+
     catalog = tomllib.loads((files(__package__) / "license_templates.toml").read_text(encoding="utf-8"))
-    return [Template(**entry) for entry in catalog["template"]]
+    return list(map(template, catalog["template"]))
 
 
 def scan_licenses(
@@ -74,13 +101,13 @@ def scan_licenses(
     """Finds the templates, by default the common ones, anywhere in each document, without a shuffle.
 
     Returns one row per input row: `doc_id`, and `licenses` in text order, each with `license`, `family`,
-    `coverage` and its range of code points. Of overlapping matches the one that explains most words stays, and
-    among ties the earlier template. A null or empty text has none; others are read whole. Ids are only passed
-    on, so they may be null or repeat. Other columns are ignored, and no rows give no rows.
+    `coverage`, its range of code points and the `n_words` found. Of overlapping matches the one that explains most
+    words stays, and among ties the earlier template. A null or empty text has none; others are read whole. Ids are
+    only passed on, so they may be null or repeat. Other columns are ignored, and no rows give no rows.
     """
-    templates = common_templates() if templates is None else templates
-    hashed = [(template, token_hashes(template.text), token_hashes(template.required)) for template in templates]
-    return map_texts(ids_and_texts(documents), partial(_scan_texts, hashed, min_coverage), _LICENSES)
+    wordings = list(map(_Wording, common_templates() if templates is None else templates))
+    phrases = np.unique(np.concatenate([token_hashes(""), *(wording.phrases for wording in wordings)]))
+    return map_texts(ids_and_texts(documents), partial(_scan_texts, wordings, phrases, min_coverage), _LICENSES)
 
 
 def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[tuple[int, int]]:
@@ -132,44 +159,90 @@ def _equal_ends(text: Sequence, template: Sequence, ours: range, theirs: range)
     return pairs
 
 
-def _regions(tokens: Tokens, known: np.ndarray, words: np.ndarray, cue: int, min_words: float) -> Iterator[range]:
-    """The stretches around each `cue` that hold enough of a template's words to be worth aligning."""
-    hashes = tokens.hashes[known]
-    cues = known[hashes == cue]
-    if not len(cues):
-        return
-    own, text = known[among(hashes, words)], owners(tokens.bounds, cues)
-    for place in np.flatnonzero(words == cue):
-        starts = np.maximum(cues - int(place * _MAX_STRETCH) - _SLACK_WORDS, tokens.bounds[text])
-        ends = np.minimum(cues + int((len(words) - place) * _MAX_STRETCH) + _SLACK_WORDS, tokens.bounds[text + 1])
-        enough = np.searchsorted(own, ends) - np.searchsorted(own, starts) >= min_words
-        yield from map(range, starts[enough].tolist(), ends[enough].tolist())
-
-
-def _matches(templates: list[tuple], min_coverage: float, tokens: Tokens) -> Iterator[_Match]:
-    vocabulary = np.concatenate([tokens.hashes[:0], *(words for _, words, _ in templates)])
-    known = np.flatnonzero(among(tokens.hashes, vocabulary))
-    for template, words, required in templates:
-        for region in _regions(tokens, known, words, required[0], min_coverage * len(words)):
-            pairs = align(tokens.hashes[region.start : region.stop].tolist(), words.tolist())
-            coverage = len(pairs) / len(words)
-            if coverage >= min_coverage and np.isin(required, words[[place for _, place in pairs]]).all():
-                yield _Match(2 * len(pairs) - len(words), region[pairs[0][0]], region[pairs[-1][0]], coverage, template)
-
-
-def _scan_texts(templates: list[tuple], min_coverage: float, texts: pa.RecordBatch) -> dict:
+def _phrases(words: np.ndarray) -> np.ndarray:
+    return Fingerprints(words).sliding(_PHRASE_WORDS)
+
+
+def _stretch(tokens: Tokens, length: int, first: tuple[int, int], last: tuple[int, int]) -> range:
+    """The tokens that can hold a template of some length, given the first and last of its words that were found."""
+    text = owners(tokens.bounds, first[0])
+    start = first[0] - int(first[1] * _MARGIN) - _SLACK_WORDS
+    end = last[0] + int((length - last[1]) * _MARGIN) + _SLACK_WORDS
+    return range(max(start, tokens.bounds[text]), min(end, tokens.bounds[text + 1]))
+
+
+def _around_cues(tokens: Tokens, cues: np.ndarray, wording: _Wording) -> Iterator[range]:
+    for word in wording.required[:1]:
+        for place in np.flatnonzero(wording.words == word).tolist():
+            for cue in cues[tokens.hashes[cues] == word].tolist():
+                yield _stretch(tokens, len(wording.words), (cue, place), (cue, place))
+
+
+def _along_phrases(tokens: Tokens, starts: np.ndarray, phrases: np.ndarray, wording: _Wording) -> Iterator[range]:
+    """The stretch of each text's longest chain of the template's phrases, and then those before and after it."""
+    own = among(phrases, wording.phrases)
+    found = list(zip(starts[own].tolist(), wording.places[np.searchsorted(wording.phrases, phrases[own])].tolist()))
+    pending = [found[first : last + 1] for first, last in zip(*runs(owners(tokens.bounds, starts[own])))]
+    while pending:
+        some = pending.pop()
+        chain = _longest_rising(some)
+        if len(chain) > _PASSAGE_WORDS - _PHRASE_WORDS:
+            yield _stretch(tokens, len(wording.words), chain[0], chain[-1])
+            pending += _in_halves(some[: bisect_left(some, chain[0])]) + [some[bisect_left(some, chain[-1]) + 1 :]]
+
+
+def _in_halves(found: list[tuple[int, int]]) -> list[list]:
+    """Divides the phrases of very many copies where one ends, so that finding them all takes no quadratic time."""
+    size, distinct = len(found), len({place for _, place in found})
+    if size <= 4 * distinct:
+        return [found]
+    cut = max(range(size // 4, size - size // 4), key=lambda index: found[index - 1][1] - found[index][1])
+    return [found[:cut], found[cut:]]
+
+
+def _passages(pairs: list[tuple[int, int]]) -> list[list]:
+    """Cuts an alignment at long insertions, and leaves out the stray words that were matched beyond them."""
+    added = (after[0] - before[0] - (after[1] - before[1]) for before, after in pairwise(pairs))
+    cuts = [0, *(index for index, count in enumerate(added, 1) if count > _PASSAGE_WORDS), len(pairs)]
+    passages = [pairs[start:end] for start, end in pairwise(cuts)]
+    return [passage for passage in passages if len(passage) >= _PASSAGE_WORDS] or [max(passages, key=len)]
+
+
+def _match(tokens: Tokens, stretch: range, wording: _Wording, min_coverage: float) -> _Match | None:
+    text, words = tokens.hashes[stretch.start : stretch.stop].tolist(), wording.words.tolist()
+    if (Counter(text) & Counter(words)).total() / len(words) < min_coverage:
+        return None
+    passages = _passages(align(text, words))
+    found = [words[place] for passage in passages for _, place in passage]
+    if not found or len(found) / len(words) < min_coverage or not set(found).issuperset(wording.required.tolist()):
+        return None
+    spans = [slice(stretch[passage[0][0]], stretch[passage[-1][0]] + 1) for passage in passages]
+    missed, added = len(words) - len(found), sum(span.stop - span.start for span in spans) - len(found)
+    return _Match(len(found) - missed - added, spans, len(found), wording)
+
+
+def _matches(wordings: list[_Wording], known: np.ndarray, min_coverage: float, tokens: Tokens) -> Iterator[_Match]:
+    cue_words = np.concatenate([tokens.hashes[:0], *(wording.required[:1] for wording in wordings)])
+    cues, phrases = np.flatnonzero(among(tokens.hashes, cue_words)), _phrases(tokens.hashes)
+    starts = np.flatnonzero(pc.is_in(phrases, pa.array(known)))
+    for wording in wordings:
+        stretches = [*_around_cues(tokens, cues, wording), *_along_phrases(tokens, starts, phrases[starts], wording)]
+        yield from filter(None, (_match(tokens, one, wording, min_coverage) for one in dict.fromkeys(stretches)))
+
+
+def _scan_texts(wordings: list[_Wording], known: np.ndarray, min_coverage: float, texts: pa.RecordBatch) -> dict:
     tokens = Tokens(texts["text"].tolist())
     taken, chosen = np.zeros(len(tokens.hashes), bool), []
-    matches = _matches(templates, min_coverage, tokens)
-    for match in sorted(matches, key=lambda match: (-match.merit, match.last - match.first)):
-        if not taken[match.first : match.last + 1].any():
-            taken[match.first : match.last + 1] = True
+    for match in sorted(_matches(wordings, known, min_coverage, tokens), key=lambda match: -match.merit):
+        if not any(taken[passage].any() for passage in match.passages):
+            for passage in match.passages:
+                taken[passage] = True
             chosen.append(match)
 
     licenses = [[] for _ in range(len(texts))]
-    for match in sorted(chosen, key=lambda match: match.first):
-        text = owners(tokens.bounds, match.first)
+    for _, passages, n_words, wording in sorted(chosen, key=lambda match: match.passages[0].start):
+        text, template = owners(tokens.bounds, passages[0].start), wording.template
         origin = tokens.text_starts[text]
-        start, end = tokens.starts[match.first] - origin, tokens.ends[match.last] - origin
-        licenses[text].append((match.template.license, match.template.family, match.coverage, start, end))
+        start, end = tokens.starts[passages[0].start] - origin, tokens.ends[passages[-1].stop - 1] - origin
+        licenses[text].append((template.license, template.family, n_words / len(wording.words), start, end, n_words))
     return {"doc_id": texts["doc_id"], "licenses": licenses}

@@ -97,12 +97,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Lists the licenses in every document, and gives the family, coverage and place of the first."""
-    scanned = scan_licenses(read_table(spark, folder, "documents")).withColumn("first", F.get("licenses", 0))
+    """Lists the licenses in every document, and gives the family, coverage and place of the one with most words."""
+    best = F.get(F.filter("licenses", lambda match: match["n_words"] == F.col("most_words")), 0)
+    scanned = scan_licenses(read_table(spark, folder, "documents"))
+    scanned = scanned.withColumn("most_words", F.array_max("licenses.n_words")).withColumn("best", best)
     return scanned.select(
         "doc_id",
         F.size("licenses").alias("n_matches"),
-        "first.*",
+        "best.*",
         F.array_join(F.array_distinct("licenses.license"), ",").alias("all_licenses"),
     )
 

@@ -1,4 +1,5 @@
 import textwrap
+from importlib.resources import files
 from itertools import combinations
 
 from hypothesis import given
@@ -6,6 +7,8 @@ from hypothesis import strategies as st
 
 from tablesync.llm.licenses import align, common_templates, scan_licenses
 from tablesync.llm.queries import document_licenses
+from tablesync.llm.tokens import token_hashes
+from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_ROWS, as_documents, edited, prose, with_clashing_columns
 
 NOTICES = {
@@ -46,6 +49,32 @@ def test_edited_doubled_and_shuffled_texts_and_odd_rows(spark):
     assert scan(spark, []) == []
 
 
+def test_whole_license_files_are_reported_under_their_own_names(spark, tmp_path):
+    paths = list((files("tablesync.llm") / "license_texts").iterdir())
+    texts = [f"All rights reserved. {path.read_text(encoding='utf-8')}" for path in paths]
+    as_documents(spark, [*enumerate(texts), (None, " ".join(texts))]).write.parquet(f"{tmp_path}/documents.parquet")
+    report, names = document_licenses(spark, str(tmp_path)), [path.name.removesuffix(".txt") for path in paths]
+    assert_same_rows(report.select("doc_id", "license").dropna(), enumerate(names))
+    assert set(report.where("doc_id IS NULL").first().all_licenses.split(",")) >= set(names)
+
+
+def test_with_a_long_inserted_clause_the_coverage_is_that_of_aligning_the_whole_text(spark):
+    templates = [template for template in common_templates() if len(template.text.split()) > 70]
+    texts, expected = [], []
+    for template in templates:
+        words = (template.text if template.required else edited(" ".join(template.text.split()), 1, 30)).split()
+        middle, wanted = len(words) // 2, token_hashes(template.text).tolist()
+        texts.append(" ".join([prose(1, 40), *words[:middle], prose(2, 20_000), *words[middle:], prose(3, 40)]))
+        expected.append([(template.license, len(align(token_hashes(texts[-1]).tolist(), wanted)) / len(wanted))])
+    found = scan(spark, enumerate(texts))
+    assert [[(match.license, match.coverage) for match in matches] for matches in found] == expected
+
+
+def test_every_one_of_very_many_copies_is_found(spark):
+    (matches,) = scan(spark, [(1, common_templates()[0].text * 2_000)])
+    assert [match.coverage for match in matches] == [1] * 2_000
+
+
 @given(st.permutations(range(7)))
 def test_unique_words_align_along_the_longest_rising_subsequence(text):
     rising = (part for size in range(8) for part in combinations(text, size) if list(part) == sorted(part))
