@@ -157,7 +157,7 @@ def _read(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Make the written tables in a folder readable by name, without loading them again."""
-    for name in Dataset(spark, args.dataset).publish_folder(args.tables).values():
+    for name in Dataset(spark, args.dataset).publish_folder(args.tables, args.forget_replaced).values():
         print(f"{args.dataset}.{name}")
 
 
@@ -290,6 +290,7 @@ def _parser() -> ArgumentParser:
     publish = command("publish", _publish)
     publish.add_argument("tables", help="a folder of written tables, such as <destination>/generation-1/tables")
     publish.add_argument("--dataset", required=True, help=_DATASET_HELP)
+    publish.add_argument("--forget-replaced", action="store_true", help="take replaced rows out of the catalog")
 
     command("unused", _unused).add_argument("table", help="the table's folder")
     return parser

@@ -6,6 +6,7 @@ only step that a reader can notice. The names last as long as the catalog does:
 for the session.
 """
 
+import re
 from functools import partial
 from hashlib import sha256
 
@@ -35,32 +36,44 @@ class Dataset:
         """Opens a table that is published now, and again after each of its loads."""
         return _PublishedTable(self, name, path, options)
 
-    def publish_folder(self, path: str) -> dict[str, str]:
+    def publish_folder(self, path: str, forget_replaced: bool = False) -> dict[str, str]:
         """Publishes every table in a folder, and returns the `table_names`."""
         names = table_names(self.spark, path)
         tables = {name: Table(self.spark, f"{path}/{folder}") for folder, name in names.items()}
-        run_together(self.spark, [partial(self.publish, name, table) for name, table in tables.items()])
+        run_together(self.spark, [partial(self.publish, *named, forget_replaced) for named in tables.items()])
         return names
 
-    def publish(self, name: str, table: Table) -> None:
-        """Lets a name show the table's current rows and columns. A table that was never written has no name."""
-        view, origin = f"{self._views}.{quote(name)}", f"Version {table.version} of {table.path}"
-        if self.spark.catalog.tableExists(view) and self.spark.catalog.getTable(view).description == origin:
-            return
-        prefix = f"{name.lower()}_{_digest(name.lower())}_"
+    def publish(self, name: str, table: Table, forget_replaced: bool = False) -> None:
+        """Lets a name show the table's current rows and columns. A table that was never written has no name.
+
+        A query that has looked the name up before keeps reading the rows of that time. `forget_replaced` takes those
+        out of the catalog, so use it only while no such query runs, as when the table's unused folders are deleted.
+        """
+        view, prefix = f"{self._views}.{quote(name)}", f"{name.lower()}_{_digest(name.lower())}_"
         groups = {prefix + _digest(f"{table.path} {alike[0].layout}"): alike for alike in by_layout(table.parts)}
         files = [_Files(table, f"{self._files}.{quote(own)}", alike) for own, alike in groups.items()]
-        if table.exists:
-            rows = _view_sql(table.schema, files)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {literal(origin)} AS {rows}")
-        else:
+        shown = self._shown(view, table)
+        if not table.exists:
             self.spark.sql(f"DROP VIEW IF EXISTS {view}")
+        elif (shown.schema, shown.parts) != (table.schema, table.parts):
+            for external in files:
+                external.add_beyond(shown.parts)
+            rows = _view_sql(table.schema, files)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {literal(_origin(table))} AS {rows}")
 
-        for external in files:
-            external.forget_replaced()
-        listed = self.spark.sql(f"SHOW TABLES IN {self._files} LIKE {literal(prefix + '*')}")
-        for unused in {row.tableName for row in collect_metadata(listed, "external tables")} - groups.keys():
-            self.spark.sql(f"DROP TABLE {self._files}.{quote(unused)}")
+        if forget_replaced:
+            for external in files:
+                external.forget_replaced()
+            listed = self.spark.sql(f"SHOW TABLES IN {self._files} LIKE {literal(prefix + '*')}")
+            for unused in {row.tableName for row in collect_metadata(listed, "external tables")} - groups.keys():
+                self.spark.sql(f"DROP TABLE {self._files}.{quote(unused)}")
+
+    def _shown(self, view: str, table: Table) -> Table:
+        """The version of the table that a view shows, by its comment. That is version 0 if it shows anything else."""
+        comment = self.spark.catalog.tableExists(view) and self.spark.catalog.getTable(view).description
+        named = re.match(r"Version (\d+) ", comment or "")
+        shown = table.at(min(int(named[1]), table.version) if named else 0)
+        return shown if _origin(shown) == comment else table.at(0)
 
 
 def table_names(spark: SparkSession, path: str) -> dict[str, str]:
@@ -76,15 +89,17 @@ class _Files:
     """An external table that has the subfolders of some parts as partitions, by their `write` and their number."""
 
     def __init__(self, table: Table, name: str, parts: list[Part]):
-        self._spark, self._name, self._parts, self._layout = table.spark, name, parts, parts[0].layout
+        self._spark, self._root, self._name = table.spark, table.path, name
+        self._parts, self._layout = parts, parts[0].layout
         self._number = self._layout.partition
-        self._write = f"{self._number}_of_{_digest(repr(self._layout))}"
-        create_external(self._spark, name, table.path, self._layout, f"{self._write} string, {self._number} int")
-        listed = collect_metadata(self._spark.sql(f"SHOW PARTITIONS {name}"), "partitions")
-        known = {self._values(*(pair.partition("=")[2] for pair in text.split("/"))) for (text,) in listed}
-        current = {self._values(_write_of(part), n): part.subfolder(n) for part in parts for n in part.numbers}
-        add_partitions(self._spark, name, table.path, {key: current[key] for key in current.keys() - known})
-        self._replaced = known - current.keys()
+        self._write = f"write_{_digest(repr(self._layout))}"
+
+    def add_beyond(self, published: list[Part]) -> None:
+        partitions = f"{self._write} string, {self._number} int"
+        create_external(self._spark, self._name, self._root, self._layout, partitions)
+        known = self._folders(published)
+        new = {values: folder for values, folder in self._folders(self._parts).items() if values not in known}
+        add_partitions(self._spark, self._name, self._root, new)
 
     def rows_sql(self, schema: StructType) -> str:
         def is_current(part: Part) -> str:
@@ -95,9 +110,13 @@ class _Files:
         return f"SELECT {columns} FROM {self._name} WHERE {' OR '.join(map(is_current, self._parts))}"
 
     def forget_replaced(self) -> None:
-        if self._replaced:
-            dropped = ", ".join(f"PARTITION ({values})" for values in self._replaced)
-            self._spark.sql(f"ALTER TABLE {self._name} DROP {dropped}")
+        listed = collect_metadata(self._spark.sql(f"SHOW PARTITIONS {self._name}"), "partitions")
+        known = {self._values(*(pair.partition("=")[2] for pair in text.split("/"))) for (text,) in listed}
+        if replaced := [f"PARTITION ({values})" for values in known - self._folders(self._parts).keys()]:
+            self._spark.sql(f"ALTER TABLE {self._name} DROP {', '.join(replaced)}")
+
+    def _folders(self, parts: list[Part]) -> dict[str, str]:
+        return {self._values(_write_of(part), own): part.subfolder(own) for part in parts for own in part.numbers}
 
     def _values(self, write: str, number: int | str) -> str:
         return f"{self._write} = {literal(write)}, {self._number} = {number}"
@@ -123,6 +142,10 @@ def _view_sql(schema: StructType, files: list[_Files]) -> str:
     return f"SELECT {shown} FROM ({rows}) WHERE {REMOVED} IS NOT TRUE"
 
 
+def _origin(table: Table) -> str:
+    return f"Version {table.version} of {table.path} ({_digest(str([part.folder for part in table.parts]))})"
+
+
 def _write_of(part: Part) -> str:
     return part.folder.rpartition("/")[2]
 

@@ -153,7 +153,7 @@ def add_partitions(spark: SparkSession, name: str, root: str, folders: Mapping[s
     """Adds subfolders to an external table, each under its partition values in SQL."""
     if folders:
         added = (f"PARTITION ({values}) LOCATION {literal(f'{root}/{folder}')}" for values, folder in folders.items())
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
 
 
 @contextmanager

@@ -37,9 +37,13 @@ def test_a_name_shows_the_current_rows_after_every_kind_of_load(spark, tmp_path,
     table.append(first.where("id = 1").withColumnRenamed("id", "load"))
     merged = [(1, "1.5", None, None), (3, "3", None, None), (4, "free", 7, None)]
     assert_same_rows(shown(), [*merged, (None, "1.5", None, 1)])
+    looked_up_before = shown()
     table.replace(first)
+    assert looked_up_before.count() == 4
+    Dataset(spark, name).publish("Items", Table(spark, table.path), forget_replaced=True)
     assert_same_rows(shown(), first)
-    assert len(spark.catalog.listTables(f"{name}__files")) == 1
+    (external,) = spark.catalog.listTables(f"{name}__files")
+    assert spark.sql(f"SHOW PARTITIONS {name}__files.{external.name}").count() == 1
     assert table.at(4).read().count() == 4
 
 
