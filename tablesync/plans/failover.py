@@ -8,7 +8,7 @@ ranked as they are first read. That rank is saved, and orders changes before the
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.errors import ConfigurationError, LogOrderError
@@ -19,7 +19,7 @@ from tablesync.operators.merge import without_copies
 from tablesync.plans.mysql import load_batch, stage_events
 from tablesync.plans.replicas import Replicas, Replication
 from tablesync.session import collect_metadata, run_together
-from tablesync.sinks.workspace import stage_measured, temporary_workspace
+from tablesync.sinks.workspace import stage, stage_measured, temporary_workspace
 from tablesync.sources import binlog, gtid
 from tablesync.sources.dialects import MySql
 from tablesync.sources.snapshot import Snapshot, position_before
@@ -93,12 +93,9 @@ class TransactionLoader:
 
     def load(self, events: DataFrame) -> None:
         """Applies the new transactions that are whole among the events: the data first, the executed set last."""
-        servers = self._ranked_servers(events)
-        epoch = case_of("read_from", {server: rank for rank, server in enumerate(servers)}, 0)
-        pending = self._unexecuted(events).withColumn("epoch", epoch)
-        copies = pending.groupBy(*_TRANSACTION, "epoch").agg(
-            F.some(F.col("event_kind") == COMMIT).alias("is_whole"), F.min("landed_at").alias("landed_at")
-        )
+        servers = _ranked_servers(events, self.servers)
+        pending = self._unexecuted(events).withColumn("epoch", _epoch(servers))
+        copies = pending.groupBy(*_TRANSACTION, "epoch").agg(_is_whole(), F.min("landed_at").alias("landed_at"))
         firsts = copies.where("is_whole").groupBy(_TRANSACTION).agg(F.min(F.struct("epoch", "landed_at")).alias("copy"))
         measures = {"count": F.count("*"), "since": F.min(F.unix_micros("landed_at"))}
         chosen, found = stage_measured(firsts.select(*_TRANSACTION, "copy.*"), "copies", **measures)
@@ -123,19 +120,57 @@ class TransactionLoader:
         waiting = without_copies(self._unexecuted(events), ["lsn", "read_from"])
         return waiting.withColumn("server_uuid", F.col("read_from")).select(events.columns)
 
-    def _ranked_servers(self, events: DataFrame) -> list[str]:
-        is_anonymous = binlog.is_row_event() & F.isnull("gtid")
-        seen = events.groupBy("server_uuid").agg(F.min(F.unix_micros("landed_at")), F.some(is_anonymous))
-        seen = collect_metadata(seen, "servers")
-        if anonymous := [server for server, _, has_anonymous in seen if has_anonymous]:
-            raise LogOrderError(f"Changes without a transaction id cannot be followed to another server: {anonymous}")
-        new = sorted((first_read, server) for server, first_read, _ in seen if server not in self.servers)
-        return [*self.servers, *(server for _, server in new)]
-
     def _unexecuted(self, events: DataFrame) -> DataFrame:
-        identified = gtid.with_gtid(binlog.positioned(events).withColumnRenamed("server_uuid", "read_from"))
-        stand_ins = {
-            "server_uuid": F.coalesce("server_uuid", F.concat(F.lit(_UNREADABLE), "gtid")),
-            "txn_no": F.coalesce("txn_no", F.lit(1)),
-        }
-        return gtid.not_executed(identified.where("gtid IS NOT NULL").withColumns(stand_ins), self._progress.read())
+        return gtid.not_executed(_identified(events), self._progress.read())
+
+
+def transaction_copies(events: DataFrame, executed: DataFrame) -> DataFrame:
+    """Accounts for every copy of a transaction in a capture, as a replication from an `executed` set would treat it.
+
+    Returns the server's `epoch` and `server_uuid`, the `gtid`, `first_lsn`, `event_count` and its `fate`: `executed`
+    before, `cut_off`, `applied`, or `resent` by a later server. Replicas lack an id with only cut-off copies.
+    """
+    identified = _identified(events).withColumn("epoch", _epoch(_ranked_servers(events, [])))
+    copies = identified.groupBy(*_TRANSACTION, "epoch", "read_from").agg(
+        F.min("lsn").alias("first_lsn"), F.count_distinct("lsn").alias("event_count"), _is_whole()
+    )
+    copies = stage(copies, "copies")
+    new = gtid.not_executed(copies, executed).groupBy(_TRANSACTION)
+    sources = new.agg(F.expr("min(if(is_whole, epoch, NULL)) AS source"), F.lit(True).alias("is_new"))
+    return copies.join(sources, _TRANSACTION, "left").selectExpr(
+        "epoch",
+        "read_from AS server_uuid",
+        f"if(server_uuid LIKE '{_UNREADABLE}%', substr(server_uuid, 2), server_uuid || ':' || txn_no) AS gtid",
+        "first_lsn",
+        "event_count",
+        """CASE WHEN is_new IS NULL THEN 'executed' WHEN NOT is_whole THEN 'cut_off'
+            WHEN epoch = source THEN 'applied' ELSE 'resent' END AS fate""",
+    )
+
+
+def _ranked_servers(events: DataFrame, known: list[str]) -> list[str]:
+    is_anonymous = binlog.is_row_event() & F.isnull("gtid")
+    seen = events.groupBy("server_uuid").agg(F.min(F.unix_micros("landed_at")), F.some(is_anonymous))
+    seen = collect_metadata(seen, "servers")
+    if anonymous := [server for server, _, has_anonymous in seen if has_anonymous]:
+        raise LogOrderError(f"Changes without a transaction id cannot be followed to another server: {anonymous}")
+    new = sorted((first_read, server) for server, first_read, _ in seen if server not in known)
+    return [*known, *(server for _, server in new)]
+
+
+def _epoch(servers: list[str]) -> Column:
+    return case_of("read_from", {server: rank for rank, server in enumerate(servers)}, 0)
+
+
+def _is_whole() -> Column:
+    return F.some(F.col("event_kind") == COMMIT).alias("is_whole")
+
+
+def _identified(events: DataFrame) -> DataFrame:
+    """Adds positions and transactions. `server_uuid` becomes that of the id, and the capture's own `read_from`."""
+    identified = gtid.with_gtid(binlog.positioned(events).withColumnRenamed("server_uuid", "read_from"))
+    stand_ins = {
+        "server_uuid": F.coalesce("server_uuid", F.concat(F.lit(_UNREADABLE), "gtid")),
+        "txn_no": F.coalesce("txn_no", F.lit(1)),
+    }
+    return identified.where("gtid IS NOT NULL").withColumns(stand_ins)

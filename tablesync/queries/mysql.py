@@ -13,7 +13,7 @@ from tablesync.operators import audit
 from tablesync.operators.changes import change_rows, with_image, with_keys
 from tablesync.operators.evolve import conform
 from tablesync.operators.typed import TableTypes, unfit_cells
-from tablesync.plans.failover import replicate_failovers
+from tablesync.plans.failover import replicate_failovers, transaction_copies
 from tablesync.plans.loads import WriteMode
 from tablesync.plans.mysql import replicate_mysql
 from tablesync.plans.replicas import Replicas, Replication
@@ -115,6 +115,12 @@ def mysql_failover_replicate(spark: SparkSession, folder: str) -> DataFrame:
     return public_names(replicas.read_all(FAILOVER_COLUMNS, catalog_only=True)).where("row_key IS NOT NULL")
 
 
+def failover_transaction_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Says of every transaction on every server whether it is applied, resent, cut off or older than the snapshot."""
+    executed = gtid.parse_set(spark, saved_positions(spark, folder).get("mysql_init_gtid_set"))
+    return transaction_copies(read_landed(spark, folder, "failover_events"), executed)
+
+
 def mysql_spatial_replica(spark: SparkSession, folder: str) -> DataFrame:
     """Replicates the zones, whose shapes are stored as GeoJSON with their SRID, and describes each stored shape."""
     start = saved_positions(spark, folder).get("mysql_init_position")

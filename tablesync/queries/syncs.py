@@ -14,6 +14,8 @@ from tablesync.plans.sync import sync_github, sync_jira
 from tablesync.queries.common import public_names
 from tablesync.session import run_together
 from tablesync.sinks.workspace import fresh_folder
+from tablesync.sources import responses
+from tablesync.sources.feeds import JIRA
 from tablesync.sources.landed import read_jira_pages, read_landed
 
 
@@ -105,7 +107,25 @@ def github_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def jira_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Syncs issues, changelogs and the three lookup tables, and lists every stored record with a label."""
-    stored = sync_jira(read_jira_pages(spark, folder), fresh_folder(spark, "jira")).read_all(
+    return _labelled_records(sync_jira(read_jira_pages(spark, folder), fresh_folder(spark, "jira")))
+
+
+def jira_sync_late_failure(spark: SparkSession, folder: str) -> DataFrame:
+    """Syncs Jira just before its last failed sync went wrong, and again at the end, which takes that sync back.
+
+    The stored records are those of `jira_sync`.
+    """
+    pages, destination = read_jira_pages(spark, folder), fresh_folder(spark, "jira")
+    attempts = responses.checked(pages, JIRA).groupBy("sync_no", *responses.PAGE)
+    outcomes = attempts.agg(F.every(F.isnotnull("problem")).alias("given_up"), F.min("fetched_at").alias("began"))
+    failures = outcomes.where("given_up").groupBy("sync_no").agg(F.min(F.unix_micros("began")).alias("began"))
+    (moment,) = failures.agg(F.max("began")).first()
+    sync_jira(pages.where(F.unix_micros("fetched_at") < moment), destination)
+    return _labelled_records(sync_jira(pages, destination))
+
+
+def _labelled_records(tables: FeedTables) -> DataFrame:
+    stored = tables.read_all(
         "_record_key string, _sync_no int, _issue_id string, fields__summary string, displayName string, "
         "name string"
     )

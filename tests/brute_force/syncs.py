@@ -118,3 +118,6 @@ def jira_lookups(folder):
 def stream_page_upsert(folder):
     for record in landed.latest(folder, GITHUB):
         yield record.feed, record.key, record.sync_no, record.response_id, record.repo, state(record), record.time
+
+
+jira_sync_late_failure = jira_sync

@@ -34,6 +34,7 @@ SQL = {
     "net_changes": "daily_net_changes",
     "history_compaction": "compacted_history",
     "key_change_lineage": "key_lineage",
+    "failover_transaction_audit": "transaction_copies",
     "history_erasure": "erased_history",
     "extract_refresh": "newest_sound_extracts",
     "stream_cdc_merge": "soft_deleted_accounts",
