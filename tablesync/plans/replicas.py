@@ -24,7 +24,7 @@ from tablesync.plans.loads import WriteMode
 from tablesync.session import run_together
 from tablesync.sinks.dataset import Dataset
 from tablesync.sinks.table import Table, TableOptions, folder_name
-from tablesync.sinks.workspace import stage, stage_measured, temporary_workspace
+from tablesync.sinks.workspace import stage_measured, temporary_workspace
 from tablesync.sources.catalog import Catalog, Selection, SourceTable
 from tablesync.sources.dialects import Dialect, Hints
 from tablesync.sources.snapshot import Snapshot, as_change_rows, export_of, snapshot_types
@@ -220,7 +220,7 @@ class Replicas:
             state["unchanged"] = sorted({*changes.unchanged, *table.state.get("unchanged", [])})
             if state["unchanged"] and self._merges(name):
                 rows = _completed(changes, types[name], stamps, table, state["unchanged"])
-                table.merge(stage(rows, "completed"), _BY_POSITION, state, reduced=True)
+                table.merge(rows, _BY_POSITION, state, reduced=True, keys=_row_keys(changes))
                 return
             rows = changes.rows
             if changes.unchanged:
@@ -298,14 +298,24 @@ def _stamps(load_id: str, has_epoch: bool = False) -> list[str]:
     return [*stamps, "concat_ws('-', op, lsn, seq) AS _row_id"]
 
 
+def _row_keys(changes: TableChanges) -> DataFrame:
+    return changes.rows.where("row_key IS NOT NULL").selectExpr("row_key AS _row_key")
+
+
 def _completed(
     changes: TableChanges, types: TableTypes, stamps: list[str], table: Table, unchanged: list[str]
 ) -> DataFrame:
     """Each touched key's last row, with the last values that the load or the table gave the `unchanged` columns."""
-    rows, kept = changes.rows.where("row_key IS NOT NULL"), [*stamps, _IS_REMOVED]
-    keys = rows.selectExpr("row_key AS _row_key")
+
+    def last_images() -> DataFrame:
+        return complete_last_images(changes) if changes.unchanged else changes.rows.where("row_key IS NOT NULL")
+
+    def stored_rows() -> DataFrame:
+        _settle_heirs(table)
+        return table.rows_of(_row_keys(changes))
+
+    (rows, stored), kept = run_together(table.spark, [last_images, stored_rows]), [*stamps, _IS_REMOVED]
     if changes.unchanged:
-        rows = complete_last_images(changes)
         kept.append("given_at AS _given_at")
     if not table.exists:
         return types.convert(rows, *kept)
@@ -313,8 +323,7 @@ def _completed(
         kept.append("earlier_keys AS _earlier_keys")
     load = types.convert(rows, *kept, stored=table.schema.names)
     schema = table.schema_with(load)
-    _settle_heirs(table)
-    stored, names = table.rows_of(keys), stored_names(unchanged, schema.names)
+    names = stored_names(unchanged, schema.names)
     merged = with_last_given(widen(load, schema), widen(stored, schema).drop("_earlier_keys"), names)
     return merged.drop("_unchanged", "_moved_from")
 

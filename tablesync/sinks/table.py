@@ -154,14 +154,21 @@ class Table:
         """Puts the rows in the place of `read_appended`."""
         self._publish(self.schema_with(rows), self._with_load([part for part in self.parts if part.buckets], rows))
 
-    def merge(self, rows: DataFrame, rule: MergeRule, state: dict | None = None, reduced: bool = False) -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        rule: MergeRule,
+        state: dict | None = None,
+        reduced: bool = False,
+        keys: DataFrame | None = None,
+    ) -> None:
         """Lets the rows replace or remove the stored rows of their keys.
 
-        Their keys are read once beforehand, so stage rows that are costly or not repeatable. `reduced` promises that
-        they hold only each key's winner already, which saves a shuffle.
+        Their keys are read once beforehand. So stage rows that are costly or not repeatable, or give a cheaper source
+        of their `keys`. `reduced` promises that they hold only each key's winner already, which saves a shuffle.
         """
         schema = self.schema_with(rows)
-        reach = self._reach_of_merge(widen(rows, schema), rule.keys)
+        reach = self._reach_of_merge(widen(rows if keys is None else keys, schema), rule.keys)
         load = widen(rows if reduced else winners([rows], rule), schema)
         is_new = spare_name(load, "_is_new")
         if reach.loose:

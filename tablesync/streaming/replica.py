@@ -44,12 +44,14 @@ def stream_replica(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         replica, sums = Table(spark, f"{destination}/replica"), Table(spark, f"{destination}/totals")
-        transitions = stage(_transitions(batch, replica, columns), "transitions")
+        transitions = _transitions(batch, replica, columns)
         # The totals go first: once the replica has the batch, the rows before it are gone.
         if totals and not has_batch(sums, batch_id):
-            updated = _updated_totals(sums, transitions, totals)
+            transitions = stage(transitions, "transitions")
+            updated = stage(_updated_totals(sums, transitions, totals), "totals")
             sums.merge(updated, MergeRule(["_group"]), {"batch_id": batch_id}, reduced=True)
-        replica.merge(transitions.select(*columns.keys, "after.*"), MergeRule(columns.keys), reduced=True)
+        rows = transitions.select(*columns.keys, "after.*")
+        replica.merge(rows, MergeRule(columns.keys), reduced=True, keys=batch.select(columns.keys))
 
     if not Table(spark, f"{destination}/replica").exists:
         with temporary_workspace(spark):

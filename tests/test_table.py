@@ -37,7 +37,7 @@ def test_any_number_of_buckets_gives_the_same_rows(spark, tmp_path, bucket_count
 
 
 def test_buckets_double_as_a_table_grows(spark, tmp_path):
-    table, counts = Table(spark, str(tmp_path), TableOptions(bucket_rows=100)), []
+    table, counts = Table(spark, str(tmp_path), TableOptions(buckets=2, bucket_rows=100)), []
     for first, end in [(0, 150), (140, 180), (0, 500), (499, 501)]:
         table.merge(spark.range(first, end), MergeRule(["id"]))
         counts.append(table.parts[-1].layout.bucketing.count)
