@@ -8,8 +8,8 @@
 3. Large-star and small-star turn the links into components.
 
 A bucket that is too large for a task is cut into blocks, which all hold one common text. Only the texts left
-outside its largest component then meet the other blocks. So no link is lost, and the work grows with the
-bucket's size times the number of those strays.
+outside its largest component then meet the other blocks, so no link is lost. Pages on one template crowd into a
+bucket without being similar enough; the exact prefix filter keeps them apart, within a task and between blocks.
 """
 
 import math
@@ -37,6 +37,7 @@ from tablesync.llm.arrays import (
 )
 from tablesync.llm.components import connected_components
 from tablesync.llm.corpus import ids_and_texts, map_groups, map_texts, materialised, row_digest, sift, text_digest
+from tablesync.llm.prefixes import PrefixIndex, with_possible_partners
 from tablesync.operators.joins import skew_join
 from tablesync.operators.merge import latest, without_copies
 from tablesync.sinks.workspace import stage, stage_measured
@@ -47,6 +48,8 @@ _CANDIDATES = "text_no long, text string, buckets array<long>, signature binary"
 _TEXT_OVERHEAD = 2048
 # A signature rules a pair out when it falls this many standard deviations short of the threshold.
 _SIGNATURE_MARGIN = 5.5
+# Among fewer texts, comparing signatures is cheaper than sorting shingles by rarity. Both find the same links.
+_MIN_INDEXED_TEXTS = 64
 
 
 @dataclass(frozen=True)
@@ -145,10 +148,20 @@ def _components(rows: DataFrame, sketches: DataFrame, options: MinHashOptions) -
     components = connected_components(_verified_links(tiles, texts, options))
     if not counts["split"]:
         return components
-    tiles = _tiles_for_strays(stage(_labelled(members.where("blocks > 1"), components), "split"), options)
+    split = _labelled(members.where("blocks > 1"), components)
+    linkable = _linkable(texts.join(split.select("text_no", "component").distinct(), "text_no"), options)
+    tiles = _tiles_for_strays(stage(split.join(linkable, "text_no", "left_semi"), "split"), options)
     return connected_components(components.union(_verified_links(tiles, texts, options)))
 
 
+@materialised
+def _linkable(texts: DataFrame, options: MinHashOptions) -> DataFrame:
+    """The `text_no` of the texts that may be similar to one of another component."""
+    columns = "text_no long, component long, size long, shingle long"
+    shingles = map_texts(texts.select("text_no", "component", "text"), partial(_list_shingles, options), columns)
+    return with_possible_partners(stage(shingles, "shingles"), options.min_percent)
+
+
 def _candidates(rows: DataFrame, sketches: DataFrame, options: MinHashOptions) -> DataFrame:
     """Stages the texts of some sketches with their signatures, which are cheaper to compute again than to keep."""
     wanted = stage(sketches.select("text_no", "digest", "text_hash"), "wanted")
@@ -235,6 +248,13 @@ def _shingle_sets(options: MinHashOptions, texts: pa.Array) -> tuple[np.ndarray,
     return numbers, hashes[numbers], np.searchsorted(members, np.arange(len(texts) + 1) << 32)
 
 
+def _list_shingles(options: MinHashOptions, texts: pa.RecordBatch) -> dict:
+    _, hashes, bounds = _shingle_sets(options, texts["text"])
+    sizes = np.diff(bounds)
+    of_text = {"text_no": texts["text_no"].to_numpy(), "component": texts["component"].to_numpy(), "size": sizes}
+    return {**{name: np.repeat(values, sizes) for name, values in of_text.items()}, "shingle": hashes.view(np.int64)}
+
+
 def _sketch(options: MinHashOptions, texts: pa.RecordBatch) -> dict:
     _, hashes, bounds = _shingle_sets(options, texts["text"])
     sizes = np.diff(bounds)
@@ -266,8 +286,14 @@ def _link_tile(options: MinHashOptions, texts: pa.RecordBatch) -> dict:
     signatures = raw_bytes(texts["signature"])[0].reshape(len(texts), -1)
     shingles, _, bounds = _shingle_sets(options, texts["text"])
     sizes, holder, labels = np.diff(bounds), np.full(shingles.max() + 1, -1, np.int32), known.copy()
-    for text in range(1, len(texts)):
-        others = np.flatnonzero(labels[:text] != labels[text])
+    prefixes = PrefixIndex(shingles, bounds, options.min_percent) if len(texts) >= _MIN_INDEXED_TEXTS else None
+    by_size = np.argsort(sizes, kind="stable")
+    for turn, text in enumerate(by_size[1:].tolist(), 1):
+        others = prefixes and prefixes.partners(text, limit=turn + sizes[text])
+        others = by_size[:turn] if others is None else others
+        others = others[labels[others] != labels[text]]
+        if not len(others):
+            continue
         others = others[(buckets[others] == buckets[text]).any(axis=1)]
         agreement = (signatures[others] == signatures[text]).sum(axis=1)
         others = others[np.argsort(-agreement)[: np.count_nonzero(agreement >= options.min_agreement)]]

@@ -1,9 +1,13 @@
+from itertools import permutations
 from random import Random
 
+import numpy as np
 import pytest
 
+from tablesync.llm.arrays import bounds_of
 from tablesync.llm.components import connected_components
 from tablesync.llm.minhash import MinHashOptions, drop_near_duplicates, find_near_duplicates
+from tablesync.llm.prefixes import PrefixIndex, with_possible_partners
 from tablesync.llm.queries import near_duplicate_groups
 from tablesync.session import metadata_rows
 from tests.compare import assert_same_rows
@@ -27,6 +31,37 @@ def test_chains_strays_in_split_buckets_and_odd_rows(spark, options):
     assert_same_rows(found, brute_force.near_duplicates(rows + rows[:3], options.shingle_words))
 
 
+def prefix_index(sets: list) -> PrefixIndex:
+    return PrefixIndex(np.concatenate(list(map(sorted, sets))), bounds_of(list(map(len, sets))), 80)
+
+
+def test_the_prefix_filter_loses_no_pair_and_leaves_templated_pages_alone(spark):
+    random = Random(1)
+    sets = [set(random.sample(range(15), random.randint(4, 12))) for _ in range(120)]
+    sets += [{*range(100, 300), *range(40 * page, 40 * page + 40)} for page in range(10, 60)]
+    pairs = permutations(enumerate(sets), 2)
+    links = [(a, b) for (a, one), (b, other) in pairs if 100 * len(one & other) >= 80 * len(one | other)]
+    index = prefix_index(sets)
+    assert links and all(b in index.partners(a, 10**9) for a, b in links if len(sets[b]) <= len(sets[a]))
+
+    rows = [(number, number, len(own), shingle) for number, own in enumerate(sets) for shingle in own]
+    shingles = metadata_rows(spark, rows, "text_no long, component long, size long, shingle long")
+    left = {number for (number,) in with_possible_partners(shingles, 80).collect()}
+    assert {a for a, _ in links} <= left <= set(range(120))
+
+
+def test_none_of_very_many_templated_pages_is_compared_with_another():
+    index = prefix_index([[*range(200), *range(200 + 40 * page, 240 + 40 * page)] for page in range(16_000)])
+    assert all(index.partners(page, 240).tolist() == [page] for page in range(16_000))
+
+
+def test_twins_among_templated_pages_in_split_buckets(spark):
+    pages = [f"{prose(1, 100)} {' '.join(f'own{page}x{place}' for place in range(20))}" for page in range(400)]
+    rows = list(enumerate(pages + [edited(page, number, 5 + number % 12) for number, page in enumerate(pages[:60])]))
+    found = find_near_duplicates(as_documents(spark, rows), MinHashOptions(2, block_bytes=300_000))
+    assert_same_rows(found, brute_force.near_duplicates(rows, 2))
+
+
 def test_a_tie_with_the_threshold_links_and_null_ids_come_last(spark):
     rows = [(2, "a b c d e f"), (1, "a b c d e"), (3, "a b c d x"), (None, "a b c d e f"), (None, "all alone")]
     found = find_near_duplicates(as_documents(spark, rows), MinHashOptions(2))
