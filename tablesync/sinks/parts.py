@@ -27,15 +27,24 @@ SCRATCH_DATABASE_SETTING = "spark.tablesync.scratchDatabase"
 
 @dataclass(frozen=True)
 class Bucketing:
-    """Rows spread by Spark's own hash of their keys. The types count too, since a key that is widened hashes anew."""
+    """Rows spread by Spark's own hash of their keys. The types count too, since a key that is widened hashes anew.
+
+    Without a `count`, each hash has a subfolder of its own, which any number of tasks write and read.
+    """
 
     keys: list[str]
     types: list[str]
-    count: int
+    count: int | None
+
+    @property
+    def per_key(self) -> "Bucketing":
+        """The form for keys that have too many rows to share a bucket."""
+        return replace(self, count=None)
 
     def number(self) -> Column:
         """The bucket of a row."""
-        return F.expr(f"pmod(hash({', '.join(map(quote, self.keys))}), {self.count})")
+        key_hash = f"hash({', '.join(map(quote, self.keys))})"
+        return F.expr(f"pmod({key_hash}, {self.count})" if self.count else key_hash)
 
     def align(self, rows: DataFrame) -> DataFrame:
         """Sends each row to the task that reads and writes its bucket."""
@@ -106,6 +115,13 @@ def by_layout(parts: Iterable[Part]) -> list[list[Part]]:
     return list(groups.values())
 
 
+def split_parts(parts: Sequence[Part], buckets: Iterable[int]) -> tuple[list[Part], list[Part]]:
+    """Divides bucketed parts into what they hold of some buckets, and the rest."""
+    wanted = set(buckets)
+    inside = [part.only(common) for part in parts if (common := wanted.intersection(part.buckets))]
+    return inside, [part.only(rest) for part in parts if (rest := set(part.buckets) - wanted)]
+
+
 def scan_paths(spark: SparkSession, root: str, alike: list[Part]) -> Iterator[DataFrame]:
     """Plain scans of parts with one layout. A load that was never published is pruned like any other partition."""
     layout = alike[0].layout
@@ -133,9 +149,13 @@ def scan_buckets(spark: SparkSession, root: str, alike: list[Part]) -> Iterator[
 def write_buckets(aligned: DataFrame, path: str, layout: Layout) -> None:
     """Writes each bucket into a subfolder of a new folder, under file names by which Spark recognises it."""
     bucketing = layout.bucketing
-    writer = aligned.withColumn(layout.partition, bucketing.number()).write.bucketBy(bucketing.count, bucketing.keys)
+    writer = aligned.withColumn(layout.partition, bucketing.number()).write.partitionBy(layout.partition)
+    if not bucketing.count:
+        writer.save(path, layout.file_format, **layout.options)
+        return
     with _scratch_name(aligned.sparkSession) as name:
-        writer.saveAsTable(name, layout.file_format, partitionBy=layout.partition, path=path, **layout.options)
+        writer.bucketBy(bucketing.count, bucketing.keys)
+        writer.saveAsTable(name, layout.file_format, path=path, **layout.options)
 
 
 def create_external(

@@ -5,7 +5,8 @@ folder, and a small file, published last, lists the folders that now make up the
 writing job's own position. Reading is a plain scan of those folders. Nothing is overwritten.
 
 Appended rows are partitioned by load, so the listing only has to count the loads. Merged rows lie in Spark's
-buckets, so a load is shuffled to them while they stay where they are.
+buckets, so a load is shuffled to them while they stay where they are. A bucket is the work of one task, so a *crowded*
+key, whose history alone would overfill one, lies apart in many files, which no merge reads until it has that key.
 """
 
 import json
@@ -15,7 +16,7 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +25,7 @@ from tablesync.functions.names import spare_name
 from tablesync.operators.evolve import conform, evolve_schema, union_all, widen
 from tablesync.operators.joins import skew_join
 from tablesync.operators.merge import MergeRule, merge_in_place, merge_load, winners, without_removed
-from tablesync.session import no_rows
+from tablesync.session import collect_metadata, no_rows
 from tablesync.sinks.files import Folder
 from tablesync.sinks.parts import (
     FILE_FORMATS,
@@ -34,6 +35,7 @@ from tablesync.sinks.parts import (
     by_layout,
     scan_buckets,
     scan_paths,
+    split_parts,
     write_buckets,
 )
 from tablesync.sinks.workspace import measure, stage
@@ -52,7 +54,7 @@ class TableOptions:
         buckets: Merged rows are spread by their key over at least this many buckets. A merge rewrites only those
             that its keys fall into, each in one task.
         bucket_rows: The number of buckets doubles whenever they would hold more rows than this on average. That merge
-            shuffles the whole table, as does the first after `buckets` has changed.
+            shuffles the whole table, as does the first after `buckets` has changed. A key with more rows is crowded.
     """
 
     file_format: str = "parquet"
@@ -69,11 +71,15 @@ class TableOptions:
 
 @dataclass(frozen=True)
 class _Reach:
-    """The stored parts as a load finds them: buckets that it `touches` or `spares`, and rows in no such bucket."""
+    """The stored parts as a load finds them.
+
+    It `touches` or `spares` each bucket, and leaves the crowded keys that it lacks `apart`. All other rows are `loose`.
+    """
 
     bucketing: Bucketing
     touches: list[Part]
     spares: list[Part]
+    apart: list[Part]
     loose: list[Part]
 
 
@@ -131,7 +137,7 @@ class Table:
         schema = self.schema_with(keys)
         wanted = widen(keys, schema).select(keys.columns)
         bucketing = self._bucketing(keys.columns, schema)
-        reach = self._reach(bucketing, measure(wanted, buckets=F.collect_set(bucketing.number()))["buckets"])
+        reach = self._reach(bucketing, **measure(wanted, **self._subfolders_hit(bucketing)))
         with self._bucket_scans(reach.touches, schema) as scans:
             aligned = bucketing.align(wanted.distinct())
             found = [rows.join(aligned, keys.columns, "left_semi") for rows in scans]
@@ -170,11 +176,15 @@ class Table:
         schema = self.schema_with(rows)
         reach = self._reach_of_merge(widen(rows if keys is None else keys, schema), rule.keys)
         load = widen(rows if reduced else winners([rows], rule), schema)
-        is_new = spare_name(load, "_is_new")
+        is_new, apart = spare_name(load, "_is_new"), reach.apart
         if reach.loose:
             load = merge_load(self._scan(reach.loose, schema), load, rule, is_new)
         else:
             load = load.withColumn(is_new, F.lit(True))
+        if crowded := self._crowded_keys(reach, schema):
+            is_crowded = ~F.col(is_new) & reach.bucketing.per_key.number().isin(crowded)
+            apart = [*apart, self._write_buckets(load.where(is_crowded).drop(is_new), reach.bucketing.per_key)]
+            load = load.where(~is_crowded)
         with self._bucket_scans(reach.touches, schema) as scans:
             merged = reach.bucketing.align(load)
             if scans:
@@ -183,8 +193,11 @@ class Table:
                 merged = union_all([merged, *(rows.withColumn(is_new, F.lit(False)) for rows in scans)])
                 merged = merge_in_place(merged if reach.bucketing.count > 1 else merged.coalesce(1), rule, is_new)
             # Tombstones guard against late rows, which can only lose if the rule has an order.
-            written = self._write_buckets((merged if rule.order else without_removed(merged)).drop(is_new), reach)
-        self._publish(schema, [*reach.spares, written], state)
+            kept = merged if rule.order else without_removed(merged)
+            written = self._write_buckets(kept.drop(is_new), reach.bucketing)
+        if any(set(written.buckets).intersection(spared.buckets) for spared in reach.spares):
+            raise ConcurrentWriteError(f"The load for {self.path} had other keys when it was read again")
+        self._publish(schema, [*apart, *reach.spares, written], state)
 
     def save_state(self, state: dict) -> None:
         """Saves state without touching the rows."""
@@ -227,22 +240,38 @@ class Table:
         """A merge also moves all loose rows into their buckets, and doubles those as often as the table needs."""
         bucketing = self._bucketing(keys, rows.schema)
         moving = rows.select(*keys)
-        if loose := self._reach(bucketing, []).loose:
-            moving = moving.union(self._scan(loose, rows.schema).select(*keys))
-        found = measure(moving, row_count=F.count("*"), buckets=F.collect_set(bucketing.number()))
-        row_count = found["row_count"] + sum(part.row_count for part in self.parts if part not in loose)
+        stored = self._reach(bucketing)
+        if stored.loose:
+            moving = moving.union(self._scan(stored.loose, rows.schema).select(*keys))
+        found = measure(moving, row_count=F.count("*"), **self._subfolders_hit(bucketing))
+        row_count = found.pop("row_count") + sum(part.row_count for part in stored.spares)
         while bucketing.count * self.options.bucket_rows < row_count and bucketing.count * 2 <= MAX_BUCKETS:
             bucketing = replace(bucketing, count=bucketing.count * 2)
-        return self._reach(bucketing, found["buckets"])
-
-    def _reach(self, bucketing: Bucketing, buckets: list[int]) -> _Reach:
-        wanted, aligned = set(buckets), [part for part in self.parts if part.layout.bucketing == bucketing]
-        return _Reach(
-            bucketing,
-            touches=[part.only(wanted.intersection(part.buckets)) for part in aligned],
-            spares=[part.only(set(part.buckets) - wanted) for part in aligned],
-            loose=[part for part in self.parts if part.layout.bucketing != bucketing],
-        )
+        return self._reach(bucketing, **found)
+
+    def _subfolders_hit(self, bucketing: Bucketing) -> dict[str, Column]:
+        """Aggregates for the `buckets` of some rows, and for the stored `crowded` keys among them."""
+        hit, key_hash = {"buckets": F.collect_set(bucketing.number())}, bucketing.per_key.number()
+        if crowded := [number for part in self._parts_in(bucketing.per_key) for number in part.buckets]:
+            hit["crowded"] = F.collect_set(F.when(key_hash.isin(crowded), key_hash))
+        return hit
+
+    def _reach(self, bucketing: Bucketing, buckets: Sequence[int] = (), crowded: Sequence[int] = ()) -> _Reach:
+        touches, spares = split_parts(self._parts_in(bucketing), buckets)
+        reached, apart = split_parts(self._parts_in(bucketing.per_key), crowded)
+        others = [part for part in self.parts if part.layout.bucketing not in (bucketing, bucketing.per_key)]
+        return _Reach(bucketing, touches, spares, apart, loose=[*reached, *others])
+
+    def _parts_in(self, bucketing: Bucketing) -> list[Part]:
+        return [part for part in self.parts if part.layout.bucketing == bucketing]
+
+    def _crowded_keys(self, reach: _Reach, schema: StructType) -> list[int]:
+        """The hashes of the keys with more loose rows than a bucket should hold; at most one per so many rows."""
+        if sum(part.row_count for part in reach.loose) <= self.options.bucket_rows:
+            return []
+        counts = self._scan(reach.loose, schema).groupBy(reach.bucketing.per_key.number().alias("key_hash")).count()
+        crowded = counts.where(F.col("count") > self.options.bucket_rows)
+        return [row.key_hash for row in collect_metadata(crowded, "crowded keys")]
 
     def _scan(self, parts: list[Part], schema: StructType) -> DataFrame:
         scans = [widen(rows, schema) for alike in by_layout(parts) for rows in scan_paths(self.spark, self.path, alike)]
@@ -276,14 +305,12 @@ class Table:
         grown = replace(part, loads=part.loads + 1, row_count=part.row_count + written.get["row_count"])
         return [*(other for other in parts if other is not part), grown]
 
-    def _write_buckets(self, aligned: DataFrame, reach: _Reach) -> Part:
-        part, written = self._new_part(aligned, "bucket", reach.bucketing), Observation()
+    def _write_buckets(self, aligned: DataFrame, bucketing: Bucketing) -> Part:
+        part, written = self._new_part(aligned, "bucket", bucketing), Observation()
         self._folder.claim(part.folder)
         counted = aligned.observe(written, F.count("*").alias("row_count"))
         write_buckets(counted, f"{self.path}/{part.folder}", part.layout)
         buckets = {int(folder.rpartition("=")[2]) for folder in self._subfolders(part.folder)}
-        if any(buckets.intersection(spared.buckets) for spared in reach.spares):
-            raise ConcurrentWriteError(f"The load for {self.path} had other keys when it was read again")
         return replace(part, buckets=sorted(buckets), row_count=written.get["row_count"] if buckets else 0)
 
     def _subfolders(self, write: str) -> list[str]:
