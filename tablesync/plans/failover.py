@@ -1,8 +1,8 @@
 """Replication of a MySQL schema through failovers, from a capture that names the server of each event.
 
 Every server numbers its own log, and a new one sends again what the reader may have missed. So a transaction is
-known by its id alone, and is applied once: from its whole copy on the first server that has one. The servers are
-ranked as they are first read. That rank is saved, and orders changes before their position does.
+known by its id alone, and is applied once: from its whole copy on the first server that has one. The terms in which
+the servers were read are saved, and order changes before their position does; see `tablesync.sources.terms`.
 """
 
 import logging
@@ -11,18 +11,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.errors import ConfigurationError, LogOrderError
-from tablesync.functions.expressions import case_of
+from tablesync.errors import ConfigurationError
 from tablesync.functions.sql import literal
 from tablesync.operators.joins import skew_join
 from tablesync.operators.merge import without_copies
 from tablesync.plans.mysql import load_batch, stage_events
 from tablesync.plans.replicas import Replicas, Replication
-from tablesync.session import collect_metadata, run_together
+from tablesync.session import run_together
 from tablesync.sinks.workspace import stage, stage_measured, temporary_workspace
 from tablesync.sources import binlog, gtid
 from tablesync.sources.dialects import MySql
 from tablesync.sources.snapshot import Snapshot, position_before
+from tablesync.sources.terms import Term, epoch_of, with_new_terms
 
 logger = logging.getLogger(__name__)
 
@@ -42,11 +42,12 @@ def replicate_failovers(
     *,
     start_gtid_set: str | None = None,
     capture_zone: str = "UTC",
+    failbacks: bool = False,
 ) -> Replicas:
     """Runs once: loads the snapshots that are missing, then the whole transactions that are not executed yet.
 
     A run can be stopped at any point and repeated, and one that finds nothing new changes nothing. A transaction
-    that is cut off waits for a later run. The tables also have `_server_uuid` and `_epoch`, the server's rank.
+    that is cut off waits for a later run. The tables also have `_server_uuid` and `_epoch`, its term's number.
 
     Args:
         config: The schema, its tables and how to write them.
@@ -56,9 +57,11 @@ def replicate_failovers(
         snapshot: The landed export or the running database; only read while a table isn't loaded.
         start_gtid_set: The executed set before the snapshot. Without it, a running database is asked.
         capture_zone: The time zone in which TIMESTAMP cells were written as text.
+        failbacks: Promises, for this run and all later ones, that events land in the order in which they were read. A
+            server that is read again then wins over those between. Otherwise its events count as late rows.
     """
     replicas = Replicas(config, destination, catalog, MySql(capture_zone))
-    loader = TransactionLoader(replicas, snapshot, start_gtid_set)
+    loader = TransactionLoader(replicas, snapshot, start_gtid_set, failbacks)
     replicas.load_snapshots(snapshot)
     with temporary_workspace(replicas.spark):
         loader.load(events)
@@ -72,7 +75,13 @@ class TransactionLoader:
     The first one for a destination records the executed set to start from.
     """
 
-    def __init__(self, replicas: Replicas, snapshot: Snapshot | None = None, start_gtid_set: str | None = None):
+    def __init__(
+        self,
+        replicas: Replicas,
+        snapshot: Snapshot | None = None,
+        start_gtid_set: str | None = None,
+        failbacks: bool = False,
+    ):
         self.replicas = replicas
         self._progress = replicas.own_table("executed_transactions")
         if replicas.own_table("position").state:
@@ -80,12 +89,19 @@ class TransactionLoader:
         if not self._progress.exists:
             if start_gtid_set is None and replicas.awaits_first_snapshot():
                 _, start_gtid_set = position_before(snapshot)
-            self._progress.replace(gtid.parse_set(replicas.spark, start_gtid_set), {"servers": []})
+            self._progress.replace(gtid.parse_set(replicas.spark, start_gtid_set), {"terms": []})
+        if failbacks and not self._progress.state.get("failbacks"):
+            self._progress.save_state({"failbacks": True})
+
+    @property
+    def terms(self) -> list[Term]:
+        """When each of the `servers` took over."""
+        return [Term(*term) for term in self._progress.state["terms"]]
 
     @property
     def servers(self) -> list[str]:
         """The servers that have been read, in the order in which they took over."""
-        return self._progress.state["servers"]
+        return [term.server for term in self.terms]
 
     def executed(self) -> DataFrame:
         """The ranges of the executed set, from which a reader can go on at any server; see `gtid.set_text`."""
@@ -93,15 +109,15 @@ class TransactionLoader:
 
     def load(self, events: DataFrame) -> None:
         """Applies the new transactions that are whole among the events: the data first, the executed set last."""
-        servers = _ranked_servers(events, self.servers)
-        pending = self._unexecuted(events).withColumn("epoch", _epoch(servers))
+        terms = with_new_terms(self.terms, events, self._progress.state.get("failbacks", False))
+        pending = self._unexecuted(events, terms)
         copies = pending.groupBy(*_TRANSACTION, "epoch").agg(_is_whole(), F.min("landed_at").alias("landed_at"))
         firsts = copies.where("is_whole").groupBy(_TRANSACTION).agg(F.min(F.struct("epoch", "landed_at")).alias("copy"))
         measures = {"count": F.count("*"), "since": F.min(F.unix_micros("landed_at"))}
         chosen, found = stage_measured(firsts.select(*_TRANSACTION, "copy.*"), "copies", **measures)
         if not found["count"]:
-            if servers != self.servers:
-                self._progress.save_state({"servers": servers})
+            if terms != self.terms:
+                self._progress.save_state({"terms": terms})
             return
 
         # Unlike the join, this filter lets Parquet skip the files that earlier runs have dealt with.
@@ -110,27 +126,27 @@ class TransactionLoader:
         applied = skew_join(selected, chosen, [*_TRANSACTION, "epoch"], "left_semi")
         steps = [partial(stage_events, self.replicas, applied), partial(gtid.extend_set, self._progress.read(), chosen)]
         batch, executed = run_together(self.replicas.spark, steps)
-        server = f"array({', '.join(map(literal, servers))})[epoch] AS _server_uuid"
+        server = f"array({', '.join(literal(term.server) for term in terms)})[epoch] AS _server_uuid"
         load_batch(self.replicas, batch, f"transactions-{self._progress.version}", server)
-        self._progress.replace(executed, {"servers": servers})
+        self._progress.replace(executed, {"terms": terms})
         logger.info("Applied %d transactions to %s", found["count"], self.replicas.config.schema)
 
     def unfinished(self, events: DataFrame) -> DataFrame:
         """Each event once whose transaction is not executed, as it must be offered to `load` again."""
-        waiting = without_copies(self._unexecuted(events), ["lsn", "read_from"])
+        waiting = without_copies(self._unexecuted(events, self.terms), ["lsn", "read_from", "epoch"])
         return waiting.withColumn("server_uuid", F.col("read_from")).select(events.columns)
 
-    def _unexecuted(self, events: DataFrame) -> DataFrame:
-        return gtid.not_executed(_identified(events), self._progress.read())
+    def _unexecuted(self, events: DataFrame, terms: list[Term]) -> DataFrame:
+        return gtid.not_executed(_identified(events, terms), self._progress.read())
 
 
-def transaction_copies(events: DataFrame, executed: DataFrame) -> DataFrame:
+def transaction_copies(events: DataFrame, executed: DataFrame, failbacks: bool = False) -> DataFrame:
     """Accounts for every copy of a transaction in a capture, as a replication from an `executed` set would treat it.
 
     Returns the server's `epoch` and `server_uuid`, the `gtid`, `first_lsn`, `event_count` and its `fate`: `executed`
     before, `cut_off`, `applied`, or `resent` by a later server. Replicas lack an id with only cut-off copies.
     """
-    identified = _identified(events).withColumn("epoch", _epoch(_ranked_servers(events, [])))
+    identified = _identified(events, with_new_terms([], events, failbacks))
     copies = identified.groupBy(*_TRANSACTION, "epoch", "read_from").agg(
         F.min("lsn").alias("first_lsn"), F.count_distinct("lsn").alias("event_count"), _is_whole()
     )
@@ -148,29 +164,15 @@ def transaction_copies(events: DataFrame, executed: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_servers(events: DataFrame, known: list[str]) -> list[str]:
-    is_anonymous = binlog.is_row_event() & F.isnull("gtid")
-    seen = events.groupBy("server_uuid").agg(F.min(F.unix_micros("landed_at")), F.some(is_anonymous))
-    seen = collect_metadata(seen, "servers")
-    if anonymous := [server for server, _, has_anonymous in seen if has_anonymous]:
-        raise LogOrderError(f"Changes without a transaction id cannot be followed to another server: {anonymous}")
-    new = sorted((first_read, server) for server, first_read, _ in seen if server not in known)
-    return [*known, *(server for _, server in new)]
-
-
-def _epoch(servers: list[str]) -> Column:
-    return case_of("read_from", {server: rank for rank, server in enumerate(servers)}, 0)
-
-
 def _is_whole() -> Column:
     return F.some(F.col("event_kind") == COMMIT).alias("is_whole")
 
 
-def _identified(events: DataFrame) -> DataFrame:
-    """Adds positions and transactions. `server_uuid` becomes that of the id, and the capture's own `read_from`."""
+def _identified(events: DataFrame, terms: list[Term]) -> DataFrame:
+    """Adds epochs, positions and transactions. `server_uuid` becomes the id's, and the capture's own `read_from`."""
     identified = gtid.with_gtid(binlog.positioned(events).withColumnRenamed("server_uuid", "read_from"))
     stand_ins = {
         "server_uuid": F.coalesce("server_uuid", F.concat(F.lit(_UNREADABLE), "gtid")),
         "txn_no": F.coalesce("txn_no", F.lit(1)),
     }
-    return identified.where("gtid IS NOT NULL").withColumns(stand_ins)
+    return identified.where("gtid IS NOT NULL").withColumns({**stand_ins, "epoch": epoch_of(terms, "read_from")})

@@ -88,13 +88,14 @@ def stream_failovers(
     every: str | None = None,
     start_gtid_set: str | None = None,
     read_catalog: CatalogReader | None = None,
+    failbacks: bool = False,
 ) -> StreamingQuery:
     """The streaming form of `replicate_failovers`, which goes on from the same executed set.
 
     The events of a transaction wait in a table until one of its copies is whole. New tables are taken up as in
     `stream_mysql`.
     """
-    TransactionLoader(replicas, snapshot, start_gtid_set)
+    TransactionLoader(replicas, snapshot, start_gtid_set, failbacks)
     replicas.load_snapshots(snapshot)
     replicas.publish()
 

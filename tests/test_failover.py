@@ -1,16 +1,19 @@
 """MySQL replication when servers take over from each other and number their logs anew."""
 
 from datetime import timedelta
+from itertools import groupby
+from random import Random
 
 import pytest
 
 from tablesync.errors import LogOrderError
-from tablesync.plans.failover import TransactionLoader, replicate_failovers
+from tablesync.plans.failover import TransactionLoader, replicate_failovers, transaction_copies
 from tablesync.plans.replicas import Replicas, Replication
 from tablesync.session import metadata_rows
 from tablesync.sources import epochs, gtid
 from tablesync.sources.dialects import MySql
 from tablesync.sources.landed import stream_landed
+from tablesync.sources.terms import epoch_of, with_new_terms
 from tablesync.streaming.replication import stream_failovers
 from tests.builders import LANDED_AT, SERVER, MySqlSource, landed
 from tests.compare import assert_same_rows
@@ -34,10 +37,10 @@ class Capture(MySqlSource):
             landed_at = LANDED_AT + timedelta(seconds=len(self.events))
             self.events.append((server, "binlog.000001", place, transaction, 0, *content, landed_at))
 
-    def run(self, count=None):
+    def run(self, count=None, **settings):
         events = landed(self.spark, "failover_events", self.events[:count] * 2)
         inputs = self.destination, self.catalog, events, self.snapshot
-        return replicate_failovers(Replication("store"), *inputs, start_gtid_set=f"{FIRST}:1")
+        return replicate_failovers(Replication("store"), *inputs, start_gtid_set=f"{FIRST}:1", **settings)
 
 
 def three_servers(spark, folder, key) -> Capture:
@@ -83,6 +86,59 @@ def test_a_stream_goes_on_from_a_stopped_run_and_appends_nothing_twice(spark, tm
     assert history.select("_row_id").distinct().count() == len(emails)
 
 
+def there_and_back(spark, folder, key) -> Capture:
+    """The first server comes back, and sends at the same position the transaction in which it was cut off."""
+    capture = Capture(spark, folder, rows=[(1, "snapshot")], key=key)
+    capture.send(FIRST, 5_000, f"{FIRST}:2", (None, (2, "first")))
+    capture.send(FIRST, 6_000, f"{FIRST}:3", (None, (3, "resent")), is_whole=False)
+    capture.send(SECOND, 9_000, f"{SECOND}:1", ((2, "first"), (2, "second")), (None, (4, "second")))
+    capture.send(FIRST, 6_000, f"{FIRST}:3", (None, (3, "resent")))
+    capture.send(FIRST, 6_500, f"{SECOND}:1", ((2, "first"), (2, "second")), (None, (4, "second")))
+    capture.send(FIRST, 7_000, f"{FIRST}:4", ((2, "second"), (2, "back")), ((4, "second"), None))
+    return capture
+
+
+@pytest.mark.parametrize("first_run", [None, 7], ids=["one-run", "cut-after-the-return"])
+def test_a_server_that_is_read_again_wins_again(spark, tmp_path, first_run):
+    capture = there_and_back(spark, tmp_path, "id")
+    capture.run(first_run, failbacks=True)
+    replicas = capture.run()
+    stored = replicas.table("customers").read("id int, email string, _server_uuid string, _epoch int")
+    assert_same_rows(stored, [(1, "snapshot", None, None), (2, "back", FIRST, 2), (3, "resent", FIRST, 2)])
+    assert TransactionLoader(replicas).servers == [FIRST, SECOND, FIRST]
+
+
+def test_a_stream_keeps_the_copies_of_two_terms_apart(spark, tmp_path):
+    capture, landing = there_and_back(spark, tmp_path, key=None), f"{tmp_path}/landing"
+    replicas = Replicas(Replication("store", initial_snapshots=False), str(tmp_path), capture.catalog, MySql())
+    for delivery in (capture.events[:7], capture.events[7:]):
+        landed(spark, "failover_events", delivery).write.parquet(landing, mode="append")
+        stream_failovers(stream_landed(spark, landing, "failover_events"), replicas, failbacks=True).awaitTermination()
+    expected = [("I", 2, None), ("U", 2, 1), ("I", 4, 1), ("I", 3, 2), ("U", 2, 2), ("D", 4, 2)]
+    assert_same_rows(replicas.table("customers").read("_op string, id int, _epoch int"), expected)
+
+
+def test_the_audit_tells_the_terms_of_one_server_apart(spark, tmp_path):
+    events = landed(spark, "failover_events", there_and_back(spark, tmp_path, "id").events)
+    copies = transaction_copies(events, gtid.parse_set(spark, f"{FIRST}:1-2"), failbacks=True)
+    fates = [(0, "executed"), (0, "cut_off"), (1, "applied"), (2, "applied"), (2, "resent"), (2, "applied")]
+    assert_same_rows(copies.select("epoch", "fate"), fates)
+
+
+@pytest.mark.parametrize("failbacks", [True, False])
+def test_terms_equal_a_walk_through_the_capture_however_it_is_cut(spark, failbacks):
+    servers = Random(3).choices("abc", k=14)
+    events = metadata_rows(spark, enumerate(servers), "second long, server_uuid string")
+    commit = ["timestamp_seconds(second) AS landed_at", "'xid' AS event_kind", "server_uuid || ':' || second AS gtid"]
+    events, terms = events.selectExpr("*", *commit), []
+    for end in (0, 5, 14, 14):
+        terms = with_new_terms(terms, events.where(f"second < {end}"), failbacks)
+    in_turn = [epoch for epoch, (_, run) in enumerate(groupby(servers)) for _ in run]
+    by_first_landing = [list(dict.fromkeys(servers)).index(server) for server in servers]
+    expected = enumerate(in_turn if failbacks else by_first_landing)
+    assert_same_rows(events.select("second", epoch_of(terms, "server_uuid")), expected)
+
+
 def test_a_change_without_a_transaction_id_is_refused(spark, tmp_path):
     capture = Capture(spark, tmp_path)
     capture.send(FIRST, 4, None, (None, (1, "ann")))
