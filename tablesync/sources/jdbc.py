@@ -3,6 +3,7 @@
 The results have the shape of the landed catalog and snapshot, so the replication jobs take them as they are.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise, takewhile
@@ -10,11 +11,14 @@ from itertools import pairwise, takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.errors import ConfigurationError
+from tablesync.functions.positions import parse_pg_position
 from tablesync.operators.evolve import conform, union_all
 from tablesync.sinks.workspace import stage
 from tablesync.sources.catalog import SourceTable
 from tablesync.sources.landed import SCHEMAS
 
+_FIRST_STATEMENT = "sessionInitStatement"
 _SAMPLES_PER_CONNECTION = 256
 _SAMPLE = """
     SELECT ROW_NUMBER() OVER (ORDER BY {columns}) AS place, {cells}
@@ -36,6 +40,28 @@ class Blocks:
     start: str
 
 
+@dataclass(frozen=True)
+class ExportedSnapshot:
+    """A state of a PostgreSQL database that another session holds open, by its `name` and its log `position`.
+
+    Creating a replication slot returns both, as `snapshot_name` and `consistent_point`.
+    """
+
+    name: str
+    position: str
+
+    def __post_init__(self):
+        if not re.fullmatch(r"[0-9A-Fa-f]+(-[0-9A-Fa-f]+)+", self.name) or not self.position:
+            raise ConfigurationError("An exported snapshot needs a name and a position: 00000003-0000001B-1@16/B374")
+        parse_pg_position(self.position)
+
+    @classmethod
+    def parse(cls, text: str) -> "ExportedSnapshot":
+        """Reads `name@position`."""
+        name, _, position = text.partition("@")
+        return cls(name, position)
+
+
 @dataclass(frozen=True)
 class SqlFlavor:
     """How to ask one kind of database for its tables.
@@ -47,6 +73,7 @@ class SqlFlavor:
     A key of integers and `ordered_types`, which compare with text constants as they sort, is read by ranges
     that `sample` helps to cut. Any other table is read by ranges of its physical `blocks`, if the database lets a
     query name them. If not, the hash `spread` deals its rows out, and every connection has to scan them all.
+    `join_snapshot` lets a connection see the exported snapshot of a `{name}`, where the database has such.
     """
 
     db_kind: str
@@ -61,6 +88,7 @@ class SqlFlavor:
     log_position: str
     blocks: Blocks | None = None
     spread: str | None = None
+    join_snapshot: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     def name(self, name: str) -> str:
@@ -93,6 +121,7 @@ POSTGRES_SQL = SqlFlavor(
         start="CAST('({block},0)' AS tid)",
     ),
     log_position="SELECT CAST(pg_current_wal_lsn() AS text) AS place, '' AS executed",
+    join_snapshot="BEGIN; SET TRANSACTION ISOLATION LEVEL REPEATABLE READ, READ ONLY; SET TRANSACTION SNAPSHOT {name}",
 )
 
 MYSQL_SQL = SqlFlavor(
@@ -124,7 +153,9 @@ class Database:
     """A running database. `options` are Spark's JDBC options, such as `user` and `password`.
 
     An export never has more than `connections` open. They don't share a transaction, so a replication saves
-    the `log_position` first: replaying the log from there settles whatever changed meanwhile.
+    the `log_position` first: replaying the log from there settles whatever changed meanwhile. That cannot help a table
+    without a key, whose updated rows may move to a block that was read already, or is yet to be. With an `exported`
+    snapshot all connections, those of retried tasks too, see one state, and the log goes on exactly where it ends.
     """
 
     def __init__(
@@ -134,12 +165,20 @@ class Database:
         flavor: SqlFlavor,
         options: Mapping[str, str] | None = None,
         connections: int = 16,
+        exported: ExportedSnapshot | None = None,
     ):
         self.spark = spark
         self.url = url
         self.flavor = flavor
         self.connections = connections
         self._options = {"fetchsize": "10000", **flavor.options, **(options or {})}
+        self._exported = exported
+        if exported:
+            if not flavor.join_snapshot:
+                raise ConfigurationError(f"Connections to {flavor.db_kind} cannot share a snapshot")
+            # The snapshot must be joined before the transaction's first query.
+            steps = [flavor.join_snapshot.format(name=_constant(exported.name)), self._options.get(_FIRST_STATEMENT)]
+            self._options[_FIRST_STATEMENT] = "; ".join(filter(None, steps))
 
     def read(self, source: str, **partitioning) -> DataFrame:
         """Reads a table or an aliased subquery; `partitioning` is that of `DataFrameReader.jdbc`."""
@@ -174,7 +213,9 @@ class Database:
         return stage(conform(described, SCHEMAS["source_catalog"]).fillna(0, ["key_no"]), "catalog")
 
     def log_position(self) -> tuple[str, str | None]:
-        """Where the log stands now, and the executed set if the server keeps one."""
+        """Where the log stands now or at the exported snapshot, and the executed set if the server keeps one."""
+        if self._exported:
+            return self._exported.position, None
         position, executed = self.read(f"({self.flavor.log_position}) log_end").first()
         return position, executed or None
 

@@ -5,10 +5,11 @@ from types import SimpleNamespace
 import duckdb
 import pytest
 
+from tablesync.errors import ConfigurationError
 from tablesync.plans.replicas import Replication
 from tablesync.plans.snapshots import snapshot_schema
 from tablesync.sources.dialects import Postgres
-from tablesync.sources.jdbc import MYSQL_SQL, POSTGRES_SQL, Database
+from tablesync.sources.jdbc import MYSQL_SQL, POSTGRES_SQL, Database, ExportedSnapshot
 from tests.builders import PostgresSource
 from tests.compare import assert_same_rows
 
@@ -41,8 +42,8 @@ SOURCE = """
 class StandIn(Database):
     """Runs each connection's query in turn, and notes how many rows it gave."""
 
-    def __init__(self, spark, connection):
-        super().__init__(spark, "unused", POSTGRES_SQL, connections=4)
+    def __init__(self, spark, connection, exported=None):
+        super().__init__(spark, "unused", POSTGRES_SQL, connections=4, exported=exported)
         self.connection, self.part_sizes, self.blocks = connection, [], []
 
     def read(self, source, predicates=None, **_):
@@ -96,6 +97,34 @@ def test_the_log_before_a_live_snapshot_is_skipped(spark, database, tmp_path):
     assert_same_rows(source.replicate().table("customers").read("id int"), [(2,)])
 
 
+def test_the_log_goes_on_from_an_exported_snapshot_and_not_from_the_present(spark, database, tmp_path):
+    source = PostgresSource(spark, tmp_path)
+    source.snapshot = StandIn(spark, database.connection, ExportedSnapshot.parse("00000003-0000001B-1@0/1"))
+    source.insert((1, "committed while the snapshot was held"))
+    assert source.position == database.log_position()[0]
+    assert_same_rows(source.replicate().table("customers").read("id int"), [(1,)])
+
+
+def test_every_connection_joins_an_exported_snapshot_before_anything_else():
+    session = SimpleNamespace(read=SimpleNamespace(jdbc=lambda url, source, properties, predicates: properties))
+    exported, own = ExportedSnapshot("00000003-0000001B-1", "16/B374"), {"sessionInitStatement": "SELECT 1"}
+    options = Database(session, "unused", POSTGRES_SQL, own, exported=exported).read("visits", predicates=["a", "b"])
+    assert options["sessionInitStatement"].split("; ") == [
+        "BEGIN",
+        "SET TRANSACTION ISOLATION LEVEL REPEATABLE READ, READ ONLY",
+        "SET TRANSACTION SNAPSHOT '00000003-0000001B-1'",
+        "SELECT 1",
+    ]
+    with pytest.raises(ConfigurationError, match="cannot share"):
+        Database(session, "unused", MYSQL_SQL, exported=exported)
+
+
+@pytest.mark.parametrize("text", ["00000003-0000001B-1", "@0/1", "3-1B'; SELECT '1@0/1", "3-1B-1@later"])
+def test_an_exported_snapshot_needs_a_plain_name_and_a_position(text):
+    with pytest.raises(ConfigurationError):
+        ExportedSnapshot.parse(text)
+
+
 def test_mysql_parts_are_streamed_through_a_cursor():
     session = SimpleNamespace(read=SimpleNamespace(jdbc=lambda url, source, properties: properties))
     assert Database(session, "unused", MYSQL_SQL).read("orders") == {"fetchsize": "10000", "useCursorFetch": "true"}
