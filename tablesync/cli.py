@@ -34,7 +34,7 @@ from tablesync.sinks.table import Table, TableOptions
 from tablesync.sinks.workspace import temporary_workspace
 from tablesync.sources.dialects import MySql, Postgres
 from tablesync.sources.http import Client, HttpTransport
-from tablesync.sources.jdbc import MYSQL_SQL, POSTGRES_SQL, Database, SqlFlavor
+from tablesync.sources.jdbc import MYSQL_SQL, POSTGRES_SQL, Database, ExportedSnapshot, SqlFlavor
 from tablesync.sources.landed import landed_cursors, landed_path, read_jira_pages, read_landed, stream_landed
 from tablesync.sources.snapshot import Snapshot
 from tablesync.streaming.replication import CatalogReader, stream_failovers, stream_mysql, stream_postgres
@@ -42,6 +42,8 @@ from tablesync.streaming.replication import CatalogReader, stream_failovers, str
 SECRET_VARIABLE = "TABLESYNC_SECRET"
 _BUCKETS_HELP = "how many buckets a merged table has at least; a load rewrites only those of its keys"
 _BUCKET_ROWS_HELP = "the average number of rows per bucket at which their number doubles"
+_EXPORTED_SNAPSHOT_HELP = "read all tables in the snapshot that a new replication slot holds open, and go on from there"
+_FAILBACKS_HELP = "let a server that is read again win again; events must land in the order in which they were read"
 _DATASET_HELP = "a database of Spark's catalog in which to publish the tables"
 
 logger = logging.getLogger("tablesync")
@@ -94,13 +96,15 @@ def _mysql_failover(spark: SparkSession, args: Namespace) -> None:
     """Replicate a MySQL schema through failovers, from a capture that names its servers."""
     config = _replication(args)
     read_catalog, snapshot = _catalog_and_snapshot(spark, args, config, MYSQL_SQL)
+    settings = {"start_gtid_set": args.start_gtid_set, "failbacks": args.failbacks}
     if args.every:
         replicas = Replicas(config, args.destination, read_catalog(), MySql(args.capture_zone))
         events = _arriving(spark, args, "failover_events")
-        stream_failovers(events, replicas, snapshot, args.every, args.start_gtid_set, read_catalog).awaitTermination()
+        stream = stream_failovers(events, replicas, snapshot, args.every, read_catalog=read_catalog, **settings)
+        stream.awaitTermination()
     else:
         events = read_landed(spark, args.landed, "failover_events")
-        settings = {"start_gtid_set": args.start_gtid_set, "capture_zone": args.capture_zone}
+        settings["capture_zone"] = args.capture_zone
         replicate_failovers(config, args.destination, read_catalog(), events, snapshot, **settings)
 
 
@@ -186,9 +190,12 @@ def _replication(args: Namespace) -> Replication:
 def _catalog_and_snapshot(
     spark: SparkSession, args: Namespace, config: Replication, flavor: SqlFlavor
 ) -> tuple[CatalogReader, Snapshot | None]:
+    exported = ExportedSnapshot.parse(args.exported_snapshot) if getattr(args, "exported_snapshot", None) else None
     if args.jdbc_url:
-        database = Database(spark, args.jdbc_url, flavor, {"password": _secret()}, args.connections)
+        database = Database(spark, args.jdbc_url, flavor, {"password": _secret()}, args.connections, exported)
         return partial(database.catalog, config.schema), database
+    if exported:
+        raise ConfigurationError("--exported-snapshot needs --jdbc-url")
     snapshot = read_landed(spark, args.landed, "snapshot_rows") if config.initial_snapshots else None
     return partial(read_landed, spark, args.landed, "source_catalog"), snapshot
 
@@ -245,13 +252,17 @@ def _parser() -> ArgumentParser:
         own.set_defaults(run=run)
         return own
 
-    _add_replication_options(command("postgres", _postgres), "16/B374D848")
+    postgres = command("postgres", _postgres)
+    _add_replication_options(postgres, "16/B374D848")
+    postgres.add_argument("--exported-snapshot", metavar="NAME@POSITION", help=_EXPORTED_SNAPSHOT_HELP)
 
     for name, run, position in (("mysql", _mysql, "binlog.000003:157"), ("mysql-failover", _mysql_failover, None)):
         mysql = command(name, run)
         _add_replication_options(mysql, position)
         mysql.add_argument("--start-gtid-set", help="resume by transaction ids, starting from this executed set")
         mysql.add_argument("--capture-zone", default="UTC", help="the time zone in which TIMESTAMP cells are written")
+        if run is _mysql_failover:
+            mysql.add_argument("--failbacks", action="store_true", help=_FAILBACKS_HELP)
 
     refresh = command("refresh", _refresh)
     refresh.add_argument("--landed", required=True, help="the folder with the catalog and the landed extracts")
