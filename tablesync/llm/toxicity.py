@@ -6,7 +6,8 @@ of the document labels trains the sentence model. The same scores then point at
 
 The fitted bias gives every sentence a small chance, which stands for the labels that no word explains. That is no
 evidence, and would add up to certainty over a book. So scoring uses a leaky noisy-or: each document has that chance
-once, and a sentence adds only what its words raise it by.
+once, and a sentence adds only what its words raise it by. The model's own small errors would still add up, so
+doubtful sentences support each other only where they stand near each other.
 """
 
 from dataclasses import dataclass
@@ -34,6 +35,8 @@ _MAX_LOGIT = 30.0
 _MIN_WEIGHT = 1e-3
 # Words that don't even double a sentence's odds are taken for noise of the fit.
 MIN_EVIDENCE = 0.7
+# Sums of whole multiples of this are exact, so a text's score doesn't depend on the others in its batch.
+_SURPRISE_UNIT = 2.0**-40
 
 
 @dataclass(frozen=True)
@@ -61,13 +64,15 @@ class TrainingOptions:
 class ToxicityModel:
     """A sentence's logit is the `bias` plus the `weights` of its words' `features`; at most 2^21 have any.
 
-    `leak` is the chance that a document is toxic although none of its sentences shows it.
+    `leak` is the chance that a document is toxic although none of its sentences shows it. Sentences that score under
+    one half are doubtful. Of those, the noisy-or takes the ones in the text's worst `stretch` of so many sentences.
     """
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
     leak: float = 0.0
+    stretch: int = 200
 
 
 def train_toxicity(
@@ -94,8 +99,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_threshol
     Returns one row per input row: `doc_id`, `score` (the chance that any sentence is toxic), `n_sentences`, and
     `offending`: the sentences that reach the threshold, as ranges of code points with their scores. A null text
     or one without words scores 0. Texts are read whole. Sentences without evidence add nothing, however many there
-    are, but weak evidence does add up, so judge books by `offending`. Ids are only passed on, so they may be null or
-    repeat. Other columns are ignored, and no rows give no rows.
+    are, doubtful ones add up only within the model's `stretch`, and no text before or after a passage lowers its score.
+    Ids are only passed on, so they may be null or repeat. Other columns are ignored, and no rows give no rows.
     """
     return map_texts(ids_and_texts(documents), partial(_score_texts, model, sentence_threshold), _SCORES)
 
@@ -179,6 +184,16 @@ def _fit(bags: pa.Table, options: TrainingOptions) -> ToxicityModel:
     return ToxicityModel(features[used], average[used], float(average[-1]), float(np.median(unexplained)))
 
 
+def _document_surprise(surprise: np.ndarray, document: np.ndarray, counts: np.ndarray, stretch: int) -> np.ndarray:
+    """Sums each document's likely toxic sentences, and the doubtful ones of whichever stretch has the most."""
+    is_doubtful = surprise < np.log(2)
+    before = bounds_of(np.rint(surprise * is_doubtful / _SURPRISE_UNIT).astype(np.int64))
+    ends = np.minimum(np.arange(len(surprise)) + stretch, bounds_of(counts)[document + 1])
+    worst = np.zeros(len(counts), np.int64)
+    np.maximum.at(worst, document, before[ends] - before[:-1])
+    return np.bincount(document, surprise * ~is_doubtful, len(counts)) + worst * _SURPRISE_UNIT
+
+
 def _score_texts(model: ToxicityModel, threshold: float, texts: pa.RecordBatch) -> dict:
     weights = np.zeros(1 << _FEATURE_BITS, np.float32)
     weights[model.features] = model.weights
@@ -193,7 +208,8 @@ def _score_texts(model: ToxicityModel, threshold: float, texts: pa.RecordBatch)
     evidence = np.bincount(sentence[once], by_word[telling[once]], len(first))
     surprise = np.logaddexp(0, model.bias + evidence * (evidence >= MIN_EVIDENCE)) - np.logaddexp(0, model.bias)
     sentence_scores, sentence_counts = -np.expm1(-surprise), np.bincount(document, minlength=len(texts))
-    scores = 1 - (1 - model.leak * (sentence_counts > 0)) * np.exp(-np.bincount(document, surprise, len(texts)))
+    harmless = np.exp(-_document_surprise(surprise, document, sentence_counts, model.stretch))
+    scores = 1 - (1 - model.leak * (sentence_counts > 0)) * harmless
 
     found = np.flatnonzero(sentence_scores >= threshold)
     origin = tokens.text_starts[document[found]]

@@ -1,5 +1,6 @@
 import math
 import re
+from random import Random
 
 import numpy as np
 import pytest
@@ -56,6 +57,9 @@ def book_scores(spark, data_root) -> dict[str, float]:
     clean, toxic = ([texts[key] for key in range(1500) if labels.get(key) == label] for label in (0, 1))
     garden = "The garden is lovely today. " * 10_000
     books = {"harmless": garden * 2, "one insult": f"{garden}{toxic[0]}\n{garden}", "varied": "\n".join(clean[:300])}
+    passed = score_toxicity(as_documents(spark, enumerate(clean[:300])), model).where("score < 0.5").collect()
+    assert len(passed) >= 295
+    books["each passed"] = "\n".join(clean[row.doc_id] for row in passed)
     scored = score_toxicity(as_documents(spark, enumerate(books.values())), model)
     return dict(zip(books, (row.score for row in scored.collect())))
 
@@ -64,7 +68,11 @@ def test_sentences_without_evidence_neither_add_up_nor_hide_an_insult(book_score
     assert book_scores["harmless"] < 0.01 and book_scores["one insult"] >= 0.5
 
 
-@pytest.mark.xfail(reason="The model's own small errors add up over 10,000 varied sentences")
+def test_documents_that_pass_one_by_one_also_pass_as_a_book(book_scores):
+    assert book_scores["each passed"] < 0.5
+
+
+@pytest.mark.xfail(reason="The model takes two of the 10,000 sentences for insults, also in their own documents")
 def test_a_book_of_many_clean_documents_is_clean(book_scores):
     assert book_scores["varied"] < 0.5
 
@@ -87,6 +95,22 @@ def test_the_scores_equal_a_leaky_noisy_or_word_by_word(spark):
     assert scores == pytest.approx([plain_score(text) for _, text in rows])
 
 
+def test_doubtful_sentences_count_in_the_worst_stretch_and_likely_ones_everywhere(spark):
+    weights = {"grumblewort": 6.5, "utter": 4.0, "you": 2.0, "fine": 0.0}
+    features = [toxicity._word_features(Tokens([word]))[0][0] for word in weights]
+    model = toxicity.ToxicityModel(np.array(features), np.array(list(weights.values())), bias=-6.0, stretch=5)
+
+    def plain_score(sentences: list[str]) -> float:
+        harmless = [(1 + math.exp(model.bias)) / (1 + math.exp(model.bias + weights[word])) for word in sentences]
+        doubtful = [chance if chance > 0.5 else 1 for chance in harmless]
+        worst = min(math.prod(doubtful[start : start + model.stretch]) for start in range(len(sentences)))
+        return 1 - worst * math.prod(chance for chance in harmless if chance <= 0.5)
+
+    texts = [Random(count).choices(list(weights), [1, 8, 8, 20], k=count) for count in range(1, 60)]
+    scored = score_toxicity(as_documents(spark, enumerate(map(". ".join, texts))), model)
+    assert [row.score for row in scored.collect()] == pytest.approx(list(map(plain_score, texts)))
+
+
 def test_a_bounded_sample_gives_one_model_for_any_partitioning(spark):
     documents, labels, options = as_documents(spark, ROWS), as_labels(spark, LABELS), TrainingOptions(max_documents=25)
     one, other = (train_toxicity(rows, labels, options) for rows in (documents, documents.repartition(5)))
