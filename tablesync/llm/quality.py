@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.expressions import evaluated_once
+from tablesync.functions.sql import quote
 from tablesync.llm.corpus import id_hash, materialised, sift, whole_text
 from tablesync.sinks.workspace import stage_measured
 
@@ -32,7 +33,8 @@ class QualityOptions:
     """The guarantee, and the cutoffs at a leniency of 1.
 
     Attributes:
-        stratum: The column whose values get cutoffs of their own. Null is a stratum too.
+        stratum: The column whose values get cutoffs of their own. Null is a stratum too, and a table without this
+            column is one as a whole.
         max_false_rejection: The share of a stratum's good documents that the cutoffs may reject.
         error_rate: The chance that this is exceeded in any stratum at all.
         leniencies: The factors to choose from.
@@ -162,7 +164,9 @@ def _measured(documents: DataFrame, options: QualityOptions, carried: Column, re
         return F.col(part) / F.greatest(whole, F.lit(1)) / cutoff
 
     parts = F.struct(F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"), lines.alias("lines"))
-    narrow = documents.select(carried, options.stratum, "text").toDF("carried", "stratum", "text")
+    has_strata = options.stratum.lower() in map(str.lower, documents.columns)
+    stratum = F.expr(quote(options.stratum) if has_strata else "string(NULL)")
+    narrow = documents.select(carried, stratum, "text").toDF("carried", "stratum", "text")
     counted = narrow.select("carried", "stratum", F.inline(F.transform(F.array(parts), count)))
     severity = F.greatest(
         excess("n_symbols", "n_words", options.symbols_per_word),

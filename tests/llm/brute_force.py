@@ -1,6 +1,8 @@
 """Slow and plain versions of the corpus operators, over lists of `(doc_id, text)`."""
 
+import math
 import re
+import unicodedata
 from collections import Counter
 from itertools import combinations, groupby
 from string import ascii_lowercase, ascii_uppercase
@@ -86,6 +88,27 @@ def quality_counts(text: str | None) -> tuple:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def severity(text: str | None) -> float:
+    """The highest of the four signals of low quality, as a multiple of its customary cutoff."""
+    n_words, word_chars, symbols, repeated_lines, *_ = quality_counts(text)
+    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+    capitals = sum(unicodedata.category(char) == "Lu" for char in text or "")
+    stutters = sum(word == before for word, before in zip(words[1:], words))
+    signals = [(symbols, n_words, 0.1), (repeated_lines, len(lines), 0.3), (capitals, word_chars, 0.3)]
+    return max(part / max(whole, 1) / cutoff for part, whole, cutoff in [*signals, (stutters, n_words, 0.25)])
+
+
+def certified_leniency(good: list[float], leniencies, risk: float, error_rate: float) -> float | None:
+    """Tightens the cutoff on some good documents' severities until a binomial test no longer bounds its risk."""
+    chosen, count = None, len(good)
+    for leniency in sorted(leniencies, reverse=True):
+        rejections = range(sum(value > leniency for value in good) + 1)
+        if sum(math.comb(count, k) * risk**k * (1 - risk) ** (count - k) for k in rejections) > error_rate:
+            break
+        chosen = leniency
+    return chosen
+
+
 def jump_hash(key: int, shard_count: int) -> int:
     shard = target = 0
     while target < shard_count:

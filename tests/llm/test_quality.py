@@ -1,10 +1,11 @@
 from fractions import Fraction
 from math import comb
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablesync.llm.quality import binomial_tail, calibrate, drop_low_quality, judge_quality
+from tablesync.llm.quality import QualityOptions, binomial_tail, calibrate, drop_low_quality, judge_quality
 from tablesync.llm.queries import quality_verdicts
 from tablesync.session import metadata_rows
 from tests.compare import assert_same_rows, plan_of
@@ -61,6 +62,27 @@ def test_each_stratum_gets_the_strictest_cutoff_that_its_labels_certify(spark):
     assert_same_rows(rejected.select("doc_id", "lang"), [(-11, "plain"), (-16, "plain"), (-16, None)])
 
 
+@pytest.mark.parametrize("has_strata", [True, False], ids=["by-language", "no-language-column"])
+def test_verdicts_equal_a_plain_calibration_and_hold_on_unlabelled_documents(spark, has_strata):
+    random, options, usual_symbols = Random(2), QualityOptions(), {"calm": 2, "noisy": 6}
+    langs = random.choices(list(usual_symbols), k=3_000)
+    texts = [with_symbols(int(random.expovariate(1 / usual_symbols[lang]))) for lang in langs]
+    junk = [with_symbols(99), prose(1, 50).upper(), f"{prose(2, 30)}\n" + "a\n" * 9, "short", None]
+    rows = list(zip(range(3_005), texts + junk, langs + ["calm"] * 5))
+    documents = metadata_rows(spark, rows, "doc_id long, text string, lang string")
+    labels = as_labels(spark, [(doc_id, 1) for doc_id in range(1_000)])
+    judged = judge_quality(documents if has_strata else documents.drop("lang"), labels)
+
+    severities, strata = [brute_force.severity(row[1]) for row in rows], [has_strata and row[2] for row in rows]
+    bounds = options.leniencies, options.max_false_rejection, options.error_rate / len(set(strata))
+    good = {name: [value for value, own in zip(severities[:1_000], strata) if own == name] for name in set(strata)}
+    cutoffs = {name: brute_force.certified_leniency(values, *bounds) for name, values in good.items()}
+    failed = [brute_force.quality_counts(text)[-1] for _, text, _ in rows]
+    kept = [value <= cutoffs[name] and not base_failed for value, name, base_failed in zip(severities, strata, failed)]
+    assert_same_rows(judged.select("doc_id", "leniency", "kept"), zip(range(3_005), map(cutoffs.get, strata), kept))
+    assert 0 < kept[1_000:3_000].count(False) <= options.max_false_rejection * 2_000
+
+
 def test_the_binomial_tail_is_exact_also_where_its_terms_underflow(spark):
     cases = [(0, 1), (0, 144), (3, 200), (200, 200), (512, 17_000), (513, 17_000), (850, 30_000)]
     tail = binomial_tail(F.col("events"), F.col("trials"), 0.03)
