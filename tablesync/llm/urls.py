@@ -33,7 +33,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     A null URL, or one without `://`, has an empty host and path. A rule without host or verdict is ignored; a
     null path fits all, and a null priority ranks lowest. Repeated rows are judged alike, repeated rules count
-    once, and either table may be empty. Other columns pass through, unless they have an added column's name.
+    once, and either table may be empty. A URL of any length is matched whole. Other columns pass through, unless they
+    have an added column's name.
     """
     part = [F.coalesce(F.regexp_extract("url", _URL_PARTS, group), F.lit("")) for group in (1, 2)]
     split = pages.withColumns({"host": _lower_case(part[0]), "path": part[1]})

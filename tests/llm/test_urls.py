@@ -1,4 +1,6 @@
-from tablesync.llm.queries import SITE_RULES, url_verdicts
+import re
+
+from tablesync.llm.queries import BLOCKED_HOST_WORDS, SITE_RULES, url_verdicts
 from tablesync.llm.urls import RULE_COLUMNS, index_rules, judge_urls
 from tablesync.session import metadata_rows
 from tests.compare import assert_same_rows
@@ -14,12 +16,25 @@ def as_rules(spark, rules):
     return metadata_rows(spark, rules, RULE_COLUMNS)
 
 
-def test_the_report_equals_trying_every_site_rule(spark, folder):
-    report = {row.page_id: row for row in url_verdicts(spark, folder).collect()}
-    for page_id, url in table_rows(folder, "pages", "page_id", "url"):
-        row, (host, path, rule, verdict) = report.pop(page_id), brute_force.site_rule(url, SITE_RULES)
-        assert row[1:5] == (host, path, rule, verdict or ("block" if row.host_pattern else "allow"))
-    assert not report
+def test_the_report_equals_trying_every_site_rule_and_unwanted_word(spark, folder, tmp_path):
+    hosts = "ads.a.com roads.a.com my-casino.org a.b-spam-c.io a.xxx poker-x.org pokers.io ads.example.net".split()
+    added = [(-number, f"http://{host}/en/") for number, host in enumerate(hosts, 1)]
+    pages, expected = [*table_rows(folder, "pages", "page_id", "url"), *added], []
+    metadata_rows(spark, pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    for page_id, url in pages:
+        host, path, rule, verdict = brute_force.site_rule(url, SITE_RULES)
+        is_unwanted = set(re.split("[.-]", host)[:-1]).intersection(BLOCKED_HOST_WORDS)
+        expected.append((page_id, host, path, rule, verdict or ("block" if is_unwanted else "allow")))
+    assert sum(row[3:] == (None, "block") for row in expected[-len(added) :]) == 4
+    assert_same_rows(url_verdicts(spark, str(tmp_path)).drop("host_pattern"), expected)
+
+
+def test_columns_with_an_added_name_are_replaced(spark):
+    added = ["host", "path", "rule", "priority", "verdict"]
+    pages = as_pages(spark, ["http://a.net/x"]).selectExpr("url", *(f"'mine' AS {name}" for name in added))
+    judged = judge_urls(pages, as_rules(spark, SITE_RULES))
+    assert judged.columns == ["url", *added]
+    assert_same_rows(judged.drop("url"), [("a.net", "/x", "net/", None, "block")])
 
 
 def test_odd_urls_repeated_rows_and_clashing_columns(spark):
