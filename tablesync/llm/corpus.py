@@ -1,8 +1,10 @@
 """DataFrame steps that the corpus operators share."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import wraps
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,9 @@ _SCRATCH_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_settings_lock = Lock()
+_running_steps: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
 
 BatchWork = Callable[[pa.RecordBatch], dict]
 
@@ -81,14 +86,26 @@ def sift(rows: DataFrame, row_hash: Column, wanted: DataFrame) -> tuple[DataFram
 
 @contextmanager
 def _scratch_settings(spark: SparkSession) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in _SCRATCH_SETTINGS}
-    for name, value in _SCRATCH_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Settings belong to the whole session, so the first of overlapping steps sets them and the last restores them."""
+    with _settings_lock:
+        if not _running_steps[spark]:
+            _own_settings[spark] = _swap_settings(spark, _SCRATCH_SETTINGS)
+        _running_steps[spark] += 1
     try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _settings_lock:
+            _running_steps[spark] -= 1
+            if not _running_steps[spark]:
+                del _running_steps[spark]
+                _swap_settings(spark, _own_settings.pop(spark))
+
+
+def _swap_settings(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    return before
 
 
 def materialised(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
