@@ -29,7 +29,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one row, that with the smallest id, of each group that shares 80% of its five-word shingles."""
+    """Keeps one row, that with the smallest id, of each group that shares 80% of its five-word shingles.
+
+    Null ids come last, and equal ids go by hashes of their rows. Texts without words stay, a repeated row once.
+    """
     return drop_near_duplicates(docs)
 
 
