@@ -100,6 +100,39 @@ def verify_leaves(manifest: DataFrame, leaf: ColumnOrName = "leaf") -> DataFrame
     return manifest.withColumn("folded_root", folded).withColumn("verified", F.expr("folded_root <=> root"))
 
 
+def audit_rows(
+    rows: DataFrame, manifest: DataFrame, root: str, options: ManifestOptions = ManifestOptions()
+) -> DataFrame:
+    """Holds a table against a manifest, and trusts nothing but a `root` that was kept elsewhere.
+
+    Returns each `key` of either with four counts. Its rows are `intact` if the manifest proves them, and otherwise
+    `unlisted`. Its entries are `missing` if they are proven but have no row, and `forged` if their witness doesn't lead
+    to the root. So a changed row is one unlisted and one missing. An entry that is gone together with its row shows
+    only in the root of a new manifest.
+
+    Null is a key like any other. Each copy of a row needs its own leaf, while a repeated entry counts once. Values of
+    any length are hashed whole, other columns are ignored, and either table may be empty.
+    """
+    key = F.col(quote(options.key)).alias("key")
+    # Equal leaves differ in the sides on which their siblings stand.
+    sides = F.array_join(F.transform("witness", lambda step: F.when(step["before"] == "", "0").otherwise("1")), "")
+    entries = verify_leaves(manifest.select(key, "leaf", "witness", F.lit(root).alias("root")))
+    entries = entries.select("key", "leaf", sides, "verified").distinct().select("key", "leaf", "verified")
+    leaves = rows.select(key, leaf_digest(options.fields), F.lit(None))
+    counts = entries.union(leaves).groupBy("key", "leaf")
+    counts = counts.agg(
+        F.expr("count_if(verified IS NULL) AS found"),
+        F.expr("count_if(verified) AS proven"),
+        F.expr("count_if(NOT verified) AS forged"),
+    )
+    return counts.groupBy("key").agg(
+        F.expr("sum(least(found, proven)) AS intact"),
+        F.expr("sum(greatest(found - proven, 0)) AS unlisted"),
+        F.expr("sum(greatest(proven - found, 0)) AS missing"),
+        F.expr("sum(forged) AS forged"),
+    )
+
+
 def witness_digest() -> Column:
     """The SHA-256 of all siblings in a row's `witness`, from the leaf up."""
     return F.sha2(F.array_join(F.transform("witness", lambda step: F.concat(step["before"], step["after"])), ""), 256)

@@ -3,7 +3,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tablesync.llm.manifest import ManifestOptions, build_manifest, leaf_digest, verify_leaves, witness_digest
+from tablesync.llm.manifest import (
+    ManifestOptions,
+    audit_rows,
+    build_manifest,
+    leaf_digest,
+    verify_leaves,
+    witness_digest,
+)
 from tablesync.llm.ranks import ranked
 from tablesync.session import metadata_rows
 from tests.compare import assert_same_rows
@@ -51,6 +58,25 @@ def test_only_the_rows_that_changed_fail_their_witness(spark):
     assert_same_rows(verified.where("NOT verified").select("`a.b`"), [(12,)])
 
 
+def test_an_audit_trusts_only_the_root_that_it_is_given(spark):
+    def rows(*texts):
+        return with_clashing_columns(as_table(spark, [(doc_id, None, "en", None, text) for doc_id, text in texts]))
+
+    same = [(None, None), (1, ""), (2, "twice"), (2, "twice"), (3, "once")]
+    manifest = build_manifest(rows(*same, (4, "changed"), (5, "removed"), (6, "replaced")))
+    root = manifest.first().root
+    # The forgery is made up for the test: an entry that is sound by a root of its own, and a repeated one.
+    forged = manifest.where("NOT doc_id <=> 6").union(build_manifest(rows((6, "planted"))))
+    forged = forged.union(manifest.where("doc_id = 3"))
+    assert verify_leaves(forged).where("NOT verified").isEmpty()
+
+    later = rows(*same, (3, "once"), (4, "Changed"), (6, "planted"), (7, "é" * 10**6))
+    sound = [(None, 1, 0, 0, 0), (1, 1, 0, 0, 0), (2, 2, 0, 0, 0)]
+    unsound = [(3, 1, 1, 0, 0), (4, 0, 1, 1, 0), (5, 0, 0, 1, 0), (6, 0, 1, 0, 1), (7, 0, 1, 0, 0)]
+    assert_same_rows(audit_rows(later, forged, root), sound + unsound)
+    assert audit_rows(rows(), manifest.limit(0), root).collect() == []
+
+
 def test_a_hot_group_of_equal_rows_is_numbered_in_many_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
