@@ -81,6 +81,18 @@ def repair_conversations(turns: DataFrame, options: RepairOptions = RepairOption
     return _repaired(parts, tables, options.costs)
 
 
+def repaired_turns(parts: DataFrame) -> DataFrame:
+    """Turns the parts of `repair_conversations` back into rows of `conv_id`, `turn`, `role` and `text`.
+
+    Turns are numbered from 0 without gaps, those of a long conversation by many tasks. A conversation whose turns were
+    all deleted has no row.
+    """
+    messages = parts.select("conv_id", "part", "part_count", F.posexplode("messages").alias("place", "message"))
+    whole = messages.where("part_count = 1").selectExpr("conv_id", "bigint(place) AS turn", "message.*")
+    divided = messages.where("part_count > 1").withColumn("conversation", F.struct("conv_id"))
+    return whole.union(ranked(divided, "conversation", ["part", "place"]).select("conv_id", "position", "message.*"))
+
+
 def conversation_reports(parts: DataFrame) -> DataFrame:
     """Sums up the parts of each `conv_id`: its counts, whole `audit`, and `repaired_sha256`.
 

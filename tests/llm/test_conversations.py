@@ -1,5 +1,7 @@
 """All chat turns here are made up for the tests."""
 
+import re
+from hashlib import sha256
 from itertools import product
 from random import Random
 
@@ -8,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesync.llm import turn_edits
-from tablesync.llm.conversations import RepairOptions, conversation_reports, repair_conversations
+from tablesync.llm.conversations import RepairOptions, conversation_reports, repair_conversations, repaired_turns
 from tablesync.llm.turn_edits import BlockTables, EditCosts
 from tablesync.session import metadata_rows
 from tests.compare import assert_same_rows
@@ -69,5 +71,17 @@ def test_random_conversations_with_odd_rows_equal_a_search(spark, options):
     assert parts.where("conv_id IS NULL").count() == -(-400 // options.part_turns)
 
 
+def test_repaired_turns_alternate_without_gaps_and_spell_the_repaired_text(spark):
+    rows = [row for conv_id in range(30) for row in random_turns(conv_id, 1 + conv_id)]
+    rows += [*random_turns(None, 100), (501, None, None, None)]
+    turns = repaired_turns(repair_conversations(as_turns(spark, rows), RepairOptions(part_turns=16))).collect()
+    for conv_id, *_, digest in plain_repair.reports(rows, EditCosts()):
+        own = sorted(turn[1:] for turn in turns if turn.conv_id == conv_id)
+        assert [number for number, _, _ in own] == list(range(len(own)))
+        assert re.fullmatch("(s?(ua)+)?", "".join(role[0] for _, role, _ in own))
+        assert sha256("\n".join(f"{role}:{text}" for _, role, text in own).encode()).hexdigest() == digest
+
+
 def test_no_turns_give_no_rows(spark):
-    assert conversation_reports(repair_conversations(as_turns(spark, []))).collect() == []
+    parts = repair_conversations(as_turns(spark, []))
+    assert conversation_reports(parts).collect() == repaired_turns(parts).collect() == []
