@@ -39,7 +39,8 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def deduplicate_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts every repeated string of 200 bytes from the texts, and drops the documents that this empties.
 
-    Null and empty texts stay. A column `n_chars` is counted anew, and is null for a null text.
+    Null and empty texts stay, and so does the rest of a text, however short. A column `n_chars` is counted anew, and is
+    null for a null text.
     """
     cut = without_repeats(docs)
     if "n_chars" not in docs.columns:
