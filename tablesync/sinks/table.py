@@ -11,12 +11,13 @@ key, whose history alone would overfill one, lies apart in many files, which no
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,11 +39,14 @@ from tablesync.sinks.parts import (
     split_parts,
     write_buckets,
 )
-from tablesync.sinks.workspace import measure, stage
+from tablesync.sinks.workspace import stage
 
 # Spark's own limit is 100,000.
 MAX_BUCKETS = 65_536
 
+# A load is even while no bucket gets more than this many times its share.
+_EVEN_SHARE = 1.5
+
 
 @dataclass(frozen=True)
 class TableOptions:
@@ -69,6 +73,20 @@ class TableOptions:
             raise ConfigurationError(f"buckets must be between 1 and {MAX_BUCKETS}, and bucket_rows at least 1")
 
 
+@dataclass(frozen=True)
+class _Arrivals:
+    """How many of some rows fall into each of the `buckets`, and the hashes of the stored `crowded` keys among them."""
+
+    bucketing: Bucketing
+    buckets: Counter[int] = field(default_factory=Counter)
+    crowded: frozenset[int] = frozenset()
+
+    @property
+    def is_even(self) -> bool:
+        """Whether the rows can go to their buckets as they are, with no hot key that would hold up one task."""
+        return max(self.buckets.values(), default=0) * self.bucketing.count <= _EVEN_SHARE * self.buckets.total()
+
+
 @dataclass(frozen=True)
 class _Reach:
     """The stored parts as a load finds them.
@@ -123,9 +141,13 @@ class Table:
             raise SelectionError(f"No table has been written at {self.path}")
         if not self.exists:
             return no_rows(self.spark, schema)
-        rows = without_removed(self._scan(self.parts, self.schema))
+        rows = without_removed(self.read_with_tombstones())
         return rows if schema is None else conform(rows, schema)
 
+    def read_with_tombstones(self) -> DataFrame:
+        """The current rows, and the removals that are kept against late rows. Those have `_removed`."""
+        return self._scan(self.parts, self.schema)
+
     def read_appended(self) -> DataFrame:
         """The rows that were appended since the last merge."""
         return self._scan([part for part in self.parts if part.loads], self.schema)
@@ -137,9 +159,10 @@ class Table:
         schema = self.schema_with(keys)
         wanted = widen(keys, schema).select(keys.columns)
         bucketing = self._bucketing(keys.columns, schema)
-        reach = self._reach(bucketing, **measure(wanted, **self._subfolders_hit(bucketing)))
+        arrivals = self._arrivals(wanted, bucketing)
+        reach = self._reach(arrivals)
         with self._bucket_scans(reach.touches, schema) as scans:
-            aligned = bucketing.align(wanted.distinct())
+            aligned = bucketing.align(wanted if arrivals.is_even else wanted.distinct())
             found = [rows.join(aligned, keys.columns, "left_semi") for rows in scans]
             found.append(skew_join(self._scan(reach.loose, schema), wanted.distinct(), keys.columns, "left_semi"))
             return stage(union_all(found), "stored")
@@ -171,11 +194,15 @@ class Table:
         """Lets the rows replace or remove the stored rows of their keys.
 
         Their keys are read once beforehand. So stage rows that are costly or not repeatable, or give a cheaper source
-        of their `keys`. `reduced` promises that they hold only each key's winner already, which saves a shuffle.
+        of their `keys`. Rows that spread evenly over the buckets, as a snapshot does, are shuffled once. Others are
+        first cut down to each key's winner, unless they are `reduced` to that already.
         """
         schema = self.schema_with(rows)
-        reach = self._reach_of_merge(widen(rows if keys is None else keys, schema), rule.keys)
-        load = widen(rows if reduced else winners([rows], rule), schema)
+        arrivals = self._arrivals_of_merge(widen(rows if keys is None else keys, schema), rule.keys)
+        reach = self._reach(arrivals)
+        if not reduced and (reach.loose or not arrivals.is_even):
+            rows, reduced = winners([rows], rule), True
+        load = widen(rows, schema)
         is_new, apart = spare_name(load, "_is_new"), reach.apart
         if reach.loose:
             load = merge_load(self._scan(reach.loose, schema), load, rule, is_new)
@@ -187,7 +214,7 @@ class Table:
             load = load.where(~is_crowded)
         with self._bucket_scans(reach.touches, schema) as scans:
             merged = reach.bucketing.align(load)
-            if scans:
+            if scans or not reduced:
                 # A union keeps the partitioning that its inputs share. Spark sees that only if the shuffled input
                 # comes first, and never for a single bucket.
                 merged = union_all([merged, *(rows.withColumn(is_new, F.lit(False)) for rows in scans)])
@@ -236,29 +263,34 @@ class Table:
         types = [schema[key].dataType.simpleString() for key in keys]
         return Bucketing(list(keys), types, max(counts & doubled, default=self.options.buckets))
 
-    def _reach_of_merge(self, rows: DataFrame, keys: Sequence[str]) -> _Reach:
+    def _arrivals_of_merge(self, rows: DataFrame, keys: Sequence[str]) -> _Arrivals:
         """A merge also moves all loose rows into their buckets, and doubles those as often as the table needs."""
         bucketing = self._bucketing(keys, rows.schema)
         moving = rows.select(*keys)
-        stored = self._reach(bucketing)
+        stored = self._reach(_Arrivals(bucketing))
         if stored.loose:
             moving = moving.union(self._scan(stored.loose, rows.schema).select(*keys))
-        found = measure(moving, row_count=F.count("*"), **self._subfolders_hit(bucketing))
-        row_count = found.pop("row_count") + sum(part.row_count for part in stored.spares)
+        arrivals = self._arrivals(moving, bucketing)
+        row_count = arrivals.buckets.total() + sum(part.row_count for part in stored.spares)
         while bucketing.count * self.options.bucket_rows < row_count and bucketing.count * 2 <= MAX_BUCKETS:
             bucketing = replace(bucketing, count=bucketing.count * 2)
-        return self._reach(bucketing, **found)
-
-    def _subfolders_hit(self, bucketing: Bucketing) -> dict[str, Column]:
-        """Aggregates for the `buckets` of some rows, and for the stored `crowded` keys among them."""
-        hit, key_hash = {"buckets": F.collect_set(bucketing.number())}, bucketing.per_key.number()
-        if crowded := [number for part in self._parts_in(bucketing.per_key) for number in part.buckets]:
-            hit["crowded"] = F.collect_set(F.when(key_hash.isin(crowded), key_hash))
-        return hit
-
-    def _reach(self, bucketing: Bucketing, buckets: Sequence[int] = (), crowded: Sequence[int] = ()) -> _Reach:
-        touches, spares = split_parts(self._parts_in(bucketing), buckets)
-        reached, apart = split_parts(self._parts_in(bucketing.per_key), crowded)
+        return arrivals if bucketing == arrivals.bucketing else self._arrivals(moving, bucketing)
+
+    def _arrivals(self, keys: DataFrame, bucketing: Bucketing) -> _Arrivals:
+        """The executors add up the counts, so one row per bucket and crowded key is collected, for any task count."""
+        known = [number for part in self._parts_in(bucketing.per_key) for number in part.buckets]
+        key_hash = bucketing.per_key.number()
+        places = bucketing.number().alias("bucket"), F.when(key_hash.isin(known), key_hash).alias("crowded")
+        counts = collect_metadata(keys.select(*places).groupBy("bucket", "crowded").count(), "buckets")
+        buckets = Counter()
+        for bucket, _, count in counts:
+            buckets[bucket] += count
+        return _Arrivals(bucketing, buckets, frozenset(row.crowded for row in counts) - {None})
+
+    def _reach(self, arrivals: _Arrivals) -> _Reach:
+        bucketing = arrivals.bucketing
+        touches, spares = split_parts(self._parts_in(bucketing), arrivals.buckets)
+        reached, apart = split_parts(self._parts_in(bucketing.per_key), arrivals.crowded)
         others = [part for part in self.parts if part.layout.bucketing not in (bucketing, bucketing.per_key)]
         return _Reach(bucketing, touches, spares, apart, loose=[*reached, *others])
 

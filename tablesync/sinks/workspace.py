@@ -70,11 +70,3 @@ def stage_measured(
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     return stage(observed, purpose, partition_by), observation.get
-
-
-def measure(rows: DataFrame, **measures: Column) -> dict[str, Any]:
-    """Computes a few small aggregates in one pass, without the shuffle that `agg` would add."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    observed.write.save(format="noop", mode="append")
-    return observation.get

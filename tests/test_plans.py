@@ -44,14 +44,31 @@ def test_a_merge_shuffles_only_its_load_and_reads_stored_rows_once(spark, tmp_pa
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     table = Table(session, str(tmp_path), TableOptions(buckets=buckets))
     table.merge(session.range(stored).selectExpr("id", "0 AS lsn"), rule)
-    load = session.range(keys).selectExpr("id * 3 AS id", "1L AS lsn", "'new' AS note")
+    load = session.range(0, keys, 1, 2).selectExpr("id * 3 AS id", "1L AS lsn", "'new' AS note")
     read, shuffled = rows_read_and_shuffled(session, lambda: table.merge(load, rule))
-    assert keys <= shuffled <= 2 * keys and stored <= read <= stored + 2 * keys
+    # Beside the load, each of its two tasks shuffles one count per bucket.
+    assert shuffled == keys + 2 * buckets and stored <= read <= stored + 2 * keys
     assert table.read().selectExpr("count(*)", "count(note)").first() == (stored, keys)
     assert rows_read_and_shuffled(session, lambda: table.rows_of(load.select("id")))[1] <= 2 * keys
     assert not session.catalog.listTables()
 
 
+def test_a_first_load_is_shuffled_once_while_its_buckets_double(spark, tmp_path):
+    table = Table(spark, str(tmp_path), TableOptions(bucket_rows=5_000))
+    load = spark.range(0, 40_000, 1, 2).selectExpr("id % 30000 AS id", "id AS lsn")
+    _, shuffled = rows_read_and_shuffled(spark, lambda: table.merge(load, MergeRule(["id"], ["lsn"])))
+    assert shuffled == 40_000 + 2 * (4 + 8) and len(table.read().inputFiles()) == 8
+    assert table.read().selectExpr("count(*)", "min(lsn)").first() == (30_000, 10_000)
+
+
+def test_a_load_with_a_hot_key_is_reduced_before_it_reaches_its_bucket(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    load = spark.range(0, 40_000, 1, 2).selectExpr("if(id % 40 = 0, id, -1) AS id", "id AS lsn")
+    _, shuffled = rows_read_and_shuffled(spark, lambda: table.merge(load, MergeRule(["id"], ["lsn"])))
+    assert shuffled < 2_100
+    assert table.read().selectExpr("count(*)", "max(lsn)").first() == (1_001, 39_999)
+
+
 def test_filters_and_projections_reach_the_scan(query_plan):
     assert "EqualTo(table_name,invoices)" in query_plan("snapshot_scan")
     assert "In(feed, [commits,pull_requests,workflow_runs])" in query_plan("incremental_lookback")
