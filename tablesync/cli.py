@@ -20,6 +20,7 @@ from tablesync.functions.times import EPOCH
 from tablesync.plans.extracts import refresh_from_extracts
 from tablesync.plans.failover import replicate_failovers
 from tablesync.plans.fetch import pull_github, pull_jira
+from tablesync.plans.histories import current_rows, fold_history
 from tablesync.plans.loads import WriteMode
 from tablesync.plans.mysql import replicate_mysql
 from tablesync.plans.postgres import replicate_postgres
@@ -155,8 +156,19 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _read(spark: SparkSession, args: Namespace) -> None:
-    """Show a written table, or export its current rows as plain Parquet."""
-    _deliver(Table(spark, args.table).read(), args.output)
+    """Show a written table, or export its rows as plain Parquet."""
+    table = Table(spark, args.table)
+    with temporary_workspace(spark):
+        _deliver(current_rows(table) if args.current else table.read(), args.output)
+
+
+def _fold(spark: SparkSession, args: Namespace) -> None:
+    """Turn a replicated table's history into a replica, without a new snapshot."""
+    fold_history(Table(spark, args.table, _table_options(args)))
+
+
+def _table_options(args: Namespace) -> TableOptions:
+    return TableOptions(args.file_format, buckets=args.buckets, bucket_rows=args.bucket_rows)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -182,7 +194,7 @@ def _replication(args: Namespace) -> Replication:
         write_mode=WriteMode(args.write_mode),
         initial_snapshots=args.snapshots,
         reset=args.reset,
-        table_options=TableOptions(args.file_format, buckets=args.buckets, bucket_rows=args.bucket_rows),
+        table_options=_table_options(args),
         dataset=args.dataset,
     )
 
@@ -297,6 +309,12 @@ def _parser() -> ArgumentParser:
     read = command("read", _read)
     read.add_argument("table", help="the table's folder")
     read.add_argument("--output", help="a new folder for the rows; without it the first ones are shown")
+    read.add_argument("--current", action="store_true", help="of a replicated history, only each key's current row")
+
+    fold = command("fold", _fold)
+    fold.add_argument("table", help="the table's folder")
+    fold.add_argument("--file-format", choices=FILE_FORMATS, default="parquet")
+    _add_bucket_options(fold)
 
     publish = command("publish", _publish)
     publish.add_argument("tables", help="a folder of written tables, such as <destination>/generation-1/tables")
@@ -342,9 +360,13 @@ def _add_sync_options(parser: ArgumentParser, live_option: str, live_help: str)
 
 
 def _add_table_options(parser: ArgumentParser) -> None:
+    _add_bucket_options(parser)
+    parser.add_argument("--dataset", help=_DATASET_HELP)
+
+
+def _add_bucket_options(parser: ArgumentParser) -> None:
     parser.add_argument("--buckets", type=int, default=TableOptions.buckets, help=_BUCKETS_HELP)
     parser.add_argument("--bucket-rows", type=int, default=TableOptions.bucket_rows, help=_BUCKET_ROWS_HELP)
-    parser.add_argument("--dataset", help=_DATASET_HELP)
 
 
 def _add_retry_options(parser: ArgumentParser) -> None:

@@ -31,8 +31,32 @@ def with_last_given(load: DataFrame, stored: DataFrame, names: Names) -> DataFra
     If the load has the map `_earlier_keys`, those values come from the stored rows of other keys.
     """
     if "_earlier_keys" in load.columns:
-        load = _from_earlier_keys(load, _last_rows(stored, names), names)
-    return _last_rows(union_all([stored, load]), names)
+        load = _from_earlier_keys(load, last_rows(stored, names), names)
+    return last_rows(union_all([stored, load]), names)
+
+
+def last_rows(rows: DataFrame, names: Names) -> DataFrame:
+    """Each key's last row, with the values that its own rows last gave the named columns, and `_given_at`."""
+
+    def given_at(name: str) -> str:
+        position = f"if(_seq IS NULL, NULL, {_POSITION})"
+        if "_unchanged" in rows.columns:
+            position = f"if(array_contains(_unchanged, {literal(name)}), NULL, {position})"
+        if "_given_at" in rows.columns:
+            position = f"if(map_contains_key(_given_at, {literal(name)}), _given_at[{literal(name)}], {position})"
+        return position
+
+    replaced = {"_row_key", "_given_at", *names.values()}
+    others = ", ".join(quote(name) for name in rows.columns if name not in replaced)
+    positions = ", ".join(f"{literal(name)}, max({given_at(name)})" for name in names)
+    values = (
+        F.expr(f"max_by(if(_op = 'D', NULL, {quote(column)}), {given_at(name)})").alias(column)
+        for name, column in names.items()
+    )
+    last = rows.groupBy("_row_key").agg(
+        F.expr(f"max_by(struct({others}), {_POSITION}) AS _stored"), F.expr(f"map({positions}) AS _given_at"), *values
+    )
+    return last.selectExpr("*", "_stored.*").selectExpr(*map(quote, dict.fromkeys([*rows.columns, "_given_at"])))
 
 
 def pending_moves(rows: DataFrame) -> DataFrame:
@@ -86,28 +110,6 @@ def _brought_over(history: DataFrame, names: Names) -> DataFrame:
     return skew_join(traced, values, ["_row_id"], "left").drop("_row_id")
 
 
-def _last_rows(rows: DataFrame, names: Names) -> DataFrame:
-    def given_at(name: str) -> str:
-        position = f"if(_seq IS NULL, NULL, {_POSITION})"
-        if "_unchanged" in rows.columns:
-            position = f"if(array_contains(_unchanged, {literal(name)}), NULL, {position})"
-        if "_given_at" in rows.columns:
-            position = f"if(map_contains_key(_given_at, {literal(name)}), _given_at[{literal(name)}], {position})"
-        return position
-
-    replaced = {"_row_key", "_given_at", *names.values()}
-    others = ", ".join(quote(name) for name in rows.columns if name not in replaced)
-    positions = ", ".join(f"{literal(name)}, max({given_at(name)})" for name in names)
-    values = (
-        F.expr(f"max_by(if(_op = 'D', NULL, {quote(column)}), {given_at(name)})").alias(column)
-        for name, column in names.items()
-    )
-    last = rows.groupBy("_row_key").agg(
-        F.expr(f"max_by(struct({others}), {_POSITION}) AS _stored"), F.expr(f"map({positions}) AS _given_at"), *values
-    )
-    return last.selectExpr("*", "_stored.*").selectExpr(*map(quote, dict.fromkeys([*rows.columns, "_given_at"])))
-
-
 def _from_earlier_keys(load: DataFrame, last_stored: DataFrame, names: Names) -> DataFrame:
     def inherited(name: str) -> Column:
         was_given = F.col("_earlier_keys")[name].isNull()

@@ -15,24 +15,23 @@ from tablesync.functions.cells import unchanged_columns
 from tablesync.functions.globs import Globs
 from tablesync.functions.sql import literal, quote
 from tablesync.operators.evolve import conform, union_all, widen
-from tablesync.operators.inherited import pending_moves, with_last_given, with_moves_settled
-from tablesync.operators.merge import REMOVED, MergeRule
+from tablesync.operators.inherited import with_last_given
+from tablesync.operators.merge import REMOVED
 from tablesync.operators.routing import ROUTE, ChangeBatch, TableChanges, route, route_of
 from tablesync.operators.typed import TableTypes, stored_names, unfit_cells
 from tablesync.operators.unchanged import complete_last_images
+from tablesync.plans.histories import by_log_order, settle_heirs
 from tablesync.plans.loads import WriteMode
 from tablesync.session import run_together
 from tablesync.sinks.dataset import Dataset
 from tablesync.sinks.table import Table, TableOptions, folder_name
-from tablesync.sinks.workspace import stage_measured, temporary_workspace
+from tablesync.sinks.workspace import temporary_workspace
 from tablesync.sources.catalog import Catalog, Selection, SourceTable
 from tablesync.sources.dialects import Dialect, Hints
 from tablesync.sources.snapshot import Snapshot, as_change_rows, export_of, snapshot_types
 
 logger = logging.getLogger(__name__)
 
-_BY_POSITION = MergeRule(["_row_key"], ["_lsn", "_seq"])
-_BY_EPOCH = MergeRule(["_row_key"], ["_epoch", "_lsn", "_seq"])
 _ROW_IDENTITY = ["row_key AS _row_key", "op AS _op", "lsn AS _lsn", "bigint(seq) AS _seq"]
 _IS_REMOVED = f"op = 'D' AS {REMOVED}"
 _QUARANTINE = (
@@ -220,7 +219,7 @@ class Replicas:
             state["unchanged"] = sorted({*changes.unchanged, *table.state.get("unchanged", [])})
             if state["unchanged"] and self._merges(name):
                 rows = _completed(changes, types[name], stamps, table, state["unchanged"])
-                table.merge(rows, _BY_POSITION, state, reduced=True, keys=_row_keys(changes))
+                table.merge(rows, by_log_order(rows.columns), state, reduced=True, keys=_row_keys(changes))
                 return
             rows = changes.rows
             if changes.unchanged:
@@ -274,7 +273,7 @@ class Replicas:
         convert = partial(types.convert, stored=table.schema.names)
         if self._merges(name):
             load = convert(rows.where("row_key IS NOT NULL"), *stamps, _IS_REMOVED)
-            table.merge(load, _BY_EPOCH if "_epoch" in {*load.columns, *table.schema.names} else _BY_POSITION, state)
+            table.merge(load, by_log_order([*load.columns, *table.schema.names]), state)
             return
         if self.config.write_mode == WriteMode.MERGE and not table.exists:
             logger.warning("%s.%s has no primary key and is kept as a history", self.config.schema, name)
@@ -311,7 +310,7 @@ def _completed(
         return complete_last_images(changes) if changes.unchanged else changes.rows.where("row_key IS NOT NULL")
 
     def stored_rows() -> DataFrame:
-        _settle_heirs(table)
+        settle_heirs(table)
         return table.rows_of(_row_keys(changes))
 
     (rows, stored), kept = run_together(table.spark, [last_images, stored_rows]), [*stamps, _IS_REMOVED]
@@ -326,18 +325,3 @@ def _completed(
     names = stored_names(unchanged, schema.names)
     merged = with_last_given(widen(load, schema), widen(stored, schema).drop("_earlier_keys"), names)
     return merged.drop("_unchanged", "_moved_from")
-
-
-def _settle_heirs(table: Table) -> None:
-    """Hands values down to the keys that appended key changes lead to, before a merge can replace the old keys.
-
-    Every merge does this, so such changes lie only among the rows appended since the last. Of all other rows, just
-    the buckets of their keys are read.
-    """
-    if "_moved_from" not in table.schema.names or not any(part.loads for part in table.parts):
-        return
-    keys = pending_moves(table.read_appended()).selectExpr("explode(array(_moved_from, _row_key)) AS _row_key")
-    keys, found = stage_measured(keys, "heirs", count=F.count("*"))
-    if found["count"]:
-        names = stored_names(table.state["unchanged"], table.schema.names)
-        table.replace_appended(with_moves_settled(table.read_appended(), table.rows_of(keys), names))

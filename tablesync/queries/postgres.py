@@ -1,6 +1,7 @@
 """Decoding, typing and replicating the PostgreSQL source."""
 
 from dataclasses import replace
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,10 +16,12 @@ from tablesync.operators.changes import change_rows, with_image
 from tablesync.operators.evolve import conform, union_all
 from tablesync.operators.typed import SYSTEM_COLUMNS, TableTypes, unfit_cells
 from tablesync.plans.extracts import refresh_from_extracts
+from tablesync.plans.histories import current_rows, fold_history
 from tablesync.plans.loads import WriteMode
 from tablesync.plans.postgres import replicate_postgres
 from tablesync.plans.replicas import Replicas, Replication
 from tablesync.queries.common import SCRATCH_TABLES, as_id, new_table, public_names, save
+from tablesync.session import run_together
 from tablesync.sinks.workspace import fresh_folder, stage
 from tablesync.sources import pg_relations, pgoutput
 from tablesync.sources.catalog import TABLE_ID, Catalog, is_table
@@ -33,6 +36,10 @@ INVOICES = ("shop", "invoices")
 BUYERS = ("shop", "buyers")
 INVOICE_HINTS = {"amount": "decimal(8,1)", "quantity": "double", "due": "text", "tags": "array<bigint>"}
 
+_MAIN_COLUMNS = (
+    "_row_key string, _lsn bigint, email string, notes string, tier string, amount decimal(12,2), "
+    "quantity bigint, coupon string, updated_at timestamp"
+)
 _FROM_SNAPSHOT = ["'snapshot' AS origin", "row_id AS origin_id"]
 _FROM_LOG = ["'log' AS origin", "seq AS origin_id"]
 
@@ -55,19 +62,42 @@ def _new_images(log: FrameLog) -> DataFrame:
     return changes.select("seq", "lsn", "layout_id", F.col("new_cells").alias("cells"))
 
 
-def _replicate(spark: SparkSession, folder: str, config: Replication, **bounds: str | None) -> Replicas:
+def _replicate(
+    spark: SparkSession, folder: str, config: Replication, destination: str | None = None, **bounds: str | None
+) -> Replicas:
     catalog, frames = read_landed(spark, folder, "source_catalog"), read_landed(spark, folder, "pg_frames")
     snapshot = read_landed(spark, folder, "snapshot_rows") if config.initial_snapshots else None
-    return replicate_postgres(config, fresh_folder(spark, "shop"), catalog, frames, snapshot, **bounds)
+    return replicate_postgres(config, destination or fresh_folder(spark, "shop"), catalog, frames, snapshot, **bounds)
 
 
 def pg_replicate(spark: SparkSession, folder: str) -> DataFrame:
     """Replicates the shop schema and returns the main columns of every keyed table's current rows."""
-    stored = _replicate(spark, folder, SHOP).read_all(
-        "_row_key string, _lsn bigint, email string, notes string, tier string, amount decimal(12,2), "
-        "quantity bigint, coupon string, updated_at timestamp",
-        catalog_only=True,
+    stored = _replicate(spark, folder, SHOP).read_all(_MAIN_COLUMNS, catalog_only=True)
+    return public_names(stored).where("row_key IS NOT NULL")
+
+
+def pg_replicate_mode_switch(spark: SparkSession, folder: str) -> DataFrame:
+    """Replicates the shop schema in runs that append, merge and append, and reads its keyed tables' current rows.
+
+    The runs end at the saved position, at the saved end and at the end of the log.
+    """
+    destination, modes = fresh_folder(spark, "shop"), [WriteMode.APPEND_ONLY, WriteMode.MERGE, WriteMode.APPEND_ONLY]
+    for mode, end in zip(modes, [*_saved_range(spark, folder), None]):
+        replicas = _replicate(spark, folder, replace(SHOP, write_mode=mode), destination, end=end)
+    tables = (
+        conform(current_rows(replicas.table(name)), _MAIN_COLUMNS).select(F.lit(name).alias("table_name"), "*")
+        for name in replicas.sources
     )
+    return public_names(union_all(tables)).where("row_key IS NOT NULL")
+
+
+def pg_history_fold(spark: SparkSession, folder: str) -> DataFrame:
+    """Keeps the shop schema's history up to the saved position, folds it into replicas, and merges the rest."""
+    destination, (saved_position, _) = fresh_folder(spark, "shop"), _saved_range(spark, folder)
+    appending = replace(SHOP, write_mode=WriteMode.APPEND_ONLY)
+    histories = _replicate(spark, folder, appending, destination, end=saved_position)
+    run_together(spark, [partial(fold_history, histories.table(name)) for name in histories.sources])
+    stored = _replicate(spark, folder, SHOP, destination).read_all(_MAIN_COLUMNS, catalog_only=True)
     return public_names(stored).where("row_key IS NOT NULL")
 
 

@@ -356,3 +356,6 @@ def pg_truncate_audit(folder):
         last = max(places, default=None)
         stale = [row for row in live[table] if last and (row.op == "S" or (row.lsn, row.seq) < last)]
         yield *table, len(places), last and last[0], len(live[table]), len(stale)
+
+
+pg_replicate_mode_switch = pg_history_fold = pg_replicate

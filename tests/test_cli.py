@@ -4,6 +4,7 @@ import pytest
 
 from tablesync.cli import SECRET_VARIABLE, main
 from tablesync.sinks.table import Table
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -43,6 +44,16 @@ def test_written_tables_are_published_later(run, spark, capsys, command):
     assert any(spark.table(name).count() for name in capsys.readouterr().out.split())
 
 
+def test_a_folded_history_holds_the_rows_that_were_its_current_ones(run, spark, tmp_path):
+    table = f"{tmp_path}/generation-1/tables/drivers"
+    assert run("mysql --landed {LANDED} --destination {OUT} --schema fleet --include dr* --write-mode append-only") == 0
+    assert run(f"read {table} --current --output {tmp_path}/current") == 0
+    current = spark.read.parquet(f"{tmp_path}/current")
+    assert 0 < current.count() < Table(spark, table).read().count()
+    assert run(f"fold {table} --buckets 2") == 0
+    assert_same_rows(Table(spark, table).read(), current)
+
+
 def test_the_backoff_flags_reach_the_client(run, monkeypatch):
     clients = []
     # The token is made up for the test.
