@@ -199,10 +199,9 @@ class Table:
         """
         schema = self.schema_with(rows)
         arrivals = self._arrivals_of_merge(widen(rows if keys is None else keys, schema), rule.keys)
-        reach = self._reach(arrivals)
+        reach, load = self._reach(arrivals), widen(rows, schema)
         if not reduced and (reach.loose or not arrivals.is_even):
-            rows, reduced = winners([rows], rule), True
-        load = widen(rows, schema)
+            load, reduced = winners([load], rule), True
         is_new, apart = spare_name(load, "_is_new"), reach.apart
         if reach.loose:
             load = merge_load(self._scan(reach.loose, schema), load, rule, is_new)

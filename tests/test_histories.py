@@ -17,7 +17,7 @@ COLUMNS = "id int, email string"
 
 
 def random_change(random: Random, rows: dict[int, str]) -> tuple:
-    """Applies an insert, update, key change or delete to the source's rows, and returns its images as they are logged."""
+    """Applies an insert, update, key change or delete to the source's rows, and returns its logged images."""
     key, value = random.randrange(8), f"value {random.randrange(10**6)}"
     if key not in rows:
         rows[key] = value
