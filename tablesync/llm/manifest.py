@@ -25,7 +25,8 @@ from tablesync.functions.sql import quote
 from tablesync.llm.arrays import bounds_of, lists
 from tablesync.llm.corpus import materialised
 from tablesync.llm.ranks import ranked
-from tablesync.sinks.workspace import stage, stage_measured
+from tablesync.operators.joins import skew_join
+from tablesync.sinks.workspace import stage, stage_measured, temporary_workspace
 
 # One step per level, from the leaf up: what stands before and after the node when its parent is hashed.
 WITNESS = "array<struct<before: string, after: string>>"
@@ -72,26 +73,43 @@ def build_manifest(
     each other. A lone leaf is its own subroot, and a lone subroot the root. Other columns are ignored, and no rows give
     no rows.
     """
-    kept = F.struct(*map(quote, dict.fromkeys([options.key, options.group, *carry])))
-    leaves = rows.select(
-        F.struct(quote(options.group)).alias("tree"),
-        F.col(quote(options.key)).alias("key"),
-        leaf_digest(options.fields).alias("node"),
-        kept.alias("kept"),
-    )
-    climb = partial(_with_witnesses, block_height=options.block_height)
+    return _proven(_leaves(rows, leaf_digest(options.fields), options, carry), options.block_height)
 
-    def as_root(top: DataFrame) -> DataFrame:
-        return top.withColumns({"witness": F.array().cast(WITNESS), "roots": F.struct(F.col("node").alias("root"))})
 
-    def as_subroots(tops: DataFrame) -> DataFrame:
-        groups = ranked(tops.selectExpr("0 AS tree", "tree AS group", "node"), "tree", ["group"])
-        return climb(groups, as_root).selectExpr(
-            "group AS tree", "0L AS position", "witness", "struct(node AS subroot, roots.root) AS roots"
-        )
+@materialised
+def update_manifest(
+    manifest: DataFrame,
+    added: DataFrame,
+    removed: DataFrame | None = None,
+    options: ManifestOptions = ManifestOptions(),
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """The manifest of a table after all rows with the `removed` keys have gone and the `added` rows have come.
 
-    proven = climb(ranked(stage(leaves, "leaves"), "tree", ["key", "node"]).drop("key"), as_subroots)
-    return proven.selectExpr("kept.*", "node AS leaf", "roots.*", "witness")
+    It equals `build_manifest` of the changed table, with the same options and rules for odd rows, but hashes only the
+    added rows: the others' leaves come from the old manifest. To change a row, remove and add it. Removed keys may be
+    null, repeated or unknown, their other columns are ignored, and any of the tables may be empty.
+    """
+    stayed = _leaves(manifest, F.col("leaf"), options, carry)
+    if removed is not None:
+        asked = F.col(quote(options.key))
+        as_stored = asked.try_cast(stayed.schema["key"].dataType)
+        # A key that is too wide for the table becomes null in the cast, and must not remove the null keys.
+        gone = removed.where(asked.isNull() | as_stored.isNotNull()).select(as_stored.alias("key"))
+        boxed = F.struct("key").alias("boxed")
+        stayed = skew_join(stayed.select("*", boxed), gone.select(boxed).distinct(), ["boxed"], "left_anti")
+    new = _leaves(added, leaf_digest(options.fields), options, carry)
+    return _proven(stayed.select(new.columns).union(new), options.block_height)
+
+
+def rebuilt_root(manifest: DataFrame, options: ManifestOptions = ManifestOptions()) -> str | None:
+    """The root to which a manifest's leaves lead, without trusting its witnesses; None if it has no rows.
+
+    It equals a root that was kept elsewhere only if no entry has been lost, repeated, added or changed since.
+    """
+    with temporary_workspace(manifest.sparkSession):
+        top = _proven(_leaves(manifest, F.col("leaf"), options), options.block_height).select("root").first()
+    return top and top.root
 
 
 def verify_leaves(manifest: DataFrame, leaf: ColumnOrName = "leaf") -> DataFrame:
@@ -108,7 +126,7 @@ def audit_rows(
     Returns each `key` of either with four counts. Its rows are `intact` if the manifest proves them, and otherwise
     `unlisted`. Its entries are `missing` if they are proven but have no row, and `forged` if their witness doesn't lead
     to the root. So a changed row is one unlisted and one missing. An entry that is gone together with its row shows
-    only in the root of a new manifest.
+    only in the `rebuilt_root`.
 
     Null is a key like any other. Each copy of a row needs its own leaf, while a repeated entry counts once. Values of
     any length are hashed whole, other columns are ignored, and either table may be empty.
@@ -138,6 +156,32 @@ def witness_digest() -> Column:
     return F.sha2(F.array_join(F.transform("witness", lambda step: F.concat(step["before"], step["after"])), ""), 256)
 
 
+def _leaves(rows: DataFrame, leaf: Column, options: ManifestOptions, carry: Sequence[str] = ()) -> DataFrame:
+    return rows.select(
+        F.struct(quote(options.group)).alias("tree"),
+        F.col(quote(options.key)).alias("key"),
+        leaf.alias("node"),
+        F.struct(*map(quote, dict.fromkeys([options.key, options.group, *carry]))).alias("kept"),
+    )
+
+
+def _proven(leaves: DataFrame, block_height: int) -> DataFrame:
+    """Grows the trees of the groups, and then the one above them."""
+    climb = partial(_with_witnesses, block_height=block_height)
+
+    def as_root(top: DataFrame) -> DataFrame:
+        return top.withColumns({"witness": F.array().cast(WITNESS), "roots": F.struct(F.col("node").alias("root"))})
+
+    def as_subroots(tops: DataFrame) -> DataFrame:
+        groups = ranked(tops.selectExpr("0 AS tree", "tree AS group", "node"), "tree", ["group"])
+        return climb(groups, as_root).selectExpr(
+            "group AS tree", "0L AS position", "witness", "struct(node AS subroot, roots.root) AS roots"
+        )
+
+    proven = climb(ranked(stage(leaves, "leaves"), "tree", ["key", "node"]).drop("key"), as_subroots)
+    return proven.selectExpr("kept.*", "node AS leaf", "roots.*", "witness")
+
+
 def _with_witnesses(nodes: DataFrame, finish: Callable[[DataFrame], DataFrame], block_height: int) -> DataFrame:
     """Adds `witness` and `roots` to each `node`, which has a `position` among the `width` nodes of its `tree`.
 

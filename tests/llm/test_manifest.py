@@ -8,6 +8,8 @@ from tablesync.llm.manifest import (
     audit_rows,
     build_manifest,
     leaf_digest,
+    rebuilt_root,
+    update_manifest,
     verify_leaves,
     witness_digest,
 )
@@ -77,6 +79,23 @@ def test_an_audit_trusts_only_the_root_that_it_is_given(spark):
     assert audit_rows(rows(), manifest.limit(0), root).collect() == []
 
 
+def test_an_updated_manifest_equals_that_of_the_changed_table(spark):
+    rows = [*documents({"en": 9, "de": 1, None: 2}), *[(None, None, "en", None, None)] * 2, (7, "", "fr", 0, "")]
+    added = [(17, "web", "en", 7, "changed"), *[(99, None, "new", None, "é" * 10**6)] * 2]
+    manifest = build_manifest(as_table(spark, rows).withColumn("doc_id", F.col("doc_id").cast("int")))
+    for gone, new in [([20, 17, 17, 2**40], added), ([None], [])]:
+        removed = with_clashing_columns(metadata_rows(spark, [(key,) for key in gone], "doc_id long"))
+        updated = update_manifest(manifest, with_clashing_columns(as_table(spark, new)), removed)
+        assert_plain_manifest(updated, [row for row in rows if row[0] not in gone] + new)
+    assert_plain_manifest(update_manifest(manifest.limit(0), as_table(spark, added)), added)
+
+
+def test_an_entry_that_is_lost_with_its_row_changes_the_rebuilt_root(spark):
+    manifest = build_manifest(as_table(spark, documents({"en": 5, None: 2})))
+    assert rebuilt_root(manifest) == manifest.first().root != rebuilt_root(manifest.where("doc_id != 11"))
+    assert rebuilt_root(manifest.limit(0)) is None
+
+
 def test_a_hot_group_of_equal_rows_is_numbered_in_many_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
