@@ -83,10 +83,11 @@ def _mysql(spark: SparkSession, args: Namespace) -> None:
     read_catalog, snapshot = _catalog_and_snapshot(spark, args, config, MYSQL_SQL)
     catalog = read_catalog()
     if args.every:
-        _refuse_in_stream(start_gtid_set=args.start_gtid_set, end=args.end)
+        _refuse_in_stream(end=args.end)
         replicas = Replicas(config, args.destination, catalog, MySql(args.capture_zone))
         events = _arriving(spark, args, "binlog_events")
-        stream_mysql(events, replicas, snapshot, args.every, args.start, read_catalog).awaitTermination()
+        stream = stream_mysql(events, replicas, snapshot, args.every, args.start, read_catalog, args.start_gtid_set)
+        stream.awaitTermination()
     else:
         events = read_landed(spark, args.landed, "binlog_events")
         bounds = {"start": args.start, "start_gtid_set": args.start_gtid_set, "end": args.end}

@@ -4,7 +4,7 @@ import logging
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.errors import ConfigurationError
@@ -59,7 +59,7 @@ def replicate_mysql(
     progress = record_start(replicas, snapshot, start, start_gtid_set)
     with temporary_workspace(replicas.spark):
         log = binlog.positioned(events, until=parse_binlog_position(end))
-        steps = [partial(_extract, replicas, log, progress), partial(replicas.load_snapshots, snapshot)]
+        steps = [partial(extract_events, replicas, log, progress), partial(replicas.load_snapshots, snapshot)]
         extracted, _ = run_together(replicas.spark, steps)
         if extracted:
             load_batch(replicas, extracted.batch, f"log-{extracted.point.lsn}")
@@ -79,7 +79,7 @@ def record_start(
             raise ConfigurationError(f"{replicas.folder} was loaded from a log that names its servers; reset it first")
         if start is None and start_gtid_set is None and replicas.awaits_first_snapshot():
             start, start_gtid_set = position_before(snapshot)
-        initial = ResumePoint(start, by_gtid=start_gtid_set is not None)
+        initial = ResumePoint(start, by_gtid=start_gtid_set is not None, start=start)
         initial.save(progress, gtid.parse_set(replicas.spark, start_gtid_set))
     return progress
 
@@ -94,6 +94,9 @@ class ResumePoint:
         last_gtid: The transaction in which the last run ended, perhaps before all its events had landed.
         servers: The epoch of each server, and the span of its events; see `epochs.Server`.
         epoch: The epoch in which `position` lies.
+        last_landed: The `gtid`, `log_file` and `log_pos` of the event that landed last. Its transaction may have been
+            cut off too, and lies below `position` if it came late.
+        start: The position before the snapshot, if it was given.
     """
 
     position: str | None = None
@@ -101,6 +104,8 @@ class ResumePoint:
     last_gtid: str | None = None
     servers: dict[str, list[int]] = field(default_factory=dict)
     epoch: int = 0
+    last_landed: dict | None = None
+    start: str | None = None
 
     def __post_init__(self):
         parse_binlog_position(self.position)
@@ -119,14 +124,19 @@ class ResumePoint:
 
 
 @dataclass(frozen=True)
-class _Extract:
+class Extract:
+    """One run's new events, staged by table, with the point and the executed set that they lead to."""
+
     batch: ChangeBatch
     point: ResumePoint
     executed: DataFrame | None
 
 
-def _extract(replicas: Replicas, log: DataFrame, progress: Table) -> _Extract | None:
-    """Stages the events after the saved point, if there are any."""
+def extract_events(replicas: Replicas, log: DataFrame, progress: Table, just_landed: bool = False) -> Extract | None:
+    """Stages the positioned events after the saved point, if there are any.
+
+    If they have all `just_landed`, a job that resumes by transaction ids also takes anonymous events that come late.
+    """
     saved = ResumePoint(**progress.state)
     is_later, place = in_range(F.col("lsn"), saved.lsn, None), F.col("lsn")
     pending = log.where(is_later)
@@ -140,15 +150,19 @@ def _extract(replicas: Replicas, log: DataFrame, progress: Table) -> _Extract |
         saved = replace(saved, servers=servers, epoch=max((server.epoch for server in servers.values()), default=0))
         # Unknown transactions are new wherever they lie. Anonymous events, and the rest of the transaction
         # in which the last run ended, can only go by position.
-        new = unknown.withColumn("epoch", epoch).where(F.isnotnull("txn_no") | is_later)
-        rest = identified.withColumn("epoch", epoch).where(is_later & (F.col("gtid") == saved.last_gtid))
-        pending = new.unionByName(rest)
+        is_after_start = (F.col("epoch") > 0) | in_range(F.col("lsn"), parse_binlog_position(saved.start), None)
+        is_new = F.isnotnull("txn_no") | (is_after_start if just_landed else is_later)
+        is_rest = (is_later & (F.col("gtid") == saved.last_gtid)) | _continues(saved.last_landed)
+        new = unknown.withColumn("epoch", epoch).where(is_new)
+        pending = new.unionByName(identified.withColumn("epoch", epoch).where(is_rest))
 
+    landing = F.when(F.isnotnull("gtid"), F.struct("landed_at", place))
     span = pending.agg(
         F.min("log_file").alias("first_file"),
         F.max("log_file").alias("last_file"),
         F.max_by(F.concat_ws(":", "log_file", "log_pos"), F.when(is_later, place)).alias("position"),
         F.max_by("gtid", F.when(is_later & F.isnotnull("gtid"), place)).alias("last_gtid"),
+        F.max_by(F.struct("gtid", "log_file", "log_pos"), landing).alias("last_landed"),
     ).first()
     if span.first_file is None:
         return None
@@ -160,8 +174,17 @@ def _extract(replicas: Replicas, log: DataFrame, progress: Table) -> _Extract |
 
     stage_batch = partial(stage_events, replicas, pending.where(in_files & replicas.is_selected()))
     batch, executed = run_together(replicas.spark, [stage_batch, extend_set])
-    reached = {name: span[name] for name in ("position", "last_gtid") if span[name] is not None}
-    return _Extract(batch, replace(saved, **reached), executed)
+    ends = span.asDict(recursive=True)
+    reached = {name: ends[name] for name in ("position", "last_gtid", "last_landed") if ends[name] is not None}
+    return Extract(batch, replace(saved, **reached), executed)
+
+
+def _continues(event: dict | None) -> Column:
+    """The later events of an event's transaction. It never spans files, so a copy in another one was sent again."""
+    if event is None:
+        return F.lit(False)
+    is_same_copy = (F.col("gtid") == event["gtid"]) & (F.col("log_file") == event["log_file"])
+    return is_same_copy & (F.col("log_pos") > event["log_pos"])
 
 
 def stage_events(replicas: Replicas, events: DataFrame) -> ChangeBatch:

@@ -78,6 +78,17 @@ def stream_mysql_replicate(spark: SparkSession, folder: str) -> DataFrame:
     return public_names(stored).selectExpr("lsn", "seq AS row_index", "op", "* EXCEPT (lsn, seq, op)")
 
 
+def stream_mysql_gtid(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the fleet schema by transaction ids, from the saved executed set, and counts each stored event's rows."""
+    config = Replication("fleet", write_mode=WriteMode.APPEND_ONLY, initial_snapshots=False)
+    replicas = Replicas(config, fresh_folder(spark, "fleet"), read_landed(spark, folder, "source_catalog"), MYSQL)
+    executed = saved_positions(spark, folder).get("mysql_last_gtid_set", "")
+    _run(spark, folder, "binlog_events", lambda events: stream_mysql(events, replicas, start_gtid_set=executed))
+    stored = public_names(replicas.read_all("_lsn bigint, _seq bigint, _op string, _gtid string"))
+    counts = F.expr("count(DISTINCT seq) AS row_changes"), F.expr("count_if(op != 'D') AS new_images")
+    return stored.groupBy("table_name", "lsn", "gtid").agg(*counts)
+
+
 def stream_mysql_failover(spark: SparkSession, folder: str) -> DataFrame:
     """Keeps replicas of the fleet schema from a capture that arrives cut inside transactions and across failovers."""
     catalog, snapshot = (read_landed(spark, folder, name) for name in ("source_catalog", "snapshot_rows"))

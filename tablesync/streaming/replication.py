@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablesync.functions.positions import parse_binlog_position
 from tablesync.plans.failover import TransactionLoader
-from tablesync.plans.mysql import load_batch, record_start, stage_events
+from tablesync.plans.mysql import ResumePoint, extract_events, load_batch, record_start, stage_events
 from tablesync.plans.postgres import FRAME, LogLoader
 from tablesync.plans.replicas import Replicas
 from tablesync.session import collect_metadata
@@ -58,26 +57,39 @@ def stream_mysql(
     every: str | None = None,
     start: str | None = None,
     read_catalog: CatalogReader | None = None,
+    start_gtid_set: str | None = None,
 ) -> StreamingQuery:
     """Loads the missing snapshots, then the row events after the position `start`, each exactly once.
 
     Events may arrive in any order and any number of times. A batch is checked against the stored files that
     overlap its positions, so there is no stream state that would grow without end.
 
+    With `start_gtid_set`, or after a run of `replicate_mysql` that had one, the stream goes by transaction ids and
+    keeps the same executed set as that job, so the two can take turns. It then follows a failover: transactions that
+    are sent again are skipped, and the new server's changes win. Whole transactions may still come in any order, but
+    one that spans batches must arrive in its own order, with no other between.
+
     A table that is created while the stream runs starts empty. With its first change, `read_catalog` is asked for its
     key, which then holds for good. A table that has none or is not found is kept as a history.
     """
-    start = record_start(replicas, snapshot, start).state["position"]
+    saved = ResumePoint(**record_start(replicas, snapshot, start, start_gtid_set).state)
     replicas.load_snapshots(snapshot)
     replicas.publish()
-    selected = events.where(replicas.config.selection.predicate())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _take_up_new_tables(replicas, batch, read_catalog)
-        load_batch(replicas, stage_events(replicas, batch), f"batch-{batch_id}")
+        load_id, progress = f"batch-{batch_id}", replicas.own_table("position")
+        if not saved.by_gtid:
+            load_batch(replicas, stage_events(replicas, batch), load_id)
+        elif extracted := extract_events(replicas, batch, progress, just_landed=True):
+            load_batch(replicas, extracted.batch, load_id)
+            extracted.point.save(progress, extracted.executed)
         replicas.publish()
 
-    wanted = binlog.positioned(selected, after=parse_binlog_position(start))
+    # The executed set also needs the transactions of the tables that are left out.
+    wanted = binlog.positioned(events)
+    if not saved.by_gtid:
+        wanted = binlog.positioned(events.where(replicas.config.selection.predicate()), after=saved.lsn)
     return start_batches(wanted, f"{replicas.folder}/checkpoint", handle, every)
 
 

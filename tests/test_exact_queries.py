@@ -37,6 +37,7 @@ SQL = {
     "failover_transaction_audit": "transaction_copies",
     "history_erasure": "erased_history",
     "extract_refresh": "newest_sound_extracts",
+    "stream_mysql_gtid": "changes_outside_executed_set",
     "stream_cdc_merge": "soft_deleted_accounts",
     "stream_replica_totals": "plan_totals",
     "stream_change_rates": "hourly_change_rates",

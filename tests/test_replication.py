@@ -245,6 +245,18 @@ def test_a_transaction_that_lands_late_fills_its_hole_in_the_executed_set(spark,
     assert_same_rows(replicas.own_table("position").read("first_no bigint, last_no bigint"), [(1, 4)])
 
 
+def test_a_late_transaction_that_two_runs_share_is_completed(spark, tmp_path):
+    source = MySqlSource(spark, tmp_path)
+    source.insert(ANN, BOB, CAT, DAN)
+    settings = {"start_gtid_set": "", "write_mode": APPEND, "initial_snapshots": False}
+    first, head, tail, last = source.log
+    source.log = []
+    for events in ([first, last], [head], [(*tail[:2], head[2], *tail[3:])]):
+        source.log += events
+        replicas = source.replicate(**settings)
+    assert_same_rows(stored(replicas), [ANN, BOB, CAT, DAN])
+
+
 def test_a_postgres_log_split_into_runs_gives_the_whole_history(spark, dataset, tmp_path):
     inputs = [read_landed(spark, dataset, name) for name in ("source_catalog", "pg_frames", "snapshot_rows")]
     middle = median_low(change.commit_lsn for change in postgres.committed(dataset))

@@ -18,7 +18,7 @@ from tablesync.streaming.pages import stream_pages
 from tablesync.streaming.rates import stream_change_rates
 from tablesync.streaming.replica import stream_replica
 from tablesync.streaming.replication import stream_mysql, stream_postgres
-from tests.builders import LANDED_AT, GitHubPages, MySqlSource, PostgresSource, landed
+from tests.builders import LANDED_AT, SERVER, GitHubPages, MySqlSource, PostgresSource, landed
 from tests.compare import assert_same_rows
 
 HISTORY = Replication("store", write_mode="append-only", initial_snapshots=False)
@@ -65,6 +65,26 @@ def test_events_in_any_order_are_appended_once(spark, tmp_path, deliver, stopped
     assert_same_rows(replicas.table("customers").read("id int"), [(1,), (2,), (3,)])
 
 
+def test_a_stream_by_transaction_ids_follows_a_failover_to_lower_positions(spark, tmp_path, deliver, stopped_at):
+    source, heir = MySqlSource(spark, tmp_path), SERVER[:-1] + "b"
+
+    def event(offset: int, transaction: str | None, hour: int, change: tuple) -> tuple:
+        source.commit(change)
+        source.log[-1] = ("binlog.000001", offset, transaction, hour * 3600, *source.log[-1][4:])
+        return source.log[-1]
+
+    replicas = Replicas(Replication("store", initial_snapshots=False), str(tmp_path), source.catalog, MySql())
+    run = partial(deliver, "binlog_events", partial(stream_mysql, replicas=replicas, start_gtid_set=f"{SERVER}:1"))
+    run([event(4_000, f"{SERVER}:1", 0, (None, (9, "executed"))), event(5_000, f"{SERVER}:2", 0, (None, (1, "old")))])
+    with stopped_at("position"):
+        run([event(200, f"{heir}:1", 1, ((1, "old"), (1, "new")))])
+    run([event(300, f"{SERVER}:2", 0, (None, (1, "old"))), event(4_500, None, 0, (None, (2, "late and anonymous")))])
+
+    table = replicas.table("customers")
+    assert_same_rows(table.read("id int, email string"), [(1, "new"), (2, "late and anonymous")])
+    assert source.replicate(initial_snapshots=False).table("customers").version == table.version
+
+
 def test_a_running_stream_learns_the_key_of_a_new_table_and_keeps_it(spark, tmp_path, deliver):
     source, lookups = MySqlSource(spark, tmp_path), []
     source.commit((None, (1, "a")), (None, (2, "b")), ((1, "a"), (3, "moved")), ((2, "b"), (2, "new")))
