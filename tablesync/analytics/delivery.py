@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.times import seconds_between, utc_day
-from tablesync.operators.chains import find_roots, spread_least
+from tablesync.operators.ancestry import with_least_label
+from tablesync.operators.chains import find_roots
 from tablesync.operators.joins import skew_join
 from tablesync.operators.ordered import RunningTotal, Total, sliced_window
 from tablesync.sinks.workspace import stage
@@ -103,8 +104,7 @@ def first_deployments(pages: DataFrame, workflow: str = "deploy") -> DataFrame:
     """
     parents = field("parents", data_type="array<struct<sha: string>>")["sha"].alias("parents")
     commits = latest_copies(pages, GITHUB.only("commits"), "repo", "cursor_time", parents)
-    commits = stage(commits.selectExpr("record_key AS node", "repo", "cursor_time", "parents"), "commits")
-    links = commits.select("node", F.posexplode("parents").alias("place", "parent")).dropna()
+    commits = commits.selectExpr("record_key AS node", "repo", "cursor_time", "parents")
     fields = [*map(field, ["name", "conclusion", "head_sha"]), time_field("updated_at", "deployed_at")]
     deployment = F.struct("deployed_at", F.col("record_key").try_cast("bigint").alias("run_id"))
     heads = (
@@ -114,8 +114,8 @@ def first_deployments(pages: DataFrame, workflow: str = "deploy") -> DataFrame:
         .groupBy(F.col("head_sha").alias("node"))
         .agg(F.min(deployment).alias("label"))
     )
-    shipped = spread_least(stage(heads, "deployments"), links.selectExpr("node", "parent", "place = 0 AS is_main"))
-    return commits.join(shipped, "node", "left").select(
+    labelled = commits.join(stage(heads, "deployments"), "node", "left")
+    return with_least_label(labelled, ["repo", "cursor_time"]).select(
         F.col("node").alias("sha"),
         "repo",
         F.col("cursor_time").alias("committed_at"),
